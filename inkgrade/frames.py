@@ -29,6 +29,8 @@ def select(rows: DataFrame, /, *kept: str, **computed: Sql) -> DataFrame:
 
 def extend(rows: DataFrame, /, **computed: Sql) -> DataFrame:
     """All columns followed by the ``computed`` ones, which replace any of the same name."""
+    if computed.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *_aliased(computed))
     return select(rows, *(name for name in rows.columns if name not in computed), **computed)
 
 

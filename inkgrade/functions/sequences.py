@@ -76,38 +76,53 @@ def neighbour_cosines(bags: Sql) -> Sql:
     return let("measured", measured, pairs)
 
 
-def _repeat_distances(items: Sql) -> Sql:
-    """Per position, how far ``behind`` and ``ahead`` the nearest equal item is (null if none)."""
-    numbered = f"sort_array(transform({items}, (item, i) -> named_struct('item', item, 'i', i)))"
-    distances = """transform(numbered, (e, k) -> named_struct(
-        'i', e.i,
-        'behind', if(get(numbered, k - 1).item = e.item, e.i - numbered[k - 1].i, NULL),
-        'ahead', if(get(numbered, k + 1).item = e.item, numbered[k + 1].i - e.i, NULL)))"""
-    return let("numbered", numbered, f"sort_array({distances})")
+def concordance(items: Sql) -> Sql:
+    """Every ``item`` with its place ``i``, sorted so that equal items are neighbours."""
+    numbered = f"arrays_zip({items}, sequence(0, size({items}) - 1))"
+    return f"""CAST(
+        sort_array(slice({numbered}, 1, size({items}))) AS ARRAY<STRUCT<item: STRING, i: INT>>)"""
 
 
-def _factor_count(distances: Sql, threshold: float) -> Sql:
+# A repeat is one long, so that repeats sort quickly: its place, then that of the equal item before.
+_PLACE, _EARLIER = "shiftright(repeat, 32)", "(repeat & 2147483647)"
+
+
+def _repeat(place: Sql, earlier: Sql) -> Sql:
+    return f"shiftleft(bigint({place}), 32) + {earlier}"
+
+
+def _factor_count(repeats: Sql, length: Sql, threshold: float) -> Sql:
     """Segments read until their share of distinct items falls to ``threshold``.
 
-    An item repeats within its segment exactly if its last occurrence is no further back than
-    the segment is long, so three counters stand in for a set of seen words.
+    The share falls only at an item whose last occurrence lies within the segment. So only the
+    repeats are visited, and two counters stand in for a set of seen words.
     """
-    kinds = "segment.kinds + if(distance <= segment.n, 0, 1)"
+    so_far = f"({_PLACE} - segment.start + 1)"
     return f"""aggregate(
-        {distances},
-        named_struct('closed', 0, 'n', 0, 'kinds', 0),
-        (segment, distance) -> if(
-            ({kinds}) / (segment.n + 1) <= {literal(threshold)},
-            named_struct('closed', segment.closed + 1, 'n', 0, 'kinds', 0),
-            named_struct('closed', segment.closed, 'n', segment.n + 1, 'kinds', {kinds})),
-        segment -> segment.closed
-            + coalesce(1 - try_divide(segment.kinds, segment.n), 0) / {literal(1 - threshold)})"""
-
-
-def mtld(items: Sql, threshold: float = MTLD_THRESHOLD) -> Sql:
-    """Measure of textual lexical diversity (McCarthy and Jarvis, 2010), over both directions."""
+        sort_array({repeats}),
+        named_struct('closed', 0, 'start', 0L, 'repeats', 0L),
+        (segment, repeat) -> CASE
+            WHEN {_EARLIER} < segment.start THEN segment
+            WHEN ({so_far} - segment.repeats - 1) / {so_far} <= {literal(threshold)}
+            THEN named_struct('closed', segment.closed + 1, 'start', {_PLACE} + 1, 'repeats', 0L)
+            ELSE named_struct(
+                'closed', segment.closed, 'start', segment.start, 'repeats', segment.repeats + 1)
+        END,
+        segment -> segment.closed + coalesce(
+            try_divide(segment.repeats, {length} - segment.start) / {literal(1 - threshold)}, 0))"""
+
+
+def mtld(places: str, threshold: float = MTLD_THRESHOLD) -> Sql:
+    """Measure of textual lexical diversity (McCarthy and Jarvis, 2010), over both directions.
+
+    ``places`` names a column that holds the ``concordance`` of the words.
+    """
+    length, before = f"size({places})", f"get({places}, k - 1)"
+    linked = f"if({before}.item = e.item, {_repeat('e.i', f'{before}.i')}, -1)"
+    repeats = f"filter(transform({places}, (e, k) -> {linked}), repeat -> repeat >= 0)"
+    mirrored = _repeat(f"{length} - 1 - {_EARLIER}", f"{length} - 1 - {_PLACE}")
     forward, backward = (
-        f"coalesce(try_divide(size(gaps), {_factor_count(distances, threshold)}), size(gaps))"
-        for distances in ("gaps.behind", "reverse(gaps.ahead)")
+        f"coalesce(try_divide({length}, {_factor_count(direction, length, threshold)}), {length})"
+        for direction in ("repeats", f"transform(repeats, repeat -> {mirrored})")
     )
-    return let("gaps", _repeat_distances(items), f"({forward} + {backward}) / 2")
+    return let("repeats", repeats, f"({forward} + {backward}) / 2")

@@ -14,7 +14,8 @@ PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_{|}~'
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _PHRASE_CHARACTER = r"[\p{L}\p{N}_']"
-_SENTENCE = r"""(?sU)(?=\S).*?(?:[.!?]["')\]]*+(?=\s)|\S(?=\s*+\z))"""
+_THROUGH_END_MARK = r"""[^.!?]*+[.!?]["')\]]*+"""
+_SENTENCE = rf"(?sU)(?=\S)(?:{_THROUGH_END_MARK}(?!\s))*+(?:{_THROUGH_END_MARK}|.*\S)?"
 
 ESSAY_TEXT: Sql = "coalesce(full_text, '')"
 

@@ -25,8 +25,14 @@ log = logging.getLogger(__name__)
 
 # Allowed distance from the least objective, as a share of it.
 FINAL_TOLERANCE = 2e-5
-SEARCH_TOLERANCE = 3e-4
-MAX_PASSES = 60
+SEARCH_TOLERANCE = 1e-4
+MAX_PASSES = 80
+
+# A dual variable may use up only this share of its room to the bounds -1 and 1 in one step.
+_TO_BOUND = 0.8
+# Duals shrink by this factor at the start and after a step that made things worse. That adds
+# curvature, which shortens the next step.
+_CAUTION = 0.9
 
 
 @dataclass(frozen=True)
@@ -37,14 +43,27 @@ class SvrGroup:
     models: Sequence[tuple[int, float, float]]
     basis: Basis = unchanged
     left_out: Fold | None = None
+    tolerance: float = FINAL_TOLERANCE
+
+
+@dataclass(frozen=True)
+class _Visit:
+    """Where each model stands in one pass. A point is the intercept followed by the weights."""
+
+    point: np.ndarray
+    smoothing: np.ndarray
+    trust: np.ndarray
+
+    def of_models(self, kept: np.ndarray | slice) -> _Visit:
+        return _Visit(self.point[kept], self.smoothing[kept], self.trust[kept])
 
 
 @dataclass(frozen=True)
 class _Descent:
-    """The unfinished models of a group, with every point they have visited.
+    """The unfinished models of a group, on inputs less ``centre``, with all their visits.
 
-    A point holds the intercept at ``centre`` and then the weights. Tasks rebuild each essay's
-    dual variables by replaying the points, so no state is kept on executors that may be lost.
+    Tasks rebuild each essay's dual variables by replaying the visits, so no state is kept on
+    executors that may be lost.
     """
 
     basis: Basis
@@ -54,11 +73,11 @@ class _Descent:
     targets: np.ndarray
     c: np.ndarray
     epsilon: np.ndarray
-    points: tuple[np.ndarray, ...]
-    smoothing: tuple[np.ndarray, ...]
+    lowest: np.ndarray
+    visits: tuple[_Visit, ...]
 
     @classmethod
-    def start(cls, group: SvrGroup, tolerance: float) -> _Descent:
+    def start(cls, group: SvrGroup) -> _Descent:
         """Start from ridge regression. The more rows per weight, the less smoothing is needed."""
         moments, width = group.moments, group.moments.width
         targets, c, epsilon = map(np.array, zip(*group.models, strict=True))
@@ -71,46 +90,58 @@ class _Descent:
         point[fits_in_tube] = 0
         point[fits_in_tube, 0] = (low + high)[fits_in_tube] / 2
 
-        relative = np.clip(3 * (width + 1) / moments.n, np.sqrt(tolerance) / 2, 0.3)
+        relative = np.clip(2 * (width + 1) / moments.n, np.sqrt(group.tolerance), 0.3)
         smoothing = relative * np.where(fits_in_tube, 1, moments.deviation[width + targets])
-        shared = (group.basis, group.left_out, moments.mean[:width])
-        return cls(*shared, np.arange(len(c)), targets, c, epsilon, (point,), (smoothing,))
+        first = _Visit(point, smoothing, np.full(len(c), _CAUTION))
+        per_model = np.arange(len(c)), targets, c, epsilon, np.full(len(c), np.inf)
+        return cls(group.basis, group.left_out, moments.mean[:width], *per_model, (first,))
+
+    def of_models(self, kept: np.ndarray | slice) -> _Descent:
+        per_model = (self.places, self.targets, self.c, self.epsilon, self.lowest)
+        visits = tuple(visit.of_models(kept) for visit in self.visits)
+        return _Descent(self.basis, self.left_out, self.centre, *(v[kept] for v in per_model), visits)
 
     @property
     def n_doubles(self) -> int:
         return len(self.c) * (len(self.centre) + 3) ** 2 // 2
 
     def summarise(self, block: Block) -> np.ndarray:
-        """Per model, a block's loss, duality gap, gradient and upper curvature triangle."""
+        """Per model, a block's loss, duality gap, gradient and upper curvature triangle.
+
+        Models are taken a few at a time, which keeps the temporaries in the processor's cache.
+        """
         rows = block.training_rows(self.left_out)
         x = np.column_stack([np.ones(rows.sum()), self.basis(block.x[rows]) - self.centre])
-        y = block.y[rows].T[self.targets]
-        epsilon = self.epsilon[:, None]
-
-        before = None
-        for point, smoothing in zip(self.points, self.smoothing, strict=True):
-            residual = y - point @ x.T
+        x, y = np.ascontiguousarray(x.T), block.y[rows].T
+        chunks = (self.of_models(slice(start, start + 8)) for start in range(0, len(self.c), 8))
+        return np.vstack([chunk._sums(x, y) for chunk in chunks])
+
+    def _sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        y, epsilon, before = y[self.targets], self.epsilon[:, None], None
+        for visit in self.visits:
+            residual = y - visit.point @ x
             to_kinks = np.stack([residual - epsilon, residual + epsilon])
-            inverse_length = 1 / np.sqrt(to_kinks**2 + smoothing[:, None] ** 2)
-            slope = to_kinks * inverse_length
-            if before is None:
-                dual = 0.9 * slope
-            else:
-                last_residual, last_slope, last_curvature = before
-                dual = np.clip(last_slope + last_curvature * (residual - last_residual), -1, 1)
+            inverse_length = 1 / np.sqrt(to_kinks**2 + visit.smoothing[:, None] ** 2)
+            slope = dual = to_kinks * inverse_length
+            if before is not None:
+                last_residual, last_slope, last_curvature, dual = before
+                goal = last_slope + last_curvature * (residual - last_residual)
+                middle = (1 - _TO_BOUND) * dual
+                dual = middle + np.clip(goal - middle, -_TO_BOUND, _TO_BOUND)
+            dual = dual * visit.trust[:, None]
             curvature = (1 - dual * slope) * inverse_length
-            before = residual, slope, curvature
+            before = residual, slope, curvature, dual
 
         slope = slope.mean(axis=0)
         loss = np.maximum(np.abs(residual) - epsilon, 0).sum(axis=1)
         gap = loss - (slope * residual - epsilon * np.abs(slope)).sum(axis=1)
-        upper = np.triu_indices(x.shape[1])
-        weighted = (x * root[:, None] for root in np.sqrt(np.abs(curvature.mean(axis=0))))
-        return np.column_stack([loss, gap, slope @ x, [(z.T @ z)[upper] for z in weighted]])
+        upper = np.triu(np.ones((len(x), len(x)), dtype=bool))
+        weighted = (x * root for root in np.sqrt(np.abs(curvature.mean(axis=0))))
+        return np.column_stack([loss, gap, slope @ x.T, [(z @ z.T)[upper] for z in weighted]])
 
     def newton(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per model: the objective, the gap due to smoothing, the gain in reach, and the step."""
-        point, size = self.points[-1], self.points[-1].shape[1]
+        point, size = self.visits[-1].point, len(self.centre) + 1
         sums = sums * self.c[:, None]
         penalised = (np.arange(size) > 0).astype(float)
         gradient = point * penalised - sums[:, 2 : 2 + size]
@@ -124,24 +155,22 @@ class _Descent:
         return objective, sums[:, 1], -(gradient * step).sum(axis=1), step
 
     def advance(self, outcome: tuple[np.ndarray, ...], tolerance: float) -> _Descent:
-        """Take the step, sharpen the kinks where that is what limits accuracy, drop done models."""
+        """Take the step, sharpen the kinks where they limit accuracy, and drop finished models."""
         objective, gap, gain, step = outcome
-        goal = tolerance * objective
-        sharper = np.clip(np.sqrt(0.3 * goal / np.maximum(gap, 1e-300)), 0.2, 1)
-        points = (*self.points, self.points[-1] + step)
-        smoothing = (*self.smoothing, self.smoothing[-1] * np.where(gain < 10 * gap, sharper, 1))
-        going = (gap + gain > goal) & (objective > 1e-12 * self.c)
-        return replace(
-            self,
-            **{name: getattr(self, name)[going] for name in ("places", "targets", "c", "epsilon")},
-            points=tuple(point[going] for point in points),
-            smoothing=tuple(values[going] for values in smoothing),
+        last, goal = self.visits[-1], tolerance * objective
+        sharper = np.clip(np.sqrt(0.3 * goal / np.maximum(gap, 1e-200)), 0.2, 1)
+        visit = _Visit(
+            point=last.point + step,
+            smoothing=last.smoothing * np.where(gain < 5 * gap, sharper, 1),
+            trust=np.where(objective > self.lowest + gap, _CAUTION, 1),
         )
+        moved = replace(self, lowest=np.minimum(self.lowest, objective), visits=(*self.visits, visit))
+        return moved.of_models((gap + gain > goal) & (objective > 1e-12 * self.c))
 
     def fit(self, model: int, objective: float) -> LinearFit:
-        offset, weights = self.points[-1][model, 0], self.points[-1][model, 1:]
-        intercept = float(offset - self.centre @ weights)
-        return LinearFit(int(self.targets[model]), intercept, weights, float(objective))
+        point = self.visits[-1].point[model]
+        intercept = float(point[0] - self.centre @ point[1:])
+        return LinearFit(int(self.targets[model]), intercept, point[1:], float(objective))
 
 
 def _newton_pass(data: Dataset, descents: dict[int, _Descent]) -> dict:
@@ -152,22 +181,19 @@ def _newton_pass(data: Dataset, descents: dict[int, _Descent]) -> dict:
     )
 
 
-def fit_svr(
-    data: Dataset, groups: Sequence[SvrGroup], tolerance: float = FINAL_TOLERANCE
-) -> list[list[LinearFit]]:
+def fit_svr(data: Dataset, groups: Sequence[SvrGroup]) -> list[list[LinearFit]]:
     """Fit all models of all groups together. Cache ``data.rows``, as they are read repeatedly."""
-    descents = {key: _Descent.start(group, tolerance) for key, group in enumerate(groups)}
+    descents = {key: _Descent.start(group) for key, group in enumerate(groups)}
     best: list[list] = [[None] * len(group.models) for group in groups]
     for number in range(1, MAX_PASSES + 1):
         if not descents:
             break
         log.debug("pass %d fits %d models", number, sum(len(d.c) for d in descents.values()))
         for key, outcome in _newton_pass(data, descents).items():
-            descent = descents.pop(key)
-            for model, (place, objective) in enumerate(zip(descent.places, outcome[0], strict=True)):
-                if best[key][place] is None or objective < best[key][place].objective:
-                    best[key][place] = descent.fit(model, objective)
-            descent = descent.advance(outcome, tolerance)
+            descent, objective = descents.pop(key), outcome[0]
+            for model in np.flatnonzero(objective < descent.lowest):
+                best[key][descent.places[model]] = descent.fit(model, objective[model])
+            descent = descent.advance(outcome, groups[key].tolerance)
             if len(descent.places):
                 descents[key] = descent
     if descents:
@@ -182,11 +208,16 @@ def fit_on_subsets(
     """For each subset of the inputs, a linear model of every target; other inputs weigh 0."""
     models = [(target, spec.c, spec.epsilon) for target in range(train.n_targets)]
     groups = [
-        SvrGroup(train.of_inputs(subset), models, partial(np.take, indices=subset, axis=1))
+        SvrGroup(
+            train.of_inputs(subset),
+            models,
+            basis=partial(np.take, indices=subset, axis=1),
+            tolerance=SEARCH_TOLERANCE,
+        )
         for subset in subsets
     ]
     places = np.eye(train.width)
     return {
         subset: [replace(fit, weights=fit.weights @ places[list(subset)]) for fit in fits]
-        for subset, fits in zip(subsets, fit_svr(data, groups, SEARCH_TOLERANCE), strict=True)
+        for subset, fits in zip(subsets, fit_svr(data, groups), strict=True)
     }

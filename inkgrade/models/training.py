@@ -41,6 +41,13 @@ def fit_scaler(features: Sequence[str], moments: Moments) -> StandardScaler:
     return StandardScaler(tuple(features), moments.mean[inputs], moments.deviation[inputs])
 
 
+def _tolerance(power: int, left_out: Fold | None) -> float:
+    """Kernel candidates rest on few landmarks, so fitting them very closely would gain nothing."""
+    if left_out is None:
+        return FINAL_TOLERANCE
+    return SEARCH_TOLERANCE if power == 1 else 20 * SEARCH_TOLERANCE
+
+
 class _Fitter:
     """Fits any number of choices on one dataset, sharing passes among them."""
 
@@ -63,7 +70,7 @@ class _Fitter:
         self.split = next(iter(self.moments.values()))
 
     def fit(
-        self, choices: Sequence[Choice], left_out: Sequence[Fold | None], tolerance: float
+        self, choices: Sequence[Choice], left_out: Sequence[Fold | None]
     ) -> dict[Choice, list[LinearFit]]:
         """Per choice, one fit for each left-out fold. Equivalent choices are fitted once."""
         powers = sorted({spec.power for _, spec in choices})
@@ -75,11 +82,11 @@ class _Fitter:
         svr = [choice for choice in choices if not isinstance(choice[1], ElasticNet)]
         problems = {p: sorted({problem(*c) for c in svr if c[1].power == p}) for p in powers}
         groups = {
-            (power, fold): SvrGroup(moments, problems[power], self.bases[power], fold)
-            for (power, fold), moments in rows.items()
-            if problems[power]
+            (p, fold): SvrGroup(moments, problems[p], self.bases[p], fold, _tolerance(p, fold))
+            for (p, fold), moments in rows.items()
+            if problems[p]
         }
-        fitted = fit_svr(self.data, list(groups.values()), tolerance)
+        fitted = fit_svr(self.data, list(groups.values()))
         solved = {
             key: dict(zip(group.models, fits, strict=True))
             for (key, group), fits in zip(groups.items(), fitted, strict=True)
@@ -161,7 +168,7 @@ def _search(data: Dataset, training: Training) -> list[Trial]:
     folded = data.with_folds(training.n_folds, training.n_repeats)
     specs = (spec for _, spec in choices)
     fitter = _Fitter(folded, specs, training.standardise, training.search_landmarks)
-    fits = fitter.fit(choices, list(fitter.split.folds), SEARCH_TOLERANCE)
+    fits = fitter.fit(choices, list(fitter.split.folds))
 
     def cv_rmse(score: str, spec: Spec) -> float:
         folds = fitter.moments[spec.power].folds.values()
@@ -182,7 +189,7 @@ def train(data: Dataset, training: Training) -> Trained:
         trials = _search(data, training) if training.grid_search else []
         specs = training.models | {trial.score: trial.spec for trial in trials if trial.best}
         fitter = _Fitter(data, specs.values(), training.standardise, training.landmarks)
-        fitted = fitter.fit(list(specs.items()), [None], FINAL_TOLERANCE)
+        fitted = fitter.fit(list(specs.items()), [None])
 
     fits = {score: fit for (score, _), (fit,) in fitted.items()}
     rmse = {s: fit.rmse(fitter.moments[specs[s].power].held_out) for s, fit in fits.items()}

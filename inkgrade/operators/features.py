@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import select
 from inkgrade.functions.tags import FEATURE_TAG_PAIRS, TagPair, pair_column
+from inkgrade.operators.language import PretrainedAnalyser
 from inkgrade.operators.lookup import checksum
-from inkgrade.operators.phrases import PHRASE_FEATURES, PhraseLists
+from inkgrade.operators.phrases import PhraseLists
 from inkgrade.operators.spelling import Dictionary
-from inkgrade.operators.structure import MEASURES, with_text_parts
 from inkgrade.operators.tagging import Tagger
 from inkgrade.session import side_by_side
 
@@ -52,12 +52,17 @@ def feature_names(tag_pairs: tuple[TagPair, ...] = FEATURE_TAG_PAIRS) -> tuple[s
 
 @dataclass(frozen=True)
 class FeatureExtractor:
-    """Turns essays into features with one fixed set of word lists."""
+    """Turns essays into features with one fixed set of word lists.
+
+    With ``pretrained`` tools, those take the place of the dictionary, the tagger and the
+    sentence rule.
+    """
 
     phrases: PhraseLists
-    dictionary: Dictionary
-    tagger: Tagger
+    dictionary: Dictionary | None = None
+    tagger: Tagger | None = None
     tag_pairs: tuple[TagPair, ...] = FEATURE_TAG_PAIRS
+    pretrained: PretrainedAnalyser | None = None
 
     @classmethod
     def of(
@@ -81,9 +86,13 @@ class FeatureExtractor:
 
     @cached_property
     def version(self) -> str:
-        """Changes whenever the word lists or tag pairs do, which makes stored features stale."""
-        lists = (self.phrases.entries, self.dictionary.known.table, self.tagger.lexicon.table)
-        return hashlib.sha256(f"{checksum(*lists)}{self.names}".encode()).hexdigest()[:16]
+        """Changes with the word lists, tag pairs or tools, which makes stored features stale."""
+        if self.pretrained:
+            basis = checksum(self.phrases.entries), self.pretrained.load_tools.__qualname__
+        else:
+            tables = self.phrases.entries, self.dictionary.known.table, self.tagger.lexicon.table
+            basis = checksum(*tables)
+        return hashlib.sha256(repr((basis, self.names)).encode()).hexdigest()[:16]
 
     def extract(self, essays: DataFrame, key: str = "text_id") -> DataFrame:
         """Add the feature columns to essays that are unique by ``key``.
@@ -92,12 +101,16 @@ class FeatureExtractor:
         fold them again within the task. If the essays come out of a shuffle on ``key``, as they
         do once copies are dropped, all three parts and their joins run in one stage.
         """
-        rows = self.phrases.with_features(with_text_parts(essays), key=key)
-        measures = {name: MEASURES[name] for name in SCALAR_FEATURES if name in MEASURES}
-        rows = select(rows, *essays.columns, *PHRASE_FEATURES, **measures)
-        for part in (
-            self.dictionary.mistake_rates(essays, key),
-            self.tagger.features(essays, self.tag_pairs, key),
-        ):
+        if self.pretrained:
+            parts = [self.pretrained.features(essays, self.tag_pairs, key)]
+        else:
+            parts = [
+                self.dictionary.mistake_rates(essays, key),
+                self.tagger.features(essays, self.tag_pairs, key),
+            ]
+        supplied = {name for part in parts for name in part.columns}
+        projected = [name for name in self.names if name not in supplied]
+        rows = self.phrases.measure(essays, projected, *essays.columns, key=key)
+        for part in parts:
             rows = rows.join(part.hint("merge"), key)
         return select(rows, *essays.columns, *self.names)

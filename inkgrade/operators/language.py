@@ -1,0 +1,96 @@
+"""Sentence, word-class and spelling features from pretrained language tools.
+
+The built-in rules need no models and stay inside the JVM. This is the slower alternative for
+when a statistical tagger is worth its cost. The tools only annotate; Spark does the counting.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from inkgrade.frames import aggregate, extend, select
+from inkgrade.functions import text
+from inkgrade.functions.tags import TagPair
+from inkgrade.operators.spelling import CHECKED_WORDS, Dictionary
+from inkgrade.operators.structure import measure
+from inkgrade.operators.tagging import ESSAY_SIZES, tag_ratios
+from inkgrade.session import materialize
+
+SENTENCE_FEATURES = ("sentence_count", "capitalized_mistakes", "average_punctuation")
+
+
+@dataclass(frozen=True)
+class LanguageTools:
+    """A sentence splitter, a tagger that gives a sentence's Penn tags, and a spelling engine."""
+
+    split_sentences: Callable[[str], list[str]]
+    tag_sentence: Callable[[str], list[str]]
+    is_spelt_right: Callable[[str], bool]
+
+
+def english_tools() -> LanguageTools:
+    """NLTK's sentence model and tagger, and Enchant's American English dictionary."""
+    try:
+        import enchant
+        import nltk
+    except ImportError as error:
+        raise ImportError("pretrained tools need nltk, its models and pyenchant") from error
+    tagger = nltk.PerceptronTagger()
+    return LanguageTools(
+        nltk.sent_tokenize,
+        lambda sentence: [tag for _, tag in tagger.tag(nltk.word_tokenize(sentence))],
+        enchant.Dict("en_US").check,
+    )
+
+
+@dataclass(frozen=True)
+class PretrainedAnalyser:
+    """Applies the tools that ``load_tools`` returns; every task calls it once."""
+
+    load_tools: Callable[[], LanguageTools] = english_tools
+
+    def annotate(self, essays: DataFrame, key: str = "text_id") -> DataFrame:
+        """``key`` and ``full_text`` with the ``sentences`` and each sentence's ``tags``."""
+
+        def annotate_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tools, strings = self.load_tools(), pa.list_(pa.string())
+            for batch in batches:
+                split = [tools.split_sentences(essay) for essay in batch["full_text"].to_pylist()]
+                tags = [list(map(tools.tag_sentence, sentences)) for sentences in split]
+                batch = batch.append_column("sentences", pa.array(split, strings))
+                yield batch.append_column("tags", pa.array(tags, pa.list_(strings)))
+
+        texts = select(essays, key, full_text=text.ESSAY_TEXT)
+        added = "sentences array<string>, tags array<array<string>>"
+        schema = f"{key} {dict(texts.dtypes)[key]}, full_text string, {added}"
+        return texts.mapInArrow(annotate_partition, schema)
+
+    def dictionary(self, essays: DataFrame) -> Dictionary:
+        """The essays' correctly spelt words. The engine sees each distinct word only once."""
+
+        def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tools = self.load_tools()
+            for batch in batches:
+                verdicts = map(tools.is_spelt_right, batch["word"].to_pylist())
+                yield batch.filter(pa.array(verdicts, pa.bool_()))
+
+        words = select(essays, word=f"explode({CHECKED_WORDS})").distinct()
+        known = materialize(words.mapInArrow(accepted, "word string"), "accepted-words")
+        return Dictionary.of(known, tries_lower_case=False)
+
+    def features(
+        self, essays: DataFrame, pairs: Sequence[TagPair], key: str = "text_id"
+    ) -> DataFrame:
+        """Per essay, the sentence, tag and spelling features. ``key`` must be unique."""
+        carried = (*SENTENCE_FEATURES, *ESSAY_SIZES)
+        rows = measure(self.annotate(essays, key), carried, key, "tags")
+        neighbours = "inline_outer(arrays_zip(t, slice(t, 2, size(t)))) AS (tag, next_tag)"
+        rows = extend(rows, t="explode_outer(tags)").selectExpr(key, *carried, neighbours)
+        per_sentence = {name: f"first({name})" for name in SENTENCE_FEATURES}
+        tagged = aggregate(rows, key, **per_sentence, **tag_ratios(pairs))
+        spelling = self.dictionary(essays).mistake_rates(essays, key)
+        return tagged.join(select(spelling, key, "spelling_mistakes_percent").hint("merge"), key)

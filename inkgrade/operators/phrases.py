@@ -7,7 +7,7 @@ run against those.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,7 +47,6 @@ _FEATURES: dict[str, tuple[tuple[str, ...], Sql]] = {
     ),
     "phrasal_verbs_count": (("phrasal_verb",), "bigint(size(phrasal_verb))"),
 }
-PHRASE_FEATURES = tuple(_FEATURES)
 
 
 def clean_entries(phrase_lists: DataFrame) -> DataFrame:
@@ -95,19 +94,16 @@ class PhraseLists:
         """The distinct phrases of one list."""
         return select(self.entries.where(f"list_name = {literal(list_name)}"), "phrase").distinct()
 
-    def with_features(
-        self, parts: DataFrame, names: Iterable[str] = PHRASE_FEATURES, key: str = "text_id"
+    def measure(
+        self, essays: DataFrame, names: Sequence[str], *kept: str, key: str = "text_id"
     ) -> DataFrame:
-        """Add the named phrase features to the result of ``with_text_parts``."""
-        chosen = {name: _FEATURES[name] for name in names}
-        needed = [list_name for lists, _ in chosen.values() for list_name in lists]
-        matched = self._with_matches(parts, needed, key)
-        return extend(matched, **{name: feature for name, (_, feature) in chosen.items()})
+        """The ``kept`` columns and the named phrase features or structural measures.
 
-    def measure(self, essays: DataFrame, name: str, *measures: str) -> DataFrame:
-        """``text_id``, any structural ``measures`` and one phrase feature."""
-        rows = self.with_features(with_text_parts(essays), [name])
-        return select(rows, "text_id", **{m: MEASURES[m] for m in measures}, **{name: name})
+        Unless the lists are ``inline``, the essays must be unique by ``key``.
+        """
+        lists = [needed for name in names if name in _FEATURES for needed in _FEATURES[name][0]]
+        chosen = {name: MEASURES.get(name) or _FEATURES[name][1] for name in names}
+        return select(self._with_matches(essays, lists, key, chosen.values()), *kept, **chosen)
 
     def hits(self, essays: DataFrame) -> DataFrame:
         """How often each essay uses each connective, linking phrase and phrasal verb."""
@@ -116,7 +112,7 @@ class PhraseLists:
             f"transform({sequences.item_counts(name)}, c -> ({literal(name)}, c.item, c.n))"
             for name in names
         )
-        matched = self._with_matches(with_text_parts(essays), names, "text_id")
+        matched = self._with_matches(essays, names, "text_id")
         return matched.selectExpr("text_id", f"inline(concat({counted})) AS (list_name, phrase, n)")
 
     def without_stop_words(self, rows: DataFrame, word: str) -> DataFrame:
@@ -125,9 +121,12 @@ class PhraseLists:
             return rows.where(f"NOT {is_in(word, self.inline['stopword'])}")
         return without_keys(rows, self.listed("stopword").toDF(word).hint("merge"), [word])
 
-    def _with_matches(self, parts: DataFrame, list_names: Iterable[str], key: str) -> DataFrame:
-        """Add a column per list, holding one element for each match in the essay."""
-        rows = parts = extend(parts, phrase_words=text.phrase_words(text.ESSAY_TEXT))
+    def _with_matches(
+        self, essays: DataFrame, list_names: Sequence[str], key: str, later: Iterable[Sql] = ()
+    ) -> DataFrame:
+        """Add a column of matches per list, and the text parts that ``later`` expressions need."""
+        searched = (_UNITS.get(name, "lowered") for name in list_names)
+        rows = parts = with_text_parts(essays, [*searched, *later])
         matches = {}
         for name in list_names:
             if self.inline is None:

@@ -8,33 +8,38 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, extend, select, top_ranked
 from inkgrade.functions import text
-from inkgrade.functions.sql import is_in
+from inkgrade.functions.sql import Sql, is_in
 from inkgrade.operators.lookup import Lookup
 
 # Chat shorthand that dictionaries list as a letter of the alphabet.
 ALWAYS_WRONG = ("u",)
 
+CHECKED_WORDS: Sql = text.words(text.without_punctuation(text.ESSAY_TEXT))
+
 
 @dataclass(frozen=True)
 class Dictionary:
-    """Correct spellings. A word passes if it is listed as written or in lower case."""
+    """Correct spellings. A word passes if it is a number, listed, or listed in lower case."""
 
     known: Lookup
+    tries_lower_case: bool = True
 
     @classmethod
-    def of(cls, spelling_words: DataFrame) -> Dictionary:
+    def of(cls, spelling_words: DataFrame, tries_lower_case: bool = True) -> Dictionary:
         """Prepare a table with the column ``word``."""
         words = select(spelling_words, "word")
-        return cls(Lookup.measured(words.distinct(), "word", source=words))
+        return cls(Lookup.measured(words.distinct(), "word", source=words), tries_lower_case)
 
     def check(self, essays: DataFrame, key: str = "text_id", *kept: str) -> DataFrame:
         """One row per ``word`` with its ``misspelt`` flag; both are null for an empty essay."""
-        words = text.words(text.without_punctuation(text.ESSAY_TEXT))
-        rows = select(essays, key, *kept, word=f"explode_outer({words})")
+        rows = select(essays, key, *kept, word=f"explode_outer({CHECKED_WORDS})")
         rows = self.known.attach(rows, "word", key, as_written="true")
-        rows = self.known.attach(rows, "if(as_written, NULL, lower(word))", key, lowered="true")
-        unknown = f"as_written IS NULL AND lowered IS NULL AND NOT {text.is_number('word')}"
-        return select(rows, key, *kept, "word", misspelt=f"{is_in('word', ALWAYS_WRONG)} OR {unknown}")
+        unlisted = "as_written IS NULL"
+        if self.tries_lower_case:
+            rows = self.known.attach(rows, "if(as_written, NULL, lower(word))", key, lowered="true")
+            unlisted += " AND lowered IS NULL"
+        wrong = f"{is_in('word', ALWAYS_WRONG)} OR {unlisted} AND NOT {text.is_number('word')}"
+        return select(rows, key, *kept, "word", misspelt=wrong)
 
     def mistake_rates(self, essays: DataFrame, key: str = "text_id") -> DataFrame:
         """Per essay, its words, misspelt words and their ratio. ``key`` must be unique."""

@@ -6,6 +6,7 @@ and usable on streams as well.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,30 @@ MIN_PARAGRAPH_SENTENCES = 3
 _STARTS_LOWER_CASE = text.has_match("sentence", r"\A\p{Ll}")
 _IS_REAL_PARAGRAPH = text.has_match("paragraph", rf"(?U)\A(?:\s*+\S++){{{MIN_PARAGRAPH_WORDS}}}")
 
-# Every measure, in terms of the columns that ``with_text_parts`` adds.
+# The parts that measures share. The second layer builds on the first.
+_PARTS: tuple[dict[str, Sql], ...] = (
+    {
+        "lowered": f"lower({ESSAY_TEXT})",
+        "words": text.words(ESSAY_TEXT),
+        "plain_words": text.plain_words(ESSAY_TEXT),
+        "phrase_words": text.phrase_words(ESSAY_TEXT),
+        "sentences": text.sentences(ESSAY_TEXT),
+        "paragraphs": text.paragraphs(ESSAY_TEXT),
+        "punctuation": f"length({ESSAY_TEXT}) - length({text.without_punctuation(ESSAY_TEXT)})",
+    },
+    {
+        "concordance": sequences.concordance("plain_words"),
+        "lowercase_starts": f"size(filter(sentences, sentence -> {_STARTS_LOWER_CASE}))",
+        "paragraph_marks": f"""transform(
+            filter(paragraphs, paragraph -> {_IS_REAL_PARAGRAPH}),
+            paragraph -> {text.end_mark_count("paragraph")})""",
+        "paragraph_cosines": sequences.neighbour_cosines(
+            f"transform(paragraphs, paragraph -> {text.plain_words('paragraph', min_length=2)})"
+        ),
+    },
+)
+
+# Every measure, in terms of those parts.
 MEASURES: dict[str, Sql] = {
     "char_count": f"bigint(length({ESSAY_TEXT}))",
     "word_count": "bigint(size(words))",
@@ -41,36 +65,28 @@ MEASURES: dict[str, Sql] = {
     "repeats_trigram_percent": sequences.repeat_rate("words", 3),
     "repeats_fourgram_percent": sequences.repeat_rate("words", 4),
     "n_tokens": "bigint(size(plain_words))",
-    "mtld": sequences.mtld("plain_words"),
+    "mtld": sequences.mtld("concordance"),
     "n_pairs": "bigint(size(paragraph_cosines))",
     "avg_cos_similarity": f"coalesce({sequences.mean('paragraph_cosines')}, 0D)",
 }
 
 
-def with_text_parts(essays: DataFrame) -> DataFrame:
-    """Cut ``full_text`` once into the parts that measures share. Spark prunes unused ones."""
-    parts = extend(
-        essays,
-        lowered=f"lower({ESSAY_TEXT})",
-        words=text.words(ESSAY_TEXT),
-        plain_words=text.plain_words(ESSAY_TEXT),
-        sentences=text.sentences(ESSAY_TEXT),
-        paragraphs=text.paragraphs(ESSAY_TEXT),
-        punctuation=f"length({ESSAY_TEXT}) - length({text.without_punctuation(ESSAY_TEXT)})",
-    )
-    real_paragraphs = f"filter(paragraphs, paragraph -> {_IS_REAL_PARAGRAPH})"
-    terms = f"transform(paragraphs, paragraph -> {text.plain_words('paragraph', min_length=2)})"
-    return extend(
-        parts,
-        lowercase_starts=f"size(filter(sentences, sentence -> {_STARTS_LOWER_CASE}))",
-        paragraph_marks=f"transform({real_paragraphs}, real -> {text.end_mark_count('real')})",
-        paragraph_cosines=sequences.neighbour_cosines(terms),
-    )
+def with_text_parts(essays: DataFrame, expressions: Iterable[Sql]) -> DataFrame:
+    """Add the parts of ``full_text`` that the expressions name, each cut once for all of them."""
+    named, layers = " ".join(expressions), []
+    for layer in reversed(_PARTS):
+        wanted = set(re.findall(r"\w+", named)).difference(essays.columns)
+        layers.append({name: part for name, part in layer.items() if name in wanted})
+        named = " ".join([named, *layers[-1].values()])
+    for layer in filter(None, reversed(layers)):
+        essays = extend(essays, **layer)
+    return essays
 
 
 def measure(essays: DataFrame, names: Iterable[str], *kept: str) -> DataFrame:
-    """``text_id``, any ``kept`` columns and the named ``MEASURES``, one row per input row."""
-    return select(with_text_parts(essays), "text_id", *kept, **{n: MEASURES[n] for n in names})
+    """The ``kept`` columns and the named ``MEASURES``, one row per input row."""
+    chosen = {name: MEASURES[name] for name in names}
+    return select(with_text_parts(essays, chosen.values()), *kept, **chosen)
 
 
 def _numbered(essays: DataFrame, pieces: Sql, number: str, piece: str) -> DataFrame:

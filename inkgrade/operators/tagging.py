@@ -12,9 +12,10 @@ from inkgrade.functions import text
 from inkgrade.functions.sql import Sql, is_in, literal
 from inkgrade.functions.tags import ARTICLES, WORD_CLASSES, TagPair, guessed_tag, pair_column
 from inkgrade.operators.lookup import Lookup
-from inkgrade.operators.structure import MEASURES, with_text_parts
+from inkgrade.operators.structure import measure
 
 TOKEN_KEY = ("text_id", "sent_no", "pos")
+ESSAY_SIZES = ("word_count", "article_count")
 WORD_CLASS_FEATURES = (*WORD_CLASSES, "verb_tense_count_percent", "articles_count")
 
 _STRETCH_TOKENS = 512
@@ -31,9 +32,10 @@ def _word_class_ratios(n_words: Sql, n_articles: Sql) -> dict[str, Sql]:
     }
 
 
-def _pair_ratios(pairs: Sequence[TagPair]) -> dict[str, Sql]:
-    """Aggregates over an essay's tokens: the number of tag pairs and the shares of ``pairs``."""
-    ratios = {"number_of_tags": "count(next_tag)"}
+def tag_ratios(pairs: Sequence[TagPair]) -> dict[str, Sql]:
+    """Aggregates that give all tag features from ``tag``, ``next_tag`` and ``ESSAY_SIZES``."""
+    ratios = _word_class_ratios("first(word_count)", "first(article_count)")
+    ratios["number_of_tags"] = "count(next_tag)"
     for first, second in pairs:
         count = f"count_if(tag = {literal(first)} AND next_tag = {literal(second)})"
         ratios[pair_column((first, second))] = f"try_divide({count}, count(next_tag))"
@@ -89,14 +91,8 @@ class Tagger:
         self, essays: DataFrame, pairs: Sequence[TagPair], key: str = "text_id"
     ) -> DataFrame:
         """Per essay, the word-class ratios and tag-pair shares. ``key`` must be unique."""
-        counted = {name: MEASURES[name] for name in ("word_count", "article_count")}
-        sized = select(with_text_parts(essays), key, "full_text", **counted)
-        return aggregate(
-            self.tag_neighbours(sized, key, *counted),
-            key,
-            **_word_class_ratios("first(word_count)", "first(article_count)"),
-            **_pair_ratios(pairs),
-        )
+        sized = measure(essays, ESSAY_SIZES, key, "full_text")
+        return aggregate(self.tag_neighbours(sized, key, *ESSAY_SIZES), key, **tag_ratios(pairs))
 
     def agreement(self, tagged: DataFrame) -> DataFrame:
         """How often this tagger gives each tag to the tokens that carry each ``tag``."""

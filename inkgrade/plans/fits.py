@@ -132,7 +132,9 @@ def tfidf_ridge_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(vocabulary.vectors(essays.where(held_out)))
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, forest: ForestSettings | None = None
+) -> DataFrame:
     """Held-out error of every model family on archived features, beside predicting the mean."""
     data = archive_dataset(spark, data_dir, STUDY_SEED)
     everything = tuple(range(len(data.features)))
@@ -142,7 +144,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         fits["mean"] = linear.least_squares(moments.train, columns=())
         fits["linear_svr"] = fit_on_subsets(data, moments.train, [everything])[everything]
         errors = {name: [fit.rmse(moments.held_out) for fit in six] for name, six in fits.items()}
-        errors["forest"] = list(Forests.fit(data).held_out_rmse().values())
+        errors["forest"] = list(Forests.fit(data, settings=forest).held_out_rmse().values())
     rows = (
         (model, score, moments.held_out.n, rmse, float(np.mean(six)))
         for model, six in errors.items()

@@ -108,7 +108,7 @@ def prompt_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per writing task: median length, mean final score and how strongly the two go together."""
     essays = per_distinct_essay(
         _with_final_score(spark, data_dir, "full_text", "prompt_id"),
-        lambda rows: structure.measure(rows, ["word_count"], "prompt_id", "final_score"),
+        lambda rows: structure.measure(rows, ["word_count"], "text_id", "prompt_id", "final_score"),
     )
     lengths = aggregate(extend(essays, value="word_count"), "prompt_id", "value", n="count(*)")
     medians = distributions.exact_quantiles(lengths, "prompt_id", "array(0.5D)")

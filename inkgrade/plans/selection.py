@@ -146,9 +146,12 @@ def k_best_sweep_svr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_best_sweep_forest(
-    spark: SparkSession, data_dir: str, settings: ForestSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForestSettings | None = None,
+    sizes: Sequence[int] = FOREST_SIZES,
 ) -> DataFrame:
-    """How many of the most correlated features random forests need, from 50 to 59."""
+    """How many of the most correlated features random forests need."""
 
     def error(subset: Subset) -> float:
         return Forests.fit(data, subset, settings).held_out_mcrmse()
@@ -158,7 +161,7 @@ def k_best_sweep_forest(
 
     data = _study_data(spark, data_dir)
     with persisted(data.rows):
-        return _sweep(spark, _selector(data), FOREST_SIZES, measure)
+        return _sweep(spark, _selector(data), sizes, measure)
 
 
 def _greedy(selector: Selector, direction: str, model: str) -> tuple[list[Step], Step]:

@@ -16,15 +16,15 @@ TOP_MISSPELLINGS = 200
 
 def _measured(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     rows = graded_rows(spark, data_dir, "full_text")
-    return per_distinct_essay(rows, lambda essays: structure.measure(essays, names))
+    return per_distinct_essay(rows, lambda essays: structure.measure(essays, names, "text_id"))
 
 
-def _phrase_feature(spark: SparkSession, data_dir: str, name: str, *measures: str) -> DataFrame:
+def _phrase_feature(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     lists = PhraseLists.of(load(spark, data_dir, "phrase_lists"))
     rows = graded_rows(spark, data_dir, "full_text")
     if lists.inline is None:
-        return lists.measure(drop_copies(rows), name, *measures)
-    return per_distinct_essay(rows, lambda essays: lists.measure(essays, name, *measures))
+        return lists.measure(drop_copies(rows), names, "text_id")
+    return per_distinct_essay(rows, lambda essays: lists.measure(essays, names, "text_id"))
 
 
 def essay_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def paragraph_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per essay: all words, and those that are not stop words exactly as written."""
-    return _phrase_feature(spark, data_dir, "word_count_no_stopwords", "word_count")
+    return _phrase_feature(spark, data_dir, "word_count", "word_count_no_stopwords")
 
 
 def connective_variety(spark: SparkSession, data_dir: str) -> DataFrame:

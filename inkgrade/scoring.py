@@ -19,6 +19,8 @@ from inkgrade.operators.caches import EmbeddingCache
 from inkgrade.operators.copies import SUBMISSION_ORDER, drop_copies, keep_latest
 from inkgrade.operators.embeddings import Encoder, VocabularyEncoder
 from inkgrade.operators.features import FeatureExtractor
+from inkgrade.operators.language import PretrainedAnalyser
+from inkgrade.operators.phrases import PhraseLists
 from inkgrade.operators.transformer import TransformerEncoder
 from inkgrade.settings import Settings
 from inkgrade.sources import list_files, store
@@ -47,12 +49,13 @@ def _phrase_lists(spark: SparkSession, settings: Settings) -> DataFrame:
 def load_extractor(spark: SparkSession, settings: Settings) -> FeatureExtractor:
     """The feature extractor with the word lists and tag pairs that the settings name."""
     pairs_file = settings.inputs.tag_pairs
-    return FeatureExtractor.of(
-        _phrase_lists(spark, settings),
-        _word_table(spark, settings, "spelling_words"),
-        _word_table(spark, settings, "tag_lexicon"),
-        list_files.read_tag_pairs(spark, pairs_file) if pairs_file else FEATURE_TAG_PAIRS,
-    )
+    pairs = list_files.read_tag_pairs(spark, pairs_file) if pairs_file else FEATURE_TAG_PAIRS
+    phrase_lists = _phrase_lists(spark, settings)
+    if settings.pretrained_language:
+        phrases = PhraseLists.of(phrase_lists)
+        return FeatureExtractor(phrases, tag_pairs=pairs, pretrained=PretrainedAnalyser())
+    words, tags = (_word_table(spark, settings, name) for name in ("spelling_words", "tag_lexicon"))
+    return FeatureExtractor.of(phrase_lists, words, tags, pairs)
 
 
 def load_encoder(spark: SparkSession, settings: Settings) -> Encoder:
