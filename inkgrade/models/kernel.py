@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from inkgrade.models.dataset import Basis, Dataset, NoTrainingEssays
+from inkgrade.models.moments import Moments
 
 
 def pick_landmarks(data: Dataset, count: int) -> np.ndarray:
@@ -34,11 +35,30 @@ class KernelBasis:
     whitening: np.ndarray
 
     @classmethod
-    def of(cls, inputs: np.ndarray, degree: int, prepare: Basis) -> KernelBasis:
+    def of(cls, inputs: np.ndarray, degree: int, prepare: Basis, rank: int) -> KernelBasis:
+        """The ``rank`` strongest directions of the kernel among the landmarks' ``inputs``.
+
+        If that would keep a third of them anyway, all are kept: with so few essays the saving is
+        small and the distortion is not.
+        """
+        rank = len(inputs) if len(inputs) <= 3 * rank else rank
         landmarks = prepare(inputs)
         values, vectors = np.linalg.eigh((landmarks @ landmarks.T) ** degree)
-        kept = values > 1e-10 * values.max()
+        kept = np.flatnonzero(values > 1e-10 * values.max())[-rank:]
         return cls(prepare, landmarks, degree, vectors[:, kept] / np.sqrt(values[kept]))
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
         return (self.prepare(x) @ self.landmarks.T) ** self.degree @ self.whitening
+
+    def tempered_c(self, c: float, moments: Moments, target: int) -> float:
+        """The C at which a model in this basis behaves most like the exact one does at ``c``.
+
+        What the basis misses of the kernel is mostly each essay's likeness to itself alone. The
+        exact model soaks up an essay's residual there, which limits how hard the essay pulls on
+        the shared weights. Without this correction a large C overfits where the exact model
+        does not. If the basis is exact, ``c`` is returned as it is.
+        """
+        whole = (np.square(self.landmarks).sum(axis=1) ** self.degree).mean()
+        captured = (moments.deviation**2 + moments.mean**2)[: moments.width].sum()
+        spread = moments.deviation[moments.width + target]
+        return c / (1 + c * max(whole - captured, 0) / spread) if spread else c

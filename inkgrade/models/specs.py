@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
+from typing import ClassVar
 
 
 @dataclass(frozen=True)
@@ -14,14 +15,13 @@ class ElasticNet:
     alpha: float
     l1_ratio: float
 
+    power: ClassVar[int] = 1
+    scale: ClassVar[float] = 1.0
+
     def __post_init__(self) -> None:
         if self.alpha < 0 or not 0 <= self.l1_ratio <= 1:
             raise ValueError(f"alpha must not be negative and l1_ratio must be 0 to 1: {self}")
 
-    @property
-    def power(self) -> int:
-        return 1
-
 
 @dataclass(frozen=True)
 class Svr:
@@ -45,10 +45,9 @@ class Svr:
         return self.degree if self.kernel == "poly" else 1
 
     @property
-    def effective_c(self) -> float:
-        """Scaling a kernel equals scaling C, so gamma needs no basis of its own."""
-        scale = self.gamma**self.degree if self.kernel == "poly" else 1
-        return float(f"{self.c * scale:.12g}")
+    def scale(self) -> float:
+        """The kernel's factor. Moving it into C gives the same model, at this times the objective."""
+        return self.gamma**self.degree if self.kernel == "poly" else 1.0
 
 
 Spec = ElasticNet | Svr
@@ -104,7 +103,11 @@ KERNEL_SVR_GRID: Grid = {
 
 @dataclass(frozen=True)
 class Training:
-    """How one set of models is trained, and tuned first if ``grid_search`` is set."""
+    """How one set of models is trained, and tuned first if ``grid_search`` is set.
+
+    Kernel models compare essays with ``landmarks`` of them. The thousands of fits in a search
+    use only the ``search_rank`` strongest directions of that kernel.
+    """
 
     models: dict[str, Spec]
     standardise: bool
@@ -114,7 +117,7 @@ class Training:
     n_repeats: int
     grid_search: bool = False
     landmarks: int = 256
-    search_landmarks: int = 64
+    search_rank: int = 48
 
     def candidates(self) -> dict[str, list[Spec]]:
         """Per score, the grid that fits its kind of model."""

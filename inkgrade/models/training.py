@@ -15,7 +15,7 @@ from inkgrade.models.kernel import KernelBasis, pick_landmarks
 from inkgrade.models.linear import LinearFit, elastic_net
 from inkgrade.models.moments import Fold, Moments
 from inkgrade.models.scorer import ScoreModel, Scorer
-from inkgrade.models.specs import ElasticNet, Spec, Training
+from inkgrade.models.specs import ElasticNet, Spec, Svr, Training
 from inkgrade.models.svr import FINAL_TOLERANCE, SEARCH_TOLERANCE, SvrGroup, fit_svr
 from inkgrade.operators.scaling import StandardScaler
 from inkgrade.session import persisted
@@ -42,7 +42,7 @@ def fit_scaler(features: Sequence[str], moments: Moments) -> StandardScaler:
 
 
 def _tolerance(power: int, left_out: Fold | None) -> float:
-    """Kernel candidates rest on few landmarks, so fitting them very closely would gain nothing."""
+    """Kernel candidates are approximate anyway, so fitting them very closely would gain nothing."""
     if left_out is None:
         return FINAL_TOLERANCE
     return SEARCH_TOLERANCE if power == 1 else 20 * SEARCH_TOLERANCE
@@ -51,11 +51,11 @@ def _tolerance(power: int, left_out: Fold | None) -> float:
 class _Fitter:
     """Fits any number of choices on one dataset, sharing passes among them."""
 
-    def __init__(self, data: Dataset, specs: Iterable[Spec], standardise: bool, landmarks: int):
+    def __init__(self, data: Dataset, specs: Iterable[Spec], training: Training, rank: int):
         self.data = data
         self.scaler = None
         self.moments = {}
-        if standardise:
+        if training.standardise:
             raw = data.moments()
             self.scaler = fit_scaler(data.features, raw.train)
             self.moments[1] = raw.rescaled(self.scaler.mean, self.scaler.factor)
@@ -63,8 +63,8 @@ class _Fitter:
         powers = {spec.power for spec in specs}
         self.bases = {1: self.scaler or unchanged}
         if powers - {1}:
-            inputs = pick_landmarks(data, landmarks)
-            self.bases |= {p: KernelBasis.of(inputs, p, self.bases[1]) for p in powers - {1}}
+            inputs = pick_landmarks(data, training.landmarks)
+            self.bases |= {p: KernelBasis.of(inputs, p, self.bases[1], rank) for p in powers - {1}}
         if unmeasured := powers - set(self.moments):
             self.moments |= data.moments_in({power: self.bases[power] for power in unmeasured})
         self.split = next(iter(self.moments.values()))
@@ -75,12 +75,8 @@ class _Fitter:
         """Per choice, one fit for each left-out fold. Equivalent choices are fitted once."""
         powers = sorted({spec.power for _, spec in choices})
         rows = {(p, fold): self.moments[p].without(fold) for p in powers for fold in left_out}
-
-        def problem(score: str, spec: Spec) -> tuple[int, float, float]:
-            return self.data.targets.index(score), spec.effective_c, spec.epsilon
-
-        svr = [choice for choice in choices if not isinstance(choice[1], ElasticNet)]
-        problems = {p: sorted({problem(*c) for c in svr if c[1].power == p}) for p in powers}
+        posed = {choice: self._problem(*choice) for choice in choices if isinstance(choice[1], Svr)}
+        problems = {p: sorted({posed[c] for c in posed if c[1].power == p}) for p in powers}
         groups = {
             (p, fold): SvrGroup(moments, problems[p], self.bases[p], fold, _tolerance(p, fold))
             for (p, fold), moments in rows.items()
@@ -96,10 +92,16 @@ class _Fitter:
             if isinstance(spec, ElasticNet):
                 target = self.data.targets.index(score)
                 return elastic_net(rows[1, fold], target, spec.alpha, spec.l1_ratio)
-            return solved[spec.power, fold][problem(score, spec)]
+            return solved[spec.power, fold][posed[score, spec]]
 
         return {choice: [fit_of(*choice, fold) for fold in left_out] for choice in choices}
 
+    def _problem(self, score: str, spec: Svr) -> tuple[int, float, float]:
+        target, c = self.data.targets.index(score), float(f"{spec.c * spec.scale:.12g}")
+        if spec.power > 1:
+            c = self.bases[spec.power].tempered_c(c, self.moments[spec.power].train, target)
+        return target, c, spec.epsilon
+
     def model(self, spec: Spec, fit: LinearFit) -> ScoreModel:
         if spec.power == 1:
             return ScoreModel(fit.intercept, fit.weights)
@@ -167,7 +169,7 @@ def _search(data: Dataset, training: Training) -> list[Trial]:
     choices = [(score, spec) for score, specs in grids.items() for spec in specs]
     folded = data.with_folds(training.n_folds, training.n_repeats)
     specs = (spec for _, spec in choices)
-    fitter = _Fitter(folded, specs, training.standardise, training.search_landmarks)
+    fitter = _Fitter(folded, specs, training, training.search_rank)
     fits = fitter.fit(choices, list(fitter.split.folds))
 
     def cv_rmse(score: str, spec: Spec) -> float:
@@ -188,7 +190,7 @@ def train(data: Dataset, training: Training) -> Trained:
     with persisted(data.rows):
         trials = _search(data, training) if training.grid_search else []
         specs = training.models | {trial.score: trial.spec for trial in trials if trial.best}
-        fitter = _Fitter(data, specs.values(), training.standardise, training.landmarks)
+        fitter = _Fitter(data, specs.values(), training, training.landmarks)
         fitted = fitter.fit(list(specs.items()), [None])
 
     fits = {score: fit for (score, _), (fit,) in fitted.items()}
@@ -196,7 +198,7 @@ def train(data: Dataset, training: Training) -> Trained:
     return Trained(
         scorer=Scorer({s: fitter.model(specs[s], fit) for s, fit in fits.items()}, fitter.scaler),
         specs=specs,
-        objective={score: fit.objective for score, fit in fits.items()},
+        objective={score: fit.objective / specs[score].scale for score, fit in fits.items()},
         rmse=rmse,
         mcrmse=report_errors(rmse),
         n_train=fitter.split.train.n,

@@ -88,36 +88,47 @@ def assert_elastic_net_optimal(x, y, intercept, weights, alpha: float, l1_ratio:
     return (residual**2).mean() / 2 + l1 * np.abs(weights).sum() + l2 * weights @ weights / 2
 
 
-def exact_svr(kernel: np.ndarray, y: np.ndarray, c: float, epsilon: float):
-    """The intercept, dual coefficients and least objective, by an interior-point method."""
-    n, sign = len(y), np.array([[1.0], [-1.0]])
-    alpha, low, high, intercept = np.full((2, n), c / 2), np.ones((2, n)), np.ones((2, n)), 0.0
-    system = np.ones((n + 1, n + 1))
-    system[n, n] = 0
-    while (gap := (alpha * low + (c - alpha) * high).mean()) > 1e-10 * c:
-        beta, barrier = alpha[0] - alpha[1], gap / 20
-        pull = barrier / alpha - barrier / (c - alpha)
-        pull -= sign * (kernel @ beta + intercept - y) + epsilon
+def svr_objective(x, y, intercept, weights, c: float, epsilon: float) -> float:
+    loss = np.maximum(abs(y - intercept - x @ weights) - epsilon, 0).sum()
+    return np.square(weights).sum() / 2 + c * loss
+
+
+def exact_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float):
+    """The intercept, weights and least objective, by an interior-point method on the dual."""
+    rows, sign = np.column_stack([np.ones(len(y)), x]), np.array([[1.0], [-1.0]])
+    penalised = np.arange(rows.shape[1]) > 0
+    alpha, low, high = np.full((2, len(y)), c / 2), np.ones((2, len(y))), np.ones((2, len(y)))
+    model, step = np.zeros(rows.shape[1]), 0.0
+    while (gap := (alpha * low + (c - alpha) * high).mean()) > 1e-9 * c:
+        barrier = gap * np.clip(1 - step, 0.1, 0.5)
+        pull = barrier / alpha - barrier / (c - alpha) + sign * (y - rows @ model) - epsilon
         give = 1 / (low / alpha + high / (c - alpha))
-        system[:n, :n] = kernel + np.diag(1 / give.sum(axis=0))
-        right = np.append((sign * pull * give).sum(axis=0) / give.sum(axis=0), -beta.sum())
+        system = np.diag(penalised) + (rows.T * give.sum(axis=0)) @ rows
+        right = rows.T @ (sign * (alpha + pull * give)).sum(axis=0) - penalised * model
         change = np.linalg.solve(system, right)
-        move = give * (pull - sign * (kernel @ change[:n] + change[n]))
+        move = give * (pull - sign * (rows @ change))
         low_move = (barrier - low * move) / alpha - low
         high_move = (barrier + high * move) / (c - alpha) - high
         shrink = np.max([-move / alpha, move / (c - alpha), -low_move / low, -high_move / high])
-        step = min(1, 0.99 / shrink)
-        alpha, intercept = alpha + step * move, intercept + step * change[n]
+        step = 0.99 / max(shrink, 0.99)
+        alpha, model = alpha + step * move, model + step * change
         low, high = low + step * low_move, high + step * high_move
     beta = alpha[0] - alpha[1]
-    return intercept, beta, beta @ y - epsilon * np.abs(beta).sum() - beta @ kernel @ beta / 2
+    least = beta @ y - epsilon * np.abs(beta).sum() - np.square(x.T @ beta).sum() / 2
+    reached = svr_objective(x, y, model[0], model[1:], c, epsilon)
+    assert abs(reached - least) <= 1e-6 * (least + c), "the exact solver itself did not converge"
+    return model[0], model[1:], least
 
 
-def svr_predictions(x, y, other_x, c: float, epsilon: float, degree: int = 1) -> np.ndarray:
-    intercept, beta, _ = exact_svr((x @ x.T) ** degree, y, c, epsilon)
-    return intercept + (other_x @ x.T) ** degree @ beta
+def kernel_coordinates(kernel: np.ndarray) -> np.ndarray:
+    """Exact coordinates of all rows, from their kernel with the training rows, which come first."""
+    values, vectors = np.linalg.eigh(kernel[: kernel.shape[1]])
+    kept = values > 1e-13 * values.max()
+    return kernel @ vectors[:, kept] / np.sqrt(values[kept])
 
 
-def svr_objective(x, y, intercept, weights, c: float, epsilon: float) -> float:
-    weights = np.asarray(weights)
-    return weights @ weights / 2 + c * np.maximum(abs(y - intercept - x @ weights) - epsilon, 0).sum()
+def svr_predictions(x, y, other_x, c: float, epsilon: float, degree: int = 1) -> np.ndarray:
+    if degree > 1:
+        x, other_x = np.split(kernel_coordinates((np.vstack([x, other_x]) @ x.T) ** degree), [len(x)])
+    intercept, weights, _ = exact_svr(x, y, c, epsilon)
+    return intercept + other_x @ weights

@@ -16,6 +16,7 @@ from tests.brute_force import (
     Split,
     draws,
     exact_svr,
+    kernel_coordinates,
     linear_error,
     rmse,
     svr_objective,
@@ -65,11 +66,11 @@ def test_linear_and_kernel_models_reach_the_exact_minimum(spark, awkward):
     found = trained.scorer.score(data.rows, "x", "text_id").toPandas().set_index("text_id")
     split = Split.of(awkward, AWKWARD_FEATURES, seed=123)
     for score, spec in models.items():
-        kernel = (spec.gamma * split.x @ split.x.T) ** spec.power
+        x = kernel_coordinates((spec.gamma * split.x @ split.x.T) ** spec.power)
         y = split.y[:, SCORES.index(score)]
-        intercept, beta, least = exact_svr(kernel, y, spec.c, spec.epsilon)
+        intercept, weights, least = exact_svr(x, y, spec.c, spec.epsilon)
         assert trained.objective[score] == pytest.approx(least, rel=2e-4, abs=1e-6), score
-        np.testing.assert_allclose(found[score][split.ids], intercept + kernel @ beta, atol=0.02)
+        np.testing.assert_allclose(found[score][split.ids], intercept + x @ weights, atol=0.02)
 
 
 def test_grid_search_matches_exact_cross_validation_and_refits_the_best(spark, awkward):
@@ -107,7 +108,7 @@ def test_linear_svr_fit_reaches_the_minimum(spark, odd_dir):
         settings = (0.4, 0.3) if row.score in ("grammar", "conventions") else (0.1, 0.4)
         reached = svr_objective(split.x, y, row.intercept, row.weights, *settings)
         assert row.objective == pytest.approx(reached)
-        assert reached == pytest.approx(exact_svr(split.x @ split.x.T, y, *settings)[2], rel=1e-4)
+        assert reached == pytest.approx(exact_svr(split.x, y, *settings)[2], rel=1e-4)
         assert row.rmse == pytest.approx(rmse(row.intercept + split.held_x @ row.weights, held_y))
 
 
