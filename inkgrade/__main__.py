@@ -1,4 +1,4 @@
-"""Run the stages of a scoring job: python -m inkgrade DATA_DIR WORK_DIR [name=value ...]."""
+"""Score essays, or run a ready-made query, on Spark."""
 
 from __future__ import annotations
 
@@ -9,15 +9,37 @@ import tomllib
 from collections.abc import Sequence
 from pathlib import Path
 
-from inkgrade.scoring import HANDLERS, ScoringRun
+from inkgrade.plans import catalog
+from inkgrade.scoring import ScoringRun
 from inkgrade.session import build_session
 from inkgrade.settings import Settings
+from inkgrade.sources import store
+from inkgrade.sources.tables import MissingInput
 
 log = logging.getLogger("inkgrade")
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="inkgrade", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="show what each ready-made query does")
+    score = commands.add_parser(
+        "score",
+        help="run the stages of a scoring job",
+        epilog="Any further name=value overrides a setting, such as stages.load=true.",
+    )
+    score.add_argument("--config", type=Path, help="TOML file of settings, read before overrides")
+    query = commands.add_parser("query", help="run a ready-made query and store its result")
+    query.add_argument("name", choices=catalog.QUERIES, metavar="name")
+    for command in (score, query):
+        command.add_argument("data_dir", help="folder of the input tables")
+        command.add_argument("work_dir", help="folder for everything that is stored")
+        command.add_argument("--master", help="Spark master, if spark-submit does not set one")
+        command.add_argument("--log-file", type=Path, help="also log here, with tracebacks")
+    return parser
+
+
 def _start_logging(log_file: Path | None) -> None:
-    """Progress goes to the console; the file also gets details and tracebacks."""
     console = logging.StreamHandler()
     console.setLevel(logging.INFO)
     handlers = [console, *([logging.FileHandler(log_file)] if log_file else [])]
@@ -25,27 +47,40 @@ def _start_logging(log_file: Path | None) -> None:
     log.setLevel(logging.DEBUG)
 
 
+def _settings(arguments: argparse.Namespace, overrides: Sequence[str]) -> Settings:
+    changes = tomllib.loads(arguments.config.read_text()) if arguments.config else {}
+    return Settings(arguments.data_dir, arguments.work_dir).merged(changes).overridden(overrides)
+
+
+def _run_query(arguments: argparse.Namespace) -> bool:
+    spark, path = build_session(arguments.master), f"{arguments.work_dir}/results/{arguments.name}"
+    try:
+        result = catalog.run(arguments.name, spark, arguments.data_dir, arguments.work_dir)
+    except MissingInput as error:
+        log.error("%s", error)
+        return False
+    store.publish(result, path).show()
+    log.info("wrote %s", store.latest(spark, path))
+    return True
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 0 on success and 1 if a stage failed. Bad settings exit with 2."""
-    parser = argparse.ArgumentParser(prog="inkgrade", description=__doc__)
-    parser.add_argument("data_dir", help="folder of the input tables")
-    parser.add_argument("work_dir", help="folder for tables, models, reports and predictions")
-    parser.add_argument("overrides", nargs="*", metavar="name=value", help="like stages.load=true")
-    parser.add_argument("--config", type=Path, help="TOML file of settings, read before overrides")
-    parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
-    parser.add_argument("--log-file", type=Path)
-    arguments = parser.parse_intermixed_args(argv)
+    """Returns the exit status: 0 on success and 1 on failure. Bad arguments exit with 2."""
+    parser = _parser()
+    arguments, overrides = parser.parse_known_args(argv)
+    if overrides and arguments.command != "score":
+        parser.error(f"unrecognised arguments: {' '.join(overrides)}")
+    if arguments.command == "list":
+        print("\n".join(f"{name}: {catalog.summary(name)}" for name in catalog.QUERIES))
+        return 0
 
+    _start_logging(arguments.log_file)
+    if arguments.command == "query":
+        return 0 if _run_query(arguments) else 1
     try:
-        changes = tomllib.loads(arguments.config.read_text()) if arguments.config else {}
-        settings = Settings(arguments.data_dir, arguments.work_dir).merged(changes)
-        settings = settings.overridden(arguments.overrides)
+        settings = _settings(arguments, overrides)
     except (OSError, ValueError) as error:
         parser.error(str(error))
-    if settings.handler not in HANDLERS:
-        parser.error(f"unknown handler {settings.handler!r}; use one of {list(HANDLERS)}")
-
-    _start_logging(arguments.log_file)
     log.info("running %s for the handler %s", settings.stages.flagged, settings.handler)
     return 0 if ScoringRun(build_session(arguments.master), settings).execute() else 1
 

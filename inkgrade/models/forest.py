@@ -26,10 +26,14 @@ class ForestSettings:
     """Each level of depth costs a pass over the essays and doubles the histograms shuffled."""
 
     n_trees: int = 100
-    max_depth: int = 5
+    max_depth: int | None = None
     max_bins: int = 16
     seed: int = 0
 
+    def depth_for(self, n_train: int) -> int:
+        """Unless it is set: 4 for thousands of essays, and one more for every tenfold, up to 10."""
+        return self.max_depth or min(max(len(str(n_train)), 4), 10)
+
 
 def _assembled(rows: DataFrame, columns: Sequence[int]) -> DataFrame:
     return rows.withColumn("inputs", array_to_vector(F.expr(array(f"x[{i}]" for i in columns))))
@@ -69,7 +73,7 @@ class Forests:
                 labelCol=f"actual_{score}",
                 predictionCol=score,
                 numTrees=settings.n_trees,
-                maxDepth=settings.max_depth,
+                maxDepth=settings.depth_for(n_train),
                 maxBins=settings.max_bins,
                 featureSubsetStrategy="all",
                 seed=settings.seed + i,

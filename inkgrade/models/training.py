@@ -19,6 +19,7 @@ from inkgrade.models.specs import ElasticNet, Spec, Svr, Training
 from inkgrade.models.svr import FINAL_TOLERANCE, SEARCH_TOLERANCE, SvrGroup, fit_svr
 from inkgrade.operators.scaling import StandardScaler
 from inkgrade.session import persisted
+from inkgrade.sources import store
 
 log = logging.getLogger(__name__)
 
@@ -163,6 +164,13 @@ class Trained:
             degree int, epsilon double, gamma double, kernel string, cv_rmse double, best boolean"""
         return summary_table(spark, rows, schema)
 
+    def publish_report(self, spark: SparkSession, path: str) -> None:
+        """Store the tables ``held_out`` and, after a search, ``grid_search``."""
+        tables = {"held_out": self.report(spark).coalesce(1)}
+        if self.trials:
+            tables["grid_search"] = self.trial_table(spark).coalesce(1)
+        store.publish_together(spark, tables, path)
+
 
 def _search(data: Dataset, training: Training) -> list[Trial]:
     grids = training.candidates()

@@ -13,7 +13,7 @@ from inkgrade.functions.text import ESSAY_TEXT, text_hash
 from inkgrade.operators.copies import SUBMISSION_ORDER, drop_copies, keep_latest, without_keys
 from inkgrade.operators.embeddings import Encoder
 from inkgrade.operators.features import FeatureExtractor
-from inkgrade.session import fresh_folder, persisted
+from inkgrade.session import persisted, scratch_folder
 from inkgrade.sources import store
 
 log = logging.getLogger(__name__)
@@ -57,19 +57,19 @@ class EmbeddingCache:
             known = self.entries()
             missing = without_keys(missing, known, _TEXT_KEY)
             run += aggregate(known, last="coalesce(max(encoded_in), 0)").first().last
-        staging = fresh_folder(self._spark, "texts-to-encode")
+        labels = {"encoder": literal(self._encoder.name), "encoded_in": literal(run)}
         sharded = extend(missing, shard=f"pmod(xxhash64(text_id, text_hash), {self._n_shards})")
-        sharded.write.partitionBy("shard").parquet(staging)
 
-        labels = {"encoder": literal(self._encoder.name), "encoded_in": literal(run)}
-        for shard in range(self._n_shards):
-            folder = f"{staging}/shard={shard}"
-            if store.exists(self._spark, folder):
-                texts = self._spark.read.schema(missing.schema).parquet(folder)
-                vectors = self._encoder.encode(texts, *_TEXT_KEY)
-                self._journal.append(vectors=extend(vectors, **labels))
-                log.info("stored embedding shard %d of %d", shard + 1, self._n_shards)
-                yield shard
+        with scratch_folder(self._spark, "texts-to-encode") as staging:
+            sharded.write.partitionBy("shard").parquet(f"{staging}/texts")
+            for shard in range(self._n_shards):
+                folder = f"{staging}/texts/shard={shard}"
+                if store.exists(self._spark, folder):
+                    texts = self._spark.read.schema(missing.schema).parquet(folder)
+                    vectors = self._encoder.encode(texts, *_TEXT_KEY)
+                    self._journal.append(vectors=extend(vectors, **labels))
+                    log.info("stored embedding shard %d of %d", shard + 1, self._n_shards)
+                    yield shard
 
     def update(self, essays: DataFrame) -> int:
         """Encode every text that the cache lacks, and return how many shards that took."""

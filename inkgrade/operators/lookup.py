@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions.sql import Sql, is_in
@@ -17,7 +18,7 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 TABLE_BYTES: Sql = "coalesce(sum(64 + octet_length(to_json(struct(*)))), 0)"
 CHECKSUM: Sql = "md5(string(coalesce(sum(CAST(xxhash64(*) AS DECIMAL(20, 0))), 0)))"
 
-_HOT_SHARE = 1e-4
+_MAX_HOT_KEYS = 10_000
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -33,11 +34,15 @@ def checksum(*tables: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per ``key`` and a known upper bound on its size."""
+    """A table with one row per ``key`` and a known upper bound on its size.
+
+    ``usage``, where it is known, has two columns: keys and how much each will be probed.
+    """
 
     table: DataFrame
     key: str
     n_bytes: int
+    usage: DataFrame | None = None
 
     @classmethod
     def measured(cls, table: DataFrame, key: str, source: DataFrame | None = None) -> Lookup:
@@ -55,8 +60,8 @@ class Lookup:
         """Add ``values`` from the entry whose key equals ``probe``.
 
         A table within the limit is broadcast. A larger one is joined through a shuffle, where
-        word frequencies would pile rows onto a few tasks. So a sketch finds the frequent keys,
-        their rows are salted by ``spread_by``, and their entries are copied to every salt.
+        word frequencies would pile rows onto a few tasks. So the rows of the most frequent keys
+        are salted by ``spread_by``, and their entries are copied to every salt.
         """
         rows = extend(rows, _key=probe)
         entries = select(self.table, _key=self.key, **values)
@@ -64,8 +69,14 @@ class Lookup:
             return rows.join(entries.hint("broadcast"), "_key", how).drop("_key")
 
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        frequent = select(rows, hash="xxhash64(_key)").freqItems(["hash"], _HOT_SHARE).first()[0]
-        hot = is_in("xxhash64(_key)", frequent)
+        hot = is_in("xxhash64(_key)", self._frequent_hashes(rows, min(10 * salts, _MAX_HOT_KEYS)))
         rows = extend(rows, _salt=f"if({hot}, int(pmod(xxhash64({spread_by}), {salts})), 0)")
         entries = extend(entries, _salt=f"explode(sequence(0, if({hot}, {salts - 1}, 0)))")
         return rows.join(entries.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
+
+    def _frequent_hashes(self, rows: DataFrame, count: int) -> list[int]:
+        """The hashes of the ``count`` busiest keys, from ``usage`` or else from a sketch."""
+        if self.usage is None:
+            return select(rows, hash="xxhash64(_key)").freqItems(["hash"], 1 / count).first()[0]
+        busiest = self.usage.toDF("key", "n").orderBy(F.desc("n"))
+        return [row.hash for row in select(busiest, hash="xxhash64(key)").take(count)]

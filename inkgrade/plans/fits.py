@@ -21,9 +21,10 @@ from inkgrade.models.svr import fit_on_subsets
 from inkgrade.models.training import report_errors, train
 from inkgrade.operators.copies import drop_copies
 from inkgrade.operators.tfidf import PHRASE_TERMS, Vocabulary
-from inkgrade.plans.inputs import archive_dataset, graded_rows
+from inkgrade.plans.inputs import archive_dataset, graded_rows, work_folder
 from inkgrade.plans.vectors import POLYNOMIAL_FEATURES, unit_embeddings_with_scores
 from inkgrade.session import materialize, persisted
+from inkgrade.sources import store
 from inkgrade.sources.schemas import EMBEDDING_WIDTH, SCORES
 
 
@@ -93,20 +94,31 @@ def poly_svr_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_grid_search(
-    spark: SparkSession, data_dir: str, training: specs.Training = specs.EMBEDDING_TRAINING
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    training: specs.Training = specs.EMBEDDING_TRAINING,
 ) -> DataFrame:
-    """Cross-validate every kernel setting on archived embeddings, then refit and log the best."""
+    """Cross-validate every kernel setting on archived embeddings; refit and report the best."""
     trained = train(_archived_embeddings(spark, data_dir), replace(training, grid_search=True))
+    trained.publish_report(spark, f"{work_folder(spark, work_dir)}/embedding_search_report")
     return trained.trial_table(spark).drop("alpha", "l1_ratio")
 
 
 def random_forest_fit(
-    spark: SparkSession, data_dir: str, settings: ForestSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: ForestSettings | None = None,
 ) -> DataFrame:
-    """Held-out predictions of a random forest per score on archived features; logs their error."""
+    """Held-out predictions of a random forest per score on archived features; stores the errors."""
     data = archive_dataset(spark, data_dir, STUDY_SEED).materialized()
     forests = Forests.fit(data, settings=settings)
-    report_errors(forests.held_out_rmse())
+    errors = forests.held_out_rmse()
+    mean = report_errors(errors)
+    rows = ((score, rmse, mean) for score, rmse in errors.items())
+    report = summary_table(spark, rows, "score string, rmse double, mcrmse double")
+    store.publish(report.coalesce(1), f"{work_folder(spark, work_dir)}/forest_report")
     return beside_actual(forests.predict(data.rows.where("held_out")), data.targets)
 
 

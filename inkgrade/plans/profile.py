@@ -22,7 +22,7 @@ from inkgrade.plans.inputs import (
     work_folder,
 )
 from inkgrade.scoring import load_extractor
-from inkgrade.session import side_by_side
+from inkgrade.session import side_by_side, write_table
 from inkgrade.sources import store
 from inkgrade.sources.schemas import ARCHIVE_FEATURES, SCORES
 from inkgrade.sources.tables import load
@@ -162,7 +162,7 @@ def corpus_profile_report(
 
     def write_section(name: str) -> DataFrame:
         query, summed = _REPORT_SECTIONS[name]
-        written = store.write(query(spark, data_dir), f"{folder}/{name}")
+        written = write_table(query(spark, data_dir), f"{folder}/{name}")
         totals = aggregate(written, n_rows="count(*)", total=f"coalesce(double(sum({summed})), 0D)")
         return totals.selectExpr(f"{literal(name)} AS section", "*")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,16 +22,17 @@ from inkgrade.operators.features import FeatureExtractor
 from inkgrade.operators.language import PretrainedAnalyser
 from inkgrade.operators.phrases import PhraseLists
 from inkgrade.operators.transformer import TransformerEncoder
+from inkgrade.session import side_by_side
 from inkgrade.settings import Settings
 from inkgrade.sources import list_files, store
 from inkgrade.sources.schemas import ESSAY, SCORE_COLUMNS, SCORES, SUBMISSION, TABLES
-from inkgrade.sources.tables import publish_csv, read_checked, read_table
+from inkgrade.sources.tables import publish_csv, read_checked
 
 log = logging.getLogger(__name__)
 
 
 def _word_table(spark: SparkSession, settings: Settings, name: str) -> DataFrame:
-    return read_table(spark, settings.input_path(name), TABLES[name])
+    return read_checked(spark, settings.input_path(name), TABLES[name])
 
 
 def _phrase_lists(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -54,7 +55,8 @@ def load_extractor(spark: SparkSession, settings: Settings) -> FeatureExtractor:
     if settings.pretrained_language:
         phrases = PhraseLists.of(phrase_lists)
         return FeatureExtractor(phrases, tag_pairs=pairs, pretrained=PretrainedAnalyser())
-    words, tags = (_word_table(spark, settings, name) for name in ("spelling_words", "tag_lexicon"))
+    read = partial(_word_table, spark, settings)
+    words, tags = side_by_side(spark, read, ("spelling_words", "tag_lexicon"))
     return FeatureExtractor.of(phrase_lists, words, tags, pairs)
 
 
@@ -151,8 +153,6 @@ class ScoringRun:
         graded: DataFrame | None = None,
         new: DataFrame | None = None,
     ):
-        if settings.handler not in HANDLERS:
-            raise ValueError(f"unknown handler {settings.handler!r}; use one of {list(HANDLERS)}")
         self._spark, self._settings = spark, settings
         self._graded, self._new = graded, new
         self._handler = HANDLERS[settings.handler](spark, settings)
@@ -192,10 +192,7 @@ class ScoringRun:
         self._data, version = self._handler.dataset(self.preprocess() if table is None else table)
         trained = train(self._data, self._handler.training)
         self.scorer = replace(trained.scorer, inputs_version=version)
-        report = {"held_out": trained.report(self._spark).coalesce(1)}
-        if trained.trials:
-            report["grid_search"] = trained.trial_table(self._spark).coalesce(1)
-        store.publish_together(self._spark, report, self._settings.output_path("report"))
+        trained.publish_report(self._spark, self._settings.output_path("report"))
         self._finish("train")
         return trained
 

@@ -50,12 +50,33 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so they outlive any executor."""
-    spark = rows.sparkSession
-    path = fresh_folder(spark, label)
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A folder that is made for the length of a block and removed after it."""
+    folder = fresh_folder(spark, label)
+    file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table to an unused path and return it as written."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Cut lineage with a table in the shared folder, which outlives any executor."""
+    return write_table(rows, fresh_folder(rows.sparkSession, label))
 
 
 @contextmanager

@@ -86,6 +86,10 @@ class Settings:
     features: Training = field(default_factory=lambda: FEATURE_TRAINING)
     embeddings: Training = field(default_factory=lambda: EMBEDDING_TRAINING)
 
+    def __post_init__(self) -> None:
+        if self.handler not in ("features", "embeddings"):
+            raise ValueError(f"unknown handler {self.handler!r}; use 'features' or 'embeddings'")
+
     def input_path(self, name: str) -> str:
         return getattr(self.inputs, name) or table_path(self.data_dir, name)
 

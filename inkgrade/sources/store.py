@@ -14,25 +14,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from inkgrade.session import side_by_side
+from inkgrade.session import hadoop_path, side_by_side, write_table
 
 _MARKER = "_COMMITTED"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path or glob pattern names anything."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return bool(file_system.globStatus(location))
 
 
 def committed(spark: SparkSession, path: str) -> dict[int, str]:
     """The finished folders under ``path`` by their number, oldest first."""
-    file_system, pattern = _locate(spark, f"{path}/[0-9]*-*/{_MARKER}")
+    file_system, pattern = hadoop_path(spark, f"{path}/[0-9]*-*/{_MARKER}")
     markers = file_system.globStatus(pattern) or []
     names = sorted(marker.getPath().getParent().getName() for marker in markers)
     return {int(name.partition("-")[0]): f"{path}/{name}" for name in names}
@@ -49,24 +44,18 @@ def new_version(spark: SparkSession, path: str, number: int | None = None) -> It
     number = number or max(committed(spark, path), default=0) + 1
     folder = f"{path}/{number:09d}-{uuid.uuid4().hex[:8]}"
     yield folder
-    file_system, marker = _locate(spark, f"{folder}/{_MARKER}")
+    file_system, marker = hadoop_path(spark, f"{folder}/{_MARKER}")
     file_system.create(marker, False).close()
 
 
-def write(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table to an unused path and return it as written."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _write_all(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> list[DataFrame]:
-    return side_by_side(spark, lambda name: write(tables[name], f"{folder}/{name}"), tables)
+    return side_by_side(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as written."""
     with new_version(rows.sparkSession, path) as folder:
-        return write(rows, folder)
+        return write_table(rows, folder)
 
 
 def publish_together(

@@ -33,15 +33,11 @@ def require(spark: SparkSession, path: str) -> None:
         raise MissingInput(f"input not found: {path}")
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """A Parquet file or folder under a declared schema."""
-    require(spark, path)
-    return spark.read.schema(ddl(schema)).parquet(path)
-
-
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the known tables from a data folder, repeated rows included."""
-    return read_table(spark, table_path(data_dir, name), TABLES[name])
+    """A table of the data folder under its declared schema, repeated rows included."""
+    path = table_path(data_dir, name)
+    require(spark, path)
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
 def read_checked(

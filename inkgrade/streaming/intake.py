@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,7 @@ from inkgrade.sources.tables import require
 MAX_FILES_PER_BATCH = 10_000
 
 Merge = Callable[[DataFrame], DataFrame]
+Commit = Callable[..., None]
 
 
 def read_stream(
@@ -43,7 +45,7 @@ def summed_by(*keys: str) -> Merge:
 
 @dataclass(frozen=True)
 class Intake:
-    """A streaming job that turns each batch's unseen rows into rows for its stored tables.
+    """A streaming job: ``process`` gets each batch's unseen rows and commits named tables.
 
     No watermark can bound how late a repeat comes, so the ids seen so far are a stored table
     rather than executor state that grows for ever. A batch's ids are committed together with its
@@ -53,7 +55,7 @@ class Intake:
 
     folder: str
     key: str
-    process: Callable[[DataFrame], dict[str, DataFrame]]
+    process: Callable[[DataFrame, Commit], None]
     merges: dict[str, Merge] = field(default_factory=dict)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
@@ -86,4 +88,4 @@ class Intake:
             fresh = without_keys(fresh, nearby, [self.key])
         with persisted(fresh):
             if seen is None or not fresh.isEmpty():
-                journal.append(seen=select(fresh, self.key), **self.process(fresh))
+                self.process(fresh, partial(journal.append, seen=select(fresh, self.key)))

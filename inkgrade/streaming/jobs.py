@@ -15,9 +15,9 @@ from inkgrade.operators.copies import SUBMISSION_ORDER, keep_latest
 from inkgrade.operators.embeddings import Encoder
 from inkgrade.operators.features import FeatureExtractor
 from inkgrade.operators.spelling import Dictionary, word_totals
-from inkgrade.session import materialize
+from inkgrade.session import persisted
 from inkgrade.sources import essay_csv
-from inkgrade.streaming.intake import Intake, summed_by
+from inkgrade.streaming.intake import Commit, Intake, summed_by
 
 
 def _utc_day(timestamp: Sql) -> Sql:
@@ -32,9 +32,9 @@ def _versions(submissions: DataFrame) -> DataFrame:
 def submission_features(folder: str, extractor: FeatureExtractor) -> Intake:
     """Appends the features of every submission to the table ``features``."""
 
-    def process(submissions: DataFrame) -> dict[str, DataFrame]:
+    def process(submissions: DataFrame, commit: Commit) -> None:
         texts = select(submissions, "submission_id", "text_id", "full_text")
-        return {"features": extractor.extract(texts, key="submission_id").drop("full_text")}
+        commit(features=extractor.extract(texts, key="submission_id").drop("full_text"))
 
     return Intake(folder, "submission_id", process)
 
@@ -43,9 +43,9 @@ def current_scores(folder: str, extractor: FeatureExtractor, scorer: Scorer) ->
     """Keeps the scores of each essay's latest submission in the table ``predictions``."""
     inputs = feature_vector(scorer.scaler.features if scorer.scaler else extractor.names)
 
-    def process(submissions: DataFrame) -> dict[str, DataFrame]:
+    def process(submissions: DataFrame, commit: Commit) -> None:
         features = extractor.extract(keep_latest(_versions(submissions)))
-        return {"predictions": scorer.score(features, inputs, "text_id", *SUBMISSION_ORDER)}
+        commit(predictions=scorer.score(features, inputs, "text_id", *SUBMISSION_ORDER))
 
     return Intake(folder, "submission_id", process, {"predictions": keep_latest})
 
@@ -54,9 +54,9 @@ def current_embeddings(folder: str, encoder: Encoder) -> Intake:
     """Keeps each essay's latest vector and number of submissions in the table ``embeddings``."""
     latest_and_count = partial(keep_latest, summed=["n_submissions"])
 
-    def process(submissions: DataFrame) -> dict[str, DataFrame]:
+    def process(submissions: DataFrame, commit: Commit) -> None:
         counted = extend(_versions(submissions), n_submissions="1L")
-        return {"embeddings": encoder.encode(latest_and_count(counted))}
+        commit(embeddings=encoder.encode(latest_and_count(counted)))
 
     return Intake(folder, "submission_id", process, {"embeddings": latest_and_count})
 
@@ -64,9 +64,10 @@ def current_embeddings(folder: str, encoder: Encoder) -> Intake:
 def upload_intake(folder: str) -> Intake:
     """Parses uploaded CSV files into the tables ``essays``, ``quarantine`` and ``ledger``."""
 
-    def process(uploads: DataFrame) -> dict[str, DataFrame]:
-        records = materialize(essay_csv.parse_uploads(uploads), "upload-records")
-        return essay_csv.sort_records(records) | {"ledger": essay_csv.upload_ledger(uploads, records)}
+    def process(uploads: DataFrame, commit: Commit) -> None:
+        with persisted(essay_csv.parse_uploads(uploads)) as records:
+            ledger = essay_csv.upload_ledger(uploads, records)
+            commit(**essay_csv.sort_records(records), ledger=ledger)
 
     return Intake(folder, "file_id", process)
 
@@ -74,9 +75,9 @@ def upload_intake(folder: str) -> Intake:
 def daily_errors(folder: str, truth: DataFrame) -> Intake:
     """Keeps each day's ``metrics.error_sums`` of incoming marks in the table ``errors``."""
 
-    def process(marks: DataFrame) -> dict[str, DataFrame]:
+    def process(marks: DataFrame, commit: Commit) -> None:
         dated = extend(marks, utc_day=_utc_day("marked_at"))
-        return {"errors": metrics.error_sums(dated, truth, "utc_day")}
+        commit(errors=metrics.error_sums(dated, truth, "utc_day"))
 
     return Intake(folder, "mark_id", process, {"errors": summed_by("utc_day")})
 
@@ -86,10 +87,10 @@ def daily_volume(folder: str, dictionary: Dictionary) -> Intake:
     groups = ("utc_day", "prompt_id")
     add_up = summed_by(*groups)
 
-    def process(submissions: DataFrame) -> dict[str, DataFrame]:
+    def process(submissions: DataFrame, commit: Commit) -> None:
         dated = extend(submissions, utc_day=_utc_day("submitted_at"))
         checked = dictionary.check(dated, "submission_id", *groups)
         each = word_totals(checked, "submission_id", *groups).drop("submission_id")
-        return {"volume": add_up(extend(each, n_submissions="1L"))}
+        commit(volume=add_up(extend(each, n_submissions="1L")))
 
     return Intake(folder, "submission_id", process, {"volume": add_up})

@@ -203,14 +203,22 @@ def test_overrides_reach_nested_settings():
 )
 def test_bad_settings_stop_the_command_before_it_starts(override):
     with pytest.raises(SystemExit) as stop:
-        main(["data", "work", override])
+        main(["score", "data", "work", override])
     assert stop.value.code == 2
 
 
 def test_the_command_reports_failure_by_its_exit_status(spark, tmp_path, caplog):
     config = tmp_path / "settings.toml"
     config.write_text("[stages]\npreprocess = false\ntrain = false\nload = true\nsave = false\n")
-    arguments = [str(tmp_path), str(tmp_path), "--config", str(config)]
+    arguments = ["score", str(tmp_path), str(tmp_path), "--config", str(config)]
     assert main([*arguments, "stages.predict=false"]) == 0
     assert main(arguments) == 1
     assert "new_essays.parquet" in caplog.text
+
+
+def test_the_command_lists_and_runs_queries(spark, tiny_dir, tmp_path, capsys):
+    assert main(["list"]) == 0
+    assert "score_histograms: A histogram of each score" in capsys.readouterr().out
+    assert main(["query", "score_histograms", tiny_dir, str(tmp_path)]) == 0
+    assert store.read_published(spark, f"{tmp_path}/results/score_histograms").count() == 54
+    assert main(["query", "score_histograms", str(tmp_path), str(tmp_path)]) == 1

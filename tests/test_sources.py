@@ -131,7 +131,7 @@ def test_a_failed_write_leaves_the_earlier_table_in_force(spark, tmp_path):
     assert store.read_published(spark, path) is None
     store.publish(spark.range(1), path)
     with pytest.raises(RuntimeError), store.new_version(spark, path) as folder:
-        store.write(spark.range(2), folder)
+        spark.range(2).write.parquet(folder)
         raise RuntimeError("stopped before the commit")
     assert store.read_published(spark, path).count() == 1
     store.publish(spark.range(3), path)

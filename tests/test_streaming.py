@@ -36,11 +36,11 @@ def test_shuffled_and_repeated_arrivals_across_a_restart(spark, odd_dir, tmp_pat
 
 
 def test_failed_batches_and_lost_checkpoints_count_nothing_twice(spark, tmp_path):
-    def count(rows):
-        return {"totals": aggregate(rows, "kind", n="count(*)")}
+    def count(rows, commit):
+        commit(totals=aggregate(rows, "kind", n="count(*)"))
 
-    def fail_while_writing(rows):
-        return {"totals": rows.selectExpr("kind", "bigint(raise_error('executor lost')) AS n")}
+    def fail_while_writing(rows, commit):
+        commit(totals=rows.selectExpr("kind", "bigint(raise_error('executor lost')) AS n"))
 
     def arrive(*ids: int):
         rows = table(spark, "id bigint, kind string", *((number, "a") for number in ids))
