@@ -89,7 +89,8 @@ class Dataset:
         The inputs are the ``features`` columns, or the vector ``x`` whose places they name.
         """
         scored = table.where(f"{numbers.finite_sum(targets)} IS NOT NULL")
-        rows = select(scored, "text_id", x=x or feature_vector(features), y=numbers.doubles(targets))
+        x = x or feature_vector(features)
+        rows = select(scored, "text_id", x=x, y=numbers.doubles(targets))
         rows = extend(
             drop_copies(rows) if has_copies else rows,
             held_out="false" if seed is None else splits.is_held_out("text_id", seed),
@@ -142,7 +143,7 @@ class Dataset:
             found[name][group] = Moments(**fields)
         if not all(groups and groups["train"].n for groups in found.values()):
             raise NoTrainingEssays
-        return {
-            name: SplitMoments(groups.pop("train"), groups.pop("held_out"), dict(sorted(groups.items())))
-            for name, groups in found.items()
-        }
+        for name, groups in found.items():
+            sides = groups.pop("train"), groups.pop("held_out")
+            found[name] = SplitMoments(*sides, folds=dict(sorted(groups.items())))
+        return found

@@ -61,15 +61,15 @@ class Moments:
     def of_inputs(self, columns: Sequence[int]) -> Moments:
         """The moments of some of the inputs, with all targets."""
         kept = np.array([*columns, *range(self.width, len(self.mean))])
-        scatter = self.scatter[np.ix_(kept, kept)]
-        return Moments(len(columns), self.n, self.mean[kept], scatter, self.low[kept], self.high[kept])
+        mean, scatter = self.mean[kept], self.scatter[np.ix_(kept, kept)]
+        return Moments(len(columns), self.n, mean, scatter, self.low[kept], self.high[kept])
 
     def rescaled(self, centre: np.ndarray, factor: np.ndarray) -> Moments:
         """The moments after replacing the inputs by ``(x - centre) * factor``."""
-        centre = np.pad(centre, (0, self.n_targets))
-        factor = np.pad(factor, (0, self.n_targets), constant_values=1)
         if not self.n:
             return self
+        centre = np.pad(centre, (0, self.n_targets))
+        factor = np.pad(factor, (0, self.n_targets), constant_values=1)
         mean, low, high = ((part - centre) * factor for part in (self.mean, self.low, self.high))
         return Moments(self.width, self.n, mean, self.scatter * np.outer(factor, factor), low, high)
 
@@ -90,7 +90,8 @@ class SplitMoments:
         """The training side less one fold, merged from the others so that nothing cancels."""
         if left_out is None:
             return self.train
-        others = [m for fold, m in self.folds.items() if fold[0] == left_out[0] and fold != left_out]
+        same_repeat = (fold for fold in self.folds if fold[0] == left_out[0])
+        others = [self.folds[fold] for fold in same_repeat if fold != left_out]
         if not others:
             raise ValueError("too few training essays to cross-validate: all are in one fold")
         return sum(others[1:], others[0])

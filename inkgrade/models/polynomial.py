@@ -30,7 +30,8 @@ def _products(vector: Sql, degree: int) -> Sql:
         return vector
     factor, place = f"factor{degree}", f"place{degree}"
     rest = _products(f"slice({vector}, {place} + 1, size(factors))", degree - 1)
-    return f"flatten(transform({vector}, ({factor}, {place}) -> transform({rest}, p -> {factor} * p)))"
+    scaled = f"transform({rest}, p -> {factor} * p)"
+    return f"flatten(transform({vector}, ({factor}, {place}) -> {scaled}))"
 
 
 def terms(vector: Sql, degree: int) -> Sql:

@@ -1,8 +1,8 @@
 """Feature selection: by model weights, by F-score and by greedy search.
 
 Everything here works on the moments from a single pass, so trying thousands of feature sets
-costs the same whether the corpus holds a thousand essays or a billion. Held-out essays only
-ever measure a set; they never choose one.
+costs the same whether the corpus holds a thousand essays or a billion. Features are ranked
+and ordered by the training side alone; held-out essays only measure the resulting sets.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ class Step:
     mcrmse: float
 
 
-class _FoldJudge:
+class _FoldTest:
     """Measures many feature sets of one size on a fold, fitting them on the other folds."""
 
     def __init__(self, fitting: Moments, fold: Moments, penalty: float):
@@ -85,7 +85,8 @@ class _FoldJudge:
         errors = np.empty(len(sets))
         errors[regular] = self._stacked(sets[regular])
         for place in np.flatnonzero(~regular):
-            errors[place] = mcrmse(least_squares(self.fitting, sets[place], self.penalty), self.fold)
+            fits = least_squares(self.fitting, sets[place], self.penalty)
+            errors[place] = mcrmse(fits, self.fold)
         return errors
 
     def _stacked(self, sets: np.ndarray) -> np.ndarray:
@@ -130,24 +131,25 @@ class Selector:
         explained, freedom = self._squared_correlations(), self.moments.train.n - 2
         if freedom < 1:
             return np.zeros_like(explained)
-        scores = np.full_like(explained, np.inf)
-        return np.divide(explained * freedom, 1 - explained, out=scores, where=explained < 1 - 1e-14)
+        scores, unexplained = np.full_like(explained, np.inf), 1 - explained
+        return np.divide(explained * freedom, unexplained, out=scores, where=unexplained > 1e-14)
 
     def k_best(self, sizes: Sequence[int]) -> dict[int, tuple[int, ...]]:
         """For each ``k``, the union of every score's ``k`` most correlated features."""
-        best_rank = np.min([ranks(row, self.features) for row in self._squared_correlations()], axis=0)
+        per_score = [ranks(row, self.features) for row in self._squared_correlations()]
+        best_rank = np.min(per_score, axis=0)
         return {k: tuple(np.flatnonzero(best_rank <= k).tolist()) for k in sizes}
 
     def greedy_path(self, model: str, forward: bool) -> list[Step]:
         """Add, or remove, one feature at a time by cross-validated error, through all sizes."""
-        judges = [
-            _FoldJudge(self.moments.without(fold), moments, PENALTIES[model])
+        tests = [
+            _FoldTest(self.moments.without(fold), moments, PENALTIES[model])
             for fold, moments in self.moments.folds.items()
         ]
 
         def best_of(options: dict[str | None, set[int]]) -> Step:
             sets = np.array([sorted(columns) for columns in options.values()])
-            errors = np.mean([judge.mcrmse(sets) for judge in judges], axis=0)
+            errors = np.mean([test.mcrmse(sets) for test in tests], axis=0)
             pick = np.argmax(errors <= errors.min() + STEP_TIE)
             columns = tuple(sets[pick].tolist())
             error = self.held_out_error(model, columns)

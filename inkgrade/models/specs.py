@@ -46,7 +46,7 @@ class Svr:
 
     @property
     def scale(self) -> float:
-        """The kernel's factor. Moving it into C gives the same model, at this times the objective."""
+        """The kernel's factor. Moving it into C scales the objective and keeps the model."""
         return self.gamma**self.degree if self.kernel == "poly" else 1.0
 
 
@@ -56,7 +56,8 @@ Grid = dict[str, Sequence]
 
 def candidates(base: Spec, grid: Grid) -> list[Spec]:
     """``base`` with every combination of the grid's values, the last parameter changing fastest."""
-    return [replace(base, **dict(zip(grid, values, strict=True))) for values in product(*grid.values())]
+    combinations = (dict(zip(grid, values, strict=True)) for values in product(*grid.values()))
+    return [replace(base, **combination) for combination in combinations]
 
 
 # What model comparisons and feature sweeps use.
@@ -121,10 +122,8 @@ class Training:
 
     def candidates(self) -> dict[str, list[Spec]]:
         """Per score, the grid that fits its kind of model."""
-        return {
-            score: candidates(spec, self.svr_grid if isinstance(spec, Svr) else self.elastic_net_grid)
-            for score, spec in self.models.items()
-        }
+        grids = {Svr: self.svr_grid, ElasticNet: self.elastic_net_grid}
+        return {score: candidates(spec, grids[type(spec)]) for score, spec in self.models.items()}
 
 
 FEATURE_TRAINING = Training(

@@ -97,9 +97,9 @@ class _Descent:
         return cls(group.basis, group.left_out, moments.mean[:width], *per_model, (first,))
 
     def of_models(self, kept: np.ndarray | slice) -> _Descent:
-        per_model = (self.places, self.targets, self.c, self.epsilon, self.lowest)
+        per_model = ("places", "targets", "c", "epsilon", "lowest")
         visits = tuple(visit.of_models(kept) for visit in self.visits)
-        return _Descent(self.basis, self.left_out, self.centre, *(v[kept] for v in per_model), visits)
+        return replace(self, **{v: getattr(self, v)[kept] for v in per_model}, visits=visits)
 
     @property
     def n_doubles(self) -> int:
@@ -164,7 +164,8 @@ class _Descent:
             smoothing=last.smoothing * np.where(gain < 5 * gap, sharper, 1),
             trust=np.where(objective > self.lowest + gap, _CAUTION, 1),
         )
-        moved = replace(self, lowest=np.minimum(self.lowest, objective), visits=(*self.visits, visit))
+        lowest = np.minimum(self.lowest, objective)
+        moved = replace(self, lowest=lowest, visits=(*self.visits, visit))
         return moved.of_models((gap + gain > goal) & (objective > 1e-12 * self.c))
 
     def fit(self, model: int, objective: float) -> LinearFit:

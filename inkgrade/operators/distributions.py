@@ -102,7 +102,11 @@ def letter_values(rows: DataFrame, columns: Sequence[str], label: str) -> DataFr
 
 
 def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], error: float, label: str
+    rows: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    error: float,
+    label: str,
 ) -> DataFrame:
     """Per column, quantiles whose rank is off by at most ``error``, from mergeable sketches."""
     wanted = literal_array(probabilities)
@@ -112,8 +116,10 @@ def approximate_quantiles(
     return _named(found, columns, label)
 
 
-def scatter_bins(rows: DataFrame, columns: Sequence[str], y: Sql, bins: int, label: str) -> DataFrame:
-    """Each column against ``y`` on a ``bins`` by ``bins`` grid: counts and means of filled cells."""
+def scatter_bins(
+    rows: DataFrame, columns: Sequence[str], y: Sql, bins: int, label: str
+) -> DataFrame:
+    """Each column against ``y`` with ``bins`` per axis: the counts and means of filled cells."""
     points = select(rows, *columns, y=y).where(numbers.is_finite("y"))
     counts = _with_column_facts(
         _value_counts(points, columns, "y"),

@@ -72,7 +72,8 @@ def reduce_blocks(
     def merge_level(is_root: bool) -> Callable[[pa.Table], pa.Table]:
         def merge_group(group: pa.Table) -> pa.Table:
             payloads = (group["payload"][i] for i in np.argsort(group["slot"].to_numpy()))
-            ((key, total),) = _merged((pickle.loads(p.as_buffer()) for p in payloads), merge).items()
+            summaries = (pickle.loads(payload.as_buffer()) for payload in payloads)
+            key, total = _merged(summaries, merge).popitem()
             total = finish(key, total) if is_root else total
             return pa.Table.from_batches([_partial_row(key, group["parent"][0].as_py(), total)])
 

@@ -57,7 +57,8 @@ class StandardScaler:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = zip(range(len(self.features)), self.features, self.mean, self.deviation, strict=True)
-        return summary_table(spark, rows, "place int, feature string, mean double, deviation double")
+        schema = "place int, feature string, mean double, deviation double"
+        return summary_table(spark, rows, schema)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> StandardScaler:

@@ -67,7 +67,12 @@ class Tagger:
         return cls(Lookup.measured(entries, "word", source=tag_lexicon))
 
     def tag(
-        self, tokens: DataFrame, name: str, token: Sql = "tok", at: Sql = "pos", key: str = "text_id"
+        self,
+        tokens: DataFrame,
+        name: str,
+        token: Sql = "tok",
+        at: Sql = "pos",
+        key: str = "text_id",
     ) -> DataFrame:
         """Add the column ``name`` with the tag of ``token``, which stands ``at`` a position."""
         spread_by = f"{key}, sent_no, pos"

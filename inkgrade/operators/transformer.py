@@ -42,7 +42,11 @@ class TransformerEncoder:
 
     @classmethod
     def of(
-        cls, spark: SparkSession, folder: str, max_len: int = MAX_TOKENS, batch_size: int = BATCH_SIZE
+        cls,
+        spark: SparkSession,
+        folder: str,
+        max_len: int = MAX_TOKENS,
+        batch_size: int = BATCH_SIZE,
     ) -> TransformerEncoder:
         """Ship a folder with ``model.onnx`` and ``tokenizer.json`` once to each executor."""
         folder = folder.rstrip("/")

@@ -64,7 +64,9 @@ def lasso_fit(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFra
     return summary_table(spark, rows, schema)
 
 
-def _standardised_fit(spark: SparkSession, data_dir: str, models: dict[str, specs.Spec]) -> DataFrame:
+def _standardised_fit(
+    spark: SparkSession, data_dir: str, models: dict[str, specs.Spec]
+) -> DataFrame:
     data = archive_dataset(spark, data_dir, TRAINING_SEED)
     trained = train(data, replace(specs.FEATURE_TRAINING, models=models))
     return trained.report(spark).drop("n_held_out", "mcrmse")
@@ -72,7 +74,8 @@ def _standardised_fit(spark: SparkSession, data_dir: str, models: dict[str, spec
 
 def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned elastic net, fitted to every score on standardised archived features."""
-    return _standardised_fit(spark, data_dir, dict.fromkeys(SCORES, specs.FEATURE_MODELS["cohesion"]))
+    models = dict.fromkeys(SCORES, specs.FEATURE_MODELS["cohesion"])
+    return _standardised_fit(spark, data_dir, models)
 
 
 def linear_svr_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def _end_to_end(run: ScoringRun) -> DataFrame:
     return _labelled("side", sides, "text_id", *SCORES)
 
 
-def feature_scoring_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def feature_scoring_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The whole run on text features; returns the scores of held-out and of new essays."""
     return _end_to_end(ScoringRun(spark, default_settings(spark, data_dir, work_dir)))
 
@@ -49,14 +51,19 @@ def embedding_scoring_job(
     return _end_to_end(ScoringRun(spark, default_settings(spark, data_dir, work_dir, "embeddings")))
 
 
-def feature_table_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def feature_table_build(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store the 45 text features of every graded essay, and return them without the text."""
     run = ScoringRun(spark, default_settings(spark, data_dir, work_dir))
     return run.preprocess().drop("full_text")
 
 
 def embedding_table_build(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, encoding: Encoding | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    encoding: Encoding | None = None,
 ) -> DataFrame:
     """Store the unit-length embedding of every graded essay beside its scores."""
     settings = default_settings(spark, data_dir, work_dir, "embeddings")
@@ -64,7 +71,9 @@ def embedding_table_build(
     return select(run.preprocess(), "text_id", "n_tokens", "embedding", *SCORES)
 
 
-def feature_model_train(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def feature_model_train(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Train and save the six feature models; returns their weights and held-out errors."""
     run = ScoringRun(spark, default_settings(spark, data_dir, work_dir))
     trained = run.train()
@@ -135,7 +144,7 @@ def essay_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def csv_scoring_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train on the uploads that have scores and score those without; an essay's last record wins."""
+    """Train on the uploads with scores and score those without; an essay's last record wins."""
     settings = default_settings(spark, data_dir, work_dir)
     essays = _ingest(spark, data_dir, settings.work_dir)["essays"]
     graded = keep_latest(essays.where("graded").drop("graded"), _RECORD_ORDER)

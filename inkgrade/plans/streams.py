@@ -35,7 +35,9 @@ def stream_essay_features(
     return job.catch_up(_arrivals(spark, data_dir, "new_essays")).read("features")
 
 
-def stream_essay_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_essay_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each essay's current scores from the saved feature models, which are trained if absent."""
     settings = default_settings(spark, data_dir, work_dir)
     models = settings.output_path("models")
@@ -64,7 +66,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
     return job.catch_up(_arrivals(spark, data_dir, "essay_files")).read("ledger")
 
 
-def stream_daily_mcrmse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_daily_mcrmse(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each day's error of outside marks against the true scores; late marks revise their day."""
     truth = graded_essays(spark, data_dir, *SCORES)
     job = jobs.daily_errors(f"{work_folder(spark, work_dir)}/daily_errors", truth)
@@ -72,7 +76,9 @@ def stream_daily_mcrmse(spark: SparkSession, data_dir: str, work_dir: str | None
     return metrics.mcrmse(sums, "utc_day")
 
 
-def stream_daily_profile(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_daily_profile(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Submissions, words and spelling per day and writing task; late rows revise their day."""
     dictionary = Dictionary.of(load(spark, data_dir, "spelling_words"))
     job = jobs.daily_volume(f"{work_folder(spark, work_dir)}/daily_volume", dictionary)

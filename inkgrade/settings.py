@@ -129,7 +129,7 @@ def _merged(current: Any, change: Any, path: str) -> Any:
 
 
 def _converted(current: Any, value: Any, path: str) -> Any:
-    """``value`` in the type of the ``current`` one. Text is read as JSON where text is not meant."""
+    """``value`` in the type of the ``current`` one; text is read as JSON unless text is wanted."""
     if isinstance(value, str) and not isinstance(current, str):
         try:
             value = json.loads(value.lower() if isinstance(current, bool) else value)

@@ -53,9 +53,9 @@ def _split_records(uploads: DataFrame) -> DataFrame:
     files = select(uploads, "file_id", records=f"filter({lines}, line -> line != '')")
     files = extend(files, header=_unquoted(_raw_fields("get(records, 0)")))
     known = ", ".join(map(literal_array, _HEADERS))
-    files = select(files, "file_id", "records", width=f"if(header IN ({known}), size(header), NULL)")
-    records = files.selectExpr("file_id", "width", "posexplode_outer(records) AS (record_no, record)")
-    return records.where("record_no > 0")
+    files = extend(files, width=f"if(header IN ({known}), size(header), NULL)")
+    numbered = "posexplode_outer(records) AS (record_no, record)"
+    return files.selectExpr("file_id", "width", numbered).where("record_no > 0")
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ class Split:
         return rmse(self.y.mean(axis=0), self.held_y).mean()
 
     def linear_error(self, columns, penalty: float = 0.0) -> float:
-        return linear_error(self.x[:, columns], self.y, self.held_x[:, columns], self.held_y, penalty)
+        x, held_x = self.x[:, columns], self.held_x[:, columns]
+        return linear_error(x, self.y, held_x, self.held_y, penalty)
 
 
 def rmse(predicted: np.ndarray, actual: np.ndarray) -> np.ndarray:
@@ -129,6 +130,7 @@ def kernel_coordinates(kernel: np.ndarray) -> np.ndarray:
 
 def svr_predictions(x, y, other_x, c: float, epsilon: float, degree: int = 1) -> np.ndarray:
     if degree > 1:
-        x, other_x = np.split(kernel_coordinates((np.vstack([x, other_x]) @ x.T) ** degree), [len(x)])
+        kernel = (np.vstack([x, other_x]) @ x.T) ** degree
+        x, other_x = np.split(kernel_coordinates(kernel), [len(x)])
     intercept, weights, _ = exact_svr(x, y, c, epsilon)
     return intercept + other_x @ weights

@@ -20,6 +20,12 @@ def table(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def essays_of(spark: SparkSession, texts: list[str | None]) -> DataFrame:
+    """The texts as essays whose ids are their places."""
+    rows = ((str(place), text) for place, text in enumerate(texts))
+    return table(spark, "text_id string, full_text string", *rows)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -9,7 +9,7 @@ from inkgrade.operators.caches import EmbeddingCache, upsert_features
 from inkgrade.operators.embeddings import VocabularyEncoder
 from inkgrade.operators.structure import measure
 from inkgrade.operators.transformer import MODEL_FILE, TOKENIZER_FILE, TransformerEncoder
-from tests.comparing import assert_same_rows, table
+from tests.comparing import assert_same_rows, essays_of, table
 
 ESSAY = "text_id string, full_text string"
 VECTORS = {
@@ -28,10 +28,11 @@ def encoder_of(spark, vectors=VECTORS, max_len: int = 5) -> VocabularyEncoder:
 
 
 def test_vocabulary_encoder_truncates_and_falls_back(spark):
-    essays = table(spark, ESSAY, ("a", "Cat DOG"), ("b", "dog dog dog cat"), ("c", "eel"), ("d", None))
+    essays = essays_of(spark, ["Cat DOG", "dog dog dog cat", "eel", None])
     rows = sorted(encoder_of(spark, VECTORS | {"eel": [np.nan, 1.0]}).encode(essays).collect())
     assert [row.n_tokens for row in rows] == [4, 5, 3, 2]
-    np.testing.assert_allclose([row.embedding for row in rows], [[0.6, 0.8], [0, 1], [-1, 0], [0, 0]])
+    expected = [[0.6, 0.8], [0, 1], [-1, 0], [0, 0]]
+    np.testing.assert_allclose([row.embedding for row in rows], expected)
 
 
 def write_lookup_model(folder) -> None:
@@ -65,8 +66,7 @@ def write_lookup_model(folder) -> None:
 def test_transformer_pooling_ignores_padding_and_batching(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     write_lookup_model(tmp_path)
-    texts = [None, "cat", "dog cat eel dog cat", "eel dog"] * 12
-    essays = table(spark, ESSAY, *((str(i), text) for i, text in enumerate(texts)))
+    essays = essays_of(spark, [None, "cat", "dog cat eel dog cat", "eel dog"] * 12)
     encoder = TransformerEncoder.of(spark, str(tmp_path), max_len=5, batch_size=4)
     assert_same_rows(encoder.encode(essays).toArrow(), encoder_of(spark).encode(essays).toArrow())
 
@@ -89,7 +89,7 @@ def test_the_cache_encodes_only_unseen_texts_and_never_serves_stale_vectors(spar
 
 def test_encoding_resumes_after_a_stop_and_ignores_half_written_output(spark, tmp_path):
     encoder = encoder_of(spark)
-    essays = table(spark, ESSAY, *((str(i), "cat " * (i % 3) + "dog") for i in range(30)))
+    essays = essays_of(spark, ["dog", "cat dog", "cat cat dog"] * 10)
     stopped = EmbeddingCache(spark, str(tmp_path), encoder, n_shards=2)
     next(stopped.steps(essays))
     stopped.entries().write.parquet(f"{tmp_path}/000000002-unfinished/vectors")
@@ -121,7 +121,8 @@ def test_feature_upserts_recompute_only_what_changed(spark, tmp_path):
         dated = ((number, datetime(2024, 9, day, tzinfo=UTC), *rest) for number, day, *rest in rows)
         stored = upsert_features(table(spark, schema, *dated), extractor, str(tmp_path)).collect()
         assert len(stored) == len({row.text_id for row in stored})
-        return {r.text_id: (r.submission_id, r.outcome, r.char_count, r.computed_in) for r in stored}
+        facts = ("submission_id", "outcome", *extractor.names)
+        return {row.text_id: tuple(row[fact] for fact in facts) for row in stored}
 
     early = [(1, 5, "same", None), (2, 5, "edit", "a"), (3, 5, "idle", "ab"), (4, 5, "late", "abc")]
     merge(StampedLength(run=1), *early)

@@ -6,7 +6,7 @@ import pytest
 
 from inkgrade.operators import structure
 from inkgrade.operators.copies import drop_copies, per_distinct_essay, without_keys
-from inkgrade.plans import evaluation, profile, tags, vectors
+from inkgrade.plans import evaluation, profile, tags, text, vectors
 from inkgrade.plans.inputs import default_settings, graded_essays, graded_rows
 from inkgrade.scoring import load_extractor
 from inkgrade.session import materialize, shared_folder
@@ -54,7 +54,9 @@ def test_queries_on_scores_do_not_read_the_texts(spark, tiny_dir, plan_of, query
 
 
 def test_top_words_are_cut_down_before_they_meet_in_one_task(spark, tiny_dir, plan_of):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(profile.top_words_by_band(spark, tiny_dir)))
+    plan = plan_of(profile.top_words_by_band(spark, tiny_dir))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
+    assert "TakeOrderedAndProject" in plan_of(text.top_misspellings(spark, tiny_dir))
 
 
 @pytest.mark.parametrize(

@@ -50,7 +50,8 @@ def embedding_scores(spark, odd_dir, work_dir) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def feature_split(odd_dir) -> Split:
-    return Split.of(run_sql(jobs_sql.FEATURE_TABLE_BUILD, odd_dir).to_pandas(), feature_names(), 123)
+    features = run_sql(jobs_sql.FEATURE_TABLE_BUILD, odd_dir).to_pandas()
+    return Split.of(features, feature_names(), seed=123)
 
 
 def test_feature_job_matches_exactly_optimal_models(
@@ -105,7 +106,9 @@ def test_embedding_training_reports_its_errors(spark, odd_dir, work_dir, embeddi
     np.testing.assert_allclose(rows.mcrmse, errors.mean())
 
 
-def test_feature_grid_search_takes_its_grids_from_settings(spark, odd_dir, work_dir, feature_scores):
+def test_feature_grid_search_takes_its_grids_from_settings(
+    spark, odd_dir, work_dir, feature_scores
+):
     training = replace(FEATURE_TRAINING, svr_grid={"c": (0.01, 0.2)}, n_repeats=1)
     rows = jobs.feature_grid_search(spark, odd_dir, work_dir, training).toPandas()
     assert rows.score.value_counts()[list(SCORES)].tolist() == [25, 2, 2, 2, 2, 2]

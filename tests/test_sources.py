@@ -48,10 +48,9 @@ def test_each_malformed_record_is_rejected_for_its_reason(spark):
 
 
 def test_sound_records_keep_their_text_exactly(spark):
-    plain, graded = (
-        '\ufeff\r\n"text_id",full_text\n\n007, say "hi" \\n\r\n\r\n1E5,"a,\r\n\r\n""b"""\nc,\nd,x\ry',
-        GRADED + 'e,"",+3.5,-1,,"2",,0.25',
-    )
+    plain = '\ufeff\r\n"text_id",full_text\n\n007, say "hi" \\n\r\n\r\n'
+    plain += '1E5,"a,\r\n\r\n""b"""\nc,\nd,x\ry'
+    graded = GRADED + 'e,"",+3.5,-1,,"2",,0.25'
     rows = parsed(spark, plain, graded)
     assert [(row.record_no, row.text_id, row.full_text) for row in rows] == [
         (1, "007", ' say "hi" \\n'),

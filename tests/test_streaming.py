@@ -23,7 +23,9 @@ from tests.comparing import assert_same_rows, run_sql, table
     ],
     ids=["embeddings", "volume", "errors"],
 )
-def test_shuffled_and_repeated_arrivals_across_a_restart(spark, odd_dir, tmp_path, query, sql, source):
+def test_shuffled_and_repeated_arrivals_across_a_restart(
+    spark, odd_dir, tmp_path, query, sql, source
+):
     data_dir = shutil.copytree(odd_dir, tmp_path / "data", ignore=lambda *_: [f"{source}.parquet"])
     inbox = data_dir / f"{source}.parquet"
     inbox.mkdir()

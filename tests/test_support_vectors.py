@@ -131,7 +131,8 @@ def embedding_split(data_dir: str) -> Split:
 def test_landmark_kernel_models_track_the_exact_ones(spark, small_dir):
     split = embedding_split(small_dir)
     result = fits.poly_svr_fit(spark, small_dir).toPandas().pivot(index="text_id", columns="score")
-    actual, predicted = (result[v].loc[split.held_ids, list(SCORES)] for v in ("actual", "predicted"))
+    actual = result["actual"].loc[split.held_ids, list(SCORES)]
+    predicted = result["predicted"].loc[split.held_ids, list(SCORES)]
     np.testing.assert_array_equal(actual, split.held_y)
     assert rmse(predicted.to_numpy(), split.held_y).mean() <= 0.85 * split.baseline
     exact = svr_predictions(split.x, split.y[:, 3], split.held_x, c=1, epsilon=0.3, degree=5)

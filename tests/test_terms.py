@@ -44,7 +44,8 @@ def test_ridge_by_joins_matches_the_dense_solution(spark, nothing_fits_broadcast
     x = np.array([[1, 0], [0.6, 0.8], [0, 1], [0, 0], [1, 0]])
     y = np.array([[1, 2], [3, 2], [5, 2], [2, 2], [1.5, 2]])
     rows = (
-        (str(i), np.flatnonzero(row).tolist(), row[row > 0].tolist(), *y[i]) for i, row in enumerate(x)
+        (str(i), np.flatnonzero(row).tolist(), row[row > 0].tolist(), *y[i])
+        for i, row in enumerate(x)
     )
     schema = "text_id string, indices array<bigint>, weights array<double>, a double, b double"
     vectors = table(spark, schema, *rows)
@@ -61,7 +62,8 @@ def test_tfidf_ridge_matches_the_dense_solution(spark, small_dir):
     tf = found[found.gram.isin(df.index)].groupby(["text_id", "gram"]).size().unstack(fill_value=0)
     weights = tf * (np.log((1 + len(split.ids)) / (1 + df)) + 1)
     weights = weights.div(np.linalg.norm(weights, axis=1), axis=0)
-    x, held_x = (weights.reindex(ids, fill_value=0).to_numpy() for ids in (split.ids, split.held_ids))
+    x = weights.reindex(split.ids, fill_value=0).to_numpy()
+    held_x = weights.reindex(split.held_ids, fill_value=0).to_numpy()
     intercepts, coefficients = ridge(x, split.y, penalty=1)
 
     result = fits.tfidf_ridge_scoring(spark, small_dir).toPandas().set_index("text_id")
@@ -87,8 +89,8 @@ def test_frequent_terms_stay_within_their_error(spark, odd_dir, k, error):
 
 def test_vocabulary_sizes_are_close(spark, odd_dir):
     found = all_terms(odd_dir, 1, 4).fillna({"prompt_id": -1})
-    facts = {"occurrences": "size", "distinct": "nunique"}
-    true = pd.concat([found, found.assign(prompt_id=-2)]).groupby(["prompt_id", "n"]).gram.agg(**facts)
+    groups = pd.concat([found, found.assign(prompt_id=-2)]).groupby(["prompt_id", "n"])
+    true = groups.gram.agg(["size", "nunique"])
     rows = profile.vocabulary_size_approx(spark, odd_dir).collect()
     prompts = pd.read_parquet(f"{odd_dir}/graded_essays.parquet").prompt_id.nunique(dropna=False)
     assert len(rows) == 4 * (prompts + 1)

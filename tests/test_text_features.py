@@ -7,15 +7,15 @@ import pytest
 from inkgrade.frames import select
 from inkgrade.functions.sql import literal
 from inkgrade.operators import structure
-from inkgrade.operators.language import LanguageTools, PretrainedAnalyser
 from inkgrade.operators.features import FeatureExtractor
+from inkgrade.operators.language import LanguageTools, PretrainedAnalyser
 from inkgrade.operators.phrases import PhraseLists
 from inkgrade.operators.spelling import Dictionary
 from inkgrade.operators.tagging import Tagger
 from inkgrade.plans import tags, tags_sql, text, text_sql
 from inkgrade.plans.inputs import graded_essays
 from inkgrade.sources.tables import load
-from tests.comparing import assert_same_rows, run_sql, table
+from tests.comparing import assert_same_rows, essays_of, run_sql, table
 
 ESSAYS = [
     "However, I think dogs are nice. They look at the moon! for example, they run.\n\n"
@@ -54,17 +54,14 @@ EXPECTED = {
 }
 
 
-def essays_of(spark, texts):
-    return table(spark, "text_id string, full_text string", *((str(i), t) for i, t in enumerate(texts)))
-
-
 def phrase_lists(spark):
     rows = ((name, phrase) for name, phrases in LISTS.items() for phrase in phrases)
     return PhraseLists.of(table(spark, "list_name string, phrase string", *rows))
 
 
 def test_features_match_values_worked_out_by_hand(spark):
-    rows = sorted(phrase_lists(spark).measure(essays_of(spark, ESSAYS), EXPECTED, "text_id").collect())
+    measured = phrase_lists(spark).measure(essays_of(spark, ESSAYS), list(EXPECTED), "text_id")
+    rows = sorted(measured.collect())
     for name, expected in EXPECTED.items():
         assert [row[name] for row in rows] == pytest.approx(expected, abs=1e-6), name
 
