@@ -6,25 +6,37 @@ within ``n log n`` however long the essay is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from inkgrade.functions.sql import Sql, let, literal
 
 MTLD_THRESHOLD = 0.72
 
 
-def _windows(items: Sql, n: int, combine: str) -> Sql:
-    members = ", ".join([*(f"source[gram_no + {k}]" for k in range(n - 1)), "closing"])
-    body = f"transform(slice(source, {n}, size(source)), (closing, gram_no) -> {combine})"
-    return let("source", items, body.format(members))
+def joined(items: Sequence[Sql]) -> Sql:
+    """The items with a space between them; null if any of them is."""
+    return "concat(" + ", ' ', ".join(items) + ")"
 
 
 def ngrams(items: Sql, n: int) -> Sql:
     """Every ``n`` consecutive items joined by a space, overlaps included."""
-    return items if n == 1 else _windows(items, n, "concat_ws(' ', {})")
+    if n == 1:
+        return items
+    gram = joined(["source[k]", *(f"source[k + {step}]" for step in range(1, n - 1)), "closing"])
+    return let("source", items, f"transform({tail('source', n - 1)}, (closing, k) -> {gram})")
+
+
+def tail(items: str, skipped: int = 1) -> Sql:
+    """The array called ``items`` without its first elements."""
+    return f"slice({items}, {skipped + 1}, size({items}))"
 
 
-def ngram_hashes(items: Sql, n: int) -> Sql:
-    """A 64-bit hash of every ``n`` consecutive items, for sketches that need no strings."""
-    return _windows(items, n, "xxhash64({})")
+def with_following(items: str, n: int) -> Sql:
+    """For each element of the array called ``items``, a struct of it and the next ``n - 1``.
+
+    Places past the end are null. This needs no lambda, so exploding it stays in generated code.
+    """
+    return f"arrays_zip({', '.join(tail(items, skipped) for skipped in range(n))})"
 
 
 def repeat_rate(items: Sql, n: int) -> Sql:
@@ -72,7 +84,7 @@ def neighbour_cosines(bags: Sql) -> Sql:
     cosine = f"""coalesce(try_divide(
         {joint} - measured[j].square - later.square,
         2 * sqrt(measured[j].square * later.square)), 0D)"""
-    pairs = f"transform(slice(measured, 2, size(measured)), (later, j) -> {cosine})"
+    pairs = f"transform({tail('measured')}, (later, j) -> {cosine})"
     return let("measured", measured, pairs)
 
 

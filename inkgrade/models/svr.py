@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 # Allowed distance from the least objective, as a share of it.
 FINAL_TOLERANCE = 2e-5
-SEARCH_TOLERANCE = 1e-4
+SEARCH_TOLERANCE = 1e-3
 MAX_PASSES = 80
 
 # A dual variable may use up only this share of its room to the bounds -1 and 1 in one step.
@@ -43,7 +43,13 @@ class SvrGroup:
     models: Sequence[tuple[int, float, float]]
     basis: Basis = unchanged
     left_out: Fold | None = None
-    tolerance: float = FINAL_TOLERANCE
+    max_tolerance: float = FINAL_TOLERANCE
+
+    @property
+    def tolerance(self) -> float:
+        """With few rows per weight some directions are nearly flat, and must be fitted closely."""
+        rows_per_weight = self.moments.n / (self.moments.width + 1)
+        return min(max(3e-8 * rows_per_weight**2, 3e-6), self.max_tolerance)
 
 
 @dataclass(frozen=True)

@@ -42,13 +42,6 @@ def fit_scaler(features: Sequence[str], moments: Moments) -> StandardScaler:
     return StandardScaler(tuple(features), moments.mean[inputs], moments.deviation[inputs])
 
 
-def _tolerance(power: int, left_out: Fold | None) -> float:
-    """Kernel candidates are approximate anyway, so fitting them very closely would gain nothing."""
-    if left_out is None:
-        return FINAL_TOLERANCE
-    return SEARCH_TOLERANCE if power == 1 else 20 * SEARCH_TOLERANCE
-
-
 class _Fitter:
     """Fits any number of choices on one dataset, sharing passes among them."""
 
@@ -71,7 +64,7 @@ class _Fitter:
         self.split = next(iter(self.moments.values()))
 
     def fit(
-        self, choices: Sequence[Choice], left_out: Sequence[Fold | None]
+        self, choices: Sequence[Choice], left_out: Sequence[Fold | None], tolerance: float
     ) -> dict[Choice, list[LinearFit]]:
         """Per choice, one fit for each left-out fold. Equivalent choices are fitted once."""
         powers = sorted({spec.power for _, spec in choices})
@@ -79,7 +72,7 @@ class _Fitter:
         posed = {choice: self._problem(*choice) for choice in choices if isinstance(choice[1], Svr)}
         problems = {p: sorted({posed[c] for c in posed if c[1].power == p}) for p in powers}
         groups = {
-            (p, fold): SvrGroup(moments, problems[p], self.bases[p], fold, _tolerance(p, fold))
+            (p, fold): SvrGroup(moments, problems[p], self.bases[p], fold, tolerance)
             for (p, fold), moments in rows.items()
             if problems[p]
         }
@@ -178,7 +171,7 @@ def _search(data: Dataset, training: Training) -> list[Trial]:
     folded = data.with_folds(training.n_folds, training.n_repeats)
     specs = (spec for _, spec in choices)
     fitter = _Fitter(folded, specs, training, training.search_rank)
-    fits = fitter.fit(choices, list(fitter.split.folds))
+    fits = fitter.fit(choices, list(fitter.split.folds), SEARCH_TOLERANCE)
 
     def cv_rmse(score: str, spec: Spec) -> float:
         folds = fitter.moments[spec.power].folds.values()
@@ -199,7 +192,7 @@ def train(data: Dataset, training: Training) -> Trained:
         trials = _search(data, training) if training.grid_search else []
         specs = training.models | {trial.score: trial.spec for trial in trials if trial.best}
         fitter = _Fitter(data, specs.values(), training, training.landmarks)
-        fitted = fitter.fit(list(specs.items()), [None])
+        fitted = fitter.fit(list(specs.items()), [None], FINAL_TOLERANCE)
 
     fits = {score: fit for (score, _), (fit,) in fitted.items()}
     rmse = {s: fit.rmse(fitter.moments[specs[s].power].held_out) for s, fit in fits.items()}

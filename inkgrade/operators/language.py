@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, extend, select
-from inkgrade.functions import text
+from inkgrade.functions import sequences, text
 from inkgrade.functions.tags import TagPair
 from inkgrade.operators.spelling import CHECKED_WORDS, Dictionary
 from inkgrade.operators.structure import measure
@@ -88,7 +88,7 @@ class PretrainedAnalyser:
         """Per essay, the sentence, tag and spelling features. ``key`` must be unique."""
         carried = (*SENTENCE_FEATURES, *ESSAY_SIZES)
         rows = measure(self.annotate(essays, key), carried, key, "tags")
-        neighbours = "inline_outer(arrays_zip(t, slice(t, 2, size(t)))) AS (tag, next_tag)"
+        neighbours = f"inline_outer({sequences.with_following('t', 2)}) AS (tag, next_tag)"
         rows = extend(rows, t="explode_outer(tags)").selectExpr(key, *carried, neighbours)
         per_sentence = {name: f"first({name})" for name in SENTENCE_FEATURES}
         tagged = aggregate(rows, key, **per_sentence, **tag_ratios(pairs))

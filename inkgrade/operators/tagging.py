@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, extend, select
-from inkgrade.functions import text
+from inkgrade.functions import sequences, text
 from inkgrade.functions.sql import Sql, is_in, literal
 from inkgrade.functions.tags import ARTICLES, WORD_CLASSES, TagPair, guessed_tag, pair_column
 from inkgrade.operators.lookup import Lookup
@@ -49,9 +49,9 @@ def split_tokens(essays: DataFrame, *kept: str) -> DataFrame:
     """
     sentences = f"posexplode_outer({text.sentences(text.ESSAY_TEXT)}) AS (sent_no, sentence)"
     rows = select(essays.selectExpr(*kept, sentences), *kept, "sent_no", t=text.tokens("sentence"))
-    neighbours = "posexplode_outer(arrays_zip(t, slice(t, 2, size(t)))) AS (pos, pair)"
+    neighbours = f"posexplode_outer({sequences.with_following('t', 2)}) AS (pos, pair)"
     rows = rows.selectExpr(*kept, "sent_no", neighbours)
-    return select(rows, *kept, "sent_no", "pos", tok="pair.t", next_tok="pair.`1`")
+    return select(rows, *kept, "sent_no", "pos", tok="pair.`0`", next_tok="pair.`1`")
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ def pretagged_neighbours(tagged: DataFrame) -> DataFrame:
     stretches = aggregate(
         placed, "text_id", "sent_no", "stretch", t="sort_array(collect_set(struct(pos, tag)))"
     )
-    pairs = """transform(slice(t, 2, size(t)), (later, i) -> named_struct(
+    pairs = f"""transform({sequences.tail("t")}, (later, i) -> named_struct(
         'tag', t[i].tag, 'next_tag', if(later.pos - 1 = t[i].pos, later.tag, NULL)))"""
     return stretches.selectExpr("text_id", f"inline({pairs})")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, extend, select, top_ranked
 from inkgrade.functions import sequences, text
-from inkgrade.functions.sql import Sql, literal
+from inkgrade.functions.sql import Sql, array, literal
 from inkgrade.functions.text import ESSAY_TEXT
 from inkgrade.operators.phrases import PhraseLists
 
@@ -22,13 +22,34 @@ _TERM_COUNTS = pa.schema([("term", pa.large_string()), ("count", pa.int64())])
 _TASK_COUNTS = pa.schema([("n", pa.int32()), ("term", pa.string()), ("count", pa.int64())])
 
 
+def _positions(rows: DataFrame, sizes: Sequence[int], *kept: str) -> tuple[DataFrame, list[str]]:
+    """One row per element of ``tokens``, and the columns that hold it and those after it."""
+    names = [f"token_{k}" for k in range(max(sizes))]
+    spread = f"inline_outer({sequences.with_following('tokens', len(names))})"
+    return rows.selectExpr(*kept, f"{spread} AS ({', '.join(names)})"), names
+
+
+def explode_ngrams(rows: DataFrame, sizes: Sequence[int], *kept: str) -> DataFrame:
+    """One row per occurrence of a ``gram`` of any of the sizes in the array column ``tokens``."""
+    positions, names = _positions(rows, sizes, *kept)
+    grams = array(sequences.joined(names[:n]) for n in sizes)
+    return select(positions, *kept, gram=f"explode({grams})").where("gram IS NOT NULL")
+
+
 def ngram_counts(essays: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Per ``n`` and word sequence, its occurrences and the number of essays that hold it."""
-    words = select(essays, "text_id", words=text.phrase_words(ESSAY_TEXT))
-    grams = ", ".join(sequences.ngrams("words", n) for n in sizes)
-    found = select(words, "text_id", gram=f"explode(concat({grams}))")
-    per_essay = aggregate(found, "text_id", "gram", n="count(*)")
-    counts = aggregate(per_essay, "gram", occurrences="sum(n)", n_essays="count(*)")
+    """Per ``n`` and word sequence, its occurrences and the number of essays that hold it.
+
+    An essay emits its distinct sequences and then all of them, so one aggregation counts both.
+    """
+    words = select(essays, words=text.phrase_words(ESSAY_TEXT))
+    rows = select(words, grams=f"concat({', '.join(sequences.ngrams('words', n) for n in sizes)})")
+    rows = rows.selectExpr("stack(2, true, array_distinct(grams), false, grams) AS (once, grams)")
+    counts = aggregate(
+        select(rows, "once", gram="explode(grams)"),
+        "gram",
+        occurrences="count_if(NOT once)",
+        n_essays="count_if(once)",
+    )
     return counts.selectExpr("size(split(gram, ' ')) AS n", "*")
 
 
@@ -48,8 +69,12 @@ def vocabulary_sizes(essays: DataFrame, group: str, sizes: Sequence[int]) -> Dat
     figure is the union of the groups' sketches, so the text is read once.
     """
     tokens = select(essays, group, tokens=text.term_tokens(ESSAY_TEXT))
-    hashes = select(tokens, group, **{f"h{n}": sequences.ngram_hashes("tokens", n) for n in sizes})
-    terms = hashes.selectExpr(group, f"inline_outer(arrays_zip({', '.join(hashes.columns[1:])}))")
+    positions, names = _positions(tokens, sizes, group)
+    hashes = {
+        f"h{n}": f"if({names[n - 1]} IS NULL, NULL, xxhash64({', '.join(names[:n])}))"
+        for n in sizes
+    }
+    terms = select(positions, group, **hashes)
     per_size = ", ".join(
         f"({n}, count(h{n}), hll_sketch_agg(h{n}, {_HLL_LOG_REGISTERS}))" for n in sizes
     )
