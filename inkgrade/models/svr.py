@@ -43,13 +43,13 @@ class SvrGroup:
     models: Sequence[tuple[int, float, float]]
     basis: Basis = unchanged
     left_out: Fold | None = None
-    max_tolerance: float = FINAL_TOLERANCE
+    tolerance: float = FINAL_TOLERANCE
 
-    @property
-    def tolerance(self) -> float:
-        """With few rows per weight some directions are nearly flat, and must be fitted closely."""
-        rows_per_weight = self.moments.n / (self.moments.width + 1)
-        return min(max(3e-8 * rows_per_weight**2, 3e-6), self.max_tolerance)
+
+def tightened(tolerance: float, moments: Moments) -> float:
+    """With few rows per weight some directions are nearly flat, and must be fitted more closely."""
+    rows_per_weight = moments.n / (moments.width + 1)
+    return min(max(3e-8 * rows_per_weight**2, 3e-6), tolerance)
 
 
 @dataclass(frozen=True)
@@ -180,11 +180,12 @@ class _Descent:
         return LinearFit(int(self.targets[model]), intercept, point[1:], float(objective))
 
 
-def _newton_pass(data: Dataset, descents: dict[int, _Descent]) -> dict:
+def _newton_pass(data: Dataset, descents: dict[int, _Descent], n_rows: int) -> dict:
     return data.reduce(
         lambda block: ((key, descent.summarise(block)) for key, descent in descents.items()),
         sum(descent.n_doubles for descent in descents.values()),
         finish=lambda key, sums: descents[key].newton(sums),
+        n_rows=n_rows,
     )
 
 
@@ -196,7 +197,7 @@ def fit_svr(data: Dataset, groups: Sequence[SvrGroup]) -> list[list[LinearFit]]:
         if not descents:
             break
         log.debug("pass %d fits %d models", number, sum(len(d.c) for d in descents.values()))
-        for key, outcome in _newton_pass(data, descents).items():
+        for key, outcome in _newton_pass(data, descents, groups[0].moments.n).items():
             descent, objective = descents.pop(key), outcome[0]
             for model in np.flatnonzero(objective < descent.lowest):
                 best[key][descent.places[model]] = descent.fit(model, objective[model])

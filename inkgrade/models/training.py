@@ -16,7 +16,7 @@ from inkgrade.models.linear import LinearFit, elastic_net
 from inkgrade.models.moments import Fold, Moments
 from inkgrade.models.scorer import ScoreModel, Scorer
 from inkgrade.models.specs import ElasticNet, Spec, Svr, Training
-from inkgrade.models.svr import FINAL_TOLERANCE, SEARCH_TOLERANCE, SvrGroup, fit_svr
+from inkgrade.models.svr import FINAL_TOLERANCE, SEARCH_TOLERANCE, SvrGroup, fit_svr, tightened
 from inkgrade.operators.scaling import StandardScaler
 from inkgrade.session import persisted
 from inkgrade.sources import store
@@ -71,11 +71,13 @@ class _Fitter:
         rows = {(p, fold): self.moments[p].without(fold) for p in powers for fold in left_out}
         posed = {choice: self._problem(*choice) for choice in choices if isinstance(choice[1], Svr)}
         problems = {p: sorted({posed[c] for c in posed if c[1].power == p}) for p in powers}
-        groups = {
-            (p, fold): SvrGroup(moments, problems[p], self.bases[p], fold, tolerance)
-            for (p, fold), moments in rows.items()
-            if problems[p]
-        }
+        groups = {}
+        for (power, fold), moments in rows.items():
+            if problems[power]:
+                # Kernel bases are approximate, so fitting them more closely would gain nothing.
+                close = tightened(tolerance, moments) if power == 1 else tolerance
+                basis = self.bases[power]
+                groups[power, fold] = SvrGroup(moments, problems[power], basis, fold, close)
         fitted = fit_svr(self.data, list(groups.values()))
         solved = {
             key: dict(zip(group.models, fits, strict=True))

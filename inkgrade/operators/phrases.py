@@ -7,6 +7,8 @@ run against those.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions import sequences, text
-from inkgrade.functions.sql import Sql, is_in, literal, literal_array
+from inkgrade.functions.sql import Sql, array, is_in, let, literal, literal_array
 from inkgrade.operators.copies import without_keys
 from inkgrade.operators.lookup import Lookup
 from inkgrade.operators.structure import MEASURES, with_text_parts
@@ -64,9 +66,28 @@ def lexicon_table(phrase_lists: DataFrame) -> DataFrame:
 def _substring_matches(entries: Sql) -> Sql:
     """Each entry as often as it occurs in the lower-cased text without overlapping itself."""
     removed = "octet_length(lowered) - octet_length(replace(lowered, entry))"
-    return f"""flatten(transform(
-        filter({entries}, entry -> contains(lowered, entry)),
-        entry -> array_repeat(entry, int(({removed}) div octet_length(entry)))))"""
+    times = f"int(({removed}) div octet_length(entry))"
+    return f"flatten(transform({entries}, entry -> array_repeat(entry, {times})))"
+
+
+def _plausible_entries(entries: Sequence[str]) -> Sql:
+    """Those of the constant entries that are worth a search through the whole text.
+
+    An entry's first word must end at a space where the rest of some entry begins. Phrasal verbs
+    share a few particles, so one scan finds these spaces and little text is left to compare.
+    """
+    by_first_word = defaultdict(list)
+    for entry in entries:
+        by_first_word[entry[: max(entry.find(" "), 0)]].append(entry)
+    rests = "|".join(sorted({re.escape(e.partition(" ")[2]) for e in entries if " " in e}))
+    if not rests:
+        return f"concat({_NO_ENTRIES}, {literal_array(entries)})"
+    pieces = f"split(lowered, {literal(f' (?={rests})')})"
+    longest = max(map(len, by_first_word))
+    endings = f"array_join(transform({pieces}, piece -> right(piece, {longest})), ' ')"
+    groups = array(literal_array([word, *group]) for word, group in by_first_word.items())
+    present = f"filter({groups}, g -> contains(endings, g[0]))"
+    return let("endings", endings, f"flatten(transform({present}, g -> {sequences.tail('g')}))")
 
 
 @dataclass(frozen=True)
@@ -112,7 +133,8 @@ class PhraseLists:
             f"transform({sequences.item_counts(name)}, c -> ({literal(name)}, c.item, c.n))"
             for name in names
         )
-        matched = self._with_matches(essays, names, "text_id")
+        runs = text.phrase_runs(f"lower({text.ESSAY_TEXT})")
+        matched = self._with_matches(extend(essays, phrase_words=runs), names, "text_id")
         return matched.selectExpr("text_id", f"inline(concat({counted})) AS (list_name, phrase, n)")
 
     def without_stop_words(self, rows: DataFrame, word: str) -> DataFrame:
@@ -129,17 +151,16 @@ class PhraseLists:
         rows = parts = with_text_parts(essays, [*searched, *later])
         matches = {}
         for name in list_names:
+            found = f"coalesce({name}_found, {_NO_ENTRIES})"
             if self.inline is None:
                 rows = rows.join(self._entries_found(parts, name, key), key, "left")
-                entries = f"coalesce({name}_found, {_NO_ENTRIES})"
-                is_entry = f"array_contains({entries}, unit)"
-            else:
-                entries = literal_array(self.inline[name]) if self.inline[name] else _NO_ENTRIES
-                is_entry = is_in("unit", self.inline[name])
-            if name in _UNITS:
-                matches[name] = f"filter({_UNITS[name]}, unit -> {is_entry})"
-            else:
+            if name not in _UNITS:
+                entries = _plausible_entries(self.inline[name]) if self.inline else found
                 matches[name] = _substring_matches(entries)
+            elif self.inline:
+                matches[name] = f"filter({_UNITS[name]}, u -> {is_in('u', self.inline[name])})"
+            else:
+                matches[name] = f"filter({_UNITS[name]}, u -> array_contains({found}, u))"
         return extend(rows, **matches)
 
     def _entries_found(self, parts: DataFrame, list_name: str, key: str) -> DataFrame:

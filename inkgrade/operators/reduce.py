@@ -22,6 +22,7 @@ BLOCK_ROWS = 2048
 FAN_IN = 32
 DIRECT_MERGE_BYTES = 64 * 1024 * 1024
 
+_MIN_ROWS_PER_TASK = 250
 _PARTIAL = "key string, slot int, payload binary"
 _PARTIAL_ARROW = pa.schema([("key", pa.string()), ("slot", pa.int32()), ("payload", pa.binary())])
 
@@ -50,13 +51,15 @@ def reduce_blocks(
     summary_bytes: int,
     merge: Callable = operator.add,
     finish: Callable = lambda key, total: total,
+    n_rows: int | None = None,
 ) -> dict:
     """Summarise every block of rows and merge the summaries that share a key.
 
     Keys and summaries are made of built-in and NumPy values, and one task's take at most
     ``summary_bytes``. If all tasks' summaries together are small, they are fetched and merged
     directly. Otherwise shuffles merge them in a tree, and ``finish`` runs at its roots, so only
-    what it returns is fetched.
+    what it returns is fetched. Given ``n_rows``, no task gets so few that sending its summaries
+    would cost more than computing them.
     """
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +83,8 @@ def reduce_blocks(
         return merge_group
 
     slots = full_width(rows.sparkSession)
+    if n_rows:
+        slots = min(slots, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
     partials = rows.coalesce(slots).mapInArrow(summarise_partition, _PARTIAL)
     finished = False
     while slots * summary_bytes > DIRECT_MERGE_BYTES and not finished:

@@ -32,16 +32,20 @@ def _word_class_ratios(n_words: Sql, n_articles: Sql) -> dict[str, Sql]:
     }
 
 
-def tag_ratios(pairs: Sequence[TagPair]) -> dict[str, Sql]:
-    """Aggregates that give all tag features from ``tag``, ``next_tag`` and ``ESSAY_SIZES``."""
-    ratios = _word_class_ratios("first(word_count)", "first(article_count)")
-    ratios["number_of_tags"] = "count(next_tag)"
+def pair_ratios(pairs: Sequence[TagPair]) -> dict[str, Sql]:
+    """Aggregates over ``tag`` and ``next_tag``: the number of pairs and the shares of ``pairs``."""
+    ratios = {"number_of_tags": "count(next_tag)"}
     for first, second in pairs:
         count = f"count_if(tag = {literal(first)} AND next_tag = {literal(second)})"
         ratios[pair_column((first, second))] = f"try_divide({count}, count(next_tag))"
     return ratios
 
 
+def tag_ratios(pairs: Sequence[TagPair]) -> dict[str, Sql]:
+    """Aggregates that give all tag features from ``tag``, ``next_tag`` and ``ESSAY_SIZES``."""
+    return _word_class_ratios("first(word_count)", "first(article_count)") | pair_ratios(pairs)
+
+
 def split_tokens(essays: DataFrame, *kept: str) -> DataFrame:
     """One row per token, with the next token of its sentence; an empty essay gives a null one.
 
@@ -120,19 +124,18 @@ def pretagged_neighbours(tagged: DataFrame) -> DataFrame:
 
     Sentences are gathered in stretches of bounded length, so even an endless one is spread
     over tasks. A stretch's first token also joins the stretch before it. Gathering into a set
-    drops repeated rows in the same shuffle.
+    drops repeated rows in the same shuffle. Where there is no pair, ``next_tag`` is null.
     """
     own, previous = (f"floor((bigint(pos) - {back}) / {_STRETCH_TOKENS})" for back in (0, 1))
     placed = extend(
-        select(tagged.where("tag IS NOT NULL"), *TOKEN_KEY, "tag"),
+        select(tagged, *TOKEN_KEY, "tag"),
         stretch=f"explode(array_distinct(array({own}, {previous})))",
     )
-    stretches = aggregate(
-        placed, "text_id", "sent_no", "stretch", t="sort_array(collect_set(struct(pos, tag)))"
-    )
+    in_order = "sort_array(collect_set(if(tag IS NULL, NULL, struct(pos, tag))))"
+    stretches = aggregate(placed, "text_id", "sent_no", "stretch", t=in_order)
     pairs = f"""transform({sequences.tail("t")}, (later, i) -> named_struct(
         'tag', t[i].tag, 'next_tag', if(later.pos - 1 = t[i].pos, later.tag, NULL)))"""
-    return stretches.selectExpr("text_id", f"inline({pairs})")
+    return stretches.selectExpr("text_id", f"inline_outer({pairs})")
 
 
 def pair_shares(neighbours: DataFrame, *kept: str) -> DataFrame:

@@ -20,9 +20,11 @@ from inkgrade.models.sparse_ridge import SparseRidge
 from inkgrade.models.svr import fit_on_subsets
 from inkgrade.models.training import report_errors, train
 from inkgrade.operators.copies import drop_copies
+from inkgrade.operators.features import feature_names
 from inkgrade.operators.tfidf import PHRASE_TERMS, Vocabulary
-from inkgrade.plans.inputs import archive_dataset, graded_rows, work_folder
+from inkgrade.plans.inputs import archive_dataset, default_settings, graded_rows, work_folder
 from inkgrade.plans.vectors import POLYNOMIAL_FEATURES, unit_embeddings_with_scores
+from inkgrade.scoring import ScoringRun
 from inkgrade.session import materialize, persisted
 from inkgrade.sources import store
 from inkgrade.sources.schemas import EMBEDDING_WIDTH, SCORES
@@ -147,11 +149,7 @@ def tfidf_ridge_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(vocabulary.vectors(essays.where(held_out)))
 
 
-def model_comparison(
-    spark: SparkSession, data_dir: str, forest: ForestSettings | None = None
-) -> DataFrame:
-    """Held-out error of every model family on archived features, beside predicting the mean."""
-    data = archive_dataset(spark, data_dir, STUDY_SEED)
+def _compare_families(data: Dataset, forest: ForestSettings | None) -> DataFrame:
     everything = tuple(range(len(data.features)))
     with persisted(data.rows):
         moments = data.moments()
@@ -166,4 +164,22 @@ def model_comparison(
         for score, rmse in zip(data.targets, six, strict=True)
     )
     schema = "model string, score string, n_held_out bigint, rmse double, mcrmse double"
-    return summary_table(spark, rows, schema)
+    return summary_table(data.spark, rows, schema)
+
+
+def model_comparison(
+    spark: SparkSession, data_dir: str, forest: ForestSettings | None = None
+) -> DataFrame:
+    """Held-out error of every model family on archived features, beside predicting the mean."""
+    return _compare_families(archive_dataset(spark, data_dir, STUDY_SEED), forest)
+
+
+def text_feature_model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    forest: ForestSettings | None = None,
+) -> DataFrame:
+    """Held-out error of every model family on the 45 text features that scoring runs use."""
+    table = ScoringRun(spark, default_settings(spark, data_dir, work_dir)).graded_table()
+    return _compare_families(Dataset.of(table, feature_names(), STUDY_SEED), forest)

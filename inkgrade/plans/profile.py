@@ -73,6 +73,14 @@ def length_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.letter_values(essays, LENGTH_MEASURES, "measure")
 
 
+def essay_length_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medians and tail quantiles of the length of graded essays, measured from their texts."""
+    names = ("char_count", *LENGTH_MEASURES[1:])
+    rows = graded_rows(spark, data_dir, "full_text")
+    lengths = per_distinct_essay(rows, lambda essays: structure.measure(essays, names, "text_id"))
+    return distributions.letter_values(lengths, names, "measure")
+
+
 def score_scatter_bins(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Length, difficult words and spelling against the final score, binned for plotting."""
     essays = archived_essays(spark, data_dir, *SCATTER_FEATURES, *SCORES)

@@ -11,7 +11,7 @@ from inkgrade.plans.inputs_sql import (
     words,
 )
 from inkgrade.plans.jobs_sql import FEATURE_TABLE_BUILD
-from inkgrade.plans.text_sql import ENTRIES
+from inkgrade.plans.text_sql import ENTRIES, PARAGRAPH_FEATURES, SENTENCE_FEATURES, WORD_FEATURES
 from inkgrade.sources.schemas import ARCHIVE_FEATURES, SCORES
 
 _WITH_FINAL_SCORE = f"""(
@@ -48,19 +48,30 @@ SCORE_DENSITY = f"""
         avg(exp(-0.5 * pow((x - v) / bandwidth, 2))) / bandwidth / sqrt(2 * pi()) AS density
     FROM grid JOIN marks USING (score) GROUP BY score, point, x, bandwidth"""
 
-_LENGTHS = cells(ARCHIVE, ("count_chars", "word_count", "sentence_count", "paragraph_count"))
 _VALUE_AT = "s[floor({0})::INT + 1] * (1 - {0} % 1) + s[ceil({0})::INT + 1] * ({0} % 1)"
 
-LENGTH_LETTER_VALUES = f"""
-    SELECT measure, depth, n,
-        {_VALUE_AT.format("low")} AS lower_value, {_VALUE_AT.format("high")} AS upper_value
-    FROM (
-        SELECT *, (n - 1) / 2 ** depth AS low, n - 1 - low AS high
-        FROM (
+
+def _letter_values(source: str, characters: str) -> str:
+    lengths = cells(source, (characters, "word_count", "sentence_count", "paragraph_count"))
+    return f"""
+        WITH sorted AS (
+            SELECT name AS measure, count(*) AS n, list(v ORDER BY v) AS s
+            FROM {lengths} WHERE v IS NOT NULL GROUP BY name),
+        depths AS (
             SELECT *, unnest(generate_series(1, greatest(1, floor(log2(n))::INT - 2)))::INT AS depth
-            FROM (
-                SELECT name AS measure, count(*) AS n, list(v ORDER BY v) AS s
-                FROM {_LENGTHS} WHERE v IS NOT NULL GROUP BY name)))"""
+            FROM sorted)
+        SELECT measure, depth, n,
+            {_VALUE_AT.format("low")} AS lower_value, {_VALUE_AT.format("high")} AS upper_value
+        FROM (SELECT *, (n - 1) / 2 ** depth AS low, n - 1 - low AS high FROM depths)"""
+
+
+LENGTH_LETTER_VALUES = _letter_values(ARCHIVE, "count_chars")
+
+ESSAY_LENGTH_LETTER_VALUES = _letter_values(
+    f"""({WORD_FEATURES}) JOIN ({SENTENCE_FEATURES}) USING (text_id)
+        JOIN ({PARAGRAPH_FEATURES}) USING (text_id)""",
+    "char_count",
+)
 
 _SCATTERED = cells(
     f"{ARCHIVE} WHERE {FULLY_SCORED}",

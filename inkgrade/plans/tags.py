@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import select
+from inkgrade.frames import aggregate, select
 from inkgrade.functions.numbers import finite_sum
 from inkgrade.functions.tags import FEATURE_TAG_PAIRS, pair_column
 from inkgrade.operators import tagging
@@ -53,6 +53,12 @@ def pretagged_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.pair_shares(tagging.pretagged_neighbours(load(spark, data_dir, "tagged_tokens")))
 
 
+def pretagged_pair_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag-pair features that the models use, from an outside tagger's output."""
+    neighbours = tagging.pretagged_neighbours(load(spark, data_dir, "tagged_tokens"))
+    return aggregate(neighbours, "text_id", **tagging.pair_ratios(FEATURE_TAG_PAIRS))
+
+
 def pretagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-class ratios per essay, from an outside tagger's output."""
     return tagging.pretagged_features(load(spark, data_dir, "tagged_tokens").distinct())

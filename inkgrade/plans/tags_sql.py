@@ -87,6 +87,12 @@ TAG_PAIR_SCREENING = f"""
 
 PRETAGGED_PAIR_COUNTS = f"WITH tagged AS ({_PRETAGGED}) {_PAIRS}"
 
+PRETAGGED_PAIR_RATIOS = f"""
+    WITH tagged AS ({_PRETAGGED})
+    SELECT text_id, coalesce(sum(n), 0)::BIGINT AS number_of_tags, {_PAIR_SHARES}
+    FROM (SELECT DISTINCT text_id FROM tagged) LEFT JOIN ({_PAIRS}) USING (text_id)
+    GROUP BY text_id"""
+
 PRETAGGED_FEATURES = f"""
     WITH tagged AS ({_PRETAGGED})
     SELECT text_id, word_count, {_CLASS_RATIOS}

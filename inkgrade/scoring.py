@@ -179,6 +179,11 @@ class ScoringRun:
             self._table = store.read_published(self._spark, self._settings.output_path("graded"))
         return self._table
 
+    def graded_table(self) -> DataFrame:
+        """The stored table, which is built first if there is none."""
+        table = self.stored_table()
+        return self.preprocess() if table is None else table
+
     def preprocess(self) -> DataFrame:
         """Store the features or embeddings of all graded essays beside their scores."""
         table = self._handler.prepare_graded(self._graded_essays())
@@ -188,8 +193,7 @@ class ScoringRun:
 
     def train(self) -> Trained:
         """Fit the six models, and log and store their held-out errors."""
-        table = self.stored_table()
-        self._data, version = self._handler.dataset(self.preprocess() if table is None else table)
+        self._data, version = self._handler.dataset(self.graded_table())
         trained = train(self._data, self._handler.training)
         self.scorer = replace(trained.scorer, inputs_version=version)
         trained.publish_report(self._spark, self._settings.output_path("report"))

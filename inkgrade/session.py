@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,10 +17,12 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Text is costly per byte, so even small shuffle outputs are worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CONF_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Every job also runs on a session of your own."""
@@ -28,9 +31,11 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 
 def full_width(spark: SparkSession) -> int:
-    """The number of tasks that keeps the whole cluster busy."""
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_width)
+    """A number of tasks that keeps the whole cluster busy for no more than a few waves."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return tasks if may_grow else min(tasks, 3 * cores)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,8 +86,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lineage stays, so lost blocks are rebuilt."""
-    rows.persist()
+    """Cache ``rows`` for the length of a block. Lineage stays, so lost blocks are rebuilt.
+
+    Unless told otherwise at this moment, Spark keeps every shuffle partition of a cached table,
+    however small. Each pass or write would then run hundreds of nearly empty tasks.
+    """
+    conf = rows.sparkSession.conf
+    with _CONF_LOCK:
+        before = conf.get(_COALESCE_CACHED)
+        if int(conf.get("spark.sql.shuffle.partitions")) > full_width(rows.sparkSession):
+            conf.set(_COALESCE_CACHED, "true")
+        try:
+            rows.persist()
+        finally:
+            conf.set(_COALESCE_CACHED, before)
     try:
         yield rows
     finally:

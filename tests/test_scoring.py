@@ -9,11 +9,12 @@ import pandas as pd
 import pytest
 
 from inkgrade.__main__ import main
+from inkgrade.models.forest import ForestSettings
 from inkgrade.models.scorer import ScoreModel, Scorer
 from inkgrade.models.specs import EMBEDDING_MODELS, FEATURE_MODELS, FEATURE_TRAINING, Svr
 from inkgrade.operators.features import feature_names
 from inkgrade.operators.scaling import StandardScaler
-from inkgrade.plans import jobs, jobs_sql, streams
+from inkgrade.plans import fits, jobs, jobs_sql, streams
 from inkgrade.plans.inputs_sql import LATEST_SUBMISSIONS, over
 from inkgrade.scoring import ScoringRun, load_extractor
 from inkgrade.settings import Inputs, Settings, Stages
@@ -117,6 +118,16 @@ def test_feature_grid_search_takes_its_grids_from_settings(
     assert store.read_published(spark, f"{work_dir}/features/report", "held_out").count() == 6
 
 
+def test_model_families_are_compared_on_the_text_features(spark, odd_dir, work_dir, feature_scores):
+    stumps = ForestSettings(n_trees=2, max_depth=1)
+    rows = fits.text_feature_model_comparison(spark, odd_dir, work_dir, stumps).toPandas()
+    errors = rows.groupby("model").mcrmse.first()
+    features = store.read_published(spark, f"{work_dir}/features/graded").toPandas()
+    split = Split.of(features, feature_names(), seed=100)
+    assert len(errors) == 6 and errors["mean"] == pytest.approx(split.baseline)
+    assert errors["ridge"] == pytest.approx(split.linear_error(slice(None), penalty=1))
+
+
 @pytest.mark.parametrize(
     ("query", "earlier"),
     [

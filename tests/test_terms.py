@@ -8,25 +8,24 @@ import pytest
 
 from inkgrade.models.sparse_ridge import SparseRidge
 from inkgrade.operators import terms, tfidf
-from inkgrade.plans import fits, profile
+from inkgrade.plans import fits, profile, vectors, vectors_sql
 from inkgrade.plans.inputs import graded_essays
 from inkgrade.plans.inputs_sql import GRADED, grams
-from inkgrade.plans.vectors_sql import TERM_TOKENS
 from inkgrade.sources.schemas import SCORES
 from tests.brute_force import Split, ridge
-from tests.comparing import run_sql, table
+from tests.comparing import assert_same_rows, essays_of, run_sql, table
 
 
 def all_terms(data_dir: str, low: int, high: int) -> pd.DataFrame:
     sql = f"""SELECT text_id, prompt_id, n, gram
-        FROM {grams(TERM_TOKENS, low, high, GRADED)} JOIN {GRADED} USING (text_id)"""
+        FROM {grams(vectors_sql.TERM_TOKENS, low, high, GRADED)} JOIN {GRADED} USING (text_id)"""
     return run_sql(sql, data_dir).to_pandas()
 
 
 def test_vectors_use_gapless_indices_and_keep_essays_without_terms(spark, monkeypatch):
     monkeypatch.setattr(tfidf, "_NUMBERING_BUCKET_BYTES", 100)
     texts = ["all aa bb aa", "all AA b.b cc", "all cc dd", "all dd once", "all", None]
-    essays = table(spark, "text_id string, full_text string", *zip("012345", texts, strict=True))
+    essays = essays_of(spark, texts)
     vocabulary = tfidf.Vocabulary.fit(essays, tfidf.TermSettings(1, 2, min_df=2, max_df_share=0.8))
     numbered = vocabulary.numbered()
     term_at = {row["index"]: row.term for row in numbered.collect()}
@@ -40,6 +39,16 @@ def test_vectors_use_gapless_indices_and_keep_essays_without_terms(spark, monkey
     assert rows[4][1:] == rows[5][1:] == ([], [], [])
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_weights(
+    spark, odd_dir, nothing_fits_broadcast
+):
+    for query, sql in (
+        (vectors.tfidf_short_ngrams, vectors_sql.TFIDF_SHORT_NGRAMS),
+        (vectors.tfidf_table_export, vectors_sql.TFIDF_TABLE_EXPORT),
+    ):
+        assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(sql, odd_dir))
+
+
 def test_ridge_by_joins_matches_the_dense_solution(spark, nothing_fits_broadcast):
     x = np.array([[1, 0], [0.6, 0.8], [0, 1], [0, 0], [1, 0]])
     y = np.array([[1, 2], [3, 2], [5, 2], [2, 2], [1.5, 2]])
@@ -48,8 +57,8 @@ def test_ridge_by_joins_matches_the_dense_solution(spark, nothing_fits_broadcast
         for i, row in enumerate(x)
     )
     schema = "text_id string, indices array<bigint>, weights array<double>, a double, b double"
-    vectors = table(spark, schema, *rows)
-    predicted = sorted(SparseRidge.fit(vectors, 2, ["a", "b"]).predict(vectors).collect())
+    sparse = table(spark, schema, *rows)
+    predicted = sorted(SparseRidge.fit(sparse, 2, ["a", "b"]).predict(sparse).collect())
     intercepts, weights = ridge(x, y, penalty=1)
     np.testing.assert_allclose([row[1:] for row in predicted], intercepts + x @ weights, atol=5e-3)
 
