@@ -72,7 +72,10 @@ MEASURES: dict[str, Sql] = {
 
 
 def with_text_parts(essays: DataFrame, expressions: Iterable[Sql]) -> DataFrame:
-    """Add the parts of ``full_text`` that the expressions name, each cut once for all of them."""
+    """Add the parts of ``full_text`` that the expressions name, each cut once for all of them.
+
+    A part that is already a column of ``essays`` is used as it is.
+    """
     named, layers = " ".join(expressions), []
     for layer in reversed(_PARTS):
         wanted = set(re.findall(r"\w+", named)).difference(essays.columns)
