@@ -14,6 +14,8 @@ from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions import numbers
 from inkgrade.functions.sql import Sql, literal_array
 
+_BUCKETS_PER_LOG = 1024
+
 
 def _unpivot(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """One row per cell: the column's number ``col`` from 0 and its ``value``, if finite."""
@@ -74,19 +76,26 @@ def densities(rows: DataFrame, columns: Sequence[str], points: int, label: str)
 def exact_quantiles(counts: DataFrame, group: str, probabilities: Sql) -> DataFrame:
     """Interpolated quantiles per group, from one row per distinct ``value`` with its count ``n``.
 
-    Meant for lengths: however many essays there are, a group has no more rows than the longest
-    essay has characters, which bounds the window. ``probabilities`` may use the group's ``total``.
+    No group is sorted as a whole. Values fall into narrow buckets on a logarithmic scale, the
+    buckets' sizes tell which of them hold the wanted ranks, and only those are sorted.
+    ``probabilities`` may use the group's ``total``.
     """
-    ranked = extend(
-        counts,
-        total=f"sum(n) OVER (PARTITION BY {group})",
-        stop=f"sum(n) OVER (PARTITION BY {group} ORDER BY value ROWS UNBOUNDED PRECEDING)",
+    # The struct lets the null group take part in the join like any other.
+    bucket = f"struct({group}, floor(sign(value) * log1p(abs(value)) * {_BUCKETS_PER_LOG}) AS b)"
+    counts = select(counts, "value", "n", bucket=bucket)
+    whole_group = f"PARTITION BY bucket.{group}"
+    buckets = extend(
+        aggregate(counts, "bucket", size="sum(n)"),
+        total=f"sum(size) OVER ({whole_group})",
+        before=f"sum(size) OVER ({whole_group} ORDER BY bucket.b) - size",
     )
-    wanted = extend(ranked, p=f"explode({probabilities})")
+    wanted = extend(extend(buckets, p=f"explode({probabilities})"), rank="(total - 1) * p - before")
+    candidates = counts.join(wanted.where("rank > -1 AND rank < size"), "bucket")
+    ranked = extend(candidates, stop="sum(n) OVER (PARTITION BY bucket, p ORDER BY value)")
     # A value holds the ranks from stop - n to stop - 1; its weight fades over one rank each way.
-    position = "(total - 1) * p"
-    wanted = extend(wanted, weight=f"least(1D, {position} - (stop - n) + 1, stop - {position})")
-    return aggregate(wanted.where("weight > 0"), group, "total", "p", q="sum(weight * value)")
+    weight = "greatest(0D, least(1D, rank - (stop - n) + 1, stop - rank))"
+    ranked = extend(ranked, **{group: f"bucket.{group}"})
+    return aggregate(ranked, group, "total", "p", q=f"sum({weight} * value)")
 
 
 def letter_values(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

@@ -6,9 +6,10 @@ import logging
 from dataclasses import replace
 from functools import cached_property, partial
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import extend, select
+from inkgrade.frames import extend, select, summary_table
 from inkgrade.functions.splits import TRAINING_SEED
 from inkgrade.functions.sql import Sql, is_in, literal
 from inkgrade.functions.tags import FEATURE_TAG_PAIRS
@@ -20,12 +21,12 @@ from inkgrade.operators.copies import SUBMISSION_ORDER, drop_copies, keep_latest
 from inkgrade.operators.embeddings import Encoder, VocabularyEncoder
 from inkgrade.operators.features import FeatureExtractor
 from inkgrade.operators.language import PretrainedAnalyser
-from inkgrade.operators.phrases import PhraseLists
+from inkgrade.operators.phrases import LIST_NAMES, PhraseLists
 from inkgrade.operators.transformer import TransformerEncoder
 from inkgrade.session import side_by_side
 from inkgrade.settings import Settings
 from inkgrade.sources import list_files, store
-from inkgrade.sources.schemas import ESSAY, SCORE_COLUMNS, SCORES, SUBMISSION, TABLES
+from inkgrade.sources.schemas import ESSAY, SCORE_COLUMNS, SCORES, SUBMISSION, TABLES, ddl
 from inkgrade.sources.tables import publish_csv, read_checked
 
 log = logging.getLogger(__name__)
@@ -36,15 +37,21 @@ def _word_table(spark: SparkSession, settings: Settings, name: str) -> DataFrame
 
 
 def _phrase_lists(spark: SparkSession, settings: Settings) -> DataFrame:
-    sources = vars(settings.inputs.list_files)
-    files = {name: path for name, path in sources.items() if path}
+    """The table of lists, with those replaced that have a file.
+
+    If files supply all other lists and there is no table, the stop words are MLlib's English ones.
+    """
+    files = {name: path for name, path in vars(settings.inputs.list_files).items() if path}
+    has_table = store.exists(spark, settings.input_path("phrase_lists"))
+    if not has_table and set(LIST_NAMES) <= {"stopword", *files}:
+        words = (("stopword", word) for word in StopWordsRemover.loadDefaultStopWords("english"))
+        table = summary_table(spark, words, ddl(TABLES["phrase_lists"]))
+    else:
+        table = _word_table(spark, settings, "phrase_lists")
     if not files:
-        return _word_table(spark, settings, "phrase_lists")
-    from_files = list_files.read_list_files(spark, files)
-    if len(files) == len(sources):
-        return from_files
-    table = _word_table(spark, settings, "phrase_lists")
-    return table.where(f"NOT {is_in('list_name', files)}").unionByName(from_files)
+        return table
+    kept = table.where(f"NOT {is_in('list_name', files)}")
+    return kept.unionByName(list_files.read_list_files(spark, files))
 
 
 def load_extractor(spark: SparkSession, settings: Settings) -> FeatureExtractor:

@@ -202,6 +202,15 @@ def test_list_files_in_the_settings_replace_single_lists(spark, odd_dir, tmp_pat
     assert extractor.names[23:] == ("pos_dt_nn",)
 
 
+def test_list_files_alone_need_no_table_of_lists(spark, odd_dir, tmp_path):
+    (tmp_path / "list.txt").write_text("['as well']")
+    lists = ("connective", "two_word", "three_word", "phrasal_verb")
+    overrides = [f"inputs.list_files.{name}={tmp_path}/list.txt" for name in lists]
+    overrides.append(f"inputs.phrase_lists={tmp_path}/absent.parquet")
+    inline = load_extractor(spark, Settings(odd_dir, "unused").overridden(overrides)).phrases.inline
+    assert inline["two_word"] == ["as well"] and "themselves" in inline["stopword"]
+
+
 def test_overrides_reach_nested_settings():
     overrides = ["stages.load=True", "features.models.syntax.c=2", "embeddings.svr_grid.c=[1, 2]"]
     settings = Settings("data", "work").overridden(overrides)

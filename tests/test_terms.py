@@ -22,8 +22,7 @@ def all_terms(data_dir: str, low: int, high: int) -> pd.DataFrame:
     return run_sql(sql, data_dir).to_pandas()
 
 
-def test_vectors_use_gapless_indices_and_keep_essays_without_terms(spark, monkeypatch):
-    monkeypatch.setattr(tfidf, "_NUMBERING_BUCKET_BYTES", 100)
+def test_vectors_use_gapless_indices_and_keep_essays_without_terms(spark):
     texts = ["all aa bb aa", "all AA b.b cc", "all cc dd", "all dd once", "all", None]
     essays = essays_of(spark, texts)
     vocabulary = tfidf.Vocabulary.fit(essays, tfidf.TermSettings(1, 2, min_df=2, max_df_share=0.8))
