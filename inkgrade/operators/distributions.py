@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from inkgrade.frames import aggregate, extend, select
+from inkgrade.frames import aggregate, extend, select, summary_table
 from inkgrade.functions import numbers
 from inkgrade.functions.sql import Sql, literal_array
 
@@ -150,14 +150,18 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The shape of a table that may repeat essays, and each column's gaps, range and spread."""
     cells = f"first({numbers.doubles(columns)})"
     essays = aggregate(rows, "text_id", copies="count(*)", cells=cells)
+    # A row that counts for nothing gives every column its line even if the table is empty.
+    nothing = [(0, [None] * len(columns))]
+    blank = summary_table(rows.sparkSession, nothing, "copies bigint, cells array<double>")
+    essays = essays.drop("text_id").union(blank)
     values = essays.selectExpr("copies", "posexplode(cells) AS (col, cell)")
     profile = aggregate(
         extend(values, column_no="col + 1", value=numbers.finite_or("cell")),
         "col",
         "column_no",
         n_rows="sum(copies)",
-        n_essays="count(*)",
-        n_missing="count_if(value IS NULL)",
+        n_essays="count_if(copies > 0)",
+        n_missing="count_if(copies > 0 AND value IS NULL)",
         min_value="min(value)",
         max_value="max(value)",
         mean_value="avg(value)",

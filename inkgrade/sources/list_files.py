@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import select
+from inkgrade.frames import select, summary_table
 from inkgrade.functions import text
 from inkgrade.functions.sql import Sql, literal
 from inkgrade.functions.tags import TagPair
@@ -64,6 +64,8 @@ def _entries(lines: DataFrame, list_name: Sql) -> DataFrame:
 def read_list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``list_name`` and ``phrase``, as written, from a folder made by ``write_list_files``."""
     require(spark, folder)
+    if not store.exists(spark, f"{folder}/list_name=*"):
+        return summary_table(spark, [], "list_name string, phrase string")
     lines = spark.read.schema("value string, list_name string").text(folder)
     return _entries(lines, "coalesce(list_name, '')")
 

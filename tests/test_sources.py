@@ -95,6 +95,8 @@ def test_list_files_survive_a_round_trip(spark, tmp_path):
     loaded = list_files.read_list_folder(spark, folder)
     assert sorted(loaded.collect()) == sorted(rows)
     assert ("odd/name", "a  b", 2, 2) in lexicon_table(loaded).collect()
+    no_lists = list_files.write_list_files(lists.limit(0), str(tmp_path))
+    assert list_files.read_list_folder(spark, no_lists).isEmpty()
 
 
 def test_hand_written_list_files_are_read_but_never_run(spark, tmp_path):

@@ -36,7 +36,12 @@ def test_constant_and_empty_columns(flat_and_empty):
     assert scaled.collect() == [(0, None)] * 3
 
 
-def test_correlations_judge_each_pair_on_the_rows_that_it_shares(spark):
+def test_an_empty_table_is_profiled_column_by_column(spark):
+    profile = distributions.column_profile(table(spark, "text_id string, a double"), ["a"])
+    assert profile.collect() == [("a", 1, 0, 0, 0, None, None, None, None)]
+
+
+def test_correlations_measure_each_pair_on_the_rows_that_it_shares(spark):
     random = np.random.default_rng(4)
     rows = pd.DataFrame({"a": random.normal(size=40), "step": [0.1] * 20 + [0.7] * 20})
     rows = rows.assign(far=1e9 + rows.a + random.normal(size=40), never=np.nan)
