@@ -40,7 +40,7 @@ def keep_latest(
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not in ``known``; both sides hold each key once.
 
-    Spark would push an anti join below the aggregation that dropped the copies, where a hot key
+    Spark may push an anti join below the aggregation that dropped the copies, where a hot key
     is still hot. An outer join stays above it.
     """
     marked = select(known, *keys, _known="true")

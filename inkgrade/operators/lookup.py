@@ -26,6 +26,11 @@ def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def table_bytes(table: DataFrame) -> int:
+    """An upper estimate of the table's size as a hash table, from a scan of it."""
+    return aggregate(table, n_bytes=TABLE_BYTES).first().n_bytes
+
+
 def checksum(*tables: DataFrame) -> str:
     """A short value that changes whenever the content of any of the tables does."""
     hashes = (select(table, part=str(n), row="xxhash64(*)") for n, table in enumerate(tables))
@@ -47,8 +52,7 @@ class Lookup:
     @classmethod
     def measured(cls, table: DataFrame, key: str, source: DataFrame | None = None) -> Lookup:
         """Measure ``table``, or a ``source`` that is no smaller and cheaper to scan."""
-        size = aggregate(table if source is None else source, n_bytes=TABLE_BYTES).first()
-        return cls(table, key, size.n_bytes)
+        return cls(table, key, table_bytes(table if source is None else source))
 
     @property
     def fits_broadcast(self) -> bool:
@@ -80,3 +84,14 @@ class Lookup:
             return select(rows, hash="xxhash64(_key)").freqItems(["hash"], 1 / count).first()[0]
         busiest = self.usage.toDF("key", "n").orderBy(F.desc("n"))
         return [row.hash for row in select(busiest, hash="xxhash64(key)").take(count)]
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Drop the rows of a large table that a small batch will not join, before any shuffle.
+
+    If the batch's keys are too many to broadcast, the table is returned whole.
+    """
+    keys = select(batch, key)
+    if table_bytes(keys) > broadcast_limit(keys):
+        return table
+    return table.join(keys.hint("broadcast"), key, "left_semi")

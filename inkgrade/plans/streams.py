@@ -12,7 +12,7 @@ from inkgrade.frames import select
 from inkgrade.models.scorer import Scorer
 from inkgrade.operators import metrics
 from inkgrade.operators.spelling import Dictionary
-from inkgrade.plans.inputs import default_settings, graded_essays, work_folder
+from inkgrade.plans.inputs import default_settings, graded_rows, work_folder
 from inkgrade.scoring import ScoringRun, load_encoder, load_extractor
 from inkgrade.sources import store
 from inkgrade.sources.schemas import SCORES, TABLES
@@ -70,8 +70,8 @@ def stream_daily_mcrmse(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each day's error of outside marks against the true scores; late marks revise their day."""
-    truth = graded_essays(spark, data_dir, *SCORES)
-    job = jobs.daily_errors(f"{work_folder(spark, work_dir)}/daily_errors", truth)
+    graded = graded_rows(spark, data_dir, *SCORES)
+    job = jobs.daily_errors(f"{work_folder(spark, work_dir)}/daily_errors", graded)
     sums = job.catch_up(_arrivals(spark, data_dir, "second_marks")).read("errors")
     return metrics.mcrmse(sums, "utc_day")
 

@@ -149,8 +149,8 @@ class ScoringRun:
     """Runs stages on demand. A stage first runs any earlier one whose result it lacks.
 
     Essays come from the paths in the settings, unless ``graded`` or ``new`` supplies them with
-    one row per ``text_id``. Every stage stores its result in one step, so one that fails leaves
-    the work folder as it was.
+    one row per ``text_id``. Every output is replaced in one step, so a stage that fails
+    never leaves one half written.
     """
 
     def __init__(

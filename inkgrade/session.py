@@ -17,7 +17,7 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Text is costly per byte, so even small shuffle outputs are worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The feature plan alone nearly fills the default cache of compiled classes.
+    # A run compiles the same wide plans for graded and for new essays.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,9 +11,10 @@ from inkgrade.functions.sql import Sql
 from inkgrade.models.dataset import feature_vector
 from inkgrade.models.scorer import Scorer
 from inkgrade.operators import metrics
-from inkgrade.operators.copies import SUBMISSION_ORDER, keep_latest
+from inkgrade.operators.copies import SUBMISSION_ORDER, drop_copies, keep_latest
 from inkgrade.operators.embeddings import Encoder
 from inkgrade.operators.features import FeatureExtractor
+from inkgrade.operators.lookup import narrowed
 from inkgrade.operators.spelling import Dictionary, word_totals
 from inkgrade.session import persisted
 from inkgrade.sources import essay_csv
@@ -72,11 +73,12 @@ def upload_intake(folder: str) -> Intake:
     return Intake(folder, "file_id", process)
 
 
-def daily_errors(folder: str, truth: DataFrame) -> Intake:
+def daily_errors(folder: str, graded: DataFrame) -> Intake:
     """Keeps each day's ``metrics.error_sums`` of incoming marks in the table ``errors``."""
 
     def process(marks: DataFrame, commit: Commit) -> None:
         dated = extend(marks, utc_day=_utc_day("marked_at"))
+        truth = drop_copies(narrowed(graded, marks, "text_id"))
         commit(errors=metrics.error_sums(dated, truth, "utc_day"))
 
     return Intake(folder, "mark_id", process, {"errors": summed_by("utc_day")})

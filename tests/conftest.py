@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from inkgrade.operators import reduce
 from inkgrade.operators.lookup import BROADCAST_LIMIT_KEY
 from inkgrade.session import build_session
 from tests import odd_rows
@@ -47,3 +48,12 @@ def nothing_fits_broadcast(spark):
     spark.conf.set(BROADCAST_LIMIT_KEY, "0")
     yield
     spark.conf.unset(BROADCAST_LIMIT_KEY)
+
+
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """Give every task many batches and blocks to merge, as a large table would."""
+    monkeypatch.setattr(reduce, "BLOCK_ROWS", 2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

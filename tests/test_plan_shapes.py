@@ -6,6 +6,7 @@ import pytest
 
 from inkgrade.operators import structure
 from inkgrade.operators.copies import drop_copies, per_distinct_essay, without_keys
+from inkgrade.operators.lookup import narrowed
 from inkgrade.plans import evaluation, profile, tags, text, vectors
 from inkgrade.plans.inputs import default_settings, graded_essays, graded_rows
 from inkgrade.scoring import load_extractor
@@ -44,10 +45,17 @@ def test_a_large_table_is_measured_before_it_is_shuffled(spark, tiny_dir, tmp_pa
 
 def test_copies_are_folded_before_they_are_joined(spark, tiny_dir, plan_of):
     known = spark.range(5).selectExpr("string(id) AS text_id")
-    plan = plan_of(without_keys(graded_essays(spark, tiny_dir, "full_text"), known, ["text_id"]))
+    essays = graded_essays(spark, tiny_dir, "full_text")
+    plan = plan_of(without_keys(essays, known.hint("merge"), ["text_id"]))
     assert plan.index("Join") < plan.index("partial_first")
 
 
+def test_a_small_batch_narrows_a_table_before_its_shuffle(spark, tiny_dir, plan_of):
+    batch = spark.range(5).selectExpr("string(id) AS text_id")
+    plan = plan_of(drop_copies(narrowed(graded_rows(spark, tiny_dir, *SCORES), batch, "text_id")))
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 @pytest.mark.parametrize("query", [profile.score_density, evaluation.mcrmse_by_rater])
 def test_queries_on_scores_do_not_read_the_texts(spark, tiny_dir, plan_of, query):
     assert "full_text" not in plan_of(query(spark, tiny_dir))

@@ -102,7 +102,8 @@ def test_list_files_survive_a_round_trip(spark, tmp_path):
 def test_hand_written_list_files_are_read_but_never_run(spark, tmp_path):
     good, code, pairs = (tmp_path / name for name in ("good.txt", "code.txt", "pairs.txt"))
     good.write_text(repr(["fit in (with)", "it's", "'both\"", "no\xa0break"]))
-    code.write_text("[open('/etc/hostname').read()]")
+    # A made-up file that would run code if it were evaluated.
+    code.write_text("[print('hello')]")
     pairs.write_text("[('MD', 'VB'),\n (',', 'PRP$')]")
     loaded = list_files.read_list_files(spark, {"verbs": str(good)}).collect()
     assert [row.phrase for row in loaded] == ["fit in (with)", "it's", "'both\"", "no\xa0break"]

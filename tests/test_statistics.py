@@ -41,7 +41,7 @@ def test_an_empty_table_is_profiled_column_by_column(spark):
     assert profile.collect() == [("a", 1, 0, 0, 0, None, None, None, None)]
 
 
-def test_correlations_measure_each_pair_on_the_rows_that_it_shares(spark):
+def test_correlations_measure_each_pair_on_the_rows_that_it_shares(spark, small_blocks):
     random = np.random.default_rng(4)
     rows = pd.DataFrame({"a": random.normal(size=40), "step": [0.1] * 20 + [0.7] * 20})
     rows = rows.assign(far=1e9 + rows.a + random.normal(size=40), never=np.nan)

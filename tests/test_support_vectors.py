@@ -73,7 +73,9 @@ def test_linear_and_kernel_models_reach_the_exact_minimum(spark, awkward):
         np.testing.assert_allclose(found[score][split.ids], intercept + x @ weights, atol=0.02)
 
 
-def test_grid_search_matches_exact_cross_validation_and_refits_the_best(spark, awkward):
+def test_grid_search_matches_exact_cross_validation_and_refits_the_best(
+    spark, awkward, small_blocks
+):
     training = replace(
         specs.FEATURE_TRAINING,
         models={"cohesion": ElasticNet(1.0, 0.0), "syntax": Svr(1.0, 0.1)},

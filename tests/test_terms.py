@@ -62,7 +62,7 @@ def test_ridge_by_joins_matches_the_dense_solution(spark, nothing_fits_broadcast
     np.testing.assert_allclose([row[1:] for row in predicted], intercepts + x @ weights, atol=5e-3)
 
 
-def test_tfidf_ridge_matches_the_dense_solution(spark, small_dir):
+def test_tfidf_ridge_matches_the_dense_solution(spark, small_dir, small_blocks):
     split = Split.of(pd.read_parquet(f"{small_dir}/graded_essays.parquet"), (), seed=100)
     found = all_terms(small_dir, 2, 4)
     df = found[found.text_id.isin(split.ids)].drop_duplicates().gram.value_counts()
@@ -81,7 +81,7 @@ def test_tfidf_ridge_matches_the_dense_solution(spark, small_dir):
 
 
 @pytest.mark.parametrize(("k", "error"), [(200, 1e-4), (15, 0.02)])
-def test_frequent_terms_stay_within_their_error(spark, odd_dir, k, error):
+def test_frequent_terms_stay_within_their_error(spark, odd_dir, small_blocks, k, error):
     if k == profile.TOP_TERMS:
         result = profile.frequent_terms_approx(spark, odd_dir).toPandas()
     else:
