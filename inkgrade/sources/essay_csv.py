@@ -2,7 +2,8 @@
 
 Spark's CSV reader neither numbers records nor says why one is malformed, and it cannot read
 files held in a column. So uploads are cut into records and fields by two regular expressions,
-which never backtrack and need no shuffle.
+which never backtrack. In between, the records are spread over the tasks, so that a huge upload
+is not parsed and written by one of them alone.
 """
 
 from __future__ import annotations
@@ -63,8 +64,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
     ``graded`` tells whether the record's file has score columns.
     """
-    records = extend(_split_records(uploads), raw=_raw_fields("record"))
-    records = extend(records, fields=_unquoted("raw"))
+    records = _split_records(uploads).repartition("file_id", "record_no")
+    records = extend(extend(records, raw=_raw_fields("record")), fields=_unquoted("raw"))
     bad_score = f"exists(slice(fields, 3, {len(SCORES)}), f -> NOT {text.has_match('f', _SCORE)})"
     reason = f"""CASE
         WHEN width IS NULL THEN 'unknown header'

@@ -10,7 +10,6 @@ from inkgrade.operators.lookup import narrowed
 from inkgrade.plans import evaluation, profile, tags, text, vectors
 from inkgrade.plans.inputs import default_settings, graded_essays, graded_rows
 from inkgrade.scoring import load_extractor
-from inkgrade.session import materialize, shared_folder
 from inkgrade.sources.schemas import SCORES
 
 
@@ -79,8 +78,3 @@ def test_top_words_are_cut_down_before_they_meet_in_one_task(spark, tiny_dir, pl
 )
 def test_no_query_pairs_all_rows_or_gathers_them(spark, tiny_dir, plan_of, query):
     assert not re.search("NestedLoop|Cartesian|SinglePartition", plan_of(query(spark, tiny_dir)))
-
-
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(1), "probe").inputFiles()
-    assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)

@@ -1,6 +1,7 @@
 """The scoring jobs end to end, their stages and their settings."""
 
 import shutil
+import tomllib
 from dataclasses import replace
 from pathlib import Path
 
@@ -17,12 +18,12 @@ from inkgrade.operators.scaling import StandardScaler
 from inkgrade.plans import fits, jobs, jobs_sql, streams
 from inkgrade.plans.inputs_sql import LATEST_SUBMISSIONS, over
 from inkgrade.scoring import ScoringRun, load_extractor
-from inkgrade.settings import Inputs, Settings, Stages
+from inkgrade.settings import Encoding, Inputs, Settings, Stages
 from inkgrade.sources import store
 from inkgrade.sources.schemas import SCORES
 from inkgrade.sources.tables import MissingInput
 from tests.brute_force import Split, assert_elastic_net_optimal, ridge, rmse, svr_predictions
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 
 def by_id(rows: pd.DataFrame) -> pd.DataFrame:
@@ -211,6 +212,17 @@ def test_list_files_alone_need_no_table_of_lists(spark, odd_dir, tmp_path):
     assert inline["two_word"] == ["as well"] and "themselves" in inline["stopword"]
 
 
+def test_the_example_settings_are_the_defaults():
+    example = tomllib.loads((Path(__file__).parents[1] / "settings.example.toml").read_text())
+    assert Settings("data", "work").merged(example) == Settings("data", "work")
+
+
+def test_sharded_encoding_builds_the_same_table(spark, odd_dir, tmp_path):
+    built = jobs.embedding_table_build(spark, odd_dir, str(tmp_path), Encoding(shards=2))
+    assert_same_rows(built.toArrow(), run_sql(jobs_sql.EMBEDDING_TABLE_BUILD, odd_dir))
+    assert len(store.committed(spark, f"{tmp_path}/embeddings/cache")) == 2
+
+
 def test_overrides_reach_nested_settings():
     overrides = ["stages.load=True", "features.models.syntax.c=2", "embeddings.svr_grid.c=[1, 2]"]
     settings = Settings("data", "work").overridden(overrides)
