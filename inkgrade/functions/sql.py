@@ -43,7 +43,7 @@ def struct(names: Iterable[str]) -> Sql:
     return f"struct({', '.join(map(column, names))})"
 
 
-def is_in(value: Sql, options: Iterable[str]) -> Sql:
+def is_in(value: Sql, options: Iterable[str | int]) -> Sql:
     """Membership among constants, which Spark turns into a hash-set probe."""
     listed = ", ".join(map(literal, options))
     return f"({value} IN ({listed}))" if listed else "false"

@@ -51,7 +51,7 @@ class KernelBasis:
         return (self.prepare(x) @ self.landmarks.T) ** self.degree @ self.whitening
 
     def tempered_c(self, c: float, moments: Moments, target: int) -> float:
-        """The C at which a model in this basis behaves most like the exact one does at ``c``.
+        """A C at which a model in this basis behaves roughly as the exact one does at ``c``.
 
         What the basis misses of the kernel is mostly each essay's likeness to itself alone. The
         exact model soaks up an essay's residual there, which limits how hard the essay pulls on

@@ -3,7 +3,7 @@
 The objective is ``sum(w^2)/2 + C * sum(max(0, |r| - epsilon))`` with a free intercept. Its two
 kinks are smoothed, less and less as the fit proceeds, and a primal-dual Newton method (Chan,
 Golub and Mulet, 1999) minimises it. One pass over the essays yields the gradient and curvature
-of every model being fitted, so a whole parameter grid takes as few passes as a single model.
+of every model being fitted, so a parameter grid takes no more passes than its slowest model.
 The duality gap tells when a model is done.
 """
 

@@ -105,7 +105,9 @@ def feature_grid_search(
     return run.train().trial_table(spark).drop("degree", "gamma", "kernel")
 
 
-def _saved_and_loaded(spark: SparkSession, data_dir: str, work_dir: str | None, handler: str):
+def _saved_and_loaded(
+    spark: SparkSession, data_dir: str, work_dir: str | None, handler: str
+) -> DataFrame:
     settings = default_settings(spark, data_dir, work_dir, handler)
     training_run, later_run = ScoringRun(spark, settings), ScoringRun(spark, settings)
     training_run.save()

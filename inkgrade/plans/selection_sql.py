@@ -12,7 +12,11 @@ F_SCORE_RANKING = f"""
             JOIN {cells("training", SCORES)} y USING (text_id)
         GROUP BY ALL),
     ranked AS (
-        SELECT score, feature, if(n < 3, 0, r2 / (1 - r2) * (n - 2)) AS f_score,
-            row_number() OVER (PARTITION BY score ORDER BY f_score DESC, feature)::INT AS rank_no
+        SELECT score, feature,
+            CASE WHEN n < 3 THEN 0 WHEN 1 - r2 <= 1e-14 THEN 'inf'::DOUBLE
+                ELSE r2 / (1 - r2) * (n - 2) END AS f_score,
+            row_number() OVER (
+                PARTITION BY score ORDER BY printf('%.12g', f_score)::DOUBLE DESC, feature
+            )::INT AS rank_no
         FROM explained)
     SELECT *, min(rank_no) OVER (PARTITION BY feature) <= 10 AS in_union FROM ranked"""
