@@ -119,12 +119,13 @@ class Selector:
         return importance, above_threshold(importance, self.features, threshold)
 
     def _squared_correlations(self) -> np.ndarray:
-        """A row per score and a column per feature; 0 where either is constant."""
+        """A row per score and a column per feature; 0 for constants and for rounding noise."""
         train = self.moments.train
         squares = train.scatter.diagonal()
         bound = np.outer(squares[train.width :], squares[: train.width])
         cross = train.scatter[train.width :, : train.width]
-        return np.divide(cross**2, bound, out=np.zeros_like(bound), where=bound > 0)
+        explained = np.divide(cross**2, bound, out=np.zeros_like(bound), where=bound > 0)
+        return np.where(explained > 1e-24, explained, 0)
 
     def f_scores(self) -> np.ndarray:
         """The univariate F-scores, a row per score; infinite for a perfect correlation."""

@@ -13,7 +13,7 @@ F_SCORE_RANKING = f"""
         GROUP BY ALL),
     ranked AS (
         SELECT score, feature,
-            CASE WHEN n < 3 THEN 0 WHEN 1 - r2 <= 1e-14 THEN 'inf'::DOUBLE
+            CASE WHEN n < 3 OR r2 <= 1e-24 THEN 0 WHEN 1 - r2 <= 1e-14 THEN 'inf'::DOUBLE
                 ELSE r2 / (1 - r2) * (n - 2) END AS f_score,
             row_number() OVER (
                 PARTITION BY score ORDER BY printf('%.12g', f_score)::DOUBLE DESC, feature
