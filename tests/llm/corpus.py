@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +41,8 @@ def prose(seed: int, n_words: int, syllables: str = "ka to mi ren sul ba ne or")
 def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    arrow = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(arrow, fields).coalesce(2)
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:
@@ -58,3 +61,35 @@ def odd_rows(long_words: int = 6000) -> list[tuple[int | None, str | None]]:
     long_text = " ".join(prose(1, long_words))
     rows = list(enumerate([*ODD_TEXTS, long_text]))
     return [*rows, rows[4], rows[-1], (5, "another text"), (None, "no id"), (None, long_text)]
+
+
+def tuples(rows: pa.Table) -> Counter:
+    return Counter(zip(*(column.to_pylist() for column in rows.columns)))
+
+
+def run_sql(sql: str, docs: DataFrame) -> Counter:
+    """The rows that DuckDB gives with ``docs`` as the table ``documents``."""
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.toArrow())
+        return Counter(connection.execute(sql).fetchall())
+
+
+def plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def runs_python(rows: DataFrame) -> bool:
+    return any(word in plan(rows) for word in ("Python", "Pandas", "Arrow"))
+
+
+def components(nodes, links) -> dict[int, int]:
+    """The least node that each one can reach."""
+    parent = {node: node for node in nodes}
+
+    def root(node):
+        return node if parent[node] == node else root(parent[node])
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        parent[high] = low
+    return {node: root(node) for node in parent}
