@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import select
-from inkgrade.llm import packing, tables
+from inkgrade.llm import packing, pii, quality_rules, tables, web_pages
 from inkgrade.llm.bpe import ByteBpe
+from inkgrade.llm.embedding_dedup import link_vectors
+from inkgrade.llm.language_id import identify_languages
+from inkgrade.llm.language_model import TextModel
+from inkgrade.llm.order_minhash import duplicate_classes
+from inkgrade.llm.perplexity_filter import filter_by_perplexity
+from inkgrade.llm.pii_labelers import CERTAIN
 from inkgrade.llm.token_files import write_token_files
 from inkgrade.llm.tokenizing import ID, tokenize, tokenizer_file
 from inkgrade.session import fresh_folder
@@ -30,6 +36,47 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and its group of near duplicates."""
+    return link_vectors(tables.load(spark, data_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of the certain spans."""
+    docs = tables.texts(tables.load(spark, data_dir, "documents"))
+    certain = "filter(spans, span -> NOT span.added)"
+    counts = {
+        f"n_{finder.kind}": f"bigint(size(filter({certain}, span -> span.kind = '{finder.kind}')))"
+        for finder in CERTAIN
+    }
+    return select(
+        pii.find_spans(docs, pii.SpanClassifier.fit(docs)),
+        "doc_id",
+        **counts,
+        base_sha256=f"sha2({pii.listed(certain)}, 256)",
+        spans=pii.listed("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics, its likeness to trusted documents, and the verdict."""
+    docs = tables.texts(tables.load(spark, data_dir, "documents"))
+    trusted = tables.trusted(docs, tables.load(spark, data_dir, "labels"))
+    model = quality_rules.LikelihoodRatio.fit(docs, trusted)
+    return quality_rules.apply_rules(docs, model).drop("text")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of texts with a word-level edit similarity of 0.8 or more."""
+    return duplicate_classes(tables.load(spark, data_dir, "documents"))
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, judged within its language."""
+    docs = tables.load(spark, data_dir, "documents")
+    return filter_by_perplexity(docs, tables.trusted(docs, tables.load(spark, data_dir, "labels")))
+
+
 def bit_packed_tokens(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write all documents as bit-packed token files, and checksum what is read back."""
     files = write_token_files(
@@ -48,3 +95,18 @@ def sum_of_squares_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.cut_pieces(tokens, SEQUENCE_LENGTH)
     pieces = select(pieces, "doc_id", "piece", "start", "length", ids_crc32="crc32(ids)")
     return packing.pack_pieces(pieces, SEQUENCE_LENGTH)
+
+
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page (by ``page_id``) and of every document (by ``doc_id``).
+
+    The documents' labels train the text model. Pages bring their markup and address as evidence,
+    and a document's source stands for its host.
+    """
+    docs, pages = (tables.load(spark, data_dir, name) for name in ("documents", "pages"))
+    evidence = select(docs, "doc_id", "text", host="source").unionByName(
+        select(pages, "page_id", text=web_pages.TEXT, host=web_pages.HOST, declared=web_pages.DECLARED),
+        allowMissingColumns=True,
+    )
+    judged = identify_languages(evidence, TextModel.fit(docs), host="host", declared="declared")
+    return judged.drop("text")
