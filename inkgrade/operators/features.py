@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import select
 from inkgrade.functions.tags import FEATURE_TAG_PAIRS, TagPair, pair_column
-from inkgrade.operators.language import PretrainedAnalyser
 from inkgrade.operators.lookup import checksum
 from inkgrade.operators.phrases import PhraseLists
 from inkgrade.operators.spelling import Dictionary
@@ -52,17 +51,12 @@ def feature_names(tag_pairs: tuple[TagPair, ...] = FEATURE_TAG_PAIRS) -> tuple[s
 
 @dataclass(frozen=True)
 class FeatureExtractor:
-    """Turns essays into features with one fixed set of word lists.
-
-    With ``pretrained`` tools, those take the place of the dictionary, the tagger and the
-    sentence rule.
-    """
+    """Turns essays into features with one fixed set of word lists."""
 
     phrases: PhraseLists
-    dictionary: Dictionary | None = None
-    tagger: Tagger | None = None
+    dictionary: Dictionary
+    tagger: Tagger
     tag_pairs: tuple[TagPair, ...] = FEATURE_TAG_PAIRS
-    pretrained: PretrainedAnalyser | None = None
 
     @classmethod
     def of(
@@ -86,12 +80,9 @@ class FeatureExtractor:
 
     @cached_property
     def version(self) -> str:
-        """Changes with the word lists, tag pairs or tools, which makes stored features stale."""
-        if self.pretrained:
-            basis = checksum(self.phrases.entries), self.pretrained.load_tools.__qualname__
-        else:
-            tables = self.phrases.entries, self.dictionary.known.table, self.tagger.lexicon.table
-            basis = checksum(*tables)
+        """Changes with the word lists or tag pairs, which makes stored features stale."""
+        tables = self.phrases.entries, self.dictionary.known.table, self.tagger.lexicon.table
+        basis = checksum(*tables)
         return hashlib.sha256(repr((basis, self.names)).encode()).hexdigest()[:16]
 
     def extract(self, essays: DataFrame, key: str = "text_id") -> DataFrame:
@@ -101,13 +92,10 @@ class FeatureExtractor:
         fold them again within the task. If the essays come out of a shuffle on ``key``, as they
         do once copies are dropped, all three parts and their joins run in one stage.
         """
-        if self.pretrained:
-            parts = [self.pretrained.features(essays, self.tag_pairs, key)]
-        else:
-            parts = [
-                self.dictionary.mistake_rates(essays, key),
-                self.tagger.features(essays, self.tag_pairs, key),
-            ]
+        parts = [
+            self.dictionary.mistake_rates(essays, key),
+            self.tagger.features(essays, self.tag_pairs, key),
+        ]
         supplied = {name for part in parts for name in part.columns}
         projected = [name for name in self.names if name not in supplied]
         rows = self.phrases.measure(essays, projected, *essays.columns, key=key)

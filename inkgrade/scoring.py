@@ -20,8 +20,7 @@ from inkgrade.operators.caches import EmbeddingCache
 from inkgrade.operators.copies import SUBMISSION_ORDER, drop_copies, keep_latest
 from inkgrade.operators.embeddings import Encoder, VocabularyEncoder
 from inkgrade.operators.features import FeatureExtractor
-from inkgrade.operators.language import PretrainedAnalyser
-from inkgrade.operators.phrases import LIST_NAMES, PhraseLists
+from inkgrade.operators.phrases import LIST_NAMES
 from inkgrade.operators.transformer import TransformerEncoder
 from inkgrade.session import side_by_side
 from inkgrade.settings import Settings
@@ -59,9 +58,6 @@ def load_extractor(spark: SparkSession, settings: Settings) -> FeatureExtractor:
     pairs_file = settings.inputs.tag_pairs
     pairs = list_files.read_tag_pairs(spark, pairs_file) if pairs_file else FEATURE_TAG_PAIRS
     phrase_lists = _phrase_lists(spark, settings)
-    if settings.pretrained_language:
-        phrases = PhraseLists.of(phrase_lists)
-        return FeatureExtractor(phrases, tag_pairs=pairs, pretrained=PretrainedAnalyser())
     read = partial(_word_table, spark, settings)
     words, tags = side_by_side(spark, read, ("spelling_words", "tag_lexicon"))
     return FeatureExtractor.of(phrase_lists, words, tags, pairs)

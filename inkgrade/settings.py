@@ -79,7 +79,6 @@ class Settings:
     data_dir: str
     work_dir: str
     handler: str = "features"
-    pretrained_language: bool = False
     stages: Stages = field(default_factory=Stages)
     inputs: Inputs = field(default_factory=Inputs)
     encoding: Encoding = field(default_factory=Encoding)

@@ -8,7 +8,6 @@ from inkgrade.frames import select
 from inkgrade.functions.sql import literal
 from inkgrade.operators import structure
 from inkgrade.operators.features import FeatureExtractor
-from inkgrade.operators.language import LanguageTools, PretrainedAnalyser
 from inkgrade.operators.phrases import PhraseLists
 from inkgrade.operators.spelling import Dictionary
 from inkgrade.operators.tagging import Tagger
@@ -131,21 +130,3 @@ def test_large_lexicons_give_the_same_rows_through_a_salted_join(
     result.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert_same_rows(result.toArrow(), run_sql(sql, odd_dir))
-
-
-def test_pretrained_tools_replace_the_sentence_tag_and_spelling_rules(spark):
-    def toy_tools() -> LanguageTools:
-        known = {"we": "PRP", "can": "MD", "swim": "VB"}
-        return LanguageTools(
-            split_sentences=lambda essay: [part for part in essay.split("; ") if part],
-            tag_sentence=lambda sentence: [known.get(w.lower(), "NN") for w in sentence.split()],
-            is_spelt_right=lambda word: word in {"We", "the", *known},
-        )
-
-    extractor = FeatureExtractor(phrase_lists(spark), pretrained=PretrainedAnalyser(toy_tools))
-    essays = essays_of(spark, ["We can swim; the lak cAn", None])
-    full, empty = sorted(extractor.extract(essays).collect())
-    assert (full.sentence_count, full.capitalized_mistakes, full.number_of_tags) == (2, 0.5, 4)
-    assert (full.pos_md_vb, full.modal_count, full.articles_count) == (1 / 4, 2 / 6, 1 / 2)
-    assert (full.spelling_mistakes_percent, full.word_count_no_stopwords) == (2 / 6, 5)
-    assert (empty.sentence_count, empty.number_of_tags, empty.nouns_count) == (0, 0, None)
