@@ -14,7 +14,8 @@ from inkgrade.scoring import ScoringRun
 from inkgrade.session import build_session
 from inkgrade.settings import Settings
 from inkgrade.sources import store
-from inkgrade.sources.tables import MissingInput
+from inkgrade.sources.tables import MissingInput, require
+from inkgrade.study import study_file
 
 log = logging.getLogger("inkgrade")
 
@@ -31,8 +32,14 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--config", type=Path, help="TOML file of settings, read before overrides")
     query = commands.add_parser("query", help="run a ready-made query and store its result")
     query.add_argument("name", choices=catalog.QUERIES, metavar="name")
+    study = commands.add_parser("study", help="compare selection methods on your own features")
+    study.add_argument("table", help="Parquet table or .csv with text_id, scores and features")
+    study.add_argument("--features", nargs="+", required=True, help="the columns to choose among")
+    outdated = commands.add_parser("outdated", help="list stored folders that are safe to expire")
+    outdated.add_argument("--keep", type=int, default=2, help="versions to keep of each output")
     for command in (score, query):
         command.add_argument("data_dir", help="folder of the input tables")
+    for command in (score, query, study, outdated):
         command.add_argument("work_dir", help="folder for everything that is stored")
         command.add_argument("--master", help="Spark master, if spark-submit does not set one")
         command.add_argument("--log-file", type=Path, help="also log here, with tracebacks")
@@ -52,16 +59,26 @@ def _settings(arguments: argparse.Namespace, overrides: Sequence[str]) -> Settin
     return Settings(arguments.data_dir, arguments.work_dir).merged(changes).overridden(overrides)
 
 
-def _run_query(arguments: argparse.Namespace) -> bool:
+def _run_query(arguments: argparse.Namespace) -> None:
     spark, path = build_session(arguments.master), f"{arguments.work_dir}/results/{arguments.name}"
-    try:
-        result = catalog.run(arguments.name, spark, arguments.data_dir, arguments.work_dir)
-    except MissingInput as error:
-        log.error("%s", error)
-        return False
+    result = catalog.run(arguments.name, spark, arguments.data_dir, arguments.work_dir)
     store.publish(result, path).show()
     log.info("wrote %s", store.latest(spark, path))
-    return True
+
+
+def _run_study(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    study_file(spark, arguments.table, arguments.features, arguments.work_dir).comparison.show()
+
+
+def _list_outdated(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    require(spark, arguments.work_dir)
+    for folder in store.outdated(spark, arguments.work_dir, arguments.keep):
+        print(folder)
+
+
+_COMMANDS = {"query": _run_query, "study": _run_study, "outdated": _list_outdated}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -75,8 +92,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     _start_logging(arguments.log_file)
-    if arguments.command == "query":
-        return 0 if _run_query(arguments) else 1
+    if arguments.command in _COMMANDS:
+        try:
+            _COMMANDS[arguments.command](arguments)
+        except MissingInput as error:
+            log.error("%s", error)
+            return 1
+        return 0
     try:
         settings = _settings(arguments, overrides)
     except (OSError, ValueError) as error:

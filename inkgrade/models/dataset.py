@@ -116,11 +116,13 @@ class Dataset:
         rows = self.rows.drop("text_id")
         return reduce_blocks(rows, lambda batch: summarise(Block.of(batch)), 8 * n_doubles, **how)
 
-    def moments(self, basis: Basis = unchanged) -> SplitMoments:
-        """The moments of both sides and all folds."""
-        return self.moments_in({"only": basis})["only"]
+    def moments(self, basis: Basis = unchanged, for_fitting: bool = True) -> SplitMoments:
+        """The moments of both sides and all folds. Only a fit needs there to be any essays."""
+        return self.moments_in({"only": basis}, for_fitting)["only"]
 
-    def moments_in(self, bases: dict[Hashable, Basis]) -> dict[Hashable, SplitMoments]:
+    def moments_in(
+        self, bases: dict[Hashable, Basis], for_fitting: bool = True
+    ) -> dict[Hashable, SplitMoments]:
         """The moments of both sides and all folds in each basis, from one pass."""
 
         def summarise(block: Block) -> Summaries:
@@ -136,12 +138,13 @@ class Dataset:
         def merge(left: dict, right: dict) -> dict:
             return vars(Moments(**left) + Moments(**right))
 
-        widths = (basis(np.zeros((1, len(self.features)))).shape[1] for basis in bases.values())
-        size = (2 + self.n_folds) * sum((width + len(self.targets) + 2) ** 2 for width in widths)
-        found = {name: {} for name in bases}
+        no_x, no_y = np.empty((0, len(self.features))), np.empty((0, len(self.targets)))
+        empty = {name: Moments.of(basis(no_x), no_y) for name, basis in bases.items()}
+        size = (2 + self.n_folds) * sum((len(moments.mean) + 2) ** 2 for moments in empty.values())
+        found = {name: {"train": moments, "held_out": moments} for name, moments in empty.items()}
         for (name, group), fields in self.reduce(summarise, size, merge=merge).items():
             found[name][group] = Moments(**fields)
-        if not all(groups and groups["train"].n for groups in found.values()):
+        if for_fitting and not all(groups["train"].n for groups in found.values()):
             raise NoTrainingEssays
         for name, groups in found.items():
             sides = groups.pop("train"), groups.pop("held_out")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,24 +16,27 @@ from pyspark.sql import functions as F
 from inkgrade.frames import aggregate, select
 from inkgrade.functions.sql import array
 from inkgrade.models.dataset import Dataset, NoTrainingEssays
-from inkgrade.session import full_width, persisted, side_by_side
+from inkgrade.session import persisted, side_by_side
 
-# Every task builds a histogram for every tree node, which only pays off with enough rows.
-_MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each level of depth costs a pass over the essays and doubles the histograms shuffled."""
+    """The same at every corpus size. A level of depth costs a pass and doubles the histograms."""
 
     n_trees: int = 100
-    max_depth: int | None = None
-    max_bins: int = 16
+    max_depth: int = 5
+    max_bins: int = 32
     seed: int = 0
 
-    def depth_for(self, n_train: int) -> int:
-        """Unless it is set: 4 for thousands of essays, and one more for every tenfold, up to 10."""
-        return self.max_depth or min(max(len(str(n_train)), 4), 10)
+
+def task_count(n_rows: int) -> int:
+    """Follows the rows alone, so every cluster draws the same bootstrap samples.
+
+    Each task sends a histogram for every tree node, so tasks grow in size as well as in number.
+    """
+    return math.ceil(max(math.sqrt(n_rows / 2000), n_rows / _MAX_ROWS_PER_TASK))
 
 
 def _assembled(rows: DataFrame, columns: Sequence[int]) -> DataFrame:
@@ -54,36 +58,9 @@ class Forests:
         columns: Sequence[int] | None = None,
         settings: ForestSettings | None = None,
     ) -> Forests:
-        """Grow the forests side by side, on bootstrap samples, trying every column at every split.
-
-        The rows are put in a fixed order first, so a retried task draws the same sample.
-        """
-        settings = settings or ForestSettings()
-        columns = tuple(range(len(data.features)) if columns is None else columns)
-        training = data.rows.where("NOT held_out")
-        n_train = training.count()
-        if not n_train:
-            raise NoTrainingEssays
-        tasks = min(full_width(data.spark), math.ceil(n_train / _MIN_ROWS_PER_TASK))
-        ordered = training.repartition(tasks, "text_id").sortWithinPartitions("text_id")
-
-        forests = [
-            RandomForestRegressor(
-                featuresCol="inputs",
-                labelCol=f"actual_{score}",
-                predictionCol=score,
-                numTrees=settings.n_trees,
-                maxDepth=settings.depth_for(n_train),
-                maxBins=settings.max_bins,
-                featureSubsetStrategy="all",
-                seed=settings.seed + i,
-            )
-            for i, score in enumerate(data.targets)
-        ]
-        labels = {f"actual_{score}": f"y[{i}]" for i, score in enumerate(data.targets)}
-        with persisted(select(_assembled(ordered, columns), "inputs", **labels)) as rows:
-            models = side_by_side(data.spark, lambda forest: forest.fit(rows), forests)
-        return cls(data, columns, dict(zip(data.targets, models, strict=True)))
+        """Grow one set of forests. For several subsets of the columns, use ``forest_grower``."""
+        with forest_grower(data, settings) as grow:
+            return grow(columns)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a prediction column per score to rows with the input vector ``x``."""
@@ -113,3 +90,43 @@ class Forests:
         for score, model in self.models.items():
             shares[list(self.columns)] += removed[score] * model.featureImportances.toArray()
         return shares / (shares.sum() or 1)
+
+
+@contextmanager
+def forest_grower(
+    data: Dataset, settings: ForestSettings | None = None
+) -> Iterator[Callable[[Sequence[int] | None], Forests]]:
+    """Prepare the training rows once, and yield a function that grows forests on some columns.
+
+    Trees see bootstrap samples and try every column at every split. The rows are put in a fixed
+    order, so a retried task draws the same sample.
+    """
+    settings = settings or ForestSettings()
+    training = data.rows.where("NOT held_out")
+    n_train = training.count()
+    if not n_train:
+        raise NoTrainingEssays
+    ordered = training.repartition(task_count(n_train), "text_id").sortWithinPartitions("text_id")
+    labels = {f"actual_{score}": f"y[{i}]" for i, score in enumerate(data.targets)}
+
+    def grow(columns: Sequence[int] | None) -> Forests:
+        columns = tuple(range(len(data.features)) if columns is None else columns)
+        inputs = _assembled(rows, columns)
+        forests = [
+            RandomForestRegressor(
+                featuresCol="inputs",
+                labelCol=f"actual_{score}",
+                predictionCol=score,
+                numTrees=settings.n_trees,
+                maxDepth=settings.max_depth,
+                maxBins=settings.max_bins,
+                featureSubsetStrategy="all",
+                seed=settings.seed + i,
+            )
+            for i, score in enumerate(data.targets)
+        ]
+        models = side_by_side(data.spark, lambda forest: forest.fit(inputs), forests)
+        return Forests(data, columns, dict(zip(data.targets, models, strict=True)))
+
+    with persisted(select(ordered, "x", **labels)) as rows:
+        yield grow

@@ -35,16 +35,11 @@ class KernelBasis:
     whitening: np.ndarray
 
     @classmethod
-    def of(cls, inputs: np.ndarray, degree: int, prepare: Basis, rank: int) -> KernelBasis:
-        """The ``rank`` strongest directions of the kernel among the landmarks' ``inputs``.
-
-        If that would keep a third of them anyway, all are kept: with so few essays the saving is
-        small and the distortion is not.
-        """
-        rank = len(inputs) if len(inputs) <= 3 * rank else rank
+    def of(cls, inputs: np.ndarray, degree: int, prepare: Basis) -> KernelBasis:
+        """Every direction of the kernel among the landmarks' ``inputs``."""
         landmarks = prepare(inputs)
         values, vectors = np.linalg.eigh((landmarks @ landmarks.T) ** degree)
-        kept = np.flatnonzero(values > 1e-10 * values.max())[-rank:]
+        kept = np.flatnonzero(values > 1e-10 * values.max())
         return cls(prepare, landmarks, degree, vectors[:, kept] / np.sqrt(values[kept]))
 
     def __call__(self, x: np.ndarray) -> np.ndarray:

@@ -52,7 +52,7 @@ def usable_inputs(moments: Moments, columns: Sequence[int] | None = None) -> np.
     return columns[moments.varies[columns]]
 
 
-def _smallest_solution(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+def smallest_solution(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Solve a positive semi-definite system, taking the shortest solution if there are many.
 
     Rank is judged at unit diagonal, so that columns of very different scale are all kept.
@@ -73,7 +73,7 @@ def least_squares(
     used = usable_inputs(moments, columns)
     weights = np.zeros((moments.width, moments.n_targets))
     gram = moments.scatter[np.ix_(used, used)] + penalty * np.eye(len(used))
-    weights[used] = _smallest_solution(gram, moments.scatter[used, moments.width :])
+    weights[used] = smallest_solution(gram, moments.scatter[used, moments.width :])
     return [LinearFit.through_means(moments, t, w) for t, w in enumerate(weights.T)]
 
 

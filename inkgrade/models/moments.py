@@ -45,6 +45,10 @@ class Moments:
     def n_targets(self) -> int:
         return len(self.mean) - self.width
 
+    @property
+    def input_scatter(self) -> np.ndarray:
+        return self.scatter[: self.width, : self.width]
+
     @property
     def varies(self) -> np.ndarray:
         return self.scatter.diagonal() > 0

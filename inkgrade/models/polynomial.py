@@ -17,7 +17,8 @@ from inkgrade.operators.reduce import Summaries
 from inkgrade.session import persisted
 
 MAX_DEGREE = 3
-CUBIC_PASSES = 10
+# The cubic fit ends once so many steps together lower the training MCRMSE by less than this.
+CUBIC_STEPS, CUBIC_TOLERANCE = 5, 0.002
 
 
 def _check(degree: int) -> None:
@@ -93,7 +94,7 @@ class _Expansion:
 
 
 def _cubic_squares(
-    data: Dataset, expansion: _Expansion, quadratic: list[LinearFit], passes: int
+    data: Dataset, expansion: _Expansion, quadratic: list[LinearFit], tolerance: float
 ) -> dict[bool, np.ndarray]:
     """Improve the quadratic fits with cubic terms; returns squared errors by ``held_out``."""
     start = np.zeros((expansion.triples.sum(), len(quadratic)))
@@ -103,6 +104,8 @@ def _cubic_squares(
     def normal_equations(block: Block) -> Summaries:
         factors, pairs = expansion.factors_and_pairs(block.x[~block.held_out])
         residual = block.y[~block.held_out] - expansion.predict(factors, pairs, start)
+        yield "n", len(residual)
+        yield "squares", (residual**2).sum(axis=0)
         yield "right", expansion.correlate(factors, pairs, residual)
         yield "diagonal", expansion.correlate(factors**2, pairs**2, np.ones((len(pairs), 1)))[:, 0]
 
@@ -114,7 +117,11 @@ def _cubic_squares(
         return data.reduce(image, start.size)["image"]
 
     system = data.reduce(normal_equations, 2 * start.size)
-    change, _ = conjugate_gradients(multiply, system["right"], system["diagonal"], 1e-6, passes)
+    errors = []
+    for change, _, removed in conjugate_gradients(multiply, system["right"], system["diagonal"]):
+        errors.append(np.sqrt(np.maximum(system["squares"] - removed, 0) / system["n"]).mean())
+        if len(errors) > CUBIC_STEPS and not errors[-1 - CUBIC_STEPS] - errors[-1] > tolerance:
+            break
 
     def squares(block: Block) -> Summaries:
         predicted = expansion.predict(*expansion.factors_and_pairs(block.x), start + change)
@@ -134,12 +141,12 @@ class DegreeResult:
 
 
 def degree_sweep(
-    data: Dataset, max_degree: int = MAX_DEGREE, cubic_passes: int = CUBIC_PASSES
+    data: Dataset, max_degree: int = MAX_DEGREE, tolerance: float = CUBIC_TOLERANCE
 ) -> list[DegreeResult]:
     """Training and held-out error of polynomial regression for each degree.
 
-    Up to degree two the fit is exact. Degree three starts from that fit and takes
-    ``cubic_passes`` steps of conjugate gradients, each of which lowers the training error.
+    Up to degree two the fit is exact. Degree three starts from that fit and takes steps of
+    conjugate gradients until ``CUBIC_STEPS`` of them gain no more than ``tolerance``.
     """
     _check(max_degree)
 
@@ -151,7 +158,7 @@ def degree_sweep(
         expanded = data.moments(expansion.quadratic)
         fits = least_squares(expanded.train)
         yield mcrmse(fits, expanded.train), mcrmse(fits, expanded.held_out)
-        squares = _cubic_squares(data, expansion, fits, cubic_passes)
+        squares = _cubic_squares(data, expansion, fits, tolerance)
         sides = ((False, raw.train.n), (True, raw.held_out.n or math.nan))
         yield tuple(float(np.sqrt(squares[side] / n).mean()) for side, n in sides)
 

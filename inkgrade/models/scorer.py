@@ -19,7 +19,12 @@ from inkgrade.sources import store
 from inkgrade.sources.tables import MissingInput
 
 _SAVED_MODEL = """score string, intercept double, weights array<double>, degree int,
-    landmarks array<array<double>>, standardised boolean, inputs_version string"""
+    landmarks array<array<double>>, standardised boolean, inputs_version string,
+    features array<string>"""
+
+
+class StaleModels(ValueError):
+    """The models were trained with other word lists or another encoder than those at hand."""
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,15 @@ class Scorer:
     models: dict[str, ScoreModel]
     scaler: StandardScaler | None = None
     inputs_version: str = ""
+    features: tuple[str, ...] = ()
+
+    def require_inputs(self, version: str) -> None:
+        """Raise ``StaleModels`` unless inputs of this version mean what they did in training."""
+        if version != self.inputs_version:
+            raise StaleModels(
+                f"the models were trained with the word lists or encoder {self.inputs_version!r}, "
+                f"not {version!r}; restore those or train again"
+            )
 
     def score(self, rows: DataFrame, x: Sql, *kept: str) -> DataFrame:
         """The ``kept`` columns and a prediction per score from the input vector ``x``."""
@@ -84,6 +98,7 @@ class Scorer:
                 None if model.landmarks is None else model.landmarks.tolist(),
                 self.scaler is not None,
                 self.inputs_version,
+                list(self.features),
             )
             for score, model in self.models.items()
         ]
@@ -113,7 +128,8 @@ class Scorer:
             for row in map(saved.get, scores)
         }
         scaler = None if scaler is None else StandardScaler.from_table(scaler)
-        return cls(models, scaler, saved[scores[0]].inputs_version)
+        first = saved[scores[0]].asDict()
+        return cls(models, scaler, first["inputs_version"], tuple(first.get("features", ())))
 
 
 def beside_actual(predictions: DataFrame, scores: Sequence[str]) -> DataFrame:

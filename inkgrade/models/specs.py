@@ -106,8 +106,8 @@ KERNEL_SVR_GRID: Grid = {
 class Training:
     """How one set of models is trained, and tuned first if ``grid_search`` is set.
 
-    Kernel models compare essays with ``landmarks`` of them. The thousands of fits in a search
-    use only the ``search_rank`` strongest directions of that kernel.
+    Kernel models compare essays with ``landmarks`` of them, the same ones in a search and in the
+    fit that follows it.
     """
 
     models: dict[str, Spec]
@@ -118,7 +118,6 @@ class Training:
     n_repeats: int
     grid_search: bool = False
     landmarks: int = 256
-    search_rank: int = 48
 
     def candidates(self) -> dict[str, list[Spec]]:
         """Per score, the grid that fits its kind of model."""
@@ -142,3 +141,5 @@ EMBEDDING_TRAINING = Training(
     n_folds=3,
     n_repeats=1,
 )
+# A search makes thousands of fits, and the cost of each grows with the square of the landmarks.
+EMBEDDING_SEARCH = replace(EMBEDDING_TRAINING, grid_search=True, landmarks=128)

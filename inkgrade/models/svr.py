@@ -26,7 +26,9 @@ log = logging.getLogger(__name__)
 # Allowed distance from the least objective, as a share of it.
 FINAL_TOLERANCE = 2e-5
 SEARCH_TOLERANCE = 1e-3
-MAX_PASSES = 80
+MAX_PASSES = 200
+# A dual variable soon forgets where it started, so older visits need not be replayed.
+REPLAYED_VISITS = 6
 
 # A dual variable may use up only this share of its room to the bounds -1 and 1 in one step.
 _TO_BOUND = 0.8
@@ -66,10 +68,10 @@ class _Visit:
 
 @dataclass(frozen=True)
 class _Descent:
-    """The unfinished models of a group, on inputs less ``centre``, with all their visits.
+    """The unfinished models of a group, on inputs less ``centre``, with their last few visits.
 
-    Tasks rebuild each essay's dual variables by replaying the visits, so no state is kept on
-    executors that may be lost.
+    Tasks rebuild each essay's dual variables by replaying those visits, so no state is kept on
+    executors that may be lost, and a late pass costs no more than an early one.
     """
 
     basis: Basis
@@ -171,7 +173,9 @@ class _Descent:
             trust=np.where(objective > self.lowest + gap, _CAUTION, 1),
         )
         lowest = np.minimum(self.lowest, objective)
-        moved = replace(self, lowest=lowest, visits=(*self.visits, visit))
+        oldest, *later = (*self.visits, visit)[-REPLAYED_VISITS:]
+        oldest = replace(oldest, trust=np.full(len(self.c), _CAUTION))
+        moved = replace(self, lowest=lowest, visits=(oldest, *later))
         return moved.of_models((gap + gain > goal) & (objective > 1e-12 * self.c))
 
     def fit(self, model: int, objective: float) -> LinearFit:
@@ -190,7 +194,10 @@ def _newton_pass(data: Dataset, descents: dict[int, _Descent], n_rows: int) -> d
 
 
 def fit_svr(data: Dataset, groups: Sequence[SvrGroup]) -> list[list[LinearFit]]:
-    """Fit all models of all groups together. Cache ``data.rows``, as they are read repeatedly."""
+    """Fit all models of all groups together, or raise if any does not reach its tolerance.
+
+    Cache ``data.rows``, as they are read repeatedly.
+    """
     descents = {key: _Descent.start(group) for key, group in enumerate(groups)}
     best: list[list] = [[None] * len(group.models) for group in groups]
     for number in range(1, MAX_PASSES + 1):
@@ -206,7 +213,7 @@ def fit_svr(data: Dataset, groups: Sequence[SvrGroup]) -> list[list[LinearFit]]:
                 descents[key] = descent
     if descents:
         unfinished = sum(len(descent.c) for descent in descents.values())
-        log.warning("%d models missed the tolerance after %d passes", unfinished, MAX_PASSES)
+        raise ArithmeticError(f"{unfinished} models missed the tolerance in {MAX_PASSES} passes")
     return best
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ def fit_scaler(features: Sequence[str], moments: Moments) -> StandardScaler:
 class _Fitter:
     """Fits any number of choices on one dataset, sharing passes among them."""
 
-    def __init__(self, data: Dataset, specs: Iterable[Spec], training: Training, rank: int):
+    def __init__(self, data: Dataset, specs: Iterable[Spec], training: Training):
         self.data = data
         self.scaler = None
         self.moments = {}
@@ -58,7 +59,7 @@ class _Fitter:
         self.bases = {1: self.scaler or unchanged}
         if powers - {1}:
             inputs = pick_landmarks(data, training.landmarks)
-            self.bases |= {p: KernelBasis.of(inputs, p, self.bases[1], rank) for p in powers - {1}}
+            self.bases |= {p: KernelBasis.of(inputs, p, self.bases[1]) for p in powers - {1}}
         if unmeasured := powers - set(self.moments):
             self.moments |= data.moments_in({power: self.bases[power] for power in unmeasured})
         self.split = next(iter(self.moments.values()))
@@ -167,12 +168,8 @@ class Trained:
         store.publish_together(spark, tables, path)
 
 
-def _search(data: Dataset, training: Training) -> list[Trial]:
-    grids = training.candidates()
+def _search(fitter: _Fitter, grids: dict[str, list[Spec]]) -> list[Trial]:
     choices = [(score, spec) for score, specs in grids.items() for spec in specs]
-    folded = data.with_folds(training.n_folds, training.n_repeats)
-    specs = (spec for _, spec in choices)
-    fitter = _Fitter(folded, specs, training, training.search_rank)
     fits = fitter.fit(choices, list(fitter.split.folds), SEARCH_TOLERANCE)
 
     def cv_rmse(score: str, spec: Spec) -> float:
@@ -191,15 +188,21 @@ def _search(data: Dataset, training: Training) -> list[Trial]:
 def train(data: Dataset, training: Training) -> Trained:
     """Fit each score's model on the training side and measure it on the held-out side."""
     with persisted(data.rows):
-        trials = _search(data, training) if training.grid_search else []
+        if training.grid_search:
+            grids = training.candidates()
+            folded = data.with_folds(training.n_folds, training.n_repeats)
+            fitter = _Fitter(folded, chain.from_iterable(grids.values()), training)
+            trials = _search(fitter, grids)
+        else:
+            fitter, trials = _Fitter(data, training.models.values(), training), []
         specs = training.models | {trial.score: trial.spec for trial in trials if trial.best}
-        fitter = _Fitter(data, specs.values(), training, training.landmarks)
         fitted = fitter.fit(list(specs.items()), [None], FINAL_TOLERANCE)
 
     fits = {score: fit for (score, _), (fit,) in fitted.items()}
     rmse = {s: fit.rmse(fitter.moments[specs[s].power].held_out) for s, fit in fits.items()}
+    models = {score: fitter.model(specs[score], fit) for score, fit in fits.items()}
     return Trained(
-        scorer=Scorer({s: fitter.model(specs[s], fit) for s, fit in fits.items()}, fitter.scaler),
+        scorer=Scorer(models, fitter.scaler, features=data.features),
         specs=specs,
         objective={score: fit.objective / specs[score].scale for score, fit in fits.items()},
         rmse=rmse,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from functools import cached_property
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -66,13 +67,21 @@ class FeatureExtractor:
         tag_lexicon: DataFrame,
         tag_pairs: tuple[TagPair, ...] = FEATURE_TAG_PAIRS,
     ) -> FeatureExtractor:
-        """Clean and measure the three word tables."""
+        """Clean, measure and fingerprint the three word tables, side by side."""
+        spark = phrase_lists.sparkSession
         steps = (
             lambda: PhraseLists.of(phrase_lists),
             lambda: Dictionary.of(spelling_words),
             lambda: Tagger.of(tag_lexicon),
         )
-        return cls(*side_by_side(phrase_lists.sparkSession, lambda step: step(), steps), tag_pairs)
+        made = cls(*side_by_side(spark, call, steps), tag_pairs)
+        cached = (
+            lambda: made.version,
+            lambda: made.dictionary.known.inline,
+            lambda: made.tagger.lexicon.inline,
+        )
+        side_by_side(spark, call, cached)
+        return made
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -88,17 +97,12 @@ class FeatureExtractor:
     def extract(self, essays: DataFrame, key: str = "text_id") -> DataFrame:
         """Add the feature columns to essays that are unique by ``key``.
 
-        Most features are a projection. Spelling and tagging explode the text, look words up and
-        fold them again within the task. If the essays come out of a shuffle on ``key``, as they
-        do once copies are dropped, all three parts and their joins run in one stage.
+        With word tables of ordinary size this is a single projection: each text is read and cut
+        once, and nothing is shuffled or joined. A larger table is joined to the exploded words.
         """
-        parts = [
-            self.dictionary.mistake_rates(essays, key),
-            self.tagger.features(essays, self.tag_pairs, key),
-        ]
-        supplied = {name for part in parts for name in part.columns}
+        rows = self.dictionary.with_mistake_rates(essays, key)
+        rows = self.tagger.with_features(rows, self.tag_pairs, key)
+        supplied = [name for name in self.names if name in rows.columns]
         projected = [name for name in self.names if name not in supplied]
-        rows = self.phrases.measure(essays, projected, *essays.columns, key=key)
-        for part in parts:
-            rows = rows.join(part.hint("merge"), key)
+        rows = self.phrases.measure(rows, projected, *essays.columns, *supplied, key=key)
         return select(rows, *essays.columns, *self.names)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkgrade.frames import aggregate, extend, select
-from inkgrade.functions.sql import Sql, is_in
+from inkgrade.functions.sql import Sql, is_in, literal
 
 BROADCAST_LIMIT_KEY = "spark.inkgrade.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -18,7 +19,10 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 TABLE_BYTES: Sql = "coalesce(sum(64 + octet_length(to_json(struct(*)))), 0)"
 CHECKSUM: Sql = "md5(string(coalesce(sum(CAST(xxhash64(*) AS DECIMAL(20, 0))), 0)))"
 
+MAX_INLINE_BYTES = 8 * 1024 * 1024
+
 _MAX_HOT_KEYS = 10_000
+_BYTES_PER_INLINE_BUCKET = 512
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -37,6 +41,11 @@ def checksum(*tables: DataFrame) -> str:
     return aggregate(reduce(DataFrame.union, hashes), value=CHECKSUM).first().value[:16]
 
 
+def inline_value(table: str, key: Sql) -> Sql:
+    """The value for ``key``, or null, in the ``Lookup.inline`` that is bound to the name ``table``."""
+    return f"{table}[pmod(hash({key}), size({table}))][{key}]"
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per ``key`` and a known upper bound on its size.
@@ -58,6 +67,24 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= broadcast_limit(self.table)
 
+    @cached_property
+    def inline(self) -> Sql | None:
+        """A small table of strings as a constant hash table for ``inline_value``; otherwise None.
+
+        The value of a key is the table's other column, or the empty string if it has none.
+        """
+        if not self.fits_broadcast or self.n_bytes > MAX_INLINE_BYTES:
+            return None
+        buckets = [{} for _ in range(1 + self.n_bytes // _BYTES_PER_INLINE_BUCKET)]
+        value = next((name for name in self.table.columns if name != self.key), "''")
+        entries = self.table.dropna(subset=self.key).selectExpr(
+            f"pmod(hash({self.key}), {len(buckets)})", self.key, value
+        )
+        for bucket, key, value in zip(*(column.to_pylist() for column in entries.toArrow())):
+            buckets[bucket][key] = value
+        as_json = json.dumps(buckets, ensure_ascii=False, separators=(",", ":"))
+        return f"from_json({literal(as_json)}, 'array<map<string, string>>')"
+
     def attach(
         self, rows: DataFrame, probe: Sql, spread_by: Sql, how: str = "left", **values: Sql
     ) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import operator
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -14,7 +15,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from inkgrade.frames import extend
-from inkgrade.session import full_width
 
 Summaries = Iterable[tuple[Hashable, Any]]
 
@@ -46,15 +46,23 @@ def _partial_row(key: Hashable, slot: int, value: Any) -> pa.RecordBatch:
 
 
 def reduce_blocks(
+    rows: DataFrame, summarise: Callable[[pa.RecordBatch], Summaries], *args, **how
+) -> dict:
+    """``reduce_tasks`` with a function that summarises a single block."""
+    return reduce_tasks(rows, lambda blocks: chain.from_iterable(map(summarise, blocks)), *args, **how)
+
+
+def reduce_tasks(
     rows: DataFrame,
-    summarise: Callable[[pa.RecordBatch], Summaries],
+    summarise: Callable[[Iterator[pa.RecordBatch]], Summaries],
     summary_bytes: int,
     merge: Callable = operator.add,
     finish: Callable = lambda key, total: total,
     n_rows: int | None = None,
 ) -> dict:
-    """Summarise every block of rows and merge the summaries that share a key.
+    """Summarise each task's blocks of rows and merge the summaries that share a key.
 
+    The rows keep their partitions, so the number of tasks follows the data and not the cluster.
     Keys and summaries are made of built-in and NumPy values, and one task's take at most
     ``summary_bytes``. If all tasks' summaries together are small, they are fetched and merged
     directly. Otherwise shuffles merge them in a tree, and ``finish`` runs at its roots, so only
@@ -63,13 +71,8 @@ def reduce_blocks(
     """
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = (
-            summary
-            for batch in batches
-            for start in range(0, len(batch), BLOCK_ROWS)
-            for summary in summarise(batch.slice(start, BLOCK_ROWS))
-        )
-        for key, total in _merged(summaries, merge).items():
+        blocks = (b.slice(at, BLOCK_ROWS) for b in batches for at in range(0, len(b), BLOCK_ROWS))
+        for key, total in _merged(summarise(blocks), merge).items():
             yield _partial_row(key, TaskContext.get().partitionId(), total)
 
     def merge_level(is_root: bool) -> Callable[[pa.Table], pa.Table]:
@@ -82,11 +85,13 @@ def reduce_blocks(
 
         return merge_group
 
-    slots = full_width(rows.sparkSession)
     if n_rows:
-        slots = min(slots, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    partials = rows.coalesce(slots).mapInArrow(summarise_partition, _PARTIAL)
-    finished = False
+        rows = rows.coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+    partials = rows.mapInArrow(summarise_partition, _PARTIAL)
+    slots, finished = partials.rdd.getNumPartitions(), False
+    if slots * summary_bytes > DIRECT_MERGE_BYTES:
+        # Counting the tasks ran the shuffles below them, which a new plan would run again.
+        partials = rows.sparkSession.createDataFrame(partials.rdd, _PARTIAL, verifySchema=False)
     while slots * summary_bytes > DIRECT_MERGE_BYTES and not finished:
         slots = math.ceil(slots / FAN_IN)
         finished = slots == 1

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, extend, select, top_ranked
 from inkgrade.functions import text
-from inkgrade.functions.sql import Sql, is_in
-from inkgrade.operators.lookup import Lookup
+from inkgrade.functions.sql import Sql, is_in, let
+from inkgrade.operators.lookup import Lookup, inline_value
 
 # Chat shorthand that dictionaries list as a letter of the alphabet.
 ALWAYS_WRONG = ("u",)
@@ -17,6 +17,10 @@ ALWAYS_WRONG = ("u",)
 CHECKED_WORDS: Sql = text.words(text.without_punctuation(text.ESSAY_TEXT))
 
 
+def _is_wrong(unlisted: Sql) -> Sql:
+    return f"{is_in('word', ALWAYS_WRONG)} OR {unlisted} AND NOT {text.is_number('word')}"
+
+
 @dataclass(frozen=True)
 class Dictionary:
     """Correct spellings. A word passes if it is a number, listed, or listed in lower case."""
@@ -38,13 +42,22 @@ class Dictionary:
         if self.tries_lower_case:
             rows = self.known.attach(rows, "if(as_written, NULL, lower(word))", key, lowered="true")
             unlisted += " AND lowered IS NULL"
-        wrong = f"{is_in('word', ALWAYS_WRONG)} OR {unlisted} AND NOT {text.is_number('word')}"
-        return select(rows, key, *kept, "word", misspelt=wrong)
+        return select(rows, key, *kept, "word", misspelt=_is_wrong(unlisted))
+
+    def with_mistake_rates(self, essays: DataFrame, key: str = "text_id") -> DataFrame:
+        """Add each essay's words, misspelt words and their ratio.
 
-    def mistake_rates(self, essays: DataFrame, key: str = "text_id") -> DataFrame:
-        """Per essay, its words, misspelt words and their ratio. ``key`` must be unique."""
-        counts = word_totals(self.check(essays, key), key)
-        return extend(counts, spelling_mistakes_percent="try_divide(n_misspelt, n_words)")
+        This is a projection if the dictionary is ``inline``; otherwise ``key`` must be unique.
+        """
+        if self.known.inline:
+            forms = ("word", "lower(word)") if self.tries_lower_case else ("word",)
+            unlisted = " AND ".join(f"{inline_value('known', form)} IS NULL" for form in forms)
+            wrong = let("known", self.known.inline, f"filter(_checked, word -> {_is_wrong(unlisted)})")
+            counts = {"n_words": "bigint(size(_checked))", "n_misspelt": f"bigint(size({wrong}))"}
+            rows = extend(extend(essays, _checked=CHECKED_WORDS), **counts).drop("_checked")
+        else:
+            rows = essays.join(word_totals(self.check(essays, key), key).hint("merge"), key)
+        return extend(rows, spelling_mistakes_percent="try_divide(n_misspelt, n_words)")
 
     def top_misspellings(self, essays: DataFrame, k: int) -> DataFrame:
         """The ``k`` most frequent misspelt words in lower case, with their numbers of essays."""

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions import sequences, text
-from inkgrade.functions.sql import Sql, is_in, literal
+from inkgrade.functions.sql import Sql, is_in, let, literal
 from inkgrade.functions.tags import ARTICLES, WORD_CLASSES, TagPair, guessed_tag, pair_column
-from inkgrade.operators.lookup import Lookup
-from inkgrade.operators.structure import measure
+from inkgrade.operators.lookup import Lookup, inline_value
+from inkgrade.operators.structure import MEASURES, measure, with_text_parts
 
 TOKEN_KEY = ("text_id", "sent_no", "pos")
 ESSAY_SIZES = ("word_count", "article_count")
@@ -25,6 +25,10 @@ def _word_class_ratios(n_words: Sql, n_articles: Sql) -> dict[str, Sql]:
     """Aggregates over an essay's tokens that give ``WORD_CLASS_FEATURES``."""
     counts = {name: f"count_if({condition})" for name, condition in WORD_CLASSES.items()}
     verb_forms = f"count(DISTINCT if({WORD_CLASSES['verbs_count']}, tag, NULL))"
+    return _per_word(counts, verb_forms, n_words, n_articles)
+
+
+def _per_word(counts: dict[str, Sql], verb_forms: Sql, n_words: Sql, n_articles: Sql) -> dict[str, Sql]:
     return {
         **{name: f"try_divide({count}, {n_words})" for name, count in counts.items()},
         "verb_tense_count_percent": f"try_divide({verb_forms}, {n_words})",
@@ -46,6 +50,25 @@ def tag_ratios(pairs: Sequence[TagPair]) -> dict[str, Sql]:
     return _word_class_ratios("first(word_count)", "first(article_count)") | pair_ratios(pairs)
 
 
+def _with_array_ratios(rows: DataFrame, pairs: Sequence[TagPair]) -> DataFrame:
+    """Replace ``_tags``, an array per sentence, by the features that ``tag_ratios`` aggregates."""
+    is_wanted = is_in("pair", map(" ".join, pairs))
+    rows = extend(
+        rows,
+        _all="flatten(_tags)",
+        _pairs=f"flatten(transform(_tags, s -> filter({sequences.ngrams('s', 2)}, pair -> {is_wanted})))",
+        number_of_tags="aggregate(_tags, 0L, (n, s) -> n + greatest(size(s) - 1, 0))",
+    )
+    classes = {name: f"filter(_all, tag -> {condition})" for name, condition in WORD_CLASSES.items()}
+    counts = {name: f"size({tags})" for name, tags in classes.items()}
+    verb_forms = f"size(array_distinct({classes['verbs_count']}))"
+    ratios = _per_word(counts, verb_forms, *map(MEASURES.get, ESSAY_SIZES))
+    for pair in pairs:
+        count = f"size(_pairs) - size(array_remove(_pairs, {literal(' '.join(pair))}))"
+        ratios[pair_column(pair)] = f"try_divide({count}, number_of_tags)"
+    return extend(rows, **ratios).drop("_tags", "_all", "_pairs")
+
+
 def split_tokens(essays: DataFrame, *kept: str) -> DataFrame:
     """One row per token, with the next token of its sentence; an empty essay gives a null one.
 
@@ -96,12 +119,25 @@ class Tagger:
         tokens = self.tag(split_tokens(essays, key, *kept), "tag", key=key)
         return self.tag(tokens, "next_tag", "next_tok", "pos + 1", key)
 
-    def features(
+    def with_features(
         self, essays: DataFrame, pairs: Sequence[TagPair], key: str = "text_id"
     ) -> DataFrame:
-        """Per essay, the word-class ratios and tag-pair shares. ``key`` must be unique."""
-        sized = measure(essays, ESSAY_SIZES, key, "full_text")
-        return aggregate(self.tag_neighbours(sized, key, *ESSAY_SIZES), key, **tag_ratios(pairs))
+        """Add the word-class ratios and tag-pair shares, and the text parts that they needed.
+
+        With an ``inline`` lexicon this is a projection that tags each token once. A larger one is
+        joined to the exploded tokens, and ``key`` must be unique.
+        """
+        if not self.lexicon.inline:
+            sized = measure(essays, ESSAY_SIZES, key, "full_text")
+            ratios = aggregate(self.tag_neighbours(sized, key, *ESSAY_SIZES), key, **tag_ratios(pairs))
+            return essays.join(ratios.hint("merge"), key)
+
+        listed = (inline_value("lexicon", form) for form in ("tok", "lower(tok)"))
+        tag = f"coalesce({', '.join(listed)}, {guessed_tag('tok', 'pos')})"
+        tags = f"transform(sentences, s -> transform({text.tokens('s')}, (tok, pos) -> {tag}))"
+        rows = with_text_parts(essays, ["words", "sentences"])
+        rows = extend(rows, _tags=let("lexicon", self.lexicon.inline, tags))
+        return _with_array_ratios(rows, pairs)
 
     def agreement(self, tagged: DataFrame) -> DataFrame:
         """How often this tagger gives each tag to the tokens that carry each ``tag``."""

@@ -27,6 +27,7 @@ MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
 BATCH_SIZE = 4
 
+_ESSAYS_PER_TASK = 2000
 _DEVICES = ("CUDAExecutionProvider", "CPUExecutionProvider")
 
 
@@ -60,10 +61,11 @@ class TransformerEncoder:
         return cls(f"{folder_name}-{version}-{max_len}", folder_name, max_len, batch_size, threads)
 
     def encode(self, essays: DataFrame, *keys: str) -> DataFrame:
-        """Inference dwarfs a shuffle, so the essays are first spread evenly over the cores."""
+        """Inference dwarfs a shuffle, so the essays are first dealt into short, even tasks."""
         added = StructType.fromDDL("n_tokens int, embedding array<double>")
         schema = StructType([*essays.drop("full_text").schema, *added])
-        texts = extend(essays, full_text=ESSAY_TEXT).repartition(full_width(essays.sparkSession))
+        tasks = max(full_width(essays.sparkSession), essays.count() // _ESSAYS_PER_TASK)
+        texts = extend(essays, full_text=ESSAY_TEXT).repartition(tasks)
         return texts.mapInArrow(self._encode_partition, schema)
 
     def _encode_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,8 @@ def repeated_kfold(
 
 def mcrmse_by_rater(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outside rater's error against the true scores: the bar that models are held to."""
-    marks = drop_copies(load(spark, data_dir, "second_marks").drop("marked_at"), "mark_id")
+    marks = load(spark, data_dir, "second_marks", "mark_id", "text_id", "rater_id", *SCORES)
+    marks = drop_copies(marks, "mark_id")
     sums = metrics.error_sums(marks, graded_essays(spark, data_dir, *SCORES), "rater_id")
     return metrics.mcrmse(sums, "rater_id")
 
@@ -44,7 +45,7 @@ def fold_moments(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFr
     columns = sorted((name, place) for place, name in enumerate((*data.features, *data.targets)))
     rows = (
         (fold, name_a, name_b, moments.n, moments.mean[a], moments.mean[b], moments.scatter[a, b])
-        for (_, fold), moments in data.moments().folds.items()
+        for (_, fold), moments in data.moments(for_fitting=False).folds.items()
         for (name_a, a), (name_b, b) in combinations_with_replacement(columns, 2)
     )
     schema = """fold int, column_a string, column_b string, n bigint,

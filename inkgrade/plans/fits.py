@@ -8,17 +8,18 @@ from dataclasses import astuple, replace
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import summary_table
-from inkgrade.functions.numbers import finite_sum
+from inkgrade.frames import aggregate, extend, select, summary_table
+from inkgrade.functions.numbers import dot, doubles, finite_sum
 from inkgrade.functions.splits import STUDY_SEED, TRAINING_SEED, is_held_out
+from inkgrade.functions.sql import array, let, literal_array
 from inkgrade.models import linear, polynomial, specs
-from inkgrade.models.dataset import Dataset, vector_places
+from inkgrade.models.dataset import Dataset, feature_vector, vector_places
 from inkgrade.models.forest import Forests, ForestSettings
 from inkgrade.models.scorer import beside_actual
 from inkgrade.models.selection import LINEAR_MODELS
 from inkgrade.models.sparse_ridge import SparseRidge
 from inkgrade.models.svr import fit_on_subsets
-from inkgrade.models.training import report_errors, train
+from inkgrade.models.training import fit_scaler, report_errors, train
 from inkgrade.operators.copies import drop_copies
 from inkgrade.operators.features import feature_names
 from inkgrade.operators.tfidf import PHRASE_TERMS, Vocabulary
@@ -28,6 +29,7 @@ from inkgrade.scoring import ScoringRun
 from inkgrade.session import materialize, persisted
 from inkgrade.sources import store
 from inkgrade.sources.schemas import EMBEDDING_WIDTH, SCORES
+from inkgrade.sources.tables import publish_csv
 
 
 def _weights_by_term(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -102,7 +104,7 @@ def embedding_grid_search(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    training: specs.Training = specs.EMBEDDING_TRAINING,
+    training: specs.Training = specs.EMBEDDING_SEARCH,
 ) -> DataFrame:
     """Cross-validate every kernel setting on archived embeddings; refit and report the best."""
     trained = train(_archived_embeddings(spark, data_dir), replace(training, grid_search=True))
@@ -110,6 +112,14 @@ def embedding_grid_search(
     return trained.trial_table(spark).drop("alpha", "l1_ratio")
 
 
+def _publish_errors(spark: SparkSession, errors: dict[str, float], path: str) -> None:
+    errors = dict.fromkeys(SCORES, np.nan) | errors
+    mean = report_errors(errors)
+    rows = ((score, rmse, mean) for score, rmse in errors.items())
+    report = summary_table(spark, rows, "score string, rmse double, mcrmse double")
+    store.publish(report.coalesce(1), path)
+
+
 def random_forest_fit(
     spark: SparkSession,
     data_dir: str,
@@ -119,11 +129,7 @@ def random_forest_fit(
     """Held-out predictions of a random forest per score on archived features; stores the errors."""
     data = archive_dataset(spark, data_dir, STUDY_SEED).materialized()
     forests = Forests.fit(data, settings=settings)
-    errors = forests.held_out_rmse()
-    mean = report_errors(errors)
-    rows = ((score, rmse, mean) for score, rmse in errors.items())
-    report = summary_table(spark, rows, "score string, rmse double, mcrmse double")
-    store.publish(report.coalesce(1), f"{work_folder(spark, work_dir)}/forest_report")
+    _publish_errors(spark, forests.held_out_rmse(), f"{work_folder(spark, work_dir)}/forest_report")
     return beside_actual(forests.predict(data.rows.where("held_out")), data.targets)
 
 
@@ -136,19 +142,57 @@ def polynomial_degree_sweep(
     return summary_table(spark, map(astuple, results), schema)
 
 
+def _numbered_vocabulary(training: DataFrame) -> tuple[Vocabulary, int]:
+    vocabulary = Vocabulary.fit(training, PHRASE_TERMS)
+    numbered = materialize(vocabulary.numbered(), "numbered-vocabulary")
+    return vocabulary.stored_as(numbered), numbered.count()
+
+
 def tfidf_ridge_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of ridge regression on TF-IDF vectors learned from the training side."""
     rows = graded_rows(spark, data_dir, "full_text", *SCORES)
     essays = drop_copies(rows.where(f"{finite_sum(SCORES)} IS NOT NULL"))
     held_out = is_held_out("text_id", STUDY_SEED)
-    vocabulary = Vocabulary.fit(essays.where(f"NOT {held_out}"), PHRASE_TERMS)
-    numbered = materialize(vocabulary.numbered(), "numbered-vocabulary")
-    vocabulary = vocabulary.stored_as(numbered)
+    vocabulary, n_terms = _numbered_vocabulary(essays.where(f"NOT {held_out}"))
     training = vocabulary.vectors(essays.where(f"NOT {held_out}"))
-    model = SparseRidge.fit(training, numbered.count(), SCORES)
+    model = SparseRidge.fit(training, n_terms, SCORES)
     return model.predict(vocabulary.vectors(essays.where(held_out)))
 
 
+def tfidf_feature_scoring_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Score held-out and new essays by ridge regression on text features and TF-IDF together.
+
+    The standardised features are rotated onto their principal axes. That leaves a ridge model's
+    predictions as they are, and lets the iterative solver finish in far fewer passes.
+    """
+    settings = default_settings(spark, data_dir, work_dir)
+    run, held_out = ScoringRun(spark, settings), is_held_out("text_id", STUDY_SEED)
+    extractor = run.handler.extractor
+    scored = run.graded_table().where(f"{finite_sum(SCORES)} IS NOT NULL")
+    moments = Dataset.of(scored, extractor.names, STUDY_SEED).moments().train
+    scaler = fit_scaler(extractor.names, moments)
+    axes = np.linalg.eigh(moments.rescaled(scaler.mean, scaler.factor).input_scatter).eigenvectors.T
+    rotated = f"transform({array(map(literal_array, axes))}, axis -> {dot('axis', 'scaled')})"
+    rotated = let("scaled", scaler.scaled(feature_vector(extractor.names)), rotated)
+    vocabulary, n_terms = _numbered_vocabulary(scored.where(f"NOT {held_out}"))
+
+    def inputs(essays: DataFrame) -> DataFrame:
+        indices = f"concat(indices, sequence({n_terms}L, {n_terms + len(axes) - 1}L))"
+        return extend(vocabulary.vectors(essays), indices=indices, weights=f"concat(weights, {rotated})")
+
+    model = SparseRidge.fit(inputs(scored.where(f"NOT {held_out}")), n_terms + len(axes), SCORES)
+    sides = {"held_out": scored.where(held_out), "new": extractor.extract(run.new_essays())}
+    sides = {side: materialize(model.predict(inputs(rows)), side) for side, rows in sides.items()}
+    beside = sides["held_out"].join(select(scored, "text_id", y=doubles(SCORES)), "text_id")
+    errors = aggregate(beside_actual(beside, SCORES), "score", rmse="sqrt(avg(pow(actual - predicted, 2)))")
+    _publish_errors(spark, dict(errors.collect()), f"{settings.work_dir}/tfidf_scoring/report")
+    publish_csv(sides["new"], f"{settings.work_dir}/tfidf_scoring/predictions")
+    first, second = (rows.selectExpr(f"'{side}' AS side", "*") for side, rows in sides.items())
+    return first.union(second)
+
+
 def _compare_families(data: Dataset, forest: ForestSettings | None) -> DataFrame:
     everything = tuple(range(len(data.features)))
     with persisted(data.rows):

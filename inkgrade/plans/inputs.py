@@ -6,18 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import select
 from inkgrade.models.dataset import Dataset
 from inkgrade.operators.copies import drop_copies
 from inkgrade.session import fresh_folder
 from inkgrade.settings import Settings
-from inkgrade.sources.schemas import ARCHIVE_FEATURES
+from inkgrade.sources.schemas import ARCHIVE_FEATURES, SCORES
 from inkgrade.sources.tables import load
 
 
 def graded_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``text_id`` and ``columns`` of the graded essays, repeated rows included."""
-    return select(load(spark, data_dir, "graded_essays"), "text_id", *columns)
+    return load(spark, data_dir, "graded_essays", "text_id", *columns)
 
 
 def graded_essays(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -27,14 +26,15 @@ def graded_essays(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def archived_essays(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``text_id`` and ``columns`` of each essay in the feature archive, once."""
-    return drop_copies(select(load(spark, data_dir, "feature_archive"), "text_id", *columns))
+    return drop_copies(load(spark, data_dir, "feature_archive", "text_id", *columns))
 
 
 def archive_dataset(
     spark: SparkSession, data_dir: str, seed: int | None, features: Sequence[str] = ARCHIVE_FEATURES
 ) -> Dataset:
     """The fully scored essays of the feature archive, split by ``seed``."""
-    return Dataset.of(load(spark, data_dir, "feature_archive"), features, seed, has_copies=True)
+    rows = load(spark, data_dir, "feature_archive", "text_id", *SCORES, *features)
+    return Dataset.of(rows, features, seed, has_copies=True)
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:

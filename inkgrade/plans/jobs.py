@@ -7,17 +7,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import extend, select
-from inkgrade.functions.sql import literal
-from inkgrade.models.scorer import beside_actual
+from inkgrade.functions.sql import literal, literal_array
+from inkgrade.models.scorer import Scorer, beside_actual
 from inkgrade.models.specs import FEATURE_TRAINING, Training
+from inkgrade.operators.caches import upsert_features
 from inkgrade.operators.copies import keep_latest
 from inkgrade.plans.inputs import default_settings, work_folder
-from inkgrade.scoring import ScoringRun
+from inkgrade.scoring import ScoringRun, load_extractor
 from inkgrade.session import persisted
-from inkgrade.settings import Encoding
+from inkgrade.settings import Encoding, Inputs
 from inkgrade.sources import essay_csv, store
-from inkgrade.sources.schemas import ESSAY, SCORES
+from inkgrade.sources.schemas import ESSAY, SCORES, SUBMISSION
 from inkgrade.sources.tables import load
+from inkgrade.study import study_table
 
 _RECORD_ORDER = ("file_id", "record_no")
 
@@ -51,6 +53,43 @@ def embedding_scoring_job(
     return _end_to_end(ScoringRun(spark, default_settings(spark, data_dir, work_dir, "embeddings")))
 
 
+def default_lists_scoring_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The whole run on text features with the English phrase lists that ship with the library."""
+    settings = replace(default_settings(spark, data_dir, work_dir), inputs=Inputs(default_lists=True))
+    return _end_to_end(ScoringRun(spark, settings))
+
+
+def selected_feature_scoring_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Select among the text features, train and save models on the winners, and score new essays."""
+    settings = default_settings(spark, data_dir, work_dir)
+    first = ScoringRun(spark, settings)
+    study = study_table(first.graded_table(), first.handler.extractor.names, settings.work_dir)
+    run = ScoringRun(spark, replace(settings, feature_list=study.winners))
+    run.train(study.final_features)
+    run.save()
+    features = f"{literal_array(study.winners)} AS features"
+    return run.predict().selectExpr("text_id", "submission_id", features, *SCORES)
+
+
+def feature_table_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    submissions: DataFrame | None = None,
+) -> DataFrame:
+    """Bring the stored features of new essays up to date, computing only those of changed texts."""
+    settings = default_settings(spark, data_dir, work_dir)
+    if submissions is None:
+        submissions = load(spark, data_dir, "new_essays", *ESSAY, *SUBMISSION)
+    extractor = load_extractor(spark, settings)
+    table = upsert_features(submissions, extractor, settings.output_path("current"))
+    return select(table, "text_id", "submission_id", "outcome", *extractor.names)
+
+
 def feature_table_build(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -109,10 +148,12 @@ def _saved_and_loaded(
     spark: SparkSession, data_dir: str, work_dir: str | None, handler: str
 ) -> DataFrame:
     settings = default_settings(spark, data_dir, work_dir, handler)
-    training_run, later_run = ScoringRun(spark, settings), ScoringRun(spark, settings)
+    training_run = ScoringRun(spark, settings)
     training_run.save()
     origins = {"trained": training_run.predict()}
-    later_run.load()
+    no_essays = Inputs(graded_essays=f"{settings.work_dir}/no-graded-essays")
+    later_run = ScoringRun(spark, replace(settings, inputs=no_essays))
+    later_run.scorer = Scorer.load(spark, settings.output_path("models"), SCORES)
     origins["loaded"] = later_run.predict()
     return _labelled("origin", origins, "text_id", "submission_id", *SCORES)
 

@@ -1,4 +1,4 @@
-"""Queries that ask which archived features the models need."""
+"""Queries that ask which features the models need."""
 
 from __future__ import annotations
 
@@ -6,39 +6,38 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import summary_table
+from inkgrade.frames import aggregate, select, summary_table
+from inkgrade.functions.numbers import finite_or, finite_sum
 from inkgrade.functions.splits import STUDY_SEED
+from inkgrade.functions.sql import literal
 from inkgrade.models import linear
 from inkgrade.models.dataset import Dataset
-from inkgrade.models.forest import Forests, ForestSettings
+from inkgrade.models.forest import ForestSettings, forest_grower
 from inkgrade.models.selection import (
-    LINEAR_MODELS,
     PENALTIES,
     SIZE_TIE,
     Selector,
-    Step,
     above_threshold,
     best_size,
     ranks,
 )
+from inkgrade.models.sparse_selection import SparseSearch
 from inkgrade.models.svr import fit_on_subsets
-from inkgrade.plans.inputs import archive_dataset, archived_essays, work_folder
-from inkgrade.session import persisted, side_by_side
+from inkgrade.operators.copies import drop_copies
+from inkgrade.operators.features import SCALAR_FEATURES, feature_names
+from inkgrade.operators.tagging import pair_shares
+from inkgrade.plans.inputs import archive_dataset, default_settings, graded_rows, work_folder
+from inkgrade.scoring import ScoringRun, load_extractor
+from inkgrade.session import materialize, persisted, write_table
 from inkgrade.sources import store
+from inkgrade.sources.list_files import write_tag_pairs
 from inkgrade.sources.schemas import ARCHIVE_FEATURES, SCORES
+from inkgrade.sources.tables import CSV_OPTIONS, table_path
+from inkgrade.study import N_FOLDS, greedy_search, study_file
 
-N_FOLDS = 5
 ALL_SIZES = range(1, len(ARCHIVE_FEATURES) + 1)
 FOREST_SIZES = range(50, 60)
 
-# The set sizes among which a greedy search may pick its best, by direction and model.
-_GREEDY_SIZES = {
-    ("forward", "least_squares"): ALL_SIZES,
-    ("forward", "ridge"): range(7, 40),
-    ("backward", "least_squares"): range(1, 41),
-    ("backward", "ridge"): range(1, 41),
-}
-
 _SELECTION = """feature string, importance double, rank_no int, selected boolean,
     mcrmse_all double, mcrmse_selected double"""
 
@@ -82,18 +81,18 @@ def select_by_forest(
 ) -> DataFrame:
     """The features of above-average forest importance, and the error after refitting on them."""
     data = _study_data(spark, data_dir)
-    with persisted(data.rows):
-        full = Forests.fit(data, settings=settings)
+    with persisted(data.rows), forest_grower(data, settings) as grow:
+        full = grow(None)
         importance = full.importances()
         selected = above_threshold(importance, data.features)
-        errors = [f.held_out_mcrmse() for f in (full, Forests.fit(data, selected, settings))]
+        errors = [forests.held_out_mcrmse() for forests in (full, grow(selected))]
     rows = _selection_rows(data.features, importance, selected, *errors)
     return summary_table(spark, rows, _SELECTION)
 
 
 def f_score_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Features ranked by F-score for each score, marking those among any score's best ``k``."""
-    selector = _selector(_study_data(spark, data_dir))
+    selector = Selector(ARCHIVE_FEATURES, _study_data(spark, data_dir).moments(for_fitting=False))
     f_scores = selector.f_scores()
     ranked = [ranks(row, selector.features) for row in f_scores]
     rows = (
@@ -153,29 +152,19 @@ def k_best_sweep_forest(
 ) -> DataFrame:
     """How many of the most correlated features random forests need."""
 
-    def error(subset: Subset) -> float:
-        return Forests.fit(data, subset, settings).held_out_mcrmse()
-
     def measure(subsets: list[Subset]) -> list[float]:
-        return side_by_side(spark, error, subsets, workers=2)
+        return [grow(subset).held_out_mcrmse() for subset in subsets]
 
     data = _study_data(spark, data_dir)
-    with persisted(data.rows):
+    with persisted(data.rows), forest_grower(data, settings) as grow:
         return _sweep(spark, _selector(data), sizes, measure)
 
 
-def _greedy(selector: Selector, direction: str, model: str) -> tuple[list[Step], Step]:
-    """A greedy path and its best step among the allowed sizes."""
-    path = selector.greedy_path(model, forward=direction == "forward")
-    by_size = {len(step.columns): step for step in path}
-    return path, by_size[best_size({k: by_size[k].mcrmse for k in _GREEDY_SIZES[direction, model]})]
-
-
 def _greedy_table(spark: SparkSession, data_dir: str, direction: str, changed: str) -> DataFrame:
     selector = _selector(_study_data(spark, data_dir).with_folds(N_FOLDS))
     rows = []
     for model in PENALTIES:
-        path, best = _greedy(selector, direction, model)
+        path, best = greedy_search(selector, direction, model)
         for step in path:
             chosen = len(step.columns), step.changed, selector.names(step.columns)
             rows.append((model, *chosen, step.cv_mcrmse, step.mcrmse, step is best))
@@ -201,28 +190,56 @@ def feature_selection_study(
 
     Stores the comparison, best first, and the essays with only the winning features.
     """
-    selector = _selector(_study_data(spark, data_dir).with_folds(N_FOLDS))
-    unions = selector.k_best(ALL_SIZES)
-    best_k = best_size({k: selector.held_out_error("least_squares", u) for k, u in unions.items()})
-    subsets = {
-        **{("all", model): range(len(selector.features)) for model in LINEAR_MODELS},
-        **{("weights", model): selector.by_weights(model)[1] for model in LINEAR_MODELS},
-        ("k_best", "least_squares"): unions[best_k],
-        **{search: _greedy(selector, *search)[1].columns for search in _GREEDY_SIZES},
-    }
-    standings = sorted(
-        (selector.held_out_error(model, subset), len(subset), method, model, selector.names(subset))
-        for (method, model), subset in subsets.items()
+    path = table_path(data_dir, "feature_archive")
+    return study_file(spark, path, ARCHIVE_FEATURES, work_folder(spark, work_dir)).comparison
+
+
+def csv_feature_selection_study(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Export the 45 text features as CSV, and compare all selection methods on that file."""
+    settings = default_settings(spark, data_dir, work_dir)
+    table = ScoringRun(spark, settings).graded_table()
+    with store.new_version(spark, settings.output_path("export")) as folder:
+        path = f"{folder}/features.csv"
+        table.write.options(**CSV_OPTIONS).csv(path)
+    return study_file(spark, path, feature_names(), settings.work_dir).comparison
+
+
+def tag_pair_selection_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, size: int = 50
+) -> DataFrame:
+    """Choose among the text features and every tag pair in the training essays, one at a time.
+
+    Stores the chosen pairs as a list file for ``inputs.tag_pairs``, and the scored essays with
+    only the chosen features. A pair is named by its two tags with a space between them.
+    """
+    settings = default_settings(spark, data_dir, work_dir)
+    extractor = load_extractor(spark, settings)
+    rows = graded_rows(spark, data_dir, "full_text", *SCORES)
+    essays = drop_copies(rows.where(f"{finite_sum(SCORES)} IS NOT NULL"))
+    share = "struct(concat_ws(' ', first_tag, second_tag), share)"
+    shares = pair_shares(extractor.tagger.tag_neighbours(essays))
+    shares = aggregate(shares, "text_id", pairs=f"map_from_entries(collect_list({share}))")
+    scalars = ", ".join(f"{literal(name)}, {finite_or(name, '0D')}" for name in SCALAR_FEATURES)
+    table = select(
+        extractor.extract(essays).join(shares.hint("merge"), "text_id", "left"),
+        *("text_id", *SCORES),
+        candidates=f"map_concat(map({scalars}), coalesce(pairs, map()))",
     )
-    rows = (
-        (method, model, features, size, error, place == 0)
-        for place, (error, size, method, model, features) in enumerate(standings)
+    table = materialize(table, "candidates")
+    search = SparseSearch(table, STUDY_SEED, N_FOLDS)
+    path = search.forward_path(size)
+
+    chosen = [step.changed for step in path]
+    with store.new_version(spark, f"{settings.work_dir}/tag_pair_selection") as folder:
+        pairs = [tuple(name.split(" ", 1)) for name in chosen if name not in SCALAR_FEATURES]
+        write_tag_pairs(spark, pairs, f"{folder}/tag_pairs")
+        values = {name: f"coalesce(candidates[{literal(name)}], 0D)" for name in chosen}
+        write_table(select(table, "text_id", *SCORES, **values), f"{folder}/final_features")
+    steps = (
+        (k, s.changed, s.changed not in SCALAR_FEATURES, len(search.names), s.cv_mcrmse, s.mcrmse)
+        for k, s in enumerate(path, start=1)
     )
-    schema = """method string, model string, features array<string>, n_features int,
-        mcrmse double, winner boolean"""
-    tables = {
-        "comparison": summary_table(spark, rows, schema).coalesce(1),
-        "final_features": archived_essays(spark, data_dir, *SCORES, *standings[0][-1]),
-    }
-    path = f"{work_folder(spark, work_dir)}/selection_study"
-    return store.publish_together(spark, tables, path)["comparison"]
+    schema = "k int, added string, is_pair boolean, n_candidates int, cv_mcrmse double, mcrmse double"
+    return summary_table(spark, steps, schema)

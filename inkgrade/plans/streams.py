@@ -38,13 +38,19 @@ def stream_essay_features(
 def stream_essay_scoring(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each essay's current scores from the saved feature models, which are trained if absent."""
+    """Each essay's current scores from the saved feature models, which are trained if absent.
+
+    The stream copies the models when it first starts, and keeps them through every restart.
+    """
     settings = default_settings(spark, data_dir, work_dir)
-    models = settings.output_path("models")
-    if store.latest(spark, models) is None:
-        ScoringRun(spark, settings).save()
-    extractor, scorer = load_extractor(spark, settings), Scorer.load(spark, models, SCORES)
-    job = jobs.current_scores(f"{settings.work_dir}/current_scores", extractor, scorer)
+    folder = f"{settings.work_dir}/current_scores"
+    saved, pinned = settings.output_path("models"), f"{folder}/models"
+    if store.latest(spark, pinned) is None:
+        if store.latest(spark, saved) is None:
+            ScoringRun(spark, settings).save()
+        Scorer.load(spark, saved, SCORES).save(spark, pinned)
+    scorer = Scorer.load(spark, pinned, SCORES)
+    job = jobs.current_scores(folder, load_extractor(spark, settings), scorer)
     predictions = job.catch_up(_arrivals(spark, data_dir, "new_essays")).read("predictions")
     return select(predictions, "text_id", "submission_id", *SCORES)
 

@@ -8,7 +8,7 @@ from inkgrade.frames import aggregate, select
 from inkgrade.functions.numbers import finite_sum
 from inkgrade.functions.tags import FEATURE_TAG_PAIRS, pair_column
 from inkgrade.operators import tagging
-from inkgrade.operators.copies import drop_copies
+from inkgrade.operators.copies import drop_copies, per_distinct_essay
 from inkgrade.operators.correlations import share_correlations
 from inkgrade.plans.inputs import graded_essays, graded_rows
 from inkgrade.sources.schemas import SCORES
@@ -19,9 +19,17 @@ def _tagger(spark: SparkSession, data_dir: str) -> tagging.Tagger:
     return tagging.Tagger.of(load(spark, data_dir, "tag_lexicon"))
 
 
+def _tagged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "tagged_tokens", *tagging.TOKEN_KEY, "tok", "tag")
+
+
 def _tag_features(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    essays = graded_essays(spark, data_dir, "full_text")
-    return select(_tagger(spark, data_dir).features(essays, FEATURE_TAG_PAIRS), "text_id", *names)
+    tagger, rows = _tagger(spark, data_dir), graded_rows(spark, data_dir, "full_text")
+
+    def measure(essays: DataFrame) -> DataFrame:
+        return select(tagger.with_features(essays, FEATURE_TAG_PAIRS), "text_id", *names)
+
+    return per_distinct_essay(rows, measure) if tagger.lexicon.inline else measure(drop_copies(rows))
 
 
 def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +58,12 @@ def tag_pair_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pretagged_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per essay, every tag pair in an outside tagger's output; gaps and null tags break pairs."""
-    return tagging.pair_shares(tagging.pretagged_neighbours(load(spark, data_dir, "tagged_tokens")))
+    return tagging.pair_shares(tagging.pretagged_neighbours(_tagged_tokens(spark, data_dir)))
 
 
 def pretagged_pair_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag-pair features that the models use, from an outside tagger's output."""
-    neighbours = tagging.pretagged_neighbours(load(spark, data_dir, "tagged_tokens"))
+    neighbours = tagging.pretagged_neighbours(_tagged_tokens(spark, data_dir))
     return aggregate(neighbours, "text_id", **tagging.pair_ratios(FEATURE_TAG_PAIRS))
 
 
@@ -66,5 +74,5 @@ def pretagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagger_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion table of an outside tagger's tags against the built-in tagger's."""
-    tokens = load(spark, data_dir, "tagged_tokens").drop("starts_word").distinct()
+    tokens = _tagged_tokens(spark, data_dir).distinct()
     return _tagger(spark, data_dir).agreement(tokens)

@@ -109,7 +109,12 @@ def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_mistake_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per essay: the share of its words, punctuation aside, that the dictionary lacks."""
     dictionary = Dictionary.of(load(spark, data_dir, "spelling_words"))
-    return dictionary.mistake_rates(graded_essays(spark, data_dir, "full_text"))
+    rows = graded_rows(spark, data_dir, "full_text")
+
+    def measure(essays: DataFrame) -> DataFrame:
+        return dictionary.with_mistake_rates(essays).drop("full_text")
+
+    return per_distinct_essay(rows, measure) if dictionary.known.inline else measure(drop_copies(rows))
 
 
 def top_misspellings(spark: SparkSession, data_dir: str, k: int = TOP_MISSPELLINGS) -> DataFrame:

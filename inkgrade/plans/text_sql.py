@@ -164,13 +164,11 @@ WORD_NGRAM_COUNTS = f"""
     SELECT n, gram, count(*) AS occurrences, count(DISTINCT text_id) AS n_essays
     FROM {grams(_PHRASE_WORDS, 2, 3, GRADED)} GROUP BY ALL"""
 
-_LOWERED_RUNS = r"regexp_extract_all(lower(t), '[\p{L}\p{N}_'']+')"
-
 LEXICON_HITS = over(
     GRADED,
     f"""{_CONNECTIVE_HITS} UNION ALL {_PHRASAL_VERB_HITS} UNION ALL
     SELECT text_id, list_name, entry, count(*)
-    FROM {grams(_LOWERED_RUNS, 2, 3)} JOIN {ENTRIES} ON {_IS_LINKING_PHRASE} GROUP BY ALL""",
+    FROM {grams(_PHRASE_WORDS, 2, 3)} JOIN {ENTRIES} ON {_IS_LINKING_PHRASE} GROUP BY ALL""",
 )
 
 TOP_MISSPELLINGS = over(

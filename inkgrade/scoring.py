@@ -6,10 +6,9 @@ import logging
 from dataclasses import replace
 from functools import cached_property, partial
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import extend, select, summary_table
+from inkgrade.frames import extend, select
 from inkgrade.functions.splits import TRAINING_SEED
 from inkgrade.functions.sql import Sql, is_in, literal
 from inkgrade.functions.tags import FEATURE_TAG_PAIRS
@@ -25,8 +24,8 @@ from inkgrade.operators.transformer import TransformerEncoder
 from inkgrade.session import side_by_side
 from inkgrade.settings import Settings
 from inkgrade.sources import list_files, store
-from inkgrade.sources.schemas import ESSAY, SCORE_COLUMNS, SCORES, SUBMISSION, TABLES, ddl
-from inkgrade.sources.tables import publish_csv, read_checked
+from inkgrade.sources.schemas import ESSAY, SCORE_COLUMNS, SCORES, SUBMISSION, TABLES
+from inkgrade.sources.tables import MissingInput, publish_csv, read_checked
 
 log = logging.getLogger(__name__)
 
@@ -38,13 +37,15 @@ def _word_table(spark: SparkSession, settings: Settings, name: str) -> DataFrame
 def _phrase_lists(spark: SparkSession, settings: Settings) -> DataFrame:
     """The table of lists, with those replaced that have a file.
 
-    If files supply all other lists and there is no table, the stop words are MLlib's English ones.
+    The library's own English lists serve if they are asked for, or if the data folder has no
+    table of lists and no other is named.
     """
-    files = {name: path for name, path in vars(settings.inputs.list_files).items() if path}
-    has_table = store.exists(spark, settings.input_path("phrase_lists"))
-    if not has_table and set(LIST_NAMES) <= {"stopword", *files}:
-        words = (("stopword", word) for word in StopWordsRemover.loadDefaultStopWords("english"))
-        table = summary_table(spark, words, ddl(TABLES["phrase_lists"]))
+    inputs = settings.inputs
+    files = {name: path for name, path in vars(inputs.list_files).items() if path}
+    is_supplied = inputs.phrase_lists or store.exists(spark, settings.input_path("phrase_lists"))
+    if inputs.default_lists or not is_supplied:
+        log.info("using the default English phrase lists")
+        table = list_files.read_default_lists(spark)
     else:
         table = _word_table(spark, settings, "phrase_lists")
     if not files:
@@ -75,33 +76,43 @@ def load_encoder(spark: SparkSession, settings: Settings) -> Encoder:
 class FeatureHandler:
     """Represents essays by their text features."""
 
+    version_column = "lists_version"
+
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark, self._settings = spark, settings
         self.training = settings.features
 
     @cached_property
-    def _extractor(self) -> FeatureExtractor:
+    def extractor(self) -> FeatureExtractor:
         return load_extractor(self._spark, self._settings)
 
+    @property
+    def version(self) -> str:
+        return self.extractor.version
+
     def prepare_graded(self, essays: DataFrame) -> DataFrame:
-        return self._extractor.extract(essays)
+        return self.extractor.extract(essays)
 
     def prepare_new(self, essays: DataFrame) -> DataFrame:
-        return self._extractor.extract(essays).drop("full_text")
+        return self.extractor.extract(essays).drop("full_text")
 
-    def dataset(self, table: DataFrame) -> tuple[Dataset, str]:
-        """The stored table as training data, and a name for what its inputs mean."""
-        features = [name for name in table.columns if name not in ESSAY | SCORE_COLUMNS]
-        return Dataset.of(table, features, TRAINING_SEED), "text features"
+    def dataset(self, table: DataFrame) -> Dataset:
+        """A stored table as training data."""
+        features = self._settings.feature_list or self.extractor.names
+        if missing := [name for name in features if name not in table.columns]:
+            raise MissingInput(f"the feature table lacks the columns {', '.join(missing)}")
+        return Dataset.of(table, features, TRAINING_SEED)
 
     def inputs(self, scorer: Scorer) -> Sql:
         """The input vector of a prepared essay, in the order that the models were trained on."""
-        return feature_vector(scorer.scaler.features if scorer.scaler else self._extractor.names)
+        return feature_vector(scorer.features)
 
 
 class EmbeddingHandler:
     """Represents essays by their embeddings."""
 
+    version_column = "encoder"
+
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark, self._settings = spark, settings
         self.training = settings.embeddings
@@ -110,31 +121,28 @@ class EmbeddingHandler:
     def _encoder(self) -> Encoder:
         return load_encoder(self._spark, self._settings)
 
+    @property
+    def version(self) -> str:
+        return self._encoder.name
+
     def _through_cache(self, essays: DataFrame) -> DataFrame:
         path, shards = self._settings.output_path("cache"), self._settings.encoding.shards
         return EmbeddingCache(self._spark, path, self._encoder, shards).encode(essays)
 
     def prepare_graded(self, essays: DataFrame) -> DataFrame:
         resumable = self._settings.encoding.shards > 1
-        vectors = self._through_cache(essays) if resumable else self._encoder.encode(essays)
-        return extend(vectors, encoder=literal(self._encoder.name))
+        return self._through_cache(essays) if resumable else self._encoder.encode(essays)
 
     def prepare_new(self, essays: DataFrame) -> DataFrame:
         return self._through_cache(essays)
 
-    def dataset(self, table: DataFrame) -> tuple[Dataset, str]:
-        first = select(table, "encoder", width="size(embedding)").first()
+    def dataset(self, table: DataFrame) -> Dataset:
+        first = select(table, width="size(embedding)").first()
         if first is None:
             raise NoTrainingEssays
-        data = Dataset.of(table, vector_places(first.width), TRAINING_SEED, x="embedding")
-        return data, first.encoder
+        return Dataset.of(table, vector_places(first.width), TRAINING_SEED, x="embedding")
 
     def inputs(self, scorer: Scorer) -> Sql:
-        if scorer.inputs_version != self._encoder.name:
-            raise ValueError(
-                f"the models were trained on {scorer.inputs_version}, "
-                f"but the encoder is {self._encoder.name}"
-            )
         return "embedding"
 
 
@@ -158,7 +166,7 @@ class ScoringRun:
     ):
         self._spark, self._settings = spark, settings
         self._graded, self._new = graded, new
-        self._handler = HANDLERS[settings.handler](spark, settings)
+        self.handler = HANDLERS[settings.handler](spark, settings)
         self._table: DataFrame | None = None
         self._data: Dataset | None = None
         self.scorer: Scorer | None = None
@@ -183,22 +191,30 @@ class ScoringRun:
         return self._table
 
     def graded_table(self) -> DataFrame:
-        """The stored table, which is built first if there is none."""
-        table = self.stored_table()
-        return self.preprocess() if table is None else table
+        """The stored table, which is built first if absent or made with other lists or encoders."""
+        table, stamp = self.stored_table(), self.handler.version_column
+        if table is None or stamp not in table.columns:
+            return self.preprocess()
+        is_current = table.select(stamp).take(1) == [(self.handler.version,)]
+        return table.drop(stamp) if is_current else self.preprocess()
 
     def preprocess(self) -> DataFrame:
         """Store the features or embeddings of all graded essays beside their scores."""
-        table = self._handler.prepare_graded(self._graded_essays())
+        table = self.handler.prepare_graded(self._graded_essays())
+        stamp = self.handler.version_column
+        table = extend(table, **{stamp: literal(self.handler.version)})
         self._table = store.publish(table, self._settings.output_path("graded"))
         self._finish("preprocess")
-        return self._table
+        return self._table.drop(stamp)
+
+    def train(self, table: DataFrame | None = None) -> Trained:
+        """Fit the six models, and log and store their held-out errors.
 
-    def train(self) -> Trained:
-        """Fit the six models, and log and store their held-out errors."""
-        self._data, version = self._handler.dataset(self.graded_table())
-        trained = train(self._data, self._handler.training)
-        self.scorer = replace(trained.scorer, inputs_version=version)
+        ``table`` may be one derived from ``graded_table``, such as a study's final table.
+        """
+        self._data = self.handler.dataset(self.graded_table() if table is None else table)
+        trained = train(self._data, self.handler.training)
+        self.scorer = replace(trained.scorer, inputs_version=self.handler.version)
         trained.publish_report(self._spark, self._settings.output_path("report"))
         self._finish("train")
         return trained
@@ -219,10 +235,11 @@ class ScoringRun:
 
     def predict(self) -> DataFrame:
         """Score the latest version of each new essay and replace the predictions file."""
-        essays = self._new_essays()
+        essays = self.new_essays()
         scorer = self._ready_scorer()
-        inputs = self._handler.inputs(scorer)
-        table = store.publish(self._handler.prepare_new(essays), self._settings.output_path("new"))
+        scorer.require_inputs(self.handler.version)
+        inputs = self.handler.inputs(scorer)
+        table = store.publish(self.handler.prepare_new(essays), self._settings.output_path("new"))
         self.predictions = scorer.score(table, inputs, *essays.drop("full_text").columns)
         listed = select(self.predictions, "text_id", *SCORES)
         log.info("wrote %s", publish_csv(listed, self._settings.output_path("predictions")))
@@ -244,7 +261,7 @@ class ScoringRun:
         path = self._settings.input_path("graded_essays")
         return drop_copies(read_checked(self._spark, path, ESSAY | SCORE_COLUMNS))
 
-    def _new_essays(self) -> DataFrame:
+    def new_essays(self) -> DataFrame:
         if self._new is not None:
             return self._new
         path = self._settings.input_path("new_essays")

@@ -55,6 +55,7 @@ class Inputs:
     tag_lexicon: str = ""
     encoder_vocab: str = ""
     tag_pairs: str = ""
+    default_lists: bool = False
     list_files: ListFiles = field(default_factory=ListFiles)
 
 
@@ -74,11 +75,15 @@ class Encoding:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything a run needs. Its outputs go to ``work_dir``, in a folder named as the handler."""
+    """Everything a run needs. Its outputs go to ``work_dir``, in a folder named as the handler.
+
+    The feature models use the columns in ``feature_list``, or all features if it is empty.
+    """
 
     data_dir: str
     work_dir: str
     handler: str = "features"
+    feature_list: tuple[str, ...] = ()
     stages: Stages = field(default_factory=Stages)
     inputs: Inputs = field(default_factory=Inputs)
     encoding: Encoding = field(default_factory=Encoding)
@@ -134,8 +139,8 @@ def _converted(current: Any, value: Any, path: str) -> Any:
             value = json.loads(value.lower() if isinstance(current, bool) else value)
         except json.JSONDecodeError as error:
             raise ValueError(f"cannot read {value!r} as a value of {path}") from error
-    if isinstance(current, tuple) and isinstance(value, list) and value:
-        return tuple(_converted(current[0], item, path) for item in value)
+    if isinstance(current, tuple) and isinstance(value, list) and (value or not current):
+        return tuple(_converted(current[0] if current else "", item, path) for item in value)
     if type(current) is float and type(value) is int:
         return float(value)
     if type(value) is not type(current):

@@ -6,7 +6,10 @@ and white space stops the job.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +81,22 @@ def read_list_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, lists)
 
 
+def read_default_lists(spark: SparkSession) -> DataFrame:
+    """``list_name`` and ``phrase`` from the English list files in the package's ``lists`` folder."""
+    lines = (
+        (file.name.removesuffix(".txt"), line)
+        for file in resources.files("inkgrade").joinpath("lists").iterdir()
+        for line in file.read_text(encoding="utf-8").splitlines()
+    )
+    return _entries(summary_table(spark, lines, "list_name string, value string"), "list_name")
+
+
+def write_tag_pairs(spark: SparkSession, pairs: Sequence[TagPair], path: str) -> None:
+    """Write pairs to an unused path, in the form that ``read_tag_pairs`` takes."""
+    lines = ["[", *(f"({json.dumps(first)}, {json.dumps(second)})," for first, second in pairs), "]"]
+    summary_table(spark, [("\n".join(lines),)], "value string").coalesce(1).write.text(path)
+
+
 def read_tag_pairs(spark: SparkSession, path: str) -> tuple[TagPair, ...]:
     """The pairs in a file like ``[('MD', 'VB'), (',', 'PRP')]``. Each will become a column."""
     require(spark, path)

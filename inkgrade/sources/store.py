@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from inkgrade.session import hadoop_path, side_by_side, write_table
 
 _MARKER = "_COMMITTED"
+# Marks a version that replaces all before it, unlike a journal's increment.
+_WHOLE = "_WHOLE"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -41,11 +43,13 @@ def latest(spark: SparkSession, path: str) -> str | None:
 @contextmanager
 def new_version(spark: SparkSession, path: str, number: int | None = None) -> Iterator[str]:
     """A folder to write into, which becomes the newest version if the block succeeds."""
+    markers = [_MARKER] if number else [_WHOLE, _MARKER]
     number = number or max(committed(spark, path), default=0) + 1
     folder = f"{path}/{number:09d}-{uuid.uuid4().hex[:8]}"
     yield folder
-    file_system, marker = hadoop_path(spark, f"{folder}/{_MARKER}")
-    file_system.create(marker, False).close()
+    for name in markers:
+        file_system, marker = hadoop_path(spark, f"{folder}/{name}")
+        file_system.create(marker, False).close()
 
 
 def _write_all(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> list[DataFrame]:
@@ -74,6 +78,25 @@ def read_published(spark: SparkSession, path: str, name: str = "") -> DataFrame
     return spark.read.parquet(f"{folder}/{name}")
 
 
+def outdated(spark: SparkSession, root: str, keep: int = 1) -> Iterator[str]:
+    """The finished folders below ``root`` that no reader opens, for a retention rule to expire.
+
+    Of a replaced output, the newest ``keep`` versions are left out. Of a journal, all folders are
+    left out that later ones have not absorbed.
+    """
+    if keep < 1:
+        raise ValueError("the current version must be kept")
+    if versions := list(committed(spark, root).values()):
+        if exists(spark, f"{versions[-1]}/{_WHOLE}"):
+            yield from versions[:-keep]
+        else:
+            yield from Journal(spark, root).superseded()
+        return
+    file_system, location = hadoop_path(spark, root)
+    for name in sorted(e.getPath().getName() for e in file_system.listStatus(location) if e.isDirectory()):
+        yield from outdated(spark, f"{root.rstrip('/')}/{name}", keep)
+
+
 class Journal:
     """Named tables that grow together by increments, for caches and stream outputs.
 

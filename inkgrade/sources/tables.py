@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import select
+from inkgrade.functions.sql import column
 from inkgrade.sources import store
 from inkgrade.sources.schemas import TABLES, Schema, ddl
 
@@ -33,11 +34,10 @@ def require(spark: SparkSession, path: str) -> None:
         raise MissingInput(f"input not found: {path}")
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder under its declared schema, repeated rows included."""
-    path = table_path(data_dir, name)
-    require(spark, path)
-    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+def load(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """Some ``columns``, by default all, of a table in the data folder, repeated rows included."""
+    needed = {field: TABLES[name][field] for field in columns or TABLES[name]}
+    return read_checked(spark, table_path(data_dir, name), needed)
 
 
 def read_checked(
@@ -51,13 +51,14 @@ def read_checked(
     require(spark, path)
     is_csv = path.rstrip("/").endswith(".csv")
     reader = spark.read.format("csv").options(**CSV_OPTIONS) if is_csv else spark.read
-    present = (reader.csv(path) if is_csv else reader.parquet(path)).columns
+    stored = reader.csv(path) if is_csv else reader.parquet(path)
+    present = stored.columns
     missing = [name for name in needed if name not in present]
     if missing:
         raise MissingInput(f"{path} lacks the columns {', '.join(missing)}")
     wanted = needed | {name: kind for name, kind in (optional or {}).items() if name in present}
     if not is_csv:
-        return reader.schema(ddl(wanted)).parquet(path)
+        return select(stored, **{name: f"CAST({column(name)} AS {wanted[name]})" for name in wanted})
     in_file_order = {name: wanted.get(name, "string") for name in present}
     return select(reader.schema(ddl(in_file_order)).csv(path, mode="FAILFAST"), *wanted)
 

@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from inkgrade.frames import aggregate, select
 from inkgrade.functions.sql import column, literal
 from inkgrade.operators.copies import drop_copies, without_keys
+from inkgrade.operators.lookup import narrowed
 from inkgrade.session import persisted
 from inkgrade.sources.schemas import Schema, ddl
 from inkgrade.sources.store import Journal
-from inkgrade.sources.tables import require
+from inkgrade.sources.tables import read_checked, require
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -26,8 +27,13 @@ Commit = Callable[..., None]
 def read_stream(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """A Parquet folder or file as a stream. Spark takes a single file only by a glob pattern."""
+    """A Parquet folder or file as a stream. Files that are already there must fit ``schema``.
+
+    Spark takes a single file only by a glob pattern.
+    """
     require(spark, path)
+    if spark.read.schema(ddl(schema)).parquet(path).inputFiles():
+        read_checked(spark, path, schema)
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -82,10 +88,11 @@ class Intake:
     def _take(self, batch: DataFrame, journal: Journal) -> None:
         fresh, seen = drop_copies(batch, self.key), journal.read("seen")
         if seen is not None:
-            # Ids mostly rise with time, so their range skips most of the stored files.
+            # Ids mostly rise with time, so their range skips most of the stored files. One late
+            # id widens the range, so what is read is also narrowed before it is shuffled.
             low, high = aggregate(batch, low=f"min({self.key})", high=f"max({self.key})").first()
             nearby = seen.where(f"{self.key} BETWEEN {literal(low)} AND {literal(high)}")
-            fresh = without_keys(fresh, nearby, [self.key])
+            fresh = without_keys(fresh, narrowed(nearby, batch, self.key), [self.key])
         with persisted(fresh):
             if seen is None or not fresh.isEmpty():
                 self.process(fresh, partial(journal.append, seen=select(fresh, self.key)))

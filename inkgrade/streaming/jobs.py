@@ -42,7 +42,8 @@ def submission_features(folder: str, extractor: FeatureExtractor) -> Intake:
 
 def current_scores(folder: str, extractor: FeatureExtractor, scorer: Scorer) -> Intake:
     """Keeps the scores of each essay's latest submission in the table ``predictions``."""
-    inputs = feature_vector(scorer.scaler.features if scorer.scaler else extractor.names)
+    scorer.require_inputs(extractor.version)
+    inputs = feature_vector(scorer.features)
 
     def process(submissions: DataFrame, commit: Commit) -> None:
         features = extractor.extract(keep_latest(_versions(submissions)))

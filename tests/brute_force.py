@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import string
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,6 +80,16 @@ def linear_error(x, y, other_x, other_y, penalty: float = 0.0) -> float:
     return rmse(intercepts + other_x @ weights, other_y).mean()
 
 
+def lasso_weights(centred: np.ndarray, y: np.ndarray, alpha: float) -> np.ndarray:
+    """By coordinate descent, for every column of ``y``."""
+    gram, pull = centred.T @ centred / len(y), centred.T @ y / len(y)
+    weights = np.zeros_like(pull)
+    for j in np.tile(np.flatnonzero(gram.diagonal() > 1e-20), 1000):
+        free = pull[j] - gram[j] @ weights + gram[j, j] * weights[j]
+        weights[j] = np.sign(free) * np.maximum(np.abs(free) - alpha, 0) / gram[j, j]
+    return weights
+
+
 def assert_elastic_net_optimal(x, y, intercept, weights, alpha: float, l1_ratio: float) -> float:
     """Check the conditions for a minimum, and return the objective."""
     weights = np.asarray(weights)
@@ -134,3 +147,19 @@ def svr_predictions(x, y, other_x, c: float, epsilon: float, degree: int = 1) ->
         x, other_x = np.split(kernel_coordinates(kernel), [len(x)])
     intercept, weights, _ = exact_svr(x, y, c, epsilon)
     return intercept + other_x @ weights
+
+
+def tfidf(corpus, texts, min_df: int) -> np.ndarray:
+    """Unit vectors of two- to four-word terms for ``texts``, in the vocabulary of ``corpus``."""
+    deleted = dict.fromkeys(ord(mark) for mark in string.punctuation if mark not in "'`")
+
+    def terms(text: str | None) -> Counter:
+        words = re.findall(r"[^\W_]{2,}", (text or "").translate(deleted).lower())
+        starts = ((at, n) for n in (2, 3, 4) for at in range(len(words) - n + 1))
+        return Counter(" ".join(words[at : at + n]) for at, n in starts)
+
+    df = Counter(term for text in corpus for term in terms(text))
+    kept = [term for term in df if min_df <= df[term] <= 0.8 * len(corpus)]
+    idf = np.log((1 + len(corpus)) / (1 + np.array([df[term] for term in kept]))) + 1
+    raw = np.array([[held[term] for term in kept] for held in map(terms, texts)]) * idf
+    return raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-12)

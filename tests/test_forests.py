@@ -8,7 +8,7 @@ from inkgrade.models.dataset import Dataset
 from inkgrade.models.forest import Forests, ForestSettings
 from inkgrade.plans import fits, selection
 from inkgrade.sources.schemas import SCORES
-from tests.brute_force import Split, rmse
+from tests.brute_force import Split, lasso_weights, rmse, svr_predictions
 
 SMALL_FOREST = ForestSettings(n_trees=4, max_depth=2)
 
@@ -35,29 +35,35 @@ def test_forest_predictions_beat_the_mean_and_stay_in_range(spark, small_dir):
     assert 1 <= predicted.min() and predicted.max() <= 5
 
 
-def test_selection_by_forest(spark, odd_dir):
-    rows = selection.select_by_forest(spark, odd_dir, SMALL_FOREST).toPandas().set_index("feature")
+def test_selection_by_forest(spark, small_dir):
+    rows = selection.select_by_forest(spark, small_dir).toPandas().set_index("feature")
     assert rows.importance.sum() == pytest.approx(1) and rows.importance["pair_sym_sym"] == 0
     assert rows.selected.tolist() == (rows.importance >= 1 / 64).tolist()
     assert sorted(rows.rank_no) == list(range(1, 65))
-    baseline = Split.of_archive(odd_dir, seed=100).baseline
-    assert (rows[["mcrmse_all", "mcrmse_selected"]] < baseline).all(axis=None)
+    baseline = Split.of_archive(small_dir, seed=100).baseline
+    assert (rows[["mcrmse_all", "mcrmse_selected"]] <= 0.85 * baseline).all(axis=None)
 
 
-def test_forest_sweep(spark, odd_dir):
-    rows = selection.k_best_sweep_forest(spark, odd_dir, SMALL_FOREST, sizes=(3, 50)).collect()
+def test_forest_sweep(spark, small_dir):
+    rows = selection.k_best_sweep_forest(spark, small_dir, sizes=(3, 50)).collect()
     assert set(rows[0].features) < set(rows[1].features)
     assert [row.k for row in rows if row.best] == [min(rows, key=lambda row: row.mcrmse).k]
-    assert max(row.mcrmse for row in rows) < Split.of_archive(odd_dir, seed=100).baseline
+    assert max(row.mcrmse for row in rows) <= 0.85 * Split.of_archive(small_dir, seed=100).baseline
 
 
-def test_model_comparison(spark, odd_dir):
-    split = Split.of_archive(odd_dir, seed=100)
-    result = fits.model_comparison(spark, odd_dir, SMALL_FOREST).toPandas()
+def test_model_comparison(spark, small_dir):
+    split = Split.of_archive(small_dir, seed=100)
+    result = fits.model_comparison(spark, small_dir).toPandas()
     errors = result.groupby("model").rmse.mean()
     np.testing.assert_allclose(result.mcrmse, errors[result.model])
     assert len(result) == 36 and set(result.n_held_out) == {len(split.held_ids)}
     assert errors["mean"] == pytest.approx(split.baseline)
     assert errors["least_squares"] == pytest.approx(split.linear_error(slice(None)))
     assert errors["ridge"] == pytest.approx(split.linear_error(slice(None), penalty=1))
-    assert errors["forest"] < split.baseline
+    assert errors["forest"] <= 0.85 * split.baseline
+
+    x, held_x = (side - split.x.mean(axis=0) for side in (split.x, split.held_x))
+    by_svr = np.column_stack([svr_predictions(x, y, held_x, 1, 0.1) for y in split.y.T])
+    assert errors["linear_svr"] == pytest.approx(rmse(by_svr, split.held_y).mean(), rel=3e-3)
+    by_lasso = split.y.mean(axis=0) + held_x @ lasso_weights(x, split.y, alpha=1)
+    assert errors["lasso"] == pytest.approx(rmse(by_lasso, split.held_y).mean(), rel=1e-4)

@@ -22,14 +22,13 @@ def plan_of(capsys):
     return explained
 
 
-def test_feature_extraction_shuffles_the_essays_once_and_runs_no_python(spark, tiny_dir, plan_of):
+def test_feature_extraction_reads_each_text_once_and_tags_each_token_once(spark, tiny_dir, plan_of):
     extractor = load_extractor(spark, default_settings(spark, tiny_dir))
-    features = extractor.extract(graded_essays(spark, tiny_dir, "full_text", *SCORES))
-    features.collect()
-    plan = plan_of(features)
-    assert len(re.findall(r"- Exchange hashpartitioning\(text_id", plan)) == 1
-    assert len(re.findall(r"- BroadcastExchange", plan)) == 2
-    assert not re.search("Python|Arrow", plan)
+    plan = plan_of(extractor.extract(graded_essays(spark, tiny_dir, "full_text", *SCORES)))
+    steps = re.findall(r"^[ :]*[+:]- (\w+)", plan, re.MULTILINE)
+    dropping_copies = ["SortAggregate", "Sort", "Exchange", "SortAggregate", "Sort", "FileScan"]
+    assert [step for step in steps if step != "Project"] == dropping_copies
+    assert plan.count("THEN NNP") == 1
 
 
 def test_a_large_table_is_measured_before_it_is_shuffled(spark, tiny_dir, tmp_path, plan_of):

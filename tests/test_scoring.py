@@ -11,7 +11,7 @@ import pytest
 
 from inkgrade.__main__ import main
 from inkgrade.models.forest import ForestSettings
-from inkgrade.models.scorer import ScoreModel, Scorer
+from inkgrade.models.scorer import ScoreModel, Scorer, StaleModels
 from inkgrade.models.specs import EMBEDDING_MODELS, FEATURE_MODELS, FEATURE_TRAINING, Svr
 from inkgrade.operators.features import feature_names
 from inkgrade.operators.scaling import StandardScaler
@@ -23,7 +23,7 @@ from inkgrade.sources import store
 from inkgrade.sources.schemas import SCORES
 from inkgrade.sources.tables import MissingInput
 from tests.brute_force import Split, assert_elastic_net_optimal, ridge, rmse, svr_predictions
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, essays_of, run_sql
 
 
 def by_id(rows: pd.DataFrame) -> pd.DataFrame:
@@ -204,12 +204,40 @@ def test_list_files_in_the_settings_replace_single_lists(spark, odd_dir, tmp_pat
 
 
 def test_list_files_alone_need_no_table_of_lists(spark, odd_dir, tmp_path):
+    data_dir = shutil.copytree(odd_dir, tmp_path / "data", ignore=lambda *_: ["phrase_lists.parquet"])
     (tmp_path / "list.txt").write_text("['as well']")
-    lists = ("connective", "two_word", "three_word", "phrasal_verb")
-    overrides = [f"inputs.list_files.{name}={tmp_path}/list.txt" for name in lists]
-    overrides.append(f"inputs.phrase_lists={tmp_path}/absent.parquet")
-    inline = load_extractor(spark, Settings(odd_dir, "unused").overridden(overrides)).phrases.inline
+    overrides = [f"inputs.list_files.two_word={tmp_path}/list.txt"]
+    settings = Settings(str(data_dir), "unused").overridden(overrides)
+    inline = load_extractor(spark, settings).phrases.inline
     assert inline["two_word"] == ["as well"] and "themselves" in inline["stopword"]
+    assert {len(entry.split()) for entry in inline["three_word"]} == {3}
+    with pytest.raises(MissingInput):
+        load_extractor(spark, settings.overridden([f"inputs.phrase_lists={tmp_path}/typo.parquet"]))
+
+
+def test_the_default_lists_score_every_new_essay(spark, odd_dir, feature_scores, tmp_path):
+    found = jobs.default_lists_scoring_job(spark, odd_dir, str(tmp_path)).toPandas()
+    assert sorted(found.text_id) == sorted(feature_scores.text_id)
+    assert np.isfinite(by_id(found)).all(axis=None)
+    extractor = load_extractor(spark, Settings(odd_dir, "unused", inputs=Inputs(default_lists=True)))
+    essay = essays_of(spark, ["However we give up, for example in order to find out"])
+    row = extractor.extract(essay).first()
+    assert (row.unique_linking_words_count, row.linking_phrases_count, row.phrasal_verbs_count) == (1, 2, 2)
+
+
+def test_other_word_lists_stop_prediction_and_rebuild_the_table(
+    spark, odd_dir, work_dir, feature_scores, tmp_path
+):
+    pd.read_parquet(f"{odd_dir}/spelling_words.parquet")[::2].to_parquet(tmp_path / "half.parquet")
+    copy = str(shutil.copytree(work_dir, tmp_path / "work"))
+    run = ScoringRun(spark, Settings(odd_dir, copy, inputs=Inputs(spelling_words=f"{tmp_path}/half.parquet")))
+    run.load()
+    with pytest.raises(StaleModels, match="train again"):
+        run.predict()
+    mistakes = "avg(spelling_mistakes_percent)"
+    before = run.stored_table().selectExpr(mistakes).first()
+    assert run.graded_table().selectExpr(mistakes).first() > before
+    assert run.completed == ["load", "preprocess"]
 
 
 def test_the_example_settings_are_the_defaults():
@@ -230,6 +258,7 @@ def test_overrides_reach_nested_settings():
     assert settings.features.models["syntax"] == Svr(c=2.0, epsilon=0.4)
     assert len(settings.embeddings.candidates()["syntax"]) == 192
     assert FEATURE_MODELS["syntax"].c == 0.1
+    assert settings.overridden(['feature_list=["mtld"]']).feature_list == ("mtld",)
 
 
 @pytest.mark.parametrize(
@@ -257,3 +286,14 @@ def test_the_command_lists_and_runs_queries(spark, tiny_dir, tmp_path, capsys):
     assert main(["query", "score_histograms", tiny_dir, str(tmp_path)]) == 0
     assert store.read_published(spark, f"{tmp_path}/results/score_histograms").count() == 54
     assert main(["query", "score_histograms", str(tmp_path), str(tmp_path)]) == 1
+
+
+def test_only_folders_that_no_reader_opens_are_outdated(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(store.Journal, "fan_in", 2)
+    journal = store.Journal(spark, f"{tmp_path}/stream/tables")
+    for number in range(3):
+        store.publish(spark.range(number, numPartitions=1), f"{tmp_path}/replaced")
+        journal.append(rows=spark.range(1, numPartitions=1))
+    assert main(["outdated", str(tmp_path), "--keep", "2"]) == 0
+    expected = [store.committed(spark, f"{tmp_path}/{path}")[1] for path in ("replaced", "stream/tables")]
+    assert capsys.readouterr().out.split() == expected

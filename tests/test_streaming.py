@@ -4,37 +4,75 @@ import shutil
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from inkgrade.frames import aggregate
-from inkgrade.plans import streams, streams_sql
+from inkgrade.models.scorer import ScoreModel, Scorer, StaleModels
+from inkgrade.plans import streams, streams_sql, text_sql
+from inkgrade.plans.inputs_sql import LATEST_SUBMISSIONS, over
+from inkgrade.scoring import load_extractor
+from inkgrade.settings import Settings
+from inkgrade.sources.schemas import SCORES
 from inkgrade.streaming.intake import Intake, read_stream, summed_by
 from tests.comparing import assert_same_rows, run_sql, table
 
 
+def in_two_waves(spark, query, source: str, tables: str, tmp_path, between_waves=lambda: None):
+    """Run a query, and restart it, on shuffled and overlapping parts of the ``source`` table."""
+    data_dir = shutil.copytree(tables, tmp_path / "data", ignore=lambda *_: [f"{source}.parquet"])
+    inbox = data_dir / f"{source}.parquet"
+    inbox.mkdir()
+    rows = pq.read_table(f"{tables}/{source}.parquet")
+    rows = rows.take(np.random.default_rng(0).permutation(len(rows)))
+    pq.write_table(rows[: 2 * len(rows) // 3], inbox / "first.parquet")
+    query(spark, str(data_dir), str(tmp_path / "work"))
+    between_waves()
+    pq.write_table(rows[len(rows) // 3 :], inbox / "second.parquet")
+    return query(spark, str(data_dir), str(tmp_path / "work")).toArrow()
+
+
 @pytest.mark.parametrize(
     ("query", "sql", "source"),
     [
+        (streams.stream_essay_features, streams_sql.STREAM_ESSAY_FEATURES, "new_essays"),
         (streams.stream_embedding_upsert, streams_sql.STREAM_EMBEDDING_UPSERT, "new_essays"),
         (streams.stream_daily_profile, streams_sql.STREAM_DAILY_PROFILE, "new_essays"),
         (streams.stream_daily_mcrmse, streams_sql.STREAM_DAILY_MCRMSE, "second_marks"),
     ],
-    ids=["embeddings", "volume", "errors"],
+    ids=["features", "embeddings", "volume", "errors"],
 )
 def test_shuffled_and_repeated_arrivals_across_a_restart(
     spark, odd_dir, tmp_path, query, sql, source
 ):
-    data_dir = shutil.copytree(odd_dir, tmp_path / "data", ignore=lambda *_: [f"{source}.parquet"])
-    inbox = data_dir / f"{source}.parquet"
-    inbox.mkdir()
-    rows = pq.read_table(f"{odd_dir}/{source}.parquet")
-    order = np.random.default_rng(0).permutation(len(rows))
-    for wave, part in enumerate((order[: 2 * len(rows) // 3], order[len(rows) // 3 :])):
-        pq.write_table(rows.take(part), inbox / f"wave{wave}.parquet")
-        result = query(spark, str(data_dir), str(tmp_path / "work"))
-    assert_same_rows(result.toArrow(), run_sql(sql, odd_dir))
+    assert_same_rows(in_two_waves(spark, query, source, odd_dir, tmp_path), run_sql(sql, odd_dir))
+
+
+def test_uploads_across_a_restart_give_the_ledger_of_one_batch(spark, odd_dir, tmp_path):
+    ledger = in_two_waves(spark, streams.stream_csv_ingest, "essay_files", odd_dir, tmp_path)
+    assert_same_rows(ledger, streams.stream_csv_ingest(spark, odd_dir).toArrow())
+
+
+def test_a_restarted_stream_keeps_its_models(spark, odd_dir, tmp_path):
+    settings = Settings(odd_dir, str(tmp_path / "work"))
+    version = load_extractor(spark, settings).version
+
+    def save_models(weight: float) -> None:
+        models = dict.fromkeys(SCORES, ScoreModel(0.0, np.array([weight])))
+        Scorer(models, None, version, ("sentence_count",)).save(spark, settings.output_path("models"))
+
+    save_models(1.0)
+    query = streams.stream_essay_scoring
+    found = in_two_waves(spark, query, "new_essays", odd_dir, tmp_path, lambda: save_models(2.0))
+    latest = over(LATEST_SUBMISSIONS, text_sql.SENTENCE_FEATURES_OF_ESSAYS)
+    expected = run_sql(f"SELECT text_id, sentence_count AS syntax FROM ({latest})", odd_dir)
+    assert_same_rows(found.select(["text_id", "syntax"]), expected)
+
+    pq.write_table(pa.table({"word": ["only"]}), tmp_path / "data" / "spelling_words.parquet")
+    with pytest.raises(StaleModels):
+        query(spark, str(tmp_path / "data"), settings.work_dir)
 
 
 def test_failed_batches_and_lost_checkpoints_count_nothing_twice(spark, tmp_path):

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from inkgrade.models import specs
+from inkgrade.models import specs, svr
 from inkgrade.models.dataset import Dataset
 from inkgrade.models.specs import ElasticNet, Svr
 from inkgrade.models.training import train
@@ -151,3 +151,29 @@ def test_embedding_grid_search_covers_the_grid(spark, odd_dir):
         c = row.c * row.gamma**degree if row.kernel == "poly" else row.c
         exact = cross_validated(split, 3, (1,), svr_error(row.score, c, row.epsilon, degree))
         assert row.cv_rmse == pytest.approx(exact, rel=0.005 if row.kernel == "linear" else 0.15)
+
+
+def test_the_search_with_many_essays_tracks_exact_fits_at_a_large_c(spark, small_dir):
+    split = embedding_split(small_dir)
+    assert len(split.x) > 500
+    models = {"cohesion": specs.EMBEDDING_MODELS["cohesion"]}
+    grid = {"c": (10.0,), "degree": (2, 3, 5), "epsilon": (0.1,)}
+    training = replace(specs.EMBEDDING_SEARCH, models=models, svr_grid=grid)
+    for row in fits.embedding_grid_search(spark, small_dir, training=training).collect():
+        exact = cross_validated(split, 3, (1,), svr_error("cohesion", 10, 0.1, row.degree))
+        assert row.cv_rmse == pytest.approx(exact, rel=0.25)
+
+
+def test_late_passes_replay_few_visits_and_an_unfinished_fit_raises(spark, awkward, monkeypatch):
+    replayed, one_pass = [], svr._newton_pass
+
+    def watched(data, descents, n_rows):
+        replayed.append(len(descents[0].visits))
+        return one_pass(data, descents, n_rows)
+
+    monkeypatch.setattr(svr, "_newton_pass", watched)
+    monkeypatch.setattr(svr, "MAX_PASSES", 8)
+    data = Dataset.of(spark.createDataFrame(awkward), AWKWARD_FEATURES, seed=123).materialized()
+    with pytest.raises(ArithmeticError, match="missed the tolerance"):
+        svr.fit_svr(data, [svr.SvrGroup(data.moments().train, [(0, 10.0, 0.1)], tolerance=1e-12)])
+    assert replayed == [1, 2, 3, 4, 5, 6, 6, 6]
