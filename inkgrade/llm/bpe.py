@@ -87,9 +87,9 @@ def _pieces(pattern: regex.Pattern, text: str) -> list[str]:
 def _find_boundaries(pattern: regex.Pattern, batches: Batches) -> Batches:
     for batch in ragged.sliced(batches, "body"):
         ends = []
-        for start, body, overlap in zip(*(batch[c].to_pylist() for c in ("start", "body", "overlap"))):
-            settled = _pieces(pattern, body + overlap)[:-_UNSETTLED_PIECES]
-            ends.append(list(accumulate(map(len, settled), initial=start)))
+        for chunk in batch.select(["start", "body", "overlap"]).to_pylist():
+            settled = _pieces(pattern, chunk["body"] + chunk["overlap"])[:-_UNSETTLED_PIECES]
+            ends.append(list(accumulate(map(len, settled), initial=chunk["start"])))
         kept = batch.select(["doc_id", "digest", "start", "body", "copies"])
         yield kept.append_column("ends", pa.array(ends, pa.list_(pa.int32())))
 

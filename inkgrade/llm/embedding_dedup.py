@@ -143,7 +143,8 @@ def _cores(points: DataFrame, threshold: float, crowd: int) -> DataFrame:
     offers = offers.join(select(points, anchor="id", centre="vector"), "anchor").join(points, "id")
     squares = f"{_dot('vector', 'vector')} * {_dot('centre', 'centre')}"
     cosine = f"nanvl(try_divide({_dot('vector', 'centre')}, sqrt({squares})), 0D)"
-    close = offers.where(f"id = anchor OR {cosine} > {literal(math.sqrt((1 + threshold) / 2) + 1e-9)}")
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+    close = offers.where(f"id = anchor OR {cosine} > {literal(half_angle_cosine)}")
     return aggregate(close, "id", copies="max(copies)", anchor="min_by(anchor, xxhash64(anchor))")
 
 

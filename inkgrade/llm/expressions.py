@@ -28,4 +28,5 @@ def running(values: Sql, combine: str) -> Sql:
     earlier = "so_far[at - shiftleft(1, level)]"
     step = f"if(at < shiftleft(1, level), item, {combine.format(earlier, 'item')})"
     levels = f"sequence(0, int(log2(greatest(size({values}), 1))))"
-    return f"aggregate({levels}, {values}, (so_far, level) -> transform(so_far, (item, at) -> {step}))"
+    widened = f"transform(so_far, (item, at) -> {step})"
+    return f"aggregate({levels}, {values}, (so_far, level) -> {widened})"

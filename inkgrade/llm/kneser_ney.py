@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +27,37 @@ from inkgrade.frames import aggregate, extend, select
 from inkgrade.llm import ragged, tables
 from inkgrade.llm import trigram_shards as shards
 from inkgrade.llm.trigram_shards import CELL, WORD_BITS, WORD_MASK, Vocabulary
-from inkgrade.operators.lookup import Lookup
 from inkgrade.session import materialize
 
 _BLOCK_BYTES = 6 << 20
 _MAX_SHARDS = 1 << 20
 _MAX_WORD_CHARS = 64
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Estimating discounts needs no distinction among counts from this one up.
+_MANY = 5
 # Log-probabilities are whole numbers of this unit, so that sums do not depend on their order.
 _UNITS_PER_NAT = 1_000_000
 
 _SHARD = f"""shard int, n_tokens bigint, {CELL}, spectrum array<bigint>,
     whole array<struct<word int, count bigint, types bigint>>,
     spanning array<struct<bigram bigint, count bigint, first_shard int, last_shard int>>"""
+_PROBE = f"shard int, salt int, {CELL}, doc_ids array<bigint>, owners array<binary>"
+_PARTIAL_SUM = "doc_id bigint, cost bigint, n bigint, n_unknown bigint"
 _COUNTS, _SPANNING, _PROBES = range(3)
 
 Batches = Iterator[pa.RecordBatch]
-Smoothing = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Smoothing(NamedTuple):
+    """What all shards share: the unigram probabilities and the discounts of the upper levels."""
+
+    unigram: np.ndarray
+    of_bigrams: np.ndarray
+    of_trigrams: np.ndarray
+
+
+def _spectrum(counts: np.ndarray) -> list[int]:
+    return np.bincount(np.minimum(counts, _MANY), minlength=_MANY)[1:_MANY].tolist()
 
 
 def discounts(spectrum: list[int]) -> np.ndarray:
@@ -117,27 +132,35 @@ def _merge_counts(vocabulary: Vocabulary, batches: Batches) -> Iterator[list[dic
             if (pending := pending + cell["n"]) > vocabulary.shard_tokens:
                 parts, pending = [shards.summed(parts)], 0
         keys, counts = shards.summed(parts)
+        record = {"shard": shard, "n_tokens": counts.sum(), "spectrum": _spectrum(counts)}
+        yield [record | shards.to_cell(keys, counts) | _continuations(vocabulary, keys)]
+
 
-        bigrams, follows = np.unique(shards.bigram_of(keys), return_counts=True)
-        first, last = vocabulary.shard_range(bigrams >> WORD_BITS)
-        classes = (bigrams & WORD_MASK) << 3 | np.minimum(follows, 5)
-        classes, types = np.unique(classes[first == last], return_counts=True)
-        summary = {
-            "spectrum": np.bincount(np.minimum(counts, 5), minlength=5)[1:5],
-            "whole": list(zip((classes >> 3).tolist(), (classes & 7).tolist(), types.tolist())),
-            "spanning": list(zip(*(x[first < last].tolist() for x in (bigrams, follows, first, last)))),
-        }
-        yield [{"shard": shard, "n_tokens": counts.sum(), **shards.to_cell(keys, counts), **summary}]
+def _continuations(vocabulary: Vocabulary, trigrams: np.ndarray) -> dict[str, list[tuple]]:
+    """How many different words precede each bigram within a shard.
+
+    Counts that are ``whole`` are summarised by last word; those ``spanning`` shards are listed.
+    """
+    bigrams, counts = np.unique(shards.bigram_of(trigrams), return_counts=True)
+    first, last = vocabulary.shard_range(bigrams >> WORD_BITS)
+    classes = (bigrams & WORD_MASK) * (_MANY + 1) + np.minimum(counts, _MANY)
+    classes, types = np.unique(classes[first == last], return_counts=True)
+    found = {
+        "whole": np.column_stack([*np.divmod(classes, _MANY + 1), types]),
+        "spanning": np.column_stack([bigrams, counts, first, last])[first < last],
+    }
+    return {name: list(map(tuple, rows.tolist())) for name, rows in found.items()}
 
 
 def _probe(vocabulary: Vocabulary, salts: np.ndarray, batches: Batches) -> Iterator[list[dict]]:
     """Each block's trigrams by shard and salt. A document's route depends on nothing but itself."""
     for batch in ragged.sliced(batches, n_bytes=_BLOCK_BYTES):
         doc_ids = batch["doc_id"].to_numpy()
+        hashes = ragged.mix(doc_ids.view(np.uint64))
         keys, rows = (x.view(np.uint64) for x in vocabulary.trigrams(batch["text"]))
         both, counts = np.unique(keys * ragged.MAX_SLICE_ROWS + rows, return_counts=True)
         keys, rows = (x.view(np.int64) for x in np.divmod(both, ragged.MAX_SLICE_ROWS))
-        shard_of, hashes, cells = vocabulary.shard_of(keys), ragged.mix(doc_ids.view(np.uint64)), []
+        shard_of, cells = vocabulary.shard_of(keys), []
         for run in ragged.runs(shard_of):
             shard = shard_of[run.start]
             salt = (hashes % int(salts[shard]))[rows[run]]
@@ -145,35 +168,42 @@ def _probe(vocabulary: Vocabulary, salts: np.ndarray, batches: Batches) -> Itera
             for part in ragged.runs(salt[order]):
                 at = run.start + order[part]
                 present = np.bincount(rows[at], minlength=len(batch)) > 0
-                owners = shards.squeeze((np.cumsum(present) - 1)[rows[at]])
-                cell = {"shard": shard, "salt": salt[order[part.start]], "owners": owners}
-                cells.append(cell | {"doc_ids": doc_ids[present]} | shards.to_cell(keys[at], counts[at]))
+                cell = {
+                    "shard": shard,
+                    "salt": salt[order[part.start]],
+                    "doc_ids": doc_ids[present],
+                    "owners": shards.squeeze((np.cumsum(present) - 1)[rows[at]]),
+                }
+                cells.append(cell | shards.to_cell(keys[at], counts[at]))
         yield cells
 
 
+def _levels(model: list[dict], smoothing: Smoothing) -> tuple[_Level, _Level]:
+    """The bigram and trigram level of a shard, from its records."""
+    trigrams = shards.summed([shards.from_cell(r) for r in model if r["part"] == _COUNTS])
+    spanning = [np.array([r["bigrams"], r["follows"]]) for r in model if r["part"] == _SPANNING]
+    own, follows = np.unique(shards.bigram_of(trigrams[0]), return_counts=True)
+    whole = ~np.isin(own >> WORD_BITS, [keys[0] >> WORD_BITS for keys, _ in spanning])
+    bigrams = shards.summed([(own[whole], follows[whole]), *spanning])
+    return _Level(*bigrams, smoothing.of_bigrams), _Level(*trigrams, smoothing.of_trigrams)
+
+
 def _score(smoothing: Smoothing, batches: Batches) -> Batches:
     """Join each shard, which comes first in its group, with the probes that stream after it."""
-    unigram, bigram_discounts, trigram_discounts = smoothing
     for _, records in _grouped(batches, "shard", "salt"):
-        trigrams, spanning, levels = shards.summed([]), [], None
+        model, levels = [], None
         for record in records:
-            if record["part"] == _COUNTS:
-                trigrams = shards.from_cell(record)
+            if record["part"] != _PROBES:
+                model.append(record)
                 continue
-            if record["part"] == _SPANNING:
-                spanning.append((np.array(record["bigrams"]), np.array(record["follows"])))
-                continue
-            if levels is None:
-                own, follows = np.unique(shards.bigram_of(trigrams[0]), return_counts=True)
-                whole = ~np.isin(own >> WORD_BITS, [keys[0] >> WORD_BITS for keys, _ in spanning])
-                bigrams = shards.summed([(own[whole], follows[whole]), *spanning])
-                levels = _Level(*bigrams, bigram_discounts), _Level(*trigrams, trigram_discounts)
+            bigrams, trigrams = levels = levels or _levels(model, smoothing)
             keys, counts = shards.from_cell(record)
-            p = levels[0].probability(shards.bigram_of(keys), unigram[keys & WORD_MASK])
-            cost = counts * np.rint(-_UNITS_PER_NAT * np.log(levels[1].probability(keys, p)))
+            words = keys & WORD_MASK
+            p = bigrams.probability(shards.bigram_of(keys), smoothing.unigram[words])
+            cost = np.rint(-_UNITS_PER_NAT * np.log(trigrams.probability(keys, p)))
             owners = shards.expand(record["owners"], record["n"])
-            sums = {"cost": cost, "n": counts, "n_unknown": counts * (keys & WORD_MASK == shards.UNKNOWN)}
-            sums = {name: np.bincount(owners, x).astype(np.int64) for name, x in sums.items()}
+            terms = {"cost": cost, "n": 1, "n_unknown": words == shards.UNKNOWN}
+            sums = {name: np.bincount(owners, counts * x).astype(int) for name, x in terms.items()}
             yield pa.record_batch({"doc_id": record["doc_ids"], **sums})
 
 
@@ -182,7 +212,8 @@ def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> tuple[Vocabul
     counted = aggregate(texts.mapInArrow(_count_words, "word string, n bigint"), "word", n="sum(n)")
     counted = materialize(counted, "word-counts")
     total = aggregate(counted, tokens="coalesce(sum(n), 0)", types="count(*)").first()
-    top = counted.where(f"length(word) <= {_MAX_WORD_CHARS}").orderBy(F.desc("n"), "word").take(size)
+    eligible = counted.where(f"length(word) <= {_MAX_WORD_CHARS}")
+    top = eligible.orderBy(F.desc("n"), "word").take(size)
     known = [row.n for row in top]
     counts = np.array([total.tokens - sum(known), texts.count(), *known], np.int64)
     words = pa.array([row.word for row in top], pa.string())
@@ -190,12 +221,30 @@ def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> tuple[Vocabul
     return Vocabulary(words, counts, shard_tokens), total.types - len(top)
 
 
+def _smoothing(counts: DataFrame, spanning: DataFrame, n_ids: int) -> Smoothing:
+    bigram_types = counts.selectExpr("inline(whole)").union(
+        select(spanning, word=f"bigram & {WORD_MASK}", count=f"least(count, {_MANY})", types="1")
+    )
+    found = aggregate(bigram_types, "word", "count", types="sum(types)").toArrow()
+    types = np.zeros((n_ids, _MANY + 1), np.int64)
+    types[found["word"].to_numpy(), found["count"].to_numpy()] = found["types"].to_numpy()
+    preceded = types.sum(axis=1)
+    seen = np.flatnonzero(preceded)
+    lowest = _Level(seen, preceded[seen], discounts(_spectrum(preceded)))
+    spectrum = counts.selectExpr(*(f"sum(spectrum[{at}])" for at in range(_MANY - 1))).first()
+    return Smoothing(
+        unigram=lowest.probability(np.arange(n_ids), 1 / n_ids),
+        of_bigrams=discounts(types.sum(axis=0)[1:_MANY].tolist()),
+        of_trigrams=discounts(list(spectrum)),
+    )
+
+
 @dataclass(frozen=True)
 class KneserNey:
     """A trained model.
 
     ``counts`` has one row per shard. ``spanning`` has the merged continuation counts of bigrams
-    whose first word spans shards. ``smoothing`` holds the unigram level and the upper discounts.
+    whose first word spans shards.
     """
 
     vocabulary: Vocabulary
@@ -220,22 +269,11 @@ class KneserNey:
 
         cells = _map_records(texts, partial(_count_trigrams, vocabulary), f"shard int, {CELL}")
         cells = cells.repartitionById(vocabulary.n_shards, "shard").sortWithinPartitions("shard")
-        counts = materialize(_map_records(cells, partial(_merge_counts, vocabulary), _SHARD), "trigrams")
+        counts = _map_records(cells, partial(_merge_counts, vocabulary), _SHARD)
+        counts = materialize(counts, "trigrams")
         spanning = counts.selectExpr("inline(spanning)")
         spanning = aggregate(spanning, "bigram", "first_shard", "last_shard", count="sum(count)")
-
-        bigram_types = counts.selectExpr("inline(whole)").union(
-            select(spanning, word=f"bigram & {WORD_MASK}", count="least(count, 5)", types="1")
-        )
-        types = np.zeros((len(vocabulary.counts), 6), np.int64)
-        found = aggregate(bigram_types, "word", "count", types="sum(types)").toArrow()
-        types[found["word"].to_numpy(), found["count"].to_numpy()] = found["types"].to_numpy()
-        preceded = types.sum(axis=1)
-        seen = np.flatnonzero(preceded)
-        lowest = _Level(seen, preceded[seen], discounts([(preceded == n).sum() for n in (1, 2, 3, 4)]))
-        unigram = lowest.probability(np.arange(len(preceded)), 1 / len(preceded))
-        spectrum = counts.selectExpr(*(f"sum(spectrum[{at}])" for at in range(4))).first()
-        smoothing = unigram, discounts(types.sum(axis=0)[1:5].tolist()), discounts(list(spectrum))
+        smoothing = _smoothing(counts, spanning, len(vocabulary.counts))
         return cls(vocabulary, counts, spanning, smoothing, n_unknown_words)
 
     def perplexities(self, docs: DataFrame, probes_per_task: int = 16_000_000) -> DataFrame:
@@ -244,12 +282,26 @@ class KneserNey:
         A shard that expects more than ``probes_per_task`` trigrams is copied to several tasks.
         """
         texts = tables.texts(docs).where("doc_id IS NOT NULL")
-        vocabulary = self.vocabulary
-        growth = texts.count() / max(vocabulary.counts[shards.BOUNDARY], 1)
-        salts = np.ones(vocabulary.n_shards, np.int64)
+        growth = texts.count() / max(self.vocabulary.counts[shards.BOUNDARY], 1)
+        salts = np.ones(self.vocabulary.n_shards, np.int64)
         for shard, n_tokens in self.counts.select("shard", "n_tokens").collect():
             salts[shard] += int(n_tokens * growth / probes_per_task)
 
+        probes = _map_records(texts, partial(_probe, self.vocabulary, salts), _PROBE)
+        partial_sums = (
+            self._copied_to(salts)
+            .unionByName(extend(probes, part=str(_PROBES)), allowMissingColumns=True)
+            .repartition("shard", "salt")
+            .sortWithinPartitions("shard", "salt", "part")
+            .mapInArrow(partial(_score, self.smoothing), _PARTIAL_SUM)
+        )
+        spelling = math.log1p(self.n_unknown_words)
+        nats = f"(sum(cost) / {_UNITS_PER_NAT}D + sum(n_unknown) * {spelling}D) / sum(n)"
+        return aggregate(partial_sums, "doc_id", n_tokens="sum(n)", perplexity=f"exp({nats})")
+
+    def _copied_to(self, salts: np.ndarray) -> DataFrame:
+        """The records that make up each shard, once for each of its salts."""
+
         def to_every_salt(batches: Batches) -> Batches:
             for record in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
                 for salt in range(salts[record["shard"][0].as_py()]):
@@ -267,19 +319,6 @@ class KneserNey:
             bigrams="all.bigram",
             follows="all.count",
         )
-        own = extend(self.counts.drop("n_tokens", "spectrum", "whole", "spanning"), part=str(_COUNTS))
-        model = own.unionByName(spanning, allowMissingColumns=True)
-        model = model.mapInArrow(to_every_salt, extend(model, salt="0").schema)
-
-        schema = f"shard int, salt int, {CELL}, doc_ids array<bigint>, owners array<binary>"
-        probes = _map_records(texts, partial(_probe, self.vocabulary, salts), schema)
-        partial_sums = (
-            model.unionByName(extend(probes, part=str(_PROBES)), allowMissingColumns=True)
-            .repartition("shard", "salt")
-            .sortWithinPartitions("shard", "salt", "part")
-            .mapInArrow(
-                partial(_score, self.smoothing), "doc_id bigint, cost bigint, n bigint, n_unknown bigint"
-            )
-        )
-        nats = f"sum(cost) / {_UNITS_PER_NAT}D + sum(n_unknown) * {math.log1p(self.n_unknown_words)}D"
-        return aggregate(partial_sums, "doc_id", n_tokens="sum(n)", perplexity=f"exp(({nats}) / sum(n))")
+        own = self.counts.drop("n_tokens", "spectrum", "whole", "spanning")
+        model = extend(own, part=str(_COUNTS)).unionByName(spanning, allowMissingColumns=True)
+        return model.mapInArrow(to_every_salt, extend(model, salt="0").schema)

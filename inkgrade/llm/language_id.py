@@ -28,6 +28,9 @@ SUFFIX_LANGUAGES = {
     "se": "sv", "ua": "uk", "uk": "en", "us": "en",
 }
 
+# How far a hint is believed until the corpus shows what it is worth.
+_TRUST_IN_SUFFIX, _TRUST_IN_MARKUP = 0.7, 0.9
+
 _LEVELS = ("suffix", "domain", "host")
 _GROUPS = (*_LEVELS, "declared")
 _RESULTS = ("language", "confidence", "text_language", "kept")
@@ -99,16 +102,17 @@ def identify_languages(
     n_bytes = table_bytes(sums)
     for group in _GROUPS:
         masses = Lookup(aggregate(sums, group, own=summed), group, n_bytes)
-        seen = masses.attach(seen, group, "row", **{f"{group}_mass": "own"})
+        seen = masses.attach(seen, group, "string(row)", **{f"{group}_mass": "own"})
 
     in_corpus = [(mass or 0) + 1 for mass in aggregate(sums, own=summed).first().own]
     overall = literal_array(mass / sum(in_corpus) for mass in in_corpus)
     countries = f"map({', '.join(literal(x) for pair in SUFFIX_LANGUAGES.items() for x in pair)})"
-    prior = _hinted(overall, f"coalesce({countries}[suffix], suffix)", languages, trust=0.7)
+    prior = _hinted(overall, f"coalesce({countries}[suffix], suffix)", languages, _TRUST_IN_SUFFIX)
     for level in _LEVELS:
         prior = _smoothed(level, prior, strength)
     # By Bayes' rule, P(declared | language) is in proportion to this over the corpus's shares.
-    if_declared = _smoothed("declared", _hinted(overall, "declared", languages, trust=0.9), strength)
+    if_declared = _hinted(overall, "declared", languages, _TRUST_IN_MARKUP)
+    if_declared = _smoothed("declared", if_declared, strength)
     combined = f"zip_with({prior}, {if_declared}, (p, q) -> p * q)"
     posterior = _normalised(f"transform({combined}, (p, n) -> p * own[n] / {overall}[n])")
 

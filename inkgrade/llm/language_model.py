@@ -44,7 +44,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             counts = np.bincount(trigram_buckets(texts)[0])
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
+            yield pa.record_batch(
+                {"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]}
+            )
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,8 @@ class TextModel:
     def fit(cls, labelled: DataFrame) -> TextModel:
         """Count the trigrams of every ``text`` that has a ``lang``; other rows are ignored."""
         rows = select(labelled, "text", lang="lower(lang)").where(f"lang != '{UNDETERMINED}'")
-        languages = sorted(row.lang for row in rows.select("lang").distinct().take(MAX_LANGUAGES + 1))
+        labels = rows.select("lang").distinct().take(MAX_LANGUAGES + 1)
+        languages = sorted(row.lang for row in labels)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"more than {MAX_LANGUAGES} language labels")
         counted = rows.mapInArrow(_count, "lang string, bucket bigint, n bigint")

@@ -19,7 +19,6 @@ not expanded into pairs:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -73,7 +72,8 @@ class Sketcher:
 
     def __init__(self, k: int = 5, n_sketches: int = 32, picks: int = 2, seed: int = 0):
         self.k, self.n_sketches, self.picks = k, n_sketches, picks
-        self._multipliers = np.random.default_rng(seed).integers(1 << 32, size=n_sketches, dtype=np.uint32) | 1
+        random = np.random.default_rng(seed)
+        self._multipliers = random.integers(1 << 32, size=n_sketches, dtype=np.uint32) | 1
 
     def keys(self, words: np.ndarray) -> np.ndarray:
         kmers = labelled_kmers(words, self.k)
@@ -114,7 +114,8 @@ def _link_tile(threshold: float, quorum: int, tile: pa.Table) -> pa.Table:
     """Links that span the tile's similar candidates; pairs already connected are not aligned."""
     left, right, pairs = open_pairs(tile)
     keys = pc.list_flatten(tile["keys"]).to_numpy().reshape(len(tile), -1)
-    at_left, at_right = (pairs & ((keys[left, None] == keys[right]).sum(axis=2) >= quorum)).nonzero()
+    agreements = (keys[left, None] == keys[right]).sum(axis=2)
+    at_left, at_right = (pairs & (agreements >= quorum)).nonzero()
     ids, clan = tile["id"].to_numpy(), tile["clan"].to_numpy().copy()
     words, links = word_hashes(tile["text"].combine_chunks()) if len(at_left) else [], []
     for a, b in zip(left[at_left], right[at_right]):
@@ -135,7 +136,9 @@ def _shared_buckets(distinct: DataFrame, crowd: int, quorum: int) -> DataFrame:
 
 def _pairs_still_apart(members: DataFrame) -> DataFrame:
     """Pairs from different clans in uncrowded buckets, other than those with the pivot."""
-    buckets = aggregate(members.where("id != pivot"), "bucket", all="collect_list(struct(id, clan))")
+    buckets = aggregate(
+        members.where("id != pivot"), "bucket", all="collect_list(struct(id, clan))"
+    )
     later = "filter(all, other -> other.id > one.id AND other.clan != one.clan).id"
     return select(extend(buckets, one="explode(all)"), a="one.id", b=f"explode({later})").distinct()
 
@@ -164,7 +167,9 @@ def duplicate_classes(
     )
     sketches = aggregate(sketches, "doc_id", least="min(struct(digest, keys))")
     sketches = materialize(sketches.select("doc_id", "least.*"), "sketches")
-    distinct = materialize(aggregate(sketches, "digest", id="min(doc_id)", keys="first(keys)"), "texts")
+    distinct = materialize(
+        aggregate(sketches, "digest", id="min(doc_id)", keys="first(keys)"), "texts"
+    )
     members = materialize(_shared_buckets(distinct, crowd, crowd_quorum), "buckets")
 
     wanted = materialize(select(members, doc_id="explode(array(id, pivot))").distinct(), "wanted")
@@ -187,7 +192,9 @@ def duplicate_classes(
     )
 
     components = connected_components(stars.union(in_small).union(in_crowds))
-    classes = select(distinct.join(components, "id", "left"), "digest", class_id="coalesce(component, id)")
+    classes = select(
+        distinct.join(components, "id", "left"), "digest", class_id="coalesce(component, id)"
+    )
     return select(sketches.join(classes, "digest"), "doc_id", "class_id", kept="doc_id = class_id")
 
 

@@ -20,7 +20,9 @@ def _quantile(count: str, share: float) -> Sql:
     return f"min(bin) FILTER (WHERE {count}_so_far >= {share}D * {count}_total AND {count} > 0)"
 
 
-def apply_thresholds(scored: DataFrame, corpus_quantile: float, trusted_quantile: float) -> DataFrame:
+def apply_thresholds(
+    scored: DataFrame, corpus_quantile: float, trusted_quantile: float
+) -> DataFrame:
     """Add ``tier``, ``threshold`` and ``kept`` to rows with ``lang``, ``perplexity``, ``held_out``.
 
     A language's threshold is the higher of two quantiles: of all its documents, and of its
@@ -33,7 +35,10 @@ def apply_thresholds(scored: DataFrame, corpus_quantile: float, trusted_quantile
     )
     histogram = extend(
         histogram,
-        **{f"{n}_so_far": f"sum({n}) OVER (PARTITION BY language ORDER BY bin)" for n in ("n", "held")},
+        **{
+            f"{n}_so_far": f"sum({n}) OVER (PARTITION BY language ORDER BY bin)"
+            for n in ("n", "held")
+        },
         **{f"{n}_total": f"sum({n}) OVER (PARTITION BY language)" for n in ("n", "held")},
     )
     cuts = aggregate(

@@ -29,7 +29,10 @@ _CONTEXT_CHARS = 32
 
 
 def _found_by(finder: Finder) -> Sql:
-    """The finder's spans in ``body``. Offsets are running sums over matches and their gaps."""
+    """The finder's spans in ``body``, as structs that sort by start and then longest first.
+
+    Offsets are running sums over the lengths of the matches and of the gaps between them.
+    """
     pattern = literal(finder.pattern)
     span = named_struct(
         start="ends[n] - length(value)",
@@ -98,11 +101,9 @@ def find_spans(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0
     probability = f"if(span.added, {classifier.probability()}, 1D)"
     supported = f"array_contains(span.votes, 1) AND {probability} > {literal(float(threshold))}"
     accepted = f"filter({_proposed(CERTAIN + CANDIDATES)}, span -> NOT span.added OR ({supported}))"
-    uncovered = let(
-        "minus_reach",
-        running("accepted.minus_end", "least({}, {})"),
-        "filter(accepted, (span, n) -> n = 0 OR NOT span.added OR span.minus_end < minus_reach[n - 1])",
-    )
+    stays = "n = 0 OR NOT span.added OR span.minus_end < minus_reach[n - 1]"
+    minus_reach = running("accepted.minus_end", "least({}, {})")
+    uncovered = let("minus_reach", minus_reach, f"filter(accepted, (span, n) -> {stays})")
     result = named_struct(
         kind=f"{literal_array(KINDS)}[span.kind]",
         start="span.start",
@@ -129,7 +130,7 @@ def redact(found: DataFrame) -> DataFrame:
 
 
 def listed(spans: Sql) -> Sql:
-    """Spans as ``kind:start:end``, joined by commas, in the order of ``KINDS`` and then by start."""
+    """Spans as ``kind:start:end``, joined by commas, ordered as ``KINDS`` and then by start."""
     order = f"array_position({literal_array(KINDS)}, span.kind)"
     entry = named_struct(order=order, start="span.start", end="span.end", kind="span.kind")
     ordered = f"sort_array(transform({spans}, span -> {entry}))"

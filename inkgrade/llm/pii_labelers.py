@@ -125,7 +125,9 @@ CANDIDATES = (
         votes=(
             _vote(_IS_CARD, "true"),
             _vote(against=f"NOT {matches('^' + _any_of(CARD_PREFIXES))}"),
-            _vote(_after("amex card carte kreditkarte mastercard tarjeta visa"), _after(_NOT_PERSONAL)),
+            _vote(
+                _after("amex card carte kreditkarte mastercard tarjeta visa"), _after(_NOT_PERSONAL)
+            ),
         ),
     ),
     Finder(
@@ -164,7 +166,9 @@ CANDIDATES = (
         r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{10,}+",
         votes=(
             _vote(against=matches(r"^[A-Za-z]+(?:[_-][A-Za-z]+)+[_-]?[0-9]{1,4}$")),
-            _vote(matches("^" + _any_of(KEY_PREFIXES)), matches(f"(?i){_any_of(PLACEHOLDER_WORDS)}")),
+            _vote(
+                matches("^" + _any_of(KEY_PREFIXES)), matches(f"(?i){_any_of(PLACEHOLDER_WORDS)}")
+            ),
             _vote(
                 _after("bearer contraseña key passe password passwort secret token", reach=5),
                 _after(_NOT_PERSONAL),

@@ -104,9 +104,10 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     and a document's source stands for its host.
     """
     docs, pages = (tables.load(spark, data_dir, name) for name in ("documents", "pages"))
-    evidence = select(docs, "doc_id", "text", host="source").unionByName(
-        select(pages, "page_id", text=web_pages.TEXT, host=web_pages.HOST, declared=web_pages.DECLARED),
-        allowMissingColumns=True,
+    pages = select(
+        pages, "page_id", text=web_pages.TEXT, host=web_pages.HOST, declared=web_pages.DECLARED
     )
+    evidence = select(docs, "doc_id", "text", host="source")
+    evidence = evidence.unionByName(pages, allowMissingColumns=True)
     judged = identify_languages(evidence, TextModel.fit(docs), host="host", declared="declared")
     return judged.drop("text")

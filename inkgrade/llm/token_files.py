@@ -55,8 +55,8 @@ class TokenFiles:
 
     def index(self) -> DataFrame:
         """Where every document lies; ``start`` counts the ids of all documents before it."""
-        documents, files = (self.spark.read.parquet(f"{self.folder}/{t}") for t in ("index", "files"))
-        located = documents.join(files, "file")
+        read = self.spark.read.parquet
+        located = read(f"{self.folder}/index").join(read(f"{self.folder}/files"), "file")
         return select(located, "doc_id", "file", "offset", "n_tokens", start="file_start + offset")
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:

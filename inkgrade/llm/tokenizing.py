@@ -52,7 +52,7 @@ class WordwiseTokenizer:
 
         # Whether a text whose last two bytes are these may end in white space.
         self._ends_space = np.zeros((256, 256), bool)
-        for code in (chr(point).encode() for point in range(_LAST_SPACE + 1) if chr(point).isspace()):
+        for code in map(str.encode, filter(str.isspace, map(chr, range(_LAST_SPACE + 1)))):
             self._ends_space[code[-2] if len(code) > 1 else slice(None), code[-1]] = True
         self._wordwise = self._by_word(pa.array([_PROBE])).to_pylist() == self._ask([_PROBE])
 

@@ -23,12 +23,13 @@ from inkgrade.llm import json_values
 from inkgrade.operators.lookup import Lookup
 from inkgrade.session import materialize
 
+_CALL = "struct<id string, name string, arguments string, depends_on array<string>>"
 MESSAGES = {
     "conv_id": "bigint",
     "turn": "bigint",
     "role": "string",
     "content": "string",
-    "tool_calls": "array<struct<id string, name string, arguments string, depends_on array<string>>>",
+    "tool_calls": f"array<{_CALL}>",
     "tool_call_id": "string",
 }
 
@@ -65,8 +66,12 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
         return pa.array(steps, pa.list_(pa.int32()))
 
     callers = messages.where("size(tool_calls) > 0")
-    callers = callers.withColumn("steps", topological_steps("tool_calls.id", "tool_calls.depends_on"))
-    calls = callers.selectExpr("conv_id", "turn", "inline(arrays_zip(tool_calls, steps)) AS (call, step)")
+    callers = callers.withColumn(
+        "steps", topological_steps("tool_calls.id", "tool_calls.depends_on")
+    )
+    calls = callers.selectExpr(
+        "conv_id", "turn", "inline(arrays_zip(tool_calls, steps)) AS (call, step)"
+    )
     return select(
         calls,
         "conv_id",
@@ -81,7 +86,7 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
 
 
 def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per identifier: how many calls and results carry it, and the earliest of each."""
+    """Per identifier: how many calls carry it, the turn of the first, and the earliest result."""
     called = aggregate(calls.dropna(subset=_KEY), *_KEY, n_calls="count(*)", called_at="min(turn)")
     answered = aggregate(results, *_KEY, result="min(struct(turn, content))")
     return called.hint("shuffle_hash").join(answered, _KEY, "left")
@@ -166,9 +171,8 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     are ignored.
     """
     messages = materialize(select(messages, *MESSAGES).distinct(), "messages")
-    results = select(
-        messages.where("role = 'tool'"), "conv_id", "turn", "role", "content", call_id="tool_call_id"
-    )
+    results = messages.where("role = 'tool'")
+    results = select(results, "conv_id", "turn", "role", "content", call_id="tool_call_id")
     calls = materialize(_ordered_calls(messages), "calls")
     ledger = _ledger(calls, results)
 
@@ -178,7 +182,9 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         *results.columns,
         step="0",
         kind="'result'",
-        problems=_flags(no_call="n_calls IS NULL", extra_result="n_calls = 1", repeated_id="n_calls > 1"),
+        problems=_flags(
+            no_call="n_calls IS NULL", extra_result="n_calls = 1", repeated_id="n_calls > 1"
+        ),
     )
     spoken = select(
         messages.where("role IS DISTINCT FROM 'tool'"),

@@ -71,7 +71,9 @@ def test_odd_vectors(spark):
     rows += [(4, [1.0, 0.0, 0.0]), (5, [0.0, 1.0]), (5, [1.0, 0.0]), (None, [1.0, 0.0])]
     rows += [(6, [1.0] * 5000), (7, [2.0] * 5000)]
     found = link_vectors(corpus.with_clashes(corpus.table(spark, rows, VECTORS))).collect()
-    expected = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (6, 1, 6, True), (7, 1, 6, False)]
+    expected = [
+        (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (6, 1, 6, True), (7, 1, 6, False)
+    ]
     expected += [(n, 0, n, True) for n in (4, 5, *range(10, 22))]
     assert sorted(map(tuple, found)) == sorted(expected)
 

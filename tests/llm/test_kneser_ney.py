@@ -89,6 +89,9 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_rejects_junk_and_keeps_unseen_prose(spark, small_dir):
     docs, labels = (tables.load(spark, small_dir, name) for name in ("documents", "labels"))
-    unseen = docs.join(labels, "doc_id", "left_anti").selectExpr("doc_id", "text RLIKE '%%%|!!| [|] ' AS junk")
-    kept = queries.perplexity_verdicts(spark, small_dir).join(unseen, "doc_id").toPandas().groupby("junk").kept
+    unseen = docs.join(labels, "doc_id", "left_anti").selectExpr(
+        "doc_id", "text RLIKE '%%%|!!| [|] ' AS junk"
+    )
+    judged = queries.perplexity_verdicts(spark, small_dir).join(unseen, "doc_id")
+    kept = judged.toPandas().groupby("junk").kept
     assert kept.mean()[False] > 0.9 and kept.mean()[True] < 0.1

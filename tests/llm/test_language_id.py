@@ -36,7 +36,9 @@ def test_markup_and_address_decide_only_what_the_text_leaves_open(spark, model):
         "no letters": ("12 + 3", "a.example.com", "de", "und", False),
     }
     rows += [(name, *case[:3]) for name, case in cases.items()]
-    found = identify_languages(corpus.table(spark, rows, EVIDENCE), model, host="site", declared="said")
+    found = identify_languages(
+        corpus.table(spark, rows, EVIDENCE), model, host="site", declared="said"
+    )
     verdicts = {row.name: (row.language, row.kept) for row in found.collect() if row.name}
     assert verdicts == {name: case[3:] for name, case in cases.items()}
 
@@ -50,7 +52,9 @@ def test_the_prior_is_smoothed_down_the_hierarchy_without_the_row_itself(spark,
     for others in ([3, 3, 0], [2, 3, 0], [0, 3, 0]):
         prior = (others + 10 * prior) / (sum(others) + 10)
     found = identify_languages(evidence, model, host="site").where("name = 'open'").first()
-    assert (found.language, found.confidence) == ("fr", pytest.approx(max(prior * text) / (prior @ text)))
+    assert (found.language, found.confidence) == (
+        "fr", pytest.approx(max(prior * text) / (prior @ text))
+    )
 
 
 def test_odd_rows_and_empty_tables(spark, model):
@@ -66,13 +70,20 @@ def test_odd_rows_and_empty_tables(spark, model):
 
 def test_reading_a_page(spark):
     rows = [
-        ("https://me@Shop.example.de:8080/a?b", "<HTML dir=ltr LANG='de-AT'><nav>x</nav><p>a&amp;b"),
+        (
+            "https://me@Shop.example.de:8080/a?b",
+            "<HTML dir=ltr LANG='de-AT'><nav>x</nav><p>a&amp;b",
+        ),
         ("example.fr/x", '<meta content="fr" http-equiv="Content-Language">a<script>"</p>" b'),
         (None, None),
     ]
     pages = corpus.table(spark, rows, "url string, html string")
-    found = select(pages, host=web_pages.HOST, said=web_pages.DECLARED, text=f"trim({web_pages.TEXT})")
-    assert found.collect() == [("Shop.example.de", "de", "a b"), ("example.fr", "fr", "a"), (None,) * 3]
+    found = select(
+        pages, host=web_pages.HOST, said=web_pages.DECLARED, text=f"trim({web_pages.TEXT})"
+    )
+    assert found.collect() == [
+        ("Shop.example.de", "de", "a b"), ("example.fr", "fr", "a"), (None,) * 3
+    ]
 
 
 def test_held_out_documents(spark, small_dir):

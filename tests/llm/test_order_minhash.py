@@ -81,9 +81,12 @@ def test_classes_equal_those_of_all_pairs_despite_crowds(spark):
     found = duplicate_classes(corpus.documents(spark, enumerate(texts)), block_size=24).collect()
     words = word_hashes(pa.array(texts))
     shingles = [set(labelled_kmers(each, 2).tolist()) for each in words]
-    pairs = (p for p in combinations(range(len(texts)), 2) if len(shingles[p[0]] & shingles[p[1]]) > 90)
+    pairs = (
+        p for p in combinations(range(len(texts)), 2) if len(shingles[p[0]] & shingles[p[1]]) > 90
+    )
     links = [(a, b) for a, b in pairs if are_similar(words[a], words[b], 0.8)]
-    assert {row.doc_id: row.class_id for row in found} == corpus.components(range(len(texts)), links)
+    expected = corpus.components(range(len(texts)), links)
+    assert {row.doc_id: row.class_id for row in found} == expected
 
 
 def test_tiles_link_a_crowd_that_no_pivot_resembles(spark):
@@ -101,7 +104,9 @@ def test_odd_rows(spark):
     docs = corpus.with_clashes(corpus.documents(spark, rows))
     classes = duplicate_classes(docs)
     expected = {n: n for n in range(4, 11)} | dict.fromkeys(range(4), 0) | {20: 10, 21: 4}
-    assert sorted(map(tuple, classes.collect())) == sorted((n, c, n == c) for n, c in expected.items())
+    assert sorted(map(tuple, classes.collect())) == sorted(
+        (n, c, n == c) for n, c in expected.items()
+    )
     kept = drop_duplicates(docs, classes)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(expected.values()))
@@ -112,7 +117,10 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_unites_all_texts_that_share_most_shingles(spark, tiny_dir):
-    classes = {row.doc_id: row.class_id for row in queries.near_duplicate_classes(spark, tiny_dir).collect()}
+    classes = {
+        row.doc_id: row.class_id
+        for row in queries.near_duplicate_classes(spark, tiny_dir).collect()
+    }
     shingles = {}
     for doc in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect():
         (words,) = word_hashes(pa.array([doc.text]))

@@ -89,7 +89,9 @@ def test_certain_spans_equal_the_plain_rules(spark, classifier):
 
 
 def test_very_long_runs_and_very_many_spans(spark, classifier):
-    runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "a-1" * 60_000, "+1" + "(" * 200_000]
+    runs = [
+        "1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "a-1" * 60_000, "+1" + "(" * 200_000
+    ]
     texts = [*runs, "é a@b.cd " * 20_000, "a@b" + ".c" * 100_000]
     found = pii.redact(pii.find_spans(corpus.documents(spark, enumerate(texts)), classifier))
     redacted = [row.text for row in sorted(found.select("doc_id", "text").collect())]

@@ -21,13 +21,17 @@ def document(doc_id, words, lang="en"):
 def data_dir(spark, tmp_path_factory):
     rows = [document(n, corpus.prose(n, 150)) for n in range(60)]
     # One case for each stage; the address is made up.
-    rows += [document(n, [f"{word}%%% |" for word in corpus.prose(n, 150)]) for n in range(100, 110)]
+    rows += [
+        document(n, [f"{word}%%% |" for word in corpus.prose(n, 150)]) for n in range(100, 110)
+    ]
     rows += [document(110, ["too", "short"]), (111, None, None, None, None)]
     rows += [document(120, map(str, range(1000, 1080)), lang=None)]
     rows += [rows[0], document(130, corpus.prose(1, 150)), document(131, corpus.prose(2, 147))]
     rows += [document(140, [*corpus.prose(140, 700), "ann@mail.example.com"])]
     folder = tmp_path_factory.mktemp("corpus")
-    corpus.table(spark, rows, ddl(DOCUMENTS)).coalesce(2).write.parquet(f"{folder}/documents.parquet")
+    corpus.table(spark, rows, ddl(DOCUMENTS)).coalesce(2).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     labels = spark.range(30).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
     labels.coalesce(1).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -40,7 +44,9 @@ def test_each_stage_removes_what_it_should(spark, data_dir):
         assert dict(docs.dtypes) == DOCUMENTS
         survivors.append(sorted(row.doc_id for row in docs.collect()))
     clean = list(range(60))
-    assert survivors == [[0, *clean, 120, 130, 131, 140], [0, *clean, 130, 131, 140]] + [[*clean, 140]] * 2
+    assert survivors[0] == [0, *clean, 120, 130, 131, 140]
+    assert survivors[1] == [0, *clean, 130, 131, 140]
+    assert survivors[2] == survivors[3] == [*clean, 140]
     redacted = docs.where("doc_id = 140").first()
     assert redacted.text.endswith(" [EMAIL]") and redacted.n_chars == len(redacted.text)
 
@@ -52,13 +58,15 @@ def test_the_packed_tokens_spell_the_surviving_texts(spark, data_dir):
         doc_id: library.decode(np.frombuffer(b"".join(ids), ID)[:-1])
         for doc_id, ids in pieces.groupby("doc_id").ids
     }
-    expected = {n: corpus.prose(n, 150) for n in range(60)} | {140: [*corpus.prose(140, 700), "[EMAIL]"]}
+    expected = {n: corpus.prose(n, 150) for n in range(60)}
+    expected[140] = [*corpus.prose(140, 700), "[EMAIL]"]
     assert found == {doc_id: " ".join(words) for doc_id, words in expected.items()}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, stage):
-    rows = [(*row, None, None, None) for row in corpus.odd_rows()] + [document(50, corpus.prose(50, 150))]
+    rows = [(*row, None, None, None) for row in corpus.odd_rows()]
+    rows.append(document(50, corpus.prose(50, 150)))
     docs = corpus.with_clashes(corpus.table(spark, rows, ddl(DOCUMENTS)))
     assert 50 in {row.doc_id for row in stage(spark, docs, data_dir).collect()}
     assert stage(spark, docs.limit(0), data_dir).count() == 0

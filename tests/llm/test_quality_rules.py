@@ -32,7 +32,9 @@ def test_statistics_worked_by_hand(spark):
 
 
 def test_odd_rows_match_the_sql_and_keep_their_columns(spark):
-    rows = [*enumerate(corpus.ODD_TEXTS), (90, " ".join(corpus.prose(1, 200_000))), (91, "a " * 99_999)]
+    rows = [
+        *enumerate(corpus.ODD_TEXTS), (90, " ".join(corpus.prose(1, 200_000))), (91, "a " * 99_999)
+    ]
     docs = corpus.with_clashes(corpus.documents(spark, rows))
     found = apply_rules(docs, LikelihoodRatio.fit(docs, docs.where("doc_id = 90"), 64)).toArrow()
     expected = corpus.run_sql(queries_sql.TEXT_STATISTICS, docs.select("doc_id", "text"))
@@ -45,7 +47,9 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     docs = corpus.documents(spark, [(1, text), (1, text), (None, text)])
     untrained = LikelihoodRatio.fit(docs, docs.limit(0), 16)
     assert untrained == LikelihoodRatio.fit(docs.limit(0), docs.limit(0), 16)
-    assert [(row.log_ratio, row.kept) for row in apply_rules(docs, untrained, 0).collect()] == [(0, True)] * 3
+    assert [
+        (row.log_ratio, row.kept) for row in apply_rules(docs, untrained, 0).collect()
+    ] == [(0, True)] * 3
     assert apply_rules(docs.limit(0), untrained).count() == 0
 
 
@@ -67,9 +71,12 @@ def test_held_out_labels_are_predicted_without_python(spark, small_dir):
     docs, labels = (tables.load(spark, small_dir, name) for name in ("documents", "labels"))
     model = LikelihoodRatio.fit(docs, tables.trusted(docs, labels.where("doc_id % 3 > 0")))
     judged = apply_rules(docs, model)
-    assert corpus.plan(judged.where("kept")).count("sort_array") == corpus.plan(judged).count("sort_array")
+    plans = map(corpus.plan, (judged, judged.where("kept")))
+    assert len({plan.count("sort_array") for plan in plans}) == 1, "a filter repeats the work"
     assert not corpus.runs_python(judged) and "Exchange" not in corpus.plan(judged)
-    held_out = judged.where("n_words >= 50").join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
+    held_out = judged.where("n_words >= 50").join(
+        labels.where("doc_id % 3 = 0"), "doc_id"
+    ).toPandas()
     kept = held_out.groupby("quality").kept.mean()
     assert kept[1] > 0.97 and kept[0] < 0.2
 

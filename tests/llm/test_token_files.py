@@ -67,7 +67,8 @@ def test_every_width_packs_tightly_and_reads_any_range(bits):
 
 
 def test_widths_are_the_smallest_that_fit():
-    assert list(map(bit_packing.bits_for, (1, 2, 3, 32_000, 65_536, 65_537))) == [1, 1, 2, 15, 16, 17]
+    sizes = 1, 2, 3, 32_000, 65_536, 65_537
+    assert list(map(bit_packing.bits_for, sizes)) == [1, 1, 2, 15, 16, 17]
     with pytest.raises(ValueError, match="does not fit"):
         bit_packing.pack(np.array([8], ID), 3)
 
@@ -100,7 +101,9 @@ def test_odd_rows_come_back_in_id_order(spark, tmp_path):
     assert Counter((row.doc_id, row.ids) for row in found) == Counter(expected)
     order = [-1 if row.doc_id is None else row.doc_id for row in found]
     assert order == sorted(order)
-    assert [row.start for row in found] == [0, *np.cumsum([len(row.ids) // 4 for row in found])[:-1]]
+    assert [row.start for row in found] == [
+        0, *np.cumsum([len(row.ids) // 4 for row in found])[:-1]
+    ]
 
     some = files.read(files.index().where("doc_id IN (3, 7, 9)")).orderBy("start").collect()
     assert some == [row for row in found if row.doc_id in (3, 7, 9)]

@@ -71,7 +71,9 @@ def test_a_sound_chat_is_linked_ordered_and_canonical(spark):
     messages = [
         result(3, "late", "3"),
         (1, 0, "user", 'Add "é"', None, None),
-        calling(1, call("late", depends_on=["early"] * 2), call("early", arguments='{"z":1, "x":2.0}')),
+        calling(
+            1, call("late", depends_on=["early"] * 2), call("early", arguments='{"z":1, "x":2.0}')
+        ),
         result(2, "early", "2"),
     ]
     lines = formatted(spark, messages * 2).orderBy("turn", "step")
@@ -100,7 +102,9 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark, nothing_fits_broadca
         "ahead": (call("ahead", depends_on=["open"]), ["later_dependency"]),
     }
     messages = [calling(1, *(each for each, _ in faults.values())), *(result(2, n) for n in faults)]
-    messages += [calling(5, call("open", depends_on=["cut"]), call("twice"), call("twice"), call("soon"))]
+    messages += [
+        calling(5, call("open", depends_on=["cut"]), call("twice"), call("twice"), call("soon"))
+    ]
     messages += [result(6, "twice"), result(4, "soon"), result(2, "type", "tie")]
     messages += [result(7, "open", conv_id=2), calling(None, None, conv_id=None), (None,) * 6]
     found = formatted(spark, messages).collect()
@@ -111,7 +115,8 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark, nothing_fits_broadca
     expected += [("result", "type", ["extra_result"]), ("result", "open", ["no_call"])]
     expected += [("call", None, ["no_result", "unknown_tool", "malformed_arguments"])]
     expected += [("message", None, [])] * 4
-    assert sorted(str((row.kind, row.call_id, row.problems)) for row in found) == sorted(map(str, expected))
+    found = [(row.kind, row.call_id, row.problems) for row in found]
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
 
 def test_an_empty_table_stays_empty(spark):
