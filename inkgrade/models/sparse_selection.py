@@ -55,14 +55,14 @@ class _Trial:
         """
         columns = np.arange(len(self._mean))
         targets, chosen = columns[-1 - len(SCORES) : -1], np.array(chosen, int)
-        sides = (self._fit, products[self._fitting].sum(axis=0)), (self._test, products[self._measured])
+        fitted, measured = products[self._fitting].sum(axis=0), products[self._measured]
         (with_chosen, with_y, squares), (test_chosen, test_y, test_squares) = (
             (
                 self._centred(side, fetched, chosen),
                 self._centred(side, side[:, 1:-1], targets),
                 self._centred(side, side[:, -1:], columns[:, None])[:, 0],
             )
-            for side, fetched in sides
+            for side, fetched in ((self._fit, fitted), (self._test, measured))
         )
         varies = squares > _CONSTANT * self._fit[:, -1]
         used, usable = chosen[varies[chosen]], varies[chosen]
@@ -117,7 +117,9 @@ class SparseSearch:
         folds = np.flatnonzero(basic[: self._n_folds, -1, 0]).tolist()
         if len(folds) < 2:
             raise ValueError("too few training essays to cross-validate: all are in one fold")
-        trials = [_Trial(basic, [other for other in folds if other != fold], fold) for fold in folds]
+        trials = [
+            _Trial(basic, [other for other in folds if other != fold], fold) for fold in folds
+        ]
         final = _Trial(basic, folds, self._n_folds)
 
         path, chosen, fetched = [], [], {}
@@ -149,9 +151,8 @@ class SparseSearch:
             for block in blocks:
                 n, found = len(block), pc.index_in(block["names"].flatten(), names)
                 known = found.is_valid()
-                essay = np.append(
-                    pc.list_parent_indices(block["names"]).filter(known), np.arange(n).repeat(len(dense))
-                )
+                essay = pc.list_parent_indices(block["names"]).filter(known)
+                essay = np.append(essay, np.arange(n).repeat(len(dense)))
                 column = np.append(found.filter(known), np.tile(dense, n))
                 scores_and_one = np.column_stack([as_matrix(block["y"]), np.ones(n)])
                 value = np.append(block["values"].flatten().filter(known), scores_and_one)

@@ -42,7 +42,7 @@ def checksum(*tables: DataFrame) -> str:
 
 
 def inline_value(table: str, key: Sql) -> Sql:
-    """The value for ``key``, or null, in the ``Lookup.inline`` that is bound to the name ``table``."""
+    """The value for ``key``, or null, in the ``Lookup.inline`` that is bound to ``table``."""
     return f"{table}[pmod(hash({key}), size({table}))][{key}]"
 
 

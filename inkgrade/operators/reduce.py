@@ -49,7 +49,9 @@ def reduce_blocks(
     rows: DataFrame, summarise: Callable[[pa.RecordBatch], Summaries], *args, **how
 ) -> dict:
     """``reduce_tasks`` with a function that summarises a single block."""
-    return reduce_tasks(rows, lambda blocks: chain.from_iterable(map(summarise, blocks)), *args, **how)
+    return reduce_tasks(
+        rows, lambda blocks: chain.from_iterable(map(summarise, blocks)), *args, **how
+    )
 
 
 def reduce_tasks(

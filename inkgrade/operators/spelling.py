@@ -52,7 +52,8 @@ class Dictionary:
         if self.known.inline:
             forms = ("word", "lower(word)") if self.tries_lower_case else ("word",)
             unlisted = " AND ".join(f"{inline_value('known', form)} IS NULL" for form in forms)
-            wrong = let("known", self.known.inline, f"filter(_checked, word -> {_is_wrong(unlisted)})")
+            wrong = f"filter(_checked, word -> {_is_wrong(unlisted)})"
+            wrong = let("known", self.known.inline, wrong)
             counts = {"n_words": "bigint(size(_checked))", "n_misspelt": f"bigint(size({wrong}))"}
             rows = extend(extend(essays, _checked=CHECKED_WORDS), **counts).drop("_checked")
         else:

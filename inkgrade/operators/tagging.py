@@ -28,7 +28,9 @@ def _word_class_ratios(n_words: Sql, n_articles: Sql) -> dict[str, Sql]:
     return _per_word(counts, verb_forms, n_words, n_articles)
 
 
-def _per_word(counts: dict[str, Sql], verb_forms: Sql, n_words: Sql, n_articles: Sql) -> dict[str, Sql]:
+def _per_word(
+    counts: dict[str, Sql], verb_forms: Sql, n_words: Sql, n_articles: Sql
+) -> dict[str, Sql]:
     return {
         **{name: f"try_divide({count}, {n_words})" for name, count in counts.items()},
         "verb_tense_count_percent": f"try_divide({verb_forms}, {n_words})",
@@ -52,14 +54,16 @@ def tag_ratios(pairs: Sequence[TagPair]) -> dict[str, Sql]:
 
 def _with_array_ratios(rows: DataFrame, pairs: Sequence[TagPair]) -> DataFrame:
     """Replace ``_tags``, an array per sentence, by the features that ``tag_ratios`` aggregates."""
-    is_wanted = is_in("pair", map(" ".join, pairs))
+    wanted = f"filter({sequences.ngrams('s', 2)}, pair -> {is_in('pair', map(' '.join, pairs))})"
     rows = extend(
         rows,
         _all="flatten(_tags)",
-        _pairs=f"flatten(transform(_tags, s -> filter({sequences.ngrams('s', 2)}, pair -> {is_wanted})))",
+        _pairs=f"flatten(transform(_tags, s -> {wanted}))",
         number_of_tags="aggregate(_tags, 0L, (n, s) -> n + greatest(size(s) - 1, 0))",
     )
-    classes = {name: f"filter(_all, tag -> {condition})" for name, condition in WORD_CLASSES.items()}
+    classes = {
+        name: f"filter(_all, tag -> {condition})" for name, condition in WORD_CLASSES.items()
+    }
     counts = {name: f"size({tags})" for name, tags in classes.items()}
     verb_forms = f"size(array_distinct({classes['verbs_count']}))"
     ratios = _per_word(counts, verb_forms, *map(MEASURES.get, ESSAY_SIZES))
@@ -129,7 +133,9 @@ class Tagger:
         """
         if not self.lexicon.inline:
             sized = measure(essays, ESSAY_SIZES, key, "full_text")
-            ratios = aggregate(self.tag_neighbours(sized, key, *ESSAY_SIZES), key, **tag_ratios(pairs))
+            ratios = aggregate(
+                self.tag_neighbours(sized, key, *ESSAY_SIZES), key, **tag_ratios(pairs)
+            )
             return essays.join(ratios.hint("merge"), key)
 
         listed = (inline_value("lexicon", form) for form in ("tok", "lower(tok)"))

@@ -180,13 +180,17 @@ def tfidf_feature_scoring_job(
 
     def inputs(essays: DataFrame) -> DataFrame:
         indices = f"concat(indices, sequence({n_terms}L, {n_terms + len(axes) - 1}L))"
-        return extend(vocabulary.vectors(essays), indices=indices, weights=f"concat(weights, {rotated})")
+        return extend(
+            vocabulary.vectors(essays), indices=indices, weights=f"concat(weights, {rotated})"
+        )
 
     model = SparseRidge.fit(inputs(scored.where(f"NOT {held_out}")), n_terms + len(axes), SCORES)
     sides = {"held_out": scored.where(held_out), "new": extractor.extract(run.new_essays())}
     sides = {side: materialize(model.predict(inputs(rows)), side) for side, rows in sides.items()}
     beside = sides["held_out"].join(select(scored, "text_id", y=doubles(SCORES)), "text_id")
-    errors = aggregate(beside_actual(beside, SCORES), "score", rmse="sqrt(avg(pow(actual - predicted, 2)))")
+    errors = aggregate(
+        beside_actual(beside, SCORES), "score", rmse="sqrt(avg(pow(actual - predicted, 2)))"
+    )
     _publish_errors(spark, dict(errors.collect()), f"{settings.work_dir}/tfidf_scoring/report")
     publish_csv(sides["new"], f"{settings.work_dir}/tfidf_scoring/predictions")
     first, second = (rows.selectExpr(f"'{side}' AS side", "*") for side, rows in sides.items())

@@ -57,14 +57,14 @@ def default_lists_scoring_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The whole run on text features with the English phrase lists that ship with the library."""
-    settings = replace(default_settings(spark, data_dir, work_dir), inputs=Inputs(default_lists=True))
-    return _end_to_end(ScoringRun(spark, settings))
+    settings = default_settings(spark, data_dir, work_dir)
+    return _end_to_end(ScoringRun(spark, replace(settings, inputs=Inputs(default_lists=True))))
 
 
 def selected_feature_scoring_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Select among the text features, train and save models on the winners, and score new essays."""
+    """Select among the text features, train and save models on the winners and score new essays."""
     settings = default_settings(spark, data_dir, work_dir)
     first = ScoringRun(spark, settings)
     study = study_table(first.graded_table(), first.handler.extractor.names, settings.work_dir)

@@ -241,5 +241,6 @@ def tag_pair_selection_job(
         (k, s.changed, s.changed not in SCALAR_FEATURES, len(search.names), s.cv_mcrmse, s.mcrmse)
         for k, s in enumerate(path, start=1)
     )
-    schema = "k int, added string, is_pair boolean, n_candidates int, cv_mcrmse double, mcrmse double"
+    schema = """k int, added string, is_pair boolean, n_candidates int,
+        cv_mcrmse double, mcrmse double"""
     return summary_table(spark, steps, schema)

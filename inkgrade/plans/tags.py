@@ -29,7 +29,9 @@ def _tag_features(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     def measure(essays: DataFrame) -> DataFrame:
         return select(tagger.with_features(essays, FEATURE_TAG_PAIRS), "text_id", *names)
 
-    return per_distinct_essay(rows, measure) if tagger.lexicon.inline else measure(drop_copies(rows))
+    if tagger.lexicon.inline is None:
+        return measure(drop_copies(rows))
+    return per_distinct_essay(rows, measure)
 
 
 def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,9 @@ def spelling_mistake_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     def measure(essays: DataFrame) -> DataFrame:
         return dictionary.with_mistake_rates(essays).drop("full_text")
 
-    return per_distinct_essay(rows, measure) if dictionary.known.inline else measure(drop_copies(rows))
+    if dictionary.known.inline is None:
+        return measure(drop_copies(rows))
+    return per_distinct_essay(rows, measure)
 
 
 def top_misspellings(spark: SparkSession, data_dir: str, k: int = TOP_MISSPELLINGS) -> DataFrame:

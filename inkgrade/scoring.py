@@ -19,7 +19,6 @@ from inkgrade.operators.caches import EmbeddingCache
 from inkgrade.operators.copies import SUBMISSION_ORDER, drop_copies, keep_latest
 from inkgrade.operators.embeddings import Encoder, VocabularyEncoder
 from inkgrade.operators.features import FeatureExtractor
-from inkgrade.operators.phrases import LIST_NAMES
 from inkgrade.operators.transformer import TransformerEncoder
 from inkgrade.session import side_by_side
 from inkgrade.settings import Settings

@@ -82,7 +82,7 @@ def read_list_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
 
 
 def read_default_lists(spark: SparkSession) -> DataFrame:
-    """``list_name`` and ``phrase`` from the English list files in the package's ``lists`` folder."""
+    """``list_name`` and ``phrase`` from the English lists in the package's ``lists`` folder."""
     lines = (
         (file.name.removesuffix(".txt"), line)
         for file in resources.files("inkgrade").joinpath("lists").iterdir()
@@ -93,8 +93,8 @@ def read_default_lists(spark: SparkSession) -> DataFrame:
 
 def write_tag_pairs(spark: SparkSession, pairs: Sequence[TagPair], path: str) -> None:
     """Write pairs to an unused path, in the form that ``read_tag_pairs`` takes."""
-    lines = ["[", *(f"({json.dumps(first)}, {json.dumps(second)})," for first, second in pairs), "]"]
-    summary_table(spark, [("\n".join(lines),)], "value string").coalesce(1).write.text(path)
+    lines = "".join(f"({json.dumps(first)}, {json.dumps(second)}),\n" for first, second in pairs)
+    summary_table(spark, [(f"[\n{lines}]",)], "value string").coalesce(1).write.text(path)
 
 
 def read_tag_pairs(spark: SparkSession, path: str) -> tuple[TagPair, ...]:

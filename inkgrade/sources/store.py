@@ -93,7 +93,8 @@ def outdated(spark: SparkSession, root: str, keep: int = 1) -> Iterator[str]:
             yield from Journal(spark, root).superseded()
         return
     file_system, location = hadoop_path(spark, root)
-    for name in sorted(e.getPath().getName() for e in file_system.listStatus(location) if e.isDirectory()):
+    folders = (entry for entry in file_system.listStatus(location) if entry.isDirectory())
+    for name in sorted(folder.getPath().getName() for folder in folders):
         yield from outdated(spark, f"{root.rstrip('/')}/{name}", keep)
 
 

@@ -58,7 +58,8 @@ def read_checked(
         raise MissingInput(f"{path} lacks the columns {', '.join(missing)}")
     wanted = needed | {name: kind for name, kind in (optional or {}).items() if name in present}
     if not is_csv:
-        return select(stored, **{name: f"CAST({column(name)} AS {wanted[name]})" for name in wanted})
+        typed = {name: f"CAST({column(name)} AS {kind})" for name, kind in wanted.items()}
+        return select(stored, **typed)
     in_file_order = {name: wanted.get(name, "string") for name in present}
     return select(reader.schema(ddl(in_file_order)).csv(path, mode="FAILFAST"), *wanted)
 

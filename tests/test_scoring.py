@@ -204,7 +204,9 @@ def test_list_files_in_the_settings_replace_single_lists(spark, odd_dir, tmp_pat
 
 
 def test_list_files_alone_need_no_table_of_lists(spark, odd_dir, tmp_path):
-    data_dir = shutil.copytree(odd_dir, tmp_path / "data", ignore=lambda *_: ["phrase_lists.parquet"])
+    data_dir = shutil.copytree(
+        odd_dir, tmp_path / "data", ignore=lambda *_: ["phrase_lists.parquet"]
+    )
     (tmp_path / "list.txt").write_text("['as well']")
     overrides = [f"inputs.list_files.two_word={tmp_path}/list.txt"]
     settings = Settings(str(data_dir), "unused").overridden(overrides)
@@ -219,10 +221,14 @@ def test_the_default_lists_score_every_new_essay(spark, odd_dir, feature_scores,
     found = jobs.default_lists_scoring_job(spark, odd_dir, str(tmp_path)).toPandas()
     assert sorted(found.text_id) == sorted(feature_scores.text_id)
     assert np.isfinite(by_id(found)).all(axis=None)
-    extractor = load_extractor(spark, Settings(odd_dir, "unused", inputs=Inputs(default_lists=True)))
+    extractor = load_extractor(
+        spark, Settings(odd_dir, "unused", inputs=Inputs(default_lists=True))
+    )
     essay = essays_of(spark, ["However we give up, for example in order to find out"])
     row = extractor.extract(essay).first()
-    assert (row.unique_linking_words_count, row.linking_phrases_count, row.phrasal_verbs_count) == (1, 2, 2)
+    assert (
+        row.unique_linking_words_count, row.linking_phrases_count, row.phrasal_verbs_count
+    ) == (1, 2, 2)
 
 
 def test_other_word_lists_stop_prediction_and_rebuild_the_table(
@@ -230,7 +236,9 @@ def test_other_word_lists_stop_prediction_and_rebuild_the_table(
 ):
     pd.read_parquet(f"{odd_dir}/spelling_words.parquet")[::2].to_parquet(tmp_path / "half.parquet")
     copy = str(shutil.copytree(work_dir, tmp_path / "work"))
-    run = ScoringRun(spark, Settings(odd_dir, copy, inputs=Inputs(spelling_words=f"{tmp_path}/half.parquet")))
+    run = ScoringRun(
+        spark, Settings(odd_dir, copy, inputs=Inputs(spelling_words=f"{tmp_path}/half.parquet"))
+    )
     run.load()
     with pytest.raises(StaleModels, match="train again"):
         run.predict()
@@ -295,5 +303,7 @@ def test_only_folders_that_no_reader_opens_are_outdated(spark, tmp_path, capsys,
         store.publish(spark.range(number, numPartitions=1), f"{tmp_path}/replaced")
         journal.append(rows=spark.range(1, numPartitions=1))
     assert main(["outdated", str(tmp_path), "--keep", "2"]) == 0
-    expected = [store.committed(spark, f"{tmp_path}/{path}")[1] for path in ("replaced", "stream/tables")]
+    expected = [
+        store.committed(spark, f"{tmp_path}/{path}")[1] for path in ("replaced", "stream/tables")
+    ]
     assert capsys.readouterr().out.split() == expected

@@ -61,7 +61,8 @@ def test_a_restarted_stream_keeps_its_models(spark, odd_dir, tmp_path):
 
     def save_models(weight: float) -> None:
         models = dict.fromkeys(SCORES, ScoreModel(0.0, np.array([weight])))
-        Scorer(models, None, version, ("sentence_count",)).save(spark, settings.output_path("models"))
+        scorer = Scorer(models, None, version, ("sentence_count",))
+        scorer.save(spark, settings.output_path("models"))
 
     save_models(1.0)
     query = streams.stream_essay_scoring

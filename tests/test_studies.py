@@ -32,7 +32,8 @@ def graded(odd_dir) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def new(odd_dir) -> pd.DataFrame:
     texts = run_sql(f"SELECT text_id, full_text FROM {LATEST_SUBMISSIONS}", odd_dir).to_pandas()
-    return run_sql(over(LATEST_SUBMISSIONS, jobs_sql.FEATURES_OF_ESSAYS), odd_dir).to_pandas().merge(texts)
+    features = run_sql(over(LATEST_SUBMISSIONS, jobs_sql.FEATURES_OF_ESSAYS), odd_dir)
+    return features.to_pandas().merge(texts)
 
 
 @pytest.fixture(scope="module")
@@ -53,12 +54,18 @@ def test_the_study_of_an_exported_file_matches_exact_fits(comparison, graded):
         columns = [NAMES.index(name) for name in row.features]
         assert row.method != "all" or len(columns) == 45
         if row.model != "lasso":
-            assert row.mcrmse == pytest.approx(split.linear_error(columns, row.model == "ridge"), 1e-5)
+            assert row.mcrmse == pytest.approx(
+                split.linear_error(columns, row.model == "ridge"), 1e-5
+            )
 
 
 def test_a_study_takes_any_file_and_column_list(spark, tmp_path):
-    rows = pd.DataFrame(np.random.default_rng(0).normal(size=(80, 3)), columns=["a b", "c.d", "leak"])
-    rows = rows.assign(text_id=[f"{n:04d}" for n in rows.index], **dict.fromkeys(SCORES, rows["a b"] + rows.leak))
+    rows = pd.DataFrame(
+        np.random.default_rng(0).normal(size=(80, 3)), columns=["a b", "c.d", "leak"]
+    )
+    rows = rows.assign(
+        text_id=[f"{n:04d}" for n in rows.index], **dict.fromkeys(SCORES, rows["a b"] + rows.leak)
+    )
     path = f"{tmp_path}/own.csv"
     rows.to_csv(path, index=False)
     assert main(["study", path, str(tmp_path), "--features", "a b", "c.d"]) == 0
@@ -69,8 +76,8 @@ def test_a_study_takes_any_file_and_column_list(spark, tmp_path):
 
 
 def test_the_winning_features_score_new_essays(spark, odd_dir, work_dir, comparison, graded, new):
-    found = jobs.selected_feature_scoring_job(spark, odd_dir, work_dir).toPandas().set_index("text_id")
-    winners = comparison[0].features
+    found = jobs.selected_feature_scoring_job(spark, odd_dir, work_dir).toPandas()
+    found, winners = found.set_index("text_id"), comparison[0].features
     assert set(map(tuple, found.features)) == {tuple(winners)} and len(found) == len(new)
     assert Scorer.load(spark, f"{work_dir}/features/models", SCORES).features == tuple(winners)
     split = Split.of(graded, winners, seed=123)
@@ -79,7 +86,9 @@ def test_the_winning_features_score_new_essays(spark, odd_dir, work_dir, compari
     np.testing.assert_allclose(found.syntax[new.text_id], exact, atol=0.05)
 
 
-def test_pairs_are_chosen_as_by_refitting_every_candidate(spark, odd_dir, work_dir, graded, monkeypatch):
+def test_pairs_are_chosen_as_by_refitting_every_candidate(
+    spark, odd_dir, work_dir, graded, monkeypatch
+):
     monkeypatch.setattr(sparse_selection, "_FETCHED_PER_PASS", 400)
     path = selection.tag_pair_selection_job(spark, odd_dir, work_dir).collect()
     tokens = run_sql(tags_sql.TAG_TOKENS, odd_dir).to_pandas().sort_values("pos")
@@ -109,23 +118,31 @@ def test_pairs_are_chosen_as_by_refitting_every_candidate(spark, odd_dir, work_d
     listed = list(map(" ".join, read_tag_pairs(spark, f"{folder}/tag_pairs")))
     assert listed == [row.added for row in path if row.is_pair]
     final = pd.read_parquet(f"{folder}/final_features").set_index("text_id")
-    np.testing.assert_allclose(final.loc[split.ids, [row.added for row in path]], split.x[:, chosen])
+    np.testing.assert_allclose(
+        final.loc[split.ids, [row.added for row in path]], split.x[:, chosen]
+    )
 
 
 def test_features_and_terms_are_stored_side_by_side(spark, small_dir):
     found = vectors.tfidf_feature_table_export(spark, small_dir).toArrow()
-    assert_same_rows(found.drop_columns(["terms", "weights"]), run_sql(jobs_sql.FEATURE_TABLE_BUILD, small_dir))
+    assert_same_rows(
+        found.drop_columns(["terms", "weights"]), run_sql(jobs_sql.FEATURE_TABLE_BUILD, small_dir)
+    )
     rows = found.select(["text_id", "terms", "weights"]).to_pandas().sort_values("text_id")
     assert (rows.terms.map(len) == 0).any()
     rows = rows.explode(["terms", "weights"]).dropna()
-    expected = run_sql(vectors_sql.TFIDF_TABLE_EXPORT, small_dir).to_pandas().sort_values(["text_id", "term"])
+    expected = run_sql(vectors_sql.TFIDF_TABLE_EXPORT, small_dir).to_pandas()
+    expected = expected.sort_values(["text_id", "term"])
     assert rows.terms.tolist() == expected.term.tolist()
     np.testing.assert_allclose(rows.weights.astype(float), expected.weight)
 
 
-def test_ridge_on_features_and_terms_matches_the_exact_fit(spark, odd_dir, work_dir, graded, new, monkeypatch):
+def test_ridge_on_features_and_terms_matches_the_exact_fit(
+    spark, odd_dir, work_dir, graded, new, monkeypatch
+):
     monkeypatch.setattr(fits, "PHRASE_TERMS", replace(fits.PHRASE_TERMS, min_df=5))
-    found = fits.tfidf_feature_scoring_job(spark, odd_dir, work_dir).toPandas().set_index(["side", "text_id"])
+    found = fits.tfidf_feature_scoring_job(spark, odd_dir, work_dir).toPandas()
+    found = found.set_index(["side", "text_id"])
     split, by_id = Split.of(graded, NAMES, seed=100), graded.set_index("text_id")
 
     def inputs(essays: pd.DataFrame) -> np.ndarray:
@@ -134,8 +151,12 @@ def test_ridge_on_features_and_terms_matches_the_exact_fit(spark, odd_dir, work_
 
     intercepts, weights = ridge(inputs(by_id.loc[split.ids]), split.y, penalty=1)
     assert len(found) == len(split.held_ids) + len(new) and len(weights) > 100
-    for side, essays in (("held_out", by_id.loc[split.held_ids]), ("new", new.set_index("text_id"))):
+    for side, essays in (
+        ("held_out", by_id.loc[split.held_ids]), ("new", new.set_index("text_id"))
+    ):
         exact = intercepts + inputs(essays) @ weights
         np.testing.assert_allclose(found.loc[side].loc[essays.index], exact, atol=0.01)
-    written = spark.read.csv(store.latest(spark, f"{work_dir}/tfidf_scoring/predictions"), header=True)
+    written = spark.read.csv(
+        store.latest(spark, f"{work_dir}/tfidf_scoring/predictions"), header=True
+    )
     assert (written.columns, written.count()) == (["text_id", *SCORES], len(new))

@@ -7,7 +7,6 @@ import pytest
 from inkgrade.frames import select
 from inkgrade.functions.sql import literal
 from inkgrade.operators import structure
-from inkgrade.operators.features import FeatureExtractor
 from inkgrade.operators.phrases import PhraseLists
 from inkgrade.operators.spelling import Dictionary
 from inkgrade.operators.tagging import Tagger

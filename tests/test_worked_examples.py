@@ -81,7 +81,9 @@ def test_paragraphs(spark, folder):
 
 def test_ngram_counts(spark, folder):
     data = folder(graded_essays=essays("No, no.\nNO it's", "no  no", "no"))
-    expected = [(2, "no no", 3, 2), (2, "no it's", 1, 1), (3, "no no no", 1, 1), (3, "no no it's", 1, 1)]
+    expected = [
+        (2, "no no", 3, 2), (2, "no it's", 1, 1), (3, "no no no", 1, 1), (3, "no no it's", 1, 1)
+    ]
     assert_rows(text.word_ngram_counts(spark, data), expected)
 
 
@@ -94,7 +96,9 @@ def test_lexicon_hits(spark, folder):
         stopword=["in"],
     )
     data = folder(graded_essays=essays("So so so, in İzmir bananana"), phrase_lists=lists)
-    expected = [("connective", "so", 2), ("two_word", "so so", 2), ("two_word", "in İzmir".lower(), 1)]
+    expected = [
+        ("connective", "so", 2), ("two_word", "so so", 2), ("two_word", "in İzmir".lower(), 1)
+    ]
     expected += [("three_word", "so so so", 1), ("phrasal_verb", "ana", 2)]
     assert_rows(text.lexicon_hits(spark, data).drop("text_id"), expected)
     assert_rows(text.linking_phrase_count(spark, data), [("a", 3)])
@@ -102,12 +106,18 @@ def test_lexicon_hits(spark, folder):
 
 def test_top_misspellings(spark, folder):
     words = [{"word": word} for word in ("the", "u", "Paris")]
-    data = folder(graded_essays=essays("Teh t-eh The 42 u U paris", "teh Paris"), spelling_words=words)
-    assert_rows(text.top_misspellings(spark, data), [("teh", 1, 3, 2), ("paris", 2, 1, 1), ("u", 3, 1, 1)])
+    data = folder(
+        graded_essays=essays("Teh t-eh The 42 u U paris", "teh Paris"), spelling_words=words
+    )
+    assert_rows(
+        text.top_misspellings(spark, data), [("teh", 1, 3, 2), ("paris", 2, 1, 1), ("u", 3, 1, 1)]
+    )
 
 
 def test_tag_pair_screening(spark, folder):
-    cases = [("dog dog", 1.0), ("dog dog dogs", 2.0), ("dog dogs", 3.0), ("dog", 5.0), ("dogs dogs", NAN)]
+    cases = [
+        ("dog dog", 1.0), ("dog dog dogs", 2.0), ("dog dogs", 3.0), ("dog", 5.0), ("dogs dogs", NAN)
+    ]
     rows = [scored(body, score, full_text=body, syntax=2.0) for body, score in cases]
     found = tags.tag_pair_screening(spark, folder(graded_essays=rows))
     expected = [
@@ -150,12 +160,17 @@ def test_tfidf_of_new_essays(spark, folder):
     data = folder(graded_essays=graded, new_essays=[latest, submitted(2, "new", "cc dd", at(2, 0))])
     raw = 2 * (math.log(101 / 51) + 1), math.log(101 / 81) + 1
     first, second = (weight / math.hypot(*raw) for weight in raw)
-    assert_rows(vectors.tfidf_new_essays(spark, data), [("new", "aa bb", 2, first), ("new", "cc dd", 1, second)])
+    assert_rows(
+        vectors.tfidf_new_essays(spark, data),
+        [("new", "aa bb", 2, first), ("new", "cc dd", 1, second)],
+    )
 
 
 def test_standard_scale(spark, folder):
     ids = list("abcdefghijklmnop")
-    (held, *_), (one, two, *_) = ([i for i in ids if (draws([i], 123) % 10 < 2) == s] for s in (True, False))
+    (held, *_), (one, two, *_) = (
+        [i for i in ids if (draws([i], 123) % 10 < 2) == s] for s in (True, False)
+    )
     rows = [scored(one, 1.0, mtld=NAN, topic_0=7.0), scored(two, 1.0, mtld=4.0, topic_0=7.0)]
     rows += [scored(held, 1.0, mtld=10.0, topic_0=9.0), scored("unscored", NAN, mtld=99.0), rows[0]]
     places = (f"scaled[{ARCHIVE_FEATURES.index(name)}]" for name in ("mtld", "topic_0"))
@@ -193,10 +208,14 @@ def test_score_bands_their_words_and_prompts(spark, folder):
     data = folder(graded_essays=rows * 2, phrase_lists=entries(stopword=["THE "]))
     bands = [("high", "high", 28, 23, rows[0]["full_text"]), ("low", "low", 9.5, 0, None)]
     assert_rows(profile.final_score_bands(spark, data), bands)
-    words = [("all", "ant", 1, 3), ("all", "cat's", 2, 2), ("all", "cats", 3, 2), ("all", "dog", 4, 1)]
+    words = [
+        ("all", "ant", 1, 3), ("all", "cat's", 2, 2), ("all", "cats", 3, 2), ("all", "dog", 4, 1)
+    ]
     words += [("high", "cats", 1, 2), ("high", "cat's", 2, 1)]
     assert_rows(profile.top_words_by_band(spark, data), words)
-    assert_rows(profile.prompt_profile(spark, data), [(1, 2, 3.5, 2, 19, 1), (None, 2, 1.5, 1, 9.5, None)])
+    assert_rows(
+        profile.prompt_profile(spark, data), [(1, 2, 3.5, 2, 19, 1), (None, 2, 1.5, 1, 9.5, None)]
+    )
 
 
 def test_densities_scatter_bins_and_the_report(spark, folder):
@@ -243,9 +262,13 @@ def test_streams_of_submissions(spark, folder):
     volume = [(date(2024, 9, 3), 5, 2, 4, 2, 0.5), (date(2024, 9, 2), None, 1, 0, 0, None)]
     assert_rows(streams.stream_daily_profile(spark, data), volume)
     current = streams.stream_embedding_upsert(spark, data)
-    current = current.selectExpr("text_id", "submission_id", "n_submissions", "slice(embedding, 1, 2)")
+    current = current.selectExpr(
+        "text_id", "submission_id", "n_submissions", "slice(embedding, 1, 2)"
+    )
     assert_rows(current, [("a", 1, 2, [0.6, 0.8]), ("b", 3, 1, [0, 0])])
-    names = ("sentence_count", "capitalized_mistakes", "spelling_mistakes_percent", "number_of_tags")
+    names = (
+        "sentence_count", "capitalized_mistakes", "spelling_mistakes_percent", "number_of_tags"
+    )
     features = streams.stream_essay_features(spark, data).select("submission_id", *names)
     assert_rows(features, [(1, 2, 0.5, 1 / 3, 2), (2, 1, 1, 1, 0), (3, 0, 0, None, 0)])
 
