@@ -24,14 +24,20 @@ def spark():
     return session
 
 
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
