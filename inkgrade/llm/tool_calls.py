@@ -89,7 +89,8 @@ def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Per identifier: how many calls carry it, the turn of the first, and the earliest result."""
     called = aggregate(calls.dropna(subset=_KEY), *_KEY, n_calls="count(*)", called_at="min(turn)")
     answered = aggregate(results, *_KEY, result="min(struct(turn, content))")
-    return called.hint("shuffle_hash").join(answered, _KEY, "left")
+    ledger = called.join(answered.hint("shuffle_hash"), _KEY, "left")
+    return materialize(ledger, "ledger").hint("shuffle_hash")
 
 
 def _flags(**conditions: Sql) -> Sql:

@@ -15,7 +15,7 @@ import numpy as np
 _PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
 _RELIABILITY_LIMITS = (0.55, 0.99)
 _SHARE_LIMITS = (0.25, 0.75)
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-5
 
 
 def _logit(p: np.ndarray) -> np.ndarray:
