@@ -1,61 +1,65 @@
-"""Edit distance between two word sequences, within a band (Ukkonen, 1985)."""
+"""Edit distance between two word sequences, within a band of diagonals (Ukkonen, 1985).
+
+A column of the band is two integers, whose bits say where the distance rises or falls from one row
+to the next (Myers, 1999). So one word costs a few integer operations however wide the band is.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
-_UNREACHED = -(1 << 40)
-_CELLS_AT_ONCE = 1 << 20
+# The band moves down in steps of so many columns.
+_STRIDE = 64
+_FIRST_LIMIT = 512
 
 
-def _slide(a: np.ndarray, b: np.ndarray, rows: np.ndarray, diagonals: np.ndarray) -> None:
-    """Move each of ``rows`` down its diagonal while the words agree."""
-    room = np.minimum(len(a), len(b) - diagonals)
-    moving, width = np.flatnonzero((rows >= 0) & (rows < room)), 2
-    while len(moving):
-        width = max(1, min(max(width, 512 // len(moving)), _CELLS_AT_ONCE // len(moving)))
-        at = rows[moving, None] + np.arange(width)
-        differs = a.take(at, mode="clip") != b.take(at + diagonals[moving, None], mode="clip")
-        differs |= at >= room[moving, None]
-        stopped = differs.any(axis=1)
-        rows[moving] += np.where(stopped, differs.argmax(axis=1), width)
-        moving, width = moving[~stopped], 4 * width
+def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
+    """The Levenshtein distance if it is at most ``limit``, and otherwise None."""
+    a, b = (a, b) if len(a) >= len(b) else (b, a)
+    excess = distance = len(a) - len(b)
+    slack = (limit - excess) // 2
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(b), _STRIDE):
+        if distance > limit:
+            break
+        stop = min(start + _STRIDE, len(b))
+        dropped = max(start - slack, 0) - top
+        at_top += _change(rises, falls, dropped)
+        rises, falls, top = rises >> dropped, falls >> dropped, top + dropped
+        kept, bottom = bottom - top, min(stop + excess + slack, len(a))
+        window = (1 << bottom - top) - 1
+        rises |= window >> kept << kept
 
+        matches = np.packbits(b[start:stop, None] == a[top:bottom], axis=1, bitorder="little")
+        for row in matches.view(f"V{matches.shape[1]}").ravel().tolist():
+            equal = int.from_bytes(row, "little") | falls
+            same = ((equal & rises) + rises ^ rises) | equal
+            grows = (falls | window ^ (same | rises)) << 1 | 1
+            falls = grows & same & window
+            rises = ((rises & same) << 1 | window ^ (grows | same)) & window
+        at_top += stop - start
+        # The distance never falls along the diagonal that ends in the corner.
+        distance = at_top + _change(rises, falls, stop + excess - top)
+    return distance if distance <= limit else None
 
-def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
-    """The Levenshtein distance if it is at most ``limit``, and otherwise None.
 
-    For each number of edits it keeps the furthest row reached on every diagonal from which the
-    corner is still within the limit, so near copies cost little more than one pass.
-    """
-    goal = len(b) - len(a)
-    if abs(goal) > limit:
-        return None
-    centre = limit + 1
-    furthest = np.full(2 * centre + 1, _UNREACHED)
-    furthest[centre] = -1
-    for edits in range(limit + 1):
-        low = centre + max(-edits, goal - limit + edits, -len(a))
-        high = centre + min(edits, goal + limit - edits, len(b)) + 1
-        diagonals = np.arange(low, high) - centre
-        replaced_or_deleted = np.maximum(furthest[low:high], furthest[low + 1 : high + 1]) + 1
-        rows = np.maximum(replaced_or_deleted, furthest[low - 1 : high - 1])
-        rows = np.minimum(rows, np.minimum(len(a), len(b) - diagonals))
-        _slide(a, b, rows, diagonals)
-        furthest[low:high] = rows
-        if furthest[centre + goal] == len(a):
-            return edits
-    return None
-
-
-def _shared_words(a: np.ndarray, b: np.ndarray) -> int:
-    words, counts = np.unique(a, return_counts=True)
-    b = np.sort(b)
-    return int(np.minimum(counts, b.searchsorted(words, "right") - b.searchsorted(words)).sum())
+def _change(rises: int, falls: int, n_rows: int) -> int:
+    rows = (1 << n_rows) - 1
+    return (rises & rows).bit_count() - (falls & rows).bit_count()
 
 
 def are_similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
-    """Whether one minus the distance over the greater length reaches ``threshold``."""
-    longest = max(len(a), len(b))
+    """Whether one minus the distance over the greater length reaches ``threshold``.
+
+    The band starts as one diagonal and widens, so a close copy is cheap even if it is very long.
+    """
+    shortest, longest = sorted((len(a), len(b)))
     limit = int(longest * (1 - threshold) + 1e-9)
-    return longest - _shared_words(a, b) <= limit and banded_distance(a, b, limit) is not None
+    if longest - np.count_nonzero(a[:shortest] == b[:shortest]) <= limit:
+        return True
+    tried = _FIRST_LIMIT
+    while banded_distance(a, b, min(tried, limit)) is None:
+        if tried >= limit:
+            return False
+        tried *= 8
+    return True

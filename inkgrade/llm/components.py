@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, select
+from inkgrade.llm.joins import per_key
 from inkgrade.session import materialize
 
 
@@ -14,13 +15,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to the least node in its neighbourhood."""
-    least = aggregate(edges, "high", least="min(low)").withColumnRenamed("high", "low")
+    least = per_key(edges, "high", least="min(low)").withColumnRenamed("high", "low")
     return select(edges.join(least, "low", "left"), "high", low="coalesce(least, low)")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours to the least of them."""
-    with_least = edges.join(aggregate(edges, "high", least="min(low)"), "high")
+    with_least = edges.join(per_key(edges, "high", least="min(low)"), "high")
     return select(with_least, high="if(low = least, high, low)", low="least")
 
 

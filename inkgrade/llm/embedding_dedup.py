@@ -23,7 +23,8 @@ from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions.sql import Sql, literal
 from inkgrade.llm import ragged
 from inkgrade.llm.components import connected_components
-from inkgrade.llm.tiles import TILE, open_pairs, tiled
+from inkgrade.llm.joins import per_key
+from inkgrade.llm.tiles import TILE, own_pairs, tiled
 from inkgrade.session import materialize
 
 _DIRECTIONS = 1024
@@ -85,18 +86,6 @@ def _route(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield rows.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
 
 
-def _met_before(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs also share a leaf with a smaller key. Only the smallest counts their link."""
-    leaves = tile["leaves"].combine_chunks()
-    keys, rows = leaves.flatten().to_numpy(), pc.list_parent_indices(leaves).to_numpy()
-    involved, at = np.unique(np.append(left, right), return_inverse=True)
-    wanted = (keys < tile["bucket"][0].as_py()) & np.isin(rows, involved)
-    earlier, columns = np.unique(keys[wanted], return_inverse=True)
-    reached = np.zeros((len(involved), len(earlier)), np.float32)
-    reached[np.searchsorted(involved, rows[wanted]), columns] = 1
-    return (reached @ reached.T)[at[: len(left)], at[len(left) :]] > 0
-
-
 def _roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``n`` nodes, the least one that the given edges connect it to."""
     root = np.arange(n)
@@ -111,15 +100,11 @@ def _roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     """For each vector with links that no other tile counts: how many, and its root here."""
     tile = tile.sort_by("id")
-    left, right, pairs = open_pairs(tile)
     vectors = _matrix(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
-    cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-    at_left, at_right = (pairs & (cosines >= threshold)).nonzero()
-    left, right = left[at_left], right[at_right]
-    if len(left):
-        new = ~_met_before(tile, left, right)
-        left, right = left[new], right[new]
+    left, right = own_pairs(
+        tile, lambda a, b: vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= threshold
+    )
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     links = np.zeros(len(tile), np.int64)
     np.add.at(links, np.append(left, right), copies[np.append(right, left)])
@@ -138,7 +123,7 @@ def _cores(points: DataFrame, threshold: float, crowd: int) -> DataFrame:
     the vectors around an anchor all link to each other, so they need not be compared.
     """
     placed = select(points, "id", bucket="explode(leaves)")
-    leaves = aggregate(placed, "bucket", n="count(*)", anchor="min_by(id, xxhash64(id))")
+    leaves = per_key(placed, "bucket", n="count(*)", anchor="min_by(id, xxhash64(id))")
     offers = placed.join(leaves.where(f"n > {crowd}"), "bucket").select("id", "anchor").distinct()
     offers = offers.join(select(points, anchor="id", centre="vector"), "anchor").join(points, "id")
     squares = f"{_dot('vector', 'vector')} * {_dot('centre', 'centre')}"
@@ -189,14 +174,15 @@ def link_vectors(
     cores = materialize(_cores(points, threshold, block_size), "cores")
     placed = select(
         points.join(cores.drop("copies"), "id", "left"),
-        *("id", "copies", "vector", "leaves"),
+        *("id", "copies", "vector"),
+        buckets="leaves",
         clan="coalesce(anchor, id)",
         bucket="explode(leaves)",
     )
     compared = tiled(placed, block_size).groupBy(*TILE).applyInArrow(
         lambda tile: _compare(threshold, tile), "id bigint, root bigint, n_links bigint"
     )
-    in_cores = cores.join(aggregate(cores, "anchor", size="sum(copies)"), "anchor")
+    in_cores = cores.join(per_key(cores, "anchor", size="sum(copies)"), "anchor")
     in_cores = select(in_cores, "id", root="anchor", n_links="size - copies")
     links = materialize(compared.union(in_cores), "links")
 

@@ -12,7 +12,7 @@ not expanded into pairs:
 * exact copies are folded before they are put in buckets;
 * a text skips its ``crowd_quorum - 1`` most crowded buckets, since a candidate must share another
   one with it, and this dissolves the crowds that boilerplate makes;
-* each member is first aligned with its bucket's least id, which unites a crowd of near copies;
+* each member is first aligned with its bucket's shortest text, which unites a crowd of near copies;
 * only members that are still apart are then compared, in tiles of bounded size.
 """
 
@@ -24,7 +24,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
@@ -33,11 +32,11 @@ from inkgrade.functions.sql import Sql
 from inkgrade.llm import ragged, tables
 from inkgrade.llm.alignment import are_similar
 from inkgrade.llm.components import connected_components
-from inkgrade.llm.tiles import TILE, open_pairs, tiled
+from inkgrade.llm.joins import among, per_key
+from inkgrade.llm.tiles import TILE, own_pairs, shared_keys, tiled
 from inkgrade.session import materialize
 
 _DIGEST: Sql = "unhex(md5(coalesce(text, '')))"
-_LINKS = "a bigint, b bigint"
 _HASHES_AT_ONCE = 1 << 18
 
 Batches = Iterator[pa.RecordBatch]
@@ -98,49 +97,72 @@ def _sketch(sketcher: Sketcher, batches: Batches) -> Batches:
 
 
 def _align(threshold: float, batches: Batches) -> Batches:
-    for batch in ragged.sliced(batches, "text_a"):
-        pairs = zip(word_hashes(batch["text_a"]), word_hashes(batch["text_b"]))
-        yield batch.select(["a", "b"]).filter([are_similar(a, b, threshold) for a, b in pairs])
+    for batch in ragged.sliced(ragged.sliced(batches, "text_a"), "text_b"):
+        firsts = batch["text_a"].dictionary_encode()
+        words = word_hashes(firsts.dictionary)
+        pairs = zip(firsts.indices.to_pylist(), word_hashes(batch["text_b"]))
+        similar = [are_similar(words[a], b, threshold) for a, b in pairs]
+        yield batch.drop_columns(["text_a", "text_b"]).filter(similar)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts align. Many pairs may have the same ``a``."""
-    for side in "ba":
-        pairs = pairs.join(select(texts, **{side: "id", f"text_{side}": "text"}), side)
-    return pairs.mapInArrow(partial(_align, threshold), _LINKS)
+def _with_text(pairs: DataFrame, side: str, texts: DataFrame) -> DataFrame:
+    return pairs.join(select(texts, **{side: "id", f"text_{side}": "text"}), side)
+
+
+def _aligned(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The rows whose ``text_a`` and ``text_b`` are similar, without those columns."""
+    return pairs.mapInArrow(partial(_align, threshold), pairs.drop("text_a", "text_b").schema)
 
 
 def _link_tile(threshold: float, quorum: int, tile: pa.Table) -> pa.Table:
-    """Links that span the tile's similar candidates; pairs already connected are not aligned."""
-    left, right, pairs = open_pairs(tile)
-    keys = pc.list_flatten(tile["keys"]).to_numpy().reshape(len(tile), -1)
-    agreements = (keys[left, None] == keys[right]).sum(axis=2)
-    at_left, at_right = (pairs & (agreements >= quorum)).nonzero()
-    ids, clan = tile["id"].to_numpy(), tile["clan"].to_numpy().copy()
-    words, links = word_hashes(tile["text"].combine_chunks()) if len(at_left) else [], []
-    for a, b in zip(left[at_left], right[at_right]):
+    """Links between clans that span the tile's similar candidates."""
+    left, right = own_pairs(tile, lambda a, b: shared_keys(tile["keys"], a, b) >= quorum)
+    involved = np.union1d(left, right)
+    words = dict(zip(involved, word_hashes(tile["text"].take(involved).combine_chunks())))
+    clan, links = tile["clan"].to_numpy().copy(), []
+    for a, b in zip(left, right):
         if clan[a] != clan[b] and are_similar(words[a], words[b], threshold):
+            links.append((clan[a], clan[b]))
             clan[clan == clan[b]] = clan[a]
-            links.append((ids[a], ids[b]))
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 
-def _shared_buckets(distinct: DataFrame, crowd: int, quorum: int) -> DataFrame:
-    """``id``, ``bucket``, ``size`` and ``pivot`` for the buckets in which a text seeks partners."""
-    placed = select(distinct, "id", bucket="explode(keys)")
-    buckets = aggregate(placed, "bucket", size="count(*)", pivot="min(id)").where("size > 1")
-    by_crowding = "row_number() OVER (PARTITION BY id ORDER BY size DESC, bucket)"
-    ranked = extend(placed.join(buckets, "bucket"), place=by_crowding)
-    return ranked.where(f"size <= {crowd} OR place >= {quorum}").drop("place")
+def _shortest(text_id: str) -> Sql:
+    """Aggregate: the id with the least ``length``; a hash settles ties alike everywhere."""
+    return f"min_by({text_id}, shiftleft(bigint(length), 32) + hash({text_id}))"
 
 
-def _pairs_still_apart(members: DataFrame) -> DataFrame:
-    """Pairs from different clans in uncrowded buckets, other than those with the pivot."""
-    buckets = aggregate(
-        members.where("id != pivot"), "bucket", all="collect_list(struct(id, clan))"
-    )
-    later = "filter(all, other -> other.id > one.id AND other.clan != one.clan).id"
-    return select(extend(buckets, one="explode(all)"), a="one.id", b=f"explode({later})").distinct()
+def _seekers(distinct: DataFrame, crowd: int, quorum: int) -> DataFrame:
+    """The texts that may have a partner: the ``keys`` they share and the ``places`` they search.
+
+    A place has a ``bucket``, its ``size``, and its shortest text as the ``pivot``.
+    """
+    placed = select(distinct, "id", "length", bucket="explode(keys)")
+    buckets = per_key(placed, "bucket", size="count(*)", pivot=_shortest("id")).where("size > 1")
+    by_crowding = "sort_array(collect_list(struct(size, bucket, pivot)), false)"
+    shared = aggregate(placed.join(buckets, "bucket"), "id", all=by_crowding)
+    searched = f"filter(all, (place, n) -> place.size <= {crowd} OR n + 1 >= {quorum})"
+    seekers = extend(shared, keys="all.bucket", places=searched)
+    return seekers.where("size(places) > 0 OR array_contains(all.pivot, id)").drop("all")
+
+
+def _clans(texts: DataFrame, threshold: float) -> DataFrame:
+    """For texts similar to some of their pivots: those ``pivots``, and the shortest as ``clan``."""
+    pivots = "array_remove(array_distinct(places.pivot), id)"
+    pairs = _with_text(select(texts, "id", text_b="text", a=f"explode({pivots})"), "a", texts)
+    similar = _aligned(extend(pairs, length="octet_length(text_a)"), threshold)
+    return aggregate(similar, "id", pivots="collect_list(a)", clan=_shortest("a"))
+
+
+def _links_in_small_buckets(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links between clans, from the pairs that the pivot has not been part of."""
+    others = members.where("id != pivot")
+    buckets = aggregate(others, "bucket", all="collect_list(struct(id, clan))")
+    apart = "filter(all, other -> other.id > one.id AND other.clan != one.clan)"
+    pairs = select(extend(buckets, one="explode(all)"), "one", other=f"explode({apart})")
+    pairs = select(pairs, a="one.id", b="other.id", clan_a="one.clan", clan_b="other.clan")
+    pairs = _with_text(_with_text(pairs.repartition("b").distinct(), "b", texts), "a", texts)
+    return select(_aligned(pairs, threshold), a="clan_a", b="clan_b")
 
 
 def duplicate_classes(
@@ -162,39 +184,36 @@ def duplicate_classes(
     without an id are left out. An empty table stays empty, and other columns are ignored.
     """
     digested = extend(tables.texts(docs).where("doc_id IS NOT NULL"), digest=_DIGEST)
-    sketches = digested.mapInArrow(
-        partial(_sketch, sketcher or Sketcher()), "doc_id bigint, digest binary, keys array<bigint>"
+    sketches = extend(digested, length="octet_length(text)").mapInArrow(
+        partial(_sketch, sketcher or Sketcher()),
+        "doc_id bigint, digest binary, length int, keys array<bigint>",
     )
-    sketches = aggregate(sketches, "doc_id", least="min(struct(digest, keys))")
+    sketches = aggregate(sketches, "doc_id", least="min(struct(digest, length, keys))")
     sketches = materialize(sketches.select("doc_id", "least.*"), "sketches")
-    distinct = materialize(
-        aggregate(sketches, "digest", id="min(doc_id)", keys="first(keys)"), "texts"
+    folded = {"id": "min(doc_id)", "length": "first(length)", "keys": "first(keys)"}
+    distinct = materialize(aggregate(sketches, "digest", **folded), "distinct-texts")
+    seekers = materialize(_seekers(distinct, crowd, crowd_quorum), "seekers")
+
+    texts = among(digested.withColumnRenamed("doc_id", "id"), seekers.select("id"))
+    texts = aggregate(texts, "id", text="min_by(text, digest)").join(seekers, "id")
+    texts = materialize(texts, "seeker-texts")
+    clans = materialize(_clans(texts, threshold), "clans")
+    members = seekers.join(clans, "id", "left").selectExpr(
+        "id", "coalesce(clan, id) AS clan", "inline(places)"
     )
-    members = materialize(_shared_buckets(distinct, crowd, crowd_quorum), "buckets")
-
-    wanted = materialize(select(members, doc_id="explode(array(id, pivot))").distinct(), "wanted")
-    texts = tables.among(digested, wanted).withColumnRenamed("doc_id", "id")
-    texts = texts.dropDuplicates(["id", "digest"]).join(distinct, ["id", "digest"])
-    texts = materialize(texts.drop("digest"), "candidates")
 
-    to_pivots = select(members.where("id != pivot"), a="pivot", b="id").distinct()
-    stars = materialize(_verified(to_pivots, texts, threshold), "stars")
-    clans = aggregate(stars, "b", clan="min(a)").withColumnRenamed("b", "id")
-    members = extend(members.join(clans, "id", "left"), clan="coalesce(clan, id)")
-
-    in_small = _verified(_pairs_still_apart(members.where(f"size <= {crowd}")), texts, threshold)
-    crowded = select(members.where(f"size > {crowd}"), "bucket", "id", "clan")
+    to_pivots = select(clans, a="clan", b="explode(array_append(pivots, id))")
+    in_small = _links_in_small_buckets(members.where(f"size <= {crowd}"), texts, threshold)
     in_crowds = (
-        tiled(crowded, block_size)
-        .join(texts, "id")
+        tiled(select(members.where(f"size > {crowd}"), "bucket", "id", "clan"), block_size)
+        .join(select(texts, "id", "text", "keys", buckets="places.bucket"), "id")
         .groupBy(*TILE)
-        .applyInArrow(lambda tile: _link_tile(threshold, crowd_quorum, tile), _LINKS)
+        .applyInArrow(lambda tile: _link_tile(threshold, crowd_quorum, tile), "a bigint, b bigint")
     )
 
-    components = connected_components(stars.union(in_small).union(in_crowds))
-    classes = select(
-        distinct.join(components, "id", "left"), "digest", class_id="coalesce(component, id)"
-    )
+    components = connected_components(to_pivots.union(in_small).union(in_crowds))
+    classes = distinct.join(components, "id", "left")
+    classes = select(classes, "digest", class_id="coalesce(component, id)")
     return select(sketches.join(classes, "digest"), "doc_id", "class_id", kept="doc_id = class_id")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import select
-from inkgrade.operators.lookup import broadcast_limit, table_bytes
+from inkgrade.llm.joins import among
 from inkgrade.sources.tables import read_checked, table_path
 
 TABLES = {
@@ -33,13 +33,6 @@ def texts(docs: DataFrame) -> DataFrame:
     return select(docs, doc_id="bigint(doc_id)", text="coalesce(text, '')")
 
 
-def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys``, which is broadcast only if it measures small."""
-    if table_bytes(keys) <= broadcast_limit(keys):
-        keys = keys.hint("broadcast")
-    return rows.join(keys, keys.columns, "left_semi")
-
-
 def trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents labelled as of good quality and not as toxic."""
     return among(docs, labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id"))

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, extend, select
+from inkgrade.llm.joins import per_key
 
 TILE = ("bucket", "left_block", "right_block")
 
+# From the rows on a tile's two sides, a matrix of the pairs that are of interest.
+Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def tiled(members: DataFrame, block_size: int) -> DataFrame:
     """Copy rows of ``bucket``, ``id`` and ``clan`` to tiles, which the columns in ``TILE`` name.
@@ -20,7 +27,7 @@ def tiled(members: DataFrame, block_size: int) -> DataFrame:
     work in proportion to its size rather than to its square.
     """
     clans = aggregate(members, "bucket", "clan", n="count(*)")
-    buckets = aggregate(clans, "bucket", total="sum(n)", largest="max(struct(n, clan))")
+    buckets = per_key(clans, "bucket", total="sum(n)", largest="max(struct(n, clan))")
     set_apart = f"if(total > {block_size}, largest.n, 0)"
     layout = select(
         buckets.where("largest.n < total"),
@@ -37,12 +44,33 @@ def tiled(members: DataFrame, block_size: int) -> DataFrame:
     return select(rows, *members.columns, "block", **sides)
 
 
-def open_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows on a tile's two sides, and a matrix of the pairs that this tile must compare."""
+def shared_keys(
+    lists: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, below: int | None = None
+) -> np.ndarray:
+    """For each left and each right row, how many keys, or keys ``below`` a value, both list."""
+    lists = lists.combine_chunks()
+    keys, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    common = np.intersect1d(keys[np.isin(rows, left)], keys[np.isin(rows, right)])
+    common = common if below is None else common[common < below]
+    wanted = np.isin(keys, common)
+    listed = np.zeros((len(lists), len(common)), np.float32)
+    listed[rows[wanted], common.searchsorted(keys[wanted])] = 1
+    return listed[left] @ listed[right].T
+
+
+def own_pairs(tile: pa.Table, screen: Screen) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows from different clans that pass ``screen`` and that no other tile has.
+
+    Every row lists all its ``buckets``, and a pair belongs to the least one that it shares.
+    """
     block, ids, clan = (tile[name].to_numpy() for name in ("block", "id", "clan"))
-    sides = [tile[name][0].as_py() for name in TILE[1:]]
+    bucket, *sides = (tile[name][0].as_py() for name in TILE)
     left, right = (np.flatnonzero(block == side) for side in sides)
-    pairs = clan[left, None] != clan[right]
+    pairs = screen(left, right) & (clan[left, None] != clan[right])
     if sides[0] == sides[1]:
         pairs &= ids[left, None] < ids[right]
-    return left, right, pairs
+    on_left, on_right = pairs.any(axis=1), pairs.any(axis=0)
+    left, right, pairs = left[on_left], right[on_right], pairs[on_left][:, on_right]
+    met_before = shared_keys(tile["buckets"], left, right, below=bucket) > 0
+    at_left, at_right = (pairs & ~met_before).nonzero()
+    return left[at_left], right[at_right]

@@ -1,12 +1,13 @@
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from inkgrade.llm import queries
+from inkgrade.llm import alignment, queries
 from inkgrade.llm.alignment import are_similar, banded_distance
 from inkgrade.llm.order_minhash import (
     Sketcher,
@@ -38,10 +39,11 @@ def edited(words: list[str], seed: int, n_edits: int) -> list[str]:
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(SEQUENCES, SEQUENCES, st.integers(0, 26))
-def test_the_band_gives_the_full_distance_within_its_limit(a, b, limit):
+@given(SEQUENCES, SEQUENCES, st.integers(0, 26), st.integers(1, 30))
+def test_the_band_gives_the_full_distance_within_its_limit(a, b, limit, stride):
     distance = full_distance(a, b)
-    assert banded_distance(a, b, limit) == (distance if distance <= limit else None)
+    with mock.patch.object(alignment, "_STRIDE", stride):
+        assert banded_distance(a, b, limit) == (distance if distance <= limit else None)
 
 
 def test_a_similarity_exactly_at_the_threshold_links():
@@ -71,11 +73,11 @@ def test_classes_equal_those_of_all_pairs_despite_crowds(spark):
     texts += [words[100:] + words[:100] for words in base[20:25]]
     texts += [passage + corpus.prose(seed, 45) for seed in range(200, 260)]
     texts += [edited(texts[-1], 1, 1), edited(texts[-2], 2, 1)]
-    # A chain whose ends are far apart, and a crowd whose least id is like none of its members.
+    # A chain whose ends are far apart, and a crowd whose shortest text is like none of its members.
     texts += [corpus.prose(300, 400)[start : start + 200] for start in range(0, 120, 15)]
     random.Random(0).shuffle(texts)
     other = corpus.prose(400, 200)
-    texts += [other + corpus.prose(401, 60), *(edited(other, seed, 1) for seed in range(500, 540))]
+    texts += [other[:150], *(edited(other, seed, 1) for seed in range(500, 540))]
 
     texts = list(map(" ".join, texts))
     found = duplicate_classes(corpus.documents(spark, enumerate(texts)), block_size=24).collect()
