@@ -8,7 +8,6 @@ go to every task, and both have fixed bounds.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +29,7 @@ from inkgrade.llm.trigram_shards import CELL, WORD_BITS, WORD_MASK, Vocabulary
 from inkgrade.session import materialize
 
 _BLOCK_BYTES = 6 << 20
+_DOCS_PER_GROUP = 20_000
 _MAX_SHARDS = 1 << 20
 _MAX_WORD_CHARS = 64
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -41,19 +41,20 @@ _UNITS_PER_NAT = 1_000_000
 _SHARD = f"""shard int, n_tokens bigint, {CELL}, spectrum array<bigint>,
     whole array<struct<word int, count bigint, types bigint>>,
     spanning array<struct<bigram bigint, count bigint, first_shard int, last_shard int>>"""
-_PROBE = f"shard int, salt int, {CELL}, doc_ids array<bigint>, owners array<binary>"
-_PARTIAL_SUM = "doc_id bigint, cost bigint, n bigint, n_unknown bigint"
+_PROBE = f"task int, {CELL}, doc_ids array<bigint>, owners array<binary>"
+_REPLY = f"group int, {CELL}, costs array<binary>"
 _COUNTS, _SPANNING, _PROBES = range(3)
 
 Batches = Iterator[pa.RecordBatch]
 
 
 class Smoothing(NamedTuple):
-    """What all shards share: the unigram probabilities and the discounts of the upper levels."""
+    """What all shards share: unigram probabilities, the upper discounts, and the unknown words."""
 
     unigram: np.ndarray
     of_bigrams: np.ndarray
     of_trigrams: np.ndarray
+    n_unknown_words: int
 
 
 def _spectrum(counts: np.ndarray) -> list[int]:
@@ -126,12 +127,7 @@ def _count_trigrams(vocabulary: Vocabulary, batches: Batches) -> Iterator[list[d
 def _merge_counts(vocabulary: Vocabulary, batches: Batches) -> Iterator[list[dict]]:
     """Each shard's counts, with what it knows of the bigrams' continuation counts."""
     for shard, cells in _grouped(batches, "shard"):
-        parts, pending = [], 0
-        for cell in cells:
-            parts.append(shards.from_cell(cell))
-            if (pending := pending + cell["n"]) > vocabulary.shard_tokens:
-                parts, pending = [shards.summed(parts)], 0
-        keys, counts = shards.summed(parts)
+        keys, counts = shards.total(map(shards.from_cell, cells))
         record = {"shard": shard, "n_tokens": counts.sum(), "spectrum": _spectrum(counts)}
         yield [record | shards.to_cell(keys, counts) | _continuations(vocabulary, keys)]
 
@@ -152,8 +148,8 @@ def _continuations(vocabulary: Vocabulary, trigrams: np.ndarray) -> dict[str, li
     return {name: list(map(tuple, rows.tolist())) for name, rows in found.items()}
 
 
-def _probe(vocabulary: Vocabulary, salts: np.ndarray, batches: Batches) -> Iterator[list[dict]]:
-    """Each block's trigrams by shard and salt. A document's route depends on nothing but itself."""
+def _probe(vocabulary: Vocabulary, tasks: np.ndarray, batches: Batches) -> Iterator[list[dict]]:
+    """Each block's trigrams by task. A document's route depends on nothing but itself."""
     for batch in ragged.sliced(batches, n_bytes=_BLOCK_BYTES):
         doc_ids = batch["doc_id"].to_numpy()
         hashes = ragged.mix(doc_ids.view(np.uint64))
@@ -162,15 +158,14 @@ def _probe(vocabulary: Vocabulary, salts: np.ndarray, batches: Batches) -> Itera
         keys, rows = (x.view(np.int64) for x in np.divmod(both, ragged.MAX_SLICE_ROWS))
         shard_of, cells = vocabulary.shard_of(keys), []
         for run in ragged.runs(shard_of):
-            shard = shard_of[run.start]
-            salt = (hashes % int(salts[shard]))[rows[run]]
+            first_task, next_task = tasks[shard_of[run.start] :][:2].tolist()
+            salt = hashes[rows[run]] % (next_task - first_task)
             order = salt.argsort(kind="stable")
             for part in ragged.runs(salt[order]):
                 at = run.start + order[part]
                 present = np.bincount(rows[at], minlength=len(batch)) > 0
                 cell = {
-                    "shard": shard,
-                    "salt": salt[order[part.start]],
+                    "task": first_task + salt[order[part.start]],
                     "doc_ids": doc_ids[present],
                     "owners": shards.squeeze((np.cumsum(present) - 1)[rows[at]]),
                 }
@@ -188,9 +183,12 @@ def _levels(model: list[dict], smoothing: Smoothing) -> tuple[_Level, _Level]:
     return _Level(*bigrams, smoothing.of_bigrams), _Level(*trigrams, smoothing.of_trigrams)
 
 
-def _score(smoothing: Smoothing, batches: Batches) -> Batches:
-    """Join each shard, which comes first in its group, with the probes that stream after it."""
-    for _, records in _grouped(batches, "shard", "salt"):
+def _join(smoothing: Smoothing, batches: Batches) -> Iterator[shards.Counts]:
+    """Join each shard, which comes first in its task, with the probes that stream after it.
+
+    Yields, per cell of probes, its documents with their numbers of tokens and their costs.
+    """
+    for _, records in _grouped(batches, "task"):
         model, levels = [], None
         for record in records:
             if record["part"] != _PROBES:
@@ -200,11 +198,35 @@ def _score(smoothing: Smoothing, batches: Batches) -> Batches:
             keys, counts = shards.from_cell(record)
             words = keys & WORD_MASK
             p = bigrams.probability(shards.bigram_of(keys), smoothing.unigram[words])
-            cost = np.rint(-_UNITS_PER_NAT * np.log(trigrams.probability(keys, p)))
+            p = trigrams.probability(keys, p)
+            p[words == shards.UNKNOWN] /= 1 + smoothing.n_unknown_words
+            costs = counts * np.rint(-_UNITS_PER_NAT * np.log(p))
             owners = shards.expand(record["owners"], record["n"])
-            terms = {"cost": cost, "n": 1, "n_unknown": words == shards.UNKNOWN}
-            sums = {name: np.bincount(owners, counts * x).astype(int) for name, x in terms.items()}
-            yield pa.record_batch({"doc_id": record["doc_ids"], **sums})
+            sums = np.column_stack([np.bincount(owners, counts), np.bincount(owners, costs)])
+            yield np.array(record["doc_ids"], np.int64), sums.astype(np.int64)
+
+
+def _reply(smoothing: Smoothing, n_groups: int, batches: Batches) -> Iterator[list[dict]]:
+    """The documents' partial sums, in one cell for each hashed group of documents."""
+    for doc_ids, sums in shards.summed_in_bulks(_join(smoothing, batches)):
+        group = ragged.mix(doc_ids.view(np.uint64)) % n_groups
+        order = group.argsort(kind="stable")
+        yield [
+            {"group": group[at[0]], "costs": shards.squeeze(sums[at, 1])}
+            | shards.to_cell(doc_ids[at], sums[at, 0])
+            for at in (order[run] for run in ragged.runs(group[order]))
+        ]
+
+
+def _add_up(batches: Batches) -> Batches:
+    def opened(cell: dict) -> shards.Counts:
+        doc_ids, n_tokens = shards.from_cell(cell)
+        return doc_ids, np.column_stack([n_tokens, shards.expand(cell["costs"], cell["n"])])
+
+    for _, cells in _grouped(batches, "group"):
+        doc_ids, sums = shards.total(map(opened, cells))
+        perplexity = np.exp(sums[:, 1] / _UNITS_PER_NAT / sums[:, 0])
+        yield pa.record_batch({"doc_id": doc_ids, "n_tokens": sums[:, 0], "perplexity": perplexity})
 
 
 def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> tuple[Vocabulary, int]:
@@ -221,7 +243,7 @@ def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> tuple[Vocabul
     return Vocabulary(words, counts, shard_tokens), total.types - len(top)
 
 
-def _smoothing(counts: DataFrame, spanning: DataFrame, n_ids: int) -> Smoothing:
+def _smoothing(counts: DataFrame, spanning: DataFrame, n_ids: int, n_unknown: int) -> Smoothing:
     bigram_types = counts.selectExpr("inline(whole)").union(
         select(spanning, word=f"bigram & {WORD_MASK}", count=f"least(count, {_MANY})", types="1")
     )
@@ -236,6 +258,7 @@ def _smoothing(counts: DataFrame, spanning: DataFrame, n_ids: int) -> Smoothing:
         unigram=lowest.probability(np.arange(n_ids), 1 / n_ids),
         of_bigrams=discounts(types.sum(axis=0)[1:_MANY].tolist()),
         of_trigrams=discounts(list(spectrum)),
+        n_unknown_words=n_unknown,
     )
 
 
@@ -251,7 +274,6 @@ class KneserNey:
     counts: DataFrame
     spanning: DataFrame
     smoothing: Smoothing
-    n_unknown_words: int
 
     @classmethod
     def fit(
@@ -273,8 +295,8 @@ class KneserNey:
         counts = materialize(counts, "trigrams")
         spanning = counts.selectExpr("inline(spanning)")
         spanning = aggregate(spanning, "bigram", "first_shard", "last_shard", count="sum(count)")
-        smoothing = _smoothing(counts, spanning, len(vocabulary.counts))
-        return cls(vocabulary, counts, spanning, smoothing, n_unknown_words)
+        smoothing = _smoothing(counts, spanning, len(vocabulary.counts), n_unknown_words)
+        return cls(vocabulary, counts, spanning, smoothing)
 
     def perplexities(self, docs: DataFrame, probes_per_task: int = 16_000_000) -> DataFrame:
         """``doc_id``, ``n_tokens`` (the words and the end of the text) and ``perplexity``.
@@ -282,30 +304,35 @@ class KneserNey:
         A shard that expects more than ``probes_per_task`` trigrams is copied to several tasks.
         """
         texts = tables.texts(docs).where("doc_id IS NOT NULL")
-        growth = texts.count() / max(self.vocabulary.counts[shards.BOUNDARY], 1)
+        n_docs = texts.count()
+        growth = n_docs / max(self.vocabulary.counts[shards.BOUNDARY], 1)
         salts = np.ones(self.vocabulary.n_shards, np.int64)
         for shard, n_tokens in self.counts.select("shard", "n_tokens").collect():
             salts[shard] += int(n_tokens * growth / probes_per_task)
+        tasks, n_groups = ragged.offsets_of(salts), 1 + n_docs // _DOCS_PER_GROUP
 
-        probes = _map_records(texts, partial(_probe, self.vocabulary, salts), _PROBE)
-        partial_sums = (
-            self._copied_to(salts)
+        probes = _map_records(texts, partial(_probe, self.vocabulary, tasks), _PROBE)
+        met = (
+            self._copied_to(tasks)
             .unionByName(extend(probes, part=str(_PROBES)), allowMissingColumns=True)
-            .repartition("shard", "salt")
-            .sortWithinPartitions("shard", "salt", "part")
-            .mapInArrow(partial(_score, self.smoothing), _PARTIAL_SUM)
+            .repartitionById(int(tasks[-1]), "task")
+            .sortWithinPartitions("task", "part")
+        )
+        return (
+            _map_records(met, partial(_reply, self.smoothing, n_groups), _REPLY)
+            .repartitionById(n_groups, "group")
+            .sortWithinPartitions("group")
+            .mapInArrow(_add_up, "doc_id bigint, n_tokens bigint, perplexity double")
         )
-        spelling = math.log1p(self.n_unknown_words)
-        nats = f"(sum(cost) / {_UNITS_PER_NAT}D + sum(n_unknown) * {spelling}D) / sum(n)"
-        return aggregate(partial_sums, "doc_id", n_tokens="sum(n)", perplexity=f"exp({nats})")
 
-    def _copied_to(self, salts: np.ndarray) -> DataFrame:
-        """The records that make up each shard, once for each of its salts."""
+    def _copied_to(self, tasks: np.ndarray) -> DataFrame:
+        """The records of each shard ``s``, once for every task from ``tasks[s]`` to the next."""
 
-        def to_every_salt(batches: Batches) -> Batches:
+        def to_every_task(batches: Batches) -> Batches:
             for record in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-                for salt in range(salts[record["shard"][0].as_py()]):
-                    yield record.append_column("salt", pa.array([salt], pa.int32()))
+                shard = record["shard"][0].as_py()
+                for task in range(tasks[shard], tasks[shard + 1]):
+                    yield record.append_column("task", pa.array([task], pa.int32()))
 
         by_word = aggregate(
             extend(self.spanning, word=f"shiftright(bigram, {WORD_BITS})"),
@@ -321,4 +348,4 @@ class KneserNey:
         )
         own = self.counts.drop("n_tokens", "spectrum", "whole", "spanning")
         model = extend(own, part=str(_COUNTS)).unionByName(spanning, allowMissingColumns=True)
-        return model.mapInArrow(to_every_salt, extend(model, salt="0").schema)
+        return model.mapInArrow(to_every_task, extend(model, task="0").schema)

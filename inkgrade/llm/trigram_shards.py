@@ -7,7 +7,9 @@ both upper levels of a Kneser-Ney model by itself, except for frequent words ``v
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,9 @@ UNKNOWN, BOUNDARY, FIRST_WORD = 0, 1, 2
 WORD_BITS = 16
 WORD_MASK = (1 << WORD_BITS) - 1
 
+# Keys, and for each a count or a row of counts.
+Counts = tuple[np.ndarray, np.ndarray]
+
 
 def normal_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """As ``ragged.split_words``, in lower case and without stops and commas around a word."""
@@ -67,8 +72,9 @@ class Vocabulary:
 
 
 def squeeze(values: np.ndarray) -> list[bytes]:
-    """Small non-negative integers as compressed byte planes."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    """Integers as compressed byte planes, which are few if all are small and not negative."""
+    values = values.astype("<u8")
+    planes = values.view(np.uint8).reshape(-1, 8).T
     width = (int(values.max(initial=0)).bit_length() + 7) // 8
     return [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes[:width]]
 
@@ -94,17 +100,35 @@ def to_cell(keys: np.ndarray, counts: np.ndarray) -> dict:
     }
 
 
-def from_cell(cell: dict) -> tuple[np.ndarray, np.ndarray]:
+def from_cell(cell: dict) -> Counts:
     """The keys and counts that ``to_cell`` was given."""
     names = ("context_gaps", "last_words", "repeats")
     gaps, last_words, repeats = (expand(cell[name], cell["n"]) for name in names)
     return np.cumsum(gaps) << WORD_BITS | last_words, repeats + 1
 
 
-def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of several lists of keys and counts, sorted, with their total counts."""
-    nothing = np.empty(0, np.int64)
-    keys, counts = map(np.concatenate, zip((nothing, nothing), *parts))
+def summed(parts: list[Counts]) -> Counts:
+    """The distinct keys of all parts, sorted, with their total counts."""
+    if not parts:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    keys, counts = map(np.concatenate, zip(*parts))
     order = keys.argsort(kind="stable")
     starts = ragged.run_starts(keys[order])
     return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def summed_in_bulks(parts: Iterable[Counts], n_keys: int = 1 << 21) -> Iterable[Counts]:
+    """``summed`` over every stretch of parts that holds about ``n_keys``."""
+    bulk, size = [], 0
+    for part in parts:
+        bulk.append(part)
+        if (size := size + len(part[0])) >= n_keys:
+            yield summed(bulk)
+            bulk, size = [], 0
+    if bulk:
+        yield summed(bulk)
+
+
+def total(parts: Iterable[Counts]) -> Counts:
+    """``summed`` for a stream of one part or more, holding little besides the result."""
+    return reduce(lambda so_far, more: summed([so_far, more]), summed_in_bulks(parts))

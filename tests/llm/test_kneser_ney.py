@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from inkgrade.llm import queries, tables
+from inkgrade.llm import kneser_ney, queries, tables
 from inkgrade.llm.kneser_ney import KneserNey, discounts
 from inkgrade.llm.perplexity_filter import apply_thresholds, filter_by_perplexity
 from tests.llm import corpus
@@ -48,8 +48,11 @@ def test_discounts_worked_by_hand():
     assert discounts([3, 0, 0, 0]).tolist() == discounts([1, 1, 9, 1]).tolist() == [0, 0.5, 1, 1.5]
 
 
-@pytest.mark.parametrize("shard_tokens, probes_per_task", [(10**6, 10**6), (150, 100)])
-def test_sharded_perplexities_equal_the_textbook_model(spark, shard_tokens, probes_per_task):
+@pytest.mark.parametrize("shard_tokens, probes_per_task", [(10**6, 10**6), (400, 300)])
+def test_sharded_perplexities_equal_the_textbook_model(
+    spark, shard_tokens, probes_per_task, monkeypatch
+):
+    monkeypatch.setattr(kneser_ney, "_DOCS_PER_GROUP", 20)
     texts = [corpus.prose(seed, 20 + 5 * seed) for seed in range(50)]
     texts += [["ka"] * 500, ["never", "seen", "ka", "before"], [], ["to"]]
     textbook = TextbookModel(texts[:40], 120)
@@ -57,8 +60,8 @@ def test_sharded_perplexities_equal_the_textbook_model(spark, shard_tokens, prob
         everything = [*textbook.known, "<unk>", "<s>"]
         assert sum(textbook.probability((*context, w)) for w in everything) == pytest.approx(1)
 
-    docs = corpus.documents(spark, enumerate(" ".join(text).title() for text in texts))
-    model = KneserNey.fit(docs.where("doc_id < 40"), 120, shard_tokens)
+    docs = corpus.documents(spark, enumerate((" ".join(text).title() for text in texts), -40))
+    model = KneserNey.fit(docs.where("doc_id < 0"), 120, shard_tokens)
     found = sorted(model.perplexities(docs, probes_per_task).collect())
     assert [row.n_tokens for row in found] == [len(text) + 1 for text in texts]
     expected = list(map(textbook.perplexity, texts))
