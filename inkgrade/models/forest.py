@@ -23,12 +23,17 @@ _MAX_ROWS_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The same at every corpus size. A level of depth costs a pass and doubles the histograms."""
+    """The same at every corpus size. A level of depth doubles the histograms that are shuffled.
+
+    ``histogram_mb`` bounds what a task builds in one pass. Raising it saves passes on executors
+    with memory to spare, and does not change the trees.
+    """
 
     n_trees: int = 100
     max_depth: int = 5
     max_bins: int = 32
     seed: int = 0
+    histogram_mb: int = 16
 
 
 def task_count(n_rows: int) -> int:
@@ -121,6 +126,7 @@ def forest_grower(
                 maxDepth=settings.max_depth,
                 maxBins=settings.max_bins,
                 featureSubsetStrategy="all",
+                maxMemoryInMB=settings.histogram_mb,
                 seed=settings.seed + i,
             )
             for i, score in enumerate(data.targets)

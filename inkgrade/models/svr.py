@@ -30,6 +30,9 @@ MAX_PASSES = 200
 # A dual variable soon forgets where it started, so older visits need not be replayed.
 REPLAYED_VISITS = 6
 
+_DOUBLES_PER_SUMMARY = 1 << 17
+_ROWS_PER_WEIGHT_AND_TASK = 8
+
 # A dual variable may use up only this share of its room to the bounds -1 and 1 in one step.
 _TO_BOUND = 0.8
 # Duals shrink by this factor at the start and after a step that made things worse. That adds
@@ -113,6 +116,11 @@ class _Descent:
     def n_doubles(self) -> int:
         return len(self.c) * (len(self.centre) + 3) ** 2 // 2
 
+    def in_parts(self) -> list[_Descent]:
+        """The models in runs whose summary is small enough to be shuffled as one row."""
+        size = 1 + len(self.c) * _DOUBLES_PER_SUMMARY // self.n_doubles
+        return [self.of_models(slice(at, at + size)) for at in range(0, len(self.c), size)]
+
     def summarise(self, block: Block) -> np.ndarray:
         """Per model, a block's loss, duality gap, gradient and upper curvature triangle.
 
@@ -184,12 +192,13 @@ class _Descent:
         return LinearFit(int(self.targets[model]), intercept, point[1:], float(objective))
 
 
-def _newton_pass(data: Dataset, descents: dict[int, _Descent], n_rows: int) -> dict:
+def _newton_pass(data: Dataset, descents: dict[tuple, _Descent], n_rows: int) -> dict:
+    n_weights = 1 + max(len(descent.centre) for descent in descents.values())
     return data.reduce(
         lambda block: ((key, descent.summarise(block)) for key, descent in descents.items()),
         sum(descent.n_doubles for descent in descents.values()),
         finish=lambda key, sums: descents[key].newton(sums),
-        n_rows=n_rows,
+        max_tasks=1 + n_rows // (_ROWS_PER_WEIGHT_AND_TASK * n_weights),
     )
 
 
@@ -198,17 +207,21 @@ def fit_svr(data: Dataset, groups: Sequence[SvrGroup]) -> list[list[LinearFit]]:
 
     Cache ``data.rows``, as they are read repeatedly.
     """
-    descents = {key: _Descent.start(group) for key, group in enumerate(groups)}
+    descents = {
+        (place, number): part
+        for place, group in enumerate(groups)
+        for number, part in enumerate(_Descent.start(group).in_parts())
+    }
     best: list[list] = [[None] * len(group.models) for group in groups]
     for number in range(1, MAX_PASSES + 1):
         if not descents:
             break
         log.debug("pass %d fits %d models", number, sum(len(d.c) for d in descents.values()))
         for key, outcome in _newton_pass(data, descents, groups[0].moments.n).items():
-            descent, objective = descents.pop(key), outcome[0]
+            descent, objective, place = descents.pop(key), outcome[0], key[0]
             for model in np.flatnonzero(objective < descent.lowest):
-                best[key][descent.places[model]] = descent.fit(model, objective[model])
-            descent = descent.advance(outcome, groups[key].tolerance)
+                best[place][descent.places[model]] = descent.fit(model, objective[model])
+            descent = descent.advance(outcome, groups[place].tolerance)
             if len(descent.places):
                 descents[key] = descent
     if descents:

@@ -22,7 +22,6 @@ BLOCK_ROWS = 2048
 FAN_IN = 32
 DIRECT_MERGE_BYTES = 64 * 1024 * 1024
 
-_MIN_ROWS_PER_TASK = 250
 _PARTIAL = "key string, slot int, payload binary"
 _PARTIAL_ARROW = pa.schema([("key", pa.string()), ("slot", pa.int32()), ("payload", pa.binary())])
 
@@ -60,7 +59,7 @@ def reduce_tasks(
     summary_bytes: int,
     merge: Callable = operator.add,
     finish: Callable = lambda key, total: total,
-    n_rows: int | None = None,
+    max_tasks: int | None = None,
 ) -> dict:
     """Summarise each task's blocks of rows and merge the summaries that share a key.
 
@@ -68,8 +67,8 @@ def reduce_tasks(
     Keys and summaries are made of built-in and NumPy values, and one task's take at most
     ``summary_bytes``. If all tasks' summaries together are small, they are fetched and merged
     directly. Otherwise shuffles merge them in a tree, and ``finish`` runs at its roots, so only
-    what it returns is fetched. Given ``n_rows``, no task gets so few that sending its summaries
-    would cost more than computing them.
+    what it returns is fetched. ``max_tasks`` keeps a task from getting so few rows that sending
+    its summaries would cost more than computing them.
     """
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +86,8 @@ def reduce_tasks(
 
         return merge_group
 
-    if n_rows:
-        rows = rows.coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+    if max_tasks:
+        rows = rows.coalesce(max_tasks)
     partials = rows.mapInArrow(summarise_partition, _PARTIAL)
     slots, finished = partials.rdd.getNumPartitions(), False
     if slots * summary_bytes > DIRECT_MERGE_BYTES:

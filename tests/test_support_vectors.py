@@ -168,7 +168,7 @@ def test_late_passes_replay_few_visits_and_an_unfinished_fit_raises(spark, awkwa
     replayed, one_pass = [], svr._newton_pass
 
     def watched(data, descents, n_rows):
-        replayed.append(len(descents[0].visits))
+        replayed.append(len(descents[0, 0].visits))
         return one_pass(data, descents, n_rows)
 
     monkeypatch.setattr(svr, "_newton_pass", watched)
