@@ -7,6 +7,8 @@ Spark moves it as one value and ``numpy.frombuffer(ids, ID)`` reads it without a
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,6 +24,7 @@ from inkgrade.llm.workers import PerWorker, WordCache
 ID = np.dtype("<u4")
 
 _LAST_SPACE = 0x3000
+_PLAIN_WORD = re.compile(" ?[A-ZÀ-ÖØ-Þ]?[a-zß-öø-ÿ]+")
 _PROBE = "It's one,  two.\n\nÉté 12, x.\t'll ?!\nend.  a.b \n c "
 
 
@@ -35,11 +38,16 @@ def vocabulary_size(path: str) -> int:
     return max(Tokenizer.from_file(path).get_vocab().values()) + 1
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordwiseTokenizer:
     """Gives the library's ids for whole texts, but asks it about each distinct word only once.
 
     Texts are cut where white space begins, and between a letter and a full stop or comma.
-    Pattern-based pre-tokenisers cut there too. A tokenizer that fails this on a probe text is
+    Pattern-based pre-tokenisers cut there too. They leave a plain Latin word in one piece, so that
+    goes straight to the library's model. A tokenizer that behaves otherwise on a probe text is
     given whole texts instead.
     """
 
@@ -48,36 +56,55 @@ class WordwiseTokenizer:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._cache = WordCache()
+        self._model, self._cache = self._library.model, WordCache()
 
         # Whether a text whose last two bytes are these may end in white space.
         self._ends_space = np.zeros((256, 256), bool)
         for code in map(str.encode, filter(str.isspace, map(chr, range(_LAST_SPACE + 1)))):
             self._ends_space[code[-2] if len(code) > 1 else slice(None), code[-1]] = True
-        self._wordwise = self._by_word(pa.array([_PROBE])).to_pylist() == self._ask([_PROBE])
+        self._spelling = {code: self._piece(chr(code)) for code in range(256)}
+        self._spelling[ord(" ")] = self._piece(" a").removesuffix(self._piece("a"))
+
+        added = (token.content for token in self._library.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added, "end"])
+        self._wordwise = self._by_word(pa.array([probe]))[0].as_py() == self._ask(probe)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' offsets in them."""
-        rows = self._by_word(texts) if self._wordwise else pa.array(self._ask(texts.to_pylist()))
+        if self._wordwise:
+            rows = self._by_word(texts)
+        else:
+            rows = pa.array(map(self._ask, texts.to_pylist()), pa.binary())
         data, offsets = ragged.flat_bytes(rows)
         offsets //= ID.itemsize
         return np.insert(data.view(ID), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        found = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
-        return ragged.binary_rows(ids.values.to_numpy(), ids.offsets.to_numpy()).to_pylist()
+    def _ask(self, text: str) -> bytes:
+        (encoding,) = self._library.encode_batch_fast([text], add_special_tokens=False)
+        return _as_bytes(encoding.ids)
+
+    def _piece(self, text: str) -> str:
+        """The text as the model gets to see it."""
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(p for p, _ in splitter.pre_tokenize_str(text))
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        if _PLAIN_WORD.fullmatch(text):
+            ids = _as_bytes([t.id for t in self._model.tokenize(text.translate(self._spelling))])
+        else:
+            ids = self._ask(text)
+        self._cache.remember(word, ids)
+        return ids
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = ragged.flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         words = pc.dictionary_encode(ragged.binary_rows(data, cuts))
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._cache.get, distinct))
-        unseen = [at for at, known in enumerate(ids) if known is None]
-        for at, found in zip(unseen, self._ask([distinct[at].decode() for at in unseen])):
-            ids[at] = found
-            self._cache.remember(distinct[at], found)
+        known = map(self._cache.get, distinct)
+        ids = [self._learn(word) if seen is None else seen for word, seen in zip(distinct, known)]
         per_word = pa.array(ids, pa.large_binary()).take(words.indices)
         return ragged.joined(per_word, np.searchsorted(cuts, offsets))
 

@@ -35,10 +35,13 @@ def with_prefix_space() -> Tokenizer:
 def test_wordwise_ids_equal_those_of_whole_texts(library, monkeypatch):
     monkeypatch.setattr(WordCache, "max_words", 50)
     tokenizer = WordwiseTokenizer(library.to_str())
+    latin = st.text(st.characters(max_codepoint=0xFF, categories=["L", "Zs"]), max_size=8)
     awkward = st.text("aZs.,' \n\t  \u0085\x1ćé7!Σ")
 
     @settings(deadline=None, database=None, max_examples=300)
-    @given(st.lists(st.text() | awkward | st.sampled_from(corpus.ODD_TEXTS[1:]), min_size=1))
+    @given(
+        st.lists(st.text() | latin | awkward | st.sampled_from(corpus.ODD_TEXTS[1:]), min_size=1)
+    )
     def check(texts):
         ids, offsets = tokenizer.encode(pa.array(texts), 2)
         found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
