@@ -24,7 +24,7 @@ class PerWorker:
 class WordCache(dict):
     """The token ids of words met before, bounded in the number and the length of the words."""
 
-    max_words = 1_000_000
+    max_words = 500_000
     max_word_length = 32
 
     def remember(self, word: str | bytes, ids: bytes) -> None:
