@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkgrade.frames import extend, select
 from inkgrade.llm import order_minhash, packing, pii, quality_rules, tables
 from inkgrade.llm.language_id import identify_languages
-from inkgrade.llm.language_model import TextModel
+from inkgrade.llm.language_model import UNDETERMINED, TextModel
 from inkgrade.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_LENGTH
 from inkgrade.llm.tokenizing import tokenize, tokenizer_file
 from inkgrade.session import build_session, materialize
@@ -39,10 +39,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is clear, and set ``lang`` to it.
 
-    The model learns from the documents that have a ``lang``. If none has, no language is clear.
+    The model learns from the documents that have a ``lang``. If none has, there is nothing to
+    judge by, and all stay as they are.
     """
     docs = _documents(docs)
-    judged = identify_languages(docs, TextModel.fit(docs), host="source")
+    model = TextModel.fit(docs)
+    if model.languages == (UNDETERMINED,):
+        return docs
+    judged = identify_languages(docs, model, host="source")
     return _documents(extend(judged.where("kept"), lang="language"))
 
 
