@@ -70,3 +70,8 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, stage
     docs = corpus.with_clashes(corpus.table(spark, rows, ddl(DOCUMENTS)))
     assert 50 in {row.doc_id for row in stage(spark, docs, data_dir).collect()}
     assert stage(spark, docs.limit(0), data_dir).count() == 0
+
+
+def test_a_corpus_without_language_labels_is_not_emptied(spark, data_dir):
+    docs = corpus.table(spark, [document(1, corpus.prose(1, 60), lang=None)], ddl(DOCUMENTS))
+    assert corpus_pipeline.filter_language(spark, docs, data_dir).collect() == docs.collect()
