@@ -83,7 +83,8 @@ class Lookup:
         for bucket, key, value in zip(*(column.to_pylist() for column in entries.toArrow())):
             buckets[bucket][key] = value
         as_json = json.dumps(buckets, ensure_ascii=False, separators=(",", ":"))
-        return f"from_json({literal(as_json)}, 'array<map<string, string>>')"
+        strictly = "map('mode', 'FAILFAST')"
+        return f"from_json({literal(as_json)}, 'array<map<string, string>>', {strictly})"
 
     def attach(
         self, rows: DataFrame, probe: Sql, spread_by: Sql, how: str = "left", **values: Sql
