@@ -7,6 +7,10 @@ import math
 import operator
 import re
 from collections.abc import Iterator
+from fractions import Fraction
+from urllib.parse import unquote
+
+Schema = dict | bool
 
 _TYPES = {
     "null": (type(None),),
@@ -27,9 +31,14 @@ _BOUNDS = {
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
+}
+_NOTES = {
+    "$comment", "$defs", "$id", "$schema", "default", "definitions", "deprecated", "description",
+    "discriminator", "examples", "format", "readOnly", "title", "writeOnly",
 }
-_NOTES = {"$comment", "$id", "$schema", "default", "description", "examples", "format", "title"}
-_NESTING = {"additionalProperties", "items", "properties", "required"}
+_NESTING = {"$ref", "additionalProperties", "items", "prefixItems", "properties", "required"}
 
 
 def _number(text: str) -> int | float:
@@ -65,7 +74,18 @@ def parse(text: str | None) -> object:
     return value
 
 
-def _meets(value: object, keyword: str, wanted) -> bool:
+def _referenced(root: Schema, reference: str) -> Schema:
+    """The part of ``root`` that a JSON pointer such as ``#/$defs/Point`` names."""
+    document, *steps = unquote(reference).split("/")
+    if document != "#":
+        raise ValueError(f"{reference} is not a pointer into the schema itself")
+    for step in steps:
+        name = step.replace("~1", "/").replace("~0", "~")
+        root = root[int(name) if isinstance(root, list) else name]
+    return root
+
+
+def _meets(value: object, keyword: str, wanted, root: Schema) -> bool:
     if keyword in _BOUNDS:
         kind, within = _BOUNDS[keyword]
         applies = type(value) in _TYPES[kind]
@@ -80,29 +100,45 @@ def _meets(value: object, keyword: str, wanted) -> bool:
             return canonical(value) == canonical(wanted)
         case "pattern":
             return not isinstance(value, str) or bool(re.search(wanted, value))
+        case "multipleOf" if wanted > 0:
+            applies = type(value) in _TYPES["number"]
+            return not applies or Fraction(str(value)) % Fraction(str(wanted)) == 0
+        case "uniqueItems":
+            applies = wanted and isinstance(value, list)
+            return not applies or len(set(map(canonical, value))) == len(value)
+        case "not":
+            return any(violations(value, wanted, root=root))
         case "anyOf" | "oneOf" | "allOf":
-            n_met = sum(not any(violations(value, option)) for option in wanted)
+            n_met = sum(not any(violations(value, option, root=root)) for option in wanted)
             return {"anyOf": n_met > 0, "oneOf": n_met == 1, "allOf": n_met == len(wanted)}[keyword]
     raise ValueError(f"the schema keyword {keyword} is not supported")
 
 
-def violations(value: object, schema: dict | bool, path: str = "$") -> Iterator[str]:
+def violations(
+    value: object, schema: Schema, path: str = "$", root: Schema | None = None
+) -> Iterator[str]:
     """Each JSON Schema rule that ``value`` breaks, as ``path: keyword``.
 
-    A keyword that is not checked here, such as ``$ref``, raises rather than lets values through.
+    A ``$ref`` points into ``root``, by default the schema itself. A reference to another document,
+    or a keyword that is not checked here, raises rather than lets values through.
     """
+    root = schema if root is None else root
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path}: not allowed"]
         return
     for keyword in sorted(schema.keys() - _NOTES - _NESTING):
-        if not _meets(value, keyword, schema[keyword]):
+        if not _meets(value, keyword, schema[keyword], root):
             yield f"{path}: {keyword}"
+    if "$ref" in schema:
+        yield from violations(value, _referenced(root, schema["$ref"]), path, root)
     if isinstance(value, list):
+        leading = schema.get("prefixItems", [])
         for at, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{at}]")
+            rule = leading[at] if at < len(leading) else schema.get("items", True)
+            yield from violations(item, rule, f"{path}[{at}]", root)
     if isinstance(value, dict):
         missing = (name for name in schema.get("required", []) if name not in value)
         yield from (f"{path}.{name}: required" for name in missing)
         for name in sorted(value):
             rule = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], rule, f"{path}.{name}")
+            yield from violations(value[name], rule, f"{path}.{name}", root)

@@ -12,6 +12,7 @@ import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -126,14 +127,19 @@ def _linked_calls(calls: DataFrame, ledger: DataFrame, tools: DataFrame) -> Data
     )
 
 
+@lru_cache(maxsize=256)
+def _parsed_schema(schema: str | None) -> json_values.Schema:
+    return json_values.parse(schema or "{}")
+
+
 def _checked_arguments(text: str | None, schema: str | None) -> tuple[object, list[str]]:
     try:
         arguments = json_values.parse(text)
     except ValueError:
         return text, ["malformed_arguments"]
     try:
-        return arguments, list(json_values.violations(arguments, json_values.parse(schema or "{}")))
-    except (ValueError, TypeError, KeyError, AttributeError, RecursionError, re.error):
+        return arguments, list(json_values.violations(arguments, _parsed_schema(schema)))
+    except (ValueError, TypeError, LookupError, AttributeError, RecursionError, re.error):
         return arguments, ["unusable_schema"]
 
 

@@ -61,12 +61,30 @@ def test_equal_values_have_one_spelling():
         (["ab", 1], {"items": {"pattern": "^b"}, "maxItems": 1}, ["$: maxItems", "$[0]: pattern"]),
         ({"y": 1}, ADD | {"additionalProperties": False}, ["$.x: required", "$.y: not allowed"]),
         (1, {"oneOf": [{"const": 1}, True], "anyOf": [False, {"type": "number"}]}, ["$: oneOf"]),
+        ([0.3, 0.35, "x"], {"items": {"multipleOf": 0.1}}, ["$[1]: multipleOf"]),
+        ([[1, True], [{}, {}]], {"items": {"uniqueItems": True}}, ["$[1]: uniqueItems"]),
+        (["a", 1], {"prefixItems": [{"type": "string"}], "items": False}, ["$[1]: not allowed"]),
+        ({}, {"minProperties": 1, "not": {"type": "object"}}, ["$: minProperties", "$: not"]),
     ],
 )
 def test_violations(value, schema, expected):
     assert list(json_values.violations(value, schema)) == expected
 
 
+def test_references_lead_into_the_schema_itself_and_nowhere_else():
+    optional_node = {"anyOf": [{"$ref": "#"}, {"type": "null"}]}
+    node = {
+        "$defs": {"a/b": ADD},
+        "properties": {"sum": {"$ref": "#/$defs/a~1b"}, "next": optional_node},
+    }
+    sound = {"sum": {"x": 1}, "next": {"sum": {"x": 2}, "next": None}}
+    assert list(json_values.violations(sound, node)) == []
+    faulty = {"sum": {"x": "1"}, "next": {"sum": {}}}
+    assert list(json_values.violations(faulty, node)) == ["$.next: anyOf", "$.sum.x: type"]
+    with pytest.raises(ValueError):
+        list(json_values.violations(1, {"$ref": "other.json#/$defs/a"}))
+
+
 def test_a_sound_chat_is_linked_ordered_and_canonical(spark):
     messages = [
         result(3, "late", "3"),
