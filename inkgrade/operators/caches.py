@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from inkgrade.sources import store
 log = logging.getLogger(__name__)
 
 _TEXT_KEY = ["text_id", "text_hash"]
+_FEATURE_HEAD = ["text_id", *SUBMISSION_ORDER, "text_hash", "lists_version"]
 _CACHE_ENTRY = """text_id string, text_hash string, n_tokens int, embedding array<double>,
     encoder string, encoded_in int"""
 
@@ -86,33 +88,44 @@ def upsert_features(submissions: DataFrame, extractor: FeatureExtractor, path: s
     """Merge submissions into the feature table at ``path``, which has one row per essay.
 
     Features are computed only for new essays, changed texts, and rows built with other word
-    lists. ``outcome`` says what this merge did with each row. A submission older than the stored
-    one changes nothing, and the old table stays in force until the new one is complete.
+    lists, and only rows that change are written. ``outcome`` says what this merge did with each
+    row. A submission older than the stored one changes nothing, and the table stays as it was
+    until the merge is complete.
     """
-    head = ["text_id", *SUBMISSION_ORDER, "text_hash", "lists_version"]
-    columns = [*head, "outcome", *extractor.names]
+    merges = {"features": partial(keep_latest, order=["merged_in"])}
+    journal = store.Journal(submissions.sparkSession, path, merges)
+    run, columns = journal.increments + 1, [*_FEATURE_HEAD, "outcome", *extractor.names]
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return select(rows, *columns, merged_in=literal(run))
+
     incoming = keep_latest(select(submissions, "text_id", *SUBMISSION_ORDER, "full_text"))
     incoming = extend(_hashed(incoming), lists_version=literal(extractor.version))
-    stored = store.read_published(submissions.sparkSession, path)
-    if stored is None:
-        fresh = extractor.extract(extend(incoming, outcome="'inserted'"))
-        return store.publish(select(fresh, *columns), path)
-
-    is_current = f"{struct(SUBMISSION_ORDER)} >= (old.submitted_at, old.submission_id)"
+    if (stored := journal.read("features")) is None:
+        journal.append(features=entries(extractor.extract(extend(incoming, outcome="'inserted'"))))
+    elif set(stored.columns) != {*columns, "merged_in"}:
+        raise ValueError(f"{path} holds other feature columns; merge into a new path")
+    else:
+        with persisted(_changes(incoming, stored)) as changes:
+            recomputed = extractor.extract(changes.where("outcome != 'kept'"))
+            resubmitted = changes.where("outcome = 'kept'").join(
+                select(stored, "text_id", *extractor.names), "text_id"
+            )
+            journal.append(features=entries(recomputed).union(entries(resubmitted)))
+    merged = extend(journal.read("features"), outcome=f"if(merged_in = {run}, outcome, 'kept')")
+    return select(merged, *columns)
+
+
+def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The submissions that alter their essay's stored row, with the text if it must be measured."""
+    order, old_order = struct(SUBMISSION_ORDER), "(old.submitted_at, old.submission_id)"
     compared = extend(
-        incoming.join(select(stored, "text_id", old=struct(head[1:])), "text_id", "left"),
+        incoming.join(select(stored, "text_id", old=struct(_FEATURE_HEAD[1:])), "text_id", "left"),
         outcome="""CASE
             WHEN old IS NULL THEN 'inserted'
             WHEN old.text_hash = text_hash AND old.lists_version = lists_version THEN 'kept'
             ELSE 'updated'
         END""",
-    ).where(f"old IS NULL OR {is_current}")
-    changes = select(compared, *head, "outcome", full_text="if(outcome = 'kept', NULL, full_text)")
-    with persisted(changes):
-        recomputed = extractor.extract(changes.where("outcome != 'kept'"))
-        resubmitted = changes.where("outcome = 'kept'").join(
-            select(stored, "text_id", *extractor.names), "text_id"
-        )
-        untouched = extend(stored.join(changes, "text_id", "left_anti"), outcome="'kept'")
-        parts = [select(part, *columns) for part in (recomputed, resubmitted, untouched)]
-        return store.publish(parts[0].union(parts[1]).union(parts[2]), path)
+    ).where(f"old IS NULL OR if(outcome = 'kept', {order} > {old_order}, {order} >= {old_order})")
+    text = "if(outcome = 'kept', NULL, full_text)"
+    return select(compared, *_FEATURE_HEAD, "outcome", full_text=text)

@@ -9,6 +9,7 @@ from inkgrade.operators.caches import EmbeddingCache, upsert_features
 from inkgrade.operators.embeddings import VocabularyEncoder
 from inkgrade.operators.structure import measure
 from inkgrade.operators.transformer import MODEL_FILE, TOKENIZER_FILE, TransformerEncoder
+from inkgrade.sources import store
 from tests.comparing import assert_same_rows, essays_of, table
 
 ESSAY = "text_id string, full_text string"
@@ -115,7 +116,7 @@ class StampedLength:
         return rows.selectExpr("*", f"{self.run} AS computed_in")
 
 
-def test_feature_upserts_recompute_only_what_changed(spark, tmp_path):
+def test_feature_upserts_recompute_and_write_only_what_changed(spark, tmp_path):
     def merge(extractor, *rows) -> dict:
         schema = f"submission_id bigint, submitted_at timestamp, {ESSAY}"
         dated = ((number, datetime(2024, 9, day, tzinfo=UTC), *rest) for number, day, *rest in rows)
@@ -124,6 +125,10 @@ def test_feature_upserts_recompute_only_what_changed(spark, tmp_path):
         facts = ("submission_id", "outcome", *extractor.names)
         return {row.text_id: tuple(row[fact] for fact in facts) for row in stored}
 
+    def last_written() -> set[str]:
+        written = store.read_published(spark, str(tmp_path), "features")
+        return {row.text_id for row in written.collect()}
+
     early = [(1, 5, "same", None), (2, 5, "edit", "a"), (3, 5, "idle", "ab"), (4, 5, "late", "abc")]
     merge(StampedLength(run=1), *early)
     later = [(5, 6, "same", ""), (6, 6, "edit", "a "), (7, 1, "late", "older"), (8, 6, "new", "x")]
@@ -134,4 +139,13 @@ def test_feature_upserts_recompute_only_what_changed(spark, tmp_path):
         "late": (4, "kept", 3, 1),
         "new": (8, "inserted", 1, 2),
     }
+    assert last_written() == {"same", "edit", "new"}
+
+    assert merge(StampedLength(run=0), *later)["edit"] == (6, "kept", 2, 2)
+    assert last_written() == set()
     assert merge(StampedLength(run=3, version="other lists"), *later)["new"] == (8, "updated", 1, 3)
+
+    narrower = StampedLength(run=4)
+    narrower.names = ("char_count",)
+    with pytest.raises(ValueError, match="other feature columns"):
+        merge(narrower, *later)
