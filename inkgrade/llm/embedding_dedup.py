@@ -1,9 +1,12 @@
 """Near-duplicate vectors, found with a forest of random-projection trees.
 
 Every node of a tree splits its vectors by a random hyperplane of its own, and vectors close to the
-plane spill into both children. Vectors that share a leaf are compared exactly, and linked ones are
-united. A node's plane follows from a hash of its path, so tasks route vectors through the whole
-forest with no fitted state.
+plane spill into both children. A node's plane follows from a hash of its path, so tasks route
+vectors through the whole forest with no fitted state.
+
+A vector reaches dozens of leaves, so only a 32-byte signature of it is sent there. Vectors whose
+signatures are close within a leaf form a shortlist. Only shortlisted vectors are shuffled again, to
+be verified exactly, and linked ones are united.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from statistics import NormalDist
 
 import numpy as np
@@ -24,10 +28,14 @@ from inkgrade.functions.sql import Sql, literal
 from inkgrade.llm import ragged
 from inkgrade.llm.components import connected_components
 from inkgrade.llm.joins import per_key
-from inkgrade.llm.tiles import TILE, own_pairs, tiled
+from inkgrade.llm.tiles import TILE, own_pairs, screened_pairs, tiled
 from inkgrade.session import materialize
 
 _DIRECTIONS = 1024
+_SIGNATURE_BITS = 256
+# Of the links that may be missed, the share left to the signatures. It is small because they are
+# the same in every tree, so one unlucky vector would miss a whole crowd.
+_SIGNATURE_SHARE = 0.001
 _VALUES_AT_ONCE = 1 << 22
 
 
@@ -72,6 +80,29 @@ class Forest:
         return found
 
 
+def signatures(vectors: np.ndarray) -> np.ndarray:
+    """For each row, 64-bit words that say on which side of some random planes it lies."""
+    width = vectors.shape[1]
+    planes = np.random.default_rng(width).standard_normal((width, _SIGNATURE_BITS))
+    return np.packbits(vectors @ planes > 0, axis=1).view(np.uint64)
+
+
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The Hamming distance from every signature in ``a`` to every one in ``b``."""
+    per_word = (np.bitwise_count(x[:, None] ^ y) for x, y in zip(a.T, b.T))
+    return sum(per_word, np.zeros((len(a), len(b)), np.int16))
+
+
+def bit_limit(threshold: float, recall: float) -> int:
+    """The distance that signatures at the threshold stay within with probability ``recall``.
+
+    A random plane parts two vectors with a chance of their angle over pi (Charikar, 2002).
+    """
+    n, p = _SIGNATURE_BITS, math.acos(threshold) / math.pi
+    at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
+    return sum(chance < recall for chance in at_most)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors as rows of doubles, scaled by exact powers of two so that squares stay in range."""
     rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -82,8 +113,10 @@ def _route(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         widths = pc.list_value_length(batch["vector"]).to_numpy()
         for rows in (batch.filter(widths == width) for width in np.unique(widths)):
-            leaves = forest.leaves(_matrix(rows["vector"]))
-            yield rows.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
+            vectors = _matrix(rows["vector"])
+            leaves = pa.array(forest.leaves(vectors), pa.list_(pa.int64()))
+            signed = pa.array(map(bytes, signatures(vectors)), pa.binary())
+            yield rows.append_column("leaves", leaves).append_column("signature", signed)
 
 
 def _roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -97,6 +130,33 @@ def _roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
+def _shortlist(limit: int, tile: pa.Table) -> pa.Table:
+    """The ``id`` of every vector with a close signature here, and the ``bucket`` to verify it in.
+
+    A shortlist within one block is named after its members, so it is verified once however many
+    trees find it. Those across the blocks of a large leaf share the leaf's name.
+    """
+    signed = ragged.flat_bytes(tile["signature"].combine_chunks())[0]
+    signed = signed.view(np.uint64).reshape(len(tile), -1)
+    left, right = screened_pairs(tile, lambda a, b: differing_bits(signed[a], signed[b]) <= limit)
+    ids, buckets = tile["id"].to_numpy(), tile["bucket"].to_numpy()
+    if tile["left_block"][0] == tile["right_block"][0]:
+        roots, names = _roots(len(tile), left, right), np.zeros(len(tile), np.uint64)
+        np.add.at(names, roots, ragged.mix(ids.view(np.uint64)))
+        buckets = names[roots].view(np.int64)
+    return pa.table({"id": ids, "bucket": buckets}).take(np.union1d(left, right))
+
+
+def _shortlisted(points: DataFrame, limit: int, block_size: int) -> DataFrame:
+    """The points that may have a link outside their clan, with their shortlists as ``buckets``."""
+    placed = select(points, "id", "clan", "signature", bucket="explode(leaves)")
+    found = tiled(placed, block_size).groupBy(*TILE).applyInArrow(
+        lambda tile: _shortlist(limit, tile), "id bigint, bucket bigint"
+    )
+    found = aggregate(found, "id", buckets="collect_set(bucket)")
+    return points.drop("leaves", "signature").join(materialize(found, "shortlists"), "id")
+
+
 def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     """For each vector with links that no other tile counts: how many, and its root here."""
     tile = tile.sort_by("id")
@@ -164,21 +224,18 @@ def link_vectors(
     )
     members = materialize(members, "vectors")
     sound = members.where("usable")
-    forest = Forest.sized(sound.count(), threshold, recall, leaf_size, spill)
+    by_signature = 1 - _SIGNATURE_SHARE * (1 - recall)
+    forest = Forest.sized(sound.count(), threshold, recall / by_signature, leaf_size, spill)
 
     points = aggregate(sound, "digest", id="min(vec_id)", copies="count(*)", vector="first(vector)")
-    schema = extend(points, leaves="CAST(NULL AS array<bigint>)").schema
+    schema = extend(points, leaves="CAST(NULL AS array<bigint>)", signature="binary(NULL)").schema
     points = materialize(points.mapInArrow(partial(_route, forest), schema), "leaves")
 
     block_size = 2 * leaf_size
     cores = materialize(_cores(points, threshold, block_size), "cores")
-    placed = select(
-        points.join(cores.drop("copies"), "id", "left"),
-        *("id", "copies", "vector"),
-        buckets="leaves",
-        clan="coalesce(anchor, id)",
-        bucket="explode(leaves)",
-    )
+    in_clans = extend(points.join(cores.drop("copies"), "id", "left"), clan="coalesce(anchor, id)")
+    placed = _shortlisted(in_clans.drop("anchor"), bit_limit(threshold, by_signature), block_size)
+    placed = extend(placed, bucket="explode(buckets)")
     compared = tiled(placed, block_size).groupBy(*TILE).applyInArrow(
         lambda tile: _compare(threshold, tile), "id bigint, root bigint, n_links bigint"
     )

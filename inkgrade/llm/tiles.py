@@ -58,19 +58,25 @@ def shared_keys(
     return listed[left] @ listed[right].T
 
 
-def own_pairs(tile: pa.Table, screen: Screen) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows from different clans that pass ``screen`` and that no other tile has.
-
-    Every row lists all its ``buckets``, and a pair belongs to the least one that it shares.
-    """
+def screened_pairs(tile: pa.Table, screen: Screen) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows from different clans that meet in this tile and pass ``screen``."""
     block, ids, clan = (tile[name].to_numpy() for name in ("block", "id", "clan"))
-    bucket, *sides = (tile[name][0].as_py() for name in TILE)
+    _, *sides = (tile[name][0].as_py() for name in TILE)
     left, right = (np.flatnonzero(block == side) for side in sides)
     pairs = screen(left, right) & (clan[left, None] != clan[right])
     if sides[0] == sides[1]:
         pairs &= ids[left, None] < ids[right]
-    on_left, on_right = pairs.any(axis=1), pairs.any(axis=0)
-    left, right, pairs = left[on_left], right[on_right], pairs[on_left][:, on_right]
-    met_before = shared_keys(tile["buckets"], left, right, below=bucket) > 0
-    at_left, at_right = (pairs & ~met_before).nonzero()
+    at_left, at_right = pairs.nonzero()
     return left[at_left], right[at_right]
+
+
+def own_pairs(tile: pa.Table, screen: Screen) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the ``screened_pairs`` that no other tile has.
+
+    Every row lists all its ``buckets``, and a pair belongs to the least one that it shares.
+    """
+    left, right = screened_pairs(tile, screen)
+    (lefts, at_left), (rights, at_right) = map(np.unique_inverse, (left, right))
+    earlier = shared_keys(tile["buckets"], lefts, rights, below=tile["bucket"][0].as_py())
+    is_own = earlier[at_left, at_right] == 0
+    return left[is_own], right[is_own]

@@ -5,7 +5,7 @@ import pytest
 
 from inkgrade.llm import queries
 from inkgrade.llm.components import connected_components
-from inkgrade.llm.embedding_dedup import Forest, link_vectors
+from inkgrade.llm.embedding_dedup import Forest, bit_limit, differing_bits, link_vectors, signatures
 from inkgrade.llm.tiles import TILE, tiled
 from tests.llm import corpus
 
@@ -45,6 +45,18 @@ def test_links_at_the_threshold_share_a_leaf_at_any_size(n_vectors):
     assert np.mean([np.isin(a, b).any() for a, b in leaves]) >= 0.98
 
 
+@pytest.mark.parametrize("width", [8, 64, 768])
+def test_signatures_pass_links_at_the_threshold_and_stop_distant_pairs(width):
+    rng = np.random.default_rng(0)
+    vectors = unit(rng.standard_normal((2000, width)))
+
+    def share_passed(cosine: float) -> float:
+        distances = differing_bits(signatures(vectors), signatures(at_cosine(rng, vectors, cosine)))
+        return np.mean(distances.diagonal() <= bit_limit(0.9, 0.999))
+
+    assert share_passed(0.9) >= 0.995 and share_passed(0.5) <= 0.005
+
+
 def test_links_and_components_against_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = unit(rng.standard_normal((400, 24)))
