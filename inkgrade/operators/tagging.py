@@ -47,13 +47,8 @@ def pair_ratios(pairs: Sequence[TagPair]) -> dict[str, Sql]:
     return ratios
 
 
-def tag_ratios(pairs: Sequence[TagPair]) -> dict[str, Sql]:
-    """Aggregates that give all tag features from ``tag``, ``next_tag`` and ``ESSAY_SIZES``."""
-    return _word_class_ratios("first(word_count)", "first(article_count)") | pair_ratios(pairs)
-
-
 def _with_array_ratios(rows: DataFrame, pairs: Sequence[TagPair]) -> DataFrame:
-    """Replace ``_tags``, an array per sentence, by the features that ``tag_ratios`` aggregates."""
+    """Replace ``_tags``, an array per sentence, by the word-class ratios and pair shares."""
     wanted = f"filter({sequences.ngrams('s', 2)}, pair -> {is_in('pair', map(' '.join, pairs))})"
     rows = extend(
         rows,
@@ -73,16 +68,11 @@ def _with_array_ratios(rows: DataFrame, pairs: Sequence[TagPair]) -> DataFrame:
     return extend(rows, **ratios).drop("_tags", "_all", "_pairs")
 
 
-def split_tokens(essays: DataFrame, *kept: str) -> DataFrame:
-    """One row per token, with the next token of its sentence; an empty essay gives a null one.
-
-    Neighbours are paired inside the sentence's array, so no window has to sort the tokens.
-    """
+def split_tokens(essays: DataFrame, key: str) -> DataFrame:
+    """One row per token with its ``sent_no`` and ``pos``; an empty essay gives a null one."""
     sentences = f"posexplode_outer({text.sentences(text.ESSAY_TEXT)}) AS (sent_no, sentence)"
-    rows = select(essays.selectExpr(*kept, sentences), *kept, "sent_no", t=text.tokens("sentence"))
-    neighbours = f"posexplode_outer({sequences.with_following('t', 2)}) AS (pos, pair)"
-    rows = rows.selectExpr(*kept, "sent_no", neighbours)
-    return select(rows, *kept, "sent_no", "pos", tok="pair.`0`", next_tok="pair.`1`")
+    tokens = f"posexplode_outer({text.tokens('sentence')}) AS (pos, tok)"
+    return essays.selectExpr(key, sentences).selectExpr(key, "sent_no", tokens)
 
 
 @dataclass(frozen=True)
@@ -97,53 +87,49 @@ class Tagger:
         entries = aggregate(tag_lexicon.where("tag IS NOT NULL"), "word", tag="min(tag)")
         return cls(Lookup.measured(entries, "word", source=tag_lexicon))
 
-    def tag(
-        self,
-        tokens: DataFrame,
-        name: str,
-        token: Sql = "tok",
-        at: Sql = "pos",
-        key: str = "text_id",
-    ) -> DataFrame:
-        """Add the column ``name`` with the tag of ``token``, which stands ``at`` a position."""
+    def tag(self, tokens: DataFrame, name: str, key: str = "text_id") -> DataFrame:
+        """Add the column ``name`` with the tag of ``tok``, which stands at ``pos``."""
         spread_by = f"{key}, sent_no, pos"
-        rows = self.lexicon.attach(tokens, token, spread_by, _as_written="tag")
-        retry = f"if(_as_written IS NULL, lower({token}), NULL)"
+        rows = self.lexicon.attach(tokens, "tok", spread_by, _as_written="tag")
+        retry = "if(_as_written IS NULL, lower(tok), NULL)"
         rows = self.lexicon.attach(rows, retry, spread_by, _lowered="tag")
-        tag = f"coalesce(_as_written, _lowered, {guessed_tag(token, at)})"
+        tag = f"coalesce(_as_written, _lowered, {guessed_tag('tok', 'pos')})"
         return select(rows, *tokens.columns, **{name: tag})
 
     def tag_essays(self, essays: DataFrame) -> DataFrame:
         """One row per token of every essay, with its ``tag``."""
-        tokens = split_tokens(essays, "text_id").where("pos IS NOT NULL")
-        return self.tag(select(tokens, *TOKEN_KEY, "tok"), "tag")
+        return self.tag(split_tokens(essays, "text_id").where("pos IS NOT NULL"), "tag")
 
     def tag_neighbours(self, essays: DataFrame, key: str = "text_id", *kept: str) -> DataFrame:
         """One row per token with its ``tag`` and, within the sentence, the ``next_tag``."""
-        tokens = self.tag(split_tokens(essays, key, *kept), "tag", key=key)
-        return self.tag(tokens, "next_tag", "next_tok", "pos + 1", key)
+        sentences = select(self._with_tags(essays, key), key, *kept, t="explode_outer(_tags)")
+        neighbours = f"inline_outer({sequences.with_following('t', 2)}) AS (tag, next_tag)"
+        return sentences.selectExpr(key, *kept, neighbours)
 
     def with_features(
         self, essays: DataFrame, pairs: Sequence[TagPair], key: str = "text_id"
     ) -> DataFrame:
-        """Add the word-class ratios and tag-pair shares, and the text parts that they needed.
+        """Add the word-class ratios and tag-pair shares, and the text parts that they needed."""
+        return _with_array_ratios(with_text_parts(self._with_tags(essays, key), ["words"]), pairs)
+
+    def _with_tags(self, essays: DataFrame, key: str) -> DataFrame:
+        """Add ``_tags``, an array per sentence. Each token is tagged once.
 
-        With an ``inline`` lexicon this is a projection that tags each token once. A larger one is
-        joined to the exploded tokens, and ``key`` must be unique.
+        With an ``inline`` lexicon this is a projection. A larger one is joined to the exploded
+        tokens, and ``key`` must be unique.
         """
-        if not self.lexicon.inline:
-            sized = measure(essays, ESSAY_SIZES, key, "full_text")
-            ratios = aggregate(
-                self.tag_neighbours(sized, key, *ESSAY_SIZES), key, **tag_ratios(pairs)
-            )
-            return essays.join(ratios.hint("merge"), key)
-
-        listed = (inline_value("lexicon", form) for form in ("tok", "lower(tok)"))
-        tag = f"coalesce({', '.join(listed)}, {guessed_tag('tok', 'pos')})"
-        tags = f"transform(sentences, s -> transform({text.tokens('s')}, (tok, pos) -> {tag}))"
-        rows = with_text_parts(essays, ["words", "sentences"])
-        rows = extend(rows, _tags=let("lexicon", self.lexicon.inline, tags))
-        return _with_array_ratios(rows, pairs)
+        if self.lexicon.inline:
+            listed = (inline_value("lexicon", form) for form in ("tok", "lower(tok)"))
+            tag = f"coalesce({', '.join(listed)}, {guessed_tag('tok', 'pos')})"
+            tags = f"transform(sentences, s -> transform({text.tokens('s')}, (tok, pos) -> {tag}))"
+            rows = with_text_parts(essays, ["sentences"])
+            return extend(rows, _tags=let("lexicon", self.lexicon.inline, tags))
+
+        tokens = self.tag(split_tokens(essays, key), "tag", key)
+        in_order = "array_compact(sort_array(collect_list(struct(pos, tag))).tag)"
+        sentences = aggregate(tokens, key, "sent_no", t=in_order)
+        tagged = aggregate(sentences, key, _tags="sort_array(collect_list(struct(sent_no, t))).t")
+        return essays.join(tagged.hint("merge"), key)
 
     def agreement(self, tagged: DataFrame) -> DataFrame:
         """How often this tagger gives each tag to the tokens that carry each ``tag``."""

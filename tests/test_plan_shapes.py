@@ -31,6 +31,13 @@ def test_feature_extraction_reads_each_text_once_and_tags_each_token_once(spark,
     assert plan.count("THEN NNP") == 1
 
 
+@pytest.mark.parametrize("query", [tags.tag_pair_ratios, tags.word_class_ratios])
+def test_a_large_lexicon_tags_each_token_once_too(
+    spark, tiny_dir, plan_of, nothing_fits_broadcast, query
+):
+    assert plan_of(query(spark, tiny_dir)).count("THEN NNP") == 1
+
+
 def test_a_large_table_is_measured_before_it_is_shuffled(spark, tiny_dir, tmp_path, plan_of):
     rows = graded_rows(spark, tiny_dir, "full_text")
     rows.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/wide")
