@@ -5,15 +5,14 @@ lowest and keeps them in text order, so two texts agree on it only if they share
 the same order. Texts that agree on a sketch share a bucket, and candidates from the buckets are
 linked if their word-level edit similarity reaches the threshold.
 
-Two texts are candidates if they share one uncrowded bucket, or ``crowd_quorum`` buckets of any
-size. Every candidate pair ends up either aligned or connected through other links, but crowds are
-not expanded into pairs:
+Two texts are candidates if they share a bucket, whatever its size, and all similar candidates end
+up in one class. Crowds are not expanded into rows of pairs:
 
 * exact copies are folded before they are put in buckets;
-* a text skips its ``crowd_quorum - 1`` most crowded buckets, since a candidate must share another
-  one with it, and this dissolves the crowds that boilerplate makes;
-* each member is first aligned with its bucket's shortest text, which unites a crowd of near copies;
-* only members that are still apart are then compared, in tiles of bounded size.
+* each text is first aligned with the shortest text of each of its buckets, which unites near copies;
+* members that are still apart compare outlines of their words, in tiles of bounded size, which
+  rules out only pairs that cannot be similar, as in the crowds that boilerplate makes;
+* only members with a possible partner then take their text to a tile to be aligned.
 """
 
 from __future__ import annotations
@@ -33,11 +32,12 @@ from inkgrade.llm import ragged, tables
 from inkgrade.llm.alignment import are_similar
 from inkgrade.llm.components import connected_components
 from inkgrade.llm.joins import among, per_key
-from inkgrade.llm.tiles import TILE, own_pairs, shared_keys, tiled
+from inkgrade.llm.tiles import TILE, own_pairs, screened_pairs, tiled
 from inkgrade.session import materialize
 
 _DIGEST: Sql = "unhex(md5(coalesce(text, '')))"
 _HASHES_AT_ONCE = 1 << 18
+_OUTLINE_BITS = 2048
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -92,8 +92,40 @@ class Sketcher:
 
 def _sketch(sketcher: Sketcher, batches: Batches) -> Batches:
     for batch in ragged.sliced(batches):
-        keys = pa.array(map(sketcher.keys, word_hashes(batch["text"])), pa.list_(pa.int64()))
-        yield batch.drop_columns("text").append_column("keys", keys)
+        words = word_hashes(batch["text"])
+        lengths = pa.array(map(len, words), pa.int32())
+        keys = pa.array(map(sketcher.keys, words), pa.list_(pa.int64()))
+        yield batch.drop_columns("text").append_column("length", lengths).append_column("keys", keys)
+
+
+def outline(words: np.ndarray) -> bytes:
+    """A hashed bit for each occurrence of each word."""
+    bits = np.zeros(_OUTLINE_BITS, bool)
+    bits[labelled_kmers(words, 1)[: len(words)] % _OUTLINE_BITS] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_be_similar(
+    threshold: float, rows: pa.Table, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """For left and right ``rows`` with an ``outline`` and a ``length``; never false if similar.
+
+    A bit that only one text has stands for at least one word that no alignment can match, and
+    every unmatched word of the longer text costs an edit.
+    """
+    packed = ragged.flat_bytes(rows["outline"].combine_chunks())[0].reshape(len(rows), -1)
+    a, b = (np.unpackbits(packed[side], axis=1).astype(np.float32) for side in (left, right))
+    length = rows["length"].to_numpy()
+    hidden = length - np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
+    most_matched = a @ b.T + np.minimum(hidden[left, None], hidden[right])
+    longest = np.maximum(length[left, None], length[right])
+    return longest - most_matched <= longest * (1 - threshold) + 1e-9
+
+
+def _outlines(batches: Batches) -> Batches:
+    for batch in ragged.sliced(batches):
+        outlines = pa.array(map(outline, word_hashes(batch["text"])), pa.binary())
+        yield batch.drop_columns("text").append_column("outline", outlines)
 
 
 def _align(threshold: float, batches: Batches) -> Batches:
@@ -114,9 +146,15 @@ def _aligned(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.mapInArrow(partial(_align, threshold), pairs.drop("text_a", "text_b").schema)
 
 
-def _link_tile(threshold: float, quorum: int, tile: pa.Table) -> pa.Table:
+def _shortlist_tile(threshold: float, tile: pa.Table) -> pa.Table:
+    """The members of a tile whose outline allows a partner in another clan."""
+    left, right = screened_pairs(tile, partial(may_be_similar, threshold, tile))
+    return tile.select(["bucket", "id", "clan"]).take(np.union1d(left, right))
+
+
+def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """Links between clans that span the tile's similar candidates."""
-    left, right = own_pairs(tile, lambda a, b: shared_keys(tile["keys"], a, b) >= quorum)
+    left, right = own_pairs(tile, partial(may_be_similar, threshold, tile))
     involved = np.union1d(left, right)
     words = dict(zip(involved, word_hashes(tile["text"].take(involved).combine_chunks())))
     clan, links = tile["clan"].to_numpy().copy(), []
@@ -132,23 +170,22 @@ def _shortest(text_id: str) -> Sql:
     return f"min_by({text_id}, shiftleft(bigint(length), 32) + hash({text_id}))"
 
 
-def _seekers(distinct: DataFrame, crowd: int, quorum: int) -> DataFrame:
-    """The texts that may have a partner: the ``keys`` they share and the ``places`` they search.
+def _seekers(distinct: DataFrame) -> DataFrame:
+    """The texts that share a bucket, with their ``length`` in words and all those ``places``.
 
-    A place has a ``bucket``, its ``size``, and its shortest text as the ``pivot``.
+    A place has a ``bucket``, its ``size``, its shortest text as the ``pivot``, and ``pivot_length``.
     """
     placed = select(distinct, "id", "length", bucket="explode(keys)")
-    buckets = per_key(placed, "bucket", size="count(*)", pivot=_shortest("id")).where("size > 1")
-    by_crowding = "sort_array(collect_list(struct(size, bucket, pivot)), false)"
-    shared = aggregate(placed.join(buckets, "bucket"), "id", all=by_crowding)
-    searched = f"filter(all, (place, n) -> place.size <= {crowd} OR n + 1 >= {quorum})"
-    seekers = extend(shared, keys="all.bucket", places=searched)
-    return seekers.where("size(places) > 0 OR array_contains(all.pivot, id)").drop("all")
+    facts = {"size": "count(*)", "pivot": _shortest("id"), "pivot_length": "min(length)"}
+    shared = placed.join(per_key(placed, "bucket", **facts).where("size > 1"), "bucket")
+    places = "collect_list(struct(size, bucket, pivot, pivot_length))"
+    return aggregate(shared, "id", length="max(length)", places=places)
 
 
 def _clans(texts: DataFrame, threshold: float) -> DataFrame:
     """For texts similar to some of their pivots: those ``pivots``, and the shortest as ``clan``."""
-    pivots = "array_remove(array_distinct(places.pivot), id)"
+    long_enough = f"filter(places, place -> place.pivot_length >= floor({threshold}D * length))"
+    pivots = f"array_remove(array_distinct({long_enough}.pivot), id)"
     pairs = _with_text(select(texts, "id", text_b="text", a=f"explode({pivots})"), "a", texts)
     similar = _aligned(extend(pairs, length="octet_length(text_a)"), threshold)
     return aggregate(similar, "id", pivots="collect_list(a)", clan=_shortest("a"))
@@ -165,26 +202,50 @@ def _links_in_small_buckets(members: DataFrame, texts: DataFrame, threshold: flo
     return select(_aligned(pairs, threshold), a="clan_a", b="clan_b")
 
 
+def _links_in_crowds(
+    members: DataFrame, texts: DataFrame, threshold: float, block_size: int
+) -> DataFrame:
+    """Links between clans, from all pairs of ``members`` that their outlines do not rule out."""
+    members = members.select("bucket", "id", "clan")
+    outlines = texts.select("id", "length", "text").mapInArrow(
+        _outlines, "id bigint, length int, outline binary"
+    )
+    outlines = materialize(outlines, "outlines")
+    shortlist = (
+        tiled(members, block_size)
+        .join(outlines, "id")
+        .groupBy(*TILE)
+        .applyInArrow(lambda tile: _shortlist_tile(threshold, tile), members.schema)
+    )
+    return (
+        tiled(materialize(shortlist.distinct(), "shortlist"), block_size)
+        .join(outlines, "id")
+        .join(select(texts, "id", "text", buckets="places.bucket"), "id")
+        .groupBy(*TILE)
+        .applyInArrow(lambda tile: _link_tile(threshold, tile), "a bigint, b bigint")
+    )
+
+
 def duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
     sketcher: Sketcher | None = None,
     crowd: int = 16,
-    crowd_quorum: int = 10,
     block_size: int = 128,
 ) -> DataFrame:
     """Per ``doc_id``: ``class_id``, the least id that links lead to, and whether it is ``kept``.
 
     With the default sketcher, texts whose five-word shingles have a Jaccard similarity J and keep
     their order agree on a sketch with probability J squared. That makes them candidates almost
-    surely from J = 0.8 up, and outside crowds with 99% from J = 0.37 and 70% at J = 0.2.
+    surely from J = 0.8 up, with 99% from J = 0.37 and 70% at J = 0.2. ``crowd`` and ``block_size``
+    divide the work and do not change the classes.
 
     Case and punctuation count, while the kind of white space does not. Null, empty and blank texts
     form one class. Rows that share an id count once, with the text of the least digest; rows
     without an id are left out. An empty table stays empty, and other columns are ignored.
     """
     digested = extend(tables.texts(docs).where("doc_id IS NOT NULL"), digest=_DIGEST)
-    sketches = extend(digested, length="octet_length(text)").mapInArrow(
+    sketches = digested.mapInArrow(
         partial(_sketch, sketcher or Sketcher()),
         "doc_id bigint, digest binary, length int, keys array<bigint>",
     )
@@ -192,7 +253,7 @@ def duplicate_classes(
     sketches = materialize(sketches.select("doc_id", "least.*"), "sketches")
     folded = {"id": "min(doc_id)", "length": "first(length)", "keys": "first(keys)"}
     distinct = materialize(aggregate(sketches, "digest", **folded), "distinct-texts")
-    seekers = materialize(_seekers(distinct, crowd, crowd_quorum), "seekers")
+    seekers = materialize(_seekers(distinct), "seekers")
 
     texts = among(digested.withColumnRenamed("doc_id", "id"), seekers.select("id"))
     texts = aggregate(texts, "id", text="min_by(text, digest)").join(seekers, "id")
@@ -204,12 +265,8 @@ def duplicate_classes(
 
     to_pivots = select(clans, a="clan", b="explode(array_append(pivots, id))")
     in_small = _links_in_small_buckets(members.where(f"size <= {crowd}"), texts, threshold)
-    in_crowds = (
-        tiled(select(members.where(f"size > {crowd}"), "bucket", "id", "clan"), block_size)
-        .join(select(texts, "id", "text", "keys", buckets="places.bucket"), "id")
-        .groupBy(*TILE)
-        .applyInArrow(lambda tile: _link_tile(threshold, crowd_quorum, tile), "a bigint, b bigint")
-    )
+    crowded = texts.where(f"array_max(places.size) > {crowd}")
+    in_crowds = _links_in_crowds(members.where(f"size > {crowd}"), crowded, threshold, block_size)
 
     components = connected_components(to_pivots.union(in_small).union(in_crowds))
     classes = distinct.join(components, "id", "left")

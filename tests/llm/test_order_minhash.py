@@ -14,6 +14,8 @@ from inkgrade.llm.order_minhash import (
     drop_duplicates,
     duplicate_classes,
     labelled_kmers,
+    may_be_similar,
+    outline,
     word_hashes,
 )
 from tests.llm import corpus
@@ -38,6 +40,11 @@ def edited(words: list[str], seed: int, n_edits: int) -> list[str]:
     return words
 
 
+def substituted(words: list[str], seed: int, n_edits: int) -> list[str]:
+    places = set(random.Random(seed).sample(range(len(words)), n_edits))
+    return [f"new{seed}x{at}" if at in places else word for at, word in enumerate(words)]
+
+
 @settings(deadline=None, database=None, max_examples=400)
 @given(SEQUENCES, SEQUENCES, st.integers(0, 26), st.integers(1, 30))
 def test_the_band_gives_the_full_distance_within_its_limit(a, b, limit, stride):
@@ -100,6 +107,41 @@ def test_tiles_link_a_crowd_that_no_pivot_resembles(spark):
     assert {row.doc_id: row.class_id for row in found} == {0: 0} | dict.fromkeys(range(1, 21), 1)
 
 
+def test_thousands_of_loose_copies_form_one_class(spark):
+    words = corpus.prose(7, 200)
+    texts = [words, *(substituted(words, seed, 10) for seed in range(2999))]
+    found = duplicate_classes(corpus.documents(spark, enumerate(map(" ".join, texts)))).collect()
+    n_classes = len({row.class_id for row in found})
+    assert (len(found), n_classes) == (3000, 1)
+
+
+def test_pairs_that_meet_only_in_crowds_link_without_a_pivot(spark):
+    passage, texts = corpus.prose(8, 100), []
+    for seed in range(100, 200):
+        # Every fourth word of the ending differs, so a pair shares only k-mers of the passage.
+        own = corpus.prose(seed, 60)
+        twin = [word if at % 4 else f"new{seed}x{at}" for at, word in enumerate(own)]
+        texts += [" ".join(passage + own), " ".join(passage + twin)]
+    keys = list(map(Sketcher().keys, word_hashes(pa.array(texts))))
+    links = [(a, a + 1) for a in range(0, 200, 2) if (keys[a] == keys[a + 1]).any()]
+    found = duplicate_classes(corpus.documents(spark, enumerate(texts)), block_size=24).collect()
+    n_dropped = sum(not row.kept for row in found)
+    assert n_dropped == len(links) > 95
+    assert {row.doc_id: row.class_id for row in found} == corpus.components(range(200), links)
+
+
+def test_outlines_pass_every_similar_pair_and_few_others():
+    bases = [[f"w{n}x{at % 700}" for at in range(n)] for n in (0, 1, 5, 10, 200, 1000, 6000)]
+    texts = [*bases, *(words[len(words) // 5 :] for words in bases)]
+    texts += [substituted(words, 0, len(words) // 5) for words in bases]
+    texts += [substituted(words, 1, len(words) // 2) for words in bases]
+    words = word_hashes(pa.array(map(" ".join, texts)))
+    rows = pa.table({"outline": list(map(outline, words)), "length": list(map(len, words))})
+    passed = may_be_similar(0.8, rows, np.arange(len(rows)), np.arange(len(rows)))
+    similar = np.array([[are_similar(a, b, 0.8) for b in words] for a in words])
+    assert passed[similar].all() and passed[~similar].mean() < 0.05
+
+
 def test_odd_rows(spark):
     long_text = corpus.prose(1, 60_000)
     rows = corpus.odd_rows(60_000) + [(20, "\n".join(edited(long_text, 0, 300))), (21, " one ")]
