@@ -2,8 +2,9 @@
 
 The smoothing is that of Chen and Goodman (1999). The model is trained on all trusted text and
 grows with it, so it stays in a table of count shards. Documents send their trigrams to the shards,
-which return one partial log-probability per document. Only values per vocabulary word or per shard
-go to every task, and both have fixed bounds.
+which return one partial log-probability per document. Every trusted word has counts of its own.
+Only values per frequent word or per shard go to every task, and both have fixed bounds; the unigram
+counts of all other words are joined to the shards that hold them.
 """
 
 from __future__ import annotations
@@ -25,36 +26,44 @@ from pyspark.sql.types import StructType
 from inkgrade.frames import aggregate, extend, select
 from inkgrade.llm import ragged, tables
 from inkgrade.llm import trigram_shards as shards
-from inkgrade.llm.trigram_shards import CELL, WORD_BITS, WORD_MASK, Vocabulary
+from inkgrade.llm.trigram_shards import CELL, HASHED, Codebook, look_up, rank
 from inkgrade.session import materialize
 
 _BLOCK_BYTES = 6 << 20
 _DOCS_PER_GROUP = 20_000
 _MAX_SHARDS = 1 << 20
-_MAX_WORD_CHARS = 64
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Estimating discounts needs no distinction among counts from this one up.
 _MANY = 5
 # Log-probabilities are whole numbers of this unit, so that sums do not depend on their order.
 _UNITS_PER_NAT = 1_000_000
 
-_SHARD = f"""shard int, n_tokens bigint, {CELL}, spectrum array<bigint>,
-    whole array<struct<word int, count bigint, types bigint>>,
-    spanning array<struct<bigram bigint, count bigint, first_shard int, last_shard int>>"""
+_WHOLE = ("whole_word", "whole_count", "whole_types")
+_SPANS = ("middle", "word", "count", "first_shard", "last_shard")
+_SUMMARIES = ("spectrum", "hashed_words", *_WHOLE, *_SPANS)
+_SHARD = f"shard int, n_tokens bigint, {CELL}, " + ", ".join(
+    f"{name} array<bigint>" for name in _SUMMARIES
+)
 _PROBE = f"task int, {CELL}, doc_ids array<bigint>, owners array<binary>"
-_REPLY = f"group int, {CELL}, costs array<binary>"
-_COUNTS, _SPANNING, _PROBES = range(3)
+_REPLY = "group int, n int, doc_gaps array<binary>, n_tokens array<binary>, costs array<binary>"
+_COUNTS, _SPANNING, _UNIGRAMS, _PROBES = range(4)
 
 Batches = Iterator[pa.RecordBatch]
 
 
 class Smoothing(NamedTuple):
-    """What all shards share: unigram probabilities, the upper discounts, and the unknown words."""
+    """What all shards share.
 
-    unigram: np.ndarray
+    ``preceded`` has the continuation count of each short code, and ``unseen`` is the unigram
+    probability of a word that no trusted text has.
+    """
+
+    preceded: np.ndarray
+    n_bigrams: int
+    unseen: float
+    of_unigrams: np.ndarray
     of_bigrams: np.ndarray
     of_trigrams: np.ndarray
-    n_unknown_words: int
 
 
 def _spectrum(counts: np.ndarray) -> list[int]:
@@ -71,25 +80,97 @@ def discounts(spectrum: list[int]) -> np.ndarray:
     return np.array([0, *_FALLBACK_DISCOUNTS])
 
 
-class _Level:
-    """One order of the model, from sorted keys whose low bits are the predicted word."""
+class _Pairs:
+    """Numbers the distinct pairs of ids in sorted order. Any other pair gets -1."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discount: np.ndarray):
-        starts = ragged.run_starts(keys >> WORD_BITS)
-        taken, totals = discount[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
-        self._seen = keys, (counts - taken) / totals.repeat(np.diff(starts, append=len(keys)))
-        self._left_over = keys[starts] >> WORD_BITS, np.add.reduceat(taken, starts) / totals
+    def __init__(self, left: np.ndarray, right: np.ndarray):
+        self._left, self._right = self._distinct(left), self._distinct(right)
+        self._pairs = self._distinct(self._packed(left, right))
 
-    def probability(self, keys: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
-        left_over = _look_up(*self._left_over, keys >> WORD_BITS, absent=1.0)
-        return _look_up(*self._seen, keys, absent=0.0) + left_over * lower_order
+    @staticmethod
+    def _distinct(values: np.ndarray) -> np.ndarray:
+        values = np.sort(values)
+        return values[ragged.run_starts(values)]
 
+    def _packed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        left, right = rank(self._left, left), rank(self._right, right)
+        packed = left * len(self._right) + right
+        packed[(left < 0) | (right < 0)] = -1
+        return packed
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), absent)
-    at = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], absent)
+    def number(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return rank(self._pairs, self._packed(left, right))
+
+
+class _Level:
+    """One order of the model, from sorted distinct pairs of a context and a predicted word."""
+
+    def __init__(
+        self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, discount: np.ndarray
+    ):
+        self._grams = _Pairs(contexts, words)
+        starts = ragged.run_starts(contexts)
+        taken, totals = discount[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
+        seen = (counts - taken) / totals.repeat(np.diff(starts, append=len(counts)))
+        self._seen = np.append(seen, 0.0)
+        self._left_over = contexts[starts], np.add.reduceat(taken, starts) / totals
+
+    def probability(
+        self, contexts: np.ndarray, words: np.ndarray, lower_order: np.ndarray
+    ) -> np.ndarray:
+        left_over = look_up(*self._left_over, contexts, absent=1.0)
+        return self._seen[self._grams.number(contexts, words)] + left_over * lower_order
+
+
+class _Shard:
+    """All three levels of the model for a range of keys, from that shard's records."""
+
+    def __init__(self, records: list[dict], smoothing: Smoothing):
+        nothing = np.empty((3, 0), np.int64)
+        cells = (shards.from_cell(r) for r in records if r["part"] == _COUNTS)
+        keys, counts = next(cells, (nothing, nothing[0]))
+        self._bigrams = _Level(*self._all_bigrams(keys, records), smoothing.of_bigrams)
+        self._contexts = _Pairs(*keys[:2])
+        keys = self._contexts.number(*keys[:2]), keys[2].copy()
+        self._trigrams = _Level(*keys, counts, smoothing.of_trigrams)
+        hashed = (np.array([r["words"], r["preceded"]]) for r in records if r["part"] == _UNIGRAMS)
+        self._hashed, self._smoothing = next(hashed, nothing[:2]), smoothing
+
+    @staticmethod
+    def _all_bigrams(trigrams: np.ndarray, records: list[dict]) -> tuple[np.ndarray, ...]:
+        """The middle words, last words and continuation counts, those of other shards included."""
+        bigrams, counts = shards.continuations(trigrams)
+        spans = [r for r in records if r["part"] == _SPANNING]
+        whole = ~np.isin(bigrams[0], np.array([r["middle"] for r in spans], np.int64))
+        bigrams, counts = bigrams[:, whole], counts[whole]
+        parts = [
+            (np.stack(np.broadcast_arrays(r["middle"], r["words"])), np.array(r["preceded"]))
+            for r in spans
+        ]
+        bigrams, counts = shards.summed([(bigrams, counts), *parts])
+        return *bigrams, counts
+
+    def _unigram(self, words: np.ndarray) -> np.ndarray:
+        smoothing, is_hashed = self._smoothing, words >= HASHED
+        counts = smoothing.preceded[np.where(is_hashed, 0, words)]
+        counts[is_hashed] = look_up(*self._hashed, words[is_hashed], absent=0)
+        kept = counts - smoothing.of_unigrams[np.minimum(counts, 3)]
+        return kept / max(smoothing.n_bigrams, 1) + smoothing.unseen
+
+    def costs(self, trigrams: np.ndarray) -> np.ndarray:
+        """Terms whose sum over all trigrams of a text is its negative log-probability.
+
+        A shard may lack the unigram probability of a hashed last word, but only if it has not seen
+        the bigram, and then that probability is a plain factor. So the factor is always left to
+        the text's next trigram, which has the word in the middle and goes to the word's own shard.
+        """
+        middle, first, last = trigrams
+        unigram = self._unigram(last)
+        p = self._bigrams.probability(middle, last, unigram)
+        p = self._trigrams.probability(self._contexts.number(middle, first), last, p)
+        p[last >= HASHED] /= unigram[last >= HASHED]
+        p[middle >= HASHED] *= self._unigram(middle[middle >= HASHED])
+        return np.rint(-_UNITS_PER_NAT * np.log(p))
 
 
 def _map_records(rows: DataFrame, function, schema: str) -> DataFrame:
@@ -114,49 +195,48 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": distinct, "n": np.bincount(words, minlength=len(distinct))})
 
 
-def _count_trigrams(vocabulary: Vocabulary, batches: Batches) -> Iterator[list[dict]]:
+def _count_trigrams(codebook: Codebook, batches: Batches) -> Iterator[list[dict]]:
     for batch in ragged.sliced(batches, n_bytes=_BLOCK_BYTES):
-        keys, counts = np.unique(vocabulary.trigrams(batch["text"])[0], return_counts=True)
-        shard = vocabulary.shard_of(keys)
+        keys, counts = shards.counted(codebook.trigrams(batch["text"])[0])
+        shard = codebook.shard_of(keys)
         yield [
-            {"shard": shard[run.start], **shards.to_cell(keys[run], counts[run])}
+            {"shard": shard[run.start], **shards.to_cell(keys[:, run], counts[run])}
             for run in ragged.runs(shard)
         ]
 
 
-def _merge_counts(vocabulary: Vocabulary, batches: Batches) -> Iterator[list[dict]]:
+def _merge_counts(codebook: Codebook, batches: Batches) -> Iterator[list[dict]]:
     """Each shard's counts, with what it knows of the bigrams' continuation counts."""
     for shard, cells in _grouped(batches, "shard"):
         keys, counts = shards.total(map(shards.from_cell, cells))
         record = {"shard": shard, "n_tokens": counts.sum(), "spectrum": _spectrum(counts)}
-        yield [record | shards.to_cell(keys, counts) | _continuations(vocabulary, keys)]
+        yield [record | shards.to_cell(keys, counts) | _continuations(codebook, keys)]
 
 
-def _continuations(vocabulary: Vocabulary, trigrams: np.ndarray) -> dict[str, list[tuple]]:
-    """How many different words precede each bigram within a shard.
+def _continuations(codebook: Codebook, trigrams: np.ndarray) -> dict[str, np.ndarray]:
+    """How many different words precede each bigram within a shard, and the bigrams' hashed words.
 
-    Counts that are ``whole`` are summarised by last word; those ``spanning`` shards are listed.
+    Counts that are whole are summarised by last word; those spanning shards are listed.
     """
-    bigrams, counts = np.unique(shards.bigram_of(trigrams), return_counts=True)
-    first, last = vocabulary.shard_range(bigrams >> WORD_BITS)
-    classes = (bigrams & WORD_MASK) * (_MANY + 1) + np.minimum(counts, _MANY)
-    classes, types = np.unique(classes[first == last], return_counts=True)
-    found = {
-        "whole": np.column_stack([*np.divmod(classes, _MANY + 1), types]),
-        "spanning": np.column_stack([bigrams, counts, first, last])[first < last],
+    bigrams, counts = shards.continuations(trigrams)
+    first, last = codebook.shard_range(bigrams[0])
+    whole = first == last
+    classes, types = shards.counted(np.stack([bigrams[1], np.minimum(counts, _MANY)])[:, whole])
+    return {
+        "hashed_words": np.unique(bigrams[bigrams >= HASHED]),
+        **dict(zip(_WHOLE, (*classes, types))),
+        **{name: each[~whole] for name, each in zip(_SPANS, (*bigrams, counts, first, last))},
     }
-    return {name: list(map(tuple, rows.tolist())) for name, rows in found.items()}
 
 
-def _probe(vocabulary: Vocabulary, tasks: np.ndarray, batches: Batches) -> Iterator[list[dict]]:
+def _probe(codebook: Codebook, tasks: np.ndarray, batches: Batches) -> Iterator[list[dict]]:
     """Each block's trigrams by task. A document's route depends on nothing but itself."""
     for batch in ragged.sliced(batches, n_bytes=_BLOCK_BYTES):
         doc_ids = batch["doc_id"].to_numpy()
         hashes = ragged.mix(doc_ids.view(np.uint64))
-        keys, rows = (x.view(np.uint64) for x in vocabulary.trigrams(batch["text"]))
-        both, counts = np.unique(keys * ragged.MAX_SLICE_ROWS + rows, return_counts=True)
-        keys, rows = (x.view(np.int64) for x in np.divmod(both, ragged.MAX_SLICE_ROWS))
-        shard_of, cells = vocabulary.shard_of(keys), []
+        both, counts = shards.counted(np.vstack(codebook.trigrams(batch["text"])))
+        keys, rows = both[:-1], both[-1]
+        shard_of, cells = codebook.shard_of(keys), []
         for run in ragged.runs(shard_of):
             first_task, next_task = tasks[shard_of[run.start] :][:2].tolist()
             salt = hashes[rows[run]] % (next_task - first_task)
@@ -169,38 +249,24 @@ def _probe(vocabulary: Vocabulary, tasks: np.ndarray, batches: Batches) -> Itera
                     "doc_ids": doc_ids[present],
                     "owners": shards.squeeze((np.cumsum(present) - 1)[rows[at]]),
                 }
-                cells.append(cell | shards.to_cell(keys[at], counts[at]))
+                cells.append(cell | shards.to_cell(keys.take(at, axis=1), counts[at]))
         yield cells
 
 
-def _levels(model: list[dict], smoothing: Smoothing) -> tuple[_Level, _Level]:
-    """The bigram and trigram level of a shard, from its records."""
-    trigrams = shards.summed([shards.from_cell(r) for r in model if r["part"] == _COUNTS])
-    spanning = [np.array([r["bigrams"], r["follows"]]) for r in model if r["part"] == _SPANNING]
-    own, follows = np.unique(shards.bigram_of(trigrams[0]), return_counts=True)
-    whole = ~np.isin(own >> WORD_BITS, [keys[0] >> WORD_BITS for keys, _ in spanning])
-    bigrams = shards.summed([(own[whole], follows[whole]), *spanning])
-    return _Level(*bigrams, smoothing.of_bigrams), _Level(*trigrams, smoothing.of_trigrams)
-
-
 def _join(smoothing: Smoothing, batches: Batches) -> Iterator[shards.Counts]:
     """Join each shard, which comes first in its task, with the probes that stream after it.
 
     Yields, per cell of probes, its documents with their numbers of tokens and their costs.
     """
     for _, records in _grouped(batches, "task"):
-        model, levels = [], None
+        model, shard = [], None
         for record in records:
             if record["part"] != _PROBES:
                 model.append(record)
                 continue
-            bigrams, trigrams = levels = levels or _levels(model, smoothing)
+            shard = shard or _Shard(model, smoothing)
             keys, counts = shards.from_cell(record)
-            words = keys & WORD_MASK
-            p = bigrams.probability(shards.bigram_of(keys), smoothing.unigram[words])
-            p = trigrams.probability(keys, p)
-            p[words == shards.UNKNOWN] /= 1 + smoothing.n_unknown_words
-            costs = counts * np.rint(-_UNITS_PER_NAT * np.log(p))
+            costs = counts * shard.costs(keys)
             owners = shards.expand(record["owners"], record["n"])
             sums = np.column_stack([np.bincount(owners, counts), np.bincount(owners, costs)])
             yield np.array(record["doc_ids"], np.int64), sums.astype(np.int64)
@@ -212,16 +278,21 @@ def _reply(smoothing: Smoothing, n_groups: int, batches: Batches) -> Iterator[li
         group = ragged.mix(doc_ids.view(np.uint64)) % n_groups
         order = group.argsort(kind="stable")
         yield [
-            {"group": group[at[0]], "costs": shards.squeeze(sums[at, 1])}
-            | shards.to_cell(doc_ids[at], sums[at, 0])
+            {
+                "group": group[at[0]],
+                "n": len(at),
+                "doc_gaps": shards.squeeze(np.diff(doc_ids[at], prepend=0)),
+                "n_tokens": shards.squeeze(sums[at, 0]),
+                "costs": shards.squeeze(sums[at, 1]),
+            }
             for at in (order[run] for run in ragged.runs(group[order]))
         ]
 
 
 def _add_up(batches: Batches) -> Batches:
     def opened(cell: dict) -> shards.Counts:
-        doc_ids, n_tokens = shards.from_cell(cell)
-        return doc_ids, np.column_stack([n_tokens, shards.expand(cell["costs"], cell["n"])])
+        gaps, *sums = (shards.expand(cell[x], cell["n"]) for x in ("doc_gaps", "n_tokens", "costs"))
+        return np.cumsum(gaps), np.column_stack(sums)
 
     for _, cells in _grouped(batches, "group"):
         doc_ids, sums = shards.total(map(opened, cells))
@@ -229,74 +300,88 @@ def _add_up(batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": doc_ids, "n_tokens": sums[:, 0], "perplexity": perplexity})
 
 
-def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> tuple[Vocabulary, int]:
-    """The most frequent words, and how many different words they leave unknown."""
-    counted = aggregate(texts.mapInArrow(_count_words, "word string, n bigint"), "word", n="sum(n)")
+def _codebook(texts: DataFrame, n_codes: int, shard_tokens: int) -> Codebook:
+    """Short codes for the most frequent words, and room in the shards for all words."""
+    counted = aggregate(texts.mapInArrow(_count_words, "word bigint, n bigint"), "word", n="sum(n)")
     counted = materialize(counted, "word-counts")
-    total = aggregate(counted, tokens="coalesce(sum(n), 0)", types="count(*)").first()
-    eligible = counted.where(f"length(word) <= {_MAX_WORD_CHARS}")
-    top = eligible.orderBy(F.desc("n"), "word").take(size)
-    known = [row.n for row in top]
-    counts = np.array([total.tokens - sum(known), texts.count(), *known], np.int64)
-    words = pa.array([row.word for row in top], pa.string())
+    total = aggregate(counted, tokens="coalesce(sum(n), 0)", once="count_if(n = 1)").first()
+    top = counted.orderBy(F.desc("n"), "word").limit(n_codes).toArrow()
+    hashes, coded = top["word"].to_numpy(), top["n"].to_numpy()
+    # Unseen words are looked up too, about as often as the words that were seen once.
+    hashed = total.tokens - coded.sum() + total.once
+    counts = np.concatenate([[texts.count()], coded, [hashed]])
     shard_tokens = max(shard_tokens, int(counts.sum()) // _MAX_SHARDS + 1)
-    return Vocabulary(words, counts, shard_tokens), total.types - len(top)
-
-
-def _smoothing(counts: DataFrame, spanning: DataFrame, n_ids: int, n_unknown: int) -> Smoothing:
-    bigram_types = counts.selectExpr("inline(whole)").union(
-        select(spanning, word=f"bigram & {WORD_MASK}", count=f"least(count, {_MANY})", types="1")
-    )
-    found = aggregate(bigram_types, "word", "count", types="sum(types)").toArrow()
-    types = np.zeros((n_ids, _MANY + 1), np.int64)
-    types[found["word"].to_numpy(), found["count"].to_numpy()] = found["types"].to_numpy()
-    preceded = types.sum(axis=1)
-    seen = np.flatnonzero(preceded)
-    lowest = _Level(seen, preceded[seen], discounts(_spectrum(preceded)))
-    spectrum = counts.selectExpr(*(f"sum(spectrum[{at}])" for at in range(_MANY - 1))).first()
-    return Smoothing(
-        unigram=lowest.probability(np.arange(n_ids), 1 / n_ids),
-        of_bigrams=discounts(types.sum(axis=0)[1:_MANY].tolist()),
-        of_trigrams=discounts(list(spectrum)),
-        n_unknown_words=n_unknown,
-    )
+    order = hashes.argsort()
+    return Codebook(hashes[order], order + shards.FIRST_WORD, counts, shard_tokens)
+
+
+def _unigrams(counts: DataFrame, spanning: DataFrame) -> DataFrame:
+    """Per ``word``: by how many words it is ``preceded``, and the ``spectrum`` of those bigrams."""
+    whole = counts.select(F.inline(F.arrays_zip(*_WHOLE))).toDF("word", "count", "types")
+    bigram_types = whole.union(select(spanning, "word", "count", types="1"))
+    spectrum = ", ".join(f"sum(if(count = {n}, types, 0))" for n in range(1, _MANY))
+    return aggregate(bigram_types, "word", preceded="sum(types)", spectrum=f"array({spectrum})")
+
+
+def _smoothing(counts: DataFrame, unigrams: DataFrame, n_ids: int) -> Smoothing:
+    def of_spectra(rows: DataFrame) -> np.ndarray:
+        sums = rows.selectExpr(*(f"sum(spectrum[{at}])" for at in range(_MANY - 1)))
+        return discounts(list(sums.first()))
+
+    n_bigrams, n_words, *spectrum = unigrams.selectExpr(
+        "coalesce(sum(preceded), 0)",
+        f"count_if(word != {shards.BOUNDARY})",
+        *(f"count_if(least(preceded, {_MANY}) = {n + 1})" for n in range(_MANY)),
+    ).first()
+    discount = discounts(spectrum[:-1])
+    taken = sum(discount[min(count, 3)] * types for count, types in enumerate(spectrum, 1))
+    # The words, the end of a text and the unseen word share evenly what the discounts took.
+    unseen = (taken / n_bigrams if n_bigrams else 1) / (n_words + 2)
+    coded = unigrams.where(f"word < {HASHED}").select("word", "preceded").toArrow()
+    preceded = np.zeros(n_ids, np.int64)
+    preceded[coded["word"].to_numpy()] = coded["preceded"].to_numpy()
+    upper = of_spectra(unigrams), of_spectra(counts)
+    return Smoothing(preceded, n_bigrams, unseen, discount, *upper)
 
 
 @dataclass(frozen=True)
 class KneserNey:
     """A trained model.
 
-    ``counts`` has one row per shard. ``spanning`` has the merged continuation counts of bigrams
-    whose first word spans shards.
+    ``counts`` has one row per shard and ``unigrams`` one per word. ``spanning`` has the merged
+    continuation counts of bigrams whose first word spans shards.
     """
 
-    vocabulary: Vocabulary
+    codebook: Codebook
     counts: DataFrame
     spanning: DataFrame
+    unigrams: DataFrame
     smoothing: Smoothing
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, vocabulary_size: int = 32_000, shard_tokens: int = 2_000_000
+        cls, trusted: DataFrame, n_codes: int = 1_000_000, shard_tokens: int = 2_000_000
     ) -> KneserNey:
-        """Count every trigram of every ``text``; no count is pruned.
+        """Count every trigram of every ``text``; no word is left out and no count is pruned.
 
-        Words outside the vocabulary are one unknown word, whose probability they share evenly.
-        ``shard_tokens`` bounds a task's memory and does not change the model.
+        The ``n_codes`` most frequent words travel as short codes and the others as hashes.
+        ``shard_tokens`` bounds a task's memory. Neither changes the model.
         """
-        if vocabulary_size + shards.FIRST_WORD > WORD_MASK + 1:
-            raise ValueError(f"word ids have {WORD_BITS} bits")
         texts = select(trusted, text="coalesce(text, '')")
-        vocabulary, n_unknown_words = _vocabulary(texts, vocabulary_size, shard_tokens)
+        codebook = _codebook(texts, n_codes, shard_tokens)
 
-        cells = _map_records(texts, partial(_count_trigrams, vocabulary), f"shard int, {CELL}")
-        cells = cells.repartitionById(vocabulary.n_shards, "shard").sortWithinPartitions("shard")
-        counts = _map_records(cells, partial(_merge_counts, vocabulary), _SHARD)
+        cells = _map_records(texts, partial(_count_trigrams, codebook), f"shard int, {CELL}")
+        cells = cells.repartitionById(codebook.n_shards, "shard").sortWithinPartitions("shard")
+        counts = _map_records(cells, partial(_merge_counts, codebook), _SHARD)
         counts = materialize(counts, "trigrams")
-        spanning = counts.selectExpr("inline(spanning)")
-        spanning = aggregate(spanning, "bigram", "first_shard", "last_shard", count="sum(count)")
-        smoothing = _smoothing(counts, spanning, len(vocabulary.counts), n_unknown_words)
-        return cls(vocabulary, counts, spanning, smoothing)
+        spanning = counts.select(F.inline(F.arrays_zip(*_SPANS)))
+        spanning = aggregate(
+            spanning, "middle", "word", "first_shard", "last_shard", count="sum(count)"
+        )
+        spanning = materialize(spanning, "spanning-bigrams")
+        unigrams = materialize(_unigrams(counts, spanning), "unigrams")
+        smoothing = _smoothing(counts, unigrams, len(codebook.counts))
+        return cls(codebook, counts, spanning, unigrams, smoothing)
 
     def perplexities(self, docs: DataFrame, probes_per_task: int = 16_000_000) -> DataFrame:
         """``doc_id``, ``n_tokens`` (the words and the end of the text) and ``perplexity``.
@@ -305,13 +390,16 @@ class KneserNey:
         """
         texts = tables.texts(docs).where("doc_id IS NOT NULL")
         n_docs = texts.count()
-        growth = n_docs / max(self.vocabulary.counts[shards.BOUNDARY], 1)
-        salts = np.ones(self.vocabulary.n_shards, np.int64)
+        codebook = self.codebook
+        growth = n_docs / max(codebook.counts[shards.BOUNDARY], 1)
+        sizes = np.full(codebook.n_shards, codebook.shard_tokens)
+        sizes[-1] = codebook.counts.sum() % codebook.shard_tokens
         for shard, n_tokens in self.counts.select("shard", "n_tokens").collect():
-            salts[shard] += int(n_tokens * growth / probes_per_task)
+            sizes[shard] = max(sizes[shard], n_tokens)
+        salts = 1 + (sizes * growth / probes_per_task).astype(np.int64)
         tasks, n_groups = ragged.offsets_of(salts), 1 + n_docs // _DOCS_PER_GROUP
 
-        probes = _map_records(texts, partial(_probe, self.vocabulary, tasks), _PROBE)
+        probes = _map_records(texts, partial(_probe, codebook, tasks), _PROBE)
         met = (
             self._copied_to(tasks)
             .unionByName(extend(probes, part=str(_PROBES)), allowMissingColumns=True)
@@ -334,18 +422,23 @@ class KneserNey:
                 for task in range(tasks[shard], tasks[shard + 1]):
                     yield record.append_column("task", pa.array([task], pa.int32()))
 
-        by_word = aggregate(
-            extend(self.spanning, word=f"shiftright(bigram, {WORD_BITS})"),
-            *("word", "first_shard", "last_shard"),
-            all="collect_list(struct(bigram, count))",
+        each_shard = "explode(sequence(first_shard, last_shard))"
+        lists = {"words": "all.word", "preceded": "all.preceded"}
+        by_middle = aggregate(
+            self.spanning,
+            *("middle", "first_shard", "last_shard"),
+            all="collect_list(struct(word, count AS preceded))",
+        )
+        spanning = select(by_middle, "middle", shard=each_shard, part=str(_SPANNING), **lists)
+        hashed = select(self.counts, "shard", word="explode(hashed_words)").unionByName(
+            select(self.spanning.where(f"word >= {HASHED}"), "word", shard=each_shard)
         )
-        spanning = select(
-            by_word,
-            shard="explode(sequence(first_shard, last_shard))",
-            part=str(_SPANNING),
-            bigrams="all.bigram",
-            follows="all.count",
+        by_shard = aggregate(
+            hashed.join(self.unigrams.where(f"word >= {HASHED}"), "word"),
+            "shard",
+            all="sort_array(collect_list(struct(word, preceded)))",
         )
-        own = self.counts.drop("n_tokens", "spectrum", "whole", "spanning")
-        model = extend(own, part=str(_COUNTS)).unionByName(spanning, allowMissingColumns=True)
+        model = extend(self.counts.drop("n_tokens", *_SUMMARIES), part=str(_COUNTS))
+        for more in (spanning, select(by_shard, "shard", part=str(_UNIGRAMS), **lists)):
+            model = model.unionByName(more, allowMissingColumns=True)
         return model.mapInArrow(to_every_task, extend(model, task="0").schema)

@@ -1,7 +1,8 @@
 """Word trigrams as integers, and the compact cells in which they travel to their shard.
 
-A trigram ``u v w`` is the key ``v << 32 | u << 16 | w``. In key order, all trigrams of a context
-lie together, and so do all that end in one bigram. A shard is a range of keys, so it can compute
+A word's id is a 62-bit hash, or a short code if the word is frequent. A trigram ``u v w`` is the
+key ``(v, u, w)``, a column in an array of three rows. In key order, all trigrams of a context
+lie together, and so do all with one middle word. A shard is a range of keys, so it can compute
 both upper levels of a Kneser-Ney model by itself, except for frequent words ``v`` that span shards.
 """
 
@@ -14,33 +15,51 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from inkgrade.llm import ragged
 
-UNKNOWN, BOUNDARY, FIRST_WORD = 0, 1, 2
-WORD_BITS = 16
-WORD_MASK = (1 << WORD_BITS) - 1
+BOUNDARY, FIRST_WORD = 0, 1
+# Ids from this one up are hashes.
+HASHED = 1 << 62
 
 # Keys, and for each a count or a row of counts.
 Counts = tuple[np.ndarray, np.ndarray]
 
 
-def normal_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """As ``ragged.split_words``, in lower case and without stops and commas around a word."""
+def normal_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``ragged.split_words``, hashed in lower case without stops and commas around a word."""
     distinct, words, offsets = ragged.split_words(texts)
-    return pc.utf8_trim(pc.utf8_lower(distinct), ".,;:"), words, offsets
+    normal = pc.utf8_trim(pc.utf8_lower(distinct), ".,;:")
+    spelled = normal.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+    return (hashes >> 2).view(np.int64) | HASHED, words, offsets
 
 
-def bigram_of(trigrams: np.ndarray) -> np.ndarray:
-    """The key ``v << 16 | w`` of each trigram's last two words."""
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & WORD_MASK
+def rank(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each ``wanted`` key among the sorted ``keys``, or else -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = keys.searchsorted(wanted)
+    at[keys.take(at, mode="clip") != wanted] = -1
+    return at
+
+
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent) -> np.ndarray:
+    """The value of each ``wanted`` key among the sorted ``keys``, or else ``absent``."""
+    at = rank(keys, wanted)
+    return np.where(at < 0, absent, values[at] if len(keys) else absent)
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The known ``words``, the training ``counts`` of all ids, and the size of a shard."""
+class Codebook:
+    """Short ``codes`` for the sorted ``hashes`` of frequent words, and the layout of the shards.
 
-    words: pa.Array
+    ``counts`` has the tokens to make room for: per code, and last for all hashed words together.
+    """
+
+    hashes: np.ndarray
+    codes: np.ndarray
     counts: np.ndarray
     shard_tokens: int
 
@@ -51,24 +70,30 @@ class Vocabulary:
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A key for every word of every text and for its end, and the row each came from."""
         distinct, words, offsets = normal_words(texts)
-        ids = pc.index_in(distinct, self.words).fill_null(UNKNOWN - FIRST_WORD).to_numpy()
-        last = np.insert((ids.astype(np.int64) + FIRST_WORD)[words], offsets[1:], BOUNDARY)
+        ids = look_up(self.hashes, self.codes, distinct, absent=distinct)
+        last = np.insert(ids[words], offsets[1:], BOUNDARY)
         middle = np.roll(last, 1)
         first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(last, 2))
         rows = np.repeat(np.arange(len(texts)), np.diff(offsets) + 1)
-        return (middle << WORD_BITS | first) << WORD_BITS | last, rows
+        return np.stack([middle, first, last]), rows
+
+    def _room(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's room starts, and its size. A hashed word is a single point."""
+        slot = np.minimum(ids, len(self.counts) - 1)
+        within = np.maximum(ids - HASHED, 0) / HASHED * self.counts[-1]
+        start = ragged.offsets_of(self.counts)[slot] + within.astype(np.int64)
+        return start, np.where(ids < HASHED, self.counts[slot], 0)
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         """Rises with the key. A context takes room in proportion to its two words' frequencies."""
-        before = ragged.offsets_of(self.counts)
-        middle, first = trigrams >> 2 * WORD_BITS, trigrams >> WORD_BITS & WORD_MASK
-        within = self.counts[middle] * (before / max(before[-1], 1))[first]
-        return (before[middle] + within.astype(np.int64)) // self.shard_tokens
+        start, size = self._room(trigrams[0])
+        within = size * (self._room(trigrams[1])[0] / max(self.counts.sum(), 1))
+        return (start + within.astype(np.int64)) // self.shard_tokens
 
     def shard_range(self, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and last shard that can hold trigrams with each middle word."""
-        edges = ragged.offsets_of(self.counts) // self.shard_tokens
-        return edges[middle], edges[middle + 1]
+        start, size = self._room(middle)
+        return start // self.shard_tokens, (start + size) // self.shard_tokens
 
 
 def squeeze(values: np.ndarray) -> list[bytes]:
@@ -87,42 +112,84 @@ def expand(planes: list[bytes], n: int) -> np.ndarray:
     return values.view("<i8").ravel()
 
 
-CELL = "n int, context_gaps array<binary>, last_words array<binary>, repeats array<binary>"
+_GAPS = ("middle_gaps", "first_gaps", "last_gaps")
+CELL = "n int, n_codes int, n_hashes int, " + ", ".join(
+    f"{name} array<binary>" for name in (*_GAPS, "hash_gaps", "repeats")
+)
 
 
 def to_cell(keys: np.ndarray, counts: np.ndarray) -> dict:
-    """Sorted keys and their counts as the columns in ``CELL``: about two bytes a key."""
-    return {
-        "n": len(keys),
-        "context_gaps": squeeze(np.diff(keys >> WORD_BITS, prepend=0)),
-        "last_words": squeeze(keys & WORD_MASK),
+    """Sorted trigrams and their counts as the columns in ``CELL``.
+
+    A cell lists its hashes once and numbers them on from the codes. Each word is stored as the gap
+    to that of the previous key, as long as the two keys agree up to it.
+    """
+    n_codes = int(keys.max(initial=0, where=keys < HASHED)) + 1
+    hashes = np.unique(keys[keys >= HASHED])
+    cell = {
+        "n": len(counts),
+        "n_codes": n_codes,
+        "n_hashes": len(hashes),
+        "hash_gaps": squeeze(np.diff(hashes, prepend=HASHED)),
         "repeats": squeeze(counts - 1),
     }
+    agree = np.ones(len(counts), bool)
+    for name, words in zip(_GAPS, map(np.copy, keys)):
+        words[words >= HASHED] = n_codes + hashes.searchsorted(words[words >= HASHED])
+        gaps = np.where(agree, np.diff(words, prepend=0), words)
+        cell[name] = squeeze(gaps)
+        agree &= gaps == 0
+    return cell
 
 
 def from_cell(cell: dict) -> Counts:
     """The keys and counts that ``to_cell`` was given."""
-    names = ("context_gaps", "last_words", "repeats")
-    gaps, last_words, repeats = (expand(cell[name], cell["n"]) for name in names)
-    return np.cumsum(gaps) << WORD_BITS | last_words, repeats + 1
+    keys, agree = np.empty((len(_GAPS), cell["n"]), np.int64), np.ones(cell["n"], bool)
+    for name, words in zip(_GAPS, keys):
+        gaps = expand(cell[name], cell["n"])
+        sums = np.cumsum(gaps)
+        words[:] = sums - np.maximum.accumulate(np.where(agree, 0, sums - gaps))
+        agree &= gaps == 0
+    hashes = HASHED + np.cumsum(expand(cell["hash_gaps"], cell["n_hashes"]))
+    is_hashed = keys >= cell["n_codes"]
+    keys[is_hashed] = hashes[keys[is_hashed] - cell["n_codes"]]
+    return keys, expand(cell["repeats"], cell["n"]) + 1
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the order that sorts all keys, and where each starts in that order."""
+    rows = np.atleast_2d(keys)
+    order = np.lexsort(tuple(rows[::-1]))
+    is_new = np.zeros(len(order), bool)
+    for row in rows:
+        is_new[ragged.run_starts(row[order])] = True
+    return keys[..., order[is_new]], order, np.flatnonzero(is_new)
 
 
 def summed(parts: list[Counts]) -> Counts:
-    """The distinct keys of all parts, sorted, with their total counts."""
-    if not parts:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = keys.argsort(kind="stable")
-    starts = ragged.run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+    """The distinct keys of one part or more, sorted, with their total counts."""
+    keys, counts = zip(*parts)
+    keys, order, starts = _distinct(np.hstack(keys))
+    return keys, np.add.reduceat(np.concatenate(counts)[order], starts)
+
+
+def counted(keys: np.ndarray) -> Counts:
+    """The distinct keys, sorted, and how often each occurs."""
+    keys, order, starts = _distinct(keys)
+    return keys, np.diff(starts, append=len(order))
+
+
+def continuations(trigrams: np.ndarray) -> Counts:
+    """The keys ``(v, w)`` that distinct trigrams end in, and how many words precede each."""
+    return counted(trigrams[::2])
 
 
-def summed_in_bulks(parts: Iterable[Counts], n_keys: int = 1 << 21) -> Iterable[Counts]:
-    """``summed`` over every stretch of parts that holds about ``n_keys``."""
+def summed_in_bulks(parts: Iterable[Counts], n_values: int = 1 << 21) -> Iterable[Counts]:
+    """``summed`` over every stretch of parts whose keys hold about ``n_values`` integers."""
     bulk, size = [], 0
     for part in parts:
         bulk.append(part)
-        if (size := size + len(part[0])) >= n_keys:
+        if (size := size + part[0].size) >= n_values:
             yield summed(bulk)
             bulk, size = [], 0
     if bulk:

@@ -12,10 +12,8 @@ from tests.llm import corpus
 class TextbookModel:
     """The same model on one machine, with dictionaries of word tuples."""
 
-    def __init__(self, texts: list[list[str]], size: int):
-        words = Counter(word for text in texts for word in text)
-        self.known = set(sorted(words, key=lambda word: (-words[word], word))[:size])
-        self.n_unknown = len(words) - len(self.known)
+    def __init__(self, texts: list[list[str]]):
+        self.known = {word for text in texts for word in text}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
@@ -39,7 +37,7 @@ class TextbookModel:
 
     def perplexity(self, text) -> float:
         grams = self.trigrams(text)
-        shares = [self.probability(g) / (1 + self.n_unknown * (g[2] == "<unk>")) for g in grams]
+        shares = list(map(self.probability, grams))
         return math.exp(-sum(map(math.log, shares)) / len(grams))
 
 
@@ -48,26 +46,38 @@ def test_discounts_worked_by_hand():
     assert discounts([3, 0, 0, 0]).tolist() == discounts([1, 1, 9, 1]).tolist() == [0, 0.5, 1, 1.5]
 
 
+@pytest.mark.parametrize("n_codes", [0, 120, 10**4])
 @pytest.mark.parametrize("shard_tokens, probes_per_task", [(10**6, 10**6), (400, 300)])
 def test_sharded_perplexities_equal_the_textbook_model(
-    spark, shard_tokens, probes_per_task, monkeypatch
+    spark, n_codes, shard_tokens, probes_per_task, monkeypatch
 ):
     monkeypatch.setattr(kneser_ney, "_DOCS_PER_GROUP", 20)
     texts = [corpus.prose(seed, 20 + 5 * seed) for seed in range(50)]
     texts += [["ka"] * 500, ["never", "seen", "ka", "before"], [], ["to"]]
-    textbook = TextbookModel(texts[:40], 120)
+    textbook = TextbookModel(texts[:40])
     for context in [("ka", "to"), ("<s>", "<s>"), ("<unk>", "mi")]:
         everything = [*textbook.known, "<unk>", "<s>"]
         assert sum(textbook.probability((*context, w)) for w in everything) == pytest.approx(1)
 
     docs = corpus.documents(spark, enumerate((" ".join(text).title() for text in texts), -40))
-    model = KneserNey.fit(docs.where("doc_id < 0"), 120, shard_tokens)
+    model = KneserNey.fit(docs.where("doc_id < 0"), n_codes, shard_tokens)
     found = sorted(model.perplexities(docs, probes_per_task).collect())
     assert [row.n_tokens for row in found] == [len(text) + 1 for text in texts]
     expected = list(map(textbook.perplexity, texts))
     assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-5)
 
 
+def test_the_rarest_words_of_a_large_vocabulary_keep_their_own_counts(spark):
+    # Made-up words, more of them than 16 bits can number.
+    trusted = [[f"w{n:05}" for n in range(start, start + 100)] for start in range(0, 70_000, 100)]
+    texts = [trusted[-1], trusted[-1][::-1], [f"unseen{n}" for n in range(100)]]
+    model = KneserNey.fit(corpus.documents(spark, enumerate(map(" ".join, trusted))))
+    scored = model.perplexities(corpus.documents(spark, enumerate(map(" ".join, texts))))
+    found = [row.perplexity for row in sorted(scored.collect())]
+    assert 1000 * found[0] < found[2]
+    assert found == pytest.approx(list(map(TextbookModel(trusted).perplexity, texts)), rel=1e-5)
+
+
 def test_each_language_has_its_own_threshold(spark):
     rows = [("en", 10.0 * n, False) for n in (1, 2, 3, 4, 5, 6, 7, 8, 8, 10)]
     rows += [(None, 1000.0 * n, n == 9) for n in range(1, 11)] + [("en", None, False)]
