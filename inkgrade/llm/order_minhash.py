@@ -69,7 +69,7 @@ def labelled_kmers(words: np.ndarray, k: int) -> np.ndarray:
 class Sketcher:
     """Gives a text ``n_sketches`` bucket keys, each from ``picks`` k-mers in their text order."""
 
-    def __init__(self, k: int = 5, n_sketches: int = 32, picks: int = 2, seed: int = 0):
+    def __init__(self, k: int = 5, n_sketches: int = 64, picks: int = 2, seed: int = 0):
         self.k, self.n_sketches, self.picks = k, n_sketches, picks
         random = np.random.default_rng(seed)
         self._multipliers = random.integers(1 << 32, size=n_sketches, dtype=np.uint32) | 1
@@ -237,7 +237,7 @@ def duplicate_classes(
 
     With the default sketcher, texts whose five-word shingles have a Jaccard similarity J and keep
     their order agree on a sketch with probability J squared. That makes them candidates almost
-    surely from J = 0.8 up, with 99% from J = 0.37 and 70% at J = 0.2. ``crowd`` and ``block_size``
+    surely from J = 0.8 up, with 99% from J = 0.27 and 92% at J = 0.2. ``crowd`` and ``block_size``
     divide the work and do not change the classes.
 
     Case and punctuation count, while the kind of white space does not. Null, empty and blank texts

@@ -72,6 +72,15 @@ def test_sketches_agree_by_overlap_and_by_order():
     assert abs(swapped_halves - 0.5) < 0.05 and abs(overlapping - 0.8**2) < 0.05
 
 
+def test_nine_in_ten_pairs_at_the_threshold_share_a_bucket():
+    sketch, shared = Sketcher().keys, []
+    for seed in range(2000):
+        words = corpus.prose(seed, 200)
+        a, b = word_hashes(pa.array(map(" ".join, [words, substituted(words, seed, 40)])))
+        shared.append((sketch(a) == sketch(b)).any())
+    assert np.mean(shared) > 0.85
+
+
 def test_classes_equal_those_of_all_pairs_despite_crowds(spark):
     base = [corpus.prose(seed, 200) for seed in range(40)]
     passage = corpus.prose(99, 120)
