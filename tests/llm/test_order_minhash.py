@@ -4,6 +4,7 @@ from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -116,9 +117,10 @@ def test_tiles_link_a_crowd_that_no_pivot_resembles(spark):
     assert {row.doc_id: row.class_id for row in found} == {0: 0} | dict.fromkeys(range(1, 21), 1)
 
 
-def test_thousands_of_loose_copies_form_one_class(spark):
+@pytest.mark.parametrize("n_edits", [10, 20])
+def test_thousands_of_loose_copies_form_one_class(spark, n_edits):
     words = corpus.prose(7, 200)
-    texts = [words, *(substituted(words, seed, 10) for seed in range(2999))]
+    texts = [words, *(substituted(words, seed, n_edits) for seed in range(2999))]
     found = duplicate_classes(corpus.documents(spark, enumerate(map(" ".join, texts)))).collect()
     n_classes = len({row.class_id for row in found})
     assert (len(found), n_classes) == (3000, 1)
