@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import select
+from inkgrade.frames import extend, select
+from inkgrade.functions.numbers import is_finite
+from inkgrade.functions.sql import literal, literal_array
 from inkgrade.llm import packing, pii, quality_rules, tables, web_pages
 from inkgrade.llm.bpe import ByteBpe
 from inkgrade.llm.embedding_dedup import link_vectors
@@ -13,13 +15,19 @@ from inkgrade.llm.language_model import TextModel
 from inkgrade.llm.order_minhash import duplicate_classes
 from inkgrade.llm.perplexity_filter import filter_by_perplexity
 from inkgrade.llm.pii_labelers import CERTAIN
+from inkgrade.llm.token_alignment import LINK, align_tokens, link_counts, score_links
+from inkgrade.llm.token_counts import TokenCountCache
 from inkgrade.llm.token_files import write_token_files
 from inkgrade.llm.tokenizing import ID, tokenize, tokenizer_file
-from inkgrade.session import fresh_folder
+from inkgrade.llm.whitening import Whitening
+from inkgrade.session import fresh_folder, materialize
 
 END_ID = 2
 SEQUENCE_LENGTH = 1024
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+WHITENED_COMPONENTS = 16
+# Embeddings are whitened on an integer grid with so many steps to the unit, and this origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
 _N_TOKENS = f"octet_length(ids) div {ID.itemsize}"
 
@@ -111,3 +119,55 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     evidence = evidence.unionByName(pages, allowMissingColumns=True)
     judged = identify_languages(evidence, TextModel.fit(docs), host="host", declared="declared")
     return judged.drop("text")
+
+
+def cached_token_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Every document's bytes and tokens. With the same ``work_dir``, known texts are looked up."""
+    path = f"{work_dir}/token_counts" if work_dir else fresh_folder(spark, "token-counts")
+    cache = TokenCountCache(spark, path, tokenizer_file(PACKING_TOKENIZER))
+    counts = cache.count(tables.load(spark, data_dir, "documents")).drop("cached")
+    return extend(counts, over_limit=f"n_tokens > {SEQUENCE_LENGTH}")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding, taken on an integer grid.
+
+    ``deviation`` is the exact squared distance from the mean of the ``n`` distinct vectors, times
+    ``n`` squared. It is null where 64 bits cannot hold it, and a vector is left out if they cannot
+    hold one of its entries.
+    """
+    on_grid = f"try_add(floor({GRID_STEPS} * double(c)), {GRID_ORIGIN})"
+    fits = f"{is_finite('c')} AND abs({GRID_STEPS} * double(c)) < {literal(2.0**63)}"
+    rows = tables.load(spark, data_dir, "embeddings")
+    rows = select(rows, "vec_id", x=f"transform(embedding, c -> if({fits}, {on_grid}, NULL))")
+    model = Whitening.fit(rows, "x", WHITENED_COMPONENTS)
+
+    sums = f"try_cast({literal_array(model.sums)} AS ARRAY<BIGINT>)"
+    gaps = f"zip_with(x, {sums}, (v, total) -> try_subtract(try_multiply({model.n}, v), total))"
+    deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
+    whitened = model.transform(extend(rows, deviation=deviation), "vec_id", "deviation", vector="x")
+    return select(
+        whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)"),
+        "vec_id",
+        component="place + 1",
+        n=f"bigint({model.n})",
+        deviation="deviation",
+        whitened="whitened",
+        explained=f"CAST({literal_array(model.explained)} AS ARRAY<DOUBLE>)[place]",
+        identity_error=literal(model.identity_error),
+    )
+
+
+def cross_tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level tokens line up with its SentencePiece tokens."""
+    files = tokenizer_file(PACKING_TOKENIZER), tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokens(tables.load(spark, data_dir, "documents"), *files)
+    digested = extend(aligned, groups_sha256="if(groups = '', '', sha2(groups, 256))")
+    stored = materialize(digested.drop("groups"), "token-links")
+    stored = extend(stored, n_links=f"octet_length(links) div {LINK.itemsize}")
+    # Tokens are never empty, so a group ends in exactly one link.
+    scored = extend(score_links(stored, link_counts(stored)), n_groups="n_links")
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return select(scored, "doc_id", *counts, "groups_sha256")

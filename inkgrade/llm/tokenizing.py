@@ -69,14 +69,16 @@ class WordwiseTokenizer:
         probe = " ".join([_PROBE, *added, "end"])
         self._wordwise = self._by_word(pa.array([probe]))[0].as_py() == self._ask(probe)
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and the texts' offsets in them."""
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by any ``end_id``, and the texts' offsets in them."""
         if self._wordwise:
             rows = self._by_word(texts)
         else:
             rows = pa.array(map(self._ask, texts.to_pylist()), pa.binary())
         data, offsets = ragged.flat_bytes(rows)
         offsets //= ID.itemsize
+        if end_id is None:
+            return data.view(ID), offsets
         return np.insert(data.view(ID), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _ask(self, text: str) -> bytes:
