@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.models.dataset import Dataset
 from inkgrade.operators.copies import drop_copies
 from inkgrade.session import fresh_folder
-from inkgrade.settings import Settings
+from inkgrade.settings import Encoding, Settings
 from inkgrade.sources.schemas import ARCHIVE_FEATURES, SCORES
 from inkgrade.sources.tables import load
 
@@ -47,3 +48,11 @@ def default_settings(
 ) -> Settings:
     """The default settings of a run over the data folder."""
     return Settings(data_dir, work_folder(spark, work_dir), handler)
+
+
+def hashed_settings(
+    spark: SparkSession, data_dir: str, work_dir: str | None, encoding: Encoding | None
+) -> Settings:
+    """The settings of a run on hashed embeddings, of the width and gram lengths in ``encoding``."""
+    settings = default_settings(spark, data_dir, work_dir, "embeddings")
+    return replace(settings, encoding=replace(encoding or settings.encoding, hashed=True))

@@ -12,7 +12,7 @@ from inkgrade.models.scorer import Scorer, beside_actual
 from inkgrade.models.specs import FEATURE_TRAINING, Training
 from inkgrade.operators.caches import upsert_features
 from inkgrade.operators.copies import keep_latest
-from inkgrade.plans.inputs import default_settings, work_folder
+from inkgrade.plans.inputs import default_settings, hashed_settings, work_folder
 from inkgrade.scoring import ScoringRun, load_extractor
 from inkgrade.session import persisted
 from inkgrade.settings import Encoding, Inputs
@@ -53,6 +53,16 @@ def embedding_scoring_job(
     return _end_to_end(ScoringRun(spark, default_settings(spark, data_dir, work_dir, "embeddings")))
 
 
+def hashed_embedding_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    encoding: Encoding | None = None,
+) -> DataFrame:
+    """The whole run on wide hashed embeddings, which needs no pretrained encoder or word list."""
+    return _end_to_end(ScoringRun(spark, hashed_settings(spark, data_dir, work_dir, encoding)))
+
+
 def default_lists_scoring_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -110,6 +120,17 @@ def embedding_table_build(
     return select(run.preprocess(), "text_id", "n_tokens", "embedding", *SCORES)
 
 
+def hashed_embedding_table_build(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    encoding: Encoding | None = None,
+) -> DataFrame:
+    """Store every graded essay's hashed tokens and token pairs, at unit length, with its scores."""
+    table = ScoringRun(spark, hashed_settings(spark, data_dir, work_dir, encoding)).preprocess()
+    return table.selectExpr("text_id", "bigint(n_tokens) AS n_tokens", "embedding", *SCORES)
+
+
 def feature_model_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from inkgrade.operators.features import feature_names
 from inkgrade.plans import tags_sql, text_sql
-from inkgrade.plans.inputs_sql import GRADED, SCORE_LIST, TOKEN, over
+from inkgrade.plans.inputs_sql import GRADED, SCORE_LIST, TOKEN, grams, over
 from inkgrade.plans.vectors_sql import is_sound, unit
 
 FEATURE_LIST = ", ".join(feature_names())
@@ -48,3 +48,17 @@ FEATURE_TABLE_BUILD = f"""
 
 EMBEDDING_TABLE_BUILD = f"""
     SELECT text_id, n_tokens, embedding, {SCORE_LIST} FROM ({over(GRADED, EMBEDDINGS_OF_ESSAYS)})"""
+
+HASHED_EMBEDDINGS = f"""
+    WITH essays AS (SELECT *, regexp_extract_all(lower(t), {TOKEN}) AS tokens FROM {GRADED}),
+    sums AS (
+        SELECT text_id, ('0x' || md5(gram)[:8])::BIGINT % 1024 AS place,
+            sum(if(md5(gram)[9] < '8', 1, -1))::DOUBLE AS total
+        FROM {grams("tokens", 1, 2)} GROUP BY ALL),
+    vectors AS (
+        SELECT text_id, list(coalesce(total, 0) ORDER BY place) AS totals
+        FROM (SELECT text_id, unnest(range(1024)) AS place FROM essays)
+            LEFT JOIN sums USING (text_id, place)
+        GROUP BY text_id)
+    SELECT text_id, len(tokens) AS n_tokens, {unit("totals")} AS embedding, {SCORE_LIST}
+    FROM essays JOIN vectors USING (text_id)"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkgrade.frames import extend, select
 from inkgrade.functions.splits import TRAINING_SEED
 from inkgrade.functions.sql import Sql, is_in, literal
-from inkgrade.functions.tags import FEATURE_TAG_PAIRS
+from inkgrade.functions.tags import FEATURE_TAG_PAIRS, TagPair
 from inkgrade.models.dataset import Dataset, NoTrainingEssays, feature_vector, vector_places
 from inkgrade.models.scorer import Scorer
 from inkgrade.models.training import Trained, train
@@ -19,6 +19,7 @@ from inkgrade.operators.caches import EmbeddingCache
 from inkgrade.operators.copies import SUBMISSION_ORDER, drop_copies, keep_latest
 from inkgrade.operators.embeddings import Encoder, VocabularyEncoder
 from inkgrade.operators.features import FeatureExtractor
+from inkgrade.operators.hashed_grams import HashedEncoder
 from inkgrade.operators.transformer import TransformerEncoder
 from inkgrade.session import side_by_side
 from inkgrade.settings import Settings
@@ -53,19 +54,34 @@ def _phrase_lists(spark: SparkSession, settings: Settings) -> DataFrame:
     return kept.unionByName(list_files.read_list_files(spark, files))
 
 
-def load_extractor(spark: SparkSession, settings: Settings) -> FeatureExtractor:
-    """The feature extractor with the word lists and tag pairs that the settings name."""
+def load_word_lists(
+    spark: SparkSession, settings: Settings
+) -> tuple[DataFrame, DataFrame, DataFrame, tuple[TagPair, ...]]:
+    """The phrase lists, spellings, tag lexicon and tag pairs that the settings name."""
     pairs_file = settings.inputs.tag_pairs
     pairs = list_files.read_tag_pairs(spark, pairs_file) if pairs_file else FEATURE_TAG_PAIRS
     phrase_lists = _phrase_lists(spark, settings)
     read = partial(_word_table, spark, settings)
-    words, tags = side_by_side(spark, read, ("spelling_words", "tag_lexicon"))
-    return FeatureExtractor.of(phrase_lists, words, tags, pairs)
+    return phrase_lists, *side_by_side(spark, read, ("spelling_words", "tag_lexicon")), pairs
+
+
+def load_extractor(spark: SparkSession, settings: Settings) -> FeatureExtractor:
+    """The feature extractor with the word lists and tag pairs that the settings name."""
+    return FeatureExtractor.of(*load_word_lists(spark, settings))
+
+
+def latest_essays(spark: SparkSession, path: str) -> DataFrame:
+    """Each essay of a Parquet or CSV input once, in its latest version if there is an order."""
+    essays = read_checked(spark, path, ESSAY, optional=SUBMISSION)
+    order = [name for name in SUBMISSION_ORDER if name in essays.columns]
+    return keep_latest(essays, order) if order else drop_copies(essays)
 
 
 def load_encoder(spark: SparkSession, settings: Settings) -> Encoder:
     """The encoder that the settings name."""
     chosen = settings.encoding
+    if chosen.hashed:
+        return HashedEncoder(chosen.hashed_width, chosen.gram_lengths)
     if chosen.model_dir:
         return TransformerEncoder.of(spark, chosen.model_dir, chosen.max_len, chosen.batch_size)
     vocabulary = _word_table(spark, settings, "encoder_vocab")
@@ -263,10 +279,7 @@ class ScoringRun:
     def new_essays(self) -> DataFrame:
         if self._new is not None:
             return self._new
-        path = self._settings.input_path("new_essays")
-        essays = read_checked(self._spark, path, ESSAY, optional=SUBMISSION)
-        order = [name for name in SUBMISSION_ORDER if name in essays.columns]
-        return keep_latest(essays, order) if order else drop_copies(essays)
+        return latest_essays(self._spark, self._settings.input_path("new_essays"))
 
     def _finish(self, stage: str) -> None:
         self.completed.append(stage)

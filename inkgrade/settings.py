@@ -9,6 +9,7 @@ from typing import Any
 
 from inkgrade.models.specs import EMBEDDING_TRAINING, FEATURE_TRAINING, Training
 from inkgrade.operators.embeddings import MAX_TOKENS
+from inkgrade.operators.hashed_grams import GRAM_LENGTHS, HASHED_WIDTH
 from inkgrade.operators.transformer import BATCH_SIZE
 from inkgrade.sources.schemas import EMBEDDING_WIDTH
 from inkgrade.sources.tables import table_path
@@ -63,6 +64,9 @@ class Inputs:
 class Encoding:
     """A transformer in ``model_dir`` or else ``encoder_vocab``, whose vectors have ``width``.
 
+    The ``hashed`` encoder needs neither. It spreads the runs of ``gram_lengths`` tokens over
+    ``hashed_width`` values.
+
     With more than one shard, the encoding of graded essays can be resumed after a stop.
     """
 
@@ -71,6 +75,13 @@ class Encoding:
     batch_size: int = BATCH_SIZE
     width: int = EMBEDDING_WIDTH
     shards: int = 1
+    hashed: bool = False
+    hashed_width: int = HASHED_WIDTH
+    gram_lengths: tuple[int, ...] = GRAM_LENGTHS
+
+    def __post_init__(self) -> None:
+        if self.hashed and self.model_dir:
+            raise ValueError("choose either the hashed encoder or a model_dir")
 
 
 @dataclass(frozen=True)
