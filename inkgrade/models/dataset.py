@@ -8,13 +8,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from inkgrade.frames import extend, select
+from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions import numbers, splits
-from inkgrade.functions.sql import Sql
+from inkgrade.functions.sql import Sql, is_in
 from inkgrade.models.moments import Fold, Moments, SplitMoments
 from inkgrade.operators.copies import drop_copies
-from inkgrade.operators.reduce import Summaries, as_matrix, reduce_blocks
+from inkgrade.operators.reduce import Summaries, as_bytes, as_matrix, reduce_blocks
 from inkgrade.session import materialize
 from inkgrade.sources.schemas import SCORES
 
@@ -63,6 +64,12 @@ class Block:
             return ~self.held_out
         return ~self.held_out & (self.folds[:, left_out[0]] != left_out[1])
 
+    def unseen_rows(self, left_out: Fold | None = None) -> np.ndarray:
+        """The rows that a model is measured on: the fold it left out, or the held-out side."""
+        if left_out is None:
+            return self.held_out
+        return ~self.held_out & ~self.training_rows(left_out)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -106,6 +113,30 @@ class Dataset:
         """The same essays as a written table, for results that are evaluated after the fit."""
         return replace(self, rows=materialize(self.rows, "dataset"))
 
+    def packed(self) -> Dataset:
+        """The same essays for passes alone, with each input vector as one binary value.
+
+        Spark copies that to a task in one go, where it would convert an array number by number.
+        """
+        rows = self.rows.drop("text_id")
+        return replace(self, rows=rows.withColumn("x", F.arrow_udf(as_bytes, "binary")("x")))
+
+    def sample(self, count: int) -> np.ndarray:
+        """The inputs of ``count`` training essays, chosen by a hash of their ids."""
+        ids = self.rows.where("NOT held_out").select("text_id")
+        chosen = [row.text_id for row in ids.orderBy(F.xxhash64("text_id"), "text_id").take(count)]
+        if not chosen:
+            raise NoTrainingEssays
+        found = self.rows.where(is_in("text_id", chosen)).select("text_id", "x").toArrow()
+        return as_matrix(found.sort_by("text_id")["x"].combine_chunks()).astype(float)
+
+    def sizes(self) -> tuple[int, int, list[Fold]]:
+        """The numbers of training and held-out essays, and the training folds that are not empty."""
+        places = self.rows.selectExpr("held_out", "posexplode_outer(folds) AS (repeat, fold)")
+        found = aggregate(places, "held_out", "repeat", "fold", n="count(*)").collect()
+        sides = (sum(r.n for r in found if r.held_out == side and not r.repeat) for side in (0, 1))
+        return *sides, sorted((r.repeat, r.fold) for r in found if self.n_folds and not r.held_out)
+
     def with_folds(self, n_folds: int, n_repeats: int = 1) -> Dataset:
         """The same essays, each with its fold in every repeat."""
         rows = extend(self.rows, folds=splits.folds("text_id", n_folds, n_repeats))

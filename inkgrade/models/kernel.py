@@ -2,7 +2,8 @@
 
 An exact kernel model compares every essay with every other. Here each essay is compared with a
 fixed number of landmark essays only. All essays still take part in the fit, and with no more
-essays than landmarks the model is exact.
+essays than landmarks the model is exact. Landmarks catch the kernel's leading directions, which is
+all that a strongly regularised model of narrow inputs uses. Other models take ``tensor_sketch``.
 """
 
 from __future__ import annotations
@@ -10,19 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from inkgrade.models.dataset import Basis, Dataset, NoTrainingEssays
-from inkgrade.models.moments import Moments
-
-
-def pick_landmarks(data: Dataset, count: int) -> np.ndarray:
-    """The inputs of ``count`` training essays, chosen by a hash of their ids."""
-    training = data.rows.where("NOT held_out").orderBy(F.xxhash64("text_id"), "text_id")
-    chosen = training.select("x").take(count)
-    if not chosen:
-        raise NoTrainingEssays
-    return np.array([row.x for row in chosen])
+from inkgrade.models.dataset import Basis
 
 
 @dataclass(frozen=True)
@@ -44,16 +34,3 @@ class KernelBasis:
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
         return (self.prepare(x) @ self.landmarks.T) ** self.degree @ self.whitening
-
-    def tempered_c(self, c: float, moments: Moments, target: int) -> float:
-        """A C at which a model in this basis behaves roughly as the exact one does at ``c``.
-
-        What the basis misses of the kernel is mostly each essay's likeness to itself alone. The
-        exact model soaks up an essay's residual there, which limits how hard the essay pulls on
-        the shared weights. Without this correction a large C overfits where the exact model
-        does not. If the basis is exact, ``c`` is returned as it is.
-        """
-        whole = (np.square(self.landmarks).sum(axis=1) ** self.degree).mean()
-        captured = (moments.deviation**2 + moments.mean**2)[: moments.width].sum()
-        spread = moments.deviation[moments.width + target]
-        return c / (1 + c * max(whole - captured, 0) / spread) if spread else c

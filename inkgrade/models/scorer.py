@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from inkgrade.frames import select, summary_table
 from inkgrade.functions import numbers
 from inkgrade.functions.sql import Sql, literal, literal_array
+from inkgrade.models.tensor_sketch import TensorSketch
 from inkgrade.operators.reduce import as_matrix
 from inkgrade.operators.scaling import StandardScaler
 from inkgrade.sources import store
@@ -20,7 +21,9 @@ from inkgrade.sources.tables import MissingInput
 
 _SAVED_MODEL = """score string, intercept double, weights array<double>, degree int,
     landmarks array<array<double>>, standardised boolean, inputs_version string,
-    features array<string>"""
+    features array<string>,
+    sketch struct<degree: int, width: int, axis: array<double>, share: double>"""
+_ROWS_AT_ONCE = 512
 
 
 class StaleModels(ValueError):
@@ -29,12 +32,30 @@ class StaleModels(ValueError):
 
 @dataclass(frozen=True)
 class ScoreModel:
-    """``intercept + weights . x``, or with ``(x . landmark) ** degree`` in the place of ``x``."""
+    """``intercept + weights . x``. A kernel model first replaces ``x``, by its ``sketch`` or by
+    ``(x . landmark) ** degree`` for each of the ``landmarks``.
+    """
 
     intercept: float
     weights: np.ndarray
     degree: int = 1
     landmarks: np.ndarray | None = None
+    sketch: TensorSketch | None = None
+
+    @property
+    def has_kernel(self) -> bool:
+        return self.landmarks is not None or self.sketch is not None
+
+    def kernel_features(self, x: np.ndarray) -> np.ndarray:
+        if self.sketch:
+            return self.sketch(x)
+        return np.einsum("nd,ld->nl", x, self.landmarks) ** self.degree
+
+    def kernel_key(self) -> tuple:
+        """Equal for models whose ``kernel_features`` are the same."""
+        if self.sketch:
+            return self.degree, self.sketch.axis.tobytes(), self.sketch.width, self.sketch.share
+        return self.degree, self.landmarks.tobytes()
 
 
 def _kernel_sums(models: Sequence[ScoreModel]):
@@ -42,20 +63,27 @@ def _kernel_sums(models: Sequence[ScoreModel]):
 
     ``einsum`` treats every row alike, so equal texts get bit-equal scores in any batch.
     """
+    sharing: dict[tuple, list[int]] = {}
+    for place, model in enumerate(models):
+        sharing.setdefault(model.kernel_key(), []).append(place)
 
     def kernel_sums(vectors: pa.Array) -> pa.Array:
-        x, sums, compared_with = as_matrix(vectors), [], None
-        for model in models:
-            if not np.array_equal(model.landmarks, compared_with):
-                compared_with = model.landmarks
-                dots = np.einsum("nd,ld->nl", x, compared_with)
-            sums.append(np.einsum("nl,l->n", dots**model.degree, model.weights))
-        flat = pa.array(np.column_stack(sums).ravel())
+        x, sums = as_matrix(vectors), np.empty((len(vectors), len(models)))
+        for rows in (slice(at, at + _ROWS_AT_ONCE) for at in range(0, len(x), _ROWS_AT_ONCE)):
+            for places in sharing.values():
+                features = models[places[0]].kernel_features(x[rows])
+                for place in places:
+                    sums[rows, place] = np.einsum("nl,l->n", features, models[place].weights)
+        flat = pa.array(sums.ravel())
         return pa.FixedSizeListArray.from_arrays(flat, len(models)).cast(pa.list_(pa.float64()))
 
     return F.arrow_udf(kernel_sums, "array<double>")
 
 
+def _saved_sketch(fields: dict | None) -> TensorSketch | None:
+    return fields and TensorSketch(**fields | {"axis": np.array(fields["axis"])})
+
+
 @dataclass(frozen=True)
 class Scorer:
     """The models by score name. ``inputs_version`` names the word lists or encoder behind them."""
@@ -76,7 +104,7 @@ class Scorer:
     def score(self, rows: DataFrame, x: Sql, *kept: str) -> DataFrame:
         """The ``kept`` columns and a prediction per score from the input vector ``x``."""
         rows = select(rows, *kept, _x=self.scaler.scaled(x) if self.scaler else x)
-        kernel = [score for score, model in self.models.items() if model.landmarks is not None]
+        kernel = [score for score, model in self.models.items() if model.has_kernel]
         if kernel:
             rows = rows.withColumn("_sums", _kernel_sums([self.models[s] for s in kernel])("_x"))
 
@@ -99,6 +127,7 @@ class Scorer:
                 self.scaler is not None,
                 self.inputs_version,
                 list(self.features),
+                model.sketch and vars(model.sketch),
             )
             for score, model in self.models.items()
         ]
@@ -124,6 +153,7 @@ class Scorer:
                 np.array(row.weights),
                 row.degree,
                 None if row.landmarks is None else np.array(row.landmarks),
+                _saved_sketch(row.asDict(recursive=True).get("sketch")),
             )
             for row in map(saved.get, scores)
         }

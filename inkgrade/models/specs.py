@@ -7,6 +7,8 @@ from dataclasses import dataclass, replace
 from itertools import product
 from typing import ClassVar
 
+from inkgrade.models.tensor_sketch import SKETCH_WIDTH
+
 
 @dataclass(frozen=True)
 class ElasticNet:
@@ -107,7 +109,10 @@ class Training:
     """How one set of models is trained, and tuned first if ``grid_search`` is set.
 
     Kernel models compare essays with ``landmarks`` of them, the same ones in a search and in the
-    fit that follows it.
+    fit that follows it. Where landmarks would miss too much, the kernel is sketched in
+    ``sketch_width`` numbers instead: if the inputs are as many as the landmarks, or if C times the
+    kernel's factor exceeds ``sketch_above_c``. Linear models of more than ``wide_above`` inputs are
+    fitted from gradients alone. None of this depends on the number of essays.
     """
 
     models: dict[str, Spec]
@@ -118,6 +123,15 @@ class Training:
     n_repeats: int
     grid_search: bool = False
     landmarks: int = 256
+    sketch_width: int = SKETCH_WIDTH
+    sketch_above_c: float = 1.0
+    wide_above: int = 256
+
+    def is_wide(self, spec: Spec, n_inputs: int) -> bool:
+        """Whether a model has too many weights for a solver that needs their whole curvature."""
+        if spec.power == 1:
+            return isinstance(spec, Svr) and n_inputs > self.wide_above
+        return n_inputs >= self.landmarks or spec.c * spec.scale > self.sketch_above_c
 
     def candidates(self) -> dict[str, list[Spec]]:
         """Per score, the grid that fits its kind of model."""
@@ -143,3 +157,7 @@ EMBEDDING_TRAINING = Training(
 )
 # A search makes thousands of fits, and the cost of each grows with the square of the landmarks.
 EMBEDDING_SEARCH = replace(EMBEDDING_TRAINING, grid_search=True, landmarks=128)
+# Linear and cubic models of every score, from strong to weak regularisation.
+KERNEL_COMPARISON = replace(
+    EMBEDDING_TRAINING, svr_grid={"kernel": ("linear", "poly"), "c": KERNEL_SVR_GRID["c"]}
+)

@@ -4,7 +4,8 @@ The objective is ``sum(w^2)/2 + C * sum(max(0, |r| - epsilon))`` with a free int
 kinks are smoothed, less and less as the fit proceeds, and a primal-dual Newton method (Chan,
 Golub and Mulet, 1999) minimises it. One pass over the essays yields the gradient and curvature
 of every model being fitted, so a parameter grid takes no more passes than its slowest model.
-The duality gap tells when a model is done.
+The duality gap tells when a model is done. Curvature grows with the square of the width, so more
+than a few hundred inputs are left to ``wide_svr``.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from inkgrade.models.specs import UNTUNED_SVR, Svr
 
 log = logging.getLogger(__name__)
 
-# Allowed distance from the least objective, as a share of it.
+# Allowed distance from the least objective, as a share of it, whatever the number of essays.
+# Landmarks are approximate, so fitting them as closely as linear models would gain nothing.
+LINEAR_TOLERANCE = 3e-6
 FINAL_TOLERANCE = 2e-5
 SEARCH_TOLERANCE = 1e-3
 MAX_PASSES = 200
@@ -51,12 +54,6 @@ class SvrGroup:
     tolerance: float = FINAL_TOLERANCE
 
 
-def tightened(tolerance: float, moments: Moments) -> float:
-    """With few rows per weight some directions are nearly flat, and must be fitted more closely."""
-    rows_per_weight = moments.n / (moments.width + 1)
-    return min(max(3e-8 * rows_per_weight**2, 3e-6), tolerance)
-
-
 @dataclass(frozen=True)
 class _Visit:
     """Where each model stands in one pass. A point is the intercept followed by the weights."""

@@ -6,18 +6,27 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import summary_table
 from inkgrade.models.dataset import Dataset, unchanged
-from inkgrade.models.kernel import KernelBasis, pick_landmarks
+from inkgrade.models.kernel import KernelBasis
 from inkgrade.models.linear import LinearFit, elastic_net
 from inkgrade.models.moments import Fold, Moments
 from inkgrade.models.scorer import ScoreModel, Scorer
 from inkgrade.models.specs import ElasticNet, Spec, Svr, Training
-from inkgrade.models.svr import FINAL_TOLERANCE, SEARCH_TOLERANCE, SvrGroup, fit_svr, tightened
+from inkgrade.models.svr import (
+    FINAL_TOLERANCE,
+    LINEAR_TOLERANCE,
+    SEARCH_TOLERANCE,
+    SvrGroup,
+    fit_svr,
+)
+from inkgrade.models.tensor_sketch import CALIBRATION_ROWS, TensorSketch
+from inkgrade.models.wide_svr import SKETCH_SEARCH_TOLERANCE, TOLERANCE, Problem, WideBasis, WideSvr
 from inkgrade.operators.scaling import StandardScaler
 from inkgrade.session import persisted
 from inkgrade.sources import store
@@ -43,6 +52,17 @@ def fit_scaler(features: Sequence[str], moments: Moments) -> StandardScaler:
     return StandardScaler(tuple(features), moments.mean[inputs], moments.deviation[inputs])
 
 
+class Measured(NamedTuple):
+    """A fit, and its error on the fold that it left out or else on the held-out side."""
+
+    fit: LinearFit
+    rmse: float
+
+
+def _tolerance(spec: Svr, fold: Fold | None) -> float:
+    return SKETCH_SEARCH_TOLERANCE if fold and spec.power > 1 else TOLERANCE
+
+
 class _Fitter:
     """Fits any number of choices on one dataset, sharing passes among them."""
 
@@ -54,30 +74,49 @@ class _Fitter:
             raw = data.moments()
             self.scaler = fit_scaler(data.features, raw.train)
             self.moments[1] = raw.rescaled(self.scaler.mean, self.scaler.factor)
+        prepare, specs = self.scaler or unchanged, set(specs)
+        self.wide = {spec for spec in specs if training.is_wide(spec, len(data.features))}
 
-        powers = {spec.power for spec in specs}
-        self.bases = {1: self.scaler or unchanged}
+        powers = {spec.power for spec in specs - self.wide}
+        self.bases = {1: prepare}
         if powers - {1}:
-            inputs = pick_landmarks(data, training.landmarks)
-            self.bases |= {p: KernelBasis.of(inputs, p, self.bases[1]) for p in powers - {1}}
+            inputs = data.sample(training.landmarks)
+            self.bases |= {p: KernelBasis.of(inputs, p, prepare) for p in powers - {1}}
         if unmeasured := powers - set(self.moments):
             self.moments |= data.moments_in({power: self.bases[power] for power in unmeasured})
-        self.split = next(iter(self.moments.values()))
+
+        self.sketches = {}
+        if degrees := {spec.power for spec in self.wide} - {1}:
+            inputs, width = prepare(data.sample(CALIBRATION_ROWS)), training.sketch_width
+            self.sketches = {p: TensorSketch.calibrated(inputs, p, width) for p in degrees}
+
+        if split := next(iter(self.moments.values()), None):
+            self.n_train, self.n_held_out = split.train.n, split.held_out.n
+            self.folds = list(split.folds)
+        else:
+            self.n_train, self.n_held_out, self.folds = data.sizes()
 
     def fit(
-        self, choices: Sequence[Choice], left_out: Sequence[Fold | None], tolerance: float
-    ) -> dict[Choice, list[LinearFit]]:
-        """Per choice, one fit for each left-out fold. Equivalent choices are fitted once."""
-        powers = sorted({spec.power for _, spec in choices})
+        self, choices: Sequence[Choice], folds: Sequence[Fold] = ()
+    ) -> dict[Choice, list[Measured]]:
+        """Per choice, one fit without each of the ``folds``, or a single one on all training rows.
+
+        Equivalent choices are fitted once.
+        """
+        wide = [choice for choice in choices if choice[1] in self.wide]
+        narrow = [choice for choice in choices if choice[1] not in self.wide]
+        return self._by_newton(narrow, folds) | (self._by_gradients(wide, folds) if wide else {})
+
+    def _by_newton(self, choices: Sequence[Choice], folds: Sequence[Fold]) -> dict:
+        powers, left_out = sorted({spec.power for _, spec in choices}), folds or [None]
         rows = {(p, fold): self.moments[p].without(fold) for p in powers for fold in left_out}
         posed = {choice: self._problem(*choice) for choice in choices if isinstance(choice[1], Svr)}
         problems = {p: sorted({posed[c] for c in posed if c[1].power == p}) for p in powers}
         groups = {}
         for (power, fold), moments in rows.items():
             if problems[power]:
-                # Kernel bases are approximate, so fitting them more closely would gain nothing.
-                close = tightened(tolerance, moments) if power == 1 else tolerance
-                basis = self.bases[power]
+                close = SEARCH_TOLERANCE if folds else FINAL_TOLERANCE
+                close, basis = LINEAR_TOLERANCE if power == 1 else close, self.bases[power]
                 groups[power, fold] = SvrGroup(moments, problems[power], basis, fold, close)
         fitted = fit_svr(self.data, list(groups.values()))
         solved = {
@@ -85,23 +124,42 @@ class _Fitter:
             for (key, group), fits in zip(groups.items(), fitted, strict=True)
         }
 
-        def fit_of(score: str, spec: Spec, fold: Fold | None) -> LinearFit:
+        def measured(score: str, spec: Spec, fold: Fold | None) -> Measured:
             if isinstance(spec, ElasticNet):
                 target = self.data.targets.index(score)
-                return elastic_net(rows[1, fold], target, spec.alpha, spec.l1_ratio)
-            return solved[spec.power, fold][posed[score, spec]]
-
-        return {choice: [fit_of(*choice, fold) for fold in left_out] for choice in choices}
+                fit = elastic_net(rows[1, fold], target, spec.alpha, spec.l1_ratio)
+            else:
+                fit = solved[spec.power, fold][posed[score, spec]]
+            split = self.moments[spec.power]
+            return Measured(fit, fit.rmse(split.folds[fold] if fold else split.held_out))
+
+        return {choice: [measured(*choice, fold) for fold in left_out] for choice in choices}
+
+    def _by_gradients(self, choices: Sequence[Choice], folds: Sequence[Fold]) -> dict:
+        posed = {
+            (score, spec): [
+                Problem(spec.power, fold, *self._problem(score, spec), _tolerance(spec, fold))
+                for fold in folds or [None]
+            ]
+            for score, spec in choices
+        }
+        bases = {s.power: WideBasis(self.bases[1], self.sketches.get(s.power)) for _, s in choices}
+        packed = self.data.packed()
+        with persisted(packed.rows):
+            solver = WideSvr(packed, bases)
+            fits = solver.fit(list(chain.from_iterable(posed.values())))
+            errors = solver.errors(fits)
+        return {choice: [Measured(fits[p], errors[p]) for p in posed[choice]] for choice in posed}
 
     def _problem(self, score: str, spec: Svr) -> tuple[int, float, float]:
-        target, c = self.data.targets.index(score), float(f"{spec.c * spec.scale:.12g}")
-        if spec.power > 1:
-            c = self.bases[spec.power].tempered_c(c, self.moments[spec.power].train, target)
-        return target, c, spec.epsilon
+        return self.data.targets.index(score), float(f"{spec.c * spec.scale:.12g}"), spec.epsilon
 
     def model(self, spec: Spec, fit: LinearFit) -> ScoreModel:
         if spec.power == 1:
             return ScoreModel(fit.intercept, fit.weights)
+        if spec in self.wide:
+            sketch = self.sketches[spec.power]
+            return ScoreModel(fit.intercept, fit.weights, spec.power, sketch=sketch)
         basis = self.bases[spec.power]
         return ScoreModel(fit.intercept, basis.whitening @ fit.weights, spec.power, basis.landmarks)
 
@@ -170,15 +228,9 @@ class Trained:
 
 def _search(fitter: _Fitter, grids: dict[str, list[Spec]]) -> list[Trial]:
     choices = [(score, spec) for score, specs in grids.items() for spec in specs]
-    fits = fitter.fit(choices, list(fitter.split.folds), SEARCH_TOLERANCE)
-
-    def cv_rmse(score: str, spec: Spec) -> float:
-        folds = fitter.moments[spec.power].folds.values()
-        return float(np.mean([f.rmse(m) for f, m in zip(fits[score, spec], folds, strict=True)]))
-
-    trials = []
+    fits, trials = fitter.fit(choices, fitter.folds), []
     for score, specs in grids.items():
-        errors = [cv_rmse(score, spec) for spec in specs]
+        errors = [float(np.mean([fold.rmse for fold in fits[score, spec]])) for spec in specs]
         winner = errors.index(min(errors))
         log.info("best settings for %s: %s", score, specs[winner])
         trials += (Trial(score, i + 1, s, errors[i], i == winner) for i, s in enumerate(specs))
@@ -196,10 +248,10 @@ def train(data: Dataset, training: Training) -> Trained:
         else:
             fitter, trials = _Fitter(data, training.models.values(), training), []
         specs = training.models | {trial.score: trial.spec for trial in trials if trial.best}
-        fitted = fitter.fit(list(specs.items()), [None], FINAL_TOLERANCE)
+        fitted = fitter.fit(list(specs.items()))
 
-    fits = {score: fit for (score, _), (fit,) in fitted.items()}
-    rmse = {s: fit.rmse(fitter.moments[specs[s].power].held_out) for s, fit in fits.items()}
+    fits = {score: fitted[score, spec][0].fit for score, spec in specs.items()}
+    rmse = {score: fitted[score, spec][0].rmse for score, spec in specs.items()}
     models = {score: fitter.model(specs[score], fit) for score, fit in fits.items()}
     return Trained(
         scorer=Scorer(models, fitter.scaler, features=data.features),
@@ -207,7 +259,30 @@ def train(data: Dataset, training: Training) -> Trained:
         objective={score: fit.objective / specs[score].scale for score, fit in fits.items()},
         rmse=rmse,
         mcrmse=report_errors(rmse),
-        n_train=fitter.split.train.n,
-        n_held_out=fitter.split.held_out.n,
+        n_train=fitter.n_train,
+        n_held_out=fitter.n_held_out,
         trials=trials,
     )
+
+
+def compare_settings(data: Dataset, training: Training) -> DataFrame:
+    """Fit every support-vector candidate on the training side, and measure it on the held-out one.
+
+    ``mcrmse`` is the mean over the scores at one place in the grid. Only linear models have
+    weights in the inputs' terms, so only they show those and their objective.
+    """
+    grids, rows = training.candidates(), []
+    with persisted(data.rows):
+        fitter = _Fitter(data, chain.from_iterable(grids.values()), training)
+        fitted = fitter.fit([(score, spec) for score, specs in grids.items() for spec in specs])
+    for specs in zip(*grids.values(), strict=True):
+        found = {choice: fitted[choice][0] for choice in zip(grids, specs, strict=True)}
+        mcrmse = float(np.mean([measured.rmse for measured in found.values()]))
+        for (score, spec), (fit, rmse) in found.items():
+            model = fit.intercept, fit.weights.tolist(), fit.objective
+            model = model if spec.kernel == "linear" else [None] * len(model)
+            sizes = fitter.n_train, fitter.n_held_out
+            rows.append((score, spec.kernel, spec.c, *sizes, *model, rmse, mcrmse))
+    schema = """score string, kernel string, c double, n_train bigint, n_held_out bigint,
+        intercept double, weights array<double>, objective double, rmse double, mcrmse double"""
+    return summary_table(data.spark, rows, schema)

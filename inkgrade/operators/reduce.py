@@ -27,11 +27,19 @@ _PARTIAL_ARROW = pa.schema([("key", pa.string()), ("slot", pa.int32()), ("payloa
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """A column of equally long arrays as a matrix, with NaN for nulls."""
-    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    """A column of equally long arrays, or of ``as_bytes``, as a matrix with NaN for nulls."""
+    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
+        values = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), "<f8")
+    else:
+        values = vectors.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors), len(values) // len(vectors))
 
 
+def as_bytes(vectors: pa.Array) -> pa.Array:
+    """Each of some equally long arrays as the bytes of its doubles."""
+    return pa.array(map(np.ndarray.tobytes, as_matrix(vectors).astype("<f8")), pa.binary())
+
+
 def _merged(summaries: Summaries, merge: Callable) -> dict:
     totals: dict = {}
     for key, value in summaries:

@@ -19,14 +19,21 @@ from inkgrade.models.scorer import beside_actual
 from inkgrade.models.selection import LINEAR_MODELS
 from inkgrade.models.sparse_ridge import SparseRidge
 from inkgrade.models.svr import fit_on_subsets
-from inkgrade.models.training import fit_scaler, report_errors, train
+from inkgrade.models.training import compare_settings, fit_scaler, report_errors, train
 from inkgrade.operators.copies import drop_copies
 from inkgrade.operators.features import feature_names
 from inkgrade.operators.tfidf import PHRASE_TERMS, Vocabulary
-from inkgrade.plans.inputs import archive_dataset, default_settings, graded_rows, work_folder
+from inkgrade.plans.inputs import (
+    archive_dataset,
+    default_settings,
+    graded_rows,
+    hashed_settings,
+    work_folder,
+)
 from inkgrade.plans.vectors import POLYNOMIAL_FEATURES, unit_embeddings_with_scores
 from inkgrade.scoring import ScoringRun
 from inkgrade.session import materialize, persisted
+from inkgrade.settings import Encoding
 from inkgrade.sources import store
 from inkgrade.sources.schemas import EMBEDDING_WIDTH, SCORES
 from inkgrade.sources.tables import publish_csv
@@ -100,6 +107,25 @@ def poly_svr_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return beside_actual(scorer.score(data.rows.where("held_out"), "x", "text_id", "y"), SCORES)
 
 
+def wide_svr_fit(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    encoding: Encoding | None = None,
+    training: specs.Training = specs.KERNEL_COMPARISON,
+) -> DataFrame:
+    """Linear and cubic support-vector models on wide hashed embeddings, at several values of C."""
+    run = ScoringRun(spark, hashed_settings(spark, data_dir, work_dir, encoding))
+    return compare_settings(run.handler.dataset(run.graded_table()), training)
+
+
+def sketched_kernel_comparison(
+    spark: SparkSession, data_dir: str, training: specs.Training = specs.KERNEL_COMPARISON
+) -> DataFrame:
+    """Linear and sketched cubic models on archived embeddings, with no landmark essays kept."""
+    return compare_settings(_archived_embeddings(spark, data_dir), replace(training, landmarks=0))
+
+
 def embedding_grid_search(
     spark: SparkSession,
     data_dir: str,

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 
 from inkgrade.sources.schemas import ARCHIVE_FEATURES, SCORES
 
@@ -163,3 +164,31 @@ def tfidf(corpus, texts, min_df: int) -> np.ndarray:
     idf = np.log((1 + len(corpus)) / (1 + np.array([df[term] for term in kept]))) + 1
     raw = np.array([[held[term] for term in kept] for held in map(terms, texts)]) * idf
     return raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-12)
+
+
+_TOKEN = regex.compile(r"[\p{L}\p{N}_]+(?:'[\p{L}\p{N}_]+)?|\P{White_Space}")
+
+
+def hashed_embedding(text: str | None, width: int = 1024, lengths=(1, 2)) -> np.ndarray:
+    tokens, sums = _TOKEN.findall(text.lower() if isinstance(text, str) else ""), np.zeros(width)
+    for n in lengths:
+        for at in range(len(tokens) - n + 1):
+            digest = hashlib.md5(" ".join(tokens[at : at + n]).encode()).hexdigest()
+            sums[int(digest[:8], 16) % width] += 1 if digest[8] in "01234567" else -1
+    return sums / max(np.linalg.norm(sums), 1e-12)
+
+
+def kernel_svr(x, y, other_x, c: float, epsilon, degree: int) -> np.ndarray:
+    """Predictions for every column of ``y`` from the whole kernel matrix, by ADMM on the dual."""
+    stiffness = 0.5 / np.sqrt(c)
+    inverse = np.linalg.inv((x @ x.T) ** degree + stiffness * np.eye(len(x)))
+    of_ones, boxed, owed = inverse.sum(axis=1, keepdims=True), np.zeros_like(y), np.zeros_like(y)
+    for _ in range(5000):
+        free = inverse @ (y + stiffness * (boxed - owed))
+        intercept = free.sum(axis=0) / of_ones.sum()
+        dual, before = free - of_ones * intercept, boxed
+        boxed = np.sign(dual + owed) * np.clip(abs(dual + owed) - epsilon / stiffness, 0, c)
+        owed += dual - boxed
+        if max(abs(dual - boxed).max(), abs(before - boxed).max()) < 1e-4 * c:
+            return (other_x @ x.T) ** degree @ dual + intercept
+    raise AssertionError("the exact solver itself did not converge")

@@ -17,6 +17,7 @@ from tests.brute_force import (
     draws,
     exact_svr,
     kernel_coordinates,
+    kernel_svr,
     linear_error,
     rmse,
     svr_objective,
@@ -157,11 +158,14 @@ def test_the_search_with_many_essays_tracks_exact_fits_at_a_large_c(spark, small
     split = embedding_split(small_dir)
     assert len(split.x) > 500
     models = {"cohesion": specs.EMBEDDING_MODELS["cohesion"]}
-    grid = {"c": (10.0,), "degree": (2, 3, 5), "epsilon": (0.1,)}
+    grid = {"c": (1.0, 10.0), "degree": (2, 3, 5), "epsilon": (0.1,)}
     training = replace(specs.EMBEDDING_SEARCH, models=models, svr_grid=grid)
     for row in fits.embedding_grid_search(spark, small_dir, training=training).collect():
-        exact = cross_validated(split, 3, (1,), svr_error("cohesion", 10, 0.1, row.degree))
-        assert row.cv_rmse == pytest.approx(exact, rel=0.25)
+
+        def error(x, y, other_x, other_y, row=row) -> float:
+            return rmse(kernel_svr(x, y[:, :1], other_x, row.c, 0.1, row.degree), other_y[:, :1])
+
+        assert row.cv_rmse == pytest.approx(cross_validated(split, 3, (1,), error), rel=0.05), row
 
 
 def test_late_passes_replay_few_visits_and_an_unfinished_fit_raises(spark, awkward, monkeypatch):
