@@ -11,16 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import aggregate, extend, select
-from inkgrade.functions import text
-from inkgrade.functions.sql import Sql, literal, literal_array
+from inkgrade.functions import csv_fields, text
+from inkgrade.functions.sql import Sql, literal_array
 from inkgrade.sources.schemas import ESSAY, SCORES
 from inkgrade.sources.tables import require
 
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_BODY})"?+(.*+)'
-_UNCLOSED_FIELD = rf'\A"{_QUOTED_BODY}\z'
 _SCORE = r"\A(?:[+-]?[0-9]++(?:\.[0-9]++)?)?\z"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -38,21 +33,11 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _raw_fields(record: Sql) -> Sql:
-    return text.matches(f"concat(',', {record})", f",({_FIELD})", group=1)
-
-
-def _unquoted(fields: Sql) -> Sql:
-    inside, after = (f"regexp_extract(f, {literal(_QUOTED_FIELD)}, {group})" for group in (1, 2))
-    value = f"""concat(replace({inside}, '""', '"'), {after})"""
-    return f"""transform({fields}, f -> if(startswith(f, '"'), {value}, f))"""
-
-
 def _split_records(uploads: DataFrame) -> DataFrame:
     """The records after each header, with the header's ``width`` (null if it is unknown)."""
-    lines = text.matches(text.without("content", _BYTE_ORDER_MARK), _RECORD, group=1)
+    lines = csv_fields.records(text.without("content", _BYTE_ORDER_MARK))
     files = select(uploads, "file_id", records=f"filter({lines}, line -> line != '')")
-    files = extend(files, header=_unquoted(_raw_fields("get(records, 0)")))
+    files = extend(files, header=csv_fields.values("get(records, 0)"))
     known = ", ".join(map(literal_array, _HEADERS))
     files = extend(files, width=f"if(header IN ({known}), size(header), NULL)")
     numbered = "posexplode_outer(records) AS (record_no, record)"
@@ -65,11 +50,12 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     ``graded`` tells whether the record's file has score columns.
     """
     records = _split_records(uploads).repartition("file_id", "record_no")
-    records = extend(extend(records, raw=_raw_fields("record")), fields=_unquoted("raw"))
+    records = extend(records, raw=csv_fields.raw_fields("record"))
+    records = extend(records, fields=csv_fields.unquoted("raw"))
     bad_score = f"exists(slice(fields, 3, {len(SCORES)}), f -> NOT {text.has_match('f', _SCORE)})"
     reason = f"""CASE
         WHEN width IS NULL THEN 'unknown header'
-        WHEN {text.has_match("element_at(raw, -1)", _UNCLOSED_FIELD)} THEN 'unclosed quote'
+        WHEN {csv_fields.is_unclosed("element_at(raw, -1)")} THEN 'unclosed quote'
         WHEN size(fields) != width THEN 'wrong number of fields'
         WHEN fields[0] = '' THEN 'empty text_id'
         WHEN {bad_score} THEN 'score is not a number'

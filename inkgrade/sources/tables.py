@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import select
 from inkgrade.functions.sql import column
+from inkgrade.session import side_by_side
 from inkgrade.sources import store
-from inkgrade.sources.schemas import TABLES, Schema, ddl
+from inkgrade.sources.large_csv import read_records
+from inkgrade.sources.schemas import TABLES, Schema
 
 # RFC 4180: quotes are doubled, quoted fields may span lines, and white space is data.
 CSV_OPTIONS = {
@@ -40,6 +45,28 @@ def load(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFr
     return read_checked(spark, table_path(data_dir, name), needed)
 
 
+def _wanted(path: str, present: Sequence[str], needed: Schema, optional: Schema | None) -> Schema:
+    if missing := [name for name in needed if name not in present]:
+        raise MissingInput(f"{path} lacks the columns {', '.join(missing)}")
+    return needed | {name: kind for name, kind in (optional or {}).items() if name in present}
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    needed: Schema,
+    optional: Schema | None = None,
+    split_bytes: int | None = None,
+) -> DataFrame:
+    """``file_name``, ``record_no`` from 1, and the wanted columns of CSV files with one header.
+
+    Many tasks share each file, even though its fields span lines; see ``large_csv``.
+    """
+    require(spark, path)
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    return read_records(spark, path, header, _wanted(path, header, needed, optional), split_bytes)
+
+
 def read_checked(
     spark: SparkSession, path: str, needed: Schema, optional: Schema | None = None
 ) -> DataFrame:
@@ -48,20 +75,31 @@ def read_checked(
     Spark would fill a declared column that the file lacks with nulls, so names are checked
     first. Paths ending in ``.csv`` are read as CSV; a malformed record there stops the job.
     """
+    if path.rstrip("/").endswith(".csv"):
+        records = read_csv(spark, path, needed, optional)
+        wanted = needed | (optional or {})
+        return select(records, *(name for name in records.columns if name in wanted))
     require(spark, path)
-    is_csv = path.rstrip("/").endswith(".csv")
-    reader = spark.read.format("csv").options(**CSV_OPTIONS) if is_csv else spark.read
-    stored = reader.csv(path) if is_csv else reader.parquet(path)
-    present = stored.columns
-    missing = [name for name in needed if name not in present]
-    if missing:
-        raise MissingInput(f"{path} lacks the columns {', '.join(missing)}")
-    wanted = needed | {name: kind for name, kind in (optional or {}).items() if name in present}
-    if not is_csv:
-        typed = {name: f"CAST({column(name)} AS {kind})" for name, kind in wanted.items()}
-        return select(stored, **typed)
-    in_file_order = {name: wanted.get(name, "string") for name in present}
-    return select(reader.schema(ddl(in_file_order)).csv(path, mode="FAILFAST"), *wanted)
+    stored = spark.read.parquet(path)
+    wanted = _wanted(path, stored.columns, needed, optional)
+    return select(stored, **{name: f"CAST({column(name)} AS {wanted[name]})" for name in wanted})
+
+
+def ingest_csv(
+    spark: SparkSession,
+    paths: Sequence[str],
+    table: str,
+    needed: Schema,
+    optional: Schema | None = None,
+    split_bytes: int | None = None,
+) -> DataFrame:
+    """Replace the Parquet table at ``table`` by the numbered records of several CSV inputs.
+
+    Each input has its own header. An ``optional`` column that only others have is null in it.
+    """
+    read = partial(read_csv, spark, needed=needed, optional=optional, split_bytes=split_bytes)
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return store.publish(reduce(union, side_by_side(spark, read, paths)), table)
 
 
 def publish_csv(rows: DataFrame, path: str) -> str:
