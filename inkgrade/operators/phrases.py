@@ -1,8 +1,8 @@
 """Features from the phrase lists: stop words, connectives, linking phrases and phrasal verbs.
 
 Lists of ordinary length become constants in the plan, so matching is a projection. Longer ones
-stay a table: a join finds the entries that each essay contains, and the same expressions then
-run against those.
+stay a table: a join finds the whole-word entries that each essay contains, and a ``PhraseIndex``
+counts its phrasal verbs.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from inkgrade.functions import sequences, text
 from inkgrade.functions.sql import Sql, array, is_in, let, literal, literal_array
 from inkgrade.operators.copies import without_keys
 from inkgrade.operators.lookup import Lookup
+from inkgrade.operators.phrase_index import PhraseIndex
 from inkgrade.operators.structure import MEASURES, with_text_parts
 
 MAX_INLINE_ENTRIES = 2000
@@ -63,6 +64,18 @@ def lexicon_table(phrase_lists: DataFrame) -> DataFrame:
     return extend(listed, n_words=f"size({text.words('phrase')})")
 
 
+def screen_phrases(essays: DataFrame, candidates: DataFrame) -> DataFrame:
+    """How often each candidate ``phrase`` would count as a phrasal verb, and in how many essays.
+
+    Candidates are cleaned as list entries are, and each gets a row even if it never occurs. The
+    essays must be unique by ``text_id``.
+    """
+    phrases = clean_entries(extend(candidates, list_name="'phrasal_verb'")).select("phrase")
+    hits = PhraseIndex.of(phrases.distinct()).hits(essays, f"lower({text.ESSAY_TEXT})")
+    with_unused = hits.select("phrase", "n").union(extend(phrases, n="0L"))
+    return aggregate(with_unused, "phrase", occurrences="sum(n)", n_essays="count_if(n > 0)")
+
+
 def _substring_matches(entries: Sql) -> Sql:
     """Each entry as often as it occurs in the lower-cased text without overlapping itself."""
     removed = "octet_length(lowered) - octet_length(replace(lowered, entry))"
@@ -154,8 +167,8 @@ class PhraseLists:
             if self.inline is None:
                 rows = rows.join(self._entries_found(parts, name, key), key, "left")
             if name not in _UNITS:
-                entries = _plausible_entries(self.inline[name]) if self.inline else found
-                matches[name] = _substring_matches(entries)
+                plausible = self.inline and _plausible_entries(self.inline[name])
+                matches[name] = _substring_matches(plausible) if plausible else found
             elif self.inline:
                 matches[name] = f"filter({_UNITS[name]}, u -> {is_in('u', self.inline[name])})"
             else:
@@ -165,14 +178,10 @@ class PhraseLists:
     def _entries_found(self, parts: DataFrame, list_name: str, key: str) -> DataFrame:
         """Per essay, the entries of one list that it holds; the essay's length bounds them."""
         listed = self.listed(list_name)
-        units = _UNITS.get(list_name) or self._substrings(listed)
-        probes = select(parts, key, unit=f"explode(array_distinct({units}))")
+        if list_name not in _UNITS:
+            hits = PhraseIndex.of(listed).hits(parts, "lowered", key)
+            repeated = "flatten(collect_list(array_repeat(phrase, int(n))))"
+            return aggregate(hits, key, **{f"{list_name}_found": repeated}).hint("merge")
+        probes = select(parts, key, unit=f"explode(array_distinct({_UNITS[list_name]}))")
         found = Lookup.measured(listed, "phrase").attach(probes, "unit", key, "inner")
         return aggregate(found, key, **{f"{list_name}_found": "collect_set(unit)"}).hint("merge")
-
-    @staticmethod
-    def _substrings(listed: DataFrame) -> Sql:
-        """Every stretch of the lower-cased text that is as long as some entry."""
-        lengths = aggregate(listed, lengths="collect_set(length(phrase))").first().lengths
-        stretches = (text.matches("lowered", f"(?s)(?=(.{{{n}}}))", group=1) for n in lengths)
-        return f"concat({', '.join([_NO_ENTRIES, *stretches])})"
