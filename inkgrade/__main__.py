@@ -9,12 +9,18 @@ import tomllib
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql.types import StructType
+
+from inkgrade.operators.phrases import screen_phrases
+from inkgrade.pipelines.scoring import score_with_saved
 from inkgrade.plans import catalog
-from inkgrade.scoring import ScoringRun
+from inkgrade.scoring import ScoringRun, latest_essays
 from inkgrade.session import build_session
 from inkgrade.settings import Settings
 from inkgrade.sources import store
-from inkgrade.sources.tables import MissingInput, require
+from inkgrade.sources.large_csv import UnclosedQuote
+from inkgrade.sources.schemas import ESSAY, SCORE_COLUMNS, SUBMISSION
+from inkgrade.sources.tables import MissingInput, ingest_csv, read_checked, require
 from inkgrade.study import study_file
 
 log = logging.getLogger("inkgrade")
@@ -35,11 +41,20 @@ def _parser() -> argparse.ArgumentParser:
     study = commands.add_parser("study", help="compare selection methods on your own features")
     study.add_argument("table", help="Parquet table or .csv with text_id, scores and features")
     study.add_argument("--features", nargs="+", required=True, help="the columns to choose among")
+    ingest = commands.add_parser("ingest", help="read large CSV files into one Parquet table")
+    ingest.add_argument("files", nargs="+", help="files with a header; fields may span lines")
+    ingest.add_argument("--columns", help="like 'text_id string, mtld double'; else essays")
+    apply = commands.add_parser("apply", help="score raw essays with a saved pipeline")
+    apply.add_argument("pipeline", help="the folder that the pipeline was saved in")
+    apply.add_argument("essays", help="Parquet table or .csv with text_id and full_text")
+    screen = commands.add_parser("screen", help="count candidate phrases in essays")
+    screen.add_argument("phrases", help="Parquet table or .csv with the column phrase")
+    screen.add_argument("essays", help="Parquet table or .csv with text_id and full_text")
     outdated = commands.add_parser("outdated", help="list stored folders that are safe to expire")
     outdated.add_argument("--keep", type=int, default=2, help="versions to keep of each output")
     for command in (score, query):
         command.add_argument("data_dir", help="folder of the input tables")
-    for command in (score, query, study, outdated):
+    for command in (score, query, study, ingest, apply, screen, outdated):
         command.add_argument("work_dir", help="folder for everything that is stored")
         command.add_argument("--master", help="Spark master, if spark-submit does not set one")
         command.add_argument("--log-file", type=Path, help="also log here, with tracebacks")
@@ -71,6 +86,29 @@ def _run_study(arguments: argparse.Namespace) -> None:
     study_file(spark, arguments.table, arguments.features, arguments.work_dir).comparison.show()
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    spark, path = build_session(arguments.master), f"{arguments.work_dir}/records"
+    needed, optional = ESSAY, SCORE_COLUMNS | SUBMISSION
+    if arguments.columns:
+        fields = StructType.fromDDL(arguments.columns)
+        needed, optional = {field.name: field.dataType.simpleString() for field in fields}, {}
+    n_records = ingest_csv(spark, arguments.files, path, needed, optional).count()
+    log.info("wrote %d records to %s", n_records, store.latest(spark, path))
+
+
+def _apply(arguments: argparse.Namespace) -> None:
+    spark, path = build_session(arguments.master), f"{arguments.work_dir}/predictions"
+    log.info("wrote %s", score_with_saved(spark, arguments.pipeline, arguments.essays, path))
+
+
+def _screen(arguments: argparse.Namespace) -> None:
+    spark, path = build_session(arguments.master), f"{arguments.work_dir}/phrase_counts"
+    candidates = read_checked(spark, arguments.phrases, {"phrase": "string"})
+    counts = store.publish(screen_phrases(latest_essays(spark, arguments.essays), candidates), path)
+    counts.orderBy(counts.occurrences.desc(), "phrase").show()
+    log.info("wrote %s", store.latest(spark, path))
+
+
 def _list_outdated(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     require(spark, arguments.work_dir)
@@ -78,7 +116,14 @@ def _list_outdated(arguments: argparse.Namespace) -> None:
         print(folder)
 
 
-_COMMANDS = {"query": _run_query, "study": _run_study, "outdated": _list_outdated}
+_COMMANDS = {
+    "query": _run_query,
+    "study": _run_study,
+    "ingest": _ingest,
+    "apply": _apply,
+    "screen": _screen,
+    "outdated": _list_outdated,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -95,7 +140,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command in _COMMANDS:
         try:
             _COMMANDS[arguments.command](arguments)
-        except MissingInput as error:
+        except (MissingInput, UnclosedQuote) as error:
             log.error("%s", error)
             return 1
         return 0

@@ -5,18 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkgrade.frames import aggregate, select
 from inkgrade.functions.sql import array
 from inkgrade.models.dataset import Dataset, NoTrainingEssays
-from inkgrade.session import persisted, side_by_side
+from inkgrade.session import persisted, shared_folder, side_by_side
 
 _MAX_ROWS_PER_TASK = 500_000
 
@@ -27,6 +27,10 @@ class ForestSettings:
 
     ``histogram_mb`` bounds what a task builds in one pass. Raising it saves passes on executors
     with memory to spare, and does not change the trees.
+
+    Deep trees take many such passes. With ``remember_nodes``, a row keeps the node that it has
+    reached in each tree rather than walking down from the root every time. Those numbers are
+    checkpointed in the shared folder, so a lost executor costs ``checkpoint_passes`` at most.
     """
 
     n_trees: int = 100
@@ -34,6 +38,27 @@ class ForestSettings:
     max_bins: int = 32
     seed: int = 0
     histogram_mb: int = 16
+    remember_nodes: bool = False
+    checkpoint_passes: int = 10
+
+    def regressor(self, spark: SparkSession, **columns: str) -> RandomForestRegressor:
+        """MLlib's estimator. Trees see bootstrap samples and try every input at every split."""
+        if self.remember_nodes and not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        return RandomForestRegressor(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            featureSubsetStrategy="all",
+            maxMemoryInMB=self.histogram_mb,
+            cacheNodeIds=self.remember_nodes,
+            checkpointInterval=self.checkpoint_passes,
+            seed=self.seed,
+            **columns,
+        )
+
+
+DEEP_FOREST = ForestSettings(max_depth=12, histogram_mb=24, remember_nodes=True)
 
 
 def task_count(n_rows: int) -> int:
@@ -44,6 +69,14 @@ def task_count(n_rows: int) -> int:
     return math.ceil(max(math.sqrt(n_rows / 2000), n_rows / _MAX_ROWS_PER_TASK))
 
 
+def in_fixed_order(training: DataFrame) -> DataFrame:
+    """The rows in tasks and an order that follow from their ids, so a retry draws the same sample."""
+    n_rows = training.count()
+    if not n_rows:
+        raise NoTrainingEssays
+    return training.repartition(task_count(n_rows), "text_id").sortWithinPartitions("text_id")
+
+
 def _assembled(rows: DataFrame, columns: Sequence[int]) -> DataFrame:
     return rows.withColumn("inputs", array_to_vector(F.expr(array(f"x[{i}]" for i in columns))))
 
@@ -101,33 +134,17 @@ class Forests:
 def forest_grower(
     data: Dataset, settings: ForestSettings | None = None
 ) -> Iterator[Callable[[Sequence[int] | None], Forests]]:
-    """Prepare the training rows once, and yield a function that grows forests on some columns.
-
-    Trees see bootstrap samples and try every column at every split. The rows are put in a fixed
-    order, so a retried task draws the same sample.
-    """
+    """Prepare the training rows once, and yield a function that grows forests on some columns."""
     settings = settings or ForestSettings()
-    training = data.rows.where("NOT held_out")
-    n_train = training.count()
-    if not n_train:
-        raise NoTrainingEssays
-    ordered = training.repartition(task_count(n_train), "text_id").sortWithinPartitions("text_id")
+    ordered = in_fixed_order(data.rows.where("NOT held_out"))
     labels = {f"actual_{score}": f"y[{i}]" for i, score in enumerate(data.targets)}
 
     def grow(columns: Sequence[int] | None) -> Forests:
         columns = tuple(range(len(data.features)) if columns is None else columns)
         inputs = _assembled(rows, columns)
         forests = [
-            RandomForestRegressor(
-                featuresCol="inputs",
-                labelCol=f"actual_{score}",
-                predictionCol=score,
-                numTrees=settings.n_trees,
-                maxDepth=settings.max_depth,
-                maxBins=settings.max_bins,
-                featureSubsetStrategy="all",
-                maxMemoryInMB=settings.histogram_mb,
-                seed=settings.seed + i,
+            replace(settings, seed=settings.seed + i).regressor(
+                data.spark, featuresCol="inputs", labelCol=f"actual_{score}", predictionCol=score
             )
             for i, score in enumerate(data.targets)
         ]

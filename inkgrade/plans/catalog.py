@@ -7,11 +7,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.plans import evaluation, fits, jobs, profile, selection, streams, tags, text, vectors
+from inkgrade.plans import (
+    estimators,
+    evaluation,
+    fits,
+    jobs,
+    profile,
+    selection,
+    streams,
+    tags,
+    text,
+    vectors,
+)
+
+_MODULES = (jobs, text, tags, vectors, profile, evaluation, selection, fits, estimators, streams)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in (jobs, text, tags, vectors, profile, evaluation, selection, fits, streams)
+    for module in _MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
