@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from inkgrade.plans import evaluation, profile, selection, streams, tags, text, vectors
+from inkgrade.plans import evaluation, jobs, profile, selection, streams, tags, text, vectors
 from inkgrade.sources.schemas import ARCHIVE_FEATURES, SCORES, TABLES, ddl
 from inkgrade.sources.tables import MissingInput
 from tests.brute_force import draws
@@ -290,3 +290,81 @@ def test_only_a_needed_column_is_missed(spark, folder):
     for query, name in (needs | {streams.stream_daily_profile: "submitted_at"}).items():
         with pytest.raises(MissingInput, match=name):
             query(spark, data)
+
+
+# By the lexicon below and the suffix rules: DT NNS MD RB VB , PRP VBZ . and VBG JJ NNS MD VB NNP !
+TAGGED_ESSAY = "The dogs can really run, it seems. Seeing big cats can run Bob!"
+LEXICON = {"the": "DT", "can": "MD", "run": "VB", "it": "PRP", "seems": "VBZ", "big": "JJ"}
+
+
+def with_lexicon(folder, *texts: str | None) -> str:
+    lexicon = [{"word": word, "tag": tag} for word, tag in (LEXICON | {"und": "FW"}).items()]
+    return folder(graded_essays=essays(*texts), tag_lexicon=lexicon)
+
+
+def test_word_classes_per_word_and_articles_per_noun(spark, folder):
+    found = tags.word_class_ratios(spark, with_lexicon(folder, TAGGED_ESSAY, "the cat und dog", None))
+    classes = ("nouns", "adjectives", "verbs", "adverbs", "modal", "foreign_word", "articles")
+    found = found.select("text_id", *(f"{c}_count" for c in classes), "verb_tense_count_percent")
+    # Thirteen words and three verb forms; an article with a capital does not count.
+    first = ("a", 3 / 13, 1 / 13, 4 / 13, 1 / 13, 2 / 13, 0, 0, 3 / 13)
+    assert_rows(found, [first, ("b", 2 / 4, 0, 0, 0, 0, 1 / 4, 1 / 2, 0), ("c", *[None] * 8)])
+
+
+@pytest.mark.parametrize("lexicon_is_small", [True, False])
+def test_tag_pairs_stay_within_sentences(spark, folder, request, lexicon_is_small):
+    if not lexicon_is_small:
+        request.getfixturevalue("nothing_fits_broadcast")
+    found = tags.tag_pair_ratios(spark, with_lexicon(folder, TAGGED_ESSAY, "it it it", "alone"))
+    first, second, third = (row.asDict() for row in sorted(found.collect()))
+    # Sentences of nine and seven tokens have fourteen pairs.
+    once = ("pos_md_rb", "pos_comma_prp", "pos_prp_vbz", "pos_jj_nns", "pos_md_vb")
+    zeros = dict.fromkeys(found.columns[2:], 0)
+    assert len(zeros) == 22
+    assert first == zeros | {"text_id": "a", "number_of_tags": 14} | dict.fromkeys(once, 1 / 14)
+    assert second == zeros | {"text_id": "b", "number_of_tags": 2, "pos_prp_prp": 1}
+    assert third == dict.fromkeys(zeros) | {"text_id": "c", "number_of_tags": 0}
+
+
+def test_repeats_of_two_three_and_four_words(spark, folder):
+    data = folder(graded_essays=essays("a b c d a b c d a B", "x x x", None))
+    # Of 9, 8 and 7 sequences in the first essay, 4, 3 and 2 have come before; case counts.
+    expected = [("a", 4 / 9, 3 / 8, 2 / 7), ("b", 1 / 2, 0, None), ("c", None, None, None)]
+    assert_rows(text.ngram_repeat_rates(spark, data), expected)
+
+
+def test_letter_values_of_lengths_measured_from_texts(spark, folder):
+    data = folder(graded_essays=essays(*("go. " * n for n in range(1, 17))))
+    found = profile.essay_length_letter_values(spark, data)
+    # Of the numbers 1 to 16, the median is 8.5 and the quartiles are 4.75 and 12.25.
+    per_sentence = {"char_count": 4, "word_count": 1, "sentence_count": 1}
+    expected = [("paragraph_count", depth, 16, 1, 1) for depth in (1, 2)]
+    for measure, k in per_sentence.items():
+        expected += [(measure, 1, 16, 8.5 * k, 8.5 * k), (measure, 2, 16, 4.75 * k, 12.25 * k)]
+    assert_rows(found.select("measure", "depth", "n", "lower_value", "upper_value"), expected)
+
+
+def test_correlations_of_features_measured_from_texts(spark, folder):
+    texts = {"a": ("Going.", 1.0), "b": ("Goes. Goes.", 3.0), "c": ("Got. Got. Got.", 2.0)}
+    rows = [scored(name, score, full_text=body) for name, (body, score) in texts.items()]
+    found = profile.text_feature_correlations(spark, folder(graded_essays=[*rows, rows[0]]))
+    found = {row.feature: (row.n, row.r) for row in found.collect() if row.score == "grammar"}
+    # Deviations of -1, 0, 1 against -1, 1, 0 give 1 / 2.
+    assert len(found) == 45 and found["modal_count"] == (3, None)
+    assert found["sentence_count"] == (3, pytest.approx(0.5))
+    assert found["word_length_avg"] == (3, pytest.approx(-0.5))
+
+
+def test_an_upsert_keeps_unchanged_essays_and_recomputes_revised_ones(spark, folder, tmp_path):
+    def upsert(*texts: tuple[str, str]):
+        rows = [
+            {"text_id": text_id, "full_text": body, "submission_id": n, "submitted_at": at(2, n)}
+            for n, (text_id, body) in enumerate(texts)
+        ]
+        found = jobs.feature_table_upsert(spark, folder(new_essays=rows), f"{tmp_path}/work")
+        return found.select("text_id", "submission_id", "outcome", "sentence_count")
+
+    first = ("a", "One."), ("b", "One. Two.")
+    assert_rows(upsert(*first), [("a", 0, "inserted", 1), ("b", 1, "inserted", 2)])
+    expected = [("a", 2, "updated", 3), ("b", 1, "kept", 2), ("c", 3, "inserted", 0)]
+    assert_rows(upsert(*first, ("a", "One. Two. Three."), ("c", "")), expected)
