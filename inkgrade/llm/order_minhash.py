@@ -9,9 +9,10 @@ Two texts are candidates if they share a bucket, whatever its size, and all simi
 up in one class. Crowds are not expanded into rows of pairs:
 
 * exact copies are folded before they are put in buckets;
-* each text is first aligned with the shortest text of each of its buckets, which unites near copies;
-* members that are still apart compare outlines of their words, in tiles of bounded size, which
-  rules out only pairs that cannot be similar, as in the crowds that boilerplate makes;
+* each text is aligned with the shortest text of each of its buckets, which unites near copies in clans;
+* texts that share a bucket with another clan are regrouped by their rarest word pairs. That breaks
+  up the crowds that boilerplate makes, and parts no similar pair (see ``prefix_filter``);
+* what is left compares outlines of its words, in tiles of bounded size;
 * only members with a possible partner then take their text to a tile to be aligned.
 """
 
@@ -32,12 +33,17 @@ from inkgrade.llm import ragged, tables
 from inkgrade.llm.alignment import are_similar
 from inkgrade.llm.components import connected_components
 from inkgrade.llm.joins import among, per_key
-from inkgrade.llm.tiles import TILE, own_pairs, screened_pairs, tiled
+from inkgrade.llm.prefix_filter import prefix_buckets
+from inkgrade.llm.staging import Store, staging
+from inkgrade.llm.tiles import TILE, own_pairs, screened_pairs, shared_keys, tiled
+from inkgrade.operators.lookup import narrowed
 from inkgrade.session import materialize
 
 _DIGEST: Sql = "unhex(md5(coalesce(text, '')))"
 _HASHES_AT_ONCE = 1 << 18
 _OUTLINE_BITS = 2048
+# An outline is much smaller than a text, so a block of outlines has room for more.
+_OUTLINES_PER_TEXT = 4
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -125,7 +131,14 @@ def may_be_similar(
 def _outlines(batches: Batches) -> Batches:
     for batch in ragged.sliced(batches):
         outlines = pa.array(map(outline, word_hashes(batch["text"])), pa.binary())
-        yield batch.drop_columns("text").append_column("outline", outlines)
+        yield batch.append_column("outline", outlines)
+
+
+def _word_pairs(batches: Batches) -> Batches:
+    for batch in ragged.sliced(batches):
+        pairs = (labelled_kmers(np.pad(words, 1), 2) for words in word_hashes(batch["text"]))
+        pairs = pa.array((each.view(np.int64) for each in pairs), pa.list_(pa.int64()))
+        yield batch.drop_columns("text").append_column("pairs", pairs)
 
 
 def _align(threshold: float, batches: Batches) -> Batches:
@@ -137,15 +150,6 @@ def _align(threshold: float, batches: Batches) -> Batches:
         yield batch.drop_columns(["text_a", "text_b"]).filter(similar)
 
 
-def _with_text(pairs: DataFrame, side: str, texts: DataFrame) -> DataFrame:
-    return pairs.join(select(texts, **{side: "id", f"text_{side}": "text"}), side)
-
-
-def _aligned(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The rows whose ``text_a`` and ``text_b`` are similar, without those columns."""
-    return pairs.mapInArrow(partial(_align, threshold), pairs.drop("text_a", "text_b").schema)
-
-
 def _shortlist_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """The members of a tile whose outline allows a partner in another clan."""
     left, right = screened_pairs(tile, partial(may_be_similar, threshold, tile))
@@ -154,7 +158,12 @@ def _shortlist_tile(threshold: float, tile: pa.Table) -> pa.Table:
 
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """Links between clans that span the tile's similar candidates."""
-    left, right = own_pairs(tile, partial(may_be_similar, threshold, tile))
+
+    def are_candidates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        share_a_sketch = shared_keys(tile["sketches"], left, right) > 0
+        return share_a_sketch & may_be_similar(threshold, tile, left, right)
+
+    left, right = own_pairs(tile, are_candidates)
     involved = np.union1d(left, right)
     words = dict(zip(involved, word_hashes(tile["text"].take(involved).combine_chunks())))
     clan, links = tile["clan"].to_numpy().copy(), []
@@ -173,54 +182,73 @@ def _shortest(text_id: str) -> Sql:
 def _seekers(distinct: DataFrame) -> DataFrame:
     """The texts that share a bucket, with their ``length`` in words and all those ``places``.
 
-    A place has a ``bucket``, its ``size``, its shortest text as the ``pivot``, and ``pivot_length``.
+    A place has a ``bucket``, its shortest text as the ``pivot``, and ``pivot_length``.
     """
     placed = select(distinct, "id", "length", bucket="explode(keys)")
     facts = {"size": "count(*)", "pivot": _shortest("id"), "pivot_length": "min(length)"}
     shared = placed.join(per_key(placed, "bucket", **facts).where("size > 1"), "bucket")
-    places = "collect_list(struct(size, bucket, pivot, pivot_length))"
+    places = "collect_list(struct(bucket, pivot, pivot_length))"
     return aggregate(shared, "id", length="max(length)", places=places)
 
 
-def _clans(texts: DataFrame, threshold: float) -> DataFrame:
-    """For texts similar to some of their pivots: those ``pivots``, and the shortest as ``clan``."""
-    long_enough = f"filter(places, place -> place.pivot_length >= floor({threshold}D * length))"
-    pivots = f"array_remove(array_distinct({long_enough}.pivot), id)"
-    pairs = _with_text(select(texts, "id", text_b="text", a=f"explode({pivots})"), "a", texts)
-    similar = _aligned(extend(pairs, length="octet_length(text_a)"), threshold)
-    return aggregate(similar, "id", pivots="collect_list(a)", clan=_shortest("a"))
-
-
-def _links_in_small_buckets(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Links between clans, from the pairs that the pivot has not been part of."""
-    others = members.where("id != pivot")
-    buckets = aggregate(others, "bucket", all="collect_list(struct(id, clan))")
-    apart = "filter(all, other -> other.id > one.id AND other.clan != one.clan)"
-    pairs = select(extend(buckets, one="explode(all)"), "one", other=f"explode({apart})")
-    pairs = select(pairs, a="one.id", b="other.id", clan_a="one.clan", clan_b="other.clan")
-    pairs = _with_text(_with_text(pairs.repartition("b").distinct(), "b", texts), "a", texts)
-    return select(_aligned(pairs, threshold), a="clan_a", b="clan_b")
+def _sketched(digested: DataFrame, sketcher: Sketcher, stored: Store) -> tuple[DataFrame, DataFrame]:
+    """Every ``doc_id`` with the least ``id`` among its exact copies, and the ``_seekers``."""
+    schema = "doc_id bigint, digest binary, length int, keys array<bigint>"
+    sketches = digested.mapInArrow(partial(_sketch, sketcher), schema)
+    sketches = aggregate(sketches, "doc_id", least="min(struct(digest, length, keys))")
+    folded = {"id": "min(doc_id)", "length": "first(length)", "keys": "first(keys)"}
+    with staging(digested.sparkSession, "sketches") as briefly:
+        sketches = briefly(sketches.select("doc_id", "least.*"))
+        distinct = briefly(aggregate(sketches, "digest", **folded))
+        copies = sketches.join(distinct, "digest").select("doc_id", "id")
+        return stored(copies), stored(_seekers(distinct))
 
 
-def _links_in_crowds(
-    members: DataFrame, texts: DataFrame, threshold: float, block_size: int
+def _pivot_links(texts: DataFrame, threshold: float) -> DataFrame:
+    """Links from pivots ``a`` to the texts ``b`` of their buckets that are similar to them."""
+    long_enough = f"filter(places, place -> place.pivot_length >= floor({threshold}D * length))"
+    pivots = f"array_remove(array_distinct({long_enough}.pivot), id)"
+    pairs = select(texts, b="id", text_b="text", a=f"explode({pivots})")
+    pairs = pairs.join(select(texts, a="id", text_a="text"), "a")
+    return pairs.mapInArrow(partial(_align, threshold), "a bigint, b bigint")
+
+
+def _in_clans(
+    digested: DataFrame, seekers: DataFrame, threshold: float, stored: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The components that pivots make, and the texts that share a bucket with another of those."""
+    with staging(digested.sparkSession, "seeker-texts") as briefly:
+        texts = among(digested.withColumnRenamed("doc_id", "id"), seekers.select("id"))
+        texts = briefly(aggregate(texts, "id", text="min_by(text, digest)").join(seekers, "id"))
+        clans = connected_components(_pivot_links(texts, threshold))
+
+        placed = seekers.join(clans, "id", "left")
+        placed = select(placed, "id", clan="coalesce(component, id)", bucket="explode(places.bucket)")
+        mixed = per_key(placed, "bucket", mixed="min(clan) < max(clan)").where("mixed")
+        members = placed.join(mixed, "bucket")
+        members = briefly(aggregate(members, "id", "clan", sketches="collect_list(bucket)"))
+        return clans, stored(narrowed(texts.drop("places"), members, "id").join(members, "id"))
+
+
+def _links_between_clans(
+    texts: DataFrame, threshold: float, block_size: int, stored: Store
 ) -> DataFrame:
-    """Links between clans, from all pairs of ``members`` that their outlines do not rule out."""
-    members = members.select("bucket", "id", "clan")
-    outlines = texts.select("id", "length", "text").mapInArrow(
-        _outlines, "id bigint, length int, outline binary"
-    )
-    outlines = materialize(outlines, "outlines")
+    """Links that span all similar candidates among ``texts`` of different clans."""
+    paired = texts.select("id", "clan", "length", "text")
+    paired = paired.mapInArrow(_word_pairs, "id bigint, clan bigint, length int, pairs array<bigint>")
+    suspects = texts.join(prefix_buckets(paired, threshold), "id")
+    suspects = stored(suspects.mapInArrow(_outlines, extend(suspects, outline="X''").schema))
+
+    members = select(suspects, bucket="explode(buckets)", id="id", clan="clan")
     shortlist = (
-        tiled(members, block_size)
-        .join(outlines, "id")
+        tiled(members, _OUTLINES_PER_TEXT * block_size)
+        .join(suspects.select("id", "length", "outline"), "id")
         .groupBy(*TILE)
         .applyInArrow(lambda tile: _shortlist_tile(threshold, tile), members.schema)
     )
     return (
-        tiled(materialize(shortlist.distinct(), "shortlist"), block_size)
-        .join(outlines, "id")
-        .join(select(texts, "id", "text", buckets="places.bucket"), "id")
+        tiled(stored(shortlist.distinct()), block_size)
+        .join(suspects.drop("clan"), "id")
         .groupBy(*TILE)
         .applyInArrow(lambda tile: _link_tile(threshold, tile), "a bigint, b bigint")
     )
@@ -230,48 +258,30 @@ def duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
     sketcher: Sketcher | None = None,
-    crowd: int = 16,
     block_size: int = 128,
 ) -> DataFrame:
     """Per ``doc_id``: ``class_id``, the least id that links lead to, and whether it is ``kept``.
 
     With the default sketcher, texts whose five-word shingles have a Jaccard similarity J and keep
     their order agree on a sketch with probability J squared. That makes them candidates almost
-    surely from J = 0.8 up, with 99% from J = 0.27 and 92% at J = 0.2. ``crowd`` and ``block_size``
-    divide the work and do not change the classes.
+    surely from J = 0.8 up, with 99% from J = 0.27 and 92% at J = 0.2. ``block_size`` divides the
+    work and does not change the classes.
 
     Case and punctuation count, while the kind of white space does not. Null, empty and blank texts
     form one class. Rows that share an id count once, with the text of the least digest; rows
     without an id are left out. An empty table stays empty, and other columns are ignored.
     """
+    if not 0.5 < threshold <= 1:
+        raise ValueError("the threshold must be above 0.5 and at most 1")
     digested = extend(tables.texts(docs).where("doc_id IS NOT NULL"), digest=_DIGEST)
-    sketches = digested.mapInArrow(
-        partial(_sketch, sketcher or Sketcher()),
-        "doc_id bigint, digest binary, length int, keys array<bigint>",
-    )
-    sketches = aggregate(sketches, "doc_id", least="min(struct(digest, length, keys))")
-    sketches = materialize(sketches.select("doc_id", "least.*"), "sketches")
-    folded = {"id": "min(doc_id)", "length": "first(length)", "keys": "first(keys)"}
-    distinct = materialize(aggregate(sketches, "digest", **folded), "distinct-texts")
-    seekers = materialize(_seekers(distinct), "seekers")
-
-    texts = among(digested.withColumnRenamed("doc_id", "id"), seekers.select("id"))
-    texts = aggregate(texts, "id", text="min_by(text, digest)").join(seekers, "id")
-    texts = materialize(texts, "seeker-texts")
-    clans = materialize(_clans(texts, threshold), "clans")
-    members = seekers.join(clans, "id", "left").selectExpr(
-        "id", "coalesce(clan, id) AS clan", "inline(places)"
-    )
-
-    to_pivots = select(clans, a="clan", b="explode(array_append(pivots, id))")
-    in_small = _links_in_small_buckets(members.where(f"size <= {crowd}"), texts, threshold)
-    crowded = texts.where(f"array_max(places.size) > {crowd}")
-    in_crowds = _links_in_crowds(members.where(f"size > {crowd}"), crowded, threshold, block_size)
-
-    components = connected_components(to_pivots.union(in_small).union(in_crowds))
-    classes = distinct.join(components, "id", "left")
-    classes = select(classes, "digest", class_id="coalesce(component, id)")
-    return select(sketches.join(classes, "digest"), "doc_id", "class_id", kept="doc_id = class_id")
+    with staging(docs.sparkSession, "near-duplicates") as stored:
+        classes, seekers = _sketched(digested, sketcher or Sketcher(), stored)
+        clans, unsettled = _in_clans(digested, seekers, threshold, stored)
+        united = connected_components(_links_between_clans(unsettled, threshold, block_size, stored))
+        for components in (clans, united):
+            classes = classes.join(components, "id", "left")
+            classes = select(classes, "doc_id", id="coalesce(component, id)")
+        return materialize(select(classes, "doc_id", class_id="id", kept="doc_id = id"), "classes")
 
 
 def drop_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from inkgrade.llm import alignment, queries
+from inkgrade.llm import alignment, order_minhash, queries
 from inkgrade.llm.alignment import are_similar, banded_distance
 from inkgrade.llm.order_minhash import (
     Sketcher,
@@ -141,6 +141,26 @@ def test_pairs_that_meet_only_in_crowds_link_without_a_pivot(spark):
     assert {row.doc_id: row.class_id for row in found} == corpus.components(range(200), links)
 
 
+def test_a_boilerplate_crowd_is_not_tiled_and_loses_no_link(spark, monkeypatch):
+    passage = [f"shared{at}" for at in range(50)]
+    texts = [passage + [f"own{n}x{at}" for at in range(50)] for n in range(2000)]
+    # Twins right at the threshold, whose edits destroy as many word pairs as edits can.
+    changed = range(59, 99, 2)
+    texts += [[w + "!" * (at in changed) for at, w in enumerate(words)] for words in texts[:40]]
+    words = word_hashes(pa.array(map(" ".join, texts)))
+    keys = list(map(Sketcher().keys, words))
+    pairs = ((a, b) for a in range(40) for b in range(2000, 2040) if (keys[a] == keys[b]).any())
+    links = [(a, b) for a, b in pairs if full_distance(texts[a][50:], texts[b][50:]) <= 20]
+
+    n_tiled, tiled = [], order_minhash.tiled
+    monkeypatch.setattr(
+        order_minhash, "tiled", lambda *args: n_tiled.append(tiled(*args).count()) or tiled(*args)
+    )
+    found = duplicate_classes(corpus.documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert {row.doc_id: row.class_id for row in found} == corpus.components(range(2040), links)
+    assert len(links) == 40 and 0 < max(n_tiled) <= 80
+
+
 def test_outlines_pass_every_similar_pair_and_few_others():
     bases = [[f"w{n}x{at % 700}" for at in range(n)] for n in (0, 1, 5, 10, 200, 1000, 6000)]
     texts = [*bases, *(words[len(words) // 5 :] for words in bases)]
