@@ -5,27 +5,30 @@ grows with it, so it stays in a table of count shards. Documents send their trig
 which return one partial log-probability per document. Every trusted word has counts of its own.
 Only values per frequent word or per shard go to every task, and both have fixed bounds; the unigram
 counts of all other words are joined to the shards that hold them.
+
+The shards are asked in waves, and a wave's shuffle is released before the next one begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from inkgrade.frames import aggregate, extend, select
 from inkgrade.llm import ragged, tables
 from inkgrade.llm import trigram_shards as shards
+from inkgrade.llm.staging import Store, staging
+from inkgrade.llm.trigram_routing import addressed, map_records, records_of
 from inkgrade.llm.trigram_shards import CELL, HASHED, Codebook, look_up, rank
 from inkgrade.session import materialize
 
@@ -44,7 +47,6 @@ _SUMMARIES = ("spectrum", "hashed_words", *_WHOLE, *_SPANS)
 _SHARD = f"shard int, n_tokens bigint, {CELL}, " + ", ".join(
     f"{name} array<bigint>" for name in _SUMMARIES
 )
-_PROBE = f"task int, {CELL}, doc_ids array<bigint>, owners array<binary>"
 _REPLY = "group int, n int, doc_gaps array<binary>, n_tokens array<binary>, costs array<binary>"
 _COUNTS, _SPANNING, _UNIGRAMS, _PROBES = range(4)
 
@@ -173,20 +175,9 @@ class _Shard:
         return np.rint(-_UNITS_PER_NAT * np.log(p))
 
 
-def _map_records(rows: DataFrame, function, schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields lists of large records."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def as_batches(batches: Batches) -> Batches:
-        return (pa.RecordBatch.from_pylist(records, arrow_schema) for records in function(batches))
-
-    return rows.mapInArrow(as_batches, schema)
-
-
 def _grouped(batches: Batches, *keys: str) -> Iterator[tuple[object, Iterator[dict]]]:
     """The records of a sorted partition by group, one at a time."""
-    records = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
-    return groupby(records, itemgetter(*keys))
+    return groupby(records_of(batches), itemgetter(*keys))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -195,22 +186,17 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": distinct, "n": np.bincount(words, minlength=len(distinct))})
 
 
-def _count_trigrams(codebook: Codebook, batches: Batches) -> Iterator[list[dict]]:
+def _count_trigrams(codebook: Broadcast, batches: Batches) -> Iterator[shards.Counts]:
     for batch in ragged.sliced(batches, n_bytes=_BLOCK_BYTES):
-        keys, counts = shards.counted(codebook.trigrams(batch["text"])[0])
-        shard = codebook.shard_of(keys)
-        yield [
-            {"shard": shard[run.start], **shards.to_cell(keys[:, run], counts[run])}
-            for run in ragged.runs(shard)
-        ]
+        yield shards.counted(codebook.value.trigrams(batch["text"])[0])
 
 
-def _merge_counts(codebook: Codebook, batches: Batches) -> Iterator[list[dict]]:
+def _merge_counts(codebook: Broadcast, batches: Batches) -> Iterator[list[dict]]:
     """Each shard's counts, with what it knows of the bigrams' continuation counts."""
-    for shard, cells in _grouped(batches, "shard"):
+    for shard, cells in _grouped(batches, "task"):
         keys, counts = shards.total(map(shards.from_cell, cells))
         record = {"shard": shard, "n_tokens": counts.sum(), "spectrum": _spectrum(counts)}
-        yield [record | shards.to_cell(keys, counts) | _continuations(codebook, keys)]
+        yield [record | shards.to_cell(keys, counts) | _continuations(codebook.value, keys)]
 
 
 def _continuations(codebook: Codebook, trigrams: np.ndarray) -> dict[str, np.ndarray]:
@@ -229,28 +215,22 @@ def _continuations(codebook: Codebook, trigrams: np.ndarray) -> dict[str, np.nda
     }
 
 
-def _probe(codebook: Codebook, tasks: np.ndarray, batches: Batches) -> Iterator[list[dict]]:
-    """Each block's trigrams by task. A document's route depends on nothing but itself."""
-    for batch in ragged.sliced(batches, n_bytes=_BLOCK_BYTES):
-        doc_ids = batch["doc_id"].to_numpy()
-        hashes = ragged.mix(doc_ids.view(np.uint64))
-        both, counts = shards.counted(np.vstack(codebook.trigrams(batch["text"])))
-        keys, rows = both[:-1], both[-1]
-        shard_of, cells = codebook.shard_of(keys), []
-        for run in ragged.runs(shard_of):
-            first_task, next_task = tasks[shard_of[run.start] :][:2].tolist()
-            salt = hashes[rows[run]] % (next_task - first_task)
-            order = salt.argsort(kind="stable")
-            for part in ragged.runs(salt[order]):
-                at = run.start + order[part]
-                present = np.bincount(rows[at], minlength=len(batch)) > 0
-                cell = {
-                    "task": first_task + salt[order[part.start]],
-                    "doc_ids": doc_ids[present],
-                    "owners": shards.squeeze((np.cumsum(present) - 1)[rows[at]]),
-                }
-                cells.append(cell | shards.to_cell(keys.take(at, axis=1), counts[at]))
-        yield cells
+def _probes(codebook: Broadcast, asked: np.ndarray, batches: Batches) -> Iterator[shards.Counts]:
+    """Each block's trigrams for the shards that are ``asked``, with their ``doc_id``."""
+
+    def owned_trigrams(batch: pa.RecordBatch) -> np.ndarray:
+        keys, rows = codebook.value.trigrams(batch["text"])
+        at = np.flatnonzero(asked[codebook.value.shard_of(keys)])
+        return np.vstack([keys.take(at, axis=1), batch["doc_id"].to_numpy()[rows[at]]])
+
+    blocks = ragged.sliced(batches, n_bytes=_BLOCK_BYTES)
+    return map(shards.counted, map(owned_trigrams, blocks))
+
+
+def _task_of(codebook: Broadcast, tasks: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """One of the tasks of each probe's shard. A document's route depends on nothing but itself."""
+    shard, salt = codebook.value.shard_of(probes), ragged.mix(probes[3].view(np.uint64))
+    return tasks[shard] + salt.view(np.int64) % np.diff(tasks)[shard]
 
 
 def _join(smoothing: Smoothing, batches: Batches) -> Iterator[shards.Counts]:
@@ -266,15 +246,14 @@ def _join(smoothing: Smoothing, batches: Batches) -> Iterator[shards.Counts]:
                 continue
             shard = shard or _Shard(model, smoothing)
             keys, counts = shards.from_cell(record)
-            costs = counts * shard.costs(keys)
-            owners = shards.expand(record["owners"], record["n"])
-            sums = np.column_stack([np.bincount(owners, counts), np.bincount(owners, costs)])
-            yield np.array(record["doc_ids"], np.int64), sums.astype(np.int64)
+            costs, owned = counts * shard.costs(keys[:3]), pa.array(keys[3]).dictionary_encode()
+            sums = [np.bincount(owned.indices.to_numpy(), values) for values in (counts, costs)]
+            yield owned.dictionary.to_numpy(), np.column_stack(sums).astype(np.int64)
 
 
-def _reply(smoothing: Smoothing, n_groups: int, batches: Batches) -> Iterator[list[dict]]:
+def _reply(smoothing: Broadcast, n_groups: int, batches: Batches) -> Iterator[list[dict]]:
     """The documents' partial sums, in one cell for each hashed group of documents."""
-    for doc_ids, sums in shards.summed_in_bulks(_join(smoothing, batches)):
+    for doc_ids, sums in shards.summed_in_bulks(_join(smoothing.value, batches)):
         group = ragged.mix(doc_ids.view(np.uint64)) % n_groups
         order = group.argsort(kind="stable")
         yield [
@@ -300,10 +279,10 @@ def _add_up(batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": doc_ids, "n_tokens": sums[:, 0], "perplexity": perplexity})
 
 
-def _codebook(texts: DataFrame, n_codes: int, shard_tokens: int) -> Codebook:
+def _codebook(texts: DataFrame, n_codes: int, shard_tokens: int, stored: Store) -> Codebook:
     """Short codes for the most frequent words, and room in the shards for all words."""
     counted = aggregate(texts.mapInArrow(_count_words, "word bigint, n bigint"), "word", n="sum(n)")
-    counted = materialize(counted, "word-counts")
+    counted = stored(counted)
     total = aggregate(counted, tokens="coalesce(sum(n), 0)", once="count_if(n = 1)").first()
     top = counted.orderBy(F.desc("n"), "word").limit(n_codes).toArrow()
     hashes, coded = top["word"].to_numpy(), top["n"].to_numpy()
@@ -344,18 +323,52 @@ def _smoothing(counts: DataFrame, unigrams: DataFrame, n_ids: int) -> Smoothing:
     return Smoothing(preceded, n_bigrams, unseen, discount, *upper)
 
 
-@dataclass(frozen=True)
-class KneserNey:
-    """A trained model.
+def _shard_records(counts: DataFrame, spanning: DataFrame, unigrams: DataFrame) -> DataFrame:
+    """All that each ``shard`` needs, told apart by ``part``.
 
-    ``counts`` has one row per shard and ``unigrams`` one per word. ``spanning`` has the merged
-    continuation counts of bigrams whose first word spans shards.
+    That is its trigram counts, the merged continuation counts of its bigrams whose first word
+    spans shards, and the unigram counts of its hashed words.
     """
+    each_shard = "explode(sequence(first_shard, last_shard))"
+    lists = {"words": "all.word", "preceded": "all.preceded"}
+    by_middle = aggregate(
+        spanning,
+        *("middle", "first_shard", "last_shard"),
+        all="collect_list(struct(word, count AS preceded))",
+    )
+    spread = select(by_middle, "middle", shard=each_shard, part=str(_SPANNING), **lists)
+    hashed = select(counts, "shard", word="explode(hashed_words)").unionByName(
+        select(spanning.where(f"word >= {HASHED}"), "word", shard=each_shard)
+    )
+    by_shard = aggregate(
+        hashed.join(unigrams.where(f"word >= {HASHED}"), "word"),
+        "shard",
+        all="sort_array(collect_list(struct(word, preceded)))",
+    )
+    records = extend(counts.drop(*_SUMMARIES), part=str(_COUNTS))
+    for more in (spread, select(by_shard, "shard", part=str(_UNIGRAMS), **lists)):
+        records = records.unionByName(more, allowMissingColumns=True)
+    return records
+
+
+def _copied_to(tasks: np.ndarray, records: DataFrame) -> DataFrame:
+    """The records of each shard ``s``, once for every task from ``tasks[s]`` to the next."""
+
+    def to_every_task(batches: Batches) -> Batches:
+        for record in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            shard = record["shard"][0].as_py()
+            for task in range(tasks[shard], tasks[shard + 1]):
+                yield record.append_column("task", pa.array([task], pa.int32()))
+
+    return records.mapInArrow(to_every_task, extend(records, task="0").schema)
+
+
+@dataclass(frozen=True)
+class KneserNey:
+    """A trained model: the table of its shards' ``records``, and what they all share."""
 
     codebook: Codebook
-    counts: DataFrame
-    spanning: DataFrame
-    unigrams: DataFrame
+    records: DataFrame
     smoothing: Smoothing
 
     @classmethod
@@ -368,77 +381,67 @@ class KneserNey:
         ``shard_tokens`` bounds a task's memory. Neither changes the model.
         """
         texts = select(trusted, text="coalesce(text, '')")
-        codebook = _codebook(texts, n_codes, shard_tokens)
-
-        cells = _map_records(texts, partial(_count_trigrams, codebook), f"shard int, {CELL}")
-        cells = cells.repartitionById(codebook.n_shards, "shard").sortWithinPartitions("shard")
-        counts = _map_records(cells, partial(_merge_counts, codebook), _SHARD)
-        counts = materialize(counts, "trigrams")
-        spanning = counts.select(F.inline(F.arrays_zip(*_SPANS)))
-        spanning = aggregate(
-            spanning, "middle", "word", "first_shard", "last_shard", count="sum(count)"
-        )
-        spanning = materialize(spanning, "spanning-bigrams")
-        unigrams = materialize(_unigrams(counts, spanning), "unigrams")
-        smoothing = _smoothing(counts, unigrams, len(codebook.counts))
-        return cls(codebook, counts, spanning, unigrams, smoothing)
-
-    def perplexities(self, docs: DataFrame, probes_per_task: int = 16_000_000) -> DataFrame:
+        with staging(texts.sparkSession, "trigram-counts") as stored:
+            codebook = _codebook(texts, n_codes, shard_tokens, stored)
+            shared, n_shards = texts.sparkSession.sparkContext.broadcast(codebook), codebook.n_shards
+            read = partial(_count_trigrams, shared)
+            cells = addressed(texts, read, lambda keys: shared.value.shard_of(keys), n_shards)
+            cells = cells.repartitionById(n_shards, "task").sortWithinPartitions("task")
+            counts = stored(map_records(cells, partial(_merge_counts, shared), _SHARD))
+
+            spanning = counts.select(F.inline(F.arrays_zip(*_SPANS)))
+            spanning = aggregate(
+                spanning, "middle", "word", "first_shard", "last_shard", count="sum(count)"
+            )
+            spanning = stored(spanning)
+            unigrams = stored(_unigrams(counts, spanning))
+            smoothing = _smoothing(counts, unigrams, len(codebook.counts))
+            records = materialize(_shard_records(counts, spanning, unigrams), "trigram-shards")
+        return cls(codebook, records, smoothing)
+
+    def perplexities(
+        self, docs: DataFrame, probes_per_task: int = 16_000_000, n_waves: int = 2
+    ) -> DataFrame:
         """``doc_id``, ``n_tokens`` (the words and the end of the text) and ``perplexity``.
 
         A shard that expects more than ``probes_per_task`` trigrams is copied to several tasks.
+        More waves need less disk, and each reads the texts once. Neither changes the result.
         """
-        texts = tables.texts(docs).where("doc_id IS NOT NULL")
+        spark, texts = docs.sparkSession, tables.texts(docs).where("doc_id IS NOT NULL")
         n_docs = texts.count()
+        salts, n_groups = self._salts(n_docs, probes_per_task), 1 + n_docs // _DOCS_PER_GROUP
+        codebook, smoothing = map(spark.sparkContext.broadcast, (self.codebook, self.smoothing))
+
+        def replies(wave: int) -> DataFrame:
+            asked = np.arange(len(salts)) % n_waves == wave
+            tasks = ragged.offsets_of(salts * asked)
+            read, task_of = partial(_probes, codebook, asked), partial(_task_of, codebook, tasks)
+            probes = addressed(texts, read, task_of, int(tasks[-1]))
+            met = (
+                _copied_to(tasks, self.records.where(f"shard % {n_waves} = {wave}"))
+                .unionByName(extend(probes, part=str(_PROBES)), allowMissingColumns=True)
+                .repartitionById(int(tasks[-1]), "task")
+                .sortWithinPartitions("task", "part")
+            )
+            return map_records(met, partial(_reply, smoothing, n_groups), _REPLY)
+
+        with staging(spark, "partial-sums") as stored:
+            waves = [stored(replies(wave)) for wave in range(min(n_waves, len(salts)))]
+            found = (
+                reduce(DataFrame.union, waves)
+                .repartitionById(n_groups, "group")
+                .sortWithinPartitions("group")
+                .mapInArrow(_add_up, "doc_id bigint, n_tokens bigint, perplexity double")
+            )
+            return materialize(found, "perplexities")
+
+    def _salts(self, n_docs: int, probes_per_task: int) -> np.ndarray:
+        """How many tasks each shard needs for so many documents like the trusted ones."""
         codebook = self.codebook
         growth = n_docs / max(codebook.counts[shards.BOUNDARY], 1)
         sizes = np.full(codebook.n_shards, codebook.shard_tokens)
         sizes[-1] = codebook.counts.sum() % codebook.shard_tokens
-        for shard, n_tokens in self.counts.select("shard", "n_tokens").collect():
+        counted = self.records.where(f"part = {_COUNTS}").select("shard", "n_tokens")
+        for shard, n_tokens in counted.collect():
             sizes[shard] = max(sizes[shard], n_tokens)
-        salts = 1 + (sizes * growth / probes_per_task).astype(np.int64)
-        tasks, n_groups = ragged.offsets_of(salts), 1 + n_docs // _DOCS_PER_GROUP
-
-        probes = _map_records(texts, partial(_probe, codebook, tasks), _PROBE)
-        met = (
-            self._copied_to(tasks)
-            .unionByName(extend(probes, part=str(_PROBES)), allowMissingColumns=True)
-            .repartitionById(int(tasks[-1]), "task")
-            .sortWithinPartitions("task", "part")
-        )
-        return (
-            _map_records(met, partial(_reply, self.smoothing, n_groups), _REPLY)
-            .repartitionById(n_groups, "group")
-            .sortWithinPartitions("group")
-            .mapInArrow(_add_up, "doc_id bigint, n_tokens bigint, perplexity double")
-        )
-
-    def _copied_to(self, tasks: np.ndarray) -> DataFrame:
-        """The records of each shard ``s``, once for every task from ``tasks[s]`` to the next."""
-
-        def to_every_task(batches: Batches) -> Batches:
-            for record in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-                shard = record["shard"][0].as_py()
-                for task in range(tasks[shard], tasks[shard + 1]):
-                    yield record.append_column("task", pa.array([task], pa.int32()))
-
-        each_shard = "explode(sequence(first_shard, last_shard))"
-        lists = {"words": "all.word", "preceded": "all.preceded"}
-        by_middle = aggregate(
-            self.spanning,
-            *("middle", "first_shard", "last_shard"),
-            all="collect_list(struct(word, count AS preceded))",
-        )
-        spanning = select(by_middle, "middle", shard=each_shard, part=str(_SPANNING), **lists)
-        hashed = select(self.counts, "shard", word="explode(hashed_words)").unionByName(
-            select(self.spanning.where(f"word >= {HASHED}"), "word", shard=each_shard)
-        )
-        by_shard = aggregate(
-            hashed.join(self.unigrams.where(f"word >= {HASHED}"), "word"),
-            "shard",
-            all="sort_array(collect_list(struct(word, preceded)))",
-        )
-        model = extend(self.counts.drop("n_tokens", *_SUMMARIES), part=str(_COUNTS))
-        for more in (spanning, select(by_shard, "shard", part=str(_UNIGRAMS), **lists)):
-            model = model.unionByName(more, allowMissingColumns=True)
-        return model.mapInArrow(to_every_task, extend(model, task="0").schema)
+        return 1 + (sizes * growth / probes_per_task).astype(np.int64)

@@ -10,28 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.session import scratch_folder, write_table
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    # Otherwise Spark keeps shuffle files until its driver happens to collect garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over on its way to Python, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 Store = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, shuffle files go as soon as the action that they served has ended.
-
-    Otherwise Spark keeps them until its driver happens to collect garbage.
-    """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Within the block, shuffle files go when their action ends, and Python gets small batches."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL}
     try:
+        for name, value in _FRUGAL.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @contextmanager
 def staging(spark: SparkSession, label: str) -> Iterator[Store]:
-    """Yield a function that stores a table in the shared folder until the block ends."""
-    with releasing_shuffles(spark), scratch_folder(spark, label) as folder:
+    """Work ``frugally``, with a function that stores a table until the block ends."""
+    with frugally(spark), scratch_folder(spark, label) as folder:
         numbers = count()
         yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")

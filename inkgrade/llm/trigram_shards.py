@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -77,17 +77,22 @@ class Codebook:
         rows = np.repeat(np.arange(len(texts)), np.diff(offsets) + 1)
         return np.stack([middle, first, last]), rows
 
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return ragged.offsets_of(self.counts)
+
     def _room(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each word's room starts, and its size. A hashed word is a single point."""
-        slot = np.minimum(ids, len(self.counts) - 1)
-        within = np.maximum(ids - HASHED, 0) / HASHED * self.counts[-1]
-        start = ragged.offsets_of(self.counts)[slot] + within.astype(np.int64)
-        return start, np.where(ids < HASHED, self.counts[slot], 0)
+        start, size = self._starts[:-1].take(ids, mode="clip"), self.counts.take(ids, mode="clip")
+        hashed = np.flatnonzero(ids >= HASHED)
+        start[hashed] += ((ids[hashed] - HASHED) / HASHED * self.counts[-1]).astype(np.int64)
+        size[hashed] = 0
+        return start, size
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         """Rises with the key. A context takes room in proportion to its two words' frequencies."""
         start, size = self._room(trigrams[0])
-        within = size * (self._room(trigrams[1])[0] / max(self.counts.sum(), 1))
+        within = size * (self._room(trigrams[1])[0] / max(self._starts[-1], 1))
         return (start + within.astype(np.int64)) // self.shard_tokens
 
     def shard_range(self, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +118,8 @@ def expand(planes: list[bytes], n: int) -> np.ndarray:
 
 
 _GAPS = ("middle_gaps", "first_gaps", "last_gaps")
-CELL = "n int, n_codes int, n_hashes int, " + ", ".join(
-    f"{name} array<binary>" for name in (*_GAPS, "hash_gaps", "repeats")
+CELL = "n int, n_codes int, n_hashes int, owner_ids binary, " + ", ".join(
+    f"{name} array<binary>" for name in (*_GAPS, "hash_gaps", "repeats", "owners")
 )
 
 
@@ -122,8 +127,10 @@ def to_cell(keys: np.ndarray, counts: np.ndarray) -> dict:
     """Sorted trigrams and their counts as the columns in ``CELL``.
 
     A cell lists its hashes once and numbers them on from the codes. Each word is stored as the gap
-    to that of the previous key, as long as the two keys agree up to it.
+    to that of the previous key, as long as the two keys agree up to it. A fourth row of the keys,
+    if there is one, has the id of the document that owns each trigram.
     """
+    keys, owners = np.split(keys, [len(_GAPS)])
     n_codes = int(keys.max(initial=0, where=keys < HASHED)) + 1
     hashes = np.unique(keys[keys >= HASHED])
     cell = {
@@ -139,6 +146,9 @@ def to_cell(keys: np.ndarray, counts: np.ndarray) -> dict:
         gaps = np.where(agree, np.diff(words, prepend=0), words)
         cell[name] = squeeze(gaps)
         agree &= gaps == 0
+    for owned in map(pc.dictionary_encode, owners):
+        cell["owner_ids"] = owned.dictionary.to_numpy().astype("<i8").tobytes()
+        cell["owners"] = squeeze(owned.indices.to_numpy())
     return cell
 
 
@@ -153,17 +163,41 @@ def from_cell(cell: dict) -> Counts:
     hashes = HASHED + np.cumsum(expand(cell["hash_gaps"], cell["n_hashes"]))
     is_hashed = keys >= cell["n_codes"]
     keys[is_hashed] = hashes[keys[is_hashed] - cell["n_codes"]]
+    if cell.get("owner_ids"):
+        owners = np.frombuffer(cell["owner_ids"], "<i8").take(expand(cell["owners"], cell["n"]))
+        keys = np.vstack([keys, owners])
     return keys, expand(cell["repeats"], cell["n"]) + 1
 
 
+def _narrowed(values: np.ndarray) -> tuple[np.ndarray, int]:
+    """Small numbers that sort as the values do, and how many bits they take."""
+    if len(values) and not 0 <= values.min() <= values.max() < 2 * len(values):
+        encoded = pc.dictionary_encode(values)
+        ranks = pc.rank(encoded.dictionary).to_numpy().view(np.int64)
+        values = ranks.take(encoded.indices.to_numpy())
+    return values, int(values.max(initial=0)).bit_length()
+
+
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """As ``np.lexsort(keys[::-1])``, by sorting integers that hold a few rows and a position."""
+    order = places = np.arange(keys.shape[1])
+    packed, used = places.copy(), len(places).bit_length()
+    place_bits = used
+    for row, n_bits in map(_narrowed, keys[::-1]):
+        if used + n_bits > 63:
+            order = order.take(np.sort(packed) & (1 << place_bits) - 1)
+            packed, used = places.copy(), place_bits
+        packed |= (row if order is places else row.take(order)) << used
+        used += n_bits
+    return order.take(np.sort(packed) & (1 << place_bits) - 1)
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, the order that sorts all keys, and where each starts in that order."""
-    rows = np.atleast_2d(keys)
-    order = np.lexsort(tuple(rows[::-1]))
-    is_new = np.zeros(len(order), bool)
-    for row in rows:
-        is_new[ragged.run_starts(row[order])] = True
-    return keys[..., order[is_new]], order, np.flatnonzero(is_new)
+    order = sorting_order(np.atleast_2d(keys))
+    keys = keys.take(order, axis=-1)
+    starts = ragged.run_starts(*np.atleast_2d(keys))
+    return keys.take(starts, axis=-1), order, starts
 
 
 def summed(parts: list[Counts]) -> Counts:

@@ -1,9 +1,10 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from inkgrade.llm import kneser_ney, queries, tables
+from inkgrade.llm import kneser_ney, queries, tables, trigram_routing, trigram_shards
 from inkgrade.llm.kneser_ney import KneserNey, discounts
 from inkgrade.llm.perplexity_filter import apply_thresholds, filter_by_perplexity
 from tests.llm import corpus
@@ -15,7 +16,7 @@ class TextbookModel:
     def __init__(self, texts: list[list[str]]):
         self.known = {word for text in texts for word in text}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
-        self.followers, self.discounts = defaultdict(dict), {}
+        self.followers, self.discounts, self.sums = defaultdict(dict), {}, {}
         for order in (3, 2, 1):
             spectrum = Counter(counts.values())
             self.discounts[order] = discounts([spectrum[n] for n in (1, 2, 3, 4)])
@@ -32,8 +33,10 @@ class TextbookModel:
         seen, discount = self.followers[gram[:-1]], self.discounts[len(gram)]
         if not seen:
             return lower
-        own, freed = seen.get(gram[-1], 0), sum(discount[min(n, 3)] for n in seen.values())
-        return (own - discount[min(own, 3)] + freed * lower) / sum(seen.values())
+        if gram[:-1] not in self.sums:
+            self.sums[gram[:-1]] = sum(discount[min(n, 3)] for n in seen.values()), sum(seen.values())
+        own, (freed, total) = seen.get(gram[-1], 0), self.sums[gram[:-1]]
+        return (own - discount[min(own, 3)] + freed * lower) / total
 
     def perplexity(self, text) -> float:
         grams = self.trigrams(text)
@@ -46,12 +49,31 @@ def test_discounts_worked_by_hand():
     assert discounts([3, 0, 0, 0]).tolist() == discounts([1, 1, 9, 1]).tolist() == [0, 0.5, 1, 1.5]
 
 
+@pytest.mark.parametrize("n, spread", [(0, 1), (500, 3), (100_000, 90_000), (100_000, 1 << 62)])
+def test_keys_are_sorted_row_by_row(n, spread):
+    keys = np.random.default_rng(0).integers(-spread, spread, (4, n))
+    keys[0], keys[1] = keys[0] % 2, abs(keys[1])
+    assert (trigram_shards.sorting_order(keys) == np.lexsort(keys[::-1])).all()
+
+
+@pytest.mark.parametrize("n_tasks", [1, 20, 2000, 1_000_000])
+def test_a_block_makes_few_cells_however_many_tasks_there_are(n_tasks):
+    bulk = trigram_shards.counted(np.random.default_rng(0).integers(n_tasks, size=(4, 50_000)))
+    widths = trigram_routing.range_widths(n_tasks)
+    cells = trigram_routing.cut(bulk, bulk[0][0], widths[0], n_tasks, sender=12_345)
+    assert len(cells) <= trigram_routing.FAN_OUT and len(widths) <= 3 and widths[-1] == 1
+    assert max(cell["task"] for cell in cells) < n_tasks
+    np.testing.assert_equal(trigram_shards.total(map(trigram_shards.from_cell, cells)), bulk)
+
+
 @pytest.mark.parametrize("n_codes", [0, 120, 10**4])
 @pytest.mark.parametrize("shard_tokens, probes_per_task", [(10**6, 10**6), (400, 300)])
 def test_sharded_perplexities_equal_the_textbook_model(
     spark, n_codes, shard_tokens, probes_per_task, monkeypatch
 ):
     monkeypatch.setattr(kneser_ney, "_DOCS_PER_GROUP", 20)
+    if n_codes == 120:
+        monkeypatch.setattr(trigram_routing, "FAN_OUT", 6)
     texts = [corpus.prose(seed, 20 + 5 * seed) for seed in range(50)]
     texts += [["ka"] * 500, ["never", "seen", "ka", "before"], [], ["to"]]
     textbook = TextbookModel(texts[:40])
@@ -108,3 +130,18 @@ def test_the_query_rejects_junk_and_keeps_unseen_prose(spark, small_dir):
     judged = queries.perplexity_verdicts(spark, small_dir).join(unseen, "doc_id")
     kept = judged.toPandas().groupby("junk").kept
     assert kept.mean()[False] > 0.9 and kept.mean()[True] < 0.1
+
+
+def test_the_query_equals_the_textbook_model_and_plain_quantiles(spark, tiny_dir):
+    docs, labels = (tables.load(spark, tiny_dir, name) for name in ("documents", "labels"))
+    found = queries.perplexity_verdicts(spark, tiny_dir).join(docs.drop("lang"), "doc_id").toPandas()
+    words = found.text.map(lambda text: [word.lower().strip(".,;:") for word in text.split()])
+    is_trusted = found.doc_id.isin(tables.trusted(docs, labels).toPandas().doc_id)
+    expected = words.map(TextbookModel(list(words[is_trusted & ~found.held_out])).perplexity)
+    np.testing.assert_allclose(found.perplexity, expected, rtol=1e-5)
+
+    found["step"] = np.ceil(1000 * np.log(expected))
+    for _, rows in found.groupby("lang"):
+        parts = (rows.step, 0.8), (rows.step[rows.held_out], 0.995)
+        last = max(np.quantile(x, share, method="inverted_cdf") for x, share in parts if len(x))
+        assert (rows.kept == (rows.step <= last)).all()
