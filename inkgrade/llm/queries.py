@@ -15,6 +15,7 @@ from inkgrade.llm.language_model import TextModel
 from inkgrade.llm.order_minhash import duplicate_classes
 from inkgrade.llm.perplexity_filter import filter_by_perplexity
 from inkgrade.llm.pii_labelers import CERTAIN
+from inkgrade.llm.staging import staging
 from inkgrade.llm.token_alignment import LINK, align_tokens, link_counts, score_links
 from inkgrade.llm.token_counts import TokenCountCache
 from inkgrade.llm.token_files import write_token_files
@@ -165,9 +166,10 @@ def cross_tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     files = tokenizer_file(PACKING_TOKENIZER), tokenizer_file("piece_bpe_32k.model")
     aligned = align_tokens(tables.load(spark, data_dir, "documents"), *files)
     digested = extend(aligned, groups_sha256="if(groups = '', '', sha2(groups, 256))")
-    stored = materialize(digested.drop("groups"), "token-links")
-    stored = extend(stored, n_links=f"octet_length(links) div {LINK.itemsize}")
-    # Tokens are never empty, so a group ends in exactly one link.
-    scored = extend(score_links(stored, link_counts(stored)), n_groups="n_links")
     counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    return select(scored, "doc_id", *counts, "groups_sha256")
+    with staging(spark, "token-links") as stored:
+        linked = stored(digested.drop("groups"))
+        linked = extend(linked, n_links=f"octet_length(links) div {LINK.itemsize}")
+        # Tokens are never empty, so a group ends in exactly one link.
+        scored = extend(score_links(linked, link_counts(linked)), n_groups="n_links")
+        return materialize(select(scored, "doc_id", *counts, "groups_sha256"), "token-alignment")

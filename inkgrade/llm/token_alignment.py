@@ -9,8 +9,7 @@ looked up by its ids.
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,14 +24,14 @@ from inkgrade.functions.sql import Sql
 from inkgrade.llm import ragged, tables
 from inkgrade.llm.tokenizing import ID
 from inkgrade.llm.vocabularies import Vocabulary, read_vocabulary
-from inkgrade.llm.workers import PerWorker, WordCache
+from inkgrade.llm.workers import PerWorker
 
 # Two ids in a row, read as one number: the first tokenizer's in the low half.
 LINK = np.dtype("<i8")
 
 _NO_ID = 0xFFFFFFFF
 _TEXT_BYTES_AT_ONCE = 1 << 20
-_LINK_BYTES_AT_ONCE = 16 << 20
+_LINK_BYTES_AT_ONCE = 8 << 20
 _ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, groups string, links binary"
 
 Batches = Iterator[pa.RecordBatch]
@@ -62,9 +61,9 @@ class _Side:
 
     def __init__(self, vocabulary: Vocabulary):
         spelled = vocabulary.token_bytes()
-        self.lengths = list(map(len, spelled))
         self._bytes = pa.array(spelled, pa.large_binary())
-        self._sizes = np.array(self.lengths, np.int32)
+        self._sizes = np.array(list(map(len, spelled)), np.int32)
+        self._decimals = pa.array(map(str, range(len(spelled))), pa.string())
         self._starts_with_space = np.array([token.startswith(b" ") for token in spelled])
         self._tokenizer = vocabulary.tokenizer()
         probe, _ = self._tokenizer.encode(pa.array(["a"]))
@@ -81,10 +80,42 @@ class _Side:
         places = np.flatnonzero(self._starts_with_space.take(ids))
         return places, ragged.offsets_of(self._sizes.take(ids))[places]
 
+    def ends(self, ids: np.ndarray) -> np.ndarray:
+        """The byte offset at which each token ends."""
+        return np.cumsum(self._sizes.take(ids), dtype=np.int64)
 
-class _WindowMemo(WordCache):
-    max_words = 200_000
-    max_word_length = 24 * ID.itemsize
+    def listed(self, ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        """The ids between each cut and the next, written with commas."""
+        return pc.binary_join(pa.ListArray.from_arrays(cuts, self._decimals.take(ids)), ",")
+
+
+class _WindowMemo:
+    """The alignments of windows met before, bounded in the number and the length of the windows."""
+
+    max_windows = 200_000
+    max_window_bytes = 24 * ID.itemsize
+
+    def __init__(self):
+        nothing = pa.array([], pa.binary())
+        self._known = pa.record_batch(dict.fromkeys(("window", "groups", "links"), nothing))
+
+    def recall(
+        self, windows: pa.Array, learn: Callable[[pa.Array], pa.RecordBatch]
+    ) -> pa.RecordBatch:
+        """A row for each of the distinct ``windows``; ``learn`` gets only those that are new.
+
+        When full, it forgets the newest entries: frequent windows are met first.
+        """
+        places = pc.index_in(windows, self._known["window"]).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        places[is_new] = len(self._known) + np.arange(is_new.sum())
+        learned = learn(windows.filter(is_new))
+        found = pa.concat_batches([self._known, learned]).take(places)
+
+        is_short = pc.binary_length(learned["window"]).to_numpy() <= self.max_window_bytes
+        learned = learned.filter(is_short)[: self.max_windows // 4]
+        self._known = pa.concat_batches([self._known[: self.max_windows - len(learned)], learned])
+        return found
 
 
 class _Aligner:
@@ -102,11 +133,9 @@ class _Aligner:
         a, b = a.only_of(alignable), b.only_of(alignable)
 
         windows, per_text = self._windows(a, b)
-        distinct = windows.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = [self._memo.get(window) or self._learn(window) for window in distinct]
+        found = self._memo.recall(windows.dictionary, self._learn)
         groups, links = (
-            ragged.joined(pa.array(part, pa.large_binary()).take(windows.indices), per_text)
-            for part in ([groups for groups, _ in found], [links for _, links in found])
+            ragged.joined(found[name].take(windows.indices), per_text) for name in ("groups", "links")
         )
         return {
             "n_a": np.diff(a.offsets),
@@ -125,29 +154,35 @@ class _Aligner:
         a_cuts = np.append(a_places[np.isin(a_starts, b_starts, kind="table")], len(a.ids))
         b_cuts = np.append(b_places[np.isin(b_starts, a_starts, kind="table")], len(b.ids))
         sides = ragged.binary_rows(a.ids, a_cuts), ragged.binary_rows(b.ids, b_cuts)
-        windows = pc.binary_join_element_wise(*sides, struct.pack("<I", _NO_ID))
+        windows = pc.binary_join_element_wise(*sides, _NO_ID.to_bytes(ID.itemsize))
         return windows.dictionary_encode(), a_cuts.searchsorted(a.offsets)
 
-    def _learn(self, window: bytes) -> tuple[bytes, bytes]:
-        """Align one window: its groups as text, each closed by a semicolon, and its links."""
-        ids = struct.unpack(f"<{len(window) // ID.itemsize}I", window)
-        middle = ids.index(_NO_ID)
-        a_lengths, b_lengths, b_ids = self._a.lengths, self._b.lengths, iter(ids[middle + 1 :])
-        groups, links, a_part, b_part, ahead = [], [], [], [], 0
-        for a_id in ids[:middle]:
-            a_part.append(str(a_id))
-            ahead += a_lengths[a_id]
-            while ahead > 0:
-                b_id = next(b_ids)
-                b_part.append(str(b_id))
-                ahead -= b_lengths[b_id]
-            if ahead == 0:
-                groups.append(f"{','.join(a_part)}|{','.join(b_part)};")
-                links += a_id, b_id
-                a_part, b_part = [], []
-        aligned = "".join(groups).encode(), struct.pack(f"<{len(links)}I", *links)
-        self._memo.remember(window, aligned)
-        return aligned
+    def _learn(self, windows: pa.Array) -> pa.RecordBatch:
+        """Each window's ``groups`` as text, every one closed by a semicolon, and its ``links``.
+
+        Both sides of a window cover the same bytes, so all windows are aligned as one sequence.
+        """
+        data, offsets = ragged.flat_bytes(windows)
+        ids, offsets = data.view(ID), offsets // ID.itemsize
+        is_divider = ids == _NO_ID
+        in_a = np.cumsum(is_divider) == np.arange(len(windows)).repeat(np.diff(offsets))
+        a_ids, b_ids = ids[in_a], ids[~in_a & ~is_divider]
+        a_ends, b_ends = self._a.ends(a_ids), self._b.ends(b_ids)
+        a_cuts, b_cuts = (
+            np.flatnonzero(np.append(True, np.isin(own, other, kind="table")))
+            for own, other in ((a_ends, b_ends), (b_ends, a_ends))
+        )
+        a_text, b_text = self._a.listed(a_ids, a_cuts), self._b.listed(b_ids, b_cuts)
+        groups = pc.binary_join_element_wise(a_text, "|", b_text, ";", "")
+        links = np.column_stack([a_ids[a_cuts[1:] - 1], b_ids[b_cuts[1:] - 1]]).ravel().view(LINK)
+        per_window = a_cuts.searchsorted(ragged.offsets_of(in_a)[offsets])
+        return pa.record_batch(
+            {
+                "window": windows,
+                "groups": ragged.joined(groups, per_window),
+                "links": ragged.binary_rows(links, per_window),
+            }
+        )
 
 
 def _align(aligner: PerWorker, batches: Batches) -> Batches:

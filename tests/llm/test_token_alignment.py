@@ -110,12 +110,20 @@ def test_groups_can_be_read_as_arrays_and_scored_by_another_corpus(spark):
 def test_a_window_is_aligned_once(monkeypatch):
     aligner, learned = token_alignment._Aligner(tuple(map(read_vocabulary, files()))), []
     learn = aligner._learn
-    monkeypatch.setattr(aligner, "_learn", lambda window: learned.append(window) or learn(window))
+    monkeypatch.setattr(aligner, "_learn", lambda new: learned.extend(new.to_pylist()) or learn(new))
     aligner.align(pa.array(["one two one", "two three"]))
     aligner.align(pa.array(["three two one four"]))
     assert len(learned) == len(set(learned)) == 4
 
 
+def test_a_full_memo_changes_no_result(monkeypatch):
+    vocabularies = tuple(map(read_vocabulary, files()))
+    texts = [pa.array([" ".join(corpus.prose(seed, 80))]) for seed in range(8)]
+    expected = list(map(token_alignment._Aligner(vocabularies).align, texts))
+    monkeypatch.setattr(token_alignment._WindowMemo, "max_windows", 20)
+    assert list(map(token_alignment._Aligner(vocabularies).align, texts)) == expected
+
+
 def test_a_vocabulary_that_drops_bytes_is_refused(spark):
     with pytest.raises(ValueError, match="do not spell out"):
         align_tokens(corpus.documents(spark, []), tokenizer_file("word_bpe_49k.json"), files()[1])
