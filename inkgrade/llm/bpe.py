@@ -17,11 +17,11 @@ from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import aggregate, extend, select
 from inkgrade.llm import ragged, tables
+from inkgrade.llm.split_pattern import Splitter, library_classes
 from inkgrade.llm.tokenizing import ID
 from inkgrade.llm.workers import PerWorker, WordCache
 
@@ -77,30 +77,23 @@ class _Vocabulary(WordCache):
         return ids
 
 
-def _pieces(pattern: regex.Pattern, text: str) -> list[str]:
-    pieces = pattern.findall(text, concurrent=False)
-    if sum(map(len, pieces)) != len(text):
-        raise ValueError("the split pattern leaves some characters unmatched")
-    return pieces
-
-
-def _find_boundaries(pattern: regex.Pattern, batches: Batches) -> Batches:
+def _find_boundaries(splitter: PerWorker, batches: Batches) -> Batches:
     for batch in ragged.sliced(batches, "body"):
-        ends = []
+        split, ends = splitter.get().pieces, []
         for chunk in batch.select(["start", "body", "overlap"]).to_pylist():
-            settled = _pieces(pattern, chunk["body"] + chunk["overlap"])[:-_UNSETTLED_PIECES]
+            settled = split(chunk["body"] + chunk["overlap"])[:-_UNSETTLED_PIECES]
             ends.append(list(accumulate(map(len, settled), initial=chunk["start"])))
         kept = batch.select(["doc_id", "digest", "start", "body", "copies"])
         yield kept.append_column("ends", pa.array(ends, pa.list_(pa.int32())))
 
 
-def _encode(vocabulary: PerWorker, pattern: regex.Pattern, batches: Batches) -> Batches:
+def _encode(vocabulary: PerWorker, splitter: PerWorker, batches: Batches) -> Batches:
     for batch in ragged.sliced(batches):
-        ids_of, encoded = vocabulary.get().__getitem__, []
+        ids_of, split, encoded = vocabulary.get().__getitem__, splitter.get().pieces, []
         for text, ends in zip(batch["text"].to_pylist(), batch["ends"].to_numpy(False)):
             proven = [0, *ends.tolist()]
             pieces = [text[start:end] for start, end in pairwise(proven)]
-            encoded.append(b"".join(map(ids_of, pieces + _pieces(pattern, text[proven[-1] :]))))
+            encoded.append(b"".join(map(ids_of, pieces + split(text[proven[-1] :]))))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(encoded, pa.binary())})
 
 
@@ -138,12 +131,12 @@ class ByteBpe:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError(f"{ranks_path} lacks a rank for some single byte")
         self._vocabulary = PerWorker(spark, _Vocabulary, ranks)
-        self._pattern = regex.compile(pattern)
+        self._splitter = PerWorker(spark, Splitter, (pattern, library_classes(pattern)))
         self._chunk_chars, self._overlap_chars = chunk_chars, overlap_chars
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the ``ids`` of its ``text``."""
-        encode = partial(_encode, self._vocabulary, self._pattern)
+        encode = partial(_encode, self._vocabulary, self._splitter)
         return self.pretokenize(docs).mapInArrow(encode, "doc_id bigint, ids binary")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -154,9 +147,9 @@ class ByteBpe:
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """``decode(encode(docs))`` within one Python worker."""
-        vocabulary, pattern = self._vocabulary, self._pattern
+        vocabulary, splitter = self._vocabulary, self._splitter
         return self.pretokenize(docs).mapInArrow(
-            lambda batches: _decode(vocabulary, _encode(vocabulary, pattern, batches)),
+            lambda batches: _decode(vocabulary, _encode(vocabulary, splitter, batches)),
             "doc_id bigint, ids binary, decoded binary",
         )
 
@@ -166,7 +159,7 @@ class ByteBpe:
         is_long = f"octet_length(text) > {self._chunk_chars}"
         short = extend(texts.where(f"NOT {is_long}"), ends="CAST(array() AS array<int>)")
         bounded = self._chunks(texts.where(is_long)).mapInArrow(
-            partial(_find_boundaries, self._pattern),
+            partial(_find_boundaries, self._splitter),
             "doc_id bigint, digest string, start int, body string, copies int, ends array<int>",
         )
         return short.unionByName(_stitch(bounded))

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from inkgrade.llm import bpe, queries
+from inkgrade.llm.split_pattern import Splitter, library_classes
 from inkgrade.llm.tokenizing import ID, tokenizer_file
 from tests.llm import corpus
 
@@ -36,6 +37,22 @@ def test_merging_equals_the_library(piece):
     assert bpe.merge(piece.encode(), RANKS) == UNSPLIT.encode_ordinary(piece)
 
 
+def test_every_code_point_is_classed_as_the_library_does():
+    splitter = Splitter((bpe.SPLIT_PATTERN, library_classes(bpe.SPLIT_PATTERN)))
+    # Planes 4 to 13 are unassigned, and the last two are for private use.
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    text = "".join(f"{chr(code)}'s" for code in codes)
+    found = [rank for piece in splitter.pieces(text) for rank in UNSPLIT.encode_ordinary(piece)]
+    assert np.array_equal(found, LIBRARY.encode_ordinary(text))
+
+
+def test_recently_added_characters_get_the_library_ids(spark):
+    texts = ["\u088f's", "a\U00011de0's \U000323b0'll 1\u088f " * 20]
+    codec = bpe.ByteBpe(spark, RANKS_FILE, chunk_chars=48, overlap_chars=24)
+    found = sorted(codec.encode(corpus.documents(spark, enumerate(texts))).collect())
+    assert [row.ids for row in found] == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("chunk, overlap", [(16_384, 256), (48, 24), (7, 3)])
 def test_ids_do_not_depend_on_the_chunks(spark, chunk, overlap):
     rng = random.Random(chunk)
