@@ -1,7 +1,12 @@
-"""The likelihood of a text in each language: a multinomial over hashed byte trigrams."""
+"""The likelihood of a text in each language: a multinomial over hashed byte trigrams.
+
+A model that judges the texts it learned from would repeat their labels, the wrong ones too. So it
+can be cross-fitted: a hash puts every text in one of two halves, and the other half judges it.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkgrade.frames import aggregate, select
+from inkgrade.functions.sql import Sql, column, literal_array
 from inkgrade.llm import ragged
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
@@ -24,6 +31,15 @@ _BUCKETS = 1 << _BUCKET_BITS
 _NOISE = 0.1
 
 
+def language_of(tag: Sql) -> Sql:
+    """The language in a tag such as ``en-US`` or ``PT_br``; empty if it starts with no letter."""
+    return f"lower(regexp_extract(trim(string({tag})), '^[A-Za-z]*', 0))"
+
+
+def _fold(text: Sql, n_folds: int) -> Sql:
+    return f"int(pmod(xxhash64({text}), {n_folds}))"
+
+
 def trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A bucket for the trigram around every letter byte, and the texts' offsets among them.
 
@@ -40,38 +56,66 @@ def trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in ragged.sliced(batches):
-        for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+        for group in batch["group"].unique():
+            texts = batch["text"].filter(pc.equal(batch["group"], group))
             counts = np.bincount(trigram_buckets(texts)[0])
             seen = np.flatnonzero(counts)
-            yield pa.record_batch(
-                {"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]}
-            )
+            yield pa.record_batch({"slot": group.as_py() * _BUCKETS + seen, "n": counts[seen]})
+
+
+def _commonest(rows: DataFrame, limit: int) -> list[str]:
+    sizes = aggregate(rows.where(f"lang NOT IN ('', '{UNDETERMINED}')"), "lang", n="count(*)")
+    found = sizes.orderBy(F.desc("n"), "lang").take(limit + 1)
+    if len(found) > limit:
+        log.warning("more than %d languages: the rarer ones count as unlabelled", limit)
+    return sorted(row.lang for row in found[:limit])
+
+
+def _sum_weights(log_ratios: np.ndarray, texts: pa.Array) -> np.ndarray:
+    buckets, offsets = trigram_buckets(texts)
+    filled, buckets = np.flatnonzero(np.diff(offsets)), buckets.astype(np.intp)
+    sums = np.zeros((len(texts), len(log_ratios)))
+    for language, weights in enumerate(log_ratios):
+        sums[filled, language] = np.add.reduceat(weights[buckets], offsets[filled], dtype=np.float64)
+    return sums
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """``languages`` ends with ``UNDETERMINED``, under which all trigrams are equally likely."""
+    """``languages`` ends with ``UNDETERMINED``, under which all trigrams are equally likely.
+
+    ``log_ratios`` has the weights for the texts of each of the ``n_folds``.
+    """
 
     languages: tuple[str, ...]
     log_ratios: Broadcast
+    n_folds: int
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> TextModel:
-        """Count the trigrams of every ``text`` that has a ``lang``; other rows are ignored."""
-        rows = select(labelled, "text", lang="lower(lang)").where(f"lang != '{UNDETERMINED}'")
-        labels = rows.select("lang").distinct().take(MAX_LANGUAGES + 1)
-        languages = sorted(row.lang for row in labels)
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"more than {MAX_LANGUAGES} language labels")
-        counted = rows.mapInArrow(_count, "lang string, bucket bigint, n bigint")
-        found = aggregate(counted, "lang", "bucket", n="sum(n)").toArrow()
-        counts = np.zeros((len(languages), _BUCKETS))
-        row = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
-        counts[row, found["bucket"].to_numpy()] = found["n"].to_numpy()
-        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        log_ratios = np.log((1 - _NOISE) * shares * _BUCKETS + _NOISE).astype(np.float32)
-        return cls((*languages, UNDETERMINED), rows.sparkSession.sparkContext.broadcast(log_ratios))
+    def fit(
+        cls, labelled: DataFrame, cross_fitted: bool = False, max_languages: int = 256
+    ) -> TextModel:
+        """Count the trigrams of every ``text`` that has a ``lang``, less any region or script.
+
+        The model goes to every task, so it holds the ``max_languages`` with the most texts; rarer
+        labels count as none. If ``cross_fitted``, no text or copy of it is judged by its own counts,
+        unless the other half has no labelled text at all.
+        """
+        rows = select(labelled, "text", lang=language_of("lang"))
+        languages, n_folds = _commonest(rows, max_languages), 1 + cross_fitted
+        place = f"array_position(CAST({literal_array(languages)} AS ARRAY<STRING>), lang)"
+        group = f"{_fold('text', n_folds)} * {len(languages)} + {place} - 1"
+        rows = select(rows.where(f"{place} > 0"), "text", group=group)
+        found = aggregate(rows.mapInArrow(_count, "slot bigint, n bigint"), "slot", n="sum(n)")
+        slots, n = (part.to_numpy() for part in found.toArrow())
+
+        counts = np.zeros((n_folds, len(languages), _BUCKETS), np.float32)
+        counts.put(slots, n)
+        judges = [other if other.any() else own for own, other in zip(counts, counts[::-1])]
+        shares = judges / np.maximum(np.sum(judges, axis=2, keepdims=True), 1)
+        log_ratios = np.log((1 - _NOISE) * shares * _BUCKETS + _NOISE)
+        shared = rows.sparkSession.sparkContext.broadcast(log_ratios)
+        return cls((*languages, UNDETERMINED), shared, n_folds)
 
     def log_likelihoods(self, text: str) -> Column:
         """Per language, relative to ``UNDETERMINED``; all zero for a text without letters.
@@ -81,14 +125,12 @@ class TextModel:
         log_ratios, width = self.log_ratios, len(self.languages)
 
         @F.arrow_udf("array<double>")
-        def text_log_likelihoods(texts: pa.Array) -> pa.Array:
+        def text_log_likelihoods(texts: pa.Array, folds: pa.Array) -> pa.Array:
             scores = np.zeros((len(texts), width))
-            for rows in ragged.by_size(texts, 1 << 20):
-                buckets, offsets = trigram_buckets(texts[rows])
-                filled, buckets = np.flatnonzero(np.diff(offsets)), buckets.astype(np.intp)
-                for language, weights in enumerate(log_ratios.value):
-                    sums = np.add.reduceat(weights[buckets], offsets[filled], dtype=np.float64)
-                    scores[rows.start + filled, language] = sums / 3
+            for rows in ragged.by_size(texts, 2 << 20):
+                for fold in folds[rows].unique().to_pylist():
+                    at = rows.start + np.flatnonzero(folds[rows].to_numpy() == fold)
+                    scores[at, :-1] = _sum_weights(log_ratios.value[fold], texts.take(at)) / 3
             return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * width, scores.ravel())
 
-        return text_log_likelihoods(text)
+        return text_log_likelihoods(text, F.expr(_fold(column(text), self.n_folds)))

@@ -109,8 +109,8 @@ def sum_of_squares_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page (by ``page_id``) and of every document (by ``doc_id``).
 
-    The documents' labels train the text model. Pages bring their markup and address as evidence,
-    and a document's source stands for its host.
+    The documents' labels train the text model, but none is judged by its own. Pages bring their
+    markup and address as evidence, and a document's source stands for its host.
     """
     docs, pages = (tables.load(spark, data_dir, name) for name in ("documents", "pages"))
     pages = select(
@@ -118,8 +118,8 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     evidence = select(docs, "doc_id", "text", host="source")
     evidence = evidence.unionByName(pages, allowMissingColumns=True)
-    judged = identify_languages(evidence, TextModel.fit(docs), host="host", declared="declared")
-    return judged.drop("text")
+    model = TextModel.fit(docs, cross_fitted=True)
+    return identify_languages(evidence, model, host="host", declared="declared", dropped=["text"])
 
 
 def cached_token_counts(

@@ -1,9 +1,11 @@
 """The pages and addresses here are made up for the tests."""
 
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from inkgrade.frames import select
 from inkgrade.llm import queries, tables, web_pages
@@ -99,3 +101,51 @@ def test_the_query_covers_pages_and_documents(spark, tiny_dir):
     assert found.doc_id.nunique() == tables.load(spark, tiny_dir, "documents").count()
     assert len(pages) == found.page_id.count() > 0
     assert (pages.text_language == [re.search("/(..)/", url)[1] for url in pages.url]).mean() > 0.95
+
+
+def test_a_wrong_label_does_not_confirm_itself(spark, small_dir):
+    docs = tables.load(spark, small_dir, "documents")
+    chosen = docs.where("lang = 'en' AND n_chars > 1000").orderBy("doc_id").first().doc_id
+    docs = select(docs, "doc_id", "text", lang=f"if(doc_id = {chosen}, 'xx', lang)")
+    found = identify_languages(docs, TextModel.fit(docs, cross_fitted=True))
+    assert found.where(f"doc_id = {chosen}").first().language == "en"
+
+
+def test_labels_lose_their_region_and_the_commonest_are_modelled(spark, caplog):
+    labels = ["de-AT", " DE_ch", "fr", "fr-CA", "xx", "??", "und"]
+    rows = corpus.table(spark, [(label, GERMAN) for label in labels], "lang string, text string")
+    assert TextModel.fit(rows).languages == ("de", "fr", "xx", "und")
+    assert TextModel.fit(rows, max_languages=2).languages == ("de", "fr", "und")
+    assert "count as unlabelled" in caplog.text
+
+
+def plain_trigrams(text: str) -> Counter:
+    data = [byte if byte > 127 or chr(byte).isalpha() else 0 for byte in f" {text.lower()} ".encode()]
+    codes = (a << 16 | b << 8 | c for a, b, c in zip(data, data[1:], data[2:]) if b)
+    return Counter(code * 0x9E3779B1 % 2**32 >> 16 for code in codes)
+
+
+def test_the_query_equals_plain_python(spark, tiny_dir, tmp_path):
+    # A few letters each, so that the texts leave the hosts something to decide.
+    docs = tables.load(spark, tiny_dir, "documents")
+    docs = select(docs, "doc_id", "lang", "n_chars", source="lang", text="'e' || left(text, 9)")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    tables.load(spark, tiny_dir, "pages").limit(0).write.parquet(f"{tmp_path}/pages.parquet")
+    found = {row.doc_id: row for row in queries.corpus_languages(spark, str(tmp_path)).collect()}
+
+    docs, counts, own = docs.collect(), defaultdict(Counter), {}
+    names = [*sorted({doc.lang for doc in docs}), "und"]
+    half = {doc: xxh64_intdigest(doc.text.encode(), seed=42) % 2 for doc in docs}
+    for doc in docs:
+        counts[half[doc], doc.lang] += plain_trigrams(doc.text)
+    for doc in docs:
+        seen, grams = (counts[1 - half[doc], name] for name in names[:-1]), plain_trigrams(doc.text)
+        ratios = ([0.9 * 2**16 * n[g] / n.total() + 0.1 for g in grams.elements()] for n in seen)
+        likelihoods = np.cbrt([*map(np.prod, ratios), 1])
+        own[doc] = likelihoods / likelihoods.sum()
+    overall = (sum(own.values()) + 1) / (len(docs) + len(names))
+    for doc in docs:
+        others = sum(own[other] for other in docs if other.source == doc.source and other != doc)
+        posterior = (others + 10 * overall) * own[doc]
+        assert found[doc.doc_id].language == names[posterior.argmax()]
+        assert found[doc.doc_id].confidence == pytest.approx(max(posterior) / sum(posterior), 1e-4)
