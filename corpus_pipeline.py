@@ -4,8 +4,9 @@
 
 Each stage reads what the one before it wrote, so a lost executor costs part of one stage at most.
 The stages take null and repeated values as their operators do; null and blank texts already fail
-the quality rules, and repeated rows end at deduplication. Extra columns are dropped, and an empty
-table stays empty.
+the quality rules, and repeated rows end at deduplication. Of equal texts the least id stays, and a
+tie between languages is too unclear to keep. Very long texts are judged whole and cut only when they
+are packed. Extra columns are dropped, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -39,11 +40,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is clear, and set ``lang`` to it.
 
-    The model learns from the documents that have a ``lang``. If none has, there is nothing to
-    judge by, and all stay as they are.
+    The model learns from the documents that have a ``lang``, and judges none by its own label. If
+    none has, there is nothing to judge by, and all stay as they are.
     """
     docs = _documents(docs)
-    model = TextModel.fit(docs)
+    model = TextModel.fit(docs, cross_fitted=True)
     if model.languages == (UNDETERMINED,):
         return docs
     judged = identify_languages(docs, model, host="source")
