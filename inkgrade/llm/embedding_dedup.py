@@ -2,7 +2,8 @@
 
 Every node of a tree splits its vectors by a random hyperplane of its own, and vectors close to the
 plane spill into both children. A node's plane follows from a hash of its path, so tasks route
-vectors through the whole forest with no fitted state.
+vectors through the whole forest with no fitted state but a centre. Embeddings often lean in a
+common direction, and planes through the origin would then leave most of them on one side.
 
 A vector reaches dozens of leaves, so only a 32-byte signature of it is sent there. Vectors whose
 signatures are close within a leaf form a shortlist. Only shortlisted vectors are shuffled again, to
@@ -37,6 +38,41 @@ _SIGNATURE_BITS = 256
 # the same in every tree, so one unlucky vector would miss a whole crowd.
 _SIGNATURE_SHARE = 0.001
 _VALUES_AT_ONCE = 1 << 22
+# The centre is fitted on at most so many distinct vectors, chosen by their digests.
+CENTRE_SAMPLE = 1024
+# Links that look wider than this cosine from the centre would need more trees than centring saves.
+_WIDEST_LINK = 0.5
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@dataclass(frozen=True)
+class Centre:
+    """The ``point`` that planes pass through. Seen from it, a link has at least this ``cosine``.
+
+    That bound holds for all but the hundredth of the vectors that lie closest to the point.
+    """
+
+    point: np.ndarray
+    cosine: float
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, threshold: float) -> Centre:
+        """The mean direction, or as near it as pays. Linked vectors count once, however many."""
+        sample = _unit(sample)
+        sample = sample[~np.tril(sample @ sample.T >= threshold, -1).any(axis=1)]
+        for point in np.outer(np.arange(10, 0, -1) / 10, sample.mean(axis=0)):
+            squares = np.square(sample - point).sum(axis=1)
+            near = min(np.quantile(squares, 0.01, method="lower"), 1)
+            if 1 - threshold <= (1 - _WIDEST_LINK) * near:
+                return cls(point, 1 - (1 - threshold) / near)
+        return cls(np.empty(0), threshold)
+
+    def around(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors' directions as seen from here; those of another length stay as they are."""
+        return _unit(vectors) - self.point if vectors.shape[1] == len(self.point) else vectors
 
 
 @dataclass(frozen=True)
@@ -109,11 +145,22 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _route(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _centre(points: DataFrame, threshold: float) -> Centre:
+    """For the sample's most common length of vector."""
+    sample = points.orderBy("digest").limit(CENTRE_SAMPLE).select("vector").toArrow()["vector"]
+    widths = pc.list_value_length(sample).to_numpy()
+    if not len(widths):
+        return Centre(np.empty(0), threshold)
+    return Centre.fit(_matrix(sample.filter(widths == np.bincount(widths).argmax())), threshold)
+
+
+def _route(
+    centre: Centre, forest: Forest, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         widths = pc.list_value_length(batch["vector"]).to_numpy()
         for rows in (batch.filter(widths == width) for width in np.unique(widths)):
-            vectors = _matrix(rows["vector"])
+            vectors = centre.around(_matrix(rows["vector"]))
             leaves = pa.array(forest.leaves(vectors), pa.list_(pa.int64()))
             signed = pa.array(map(bytes, signatures(vectors)), pa.binary())
             yield rows.append_column("leaves", leaves).append_column("signature", signed)
@@ -205,7 +252,8 @@ def link_vectors(
     Returns per id ``n_links``, the other vectors linked to it directly; ``component_id``, the
     least id that links lead to; and ``kept``, whether that is its own. No pair below the threshold
     is linked. One at the threshold is found with probability ``recall`` or more at any table size,
-    closer ones more surely and equal ones always. Large leaves are tiled, never cut short.
+    closer ones more surely and equal ones always; see ``Centre`` for the few that are less sure.
+    Large leaves are tiled, never cut short.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing,
     and neither do vectors of different lengths. Rows that share an id count once, with their
@@ -224,17 +272,18 @@ def link_vectors(
     )
     members = materialize(members, "vectors")
     sound = members.where("usable")
-    by_signature = 1 - _SIGNATURE_SHARE * (1 - recall)
-    forest = Forest.sized(sound.count(), threshold, recall / by_signature, leaf_size, spill)
-
     points = aggregate(sound, "digest", id="min(vec_id)", copies="count(*)", vector="first(vector)")
+    centre, by_signature = _centre(points, threshold), 1 - _SIGNATURE_SHARE * (1 - recall)
+    forest = Forest.sized(sound.count(), centre.cosine, recall / by_signature, leaf_size, spill)
+
     schema = extend(points, leaves="CAST(NULL AS array<bigint>)", signature="binary(NULL)").schema
-    points = materialize(points.mapInArrow(partial(_route, forest), schema), "leaves")
+    points = materialize(points.mapInArrow(partial(_route, centre, forest), schema), "leaves")
 
     block_size = 2 * leaf_size
     cores = materialize(_cores(points, threshold, block_size), "cores")
     in_clans = extend(points.join(cores.drop("copies"), "id", "left"), clan="coalesce(anchor, id)")
-    placed = _shortlisted(in_clans.drop("anchor"), bit_limit(threshold, by_signature), block_size)
+    limit = bit_limit(centre.cosine, by_signature)
+    placed = _shortlisted(in_clans.drop("anchor"), limit, block_size)
     placed = extend(placed, bucket="explode(buckets)")
     compared = tiled(placed, block_size).groupBy(*TILE).applyInArrow(
         lambda tile: _compare(threshold, tile), "id bigint, root bigint, n_links bigint"

@@ -5,7 +5,15 @@ import pytest
 
 from inkgrade.llm import queries
 from inkgrade.llm.components import connected_components
-from inkgrade.llm.embedding_dedup import Forest, bit_limit, differing_bits, link_vectors, signatures
+from inkgrade.llm.embedding_dedup import (
+    CENTRE_SAMPLE,
+    Centre,
+    Forest,
+    bit_limit,
+    differing_bits,
+    link_vectors,
+    signatures,
+)
 from inkgrade.llm.tiles import TILE, tiled
 from tests.llm import corpus
 
@@ -98,3 +106,38 @@ def test_the_query_has_a_row_for_every_vector(spark, tiny_dir):
     found = queries.embedding_duplicates(spark, tiny_dir)
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"]
     assert found.count() == spark.read.parquet(f"{tiny_dir}/embeddings.parquet").count()
+
+
+def leaning(rng, n: int, mean_cosine: float) -> np.ndarray:
+    """Unit vectors that share one direction, so that unrelated ones have about this cosine."""
+    return at_cosine(rng, np.tile(unit(rng.standard_normal(64)), (n, 1)), np.sqrt(mean_cosine))
+
+
+def test_vectors_that_share_a_direction_fill_the_leaves_evenly():
+    vectors = leaning(np.random.default_rng(0), 20_000, 0.7)
+    centre = Centre.fit(vectors[:CENTRE_SAMPLE], 0.9)
+    forest = Forest.sized(len(vectors), centre.cosine, recall=0.99, leaf_size=256, spill=0.1)
+    sizes = np.unique_counts(np.concatenate(forest.leaves(centre.around(vectors)))).counts
+    assert np.median(sizes) < 256 and sizes.max() < 3 * 256
+    signed = signatures(centre.around(vectors[:1000]))
+    assert np.mean(differing_bits(signed, signed) <= bit_limit(centre.cosine, 0.99999)) < 0.03
+
+
+def test_a_crowd_of_near_copies_does_not_move_the_centre():
+    rng = np.random.default_rng(0)
+    sample = np.vstack([leaning(rng, 350, 0.99), leaning(rng, 650, 0)])
+    assert np.linalg.norm(Centre.fit(sample, 0.9).point) < 0.1
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.7])
+def test_the_query_finds_planted_links_and_no_others(spark, tmp_path, mean_cosine):
+    rng = np.random.default_rng(2)
+    base = leaning(rng, 2400, mean_cosine)
+    twins = at_cosine(rng, base[:400], 0.901), at_cosine(rng, base[400:600], 0.899)
+    vectors = np.vstack([base, *twins]).astype(np.float32).astype(float)
+    rows = corpus.table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.embedding_duplicates(spark, str(tmp_path)).toPandas().sort_values("vec_id")
+
+    n_links = (unit(vectors) @ unit(vectors).T >= 0.9).sum(axis=1) - 1
+    assert (found.n_links <= n_links).all() and found.n_links.sum() >= 0.97 * n_links.sum() > 700
