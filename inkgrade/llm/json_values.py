@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import json
-import math
 import operator
 import re
 from collections.abc import Iterator
+from decimal import Context, Decimal
 from fractions import Fraction
 from urllib.parse import unquote
 
+import pyarrow.compute as pc
+
 Schema = dict | bool
 
+# Numbers are exact, and may have digits up to so many places before and after the point.
+_MAX_PLACES = 500
+_EXACT = Context(prec=2 * _MAX_PLACES + 1)
+# References let a short schema name exponentially many rules, so a check may apply only so many.
+_FREE_STEPS, _STEPS_PER_CHARACTER = 10_000, 100
+
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
     "integer": (int,),
-    "number": (int, float),
+    "number": (int, float, Decimal),
     "string": (str,),
     "array": (list,),
     "object": (dict,),
@@ -40,12 +48,19 @@ _NOTES = {
 }
 _NESTING = {"$ref", "additionalProperties", "items", "prefixItems", "properties", "required"}
 
+_plain = json.JSONEncoder(ensure_ascii=False).encode
+
 
-def _number(text: str) -> int | float:
-    value = float(text)
-    if not math.isfinite(value):
-        raise ValueError(f"{text} is not a finite number")
-    return int(value) if value.is_integer() else value
+def _number(text: str) -> int | Decimal:
+    """The exact value, however it is spelled."""
+    try:
+        value = Decimal(text)
+        rounded = value.quantize(Decimal(1).scaleb(-_MAX_PLACES), context=_EXACT).normalize(_EXACT)
+    except ArithmeticError as error:
+        raise ValueError("a number is too large") from error
+    if rounded != value:
+        raise ValueError("a number is too fine, or none at all")
+    return int(rounded) if rounded == rounded.to_integral_value() else rounded
 
 
 def _object(pairs: list[tuple[str, object]]) -> dict:
@@ -55,19 +70,23 @@ def _object(pairs: list[tuple[str, object]]) -> dict:
 
 
 def canonical(value: object) -> str:
-    """Keys sorted, no spaces, and no escapes but the required ones."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """Keys sorted, no spaces, no escapes but the required ones, and no needless zeros."""
+    if isinstance(value, dict):
+        members = (f"{_plain(key)}:{canonical(value[key])}" for key in sorted(value))
+        return f"{{{','.join(members)}}}"
+    if isinstance(value, list):
+        return f"[{','.join(map(canonical, value))}]"
+    return str(value).lower() if isinstance(value, Decimal) else _plain(value)
 
 
 def parse(text: str | None) -> object:
     """The value of JSON text, whole numbers as integers. Raises ValueError if there is none.
 
-    Repeated keys, non-finite numbers, lone surrogates and runaway nesting are refused too.
+    Repeated keys, numbers beyond 500 places, lone surrogates and runaway nesting are refused too.
     """
+    numbers = dict.fromkeys(("parse_float", "parse_int", "parse_constant"), _number)
     try:
-        value = json.loads(
-            text or "", parse_float=_number, parse_constant=_number, object_pairs_hook=_object
-        )
+        value = json.loads(text or "", object_pairs_hook=_object, **numbers)
         canonical([[value]]).encode()
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
@@ -85,7 +104,13 @@ def _referenced(root: Schema, reference: str) -> Schema:
     return root
 
 
-def _meets(value: object, keyword: str, wanted, root: Schema) -> bool:
+def _has_match(pattern: str, text: str) -> bool:
+    """By Arrow's RE2, which takes linear time and raises ValueError if a pattern would not."""
+    pattern = re.sub(r"\\u(\w{4})|\\.", lambda m: rf"\x{{{m[1]}}}" if m[1] else m[0], pattern)
+    return pc.match_substring_regex(text, pattern).as_py()
+
+
+def _meets(value: object, keyword: str, wanted, root: Schema, steps: Iterator[int]) -> bool:
     if keyword in _BOUNDS:
         kind, within = _BOUNDS[keyword]
         applies = type(value) in _TYPES[kind]
@@ -99,7 +124,7 @@ def _meets(value: object, keyword: str, wanted, root: Schema) -> bool:
         case "const":
             return canonical(value) == canonical(wanted)
         case "pattern":
-            return not isinstance(value, str) or bool(re.search(wanted, value))
+            return not isinstance(value, str) or _has_match(wanted, value)
         case "multipleOf" if wanted > 0:
             applies = type(value) in _TYPES["number"]
             return not applies or Fraction(str(value)) % Fraction(str(wanted)) == 0
@@ -107,38 +132,44 @@ def _meets(value: object, keyword: str, wanted, root: Schema) -> bool:
             applies = wanted and isinstance(value, list)
             return not applies or len(set(map(canonical, value))) == len(value)
         case "not":
-            return any(violations(value, wanted, root=root))
+            return any(_broken(value, wanted, "$", root, steps))
         case "anyOf" | "oneOf" | "allOf":
-            n_met = sum(not any(violations(value, option, root=root)) for option in wanted)
+            n_met = sum(not any(_broken(value, option, "$", root, steps)) for option in wanted)
             return {"anyOf": n_met > 0, "oneOf": n_met == 1, "allOf": n_met == len(wanted)}[keyword]
     raise ValueError(f"the schema keyword {keyword} is not supported")
 
 
-def violations(
-    value: object, schema: Schema, path: str = "$", root: Schema | None = None
-) -> Iterator[str]:
+def violations(value: object, schema: Schema) -> Iterator[str]:
     """Each JSON Schema rule that ``value`` breaks, as ``path: keyword``.
 
-    A ``$ref`` points into ``root``, by default the schema itself. A reference to another document,
-    or a keyword that is not checked here, raises rather than lets values through.
+    It raises rather than lets a value through on a ``$ref`` to another document, a keyword that is
+    not checked here, a pattern that looks around or back, or rules out of all proportion to the value.
     """
-    root = schema if root is None else root
+    steps = range(_FREE_STEPS + _STEPS_PER_CHARACTER * len(canonical(value)))
+    return _broken(value, schema, "$", schema, iter(steps))
+
+
+def _broken(
+    value: object, schema: Schema, path: str, root: Schema, steps: Iterator[int]
+) -> Iterator[str]:
+    if next(steps, None) is None:
+        raise ValueError("the schema takes too many steps")
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path}: not allowed"]
         return
     for keyword in sorted(schema.keys() - _NOTES - _NESTING):
-        if not _meets(value, keyword, schema[keyword], root):
+        if not _meets(value, keyword, schema[keyword], root, steps):
             yield f"{path}: {keyword}"
     if "$ref" in schema:
-        yield from violations(value, _referenced(root, schema["$ref"]), path, root)
+        yield from _broken(value, _referenced(root, schema["$ref"]), path, root, steps)
     if isinstance(value, list):
         leading = schema.get("prefixItems", [])
         for at, item in enumerate(value):
             rule = leading[at] if at < len(leading) else schema.get("items", True)
-            yield from violations(item, rule, f"{path}[{at}]", root)
+            yield from _broken(item, rule, f"{path}[{at}]", root, steps)
     if isinstance(value, dict):
         missing = (name for name in schema.get("required", []) if name not in value)
         yield from (f"{path}.{name}: required" for name in missing)
         for name in sorted(value):
             rule = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], rule, f"{path}.{name}", root)
+            yield from _broken(value[name], rule, f"{path}.{name}", root, steps)

@@ -4,12 +4,14 @@ A call may depend on calls in its own or an earlier message. Turn order satisfie
 so a topological order needs a sort only within each message. No step gathers a conversation, and
 calls and results are counted per identifier before they are joined, so neither a very long
 conversation nor a much reused identifier piles up.
+
+That count, and every fault of linking, is worked out on identifiers and digests alone. Contents and
+arguments are then shuffled once, which both folds repeated rows and brings a call to its result.
 """
 
 from __future__ import annotations
 
 import heapq
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions.sql import Sql
 from inkgrade.llm import json_values
+from inkgrade.llm.staging import staging
 from inkgrade.operators.lookup import Lookup
 from inkgrade.session import materialize
 
@@ -36,6 +39,7 @@ MESSAGES = {
 
 _LINES = "conv_id bigint, turn bigint, step int, kind string, call_id string"
 _KEY = ["conv_id", "call_id"]
+_NO_PROBLEMS: Sql = "CAST(array() AS array<string>)"
 
 
 def call_order(ids: list[str | None], depends_on: list[list[str] | None]) -> list[int]:
@@ -71,12 +75,13 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
         "steps", topological_steps("tool_calls.id", "tool_calls.depends_on")
     )
     calls = callers.selectExpr(
-        "conv_id", "turn", "inline(arrays_zip(tool_calls, steps)) AS (call, step)"
+        "conv_id", "turn", "part", "inline(arrays_zip(tool_calls, steps)) AS (call, step)"
     )
     return select(
         calls,
         "conv_id",
         "turn",
+        part="concat(part, ':', step)",
         step="abs(step)",
         in_cycle="step < 0",
         call_id="call.id",
@@ -89,9 +94,8 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
 def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Per identifier: how many calls carry it, the turn of the first, and the earliest result."""
     called = aggregate(calls.dropna(subset=_KEY), *_KEY, n_calls="count(*)", called_at="min(turn)")
-    answered = aggregate(results, *_KEY, result="min(struct(turn, content))")
-    ledger = called.join(answered.hint("shuffle_hash"), _KEY, "left")
-    return materialize(ledger, "ledger").hint("shuffle_hash")
+    answered = aggregate(results, *_KEY, result="min(struct(turn, part))")
+    return called.join(answered.hint("shuffle_hash"), _KEY, "left")
 
 
 def _flags(**conditions: Sql) -> Sql:
@@ -99,22 +103,18 @@ def _flags(**conditions: Sql) -> Sql:
     return f"array_compact(array({', '.join(named)}))"
 
 
-def _linked_calls(calls: DataFrame, ledger: DataFrame, tools: DataFrame) -> DataFrame:
-    calls = extend(calls, place="struct(conv_id, turn, depends_on)")
-    needs = select(calls, "conv_id", "turn", "place", call_id="explode(depends_on)")
+def _call_faults(calls: DataFrame, ledger: DataFrame) -> DataFrame:
+    needs = select(calls, "conv_id", "turn", "part", call_id="explode(depends_on)")
     unmet = aggregate(
         needs.join(ledger, _KEY, "left").where("n_calls IS NULL OR called_at > turn"),
-        "place",
+        "part",
         needs_unknown="bool_or(n_calls IS NULL)",
         needs_later="bool_or(called_at > turn)",
     )
-    schemas = Lookup.measured(aggregate(tools, "name", schema="min(schema)"), "name")
-    calls = schemas.attach(calls, "name", "place", schema="schema", is_known="true")
     return select(
-        calls.join(unmet, "place", "left").join(ledger, _KEY, "left"),
-        *("conv_id", "turn", "step", "call_id", "name", "arguments", "depends_on", "schema"),
-        kind="'call'",
-        content="if(n_calls = 1, result.content, NULL)",
+        calls.join(unmet, "part", "left").join(ledger, _KEY, "left"),
+        "part",
+        alone="n_calls IS DISTINCT FROM 1",
         problems=_flags(
             repeated_id="n_calls > 1",
             no_result="result IS NULL",
@@ -122,11 +122,57 @@ def _linked_calls(calls: DataFrame, ledger: DataFrame, tools: DataFrame) -> Data
             dependency_cycle="in_cycle",
             unknown_dependency="needs_unknown",
             later_dependency="needs_later",
-            unknown_tool="is_known IS NULL",
         ),
     )
 
 
+def _result_faults(results: DataFrame, ledger: DataFrame) -> DataFrame:
+    problems = _flags(
+        no_call="n_calls IS NULL",
+        extra_result="n_calls = 1 AND result.part != part",
+        repeated_id="n_calls > 1",
+    )
+    return select(results.join(ledger, _KEY, "left"), "part", alone="true", problems=problems)
+
+
+def _link_faults(calls: DataFrame, results: DataFrame) -> Lookup:
+    """Each call or result that has ``problems``, and whether it stays ``alone`` on its line."""
+    with staging(calls.sparkSession, "call-ledger") as stored:
+        calls = stored(calls.select(*_KEY, "turn", "part", "in_cycle", "depends_on").distinct())
+        results = stored(results.select(*_KEY, "turn", "part").distinct())
+        ledger = stored(_ledger(calls, results)).hint("shuffle_hash")
+        faults = _call_faults(calls, ledger).union(_result_faults(results, ledger))
+        return Lookup.measured(materialize(faults.where("size(problems) > 0"), "link-faults"), "part")
+
+
+def _by_line(parts: DataFrame, faults: Lookup) -> DataFrame:
+    """Calls or results once each, with their ``problems`` and the key of their ``line``."""
+    parts = faults.attach(parts, "part", "spark_partition_id()", alone="alone", problems="problems")
+    line = "if(alone, part, concat(conv_id, '/', call_id))"
+    parts = extend(parts, line=line, problems=f"coalesce(problems, {_NO_PROBLEMS})")
+    return parts.drop("part", "alone").dropDuplicates(["line"])
+
+
+def _linked(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
+    """A row for each call, with its result and its tool's schema, and for each result left over."""
+    faults = _link_faults(calls, results)
+    results = select(_by_line(results, faults), "line", result="struct(*)")
+    lines = _by_line(calls, faults).join(results.hint("shuffle_hash"), "line", "full")
+    schemas = Lookup.measured(aggregate(tools, "name", schema="min(schema)"), "name")
+    is_call = "step IS NOT NULL"
+    unknown = _flags(unknown_tool="is_known IS NULL")
+    return select(
+        schemas.attach(lines, "name", "line", schema="schema", is_known="true"),
+        *("name", "arguments", "depends_on", "schema"),
+        **{name: f"if({is_call}, {name}, result.{name})" for name in (*_KEY, "turn")},
+        kind=f"if({is_call}, 'call', 'result')",
+        role="result.role",
+        content="result.content",
+        problems=f"if({is_call}, concat(problems, {unknown}), result.problems)",
+        step="coalesce(step, 0)",
+    )
+
+
 @lru_cache(maxsize=256)
 def _parsed_schema(schema: str | None) -> json_values.Schema:
     return json_values.parse(schema or "{}")
@@ -139,7 +185,7 @@ def _checked_arguments(text: str | None, schema: str | None) -> tuple[object, li
         return text, ["malformed_arguments"]
     try:
         return arguments, list(json_values.violations(arguments, _parsed_schema(schema)))
-    except (ValueError, TypeError, LookupError, AttributeError, RecursionError, re.error):
+    except (ValueError, TypeError, LookupError, AttributeError, RecursionError, ArithmeticError):
         return arguments, ["unusable_schema"]
 
 
@@ -172,36 +218,17 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Nothing is dropped for being wrong: a line lists its ``problems`` and is ``valid`` without any.
 
     Repeated rows count once, while different messages in one turn all stay. Of several results the
-    earliest is linked, the least content among ties. An identifier that is null, that several
+    earliest is linked, the least digest among ties. An identifier that is null, that several
     calls share, or that has a null conversation links nothing. Null roles and contents become JSON
     nulls, and malformed arguments stay as a string. An empty table stays empty, and other columns
     are ignored.
     """
-    messages = materialize(select(messages, *MESSAGES).distinct(), "messages")
+    messages = extend(select(messages, *MESSAGES), part="md5(to_json(struct(*)))")
     results = messages.where("role = 'tool'")
-    results = select(results, "conv_id", "turn", "role", "content", call_id="tool_call_id")
-    calls = materialize(_ordered_calls(messages), "calls")
-    ledger = _ledger(calls, results)
-
-    is_linked = "n_calls <=> 1 AND result <=> struct(turn, content)"
-    unlinked = select(
-        results.join(ledger, _KEY, "left").where(f"NOT ({is_linked})"),
-        *results.columns,
-        step="0",
-        kind="'result'",
-        problems=_flags(
-            no_call="n_calls IS NULL", extra_result="n_calls = 1", repeated_id="n_calls > 1"
-        ),
-    )
-    spoken = select(
-        messages.where("role IS DISTINCT FROM 'tool'"),
-        *("conv_id", "turn", "role", "content"),
-        step="0",
-        kind="'message'",
-        problems="CAST(array() AS array<string>)",
-    )
-    lines = _linked_calls(calls, ledger, tools)
-    for others in (unlinked, spoken):
-        lines = lines.unionByName(others, allowMissingColumns=True)
+    results = select(results, "conv_id", "turn", "part", "role", "content", call_id="tool_call_id")
+    spoken = messages.where("role IS DISTINCT FROM 'tool'").drop("tool_calls", "tool_call_id")
+    spoken = extend(spoken.distinct().drop("part"), step="0", kind="'message'", problems=_NO_PROBLEMS)
+    lines = _linked(_ordered_calls(messages), results, tools)
+    lines = lines.unionByName(spoken, allowMissingColumns=True)
     lines = lines.mapInArrow(_serialise, f"{_LINES}, problems array<string>, json string")
     return extend(lines, valid="size(problems) = 0")

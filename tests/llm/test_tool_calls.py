@@ -1,6 +1,8 @@
 """The chat turns and tool calls here are made up for the tests."""
 
 import json
+import random
+from collections import Counter
 from graphlib import CycleError, TopologicalSorter
 
 import pytest
@@ -14,6 +16,7 @@ from tests.llm import corpus
 
 ADD = {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}
 TOOLS = [("add", json.dumps(ADD))] * 2 + [("free", None), ("broken", '{"$ref": "#"}'), (None, "{}")]
+TOOLS += [("huge", '{"pattern": "a{99999999999}"}'), ("nested", '{"pattern": "^([a-z]+ ?)*$"}')]
 
 
 def call(call_id, name="add", arguments='{"x": 1}', depends_on=None):
@@ -139,3 +142,81 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark, nothing_fits_broadca
 
 def test_an_empty_table_stays_empty(spark):
     assert formatted(spark, []).count() == 0
+
+
+def test_numbers_keep_their_exact_value():
+    spellings = {
+        "1" + "0" * 23: ["1e23", "1" + "0" * 23 + ".0", "10E+22"],
+        "9007199254740993": ["9007199254740993.0"],
+        "1e-400": ["0.10e-399"],
+        "-0.1234567890123456789012345678901234": ["-12345678901234567890123456789012340e-35"],
+    }
+    for written, others in spellings.items():
+        assert {json_values.canonical(json_values.parse(x)) for x in [written, *others]} == {written}
+    for bad in ("1e-999999999", "1e" + "9" * 30, "1" * 600, "-Infinity"):
+        with pytest.raises(ValueError):
+            json_values.parse(bad)
+
+
+def test_no_schema_ends_or_hangs_the_job(spark):
+    text = json.dumps("a" * 5000 + "!")
+    messages = [calling(1, call("a", "huge", text), call("b", "nested", text))]
+    found = formatted(spark, [*messages, result(2, "a"), result(2, "b")]).where("kind = 'call'")
+    assert [len(row.problems) for row in found.collect()] == [1, 1]
+
+    doubling = {str(n): {"allOf": [{"$ref": f"#/$defs/{n + 1}"}] * 2} for n in range(60)}
+    for schema in ({"$defs": doubling | {"60": {}}, "$ref": "#/$defs/0"}, {"pattern": "(?=a)"}):
+        with pytest.raises(ValueError):
+            list(json_values.violations("a", schema))
+    assert not any(json_values.violations("é\\u0041", {"pattern": r"^\u00e9\\u0041$"}))
+
+
+def plain_lines(messages):
+    """Each call and left-over result, from a search of the whole chat for every one."""
+    calls = [(m[0], m[1], each, m[4]) for m in messages for each in m[4] or []]
+    results = [m for m in messages if m[2] == "tool"]
+
+    def callers(conv_id, call_id):
+        return [turn for conv, turn, each, _ in calls if (conv, each["id"]) == (conv_id, call_id)]
+
+    def answers(conv_id, call_id):
+        return sorted((m[1], m[3]) for m in results if (m[0], m[5]) == (conv_id, call_id))
+
+    for conv_id, turn, each, together in calls:
+        names, done = [other["id"] for other in together], []
+        for _ in together:
+            waiting = set(names) - set(done)
+            ready = (c["id"] for c in together if waiting & {c["id"], *c["depends_on"]} == {c["id"]})
+            done += [n for n in ready if n not in together[names.index(n)]["depends_on"]][:1]
+        step = [*done, *(name for name in names if name not in done)].index(each["id"]) + 1
+        only, found = len(callers(conv_id, each["id"])) == 1, answers(conv_id, each["id"])
+        needed = [callers(conv_id, name) for name in each["depends_on"]]
+        problems = {
+            "repeated_id": not only,
+            "no_result": not found,
+            "result_before_call": only and found and found[0][0] < turn,
+            "dependency_cycle": each["id"] not in done,
+            "unknown_dependency": [] in needed,
+            "later_dependency": any(turns and min(turns) > turn for turns in needed),
+        }
+        content = found[0][1] if only and found else None
+        yield conv_id, turn, step, each["id"], content, tuple(filter(problems.get, problems))
+    for conv_id, turn, _, content, _, call_id in results:
+        n_calls = min(len(callers(conv_id, call_id)), 2)
+        if n_calls != 1 or answers(conv_id, call_id)[0] != (turn, content):
+            problem = ("no_call", "extra_result", "repeated_id")[n_calls]
+            yield conv_id, turn, 0, call_id, content, (problem,)
+
+
+def test_random_chats_equal_a_plain_search(spark):
+    rng, names, messages = random.Random(0), "abcdefgh", []
+    for conv_id, turn in ((conv_id, turn) for conv_id in range(80) for turn in range(9)):
+        calls = [call(n, depends_on=rng.sample(names, rng.randrange(3))) for n in rng.sample(names, 3)]
+        answer = result(turn, rng.choice(names), f"said at {turn}", conv_id)
+        messages.append(calling(turn, *calls, conv_id=conv_id) if rng.random() < 0.25 else answer)
+    lines = formatted(spark, messages + messages[::3]).where("kind != 'message'").collect()
+    found = Counter(
+        (*row[:3], row.call_id, line.get("result", line.get("content")), tuple(row.problems))
+        for row, line in ((row, json.loads(row.json)) for row in lines)
+    )
+    assert found == Counter(plain_lines(messages))
