@@ -4,7 +4,8 @@ Strict rules find e-mail addresses, IP addresses, card numbers and phone numbers
 patterns propose more candidates, on which regex, gazetteer and context labelers vote. One
 aggregation counts the vote patterns of the whole corpus; from them expectation-maximisation
 estimates each labeler's reliability and trains a logistic span classifier, which goes back to
-Spark as an expression. All work on text is Spark SQL within a row, and no text is shuffled.
+Spark as an expression. All work on text is Spark SQL within a row, and no text is shuffled unless
+the gazetteers are too large to be part of the plan.
 
 Offsets count code points from 0 and ends are exclusive. A null or empty text has no spans.
 Repeated rows get equal results, an empty table stays empty, and other columns pass through
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from inkgrade.frames import aggregate
 from inkgrade.functions.sql import Sql, array, let, literal, literal_array
 from inkgrade.llm.expressions import TEXT, named_struct, running, with_fields
+from inkgrade.llm.gazetteers import Gazetteers, starter_lists
 from inkgrade.llm.pii_labelers import CANDIDATES, CERTAIN, KINDS, LABELERS, SHAPES, Finder
 from inkgrade.llm.weak_supervision import LabelModel, fit_classifier
 
 _CONTEXT_CHARS = 32
+_NO_LOOKUPS: Sql = "CAST(array() AS ARRAY<STRUCT<key: STRING, vote: INT>>)"
 
 
 def _found_by(finder: Finder) -> Sql:
@@ -39,7 +42,8 @@ def _found_by(finder: Finder) -> Sql:
         minus_end="-ends[n]",
         added=str(finder.votes is not None),
         kind=str(KINDS.index(finder.kind)),
-        votes=array(finder.votes or ["0"]),
+        votes=array(finder.votes or ["0"] * len(LABELERS)),
+        lookups=f"concat({', '.join([_NO_LOOKUPS, *finder.lookups])})",
         shapes=array(f"int({shape})" for shape in SHAPES) if finder.votes else "array(0)",
     )
     before = f"lower(right(gaps[n], {_CONTEXT_CHARS}))"
@@ -52,22 +56,34 @@ def _found_by(finder: Finder) -> Sql:
     return let("found", found, f"if(size(found) > 0, {located}, array())")
 
 
-def _proposed(finders: tuple[Finder, ...]) -> Sql:
+def _proposed(
+    docs: DataFrame, finders: tuple[Finder, ...], gazetteers: Gazetteers
+) -> tuple[DataFrame, Sql]:
+    """The rows, and over them the finders' spans with the votes of all labelers."""
     spans = f"concat({', '.join(map(_found_by, finders))})"
-    return let("body", TEXT, let("has_digit", "body RLIKE '[0-9]'", spans))
+    spans = let("body", TEXT, let("has_digit", "body RLIKE '[0-9]'", spans))
+    fields = {name: f"span.{name}" for name in ("start", "minus_end", "added", "kind", "shapes")}
+    votes = "array(span.votes[0], coalesce(listed, span.votes[1]), span.votes[2])"
+    return gazetteers.vote(docs, spans, named_struct(**fields, votes=votes))
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """For each kind in ``KINDS``, its label model and its logistic weights."""
+    """For each kind in ``KINDS``, its label model and its logistic weights, and the lists used."""
 
     label_models: tuple[LabelModel, ...]
     weights: tuple[np.ndarray, ...]
+    gazetteers: Gazetteers
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> SpanClassifier:
-        """Learn from the candidates in every ``text``. A kind with none keeps its priors."""
-        candidates = docs.selectExpr(f"inline({_proposed(CANDIDATES)})")
+    def fit(cls, docs: DataFrame, lists: DataFrame | None = None) -> SpanClassifier:
+        """Learn from the candidates in every ``text``. A kind with none keeps its priors.
+
+        ``lists`` has a ``list_name`` and an ``entry`` per row, by default the ``starter_lists``.
+        """
+        gazetteers = Gazetteers.of(starter_lists(docs.sparkSession) if lists is None else lists)
+        docs, spans = _proposed(docs, CANDIDATES, gazetteers)
+        candidates = docs.selectExpr(f"inline({spans})")
         patterns = sorted(aggregate(candidates, "kind", "votes", "shapes", n="count(*)").collect())
         models, weights = [], []
         for kind in range(len(KINDS)):
@@ -77,7 +93,7 @@ class SpanClassifier:
             counts = np.array([row.n for row in own], float)
             models.append(LabelModel.fit(votes, counts))
             weights.append(fit_classifier(models[-1], votes, shapes, counts))
-        return cls(tuple(models), tuple(weights))
+        return cls(tuple(models), tuple(weights), gazetteers)
 
     def reliabilities(self) -> dict[str, dict[str, float]]:
         """By kind and labeler, the estimated share of votes that are right."""
@@ -100,7 +116,8 @@ def find_spans(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0
     """
     probability = f"if(span.added, {classifier.probability()}, 1D)"
     supported = f"array_contains(span.votes, 1) AND {probability} > {literal(float(threshold))}"
-    accepted = f"filter({_proposed(CERTAIN + CANDIDATES)}, span -> NOT span.added OR ({supported}))"
+    docs, proposed = _proposed(docs, CERTAIN + CANDIDATES, classifier.gazetteers)
+    accepted = f"filter({proposed}, span -> NOT span.added OR ({supported}))"
     stays = "n = 0 OR NOT span.added OR span.minus_end < minus_reach[n - 1]"
     minus_reach = running("accepted.minus_end", "least({}, {})")
     uncovered = let("minus_reach", minus_reach, f"filter(accepted, (span, n) -> {stays})")
@@ -112,7 +129,7 @@ def find_spans(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0
         probability=probability,
     )
     spans = let("accepted", f"sort_array({accepted})", f"transform({uncovered}, span -> {result})")
-    return with_fields(docs, named_struct(spans=spans))
+    return with_fields(docs, named_struct(spans=spans)).drop("_listed")
 
 
 def redact(found: DataFrame) -> DataFrame:

@@ -1,39 +1,19 @@
 """What personal data looks like: the patterns that find spans and the labelers that vote on them.
 
 Conditions are SQL over ``value``, the matched text, and ``before``, the lower-cased text just
-ahead of it. A labeler votes 1 for a span, -1 against it, or 0 to abstain.
+ahead of it. A labeler votes 1 for a span, -1 against it, or 0 to abstain. The lists that the
+gazetteer labelers name are described in ``gazetteers``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from inkgrade.functions.sql import Sql, is_in, let, literal
+from inkgrade.functions.sql import Sql, let, literal
+from inkgrade.llm.expressions import named_struct
 
 LABELERS = ("regex", "gazetteer", "context")
 
-# Gazetteers, in lower case: common English, French, German and Spanish given names; words that
-# open or close names of things; mail endings; words for streets; words in sample credentials.
-GIVEN_NAMES = """
-    alejandro alice ana andreas anna antonio barbara camille carlos carmen catherine charles claire
-    daniel david elena elizabeth emily emma françois hans isabel isabelle jacques james jane javier
-    jean jennifer john josé juan julia jürgen karl klaus laura linda lucía luis maria maría marie
-    mary michael miguel monika nathalie nicolas pablo patricia paul peter philippe pierre richard
-    robert sabine sarah sophie stefan susan thomas ursula william wolfgang""".split()
-THING_WORDS = """
-    avenue bank city college commons company corporation county foundation general institute
-    licence license new public republic road saint san software state states street the united
-    university version""".split()
-MAIL_ENDINGS = "com de edu es eu fr gov info io net org uk".split()
-STREET_WORDS = "ave avenida avenue blvd boulevard calle drive lane rd road rue street".split()
-PLACEHOLDER_WORDS = "changeme dummy example placeholder redacted sample xxxx your".split()
-# The prefixes that well-known services give their access keys.
-KEY_PREFIXES = "AIza AKIA ASIA ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-".split()
-# The leading digits of the main payment card networks.
-CARD_PREFIXES = "22 23 24 25 26 27 30 34 35 36 37 38 4 51 52 53 54 55 60 62 64 65".split()
-# Countries with the length of their international bank account numbers.
-IBAN_LENGTHS = "AT20 BE16 CH21 DE22 DK18 ES24 FI18 FR27 GB22 IE22 IT27 NL18 PL28 PT25 SE24".split()
-
 _NOT_PERSONAL = "build checksum commit invoice isbn order serial sha1 sha256 sku tracking version"
 
 
@@ -55,6 +35,16 @@ def _vote(in_favour: Sql = "false", against: Sql = "false") -> Sql:
     return f"CASE WHEN {in_favour} THEN 1 WHEN {against} THEN -1 ELSE 0 END"
 
 
+def _if_listed(list_name: str, words: Sql, vote: int) -> Sql:
+    """Lookups that give ``vote`` if one of an array of ``words`` is in a list."""
+    lookup = named_struct(key=f"'{list_name}:' || lower(word)", vote=str(vote))
+    return f"transform({words}, word -> {lookup})"
+
+
+def _prefixes(shortest: int, longest: int) -> Sql:
+    return f"transform(sequence({shortest}, {longest}), width -> left(value, width))"
+
+
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _LUHN_SUM = """aggregate(
     transform(split(reverse(digits), ''), (digit, place) -> int(digit) * (1 + place % 2)),
@@ -63,7 +53,10 @@ _IS_CARD = let("digits", _DIGITS, f"if(digits RLIKE '^.{{13,19}}$', {_LUHN_SUM}
 _IBAN = "replace(value, ' ', '')"
 _IBAN_REMAINDER = f"""aggregate(split(substring({_IBAN}, 5) || left({_IBAN}, 4), ''), 0,
     (rest, sign) -> (rest * if(sign > '9', 100, 10) + int(conv(sign, 36, 10))) % 97)"""
-_FIRST_WORD, _LAST_WORD = (f"lower(substring_index(value, ' ', {side}))" for side in (1, -1))
+_WORDS = "split(value, ' ')"
+_FIRST_WORD, _LAST_WORD = (f"array(substring_index(value, ' ', {side}))" for side in (1, -1))
+# Digits and letters in turn, as in a random key, but not a digest of one of the usual lengths.
+_LOOKS_RANDOM = r"^(?!(?:\p{XDigit}{8}){4,8}$)(?=.{16}).*?(?:[0-9]++[A-Za-z]++){3}"
 
 
 @dataclass(frozen=True)
@@ -71,7 +64,8 @@ class Finder:
     """Proposes the leftmost non-overlapping matches of ``pattern`` that meet ``valid``.
 
     Without ``votes``, one per labeler, its spans are certain. ``gate`` is a cheap condition on
-    ``body``, the text, and ``has_digit`` that every text with a match meets.
+    ``body``, the text, and ``has_digit`` that every text with a match meets. The first of the
+    ``lookups`` that is listed gives the gazetteer's vote; the one in ``votes`` counts if none is.
     """
 
     kind: str
@@ -79,6 +73,7 @@ class Finder:
     gate: Sql = "has_digit"
     valid: Sql = "true"
     votes: tuple[Sql, Sql, Sql] | None = None
+    lookups: tuple[Sql, ...] = ()
 
 
 # Look-behinds and possessive repeats change no match here. They keep the search linear, and off
@@ -105,9 +100,10 @@ CANDIDATES = (
         gate="contains(body, 'at]') OR contains(body, 'at)')",
         votes=(
             _vote(matches(r"[\[(]dot[\])]")),
-            _vote(matches(rf"\W{_any_of(MAIL_ENDINGS)}$"), "true"),
+            "-1",
             _vote(_after("contact correo courriel email mail write")),
         ),
+        lookups=(_if_listed("mail_ending", "slice(split(value, '[^A-Za-z]'), -1, 1)", 1),),
     ),
     Finder(
         "ip",
@@ -115,20 +111,22 @@ CANDIDATES = (
         gate="has_digit AND contains(body, ':')",
         votes=(
             _vote(matches(r"^(?:\w+:){7}\w+$|^\w{4}(?::\w+)*::"), "true"),
-            _vote(),
+            "0",
             _vote(_after("address client host ip ipv6")),
         ),
+        lookups=(_if_listed("ip_prefix", _prefixes(4, 4), 1),),
     ),
     Finder(
         "card",
         r"(?<!\w)(?:[0-9]{13,19}+|[0-9]{4}(?:[ .-][0-9]{4}){3})(?!\w)",
         votes=(
             _vote(_IS_CARD, "true"),
-            _vote(against=f"NOT {matches('^' + _any_of(CARD_PREFIXES))}"),
+            "-1",
             _vote(
                 _after("amex card carte kreditkarte mastercard tarjeta visa"), _after(_NOT_PERSONAL)
             ),
         ),
+        lookups=(_if_listed("card_prefix", _prefixes(1, 4), 0),),
     ),
     Finder(
         "phone",
@@ -136,68 +134,81 @@ CANDIDATES = (
         r"(?:[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{2}(?:[ .][0-9]{2}){3})(?!\w|[.-][0-9])",
         votes=(
             _vote(matches(r"\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|^[0-9]{3}-[0-9]{3}-[0-9]{4}$")),
-            _vote(),
+            "0",
             _vote(
                 _after("call cell fax mobile phone tel tél telefon teléfono téléphone"),
                 _after(_NOT_PERSONAL),
             ),
         ),
+        lookups=(_if_listed("toll_free_code", f"array(left({_DIGITS}, 3))", -1),),
     ),
     Finder(
         "national_id",
         r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
         votes=(
             _vote(matches(r"^(?!000|666|9)...-(?!00)..-(?!0000)"), "true"),
-            _vote(),
+            "0",
             _vote(_after("security ssn taxpayer"), _after(_NOT_PERSONAL)),
         ),
+        lookups=(_if_listed("sample_number", "array(value)", -1),),
     ),
     Finder(
         "iban",
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
         votes=(
             _vote(f"{_IBAN_REMAINDER} = 1", "true"),
-            _vote(is_in(f"left(value, 2) || length({_IBAN})", IBAN_LENGTHS)),
+            "0",
             _vote(_after("account compte cuenta iban konto"), _after(_NOT_PERSONAL)),
         ),
+        lookups=(_if_listed("iban_length", f"array(left(value, 2) || length({_IBAN}))", 1),),
     ),
     Finder(
         "secret",
         r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{10,}+",
         votes=(
-            _vote(against=matches(r"^[A-Za-z]+(?:[_-][A-Za-z]+)+[_-]?[0-9]{1,4}$")),
             _vote(
-                matches("^" + _any_of(KEY_PREFIXES)), matches(f"(?i){_any_of(PLACEHOLDER_WORDS)}")
+                matches(_LOOKS_RANDOM, "left(value, 65)"),
+                matches(r"^[A-Za-z]++(?:[_-][A-Za-z]++)++[_-]?[0-9]{1,4}$"),
             ),
+            "0",
             _vote(
                 _after("bearer contraseña key passe password passwort secret token", reach=5),
                 _after(_NOT_PERSONAL),
             ),
         ),
+        lookups=(
+            _if_listed("key_prefix", _prefixes(3, 11), 1),
+            _if_listed("placeholder_word", "split(left(value, 256), '[^A-Za-z]+')", -1),
+        ),
     ),
     Finder(
         "address",
         r"[0-9](?<![\w.-].)[0-9]{0,4}+,?(?: (?:avenida|avenue|calle|rue)(?: de la| del| de| du)?)?"
         r"(?: \p{Lu}\p{Ll}++){1,4}+",
         votes=(
-            _vote(),
-            _vote(matches(rf"(?i)^\S+ (?=\S+ ).*\b{_any_of(STREET_WORDS)}\b"), "true"),
+            _vote(matches(r"^\S+ \p{Ll}|(?:gasse|straße|strasse)$"), matches(r"^(?:19|20)..\b")),
+            "-1",
             _vote(_after("address adresse dirección habite lives ship vive wohnt")),
         ),
+        lookups=(_if_listed("street_word", f"if(size({_WORDS}) > 2, {_WORDS}, array())", 1),),
     ),
     Finder(
         "name",
         r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+",
         gate="true",
         votes=(
-            _vote(),
             _vote(
-                f"{matches(rf'(?:^| ){_any_of(GIVEN_NAMES)} ', 'lower(value)')} "
-                f"AND NOT {is_in(_LAST_WORD, THING_WORDS)}",
-                f"{is_in(_FIRST_WORD, THING_WORDS)} OR {is_in(_LAST_WORD, THING_WORDS)}",
+                matches(r"..(?:guez|mann|ndez|opoulos|ovich|owski|sson)$"),
+                matches(r"(?:ity|ment|ness|tion)$"),
             ),
+            "0",
             _vote(_after("dr herr frau mme mr mrs ms name prof señor señora signed", reach=4)),
         ),
+        lookups=(
+            _if_listed("thing_word", _LAST_WORD, -1),
+            _if_listed("given_name", f"slice({_WORDS}, 1, size({_WORDS}) - 1)", 1),
+            _if_listed("thing_word", _FIRST_WORD, -1),
+        ),
     ),
 )
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from inkgrade.llm import pii, queries
+from inkgrade.llm.gazetteers import starter_lists
 from inkgrade.llm.weak_supervision import LabelModel, fit_classifier
 from tests.llm import corpus
 
@@ -132,3 +133,42 @@ def test_the_query_reports_the_plain_rules_and_more(spark, small_dir):
         assert [span for span in row.spans.split(",") if span in listed] == listed
         assert ("secret" in row.spans) == ("token = " in doc["text"].lower())
         assert not row.spans or re.search("[0-9@]", doc["text"])
+
+
+def with_given_names(spark, names):
+    rows = [("given_name", name) for name in names]
+    return starter_lists(spark).union(corpus.table(spark, rows, "list_name string, entry string"))
+
+
+def test_a_list_that_the_other_labelers_contradict_loses_its_say(spark):
+    # The list of things wrongly holds a given name, so it votes against these people.
+    lists = starter_lists(spark).union(spark.sql("SELECT 'thing_word', 'Tove'"))
+    people = ["Dr. Tove Karlsson", "Dr. Brynn Karlsson", "Dr. Brynn Karlsson"] * 100
+    probe = corpus.documents(spark, [(0, "met Tove Karlsson")])
+    before = pii.SpanClassifier.fit(probe, lists)
+    after = pii.SpanClassifier.fit(corpus.documents(spark, enumerate(people)), lists)
+
+    learned = after.reliabilities()["name"]
+    assert learned["gazetteer"] < 0.6 and min(learned["regex"], learned["context"]) > 0.95
+    found = [pii.redact(pii.find_spans(probe, model, 0.7)).first().text for model in (before, after)]
+    assert found == ["met Tove Karlsson", "met [NAME]"]
+
+
+@pytest.mark.parametrize("n_names", [50, 120_000])
+def test_added_names_equal_a_plain_search_of_lists_of_any_size(spark, n_names):
+    letters = str.maketrans("0123456789", "bcdfghjklp")
+    names = [f"Z{n}".translate(letters) for n in range(2 * n_names)]
+    listed, rng = set(names[::2]), random.Random(0)
+    texts = [" and ".join(f"{name} Quill" for name in rng.sample(names, 5)) for _ in range(60)]
+    docs = corpus.with_clashes(corpus.documents(spark, enumerate([*texts, texts[0], None, ""])))
+    lists = with_given_names(spark, [*listed, None, f" {names[0].upper()} "])
+    classifier = pii.SpanClassifier.fit(docs, lists)
+    assert bool(classifier.gazetteers.entries.inline) == (n_names == 50)
+
+    found = pii.find_spans(docs, classifier)
+    assert not corpus.runs_python(found) and set(found.columns) == set(docs.columns)
+    rows = found.collect()
+    assert len(rows) == 63
+    for row in rows:
+        plain = [m.span() for m in re.finditer(r"(\w+) Quill", row.text or "") if m[1] in listed]
+        assert [(span.start, span.end) for span in row.spans] == plain
