@@ -18,7 +18,7 @@ up in one class. Crowds are not expanded into rows of pairs:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -29,18 +29,19 @@ from xxhash import xxh3_64_intdigest
 
 from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions.sql import Sql
-from inkgrade.llm import ragged, tables
+from inkgrade.llm import ragged, tables, tiles
 from inkgrade.llm.alignment import are_similar
 from inkgrade.llm.components import connected_components
 from inkgrade.llm.joins import among, per_key
 from inkgrade.llm.prefix_filter import prefix_buckets
-from inkgrade.llm.staging import Store, staging
-from inkgrade.llm.tiles import TILE, own_pairs, screened_pairs, shared_keys, tiled
+from inkgrade.llm.staging import Store, in_waves, staging
+from inkgrade.llm.tiles import TILE, own_pairs, shared_keys, tiled
 from inkgrade.operators.lookup import narrowed
 from inkgrade.session import materialize
 
 _DIGEST: Sql = "unhex(md5(coalesce(text, '')))"
 _HASHES_AT_ONCE = 1 << 18
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _OUTLINE_BITS = 2048
 # An outline is much smaller than a text, so a block of outlines has room for more.
 _OUTLINES_PER_TEXT = 4
@@ -64,7 +65,7 @@ def labelled_kmers(words: np.ndarray, k: int) -> np.ndarray:
     n = max(len(words) - k + 1, 1)
     kmers = np.zeros(n, np.uint64)
     for at in range(min(k, len(words))):
-        kmers = kmers * np.uint64(0x9E3779B97F4A7C15) + words[at : at + n]
+        kmers = kmers * _ODD + words[at : at + n]
     ordered = np.sort(kmers)
     if (ordered[1:] == ordered[:-1]).any():
         occurrence = np.arange(n) - ordered.searchsorted(ordered)
@@ -92,15 +93,25 @@ class Sketcher:
                 ranks[np.arange(len(ranks)), pick] = 0xFFFFFFFF
         keys = np.arange(self.n_sketches, dtype=np.uint64)
         for position in np.sort(chosen, axis=1).T:
-            keys = ragged.mix(keys + kmers[position])
+            keys = keys * _ODD + kmers[position]
         return keys.view(np.int64)
 
 
-def _sketch(sketcher: Sketcher, batches: Batches) -> Batches:
+# Five-word shingles find texts that share most of theirs. But edits that are spread over a fifth
+# of a text can spoil every one, so three-word k-mers add candidates.
+SKETCHERS = (Sketcher(k=5, n_sketches=8), Sketcher(k=3, n_sketches=64, seed=1))
+
+
+def bucket_keys(words: np.ndarray, sketchers: Sequence[Sketcher] = SKETCHERS) -> np.ndarray:
+    """The keys that all the sketchers give a text."""
+    return np.concatenate([sketcher.keys(words) for sketcher in sketchers])
+
+
+def _sketch(sketchers: Sequence[Sketcher], batches: Batches) -> Batches:
     for batch in ragged.sliced(batches):
         words = word_hashes(batch["text"])
         lengths = pa.array(map(len, words), pa.int32())
-        keys = pa.array(map(sketcher.keys, words), pa.list_(pa.int64()))
+        keys = pa.array((bucket_keys(each, sketchers) for each in words), pa.list_(pa.int64()))
         yield batch.drop_columns("text").append_column("length", lengths).append_column("keys", keys)
 
 
@@ -111,21 +122,30 @@ def outline(words: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def may_be_similar(
-    threshold: float, rows: pa.Table, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """For left and right ``rows`` with an ``outline`` and a ``length``; never false if similar.
+class _OutlineTest:
+    """Judges pairs of ``rows`` by their ``outline`` and ``length``; never false if they are similar.
 
     A bit that only one text has stands for at least one word that no alignment can match, and
     every unmatched word of the longer text costs an edit.
     """
-    packed = ragged.flat_bytes(rows["outline"].combine_chunks())[0].reshape(len(rows), -1)
-    a, b = (np.unpackbits(packed[side], axis=1).astype(np.float32) for side in (left, right))
-    length = rows["length"].to_numpy()
-    hidden = length - np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
-    most_matched = a @ b.T + np.minimum(hidden[left, None], hidden[right])
-    longest = np.maximum(length[left, None], length[right])
-    return longest - most_matched <= longest * (1 - threshold) + 1e-9
+
+    def __init__(self, threshold: float, rows: pa.RecordBatch):
+        self._bits = ragged.flat_bytes(rows["outline"])[0].view(np.uint64).reshape(len(rows), -1)
+        self._length, self._threshold = rows["length"].to_numpy(), threshold
+        self._hidden = self._length - np.bitwise_count(self._bits).sum(axis=1, dtype=np.int32)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        common = np.bitwise_count(self._bits[left] & self._bits[right]).sum(axis=-1, dtype=np.int32)
+        most_matched = common + np.minimum(self._hidden[left], self._hidden[right])
+        longest = np.maximum(self._length[left], self._length[right])
+        return longest - most_matched <= longest * (1 - self._threshold) + 1e-9
+
+
+def may_be_similar(
+    threshold: float, rows: pa.Table, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """For each of the ``left`` rows and each of the ``right``, whether their outlines allow it."""
+    return _OutlineTest(threshold, pa.concat_batches(rows.to_batches()))(left[:, None], right)
 
 
 def _outlines(batches: Batches) -> Batches:
@@ -150,10 +170,22 @@ def _align(threshold: float, batches: Batches) -> Batches:
         yield batch.drop_columns(["text_a", "text_b"]).filter(similar)
 
 
-def _shortlist_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    """The members of a tile whose outline allows a partner in another clan."""
-    left, right = screened_pairs(tile, partial(may_be_similar, threshold, tile))
-    return tile.select(["bucket", "id", "clan"]).take(np.union1d(left, right))
+def _shortlist(threshold: float, batches: Batches) -> Batches:
+    """The members of each tile whose outline allows a partner in another clan.
+
+    A shortlist within one block is named after its members, so it is aligned once however many
+    buckets find it.
+    """
+    for rows in tiles.whole_tiles(batches):
+        allows, listed = _OutlineTest(threshold, rows), np.zeros(len(rows), bool)
+        for left, right in tiles.meeting_pairs(rows):
+            allowed = allows(left, right)
+            listed[left[allowed]] = listed[right[allowed]] = True
+        starts, hashes = tiles.tile_starts(rows), ragged.mix(rows["id"].to_numpy().view(np.uint64))
+        names = np.add.reduceat(hashes * listed, starts).repeat(np.diff(starts, append=len(rows)))
+        bucket, left_block, right_block = (rows[name].to_numpy() for name in TILE)
+        bucket = np.where(left_block == right_block, names.view(np.int64), bucket)
+        yield pa.record_batch({"bucket": bucket, "id": rows["id"], "clan": rows["clan"]}).filter(listed)
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
@@ -179,29 +211,35 @@ def _shortest(text_id: str) -> Sql:
     return f"min_by({text_id}, shiftleft(bigint(length), 32) + hash({text_id}))"
 
 
-def _seekers(distinct: DataFrame) -> DataFrame:
+def _shared_places(placed: DataFrame) -> DataFrame:
+    facts = {"size": "count(*)", "pivot": _shortest("id"), "pivot_length": "min(length)"}
+    return placed.join(per_key(placed, "bucket", **facts).where("size > 1").drop("size"), "bucket")
+
+
+def _seekers(distinct: DataFrame, stored: Store) -> DataFrame:
     """The texts that share a bucket, with their ``length`` in words and all those ``places``.
 
     A place has a ``bucket``, its shortest text as the ``pivot``, and ``pivot_length``.
     """
     placed = select(distinct, "id", "length", bucket="explode(keys)")
-    facts = {"size": "count(*)", "pivot": _shortest("id"), "pivot_length": "min(length)"}
-    shared = placed.join(per_key(placed, "bucket", **facts).where("size > 1"), "bucket")
+    shared = in_waves(placed, "bucket", _shared_places, stored)
     places = "collect_list(struct(bucket, pivot, pivot_length))"
     return aggregate(shared, "id", length="max(length)", places=places)
 
 
-def _sketched(digested: DataFrame, sketcher: Sketcher, stored: Store) -> tuple[DataFrame, DataFrame]:
+def _sketched(
+    digested: DataFrame, sketchers: Sequence[Sketcher], stored: Store
+) -> tuple[DataFrame, DataFrame]:
     """Every ``doc_id`` with the least ``id`` among its exact copies, and the ``_seekers``."""
     schema = "doc_id bigint, digest binary, length int, keys array<bigint>"
-    sketches = digested.mapInArrow(partial(_sketch, sketcher), schema)
+    sketches = digested.mapInArrow(partial(_sketch, sketchers), schema)
     sketches = aggregate(sketches, "doc_id", least="min(struct(digest, length, keys))")
     folded = {"id": "min(doc_id)", "length": "first(length)", "keys": "first(keys)"}
     with staging(digested.sparkSession, "sketches") as briefly:
         sketches = briefly(sketches.select("doc_id", "least.*"))
         distinct = briefly(aggregate(sketches, "digest", **folded))
         copies = sketches.join(distinct, "digest").select("doc_id", "id")
-        return stored(copies), stored(_seekers(distinct))
+        return stored(copies), stored(_seekers(distinct, briefly))
 
 
 def _pivot_links(texts: DataFrame, threshold: float) -> DataFrame:
@@ -236,19 +274,24 @@ def _links_between_clans(
     """Links that span all similar candidates among ``texts`` of different clans."""
     paired = texts.select("id", "clan", "length", "text")
     paired = paired.mapInArrow(_word_pairs, "id bigint, clan bigint, length int, pairs array<bigint>")
-    suspects = texts.join(prefix_buckets(paired, threshold), "id")
+    with staging(texts.sparkSession, "word-pairs") as briefly:
+        buckets = stored(prefix_buckets(paired, threshold, briefly))
+    suspects = narrowed(texts, buckets, "id").join(buckets, "id")
     suspects = stored(suspects.mapInArrow(_outlines, extend(suspects, outline="X''").schema))
 
     members = select(suspects, bucket="explode(buckets)", id="id", clan="clan")
     shortlist = (
         tiled(members, _OUTLINES_PER_TEXT * block_size)
         .join(suspects.select("id", "length", "outline"), "id")
-        .groupBy(*TILE)
-        .applyInArrow(lambda tile: _shortlist_tile(threshold, tile), members.schema)
+        .repartition(*TILE)
+        .sortWithinPartitions(*TILE)
+        .mapInArrow(partial(_shortlist, threshold), "bucket bigint, id bigint, clan bigint")
     )
+    shortlist = stored(aggregate(shortlist, "id", "clan", buckets="collect_set(bucket)"))
+    suspects = suspects.drop("clan", "buckets").join(shortlist.drop("clan"), "id")
     return (
-        tiled(stored(shortlist.distinct()), block_size)
-        .join(suspects.drop("clan"), "id")
+        tiled(select(shortlist, "id", "clan", bucket="explode(buckets)"), block_size)
+        .join(suspects, "id")
         .groupBy(*TILE)
         .applyInArrow(lambda tile: _link_tile(threshold, tile), "a bigint, b bigint")
     )
@@ -257,15 +300,15 @@ def _links_between_clans(
 def duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
-    sketcher: Sketcher | None = None,
+    sketchers: Sequence[Sketcher] = SKETCHERS,
     block_size: int = 128,
 ) -> DataFrame:
     """Per ``doc_id``: ``class_id``, the least id that links lead to, and whether it is ``kept``.
 
-    With the default sketcher, texts whose five-word shingles have a Jaccard similarity J and keep
-    their order agree on a sketch with probability J squared. That makes them candidates almost
-    surely from J = 0.8 up, with 99% from J = 0.27 and 92% at J = 0.2. ``block_size`` divides the
-    work and does not change the classes.
+    Texts whose k-mers have a Jaccard similarity J and keep their order agree on a sketch with
+    probability J squared. With the default sketchers, five-word shingles with J of 0.8 or more make
+    a candidate almost surely, and so do nine in ten pairs right at an edit similarity of 0.8, from
+    20 words up. ``block_size`` divides the work and does not change the classes.
 
     Case and punctuation count, while the kind of white space does not. Null, empty and blank texts
     form one class. Rows that share an id count once, with the text of the least digest; rows
@@ -275,7 +318,7 @@ def duplicate_classes(
         raise ValueError("the threshold must be above 0.5 and at most 1")
     digested = extend(tables.texts(docs).where("doc_id IS NOT NULL"), digest=_DIGEST)
     with staging(docs.sparkSession, "near-duplicates") as stored:
-        classes, seekers = _sketched(digested, sketcher or Sketcher(), stored)
+        classes, seekers = _sketched(digested, sketchers, stored)
         clans, unsettled = _in_clans(digested, seekers, threshold, stored)
         united = connected_components(_links_between_clans(unsettled, threshold, block_size, stored))
         for components in (clans, united):

@@ -12,9 +12,20 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, select
 from inkgrade.llm.joins import per_key
+from inkgrade.llm.staging import Store, in_waves
 
+# The leading bits make buckets sort by rarity, and the others name the texts that hold the pair.
+_BUCKET = "shiftleft(floor(8 * log2(n)), 54) | shiftrightunsigned(xxhash64(n, ids, low, high), 10)"
 
-def prefix_buckets(texts: DataFrame, threshold: float) -> DataFrame:
+
+def _shared_pairs(held: DataFrame) -> DataFrame:
+    """An ``id`` for each of its pairs that another clan has too, with that pair's ``bucket``."""
+    facts = per_key(held, "pair", n="count(*)", ids="bit_xor(id)", low="min(clan)", high="max(clan)")
+    shared = select(facts.where("low < high"), "pair", bucket=_BUCKET)
+    return held.join(shared, "pair").select("id", "bucket")
+
+
+def prefix_buckets(texts: DataFrame, threshold: float, stored: Store) -> DataFrame:
     """``id`` and ``buckets``, such that any two similar texts of different clans share a bucket.
 
     Each of the ``texts`` has an ``id``, a ``clan``, a ``length`` in words and ``pairs``, the hashes
@@ -22,15 +33,11 @@ def prefix_buckets(texts: DataFrame, threshold: float) -> DataFrame:
     gets no row. A bucket is named after the texts that hold its pair, so a whole shared passage
     makes one bucket, not hundreds.
     """
-    held = select(texts, "id", "clan", "length", pair="explode(pairs)")
-    facts = per_key(held, "pair", n="count(*)", ids="bit_xor(id)", low="min(clan)", high="max(clan)")
-    shared = select(facts.where("low < high"), "pair", "n", bucket="xxhash64(n, ids, low, high)")
-    rarest_first = aggregate(
-        held.join(shared, "pair").repartition("id"),
-        "id",
-        length="max(length)",
-        shared="sort_array(collect_list(struct(n, bucket))).bucket",
-    )
+    texts = stored(texts)
+    held = select(texts, "id", "clan", pair="explode(pairs)")
+    shared = in_waves(held, "pair", _shared_pairs, stored).repartition("id")
+    rarest_first = aggregate(shared, "id", shared="sort_array(collect_list(bucket))")
+    rarest_first = rarest_first.join(texts.select("id", "length"), "id")
     n_own = "length + 1 - size(shared)"
     n_left = f"int(floor({2 * (1 - threshold)}D * length + 1e-6) + 1 - ({n_own}))"
     prefix = f"array_distinct(slice(shared, 1, {n_left}))"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,3 +40,14 @@ def staging(spark: SparkSession, label: str) -> Iterator[Store]:
     with frugally(spark), scratch_folder(spark, label) as folder:
         numbers = count()
         yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+
+
+def in_waves(
+    rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], stored: Store, n_waves: int = 3
+) -> DataFrame:
+    """The result of a ``step`` that treats each integer ``key`` by itself, made part by part.
+
+    One part's shuffle is released before the next begins, which divides the disk needed.
+    """
+    parts = (rows.where(f"pmod({key}, {n_waves}) = {wave}") for wave in range(n_waves))
+    return reduce(DataFrame.union, (stored(step(part)) for part in parts))

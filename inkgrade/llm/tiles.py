@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, extend, select
+from inkgrade.llm import ragged
 from inkgrade.llm.joins import per_key
 
 TILE = ("bucket", "left_block", "right_block")
@@ -44,6 +45,37 @@ def tiled(members: DataFrame, block_size: int) -> DataFrame:
     return select(rows, *members.columns, "block", **sides)
 
 
+def tile_starts(rows: pa.RecordBatch) -> np.ndarray:
+    """Where each tile begins among rows that are sorted by ``TILE``."""
+    return ragged.run_starts(*(rows[name].to_numpy() for name in TILE))
+
+
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``TILE``, in batches that cut no tile apart."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        if last := tile_starts(rows)[-1]:
+            yield rows[:last]
+        unfinished = [rows[last:]]
+    yield from unfinished
+
+
+def meeting_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows from different clans that meet in any of many tiles, gap by gap.
+
+    Most tiles hold two or three rows, so taking them one at a time would be nearly all overhead.
+    """
+    clan, block = tiles["clan"].to_numpy(), tiles["block"].to_numpy()
+    one_block = tiles["left_block"].to_numpy() == tiles["right_block"].to_numpy()
+    sizes = np.diff(tile_starts(tiles), append=len(tiles))
+    end, left = np.cumsum(sizes).repeat(sizes), np.arange(len(tiles))
+    for gap in range(1, sizes.max()):
+        left = left[left + gap < end[left]]
+        meet = (clan[left] != clan[left + gap]) & (one_block[left] | (block[left] != block[left + gap]))
+        yield left[meet], left[meet] + gap
+
+
 def shared_keys(
     lists: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, below: int | None = None
 ) -> np.ndarray:

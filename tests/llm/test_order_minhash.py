@@ -12,6 +12,7 @@ from inkgrade.llm import alignment, order_minhash, queries
 from inkgrade.llm.alignment import are_similar, banded_distance
 from inkgrade.llm.order_minhash import (
     Sketcher,
+    bucket_keys,
     drop_duplicates,
     duplicate_classes,
     labelled_kmers,
@@ -73,13 +74,24 @@ def test_sketches_agree_by_overlap_and_by_order():
     assert abs(swapped_halves - 0.5) < 0.05 and abs(overlapping - 0.8**2) < 0.05
 
 
-def test_nine_in_ten_pairs_at_the_threshold_share_a_bucket():
-    sketch, shared = Sketcher().keys, []
-    for seed in range(2000):
-        words = corpus.prose(seed, 200)
-        a, b = word_hashes(pa.array(map(" ".join, [words, substituted(words, seed, 40)])))
-        shared.append((sketch(a) == sketch(b)).any())
-    assert np.mean(shared) > 0.85
+@pytest.mark.parametrize("n_words", [20, 50, 200])
+@pytest.mark.parametrize("edit", ["substitute", "delete", "insert"])
+@pytest.mark.parametrize("evenly", [False, True])
+def test_nine_in_ten_pairs_at_the_threshold_share_a_bucket(n_words, edit, evenly):
+    rng, shared = np.random.default_rng(0), []
+    for _ in range(1000):
+        words, new = rng.integers(1 << 63, size=(2, n_words), dtype=np.uint64)
+        period = 4 if edit == "insert" else 5
+        places = np.arange(n_words) if evenly else rng.permutation(n_words)
+        hit = (places % period == rng.integers(period)) & (places < n_words - n_words % period)
+        twin = {
+            "substitute": np.where(hit, new, words),
+            "delete": words[~hit],
+            "insert": np.insert(words, np.flatnonzero(hit), new[hit]),
+        }[edit]
+        shared.append((bucket_keys(words) == bucket_keys(twin)).any())
+    assert are_similar(words, twin, 0.8) and not are_similar(words, twin, 0.81)
+    assert np.mean(shared) >= 0.9
 
 
 def test_classes_equal_those_of_all_pairs_despite_crowds(spark):
@@ -113,7 +125,7 @@ def test_tiles_link_a_crowd_that_no_pivot_resembles(spark):
     # Sketches of one k-mer ignore order, so text 0 leads nearly every bucket and aligns with none.
     texts = [words[500:] + words[:500], *([*words, f"end{n}"] for n in range(20))]
     docs = corpus.documents(spark, enumerate(map(" ".join, texts)))
-    found = duplicate_classes(docs, sketcher=Sketcher(picks=1), block_size=8).collect()
+    found = duplicate_classes(docs, sketchers=[Sketcher(picks=1)], block_size=8).collect()
     assert {row.doc_id: row.class_id for row in found} == {0: 0} | dict.fromkeys(range(1, 21), 1)
 
 
@@ -135,7 +147,8 @@ def test_pairs_that_meet_only_in_crowds_link_without_a_pivot(spark):
         texts += [" ".join(passage + own), " ".join(passage + twin)]
     keys = list(map(Sketcher().keys, word_hashes(pa.array(texts))))
     links = [(a, a + 1) for a in range(0, 200, 2) if (keys[a] == keys[a + 1]).any()]
-    found = duplicate_classes(corpus.documents(spark, enumerate(texts)), block_size=24).collect()
+    docs = corpus.documents(spark, enumerate(texts))
+    found = duplicate_classes(docs, sketchers=[Sketcher()], block_size=24).collect()
     n_dropped = sum(not row.kept for row in found)
     assert n_dropped == len(links) > 95
     assert {row.doc_id: row.class_id for row in found} == corpus.components(range(200), links)
@@ -148,7 +161,7 @@ def test_a_boilerplate_crowd_is_not_tiled_and_loses_no_link(spark, monkeypatch):
     changed = range(59, 99, 2)
     texts += [[w + "!" * (at in changed) for at, w in enumerate(words)] for words in texts[:40]]
     words = word_hashes(pa.array(map(" ".join, texts)))
-    keys = list(map(Sketcher().keys, words))
+    keys = list(map(bucket_keys, words))
     pairs = ((a, b) for a in range(40) for b in range(2000, 2040) if (keys[a] == keys[b]).any())
     links = [(a, b) for a, b in pairs if full_distance(texts[a][50:], texts[b][50:]) <= 20]
 
