@@ -82,46 +82,43 @@ def discounts(spectrum: list[int]) -> np.ndarray:
     return np.array([0, *_FALLBACK_DISCOUNTS])
 
 
-class _Pairs:
-    """Numbers the distinct pairs of ids in sorted order. Any other pair gets -1."""
+class _Words:
+    """Numbers a shard's distinct words in order. Any other word gets the next number, ``n``."""
 
-    def __init__(self, left: np.ndarray, right: np.ndarray):
-        self._left, self._right = self._distinct(left), self._distinct(right)
-        self._pairs = self._distinct(self._packed(left, right))
+    def __init__(self, ids: np.ndarray):
+        self._ids = np.sort(pa.array(ids).unique().to_numpy())
+        self.n, codes = len(self._ids), self._ids[self._ids < HASHED]
+        self._of_code = np.full(codes.max(initial=0) + 2, self.n)
+        self._of_code[codes] = np.arange(len(codes))
 
-    @staticmethod
-    def _distinct(values: np.ndarray) -> np.ndarray:
-        values = np.sort(values)
-        return values[ragged.run_starts(values)]
-
-    def _packed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        left, right = rank(self._left, left), rank(self._right, right)
-        packed = left * len(self._right) + right
-        packed[(left < 0) | (right < 0)] = -1
-        return packed
+    def number(self, ids: np.ndarray) -> np.ndarray:
+        numbers, hashed = self._of_code.take(ids, mode="clip"), np.flatnonzero(ids >= HASHED)
+        numbers[hashed] = rank(self._ids, ids[hashed]) % (self.n + 1)
+        return numbers
 
-    def number(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return rank(self._pairs, self._packed(left, right))
+    def after(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """One integer for each numbered context and its word, which sorts as the pair does."""
+        return contexts * (self.n + 1) + self.number(ids)
 
 
 class _Level:
-    """One order of the model, from sorted distinct pairs of a context and a predicted word."""
+    """One order of the model, from its sorted ``grams`` and the numbers of their contexts."""
 
     def __init__(
-        self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, discount: np.ndarray
+        self, grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray, discount: np.ndarray
     ):
-        self._grams = _Pairs(contexts, words)
         starts = ragged.run_starts(contexts)
         taken, totals = discount[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
         seen = (counts - taken) / totals.repeat(np.diff(starts, append=len(counts)))
-        self._seen = np.append(seen, 0.0)
-        self._left_over = contexts[starts], np.add.reduceat(taken, starts) / totals
+        self._grams, self._seen = grams, np.append(seen, 0.0)
+        self._left_over = np.ones(contexts.max(initial=0) + 2)
+        self._left_over[contexts[starts]] = np.add.reduceat(taken, starts) / totals
 
     def probability(
-        self, contexts: np.ndarray, words: np.ndarray, lower_order: np.ndarray
+        self, grams: np.ndarray, contexts: np.ndarray, lower_order: np.ndarray
     ) -> np.ndarray:
-        left_over = look_up(*self._left_over, contexts, absent=1.0)
-        return self._seen[self._grams.number(contexts, words)] + left_over * lower_order
+        left_over = self._left_over.take(contexts, mode="clip")
+        return self._seen[rank(self._grams, grams)] + left_over * lower_order
 
 
 class _Shard:
@@ -131,10 +128,17 @@ class _Shard:
         nothing = np.empty((3, 0), np.int64)
         cells = (shards.from_cell(r) for r in records if r["part"] == _COUNTS)
         keys, counts = next(cells, (nothing, nothing[0]))
-        self._bigrams = _Level(*self._all_bigrams(keys, records), smoothing.of_bigrams)
-        self._contexts = _Pairs(*keys[:2])
-        keys = self._contexts.number(*keys[:2]), keys[2].copy()
-        self._trigrams = _Level(*keys, counts, smoothing.of_trigrams)
+        middle, last, preceded = self._all_bigrams(keys, records)
+        words = self._words = _Words(np.concatenate([middle, last, keys[1]]))
+        middle = words.number(middle)
+        self._bigrams = _Level(words.after(middle, last), middle, preceded, smoothing.of_bigrams)
+
+        pairs = words.after(words.number(keys[0]), keys[1])
+        starts = ragged.run_starts(pairs)
+        self._contexts = pairs[starts]
+        contexts = np.arange(len(starts)).repeat(np.diff(starts, append=len(pairs)))
+        grams = words.after(contexts, keys[2])
+        self._trigrams = _Level(grams, contexts, counts, smoothing.of_trigrams)
         hashed = (np.array([r["words"], r["preceded"]]) for r in records if r["part"] == _UNIGRAMS)
         self._hashed, self._smoothing = next(hashed, nothing[:2]), smoothing
 
@@ -167,11 +171,14 @@ class _Shard:
         the text's next trigram, which has the word in the middle and goes to the word's own shard.
         """
         middle, first, last = trigrams
-        unigram = self._unigram(last)
-        p = self._bigrams.probability(middle, last, unigram)
-        p = self._trigrams.probability(self._contexts.number(middle, first), last, p)
-        p[last >= HASHED] /= unigram[last >= HASHED]
-        p[middle >= HASHED] *= self._unigram(middle[middle >= HASHED])
+        words, unigram = self._words, self._unigram(last)
+        before = words.number(middle)
+        p = self._bigrams.probability(words.after(before, last), before, unigram)
+        before = rank(self._contexts, words.after(before, first)) % (len(self._contexts) + 1)
+        p = self._trigrams.probability(words.after(before, last), before, p)
+        lent, owed = np.flatnonzero(last >= HASHED), np.flatnonzero(middle >= HASHED)
+        p[lent] /= unigram[lent]
+        p[owed] *= self._unigram(middle[owed])
         return np.rint(-_UNITS_PER_NAT * np.log(p))
 
 
