@@ -19,7 +19,6 @@ from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions.sql import Sql, array, let, literal, literal_array, struct
 from inkgrade.llm.expressions import named_struct, with_fields
 from inkgrade.llm.language_model import UNDETERMINED, TextModel, language_of
-from inkgrade.llm.staging import frugally
 from inkgrade.operators.lookup import Lookup, table_bytes
 from inkgrade.session import materialize
 
@@ -69,15 +68,17 @@ def identify_languages(
     declared: Sql = "NULL",
     min_confidence: float = 0.65,
     strength: float = 10.0,
-    dropped: Sequence[str] = (),
+    only: Sequence[str] = (),
 ) -> DataFrame:
     """Add to every row the most probable ``language`` and its posterior ``confidence``.
 
     ``text``, ``host`` and ``declared`` are expressions over the rows. ``text_language`` is the
     verdict of the text alone. A row is ``kept`` if its language is determined with at least
     ``min_confidence``. ``strength`` is the number of rows at which a group's own shares weigh as
-    much as its parent's. Each text is scored once, and the rows are stored with their scores; so
-    name large columns that the result does not need in ``dropped``.
+    much as its parent's.
+
+    If ``only`` some narrow columns are to pass through, they are stored with the scores, and each
+    text is scored once. Otherwise it is scored twice, which costs less than storing it again.
 
     A text that fits no language, and one that is null or has no letter, is undetermined and not
     kept. A null host or declared language is no evidence. Ties go to the language first in the
@@ -85,11 +86,11 @@ def identify_languages(
     columns pass through unless a result has their name.
     """
     languages = literal_array(model.languages)
-    passed = [name for name in rows.drop(*dropped).columns if name.lower() not in _RESULTS]
+    passed = [name for name in only or rows.columns if name.lower() not in _RESULTS]
     seen = select(
         rows,
         row=struct(passed) if passed else "true",
-        number="monotonically_increasing_id()",
+        origin="spark_partition_id()",
         text=text,
         host=f"trim(TRAILING '.' FROM lower(string({host})))",
         declared=language_of(declared),
@@ -102,7 +103,7 @@ def identify_languages(
     likelihoods = let("top", "array_max(scores)", "transform(scores, score -> exp(score - top))")
     has_letters = "exists(scores, score -> score != 0)"
     seen = with_fields(seen, named_struct(own=_normalised(likelihoods), has_letters=has_letters))
-    with frugally(rows.sparkSession):
+    if only:
         seen = materialize(seen.drop("scores"), "text-languages")
 
     summed = array(f"sum(own[{n}])" for n in range(len(model.languages)))
@@ -110,7 +111,7 @@ def identify_languages(
     n_bytes = table_bytes(sums)
     for group in _GROUPS:
         masses = Lookup(aggregate(sums, group, own=summed), group, n_bytes)
-        seen = masses.attach(seen, group, "number", **{f"{group}_mass": "own"})
+        seen = masses.attach(seen, group, "origin", **{f"{group}_mass": "own"})
 
     in_corpus = [(mass or 0) + 1 for mass in aggregate(sums, own=summed).first().own]
     overall = literal_array(mass / sum(in_corpus) for mass in in_corpus)

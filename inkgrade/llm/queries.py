@@ -118,8 +118,8 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     evidence = select(docs, "doc_id", "text", host="source")
     evidence = evidence.unionByName(pages, allowMissingColumns=True)
-    model = TextModel.fit(docs, cross_fitted=True)
-    return identify_languages(evidence, model, host="host", declared="declared", dropped=["text"])
+    model, narrow = TextModel.fit(docs, cross_fitted=True), evidence.drop("text").columns
+    return identify_languages(evidence, model, host="host", declared="declared", only=narrow)
 
 
 def cached_token_counts(
