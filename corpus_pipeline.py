@@ -65,10 +65,17 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a sequence."""
+    """Every piece of every document, with its token ids and its place in a sequence.
+
+    The texts are tokenised twice, for the lengths and for the ids, so that no ids wait on disk.
+    """
     tokens = tokenize(docs, tokenizer_file(PACKING_TOKENIZER), END_ID)
-    pieces = extend(packing.cut_pieces(tokens, SEQUENCE_LENGTH), ids_crc32="crc32(ids)")
-    return packing.pack_pieces(pieces, SEQUENCE_LENGTH)
+    pieces = packing.cut_pieces(tokens, SEQUENCE_LENGTH)
+    pieces = extend(pieces, key="concat_ws(':', doc_id, piece, md5(ids))")
+    places = packing.pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
+    placed = pieces.select("key", "ids").dropDuplicates(["key"]).join(places, "key")
+    kept = ("doc_id", "piece", "start", "length", "ids")
+    return select(placed, *kept, ids_crc32="crc32(ids)", sequence_id="sequence_id", offset="offset")
 
 
 STAGES = [
