@@ -21,6 +21,8 @@ SKETCH_WIDTH = 4096
 CALIBRATION_ROWS = 256
 
 _ROWS_AT_ONCE = 64
+# NumPy transforms rows in groups of up to so many, and may round those left over differently.
+_FFT_LANES = 16
 
 
 @lru_cache(maxsize=32)
@@ -34,10 +36,11 @@ def _hashes(n_inputs: int, width: int, factor: int) -> tuple[np.ndarray, np.ndar
 def _spectrum(x: np.ndarray, width: int, factor: int) -> np.ndarray:
     """The Fourier transform of one count sketch of every row, without its constant term."""
     places, signs = _hashes(x.shape[1], width, factor)
-    signed, counts = x * signs, np.zeros((len(x), width), x.dtype)
+    n = len(x)
+    signed, counts = x * signs, np.zeros((n + -n % _FFT_LANES, width), x.dtype)
     for at in range(0, len(places), width):
-        counts[:, places[at : at + width]] += signed[:, at : at + width]
-    return np.fft.rfft(counts, norm="ortho")[:, 1:] * math.sqrt(width)
+        counts[:n, places[at : at + width]] += signed[:, at : at + width]
+    return np.fft.rfft(counts, norm="ortho")[:n, 1:] * math.sqrt(width)
 
 
 def _squares(rows: np.ndarray) -> np.ndarray:
