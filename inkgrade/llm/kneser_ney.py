@@ -247,6 +247,8 @@ def _join(smoothing: Smoothing, batches: Batches) -> Iterator[shards.Counts]:
     """
     for _, records in _grouped(batches, "task"):
         model, shard = [], None
+        # Arrow keeps what earlier tasks of this worker freed, and NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
         for record in records:
             if record["part"] != _PROBES:
                 model.append(record)
@@ -380,7 +382,7 @@ class KneserNey:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, n_codes: int = 1_000_000, shard_tokens: int = 2_000_000
+        cls, trusted: DataFrame, n_codes: int = 1_000_000, shard_tokens: int = 1_000_000
     ) -> KneserNey:
         """Count every trigram of every ``text``; no word is left out and no count is pruned.
 
@@ -407,7 +409,7 @@ class KneserNey:
         return cls(codebook, records, smoothing)
 
     def perplexities(
-        self, docs: DataFrame, probes_per_task: int = 16_000_000, n_waves: int = 2
+        self, docs: DataFrame, probes_per_task: int = 16_000_000, n_waves: int = 3
     ) -> DataFrame:
         """``doc_id``, ``n_tokens`` (the words and the end of the text) and ``perplexity``.
 
