@@ -35,7 +35,7 @@ def prefix_buckets(texts: DataFrame, threshold: float, stored: Store) -> DataFra
     """
     texts = stored(texts)
     held = select(texts, "id", "clan", pair="explode(pairs)")
-    shared = in_waves(held, "pair", _shared_pairs, stored).repartition("id")
+    shared = in_waves(held, "pair", _shared_pairs, stored, n_waves=4).repartition("id")
     rarest_first = aggregate(shared, "id", shared="sort_array(collect_list(bucket))")
     rarest_first = rarest_first.join(texts.select("id", "length"), "id")
     n_own = "length + 1 - size(shared)"
