@@ -376,7 +376,7 @@ def _copied_to(tasks: np.ndarray, records: DataFrame) -> DataFrame:
 class KneserNey:
     """A trained model: the table of its shards' ``records``, and what they all share."""
 
-    codebook: Codebook
+    codebook: Broadcast
     records: DataFrame
     smoothing: Smoothing
 
@@ -406,10 +406,10 @@ class KneserNey:
             unigrams = stored(_unigrams(counts, spanning))
             smoothing = _smoothing(counts, unigrams, len(codebook.counts))
             records = materialize(_shard_records(counts, spanning, unigrams), "trigram-shards")
-        return cls(codebook, records, smoothing)
+        return cls(shared, records, smoothing)
 
     def perplexities(
-        self, docs: DataFrame, probes_per_task: int = 16_000_000, n_waves: int = 3
+        self, docs: DataFrame, probes_per_task: int = 16_000_000, n_waves: int = 2
     ) -> DataFrame:
         """``doc_id``, ``n_tokens`` (the words and the end of the text) and ``perplexity``.
 
@@ -419,7 +419,7 @@ class KneserNey:
         spark, texts = docs.sparkSession, tables.texts(docs).where("doc_id IS NOT NULL")
         n_docs = texts.count()
         salts, n_groups = self._salts(n_docs, probes_per_task), 1 + n_docs // _DOCS_PER_GROUP
-        codebook, smoothing = map(spark.sparkContext.broadcast, (self.codebook, self.smoothing))
+        codebook, smoothing = self.codebook, spark.sparkContext.broadcast(self.smoothing)
 
         def replies(wave: int) -> DataFrame:
             asked = np.arange(len(salts)) % n_waves == wave
@@ -446,7 +446,7 @@ class KneserNey:
 
     def _salts(self, n_docs: int, probes_per_task: int) -> np.ndarray:
         """How many tasks each shard needs for so many documents like the trusted ones."""
-        codebook = self.codebook
+        codebook = self.codebook.value
         growth = n_docs / max(codebook.counts[shards.BOUNDARY], 1)
         sizes = np.full(codebook.n_shards, codebook.shard_tokens)
         sizes[-1] = codebook.counts.sum() % codebook.shard_tokens

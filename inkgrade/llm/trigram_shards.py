@@ -70,7 +70,9 @@ class Codebook:
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A key for every word of every text and for its end, and the row each came from."""
         distinct, words, offsets = normal_words(texts)
-        ids = look_up(self.hashes, self.codes, distinct, absent=distinct)
+        # A search in rising order stays within the processor's cache.
+        ids, order = np.empty_like(distinct), distinct.argsort()
+        ids[order] = look_up(self.hashes, self.codes, distinct[order], absent=distinct[order])
         last = np.insert(ids[words], offsets[1:], BOUNDARY)
         middle = np.roll(last, 1)
         first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(last, 2))
