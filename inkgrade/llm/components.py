@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, select
 from inkgrade.llm.joins import per_key
-from inkgrade.session import materialize
+from inkgrade.llm.staging import Store
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -31,16 +31,16 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("least < node AND n > 1").count() == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, stored: Store) -> DataFrame:
     """For links between ids ``a`` and ``b``: ``id`` and ``component``, the least id it can reach.
 
     An id that is the least of its component has no row. The number of steps grows with the
-    logarithm of a component's size, and each is stored in the shared folder. A hub's edges are
+    logarithm of a component's size, and each is ``stored``, as is the result. A hub's edges are
     only aggregated or joined to one row, so no task has to hold a neighbourhood.
     """
     edges = select(links.where("a != b"), high="greatest(a, b)", low="least(a, b)")
     while True:
-        edges = materialize(edges.distinct(), "components")
+        edges = stored(edges.distinct())
         if _are_stars(edges):
             return select(edges, id="high", component="low")
         edges = _small_star(_large_star(edges))

@@ -29,6 +29,7 @@ from inkgrade.functions.sql import Sql, literal
 from inkgrade.llm import ragged
 from inkgrade.llm.components import connected_components
 from inkgrade.llm.joins import per_key
+from inkgrade.llm.staging import Store, staging
 from inkgrade.llm.tiles import TILE, own_pairs, screened_pairs, tiled
 from inkgrade.session import materialize
 
@@ -194,14 +195,14 @@ def _shortlist(limit: int, tile: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "bucket": buckets}).take(np.union1d(left, right))
 
 
-def _shortlisted(points: DataFrame, limit: int, block_size: int) -> DataFrame:
+def _shortlisted(points: DataFrame, limit: int, block_size: int, stored: Store) -> DataFrame:
     """The points that may have a link outside their clan, with their shortlists as ``buckets``."""
     placed = select(points, "id", "clan", "signature", bucket="explode(leaves)")
     found = tiled(placed, block_size).groupBy(*TILE).applyInArrow(
         lambda tile: _shortlist(limit, tile), "id bigint, bucket bigint"
     )
     found = aggregate(found, "id", buckets="collect_set(bucket)")
-    return points.drop("leaves", "signature").join(materialize(found, "shortlists"), "id")
+    return points.drop("leaves", "signature").join(stored(found), "id")
 
 
 def _compare(threshold: float, tile: pa.Table) -> pa.Table:
@@ -240,6 +241,40 @@ def _cores(points: DataFrame, threshold: float, crowd: int) -> DataFrame:
     return aggregate(close, "id", copies="max(copies)", anchor="min_by(anchor, xxhash64(anchor))")
 
 
+def _classes(
+    sound: DataFrame, threshold: float, recall: float, leaf_size: int, spill: float, stored: Store
+) -> DataFrame:
+    """Per ``digest`` of the ``sound`` vectors: ``n_links``, copies included, and ``component``."""
+    points = aggregate(sound, "digest", id="min(vec_id)", copies="count(*)", vector="first(vector)")
+    centre, by_signature = _centre(points, threshold), 1 - _SIGNATURE_SHARE * (1 - recall)
+    forest = Forest.sized(sound.count(), centre.cosine, recall / by_signature, leaf_size, spill)
+
+    schema = extend(points, leaves="CAST(NULL AS array<bigint>)", signature="binary(NULL)").schema
+    points = stored(points.mapInArrow(partial(_route, centre, forest), schema))
+
+    block_size = 2 * leaf_size
+    cores = stored(_cores(points, threshold, block_size))
+    in_clans = extend(points.join(cores.drop("copies"), "id", "left"), clan="coalesce(anchor, id)")
+    limit = bit_limit(centre.cosine, by_signature)
+    placed = _shortlisted(in_clans.drop("anchor"), limit, block_size, stored)
+    placed = extend(placed, bucket="explode(buckets)")
+    compared = tiled(placed, block_size).groupBy(*TILE).applyInArrow(
+        lambda tile: _compare(threshold, tile), "id bigint, root bigint, n_links bigint"
+    )
+    in_cores = cores.join(per_key(cores, "anchor", size="sum(copies)"), "anchor")
+    in_cores = select(in_cores, "id", root="anchor", n_links="size - copies")
+    links = stored(compared.union(in_cores))
+
+    counted = points.join(aggregate(links, "id", n_links="sum(n_links)"), "id", "left")
+    components = connected_components(select(links, a="id", b="root"), stored)
+    return select(
+        counted.join(components, "id", "left"),
+        "digest",
+        n_links="coalesce(n_links, 0) + copies - 1",
+        component="coalesce(component, id)",
+    )
+
+
 def link_vectors(
     rows: DataFrame,
     threshold: float = 0.9,
@@ -270,41 +305,14 @@ def link_vectors(
         usable=f"coalesce({usable}, false)",
         digest="struct(xxhash64(vector), xxhash64(size(vector), vector))",
     )
-    members = materialize(members, "vectors")
-    sound = members.where("usable")
-    points = aggregate(sound, "digest", id="min(vec_id)", copies="count(*)", vector="first(vector)")
-    centre, by_signature = _centre(points, threshold), 1 - _SIGNATURE_SHARE * (1 - recall)
-    forest = Forest.sized(sound.count(), centre.cosine, recall / by_signature, leaf_size, spill)
-
-    schema = extend(points, leaves="CAST(NULL AS array<bigint>)", signature="binary(NULL)").schema
-    points = materialize(points.mapInArrow(partial(_route, centre, forest), schema), "leaves")
-
-    block_size = 2 * leaf_size
-    cores = materialize(_cores(points, threshold, block_size), "cores")
-    in_clans = extend(points.join(cores.drop("copies"), "id", "left"), clan="coalesce(anchor, id)")
-    limit = bit_limit(centre.cosine, by_signature)
-    placed = _shortlisted(in_clans.drop("anchor"), limit, block_size)
-    placed = extend(placed, bucket="explode(buckets)")
-    compared = tiled(placed, block_size).groupBy(*TILE).applyInArrow(
-        lambda tile: _compare(threshold, tile), "id bigint, root bigint, n_links bigint"
-    )
-    in_cores = cores.join(per_key(cores, "anchor", size="sum(copies)"), "anchor")
-    in_cores = select(in_cores, "id", root="anchor", n_links="size - copies")
-    links = materialize(compared.union(in_cores), "links")
-
-    classes = select(
-        points.join(aggregate(links, "id", n_links="sum(n_links)"), "id", "left").join(
-            connected_components(select(links, a="id", b="root")), "id", "left"
-        ),
-        "digest",
-        usable="true",
-        n_links="coalesce(n_links, 0) + copies - 1",
-        component="coalesce(component, id)",
-    )
-    return select(
-        members.join(classes, ["digest", "usable"], "left"),
-        "vec_id",
-        n_links="coalesce(n_links, 0)",
-        component_id="coalesce(component, vec_id)",
-        kept="vec_id = coalesce(component, vec_id)",
-    )
+    with staging(rows.sparkSession, "vector-links") as stored:
+        members = stored(members)
+        classes = _classes(members.where("usable"), threshold, recall, leaf_size, spill, stored)
+        linked = select(
+            members.join(extend(classes, usable="true"), ["digest", "usable"], "left"),
+            "vec_id",
+            n_links="coalesce(n_links, 0)",
+            component_id="coalesce(component, vec_id)",
+            kept="vec_id = coalesce(component, vec_id)",
+        )
+        return materialize(linked, "vector-classes")

@@ -258,7 +258,7 @@ def _in_clans(
     with staging(digested.sparkSession, "seeker-texts") as briefly:
         texts = among(digested.withColumnRenamed("doc_id", "id"), seekers.select("id"))
         texts = briefly(aggregate(texts, "id", text="min_by(text, digest)").join(seekers, "id"))
-        clans = connected_components(_pivot_links(texts, threshold))
+        clans = connected_components(_pivot_links(texts, threshold), stored)
 
         placed = seekers.join(clans, "id", "left")
         placed = select(placed, "id", clan="coalesce(component, id)", bucket="explode(places.bucket)")
@@ -320,8 +320,8 @@ def duplicate_classes(
     with staging(docs.sparkSession, "near-duplicates") as stored:
         classes, seekers = _sketched(digested, sketchers, stored)
         clans, unsettled = _in_clans(digested, seekers, threshold, stored)
-        united = connected_components(_links_between_clans(unsettled, threshold, block_size, stored))
-        for components in (clans, united):
+        links = _links_between_clans(unsettled, threshold, block_size, stored)
+        for components in (clans, connected_components(links, stored)):
             classes = classes.join(components, "id", "left")
             classes = select(classes, "doc_id", id="coalesce(component, id)")
         return materialize(select(classes, "doc_id", class_id="id", kept="doc_id = id"), "classes")

@@ -14,7 +14,9 @@ from inkgrade.llm.embedding_dedup import (
     link_vectors,
     signatures,
 )
+from inkgrade.llm.staging import staging
 from inkgrade.llm.tiles import TILE, tiled
+from inkgrade.session import hadoop_path, shared_folder
 from tests.llm import corpus
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -33,7 +35,9 @@ def at_cosine(rng, vectors: np.ndarray, cosine: float) -> np.ndarray:
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(200, 260)), (500, 500)]
-    found = dict(connected_components(corpus.table(spark, links, "a bigint, b bigint")).collect())
+    edges = corpus.table(spark, links, "a bigint, b bigint")
+    with staging(spark, "components") as stored:
+        found = dict(connected_components(edges, stored).collect())
     expected = corpus.components({node for link in links for node in link}, links)
     assert found == {node: root for node, root in expected.items() if node != root}
 
@@ -102,8 +106,11 @@ def test_an_empty_table_stays_empty(spark):
     assert link_vectors(corpus.table(spark, [], VECTORS)).count() == 0
 
 
-def test_the_query_has_a_row_for_every_vector(spark, tiny_dir):
+def test_the_query_has_a_row_for_every_vector_and_leaves_only_its_result(spark, tiny_dir):
+    file_system, shared = hadoop_path(spark, shared_folder(spark))
+    n_tables = len(file_system.listStatus(shared))
     found = queries.embedding_duplicates(spark, tiny_dir)
+    assert len(file_system.listStatus(shared)) == n_tables + 1
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"]
     assert found.count() == spark.read.parquet(f"{tiny_dir}/embeddings.parquet").count()
 
