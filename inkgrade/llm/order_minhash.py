@@ -41,6 +41,7 @@ from inkgrade.session import materialize
 
 _DIGEST: Sql = "unhex(md5(coalesce(text, '')))"
 _HASHES_AT_ONCE = 1 << 18
+_LAST = np.iinfo(np.uint64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _OUTLINE_BITS = 2048
 # An outline is much smaller than a text, so a block of outlines has room for more.
@@ -170,22 +171,28 @@ def _align(threshold: float, batches: Batches) -> Batches:
         yield batch.drop_columns(["text_a", "text_b"]).filter(similar)
 
 
-def _shortlist(threshold: float, batches: Batches) -> Batches:
-    """The members of each tile whose outline allows a partner in another clan.
+def _shortlist_names(rows: pa.RecordBatch, listed: np.ndarray) -> np.ndarray:
+    """For each row, a name made of the least hashed ``listed`` id on either side of its tile.
 
-    A shortlist within one block is named after its members, so it is aligned once however many
-    buckets find it.
+    Hundreds of buckets list nearly the same members of one crowd. Such lists mostly get one name
+    and merge, so a text travels to a few tiles rather than to one for every bucket.
     """
+    starts, block = tiles.tile_starts(rows), rows["block"].to_numpy()
+    hashes = ragged.mix(rows["id"].to_numpy().view(np.uint64))
+    sides = (listed & (block == rows[side].to_numpy()) for side in TILE[1:])
+    left, right = (np.minimum.reduceat(np.where(side, hashes, _LAST), starts) for side in sides)
+    return (left + right).view(np.int64).repeat(np.diff(starts, append=len(rows)))
+
+
+def _shortlist(threshold: float, batches: Batches) -> Batches:
+    """The members of each tile whose outline allows a partner in another clan."""
     for rows in tiles.whole_tiles(batches):
         allows, listed = _OutlineTest(threshold, rows), np.zeros(len(rows), bool)
         for left, right in tiles.meeting_pairs(rows):
             allowed = allows(left, right)
             listed[left[allowed]] = listed[right[allowed]] = True
-        starts, hashes = tiles.tile_starts(rows), ragged.mix(rows["id"].to_numpy().view(np.uint64))
-        names = np.add.reduceat(hashes * listed, starts).repeat(np.diff(starts, append=len(rows)))
-        bucket, left_block, right_block = (rows[name].to_numpy() for name in TILE)
-        bucket = np.where(left_block == right_block, names.view(np.int64), bucket)
-        yield pa.record_batch({"bucket": bucket, "id": rows["id"], "clan": rows["clan"]}).filter(listed)
+        members = {"bucket": _shortlist_names(rows, listed), "id": rows["id"], "clan": rows["clan"]}
+        yield pa.record_batch(members).filter(listed)
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:

@@ -174,6 +174,23 @@ def test_a_boilerplate_crowd_is_not_tiled_and_loses_no_link(spark, monkeypatch):
     assert len(links) == 40 and 0 < max(n_tiled) <= 80
 
 
+def test_a_crowd_with_reordered_strangers_sends_its_texts_to_few_tiles(spark, monkeypatch):
+    words = [f"word{at}" for at in range(200)]
+    texts = [substituted(words, seed, 4) for seed in range(100)]
+    # Rotations keep all words and nearly all word pairs, so only an alignment tells them apart.
+    texts += [words[at:] + words[:at] for at in (50, 100, 150, 152)]
+
+    n_tiled, tiled = [], order_minhash.tiled
+    monkeypatch.setattr(
+        order_minhash, "tiled", lambda *args: n_tiled.append(tiled(*args).count()) or tiled(*args)
+    )
+    found = duplicate_classes(corpus.documents(spark, enumerate(map(" ".join, texts)))).collect()
+    expected = dict.fromkeys(range(100), 0) | {100: 100, 101: 101, 102: 102, 103: 102}
+    assert {row.doc_id: row.class_id for row in found} == expected
+    n_outlines, n_texts = n_tiled
+    assert n_texts < 5 * len(texts) < n_outlines / 5
+
+
 def test_outlines_pass_every_similar_pair_and_few_others():
     bases = [[f"w{n}x{at % 700}" for at in range(n)] for n in (0, 1, 5, 10, 200, 1000, 6000)]
     texts = [*bases, *(words[len(words) // 5 :] for words in bases)]
