@@ -267,8 +267,10 @@ def _in_clans(
         texts = briefly(aggregate(texts, "id", text="min_by(text, digest)").join(seekers, "id"))
         clans = connected_components(_pivot_links(texts, threshold), stored)
 
+        # A pivot has met all the texts of its bucket by now, so only the others still have to.
+        bucket = "explode(filter(places, place -> place.pivot != id).bucket)"
         placed = seekers.join(clans, "id", "left")
-        placed = select(placed, "id", clan="coalesce(component, id)", bucket="explode(places.bucket)")
+        placed = select(placed, "id", clan="coalesce(component, id)", bucket=bucket)
         mixed = per_key(placed, "bucket", mixed="min(clan) < max(clan)").where("mixed")
         members = placed.join(mixed, "bucket")
         members = briefly(aggregate(members, "id", "clan", sketches="collect_list(bucket)"))
