@@ -17,16 +17,18 @@ _FRUGAL = {
     # A batch is held several times over on its way to Python, all outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
+# Spark then joins by hashing, with no sort, wherever it has measured every partition of one side
+# to be this small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 Store = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def frugally(spark: SparkSession) -> Iterator[None]:
-    """Within the block, shuffle files go when their action ends, and Python gets small batches."""
-    before = {name: spark.conf.get(name) for name in _FRUGAL}
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        for name, value in _FRUGAL.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
@@ -36,8 +38,11 @@ def frugally(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def staging(spark: SparkSession, label: str) -> Iterator[Store]:
-    """Work ``frugally``, with a function that stores a table until the block ends."""
-    with frugally(spark), scratch_folder(spark, label) as folder:
+    """Give a function that stores a table until the block ends.
+
+    Within the block, shuffle files go when their action ends, and Python gets small batches.
+    """
+    with _configured(spark, _FRUGAL), scratch_folder(spark, label) as folder:
         numbers = count()
         yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
 
@@ -50,4 +55,5 @@ def in_waves(
     One part's shuffle is released before the next begins, which divides the disk needed.
     """
     parts = (rows.where(f"pmod({key}, {n_waves}) = {wave}") for wave in range(n_waves))
-    return reduce(DataFrame.union, (stored(step(part)) for part in parts))
+    with _configured(rows.sparkSession, _HASH_JOINS):
+        return reduce(DataFrame.union, (stored(step(part)) for part in parts))
