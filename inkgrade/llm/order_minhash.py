@@ -242,11 +242,12 @@ def _sketched(
     sketches = digested.mapInArrow(partial(_sketch, sketchers), schema)
     sketches = aggregate(sketches, "doc_id", least="min(struct(digest, length, keys))")
     folded = {"id": "min(doc_id)", "length": "first(length)", "keys": "first(keys)"}
-    with staging(digested.sparkSession, "sketches") as briefly:
-        sketches = briefly(sketches.select("doc_id", "least.*"))
-        distinct = briefly(aggregate(sketches, "digest", **folded))
-        copies = sketches.join(distinct, "digest").select("doc_id", "id")
-        return stored(copies), stored(_seekers(distinct, briefly))
+    with staging(digested.sparkSession, "distinct-sketches") as briefly:
+        with staging(digested.sparkSession, "sketches") as until_folded:
+            sketches = until_folded(sketches.select("doc_id", "least.*"))
+            distinct = briefly(aggregate(sketches, "digest", **folded))
+            copies = stored(sketches.join(distinct, "digest").select("doc_id", "id"))
+        return copies, stored(_seekers(distinct, briefly))
 
 
 def _pivot_links(texts: DataFrame, threshold: float) -> DataFrame:
