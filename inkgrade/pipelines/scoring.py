@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import aggregate, select
 from inkgrade.models.forest import DEEP_FOREST, ForestSettings
 from inkgrade.pipelines.persistence import load_pipeline
 from inkgrade.pipelines.stages import PerScore, TextFeatures, predicted
+from inkgrade.pipelines.tuning import Grid
 from inkgrade.scoring import latest_essays, load_word_lists
 from inkgrade.session import side_by_side
 from inkgrade.settings import Settings
@@ -18,13 +19,29 @@ from inkgrade.sources.schemas import SCORES
 from inkgrade.sources.tables import publish_csv
 
 
-def forest_pipeline(
-    spark: SparkSession, settings: Settings, forest: ForestSettings = DEEP_FOREST
+def feature_pipeline(
+    spark: SparkSession, settings: Settings, regressor: Estimator, grid: Grid | None = None
 ) -> Pipeline:
-    """Text features from the word lists that the settings name, and then a forest per score."""
+    """Text features from the word lists that the settings name, and then a regressor per score."""
     *word_tables, tag_pairs = load_word_lists(spark, settings)
     features = TextFeatures(*word_tables, tag_pairs=tag_pairs)
-    return Pipeline(stages=[features, PerScore(forest.regressor(spark))])
+    return Pipeline(stages=[features, PerScore(regressor, grid=grid)])
+
+
+def forest_pipeline(
+    spark: SparkSession, settings: Settings, forest: ForestSettings = DEEP_FOREST
+) -> Pipeline:
+    """The ``feature_pipeline`` with a random forest per score."""
+    return feature_pipeline(spark, settings, forest.regressor(spark))
+
+
+def settings_chosen(model: PipelineModel, grid: Grid) -> dict[str, dict[str, object]]:
+    """Per score, the values that a tuned ``feature_pipeline`` took for the grid's parameters."""
+    names = [param if isinstance(param, str) else param.name for param in grid]
+    return {
+        fitted.getLabelCol(): {name: fitted.getOrDefault(name) for name in names}
+        for fitted in model.stages[-1].stages
+    }
 
 
 def depths_reached(spark: SparkSession, model: PipelineModel) -> dict[str, int]:

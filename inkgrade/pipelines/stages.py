@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from inkgrade.frames import extend, select
 from inkgrade.functions.numbers import finite_sum
+from inkgrade.functions.splits import folds
+from inkgrade.functions.sql import literal_array
 from inkgrade.functions.tags import FEATURE_TAG_PAIRS, TagPair
 from inkgrade.models.dataset import Dataset, NoTrainingEssays, feature_vector, vector_places
 from inkgrade.models.forest import in_fixed_order
@@ -28,7 +30,8 @@ from inkgrade.models.training import train
 from inkgrade.operators.features import FeatureExtractor
 from inkgrade.operators.hashed_grams import GRAM_LENGTHS, HASHED_WIDTH, HashedEncoder
 from inkgrade.pipelines.persistence import SavedWithTables
-from inkgrade.session import persisted, side_by_side, write_table
+from inkgrade.pipelines.tuning import Grid, cross_validator
+from inkgrade.session import persisted, scratch_folder, side_by_side, write_table
 from inkgrade.sources.schemas import SCORES
 
 WORD_TABLES = ("phrase_lists", "spelling_words", "tag_lexicon")
@@ -133,11 +136,22 @@ class LinearScorer(Estimator, HasFeaturesCol):
 
 
 class PerScore(Estimator):
-    """Fits a copy of one MLlib regressor to each score, side by side, on fully scored essays."""
-
-    def __init__(self, regressor: Estimator, scores: Sequence[str] = SCORES):
+    """Fits a copy of one MLlib regressor to each score, side by side, on fully scored essays.
+
+    With a ``grid``, each score gets the settings that do best in cross-validation, the earlier ones
+    in a tie. Folds follow from the essays' ids, and empty ones are left out.
+    """
+
+    def __init__(
+        self,
+        regressor: Estimator,
+        scores: Sequence[str] = SCORES,
+        grid: Grid | None = None,
+        n_folds: int = 3,
+    ):
         super().__init__()
         self._regressor, self._scores = regressor, tuple(scores)
+        self._grid, self._n_folds = grid, n_folds
 
     def _fit(self, essays: DataFrame) -> PipelineModel:
         regressor = self._regressor
@@ -147,6 +161,20 @@ class PerScore(Estimator):
         ]
         scored = essays.where(f"{finite_sum(self._scores)} IS NOT NULL")
         scored = scored.select("text_id", regressor.getFeaturesCol(), *self._scores)
+        if self._grid:
+            return PipelineModel(self._tuned(copies, scored))
         with persisted(in_fixed_order(scored)) as rows:
             models = side_by_side(rows.sparkSession, lambda copy: copy.fit(rows), copies)
         return PipelineModel(models)
+
+    def _tuned(self, copies: list[Estimator], scored: DataFrame) -> list[Model]:
+        spark = scored.sparkSession
+        folded = extend(scored, _fold=f"{folds('text_id', self._n_folds, 1)}[0]")
+        with scratch_folder(spark, "tuning") as folder:
+            # A search plans hundreds of jobs, so the plan that they start from is kept short.
+            folded = write_table(folded, f"{folder}/rows")
+            used = sorted(row[0] for row in folded.select("_fold").distinct().collect())
+            folded = extend(folded, _fold=f"int(array_position({literal_array(used)}, _fold)) - 1")
+            with persisted(in_fixed_order(folded)) as rows:
+                searches = [cross_validator(copy, self._grid, len(used)) for copy in copies]
+                return side_by_side(spark, lambda search: search.fit(rows).bestModel, searches)

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -24,6 +25,7 @@ from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions.sql import array, column, let, literal_array
 from inkgrade.models.dataset import Dataset
 from inkgrade.models.forest import in_fixed_order
+from inkgrade.models.selection import Selector
 from inkgrade.models.training import fit_scaler, report_errors
 from inkgrade.operators.scaling import StandardScaler
 from inkgrade.session import persisted, scratch_folder, side_by_side, write_table
@@ -73,12 +75,38 @@ def _combinations(estimator: Estimator, grid: Grid) -> list[dict[Param, object]]
     return builder.build()
 
 
+def _require_folds(n_folds: int) -> None:
+    if n_folds < 2:
+        raise ValueError("too few training essays to cross-validate: all are in one fold")
+
+
+def cross_validator(estimator: Estimator, grid: Grid, n_folds: int) -> CrossValidator:
+    """A search by RMSE for rows whose ``_fold`` counts from 0, with no fold empty."""
+    _require_folds(n_folds)
+    _, label, prediction = _column_names(estimator)
+    return CrossValidator(
+        estimator=estimator,
+        estimatorParamMaps=_combinations(estimator, grid),
+        evaluator=RegressionEvaluator(labelCol=label, predictionCol=prediction),
+        numFolds=n_folds,
+        foldCol="_fold",
+        parallelism=_CANDIDATES_AT_ONCE,
+    )
+
+
+def _rmse(estimator: Estimator, model: Model, rows: DataFrame) -> float:
+    _, label, prediction = map(column, _column_names(estimator))
+    error = f"sqrt(avg(pow({label} - {prediction}, 2)))"
+    found = aggregate(model.transform(rows), rmse=error).first()
+    return math.nan if found.rmse is None else found.rmse
+
+
 @dataclass(frozen=True)
 class Bench:
     """Both sides of a dataset, ready for any number of estimators. Get one from ``bench``.
 
     The vector holds the named ``features``: those that vary on the training side, put through the
-    ``scaler`` if there is one.
+    ``scaler`` if there is one. The ``selector`` ranks all features of the dataset.
     """
 
     training: DataFrame
@@ -87,6 +115,32 @@ class Bench:
     features: tuple[str, ...]
     scaler: StandardScaler | None
     n_folds: int
+    selector: Selector
+
+    def restricted(self, features: Collection[str]) -> Bench:
+        """The same essays with only these features, of which constant ones are left out."""
+        kept = {place: name for place, name in enumerate(self.features) if name in features}
+        if not kept:
+            raise ValueError("none of the chosen features varies on the training side")
+        slicer = VectorSlicer(inputCol="_whole", outputCol="x", indices=list(kept))
+        training, held_out = (
+            slicer.transform(side.withColumnRenamed("x", "_whole")).drop("_whole")
+            for side in (self.training, self.held_out)
+        )
+        return replace(self, training=training, held_out=held_out, features=tuple(kept.values()))
+
+    def cross_validated(self, estimator: Estimator) -> float:
+        """The mean RMSE over all scores and training folds, each predicted from the others."""
+        _require_folds(self.n_folds)
+        copies = {score: estimator.copy() for score in self.scores}
+
+        def error(score: str, fold: int) -> float:
+            rows = self._for(estimator, score, self.training)
+            model = copies[score].fit(rows.where(f"_fold != {fold}"))
+            return _rmse(estimator, model, rows.where(f"_fold = {fold}"))
+
+        errors = self._per_score(lambda score: [error(score, fold) for fold in range(self.n_folds)])
+        return float(np.mean(list(errors.values())))
 
     def score(self, estimator: Estimator) -> Outcome:
         """Fit the estimator as it is to every score."""
@@ -100,18 +154,8 @@ class Bench:
         Combinations are in the grid's order, its last parameter changing fastest. A tie goes to
         the earlier one.
         """
-        if self.n_folds < 2:
-            raise ValueError("too few training essays to cross-validate: all are in one fold")
-        _, label, prediction = _column_names(estimator)
-        combinations = _combinations(estimator, grid)
-        validator = CrossValidator(
-            estimator=estimator,
-            estimatorParamMaps=combinations,
-            evaluator=RegressionEvaluator(labelCol=label, predictionCol=prediction),
-            numFolds=self.n_folds,
-            foldCol="_fold",
-            parallelism=_CANDIDATES_AT_ONCE,
-        )
+        validator = cross_validator(estimator, grid, self.n_folds)
+        combinations = validator.getEstimatorParamMaps()
         copies = {score: validator.copy() for score in self.scores}
         searches = self._per_score(lambda s: copies[s].fit(self._for(estimator, s, self.training)))
 
@@ -134,12 +178,8 @@ class Bench:
         return select(rows, "_fold", **{features: "x", label: f"y[{self.scores.index(score)}]"})
 
     def _measured(self, estimator: Estimator, models: dict, candidates: list) -> Outcome:
-        _, label, prediction = map(column, _column_names(estimator))
-
         def error(score: str) -> float:
-            predictions = models[score].transform(self._for(estimator, score, self.held_out))
-            found = aggregate(predictions, rmse=f"sqrt(avg(pow({label} - {prediction}, 2)))").first()
-            return math.nan if found.rmse is None else found.rmse
+            return _rmse(estimator, models[score], self._for(estimator, score, self.held_out))
 
         rmse = self._per_score(error)
         return Outcome(models, rmse, report_errors(rmse), candidates)
@@ -169,4 +209,5 @@ def bench(data: Dataset, n_folds: int = 3, standardise: bool = True) -> Iterator
             rows = write_table(rows.withColumn("x", array_to_vector("x")), f"{folder}/rows")
         features, held_out = tuple(data.features[place] for place in varying), rows.where("held_out")
         with persisted(in_fixed_order(rows.where("NOT held_out"))) as training:
-            yield Bench(training, held_out, data.targets, features, scaler, len(moments.folds))
+            n_used, selector = len(moments.folds), Selector(data.features, moments)
+            yield Bench(training, held_out, data.targets, features, scaler, n_used, selector)

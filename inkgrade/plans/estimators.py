@@ -1,8 +1,9 @@
-"""Queries that fit, tune and save Spark ML estimators."""
+"""Queries that fit, tune and save Spark ML estimators, and select features for them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression
@@ -14,9 +15,18 @@ from inkgrade.functions.splits import STUDY_SEED, TRAINING_SEED, is_held_out
 from inkgrade.functions.sql import literal
 from inkgrade.models.dataset import Dataset
 from inkgrade.models.forest import DEEP_FOREST, ForestSettings
+from inkgrade.models.selection import best_size, ranks
 from inkgrade.models.training import report_errors
 from inkgrade.pipelines.persistence import load_pipeline, save_pipeline
-from inkgrade.pipelines.scoring import depths_reached, errors_of, forest_pipeline, scores_of
+from inkgrade.pipelines.scoring import (
+    depths_reached,
+    errors_of,
+    feature_pipeline,
+    forest_pipeline,
+    scores_of,
+    settings_chosen,
+)
+from inkgrade.pipelines.selection import by_importance, k_best_errors, stepwise, strongest
 from inkgrade.pipelines.tuning import Grid, bench
 from inkgrade.plans.inputs import archive_dataset, default_settings, graded_essays, work_folder
 from inkgrade.scoring import latest_essays
@@ -25,16 +35,27 @@ from inkgrade.sources import store
 from inkgrade.sources.schemas import ARCHIVE_FEATURES, ESSAY, SCORES
 from inkgrade.sources.tables import load, publish_csv
 
+SWEEP_SIZES = (1, 3, 5, 10, 15)
+
 
 def _boosted_trees() -> Estimator:
     return GBTRegressor(maxDepth=3, maxIter=10, stepSize=0.15, minInstancesPerNode=10, seed=0)
 
 
+def _poisson() -> Estimator:
+    return GeneralizedLinearRegression(family="poisson", link="log", regParam=0.01, tol=1e-5)
+
+
+def _positive_archive(spark: SparkSession, data_dir: str, seed: int) -> Dataset:
+    """The archived essays whose scores are all positive, which a log link needs."""
+    rows = load(spark, data_dir, "feature_archive").where(f"least({', '.join(SCORES)}) > 0")
+    return Dataset.of(rows, ARCHIVE_FEATURES, seed, has_copies=True)
+
+
 def _example_searches() -> dict[str, tuple[Estimator, Grid]]:
-    poisson = GeneralizedLinearRegression(family="poisson", link="log", tol=1e-5)
     return {
         "boosted": (_boosted_trees(), {"maxDepth": (2, 4)}),
-        "poisson": (poisson, {"regParam": (0.01, 0.1, 1.0)}),
+        "poisson": (_poisson(), {"regParam": (0.01, 0.1, 1.0)}),
     }
 
 
@@ -51,9 +72,8 @@ def custom_model_tuning_job(
     ``setting`` is the value of a grid's only number, and null for other grids; the stored report
     has all ``settings`` as text.
     """
-    rows = load(spark, data_dir, "feature_archive").where(f"least({', '.join(SCORES)}) > 0")
-    data, results = Dataset.of(rows, ARCHIVE_FEATURES, TRAINING_SEED, has_copies=True), []
-    with bench(data) as prepared:
+    results = []
+    with bench(_positive_archive(spark, data_dir, TRAINING_SEED)) as prepared:
         for name, (estimator, grid) in (searches or _example_searches()).items():
             outcome = prepared.tune(estimator, grid)
             for tried in outcome.candidates:
@@ -89,6 +109,104 @@ def custom_model_comparison(
     return summary_table(spark, rows, schema)
 
 
+def select_by_custom_model(
+    spark: SparkSession, data_dir: str, estimator: Estimator | None = None
+) -> DataFrame:
+    """The features that your own tree or linear estimator relies on, and what refitting loses.
+
+    By default it is Poisson regression, on the standardised features of archived essays with
+    positive scores. A constant feature has no importance and does not lower the mean one.
+    """
+    with bench(_positive_archive(spark, data_dir, STUDY_SEED)) as prepared:
+        found = by_importance(prepared, estimator or _poisson())
+    importance = [found.importance.get(name, 0.0) for name in ARCHIVE_FEATURES]
+    ranked = zip(ARCHIVE_FEATURES, importance, ranks(importance, ARCHIVE_FEATURES), strict=True)
+    errors = found.mcrmse_all, found.mcrmse_selected
+    rows = ((name, value, rank, name in found.selected, *errors) for name, value, rank in ranked)
+    schema = """feature string, importance double, rank_no int, selected boolean,
+        mcrmse_all double, mcrmse_selected double"""
+    return summary_table(spark, rows, schema)
+
+
+def custom_model_k_best_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    estimator: Estimator | None = None,
+    sizes: Sequence[int] = SWEEP_SIZES,
+) -> DataFrame:
+    """How many of the most correlated features your own estimator needs.
+
+    The essays and the default estimator are those of ``select_by_custom_model``.
+    """
+    with bench(_positive_archive(spark, data_dir, STUDY_SEED)) as prepared:
+        found = k_best_errors(prepared, estimator or _poisson(), sizes)
+    best = best_size({k: error for k, (_, error) in found.items()})
+    rows = ((k, names, len(names), error, k == best) for k, (names, error) in found.items())
+    schema = "k int, features array<string>, n_features int, mcrmse double, best boolean"
+    return summary_table(spark, rows, schema)
+
+
+def custom_model_stepwise_selection(
+    spark: SparkSession,
+    data_dir: str,
+    estimator: Estimator | None = None,
+    n_candidates: int = 4,
+    size: int = 2,
+    forward: bool = True,
+) -> DataFrame:
+    """Grow or shrink a feature set by the cross-validated error of your own estimator.
+
+    The search chooses ``size`` among the ``n_candidates`` features of highest F-score, at 18 fits
+    for each set that it tries. ``best`` marks the lowest cross-validated error on its path. The
+    essays and the default estimator are those of ``select_by_custom_model``.
+    """
+    with bench(_positive_archive(spark, data_dir, STUDY_SEED)) as prepared:
+        path = stepwise(strongest(prepared, n_candidates), estimator or _poisson(), size, forward)
+    by_size = {len(move.features): move for move in path}
+    best = best_size({k: move.cv_mcrmse for k, move in by_size.items()})
+    rows = (
+        (k, move.changed, sorted(move.features), move.cv_mcrmse, move.mcrmse, k == best)
+        for k, move in by_size.items()
+    )
+    schema = """k int, changed string, features array<string>,
+        cv_mcrmse double, mcrmse double, best boolean"""
+    return summary_table(spark, rows, schema)
+
+
+def tuned_pipeline_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    search: tuple[Estimator, Grid] | None = None,
+) -> DataFrame:
+    """Tune your own regressor on text features, save it with its word lists, and score essays.
+
+    ``search`` is an MLlib regressor and its grid, by default ridge regression at three penalties.
+    Held-out and new essays are scored from the saved files alone. The stored report has each
+    score's held-out error, and the ``settings`` that won as JSON.
+    """
+    regressor, grid = search or (LinearRegression(), {"regParam": (0.01, 0.1, 1.0)})
+    settings = default_settings(spark, data_dir, work_dir)
+    folder, held_out = f"{settings.work_dir}/tuned", is_held_out("text_id", TRAINING_SEED)
+    graded = graded_essays(spark, data_dir, "full_text", *SCORES)
+    graded = graded.where(f"{finite_sum(SCORES)} IS NOT NULL")
+    tuned = feature_pipeline(spark, settings, regressor, grid).fit(graded.where(f"NOT {held_out}"))
+    save_pipeline(spark, tuned, f"{folder}/pipeline")
+
+    model = load_pipeline(spark, f"{folder}/pipeline")
+    new = select(latest_essays(spark, settings.input_path("new_essays")), *ESSAY, side="'new'")
+    essays = extend(graded.where(held_out), side="'held_out'")
+    essays = essays.unionByName(new, allowMissingColumns=True)
+    scored = materialize(model.transform(essays).drop("full_text", "features"), "tuned-scores")
+    rmse, chosen = errors_of(scored.where("side = 'held_out'")), settings_chosen(model, grid)
+    mcrmse = report_errors(rmse)
+    report = ((s, rmse[s], mcrmse, json.dumps(chosen[s], default=str)) for s in SCORES)
+    report = summary_table(spark, report, "score string, rmse double, mcrmse double, settings string")
+    store.publish(report.coalesce(1), f"{folder}/report")
+    publish_csv(scores_of(scored.where("side = 'new'"), "text_id"), f"{folder}/predictions")
+    return scores_of(scored, "side", "text_id")
+
+
 def deep_forest_scoring_job(
     spark: SparkSession,
     data_dir: str,
