@@ -20,7 +20,13 @@ from inkgrade.settings import Settings
 from inkgrade.sources import store
 from inkgrade.sources.large_csv import UnclosedQuote
 from inkgrade.sources.schemas import ESSAY, SCORE_COLUMNS, SUBMISSION
-from inkgrade.sources.tables import MissingInput, ingest_csv, read_checked, require
+from inkgrade.sources.tables import (
+    MissingInput,
+    ingest_csv,
+    ingest_with_quarantine,
+    read_checked,
+    require,
+)
 from inkgrade.study import study_file
 
 log = logging.getLogger("inkgrade")
@@ -44,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", help="read large CSV files into one Parquet table")
     ingest.add_argument("files", nargs="+", help="files with a header; fields may span lines")
     ingest.add_argument("--columns", help="like 'text_id string, mtld double'; else essays")
+    ingest.add_argument("--quarantine", action="store_true", help="set malformed records aside")
     apply = commands.add_parser("apply", help="score raw essays with a saved pipeline")
     apply.add_argument("pipeline", help="the folder that the pipeline was saved in")
     apply.add_argument("essays", help="Parquet table or .csv with text_id and full_text")
@@ -92,8 +99,14 @@ def _ingest(arguments: argparse.Namespace) -> None:
     if arguments.columns:
         fields = StructType.fromDDL(arguments.columns)
         needed, optional = {field.name: field.dataType.simpleString() for field in fields}, {}
-    n_records = ingest_csv(spark, arguments.files, path, needed, optional).count()
-    log.info("wrote %d records to %s", n_records, store.latest(spark, path))
+    if arguments.quarantine:
+        path = f"{arguments.work_dir}/intake"
+        tables = ingest_with_quarantine(spark, arguments.files, path, needed, optional)
+        tables["ledger"].orderBy("file_name", "problem").show(truncate=False)
+        records = tables["records"]
+    else:
+        records = ingest_csv(spark, arguments.files, path, needed, optional)
+    log.info("wrote %d records to %s", records.count(), store.latest(spark, path))
 
 
 def _apply(arguments: argparse.Namespace) -> None:

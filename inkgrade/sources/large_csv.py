@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import aggregate, extend, select
+from inkgrade.frames import aggregate, extend, select, summary_table
 from inkgrade.functions import csv_fields
 from inkgrade.functions.sql import Sql, column, literal
 from inkgrade.session import fresh_folder
@@ -36,6 +37,8 @@ _OPENS = rf"\A{_LAST_FIELD_OPEN}\z"
 _STAYS_OPEN = rf'\A{_BODY}(?:"{_PLAIN},{_LAST_FIELD_OPEN})?\z'
 
 _FILE_NAME: Sql = "url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))"
+_WRITTEN: Sql = "string(substr(text, 1, octet_length(text) - int(endswith(text, X'0D'))))"
+_NEVER_CLOSES = "has a quote that never closes"
 _SUMMARY = "file string, split bigint, ends_quoted array<boolean>, n_records array<bigint>"
 _PIECE = "file string, split bigint, stretch bigint, record_no bigint, whole boolean, text binary"
 
@@ -49,6 +52,17 @@ class UnclosedQuote(ValueError):
     """A CSV file ends inside a quoted field."""
 
 
+class Records(NamedTuple):
+    """Every record once, by ``file_name`` and ``record_no``.
+
+    The ``accepted`` ones have their typed columns, and the ``rejected`` ones their ``problem`` and
+    the ``raw_record`` as it was written, without its line end.
+    """
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 @dataclass(frozen=True)
 class _Stretch:
     """Consecutive lines of one split, and whether each ends inside quotes in either case."""
@@ -108,17 +122,20 @@ def _summarise(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([summary])
 
 
-def _starting_positions(lines: DataFrame) -> dict[Split, Position]:
-    """The prefix scan. It takes one row per split, and Spark's driver lists all splits anyway."""
-    summaries, positions = sorted(lines.mapInArrow(_summarise, _SUMMARY).collect()), {}
+def _starting_positions(lines: DataFrame) -> tuple[dict[Split, Position], list[tuple[str, int]]]:
+    """Every split's position, and the file and number of each record that never ends.
+
+    This prefix scan takes one row per split, and Spark's driver lists all splits anyway.
+    """
+    summaries, positions, unclosed = sorted(lines.mapInArrow(_summarise, _SUMMARY).collect()), {}, []
     for file, splits in groupby(summaries, lambda summary: summary.file):
         quoted, n_before = False, 0
         for summary in splits:
             positions[file, summary.split] = quoted, n_before
             quoted, n_before = summary.ends_quoted[quoted], n_before + summary.n_records[quoted]
         if quoted:
-            raise UnclosedQuote(f"record {n_before} of {file} has a quote that never closes")
-    return positions
+            unclosed.append((file, n_before))
+    return positions, unclosed
 
 
 def _cut(positions: Broadcast, batches: Batches) -> Batches:
@@ -152,23 +169,37 @@ def split_lines(spark: SparkSession, path: str, split_bytes: int | None = None)
     )
 
 
-def _typed_record(header: Sequence[str], columns: Schema) -> Sql:
+def _problem(header: Sequence[str], columns: Schema) -> Sql:
+    """The first reason why the array ``fields`` is no record of ``columns``, or else null."""
+    fields = {name: f"fields[{header.index(name)}]" for name in columns}
+    untyped = (
+        f"WHEN {fields[name]} != '' AND try_cast({fields[name]} AS {kind}) IS NULL "
+        f"THEN {literal(f'has no {kind} as {name}')}"
+        for name, kind in columns.items()
+    )
+    return f"""CASE
+        WHEN fields IS NULL OR record_no = 0 THEN NULL
+        WHEN size(fields) != {len(header)} THEN 'does not have {len(header)} fields'
+        {" ".join(untyped)}
+    END"""
+
+
+def _typed_record(header: Sequence[str], columns: Schema, strict: bool) -> Sql:
     """A struct of ``columns`` from the array ``fields``; null for a header that names them too."""
 
-    def failure(problem: str) -> Sql:
-        return f"raise_error(concat('record ', record_no, ' of ', file, {literal(f' {problem}')}))"
+    def failure(problem: Sql) -> Sql:
+        return f"raise_error(concat('record ', record_no, ' of ', file, ' ', {problem}))"
 
     def typed(name: str, kind: str) -> Sql:
-        field = f"fields[{header.index(name)}]"
-        value = f"coalesce(try_cast({field} AS {kind}), {failure(f'has no {kind} as {name}')})"
-        return f"{literal(name)}, if({field} = '', NULL, {value})"
+        return f"{literal(name)}, try_cast(nullif(get(fields, {header.index(name)}), '') AS {kind})"
 
-    same_header = " AND ".join(f"fields[{header.index(name)}] = {literal(name)}" for name in columns)
+    named = (f"get(fields, {header.index(name)}) <=> {literal(name)}" for name in columns)
+    same_header = " AND ".join([f"size(fields) = {len(header)}", *named])
     return f"""CASE
         WHEN fields IS NULL THEN NULL
-        WHEN size(fields) != {len(header)} THEN {failure(f"does not have {len(header)} fields")}
+        WHEN problem IS NOT NULL THEN {failure("problem") if strict else "NULL"}
         WHEN record_no > 0 THEN named_struct({", ".join(typed(*item) for item in columns.items())})
-        WHEN NOT ({same_header}) THEN {failure("is not the header of the other files")}
+        WHEN NOT ({same_header}) THEN {failure(literal("is not the header of the other files"))}
     END"""
 
 
@@ -178,31 +209,62 @@ def read_records(
     header: Sequence[str],
     columns: Schema,
     split_bytes: int | None = None,
-) -> DataFrame:
-    """``file_name``, ``record_no`` and some typed ``columns`` of files that start with ``header``.
+    strict: bool = True,
+) -> Records:
+    """Some typed ``columns`` of the records of files that start with ``header``.
 
     Records end in LF or CRLF and are numbered from 1 within their file. Blank lines between them
-    and a byte order mark are skipped. Empty fields are null, and all other text is kept exactly. A
-    malformed record stops the job with its number. ``split_bytes`` never changes the result.
+    and a byte order mark are skipped. Empty fields are null, and all other text is kept exactly.
+    ``split_bytes`` never changes the result.
+
+    A malformed record stops a ``strict`` job with its number, and is rejected otherwise. A quote
+    that never closes takes in the rest of its file, however large, so that record is rejected with
+    only its first line. A file with another header always stops the job.
 
     The records are stored in the shared folder, so using them again does not parse them again.
     """
     lines = split_lines(spark, path, split_bytes)
-    positions = spark.sparkContext.broadcast(_starting_positions(lines))
+    positions, unclosed = _starting_positions(lines)
+    if strict and unclosed:
+        file, number = unclosed[0]
+        raise UnclosedQuote(f"record {number} of {file} {_NEVER_CLOSES}")
+    positions = spark.sparkContext.broadcast(positions)
 
     def parsed(pieces: DataFrame) -> DataFrame:
-        line = "string(substr(text, 1, octet_length(text) - int(endswith(text, X'0D'))))"
-        cut = extend(pieces, fields=f"if(whole, {csv_fields.values(line)}, NULL)")
-        return extend(cut, record=_typed_record(header, columns), text="if(whole, NULL, text)")
+        cut = extend(pieces, fields=f"if(whole, {csv_fields.values(_WRITTEN)}, NULL)")
+        return extend(
+            extend(cut, problem=_problem(header, columns)),
+            record=_typed_record(header, columns, strict),
+            text="if(whole AND problem IS NULL, NULL, text)",
+        )
 
     pieces = parsed(lines.mapInArrow(partial(_cut, positions), _PIECE)).drop("fields")
     pieces.write.parquet(folder := fresh_folder(spark, "csv-records"))
     pieces = spark.read.schema(pieces.schema).parquet(folder)
 
+    key, kept = ["file", "record_no"], ("record", "problem", "text")
+    records, crossing = pieces.select(*key, *kept), pieces.where("NOT whole")
+    if unclosed:
+        endless = summary_table(spark, unclosed, "file string, record_no bigint").hint("broadcast")
+        records = records.unionByName(
+            _first_lines(crossing.join(endless, key, "left_semi")), allowMissingColumns=True
+        )
+        crossing = crossing.join(endless, key, "left_anti")
     in_order = "sort_array(collect_list(struct(split, stretch, string(text) AS text))).text"
     mended = {"text": f"binary(array_join({in_order}, chr(10)))", "whole": "true"}
-    crossing = parsed(aggregate(pieces.where("NOT whole"), "file", "record_no", **mended))
-    kept = "file", "record_no", "record"
-    records = pieces.select(*kept).union(crossing.select(*kept)).where("record IS NOT NULL")
+    records = records.union(parsed(aggregate(crossing, *key, **mended)).select(*key, *kept))
+
     numbering = {"file_name": _FILE_NAME, "record_no": "record_no"}
-    return select(records, **numbering | {name: f"record.{column(name)}" for name in columns})
+    values = {name: f"record.{column(name)}" for name in columns}
+    reasons = {"problem": "problem", "raw_record": _WRITTEN}
+    return Records(
+        select(records.where("record IS NOT NULL"), **numbering | values),
+        select(records.where("problem IS NOT NULL"), **numbering | reasons),
+    )
+
+
+def _first_lines(pieces: DataFrame) -> DataFrame:
+    """The line with which each record that never ends begins."""
+    earliest = "min(struct(split, stretch, substring_index(string(text), chr(10), 1) AS line))"
+    found = {"problem": literal(_NEVER_CLOSES), "text": f"binary({earliest}.line)"}
+    return aggregate(pieces, "file", "record_no", **found)

@@ -7,11 +7,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import select
+from inkgrade.frames import aggregate, select
 from inkgrade.functions.sql import column
 from inkgrade.session import side_by_side
 from inkgrade.sources import store
-from inkgrade.sources.large_csv import read_records
+from inkgrade.sources.large_csv import Records, read_records
 from inkgrade.sources.schemas import TABLES, Schema
 
 # RFC 4180: quotes are doubled, quoted fields may span lines, and white space is data.
@@ -51,6 +51,18 @@ def _wanted(path: str, present: Sequence[str], needed: Schema, optional: Schema
     return needed | {name: kind for name, kind in (optional or {}).items() if name in present}
 
 
+def _csv_records(
+    spark: SparkSession, path: str, needed: Schema, optional: Schema | None, **how
+) -> Records:
+    require(spark, path)
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    return read_records(spark, path, header, _wanted(path, header, needed, optional), **how)
+
+
+def _united(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -62,9 +74,7 @@ def read_csv(
 
     Many tasks share each file, even though its fields span lines; see ``large_csv``.
     """
-    require(spark, path)
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    return read_records(spark, path, header, _wanted(path, header, needed, optional), split_bytes)
+    return _csv_records(spark, path, needed, optional, split_bytes=split_bytes).accepted
 
 
 def read_checked(
@@ -98,8 +108,30 @@ def ingest_csv(
     Each input has its own header. An ``optional`` column that only others have is null in it.
     """
     read = partial(read_csv, spark, needed=needed, optional=optional, split_bytes=split_bytes)
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return store.publish(reduce(union, side_by_side(spark, read, paths)), table)
+    return store.publish(_united(side_by_side(spark, read, paths)), table)
+
+
+def ingest_with_quarantine(
+    spark: SparkSession,
+    paths: Sequence[str],
+    folder: str,
+    needed: Schema,
+    optional: Schema | None = None,
+    split_bytes: int | None = None,
+) -> dict[str, DataFrame]:
+    """Like ``ingest_csv``, but a malformed record is set aside and does not stop the job.
+
+    Three tables in ``folder`` are replaced together: ``records``, the ``quarantine`` with each bad
+    record's number, problem and text, and a ``ledger`` that counts every file's records by problem,
+    which is null for the accepted ones.
+    """
+    how = {"needed": needed, "optional": optional, "split_bytes": split_bytes, "strict": False}
+    inputs = side_by_side(spark, partial(_csv_records, spark, **how), paths)
+    accepted, rejected = map(_united, zip(*inputs, strict=True))
+    verdicts = _united([rejected.select("file_name", "problem"), accepted.select("file_name")])
+    ledger = aggregate(verdicts, "file_name", "problem", n_records="count(*)")
+    tables = {"records": accepted, "quarantine": rejected, "ledger": ledger}
+    return store.publish_together(spark, tables, folder)
 
 
 def publish_csv(rows: DataFrame, path: str) -> str:

@@ -17,7 +17,7 @@ from inkgrade.__main__ import main
 from inkgrade.sources import large_csv, store
 from inkgrade.sources.large_csv import UnclosedQuote, split_lines
 from inkgrade.sources.schemas import ESSAY
-from inkgrade.sources.tables import read_csv
+from inkgrade.sources.tables import ingest_with_quarantine, read_csv
 
 
 def python_records(content: str) -> list[list[str]]:
@@ -91,3 +91,39 @@ def test_the_command_line_ingests_a_feature_file(spark, tmp_path):
     assert main(["ingest", *arguments]) == 0
     stored = store.read_published(spark, f"{tmp_path}/records")
     assert stored.collect() == [("features.csv", 1, "007", 71.5)]
+
+
+@pytest.mark.parametrize("split_bytes", [150, None])
+def test_a_quarantine_takes_exactly_the_malformed_records(spark, tmp_path, split_bytes):
+    long = "line,1\r\n" * 60
+    written = [f'a,"{long}",1.5', f'b,"{long}",many', "c,short", f'd,"{long}",1,', "e,,", f'f,"{long}']
+    (tmp_path / "cut.csv").write_bytes("\r\n".join(["text_id,full_text,x", *written]).encode())
+    (tmp_path / "sound.csv").write_text("full_text,text_id\nfine,g\n")
+    paths = [f"{tmp_path}/cut.csv", f"{tmp_path}/sound.csv"]
+    found = ingest_with_quarantine(spark, paths, f"{tmp_path}/out", ESSAY, {"x": "double"}, split_bytes)
+    assert sorted(found["records"].collect()) == [
+        ("cut.csv", 1, "a", long, 1.5),
+        ("cut.csv", 5, "e", None, None),
+        ("sound.csv", 1, "g", "fine", None),
+    ]
+    assert sorted(found["quarantine"].collect()) == [
+        ("cut.csv", 2, "has no double as x", written[1]),
+        ("cut.csv", 3, "does not have 3 fields", written[2]),
+        ("cut.csv", 4, "does not have 3 fields", written[3]),
+        ("cut.csv", 6, "has a quote that never closes", 'f,"line,1'),
+    ]
+    assert {row[:2]: row.n_records for row in found["ledger"].collect()} == {
+        ("cut.csv", None): 2,
+        ("cut.csv", "has no double as x"): 1,
+        ("cut.csv", "does not have 3 fields"): 2,
+        ("cut.csv", "has a quote that never closes"): 1,
+        ("sound.csv", None): 1,
+    }
+
+
+def test_the_command_line_sets_malformed_records_aside_if_asked(spark, tmp_path):
+    (tmp_path / "new.csv").write_text('text_id,full_text\na,whole\nb,"cut off')
+    arguments = ["ingest", f"{tmp_path}/new.csv", str(tmp_path)]
+    assert (main(arguments), main([*arguments, "--quarantine"])) == (1, 0)
+    stored = store.read_published(spark, f"{tmp_path}/intake", "records")
+    assert stored.collect() == [("new.csv", 1, "a", "whole")]
