@@ -161,3 +161,7 @@ EMBEDDING_SEARCH = replace(EMBEDDING_TRAINING, grid_search=True, landmarks=128)
 KERNEL_COMPARISON = replace(
     EMBEDDING_TRAINING, svr_grid={"kernel": ("linear", "poly"), "c": KERNEL_SVR_GRID["c"]}
 )
+# Every wide fit takes dozens of passes, so by default this search keeps each score's degree.
+WIDE_SEARCH = replace(
+    KERNEL_COMPARISON, grid_search=True, svr_grid=KERNEL_COMPARISON.svr_grid | {"epsilon": (0.1, 0.3)}
+)

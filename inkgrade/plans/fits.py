@@ -138,6 +138,25 @@ def embedding_grid_search(
     return trained.trial_table(spark).drop("alpha", "l1_ratio")
 
 
+def hashed_embedding_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    encoding: Encoding | None = None,
+    training: specs.Training = specs.WIDE_SEARCH,
+) -> DataFrame:
+    """Cross-validate kernel, C and epsilon on wide hashed embeddings; refit and save the best.
+
+    All scores, candidates and folds share their passes. A later run with the same ``work_dir`` and
+    encoding can load the models and predict.
+    """
+    settings = hashed_settings(spark, data_dir, work_dir, encoding)
+    run = ScoringRun(spark, replace(settings, embeddings=replace(training, grid_search=True)))
+    trained = run.train()
+    run.save()
+    return trained.trial_table(spark).drop("alpha", "l1_ratio")
+
+
 def _publish_errors(spark: SparkSession, errors: dict[str, float], path: str) -> None:
     errors = dict.fromkeys(SCORES, np.nan) | errors
     mean = report_errors(errors)

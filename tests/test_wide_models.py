@@ -194,3 +194,26 @@ def test_scoring_on_hashed_embeddings_tracks_exact_models_and_is_saved(
     assert (written.count(), written.columns) == (len(new), ["text_id", *SCORES])
     with pytest.raises(StaleModels):
         saved.require_inputs(HashedEncoder(gram_lengths=(1,)).name)
+
+
+def test_a_wide_search_matches_exact_cross_validation_and_saves_its_winners(spark, tiny_dir, tmp_path):
+    training = replace(specs.WIDE_SEARCH, svr_grid={"kernel": ("linear", "poly"), "c": (0.1, 1.0)})
+    rows = fits.hashed_embedding_grid_search(spark, tiny_dir, str(tmp_path), None, training).collect()
+    essays = pd.read_parquet(f"{tiny_dir}/graded_essays.parquet")
+    split = Split.of(essays.assign(x=list(map(hashed_embedding, essays.full_text))), "x", seed=123)
+
+    def exact(row) -> float:
+        at, power = [SCORES.index(row.score)], row.degree if row.kernel == "poly" else 1
+
+        def error(x, y, other_x, other_y) -> float:
+            predictions = kernel_svr(x, y[:, at], other_x, row.c, EPSILONS[at], power)
+            return rmse(predictions, other_y[:, at]).item()
+
+        return cross_validated(split, 3, (1,), error)
+
+    assert len(rows) == 24
+    assert [row.cv_rmse for row in rows] == pytest.approx(list(map(exact, rows)), rel=0.02)
+    best = {row.score: row for row in rows if row.best}
+    assert all(best[row.score].cv_rmse <= row.cv_rmse for row in rows)
+    saved = Scorer.load(spark, f"{tmp_path}/embeddings/models", SCORES).models
+    assert [saved[s].sketch is None for s in SCORES] == [best[s].kernel == "linear" for s in SCORES]
