@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
@@ -57,3 +58,15 @@ def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
     if folder is None:
         raise MissingInput(f"no pipeline is saved in {path}")
     return PipelineModel.read().session(spark).load(folder)
+
+
+def pinned_pipeline(
+    spark: SparkSession, path: str, first: Callable[[], PipelineModel]
+) -> PipelineModel:
+    """A job's own copy of a pipeline. ``first`` is asked for it only while ``path`` holds none.
+
+    So a job that is restarted goes on with the same models, even if theirs were replaced meanwhile.
+    """
+    if store.latest(spark, path) is None:
+        save_pipeline(spark, first(), path)
+    return load_pipeline(spark, path)

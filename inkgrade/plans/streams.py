@@ -6,13 +6,17 @@ files that have arrived since. Each returns its stored table.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import select
 from inkgrade.models.scorer import Scorer
 from inkgrade.operators import metrics
 from inkgrade.operators.spelling import Dictionary
-from inkgrade.plans.inputs import default_settings, graded_rows, work_folder
+from inkgrade.pipelines.persistence import load_pipeline, pinned_pipeline
+from inkgrade.pipelines.scoring import feature_pipeline
+from inkgrade.plans.inputs import default_settings, graded_essays, graded_rows, work_folder
 from inkgrade.scoring import ScoringRun, load_encoder, load_extractor
 from inkgrade.sources import store
 from inkgrade.sources.schemas import SCORES, TABLES
@@ -55,6 +59,29 @@ def stream_essay_scoring(
     return select(predictions, "text_id", "submission_id", *SCORES)
 
 
+def stream_pipeline_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pipeline: str | None = None
+) -> DataFrame:
+    """Each essay's current scores from a saved pipeline, such as forests or your own tuned model.
+
+    ``pipeline`` is the folder that it was saved in; without one, ridge regression is trained on the
+    text features of all graded essays. The stream copies the pipeline with its word lists when it
+    first starts, and keeps it through every restart.
+    """
+    settings = default_settings(spark, data_dir, work_dir)
+    folder = f"{settings.work_dir}/current_pipeline_scores"
+
+    def first() -> PipelineModel:
+        if pipeline:
+            return load_pipeline(spark, pipeline)
+        graded = graded_essays(spark, data_dir, "full_text", *SCORES)
+        return feature_pipeline(spark, settings, LinearRegression(regParam=0.1)).fit(graded)
+
+    job = jobs.current_pipeline_scores(folder, pinned_pipeline(spark, f"{folder}/pipeline", first))
+    predictions = job.catch_up(_arrivals(spark, data_dir, "new_essays")).read("predictions")
+    return select(predictions, "text_id", "submission_id", *SCORES)
+
+
 def stream_embedding_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from inkgrade.frames import extend, select
@@ -16,6 +17,7 @@ from inkgrade.operators.embeddings import Encoder
 from inkgrade.operators.features import FeatureExtractor
 from inkgrade.operators.lookup import narrowed
 from inkgrade.operators.spelling import Dictionary, word_totals
+from inkgrade.pipelines.scoring import scores_of
 from inkgrade.session import persisted
 from inkgrade.sources import essay_csv
 from inkgrade.streaming.intake import Commit, Intake, summed_by
@@ -52,6 +54,16 @@ def current_scores(folder: str, extractor: FeatureExtractor, scorer: Scorer) ->
     return Intake(folder, "submission_id", process, {"predictions": keep_latest})
 
 
+def current_pipeline_scores(folder: str, model: PipelineModel) -> Intake:
+    """Like ``current_scores``, with any fitted pipeline that leads from raw texts to six scores."""
+
+    def process(submissions: DataFrame, commit: Commit) -> None:
+        scored = model.transform(keep_latest(_versions(submissions)))
+        commit(predictions=scores_of(scored, "text_id", *SUBMISSION_ORDER))
+
+    return Intake(folder, "submission_id", process, {"predictions": keep_latest})
+
+
 def current_embeddings(folder: str, encoder: Encoder) -> Intake:
     """Keeps each essay's latest vector and number of submissions in the table ``embeddings``."""
     latest_and_count = partial(keep_latest, summed=["n_submissions"])
