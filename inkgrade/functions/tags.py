@@ -9,6 +9,9 @@ TagPair = tuple[str, str]
 
 ARTICLES = ("a", "an", "the")
 
+# The tag of an unlisted word by its ending; the first that fits counts.
+ENDING_TAGS = {"ing": "VBG", "ed": "VBD", "ly": "RB", "s": "NNS"}
+
 # Each word-class feature with the condition on ``tag`` that it counts.
 WORD_CLASSES: dict[str, Sql] = {
     "nouns_count": "tag IN ('NN', 'NNS', 'NNP', 'NNPS')",
@@ -54,13 +57,13 @@ def pair_column(pair: TagPair) -> str:
 def guessed_tag(token: Sql, position: Sql) -> Sql:
     """The tag of a token that the lexicon lacks, from its shape and place in the sentence."""
     capitalised = text.has_match(token, r"\A\p{Lu}")
+    by_ending = " ".join(
+        f"WHEN endswith(lower({token}), '{ending}') THEN '{tag}'" for ending, tag in ENDING_TAGS.items()
+    )
     return f"""CASE
         WHEN NOT {text.has_match(token, text.WORD_CHARACTER)} THEN {token}
         WHEN {text.is_number(token)} THEN 'CD'
         WHEN {position} > 0 AND {capitalised} THEN 'NNP'
-        WHEN endswith(lower({token}), 'ing') THEN 'VBG'
-        WHEN endswith(lower({token}), 'ed') THEN 'VBD'
-        WHEN endswith(lower({token}), 'ly') THEN 'RB'
-        WHEN endswith(lower({token}), 's') THEN 'NNS'
+        {by_ending}
         WHEN {token} IS NOT NULL THEN 'NN'
     END"""

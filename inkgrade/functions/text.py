@@ -14,6 +14,9 @@ PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_{|}~'
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _PHRASE_CHARACTER = r"[\p{L}\p{N}_']"
+WORD = r"(?U)\S+"
+TOKEN = rf"(?U){WORD_CHARACTER}+(?:'{WORD_CHARACTER}+)?|\S"
+PHRASE_RUN = f"{_PHRASE_CHARACTER}+"
 _THROUGH_END_MARK = r"""[^.!?]*+[.!?]["')\]]*+"""
 _SENTENCE = rf"(?sU)(?=\S)(?:{_THROUGH_END_MARK}(?!\s))*+(?:{_THROUGH_END_MARK}|.*\S)?"
 
@@ -52,7 +55,7 @@ def is_number(word: Sql) -> Sql:
 
 def words(text: Sql) -> Sql:
     """Runs without white space; attached punctuation belongs to the word."""
-    return matches(text, r"(?U)\S+")
+    return matches(text, WORD)
 
 
 def sentences(text: Sql) -> Sql:
@@ -72,7 +75,7 @@ def end_mark_count(text: Sql) -> Sql:
 
 def tokens(text: Sql) -> Sql:
     """Words, with at most one inner apostrophe, and single other characters."""
-    return matches(text, rf"(?U){WORD_CHARACTER}+(?:'{WORD_CHARACTER}+)?|\S")
+    return matches(text, TOKEN)
 
 
 def plain_words(text: Sql, min_length: int = 1) -> Sql:
@@ -82,7 +85,7 @@ def plain_words(text: Sql, min_length: int = 1) -> Sql:
 
 def phrase_runs(text: Sql) -> Sql:
     """Runs of letters, numbers, underscores and apostrophes, as written."""
-    return matches(text, f"{_PHRASE_CHARACTER}+")
+    return matches(text, PHRASE_RUN)
 
 
 def phrase_words(text: Sql) -> Sql:

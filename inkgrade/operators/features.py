@@ -15,6 +15,8 @@ from inkgrade.operators.lookup import checksum
 from inkgrade.operators.phrases import PhraseLists
 from inkgrade.operators.spelling import Dictionary
 from inkgrade.operators.tagging import Tagger
+from inkgrade.operators.word_batches import is_large
+from inkgrade.operators.word_counts import with_tag_features, with_word_features
 from inkgrade.session import side_by_side
 
 # In the order of the feature table's columns and of the models' weights.
@@ -99,9 +101,15 @@ class FeatureExtractor:
 
         With word tables of ordinary size this is a single projection: each text is read and cut
         once, and nothing is shuffled or joined. A larger table is joined to the exploded words.
+        The words of a large corpus are counted in batches, with the same results.
         """
-        rows = self.dictionary.with_mistake_rates(essays, key)
-        rows = self.tagger.with_features(rows, self.tag_pairs, key)
+        tables = self.phrases, self.dictionary.known, self.tagger.lexicon
+        if all(table.inline for table in tables) and is_large(essays):
+            rows = with_word_features(essays, self.phrases, self.dictionary)
+            rows = with_tag_features(rows, self.tagger, self.tag_pairs)
+        else:
+            rows = self.dictionary.with_mistake_rates(essays, key)
+            rows = self.tagger.with_features(rows, self.tag_pairs, key)
         supplied = [name for name in self.names if name in rows.columns]
         projected = [name for name in self.names if name not in supplied]
         rows = self.phrases.measure(rows, projected, *essays.columns, *supplied, key=key)

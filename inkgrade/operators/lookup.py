@@ -86,6 +86,13 @@ class Lookup:
         strictly = "map('mode', 'FAILFAST')"
         return f"from_json({literal(as_json)}, 'array<map<string, string>>', {strictly})"
 
+    @cached_property
+    def entries(self) -> dict[str, str]:
+        """A table that is small enough to be ``inline``, with its other column or '' as the values."""
+        value = next((name for name in self.table.columns if name != self.key), "''")
+        found = self.table.dropna(subset=self.key).selectExpr(self.key, value).toArrow()
+        return dict(zip(*(column.to_pylist() for column in found), strict=True))
+
     def attach(
         self, rows: DataFrame, probe: Sql, spread_by: Sql, how: str = "left", **values: Sql
     ) -> DataFrame:

@@ -25,12 +25,13 @@ def _word_class_ratios(n_words: Sql, n_articles: Sql) -> dict[str, Sql]:
     """Aggregates over an essay's tokens that give ``WORD_CLASS_FEATURES``."""
     counts = {name: f"count_if({condition})" for name, condition in WORD_CLASSES.items()}
     verb_forms = f"count(DISTINCT if({WORD_CLASSES['verbs_count']}, tag, NULL))"
-    return _per_word(counts, verb_forms, n_words, n_articles)
+    return per_word(counts, verb_forms, n_words, n_articles)
 
 
-def _per_word(
+def per_word(
     counts: dict[str, Sql], verb_forms: Sql, n_words: Sql, n_articles: Sql
 ) -> dict[str, Sql]:
+    """The ``WORD_CLASS_FEATURES`` from an essay's counts."""
     return {
         **{name: f"try_divide({count}, {n_words})" for name, count in counts.items()},
         "verb_tense_count_percent": f"try_divide({verb_forms}, {n_words})",
@@ -61,7 +62,7 @@ def _with_array_ratios(rows: DataFrame, pairs: Sequence[TagPair]) -> DataFrame:
     }
     counts = {name: f"size({tags})" for name, tags in classes.items()}
     verb_forms = f"size(array_distinct({classes['verbs_count']}))"
-    ratios = _per_word(counts, verb_forms, *map(MEASURES.get, ESSAY_SIZES))
+    ratios = per_word(counts, verb_forms, *map(MEASURES.get, ESSAY_SIZES))
     for pair in pairs:
         count = f"size(_pairs) - size(array_remove(_pairs, {literal(' '.join(pair))}))"
         ratios[pair_column(pair)] = f"try_divide({count}, number_of_tags)"
