@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from hashlib import md5
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from inkgrade.frames import select
 from inkgrade.functions import numbers, sequences, text
-from inkgrade.functions.sql import Sql, let
+from inkgrade.functions.sql import Sql, column, let
+from inkgrade.operators.word_batches import Items, Patterns, in_batches, is_large, patterns_of
 
 HASHED_WIDTH = 1024
 GRAM_LENGTHS = (1, 2)
@@ -51,6 +56,11 @@ class HashedEncoder:
     def encode(self, essays: DataFrame, *keys: str) -> DataFrame:
         """Replace ``full_text`` by ``n_tokens`` and ``embedding``. Rows need not be unique."""
         kept = [name for name in essays.columns if name != "full_text"]
+        if is_large(essays):
+            encode = partial(self._encode_batch, patterns_of(essays.sparkSession))
+            fields = "n_tokens int, embedding array<double>"
+            encoded = in_batches(encode, text.paragraphs(f"lower({text.ESSAY_TEXT})"), fields)
+            return essays.withColumn("_encoded", encoded).select(*map(column, kept), "_encoded.*")
         grams = ", ".join(sequences.ngrams("_tokens", n) for n in sorted(set(self.gram_lengths)))
         draws = f"transform(concat({grams}), gram -> bigint(conv(left(md5(gram), 9), 16, 10)))"
         cell = f"int(shiftright(draw, 4) % {self.width} * 2 + getbit(draw, 3))"
@@ -58,3 +68,19 @@ class HashedEncoder:
         rows = select(essays, *kept, _tokens=text.tokens(f"lower({text.ESSAY_TEXT})"))
         rows = select(rows, *kept, n_tokens="size(_tokens)", _counts=counts)
         return select(rows, *kept, "n_tokens", embedding=numbers.unit_vector("_counts"))
+
+    def _encode_batch(self, patterns: Patterns, runs: Items) -> dict:
+        """The same vectors for many essays at once, with one MD5 for each distinct run of tokens."""
+        tokens = runs.cut(patterns[text.TOKEN].findall)
+        essay, sums = tokens.essay, np.zeros((tokens.n_essays, self.width))
+        for n in set(self.gram_lengths):
+            at, number = tokens.runs(n, essay)
+            grams = tokens.spelled(n, at, number).cast(pa.binary()).to_numpy(zero_copy_only=False)
+            digests = b"".join([md5(gram).digest() for gram in grams])
+            place, sign = np.frombuffer(digests, ">u4").reshape(-1, 4).T[:2].astype(np.int64)
+            cell = essay[at] * self.width + (place % self.width)[number]
+            np.add.at(sums.ravel(), cell, (1.0 - 2 * (sign >> 31))[number])
+        sums /= np.sqrt(np.einsum("nd,nd->n", sums, sums)).clip(numbers.SHORTEST_NORM)[:, None]
+        offsets = pa.array(np.arange(len(sums) + 1) * self.width, pa.int32())
+        embedding = pa.ListArray.from_arrays(offsets, sums.ravel())
+        return {"n_tokens": tokens.count(essay).astype(np.int32), "embedding": embedding}
