@@ -15,6 +15,7 @@ from inkgrade.frames import aggregate, select
 from inkgrade.functions.sql import column, struct
 
 SUBMISSION_ORDER = ("submitted_at", "submission_id")
+TASK_TEXT_BYTES = 4 << 20
 
 
 def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
@@ -61,3 +62,14 @@ def per_distinct_essay(scan: DataFrame, measure: Callable[[DataFrame], DataFrame
 def text_bytes(essays: DataFrame) -> int:
     """The size of all ``full_text``, from a scan of it."""
     return aggregate(essays, n="coalesce(sum(octet_length(full_text)), 0)").first().n
+
+
+def spread_texts(essays: DataFrame, key: str = "text_id") -> DataFrame:
+    """Distinct essays dealt by ``key`` to tasks of about ``TASK_TEXT_BYTES``, if they hold more.
+
+    Spark sizes a task by the bytes that it reads, which is far too many if every word becomes a row
+    that is then grouped or sorted within its essay.
+    """
+    n_tasks = 1 + text_bytes(essays) // TASK_TEXT_BYTES
+    cores = essays.sparkSession.sparkContext.defaultParallelism
+    return essays.repartition(max(n_tasks, cores), key) if n_tasks > 1 else essays

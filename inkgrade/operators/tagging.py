@@ -11,6 +11,7 @@ from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions import sequences, text
 from inkgrade.functions.sql import Sql, is_in, let, literal
 from inkgrade.functions.tags import ARTICLES, WORD_CLASSES, TagPair, guessed_tag, pair_column
+from inkgrade.operators.copies import spread_texts
 from inkgrade.operators.lookup import Lookup, inline_value
 from inkgrade.operators.structure import MEASURES, measure, with_text_parts
 
@@ -103,7 +104,8 @@ class Tagger:
 
     def tag_neighbours(self, essays: DataFrame, key: str = "text_id", *kept: str) -> DataFrame:
         """One row per token with its ``tag`` and, within the sentence, the ``next_tag``."""
-        sentences = select(self._with_tags(essays, key), key, *kept, t="explode_outer(_tags)")
+        tagged = self._with_tags(spread_texts(essays, key), key)
+        sentences = select(tagged, key, *kept, t="explode_outer(_tags)")
         neighbours = f"inline_outer({sequences.with_following('t', 2)}) AS (tag, next_tag)"
         return sentences.selectExpr(key, *kept, neighbours)
 
