@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, extend, select, top_ranked
 from inkgrade.functions import sequences, text
-from inkgrade.functions.sql import Sql, array, literal
+from inkgrade.functions.sql import Sql, literal
 from inkgrade.functions.text import ESSAY_TEXT
+from inkgrade.operators.gram_blocks import count_grams
 from inkgrade.operators.phrases import PhraseLists
 
 # 2^14 registers give a standard error of 0.8%.
@@ -29,28 +30,11 @@ def _positions(rows: DataFrame, sizes: Sequence[int], *kept: str) -> tuple[DataF
     return rows.selectExpr(*kept, f"{spread} AS ({', '.join(names)})"), names
 
 
-def explode_ngrams(rows: DataFrame, sizes: Sequence[int], *kept: str) -> DataFrame:
-    """One row per occurrence of a ``gram`` of any of the sizes in the array column ``tokens``."""
-    positions, names = _positions(rows, sizes, *kept)
-    grams = array(sequences.joined(names[:n]) for n in sizes)
-    return select(positions, *kept, gram=f"explode({grams})").where("gram IS NOT NULL")
-
-
 def ngram_counts(essays: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Per ``n`` and word sequence, its occurrences and the number of essays that hold it.
-
-    An essay emits its distinct sequences and then all of them, so one aggregation counts both.
-    """
-    words = select(essays, words=text.phrase_words(ESSAY_TEXT))
-    rows = select(words, grams=f"concat({', '.join(sequences.ngrams('words', n) for n in sizes)})")
-    rows = rows.selectExpr("stack(2, true, array_distinct(grams), false, grams) AS (once, grams)")
-    counts = aggregate(
-        select(rows, "once", gram="explode(grams)"),
-        "gram",
-        occurrences="count_if(NOT once)",
-        n_essays="count_if(once)",
-    )
-    return counts.selectExpr("size(split(gram, ' ')) AS n", "*")
+    """Per ``n`` and word sequence, its occurrences and the number of essays that hold it."""
+    counts = count_grams(essays, text.phrase_words(ESSAY_TEXT), sizes).where("term != ''")
+    n = "1 + octet_length(term) - octet_length(replace(term, ' '))"
+    return counts.selectExpr(f"{n} AS n", "term AS gram", "occurrences", "n_essays")
 
 
 def top_words(essays: DataFrame, bands: dict[str, Sql], lists: PhraseLists, k: int) -> DataFrame:
