@@ -12,8 +12,11 @@ up in one class. Crowds are not expanded into rows of pairs:
 * each text is aligned with the shortest text of each of its buckets, which unites near copies in clans;
 * texts that share a bucket with another clan are regrouped by their rarest word pairs. That breaks
   up the crowds that boilerplate makes, and parts no similar pair (see ``prefix_filter``);
-* what is left compares outlines of its words, in tiles of bounded size;
+* what is left compares its sketches and outlines of its words, in tiles of bounded size;
 * only members with a possible partner then take their text to a tile to be aligned.
+
+In a larger corpus more texts meet by chance, so these steps send more for each text. They measure
+that first, and run in as many waves as keep a shuffle to a fixed share of the corpus.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
@@ -34,7 +38,7 @@ from inkgrade.llm.alignment import are_similar
 from inkgrade.llm.components import connected_components
 from inkgrade.llm.joins import among, per_key
 from inkgrade.llm.prefix_filter import prefix_buckets
-from inkgrade.llm.staging import Store, in_waves, staging
+from inkgrade.llm.staging import Store, in_waves, staging, wave_count
 from inkgrade.llm.tiles import TILE, own_pairs, shared_keys, tiled
 from inkgrade.operators.lookup import narrowed
 from inkgrade.session import materialize
@@ -46,6 +50,10 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _OUTLINE_BITS = 2048
 # An outline is much smaller than a text, so a block of outlines has room for more.
 _OUTLINES_PER_TEXT = 4
+# A wave shuffles about a third as many bytes as the distinct texts have.
+_BYTES_PER_WORD, _ROOM_PER_WORD = 6, 2
+_LEAST_ROOM = 64 << 20
+_OUTLINED_BYTES: Sql = f"({_OUTLINE_BITS // 8 + 96} + 8L * size(sketches))"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -142,6 +150,28 @@ class _OutlineTest:
         return longest - most_matched <= longest * (1 - self._threshold) + 1e-9
 
 
+class _SketchTest:
+    """Whether pairs of ``rows`` are candidates, which means that they share one of ``sketches``."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        lists = rows["sketches"]
+        self._key = lists.flatten().dictionary_encode().indices.to_numpy()
+        self._count = pc.list_value_length(lists).to_numpy()
+        self._start = ragged.offsets_of(self._count)
+        self._held = np.sort(self._codes(pc.list_parent_indices(lists).to_numpy(), self._key))
+
+    def _codes(self, row: np.ndarray, key: np.ndarray) -> np.ndarray:
+        return row * len(self._key) + key
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        shares, unsure, place = np.zeros(len(left), bool), np.arange(len(left)), 0
+        while len(unsure := unsure[~shares[unsure] & (place < self._count[left[unsure]])]):
+            wanted = self._codes(right[unsure], self._key[self._start[left[unsure]] + place])
+            shares[unsure] = self._held.take(self._held.searchsorted(wanted), mode="clip") == wanted
+            place += 1
+        return shares
+
+
 def may_be_similar(
     threshold: float, rows: pa.Table, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
@@ -171,28 +201,42 @@ def _align(threshold: float, batches: Batches) -> Batches:
         yield batch.drop_columns(["text_a", "text_b"]).filter(similar)
 
 
-def _shortlist_names(rows: pa.RecordBatch, listed: np.ndarray) -> np.ndarray:
-    """For each row, a name made of the least hashed ``listed`` id on either side of its tile.
+def _unite(group: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the groups of some pairs of rows. Each row's ``group`` is the first row in it."""
+    while (group[left] != group[right]).any():
+        ends = np.stack([group[left], group[right]])
+        np.minimum.at(group, ends.max(axis=0), ends.min(axis=0))
+        while (group[group] != group).any():
+            group[:] = group[group]
+
+
+def _shortlist_names(rows: pa.RecordBatch, group: np.ndarray) -> np.ndarray:
+    """For each row, a name made of the least hashed id of its ``group`` on either side of its tile.
 
     Hundreds of buckets list nearly the same members of one crowd. Such lists mostly get one name
-    and merge, so a text travels to a few tiles rather than to one for every bucket.
+    and merge, so a text travels to a few tiles rather than to one for every bucket. Strangers that
+    share a tile by chance are in other groups, and so add no names.
     """
-    starts, block = tiles.tile_starts(rows), rows["block"].to_numpy()
     hashes = ragged.mix(rows["id"].to_numpy().view(np.uint64))
-    sides = (listed & (block == rows[side].to_numpy()) for side in TILE[1:])
-    left, right = (np.minimum.reduceat(np.where(side, hashes, _LAST), starts) for side in sides)
-    return (left + right).view(np.int64).repeat(np.diff(starts, append=len(rows)))
+    least = np.full((2, len(rows)), _LAST, np.uint64)
+    for found, side in zip(least, TILE[1:]):
+        on_side = rows["block"].to_numpy() == rows[side].to_numpy()
+        np.minimum.at(found, group[on_side], hashes[on_side])
+    return (least[0] + least[1]).view(np.int64)[group]
 
 
 def _shortlist(threshold: float, batches: Batches) -> Batches:
-    """The members of each tile whose outline allows a partner in another clan."""
+    """The members of each tile whose outline allows one of its candidates in another clan."""
     for rows in tiles.whole_tiles(batches):
-        allows, listed = _OutlineTest(threshold, rows), np.zeros(len(rows), bool)
+        # A long text fills its outline, which then allows every other text of about its length.
+        tests, group = (_OutlineTest(threshold, rows), _SketchTest(rows)), np.arange(len(rows))
         for left, right in tiles.meeting_pairs(rows):
-            allowed = allows(left, right)
-            listed[left[allowed]] = listed[right[allowed]] = True
-        members = {"bucket": _shortlist_names(rows, listed), "id": rows["id"], "clan": rows["clan"]}
-        yield pa.record_batch(members).filter(listed)
+            passed = np.flatnonzero(group[left] != group[right])
+            for test in tests:
+                passed = passed[test(left[passed], right[passed])]
+            _unite(group, left[passed], right[passed])
+        members = {"bucket": _shortlist_names(rows, group), "id": rows["id"], "clan": rows["clan"]}
+        yield pa.record_batch(members).filter(np.bincount(group)[group] > 1)
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
@@ -236,8 +280,8 @@ def _seekers(distinct: DataFrame, stored: Store) -> DataFrame:
 
 def _sketched(
     digested: DataFrame, sketchers: Sequence[Sketcher], stored: Store
-) -> tuple[DataFrame, DataFrame]:
-    """Every ``doc_id`` with the least ``id`` among its exact copies, and the ``_seekers``."""
+) -> tuple[DataFrame, DataFrame, int]:
+    """Each ``doc_id`` with the least ``id`` of its copies, the ``_seekers``, and a wave's room."""
     schema = "doc_id bigint, digest binary, length int, keys array<bigint>"
     sketches = digested.mapInArrow(partial(_sketch, sketchers), schema)
     sketches = aggregate(sketches, "doc_id", least="min(struct(digest, length, keys))")
@@ -247,26 +291,33 @@ def _sketched(
             sketches = until_folded(sketches.select("doc_id", "least.*"))
             distinct = briefly(aggregate(sketches, "digest", **folded))
             copies = stored(sketches.join(distinct, "digest").select("doc_id", "id"))
-        return copies, stored(_seekers(distinct, briefly))
+        n_words = aggregate(distinct, n="coalesce(sum(length), 0)").first().n
+        room = max(_ROOM_PER_WORD * n_words, _LEAST_ROOM)
+        return copies, stored(_seekers(distinct, briefly)), room
 
 
-def _pivot_links(texts: DataFrame, threshold: float) -> DataFrame:
+def _pivot_links(texts: DataFrame, threshold: float, stored: Store, room: int) -> DataFrame:
     """Links from pivots ``a`` to the texts ``b`` of their buckets that are similar to them."""
     long_enough = f"filter(places, place -> place.pivot_length >= floor({threshold}D * length))"
     pivots = f"array_remove(array_distinct({long_enough}.pivot), id)"
+
+    def aligned(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(select(texts, a="id", text_a="text"), "a")
+        return pairs.mapInArrow(partial(_align, threshold), "a bigint, b bigint")
+
+    n_waves = wave_count(texts, f"{_BYTES_PER_WORD}L * length * (1 + size({pivots}))", room)
     pairs = select(texts, b="id", text_b="text", a=f"explode({pivots})")
-    pairs = pairs.join(select(texts, a="id", text_a="text"), "a")
-    return pairs.mapInArrow(partial(_align, threshold), "a bigint, b bigint")
+    return in_waves(pairs, "xxhash64(a)", aligned, stored, n_waves)
 
 
 def _in_clans(
-    digested: DataFrame, seekers: DataFrame, threshold: float, stored: Store
+    digested: DataFrame, seekers: DataFrame, threshold: float, stored: Store, room: int
 ) -> tuple[DataFrame, DataFrame]:
     """The components that pivots make, and the texts that share a bucket with another of those."""
     with staging(digested.sparkSession, "seeker-texts") as briefly:
         texts = among(digested.withColumnRenamed("doc_id", "id"), seekers.select("id"))
         texts = briefly(aggregate(texts, "id", text="min_by(text, digest)").join(seekers, "id"))
-        clans = connected_components(_pivot_links(texts, threshold), stored)
+        clans = connected_components(_pivot_links(texts, threshold, briefly, room), stored)
 
         # A pivot has met all the texts of its bucket by now, so only the others still have to.
         bucket = "explode(filter(places, place -> place.pivot != id).bucket)"
@@ -279,32 +330,43 @@ def _in_clans(
 
 
 def _links_between_clans(
-    texts: DataFrame, threshold: float, block_size: int, stored: Store
+    texts: DataFrame, threshold: float, block_size: int, stored: Store, room: int
 ) -> DataFrame:
     """Links that span all similar candidates among ``texts`` of different clans."""
     paired = texts.select("id", "clan", "length", "text")
     paired = paired.mapInArrow(_word_pairs, "id bigint, clan bigint, length int, pairs array<bigint>")
     with staging(texts.sparkSession, "word-pairs") as briefly:
-        buckets = stored(prefix_buckets(paired, threshold, briefly))
+        buckets = stored(prefix_buckets(paired, threshold, briefly, room))
     suspects = narrowed(texts, buckets, "id").join(buckets, "id")
     suspects = stored(suspects.mapInArrow(_outlines, extend(suspects, outline="X''").schema))
 
+    def shortlisted(members: DataFrame) -> DataFrame:
+        return (
+            tiled(members, _OUTLINES_PER_TEXT * block_size)
+            .join(suspects.select("id", "length", "outline", "sketches"), "id")
+            .repartition(*TILE)
+            .sortWithinPartitions(*TILE)
+            .mapInArrow(partial(_shortlist, threshold), "bucket bigint, id bigint, clan bigint")
+        )
+
+    def linked(members: DataFrame) -> DataFrame:
+        return (
+            tiled(members, block_size)
+            .join(finalists, "id")
+            .groupBy(*TILE)
+            .applyInArrow(lambda tile: _link_tile(threshold, tile), "a bigint, b bigint")
+        )
+
+    n_waves = wave_count(suspects, f"size(buckets) * {_OUTLINED_BYTES}", room)
     members = select(suspects, bucket="explode(buckets)", id="id", clan="clan")
-    shortlist = (
-        tiled(members, _OUTLINES_PER_TEXT * block_size)
-        .join(suspects.select("id", "length", "outline"), "id")
-        .repartition(*TILE)
-        .sortWithinPartitions(*TILE)
-        .mapInArrow(partial(_shortlist, threshold), "bucket bigint, id bigint, clan bigint")
-    )
+    shortlist = in_waves(members, "bucket", shortlisted, stored, n_waves)
     shortlist = stored(aggregate(shortlist, "id", "clan", buckets="collect_set(bucket)"))
-    suspects = suspects.drop("clan", "buckets").join(shortlist.drop("clan"), "id")
-    return (
-        tiled(select(shortlist, "id", "clan", bucket="explode(buckets)"), block_size)
-        .join(suspects, "id")
-        .groupBy(*TILE)
-        .applyInArrow(lambda tile: _link_tile(threshold, tile), "a bigint, b bigint")
-    )
+
+    finalists = suspects.drop("clan", "buckets").join(shortlist.drop("clan"), "id")
+    whole = f"({_OUTLINED_BYTES} + {_BYTES_PER_WORD}L * length + 8L * size(buckets))"
+    n_waves = wave_count(finalists, f"size(buckets) * {whole}", room)
+    members = select(shortlist, "id", "clan", bucket="explode(buckets)")
+    return in_waves(members, "xxhash64(bucket)", linked, stored, n_waves)
 
 
 def duplicate_classes(
@@ -328,9 +390,9 @@ def duplicate_classes(
         raise ValueError("the threshold must be above 0.5 and at most 1")
     digested = extend(tables.texts(docs).where("doc_id IS NOT NULL"), digest=_DIGEST)
     with staging(docs.sparkSession, "near-duplicates") as stored:
-        classes, seekers = _sketched(digested, sketchers, stored)
-        clans, unsettled = _in_clans(digested, seekers, threshold, stored)
-        links = _links_between_clans(unsettled, threshold, block_size, stored)
+        classes, seekers, room = _sketched(digested, sketchers, stored)
+        clans, unsettled = _in_clans(digested, seekers, threshold, stored, room)
+        links = _links_between_clans(unsettled, threshold, block_size, stored, room)
         for components in (clans, connected_components(links, stored)):
             classes = classes.join(components, "id", "left")
             classes = select(classes, "doc_id", id="coalesce(component, id)")

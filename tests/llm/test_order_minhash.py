@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from inkgrade.llm import alignment, order_minhash, queries
+from inkgrade.llm import alignment, order_minhash, prefix_filter, queries
 from inkgrade.llm.alignment import are_similar, banded_distance
 from inkgrade.llm.order_minhash import (
     Sketcher,
@@ -191,6 +191,49 @@ def test_a_crowd_with_reordered_strangers_sends_its_texts_to_few_tiles(spark, mo
     assert n_texts < 5 * len(texts) < n_outlines / 5
 
 
+def _loose_twins(n_pairs: int, length: int, n_words: int) -> list[list[str]]:
+    """Made-up texts in twos that share 60% of their words. All word pairs recur in strangers."""
+    draw, vocabulary, texts = random.Random(0), [f"w{n}" for n in range(n_words)], []
+    for _ in range(n_pairs):
+        passage = draw.choices(vocabulary, k=length * 3 // 5)
+        texts += [passage + draw.choices(vocabulary, k=length * 2 // 5) for _ in range(2)]
+        texts.append(passage)
+    return texts
+
+
+def test_long_texts_do_not_travel_to_meet_strangers(spark, monkeypatch):
+    texts = _loose_twins(12, 10_000, 150)
+    n_tiled, tiled = [], order_minhash.tiled
+
+    def counted(members, block_size):
+        if block_size == 128:
+            n_tiled.append(tiled(members, block_size).count())
+        return tiled(members, block_size)
+
+    monkeypatch.setattr(order_minhash, "tiled", counted)
+    found = duplicate_classes(corpus.documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert [row.kept for row in found] == [True] * len(texts)
+    assert sum(n_tiled) <= 5 * len(texts)
+
+
+def test_steps_that_outgrow_the_corpus_run_in_waves_and_lose_no_link(spark, monkeypatch):
+    texts = _loose_twins(20, 100, 40)
+    texts += [[*words[:-1], "changed"] for words in texts[::3]]
+    needed, wave_count = [], order_minhash.wave_count
+
+    def two_waves(*args):
+        needed.append(wave_count(*args))
+        return 2
+
+    monkeypatch.setattr(order_minhash, "_LEAST_ROOM", 1)
+    monkeypatch.setattr(order_minhash, "wave_count", two_waves)
+    monkeypatch.setattr(prefix_filter, "wave_count", lambda *args: 1 + two_waves(*args))
+    found = duplicate_classes(corpus.documents(spark, enumerate(map(" ".join, texts)))).collect()
+    links = [(3 * n, 60 + n) for n in range(20)]
+    assert {row.doc_id: row.class_id for row in found} == corpus.components(range(80), links)
+    assert len(needed) == 4 and min(needed[:3]) > 1
+
+
 def test_outlines_pass_every_similar_pair_and_few_others():
     bases = [[f"w{n}x{at % 700}" for at in range(n)] for n in (0, 1, 5, 10, 200, 1000, 6000)]
     texts = [*bases, *(words[len(words) // 5 :] for words in bases)]
