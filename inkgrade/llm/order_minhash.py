@@ -38,7 +38,7 @@ from inkgrade.llm.alignment import are_similar
 from inkgrade.llm.components import connected_components
 from inkgrade.llm.joins import among, per_key
 from inkgrade.llm.prefix_filter import prefix_buckets
-from inkgrade.llm.staging import Store, in_waves, staging, wave_count
+from inkgrade.llm.staging import Store, dealt_to_waves, in_waves, staging, wave_count
 from inkgrade.llm.tiles import TILE, own_pairs, shared_keys, tiled
 from inkgrade.operators.lookup import narrowed
 from inkgrade.session import materialize
@@ -336,7 +336,7 @@ def _links_between_clans(
     paired = texts.select("id", "clan", "length", "text")
     paired = paired.mapInArrow(_word_pairs, "id bigint, clan bigint, length int, pairs array<bigint>")
     with staging(texts.sparkSession, "word-pairs") as briefly:
-        buckets = stored(prefix_buckets(paired, threshold, briefly, room))
+        buckets = stored(prefix_buckets(texts, paired, threshold, briefly, room))
     suspects = narrowed(texts, buckets, "id").join(buckets, "id")
     suspects = stored(suspects.mapInArrow(_outlines, extend(suspects, outline="X''").schema))
 
@@ -359,14 +359,14 @@ def _links_between_clans(
 
     n_waves = wave_count(suspects, f"size(buckets) * {_OUTLINED_BYTES}", room)
     members = select(suspects, bucket="explode(buckets)", id="id", clan="clan")
-    shortlist = in_waves(members, "bucket", shortlisted, stored, n_waves)
+    shortlist = dealt_to_waves(members, "bucket", shortlisted, stored, n_waves)
     shortlist = stored(aggregate(shortlist, "id", "clan", buckets="collect_set(bucket)"))
 
     finalists = suspects.drop("clan", "buckets").join(shortlist.drop("clan"), "id")
     whole = f"({_OUTLINED_BYTES} + {_BYTES_PER_WORD}L * length + 8L * size(buckets))"
     n_waves = wave_count(finalists, f"size(buckets) * {whole}", room)
     members = select(shortlist, "id", "clan", bucket="explode(buckets)")
-    return in_waves(members, "xxhash64(bucket)", linked, stored, n_waves)
+    return dealt_to_waves(members, "xxhash64(bucket)", linked, stored, n_waves)
 
 
 def duplicate_classes(

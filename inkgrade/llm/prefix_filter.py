@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from inkgrade.frames import aggregate, select
 from inkgrade.llm.joins import per_key
-from inkgrade.llm.staging import Store, in_waves, wave_count
+from inkgrade.llm.staging import Store, dealt_to_waves, in_waves, wave_count
 
 # The leading bits make buckets sort by rarity, and the others name the texts that hold the pair.
 _BUCKET = "shiftleft(floor(8 * log2(n)), 54) | shiftrightunsigned(xxhash64(n, ids, low, high), 10)"
@@ -26,15 +26,16 @@ def _shared_pairs(held: DataFrame) -> DataFrame:
     return held.join(shared, "pair").select("id", "bucket")
 
 
-def prefix_buckets(texts: DataFrame, threshold: float, stored: Store, room: int) -> DataFrame:
+def prefix_buckets(
+    texts: DataFrame, paired: DataFrame, threshold: float, stored: Store, room: int
+) -> DataFrame:
     """``id`` and ``buckets``, such that any two similar texts of different clans share a bucket.
 
-    Each of the ``texts`` has an ``id``, a ``clan``, a ``length`` in words and ``pairs``, the hashes
-    of its word pairs with one more at either end. A text with too many pairs that no other clan has
-    gets no row. A bucket is named after the texts that hold its pair, so a whole shared passage
-    makes one bucket, not hundreds. About ``room`` bytes are shuffled at a time.
+    Each of the ``texts`` has an ``id`` and a ``length`` in words. ``paired`` has its ``id``, ``clan``
+    and ``pairs``, the hashes of its word pairs with one more at either end. A text with too many
+    pairs that no other clan has gets no row. A bucket is named after the texts that hold its pair, so
+    a whole shared passage makes one bucket, not hundreds. About ``room`` bytes are shuffled at a time.
     """
-    texts = stored(texts)
     n_own = "length + 1 - size(shared)"
     n_left = f"int(floor({2 * (1 - threshold)}D * length + 1e-6) + 1 - ({n_own}))"
     prefix = f"array_distinct(slice(shared, 1, {n_left}))"
@@ -46,6 +47,6 @@ def prefix_buckets(texts: DataFrame, threshold: float, stored: Store, room: int)
         return select(rarest_first.where(f"{n_left} > 0"), "id", buckets=prefix)
 
     n_waves = wave_count(texts, f"{_BYTES_PER_PAIR}L * (length + 1)", room)
-    held = select(texts, "id", "clan", pair="explode(pairs)")
-    shared = in_waves(held, "pair", _shared_pairs, stored, n_waves)
+    held = select(paired, "id", "clan", pair="explode(pairs)")
+    shared = dealt_to_waves(held, "pair", _shared_pairs, stored, n_waves)
     return in_waves(shared, "xxhash64(id)", prefixes, stored, (n_waves + 1) // 2)

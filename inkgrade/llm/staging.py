@@ -9,7 +9,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgrade.frames import aggregate
+from inkgrade.frames import aggregate, extend
 from inkgrade.functions.sql import Sql
 from inkgrade.session import scratch_folder, write_table
 
@@ -64,3 +64,18 @@ def in_waves(
     parts = (rows.where(f"pmod({key}, {n_waves}) = {wave}") for wave in range(n_waves))
     with _configured(rows.sparkSession, _HASH_JOINS):
         return reduce(DataFrame.union, (stored(step(part)) for part in parts))
+
+
+def dealt_to_waves(
+    rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], stored: Store, n_waves: int
+) -> DataFrame:
+    """``in_waves`` for narrow rows, which are made once and filed by wave.
+
+    If each wave made all rows to pick its own, and more rows mean more waves, the work would grow
+    with the square of their number.
+    """
+    spark, rows = rows.sparkSession, extend(rows, wave=f"int(pmod({key}, {n_waves}))")
+    with scratch_folder(spark, "waves") as folder:
+        rows.write.partitionBy("wave").parquet(f"{folder}/rows")
+        dealt = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        return in_waves(dealt, "wave", lambda part: step(part.drop("wave")), stored, n_waves)
