@@ -1,23 +1,31 @@
-"""Random forests, one per score, grown by MLlib."""
+"""Random forests, one per score, grown by MLlib or, on many essays, by ``level_trees``."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkgrade.frames import aggregate, select
+from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions.sql import array
 from inkgrade.models.dataset import Dataset, NoTrainingEssays
+from inkgrade.models.level_trees import MAX_BINS, LevelGrower, Trees, binned
+from inkgrade.operators.reduce import as_matrix
 from inkgrade.session import persisted, shared_folder, side_by_side
 
+# From so many training rows on, forests are grown a level at a time if its histograms are small.
+BY_LEVEL_FROM_ROWS = 50_000
+
+_MAX_LEVEL_BYTES = 128 << 20
+_FORESTS_AT_ONCE = 3
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -41,6 +49,11 @@ class ForestSettings:
     remember_nodes: bool = False
     checkpoint_passes: int = 10
 
+    def is_shallow(self, width: int) -> bool:
+        """Whether a task has room for the histograms of a whole level of a forest."""
+        level_bytes = 8 * self.n_trees * 2**self.max_depth * width * self.max_bins
+        return self.max_bins <= MAX_BINS and level_bytes <= _MAX_LEVEL_BYTES
+
     def regressor(self, spark: SparkSession, **columns: str) -> RandomForestRegressor:
         """MLlib's estimator. Trees see bootstrap samples and try every input at every split."""
         if self.remember_nodes and not spark.sparkContext.getCheckpointDir():
@@ -125,17 +138,64 @@ class Forests:
         """Each input's share of the squared error that the forests remove, over all scores."""
         removed = self._per_score("NOT held_out", "greatest(var_pop({actual}) - avg({error}), 0)")
         shares = np.zeros(len(self.data.features))
-        for score, model in self.models.items():
-            shares[list(self.columns)] += removed[score] * model.featureImportances.toArray()
+        for score in self.models:
+            shares[list(self.columns)] += removed[score] * self._column_shares(score)
         return shares / (shares.sum() or 1)
 
+    def _column_shares(self, score: str) -> np.ndarray:
+        return self.models[score].featureImportances.toArray()
+
+
+@dataclass(frozen=True)
+class _LevelForests(Forests):
+    models: dict[str, Trees]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        forests = list(self.models.values())
+
+        def means(vectors: pa.Array) -> pa.Array:
+            x = as_matrix(vectors)
+            flat = pa.array(np.column_stack([trees.predict(x) for trees in forests]).ravel())
+            return pa.FixedSizeListArray.from_arrays(flat, len(forests)).cast(pa.list_(flat.type))
+
+        rows = rows.withColumn("_means", F.arrow_udf(means, "array<double>")("x"))
+        scores = {score: f"_means[{i}]" for i, score in enumerate(self.models)}
+        return extend(rows, **scores).drop("_means")
+
+    def _column_shares(self, score: str) -> np.ndarray:
+        return self.models[score].importances(len(self.data.features))[list(self.columns)]
+
+
+Grow = Callable[[Sequence[int] | None], Forests]
+
 
-@contextmanager
 def forest_grower(
     data: Dataset, settings: ForestSettings | None = None
-) -> Iterator[Callable[[Sequence[int] | None], Forests]]:
+) -> AbstractContextManager[Grow]:
     """Prepare the training rows once, and yield a function that grows forests on some columns."""
-    settings = settings or ForestSettings()
+    settings, n_rows = settings or ForestSettings(), data.rows.where("NOT held_out").count()
+    if n_rows >= BY_LEVEL_FROM_ROWS and settings.is_shallow(len(data.features)):
+        return _by_level(data, settings, n_rows)
+    return _by_mllib(data, settings)
+
+
+@contextmanager
+def _by_level(data: Dataset, settings: ForestSettings, n_rows: int) -> Iterator[Grow]:
+    rows, edges = binned(data.rows.where("NOT held_out"), n_rows, settings.max_bins)
+
+    def grow(columns: Sequence[int] | None) -> Forests:
+        columns = tuple(range(len(data.features)) if columns is None else columns)
+        wanted = columns, settings.n_trees, settings.max_depth
+        models = side_by_side(data.spark, lambda each: each.grow(*wanted), growers, _FORESTS_AT_ONCE)
+        return _LevelForests(data, columns, dict(zip(data.targets, models, strict=True)))
+
+    with persisted(rows):
+        growers = [LevelGrower(rows, edges, i, settings.seed + i) for i in range(len(data.targets))]
+        yield grow
+
+
+@contextmanager
+def _by_mllib(data: Dataset, settings: ForestSettings) -> Iterator[Grow]:
     ordered = in_fixed_order(data.rows.where("NOT held_out"))
     labels = {f"actual_{score}": f"y[{i}]" for i, score in enumerate(data.targets)}
 
