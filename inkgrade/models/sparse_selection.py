@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from inkgrade.frames import select
 from inkgrade.functions import numbers, splits
@@ -31,6 +32,24 @@ _FETCHED_PER_PASS = 48
 _COLLINEAR, _CONSTANT = 1e-9, 1e-12
 
 
+def as_columns(table: DataFrame, chosen: Sequence[str]) -> DataFrame:
+    """Replace the map ``candidates`` by a column for each of the ``chosen``, with 0 where absent.
+
+    Spark would search the whole map once for every column.
+    """
+
+    def dense(names: pa.Array, values: pa.Array) -> pa.Array:
+        place = pc.index_in(names.flatten(), pa.array(chosen)).fill_null(len(chosen)).to_numpy()
+        found = np.zeros((len(names), len(chosen) + 1))
+        found[pc.list_parent_indices(names).to_numpy(), place] = values.flatten().fill_null(0)
+        return pa.array(list(found), pa.list_(pa.float64()))
+
+    kept = table.drop("candidates").columns
+    vector = F.arrow_udf(dense, "array<double>")(F.map_keys("candidates"), F.map_values("candidates"))
+    columns = {name: f"_chosen[{place}]" for place, name in enumerate(chosen)}
+    return select(table.withColumn("_chosen", vector), *kept, **columns)
+
+
 class _Trial:
     """Fits on some parts of the essays and measures on another.
 

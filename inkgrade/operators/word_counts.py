@@ -13,15 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from inkgrade.frames import extend
+from inkgrade.frames import aggregate, extend
 from inkgrade.functions import text
 from inkgrade.functions.sequences import MTLD_THRESHOLD
 from inkgrade.functions.tags import ARTICLES, ENDING_TAGS, WORD_CLASSES, TagPair, pair_column
 from inkgrade.operators.phrases import OVERUSED_FROM, PhraseLists
 from inkgrade.operators.spelling import ALWAYS_WRONG, Dictionary
 from inkgrade.operators.structure import with_text_parts
-from inkgrade.operators.tagging import Tagger, per_word
-from inkgrade.operators.word_batches import Items, Patterns, in_batches, patterns_of, tally
+from inkgrade.operators.tagging import Tagger, pair_shares, per_word
+from inkgrade.operators.word_batches import Items, Patterns, in_batches, is_large, patterns_of, tally
 
 _NO_PUNCTUATION = str.maketrans("", "", text.PUNCTUATION)
 
@@ -118,9 +118,7 @@ def _count_words(
     }
 
 
-def _count_tags(
-    patterns: Patterns, lexicon: dict[str, str], pairs: Sequence[TagPair], runs: Items
-) -> dict:
+def _tags_of(patterns: Patterns, lexicon: dict[str, str], runs: Items) -> Items:
     is_word, is_capitalised = patterns[text.WORD_CHARACTER].search, patterns[r"[\p{Lu}]"].match
 
     def opening_and_later_tag(token: str) -> list[str]:
@@ -135,7 +133,25 @@ def _count_tags(
     tokens = runs.cut(patterns[text.TOKEN].findall)
     both = tokens.cut(opening_and_later_tag)
     chosen = np.where(np.diff(tokens.piece, prepend=-1), both.id[::2], both.id[1::2])
-    tags = Items(both.forms, chosen, tokens.piece, runs.essay_of, runs.n_essays)
+    return Items(both.forms, chosen, tokens.piece, runs.essay_of, runs.n_essays)
+
+
+def _share_pairs(patterns: Patterns, lexicon: dict[str, str], runs: Items) -> dict:
+    tags = _tags_of(patterns, lexicon, runs)
+    at, pair = tags.runs(2, tags.piece)
+    essay = tags.essay[at]
+    holder, kind, counts = tally(essay, pair)
+    offsets = holder.searchsorted(np.arange(tags.n_essays + 1)).astype(np.int32)
+    return {
+        "names": pa.ListArray.from_arrays(offsets, tags.spelled(2, at, pair).take(kind)),
+        "shares": pa.ListArray.from_arrays(offsets, counts / tags.count(essay)[holder]),
+    }
+
+
+def _count_tags(
+    patterns: Patterns, lexicon: dict[str, str], pairs: Sequence[TagPair], runs: Items
+) -> dict:
+    tags = _tags_of(patterns, lexicon, runs)
     holder, kind, counts = tally(tags.essay, tags.id)
     at, pair = tags.runs(2, tags.piece)
     essay, rows = tags.essay[at], np.arange(tags.n_essays + 1, dtype=np.int32)
@@ -174,6 +190,19 @@ def with_word_features(essays: DataFrame, phrases: PhraseLists, dictionary: Dict
     )
 
 
+def with_pair_shares(essays: DataFrame, tagger: Tagger) -> DataFrame:
+    """Add ``pairs``, a map from every pair of neighbouring tags, joined by a space, to its share."""
+    if tagger.lexicon.inline and is_large(essays):
+        share = partial(_share_pairs, patterns_of(essays.sparkSession), tagger.lexicon.entries)
+        fields = "names array<string>, shares array<double>"
+        rows = essays.withColumn("_found", in_batches(share, text.sentences(text.ESSAY_TEXT), fields))
+        return extend(rows, pairs="map_from_arrays(_found.names, _found.shares)").drop("_found")
+    share = "struct(concat_ws(' ', first_tag, second_tag), share)"
+    shares = pair_shares(tagger.tag_neighbours(essays))
+    shares = aggregate(shares, "text_id", pairs=f"map_from_entries(collect_list({share}))")
+    return extend(essays.join(shares.hint("merge"), "text_id", "left"), pairs="coalesce(pairs, map())")
+
+
 def with_tag_features(counted: DataFrame, tagger: Tagger, pairs: Sequence[TagPair]) -> DataFrame:
     """Add an ``inline`` tagger's word-class ratios and pair shares to ``with_word_features``."""
     count = partial(_count_tags, patterns_of(counted.sparkSession), tagger.lexicon.entries, pairs)

@@ -21,11 +21,11 @@ from inkgrade.models.selection import (
     best_size,
     ranks,
 )
-from inkgrade.models.sparse_selection import SparseSearch
+from inkgrade.models.sparse_selection import SparseSearch, as_columns
 from inkgrade.models.svr import fit_on_subsets
 from inkgrade.operators.copies import drop_copies
 from inkgrade.operators.features import SCALAR_FEATURES, feature_names
-from inkgrade.operators.tagging import pair_shares
+from inkgrade.operators.word_counts import with_pair_shares
 from inkgrade.plans.inputs import archive_dataset, default_settings, graded_rows, work_folder
 from inkgrade.scoring import ScoringRun, load_extractor
 from inkgrade.session import materialize, persisted, write_table
@@ -218,14 +218,11 @@ def tag_pair_selection_job(
     extractor = load_extractor(spark, settings)
     rows = graded_rows(spark, data_dir, "full_text", *SCORES)
     essays = drop_copies(rows.where(f"{finite_sum(SCORES)} IS NOT NULL"))
-    share = "struct(concat_ws(' ', first_tag, second_tag), share)"
-    shares = pair_shares(extractor.tagger.tag_neighbours(essays))
-    shares = aggregate(shares, "text_id", pairs=f"map_from_entries(collect_list({share}))")
     scalars = ", ".join(f"{literal(name)}, {finite_or(name, '0D')}" for name in SCALAR_FEATURES)
     table = select(
-        extractor.extract(essays).join(shares.hint("merge"), "text_id", "left"),
+        extractor.extract(with_pair_shares(essays, extractor.tagger)),
         *("text_id", *SCORES),
-        candidates=f"map_concat(map({scalars}), coalesce(pairs, map()))",
+        candidates=f"map_concat(map({scalars}), pairs)",
     )
     table = materialize(table, "candidates")
     search = SparseSearch(table, STUDY_SEED, N_FOLDS)
@@ -235,8 +232,7 @@ def tag_pair_selection_job(
     with store.new_version(spark, f"{settings.work_dir}/tag_pair_selection") as folder:
         pairs = [tuple(name.split(" ", 1)) for name in chosen if name not in SCALAR_FEATURES]
         write_tag_pairs(spark, pairs, f"{folder}/tag_pairs")
-        values = {name: f"coalesce(candidates[{literal(name)}], 0D)" for name in chosen}
-        write_table(select(table, "text_id", *SCORES, **values), f"{folder}/final_features")
+        write_table(as_columns(table, chosen), f"{folder}/final_features")
     steps = (
         (k, s.changed, s.changed not in SCALAR_FEATURES, len(search.names), s.cv_mcrmse, s.mcrmse)
         for k, s in enumerate(path, start=1)
