@@ -5,7 +5,7 @@ kinks are smoothed, less and less as the fit proceeds, and a primal-dual Newton
 Golub and Mulet, 1999) minimises it. One pass over the essays yields the gradient and curvature
 of every model being fitted, so a parameter grid takes no more passes than its slowest model.
 The duality gap tells when a model is done. Curvature grows with the square of the width, so more
-than a few hundred inputs are left to ``wide_svr``.
+than a few hundred inputs are left to ``wide_svr``. Grids on very many essays go to ``tall_svr`` first.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from inkgrade.models.dataset import Basis, Block, Dataset, unchanged
 from inkgrade.models.linear import LinearFit, least_squares
 from inkgrade.models.moments import Fold, Moments
 from inkgrade.models.specs import UNTUNED_SVR, Svr
+from inkgrade.models.tall_svr import fit_tall
 
 log = logging.getLogger(__name__)
 
@@ -204,12 +205,14 @@ def fit_svr(data: Dataset, groups: Sequence[SvrGroup]) -> list[list[LinearFit]]:
 
     Cache ``data.rows``, as they are read repeatedly.
     """
+    best = fit_tall(data, groups)
+    left = [np.flatnonzero([fit is None for fit in fits]) for fits in best]
     descents = {
         (place, number): part
         for place, group in enumerate(groups)
-        for number, part in enumerate(_Descent.start(group).in_parts())
+        if len(left[place])
+        for number, part in enumerate(_Descent.start(group).of_models(left[place]).in_parts())
     }
-    best: list[list] = [[None] * len(group.models) for group in groups]
     for number in range(1, MAX_PASSES + 1):
         if not descents:
             break
