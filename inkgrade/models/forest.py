@@ -1,4 +1,4 @@
-"""Random forests, one per score, grown by MLlib or, on many essays, by ``level_trees``."""
+"""Random forests, one per score, grown by MLlib or, on many essays, by levels and branches."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from inkgrade.frames import aggregate, extend, select
 from inkgrade.functions.sql import array
 from inkgrade.models.dataset import Dataset, NoTrainingEssays
+from inkgrade.models.deep_trees import DeepGrower
 from inkgrade.models.level_trees import MAX_BINS, LevelGrower, Trees, binned
 from inkgrade.operators.reduce import as_matrix
 from inkgrade.session import persisted, shared_folder, side_by_side
@@ -25,6 +26,7 @@ from inkgrade.session import persisted, shared_folder, side_by_side
 BY_LEVEL_FROM_ROWS = 50_000
 
 _MAX_LEVEL_BYTES = 128 << 20
+_MAX_LEAVES = 1 << 20
 _FORESTS_AT_ONCE = 3
 _MAX_ROWS_PER_TASK = 500_000
 
@@ -54,6 +56,11 @@ class ForestSettings:
         level_bytes = 8 * self.n_trees * 2**self.max_depth * width * self.max_bins
         return self.max_bins <= MAX_BINS and level_bytes <= _MAX_LEVEL_BYTES
 
+    @property
+    def fits_arrays(self) -> bool:
+        """Whether a bin fits a byte, and a forest arrays with a place for every possible node."""
+        return self.max_bins <= MAX_BINS and self.n_trees * 2**self.max_depth <= _MAX_LEAVES
+
     def regressor(self, spark: SparkSession, **columns: str) -> RandomForestRegressor:
         """MLlib's estimator. Trees see bootstrap samples and try every input at every split."""
         if self.remember_nodes and not spark.sparkContext.getCheckpointDir():
@@ -146,21 +153,38 @@ class Forests:
         return self.models[score].featureImportances.toArray()
 
 
+def with_predictions(rows: DataFrame, inputs: F.Column, forests: dict[str, Trees]) -> DataFrame:
+    """Add a column per forest, under its name, with its predictions for the ``inputs`` arrays."""
+
+    def means(vectors: pa.Array) -> pa.Array:
+        x = as_matrix(vectors)
+        flat = pa.array(np.column_stack([trees.predict(x) for trees in forests.values()]).ravel())
+        return pa.FixedSizeListArray.from_arrays(flat, len(forests)).cast(pa.list_(flat.type))
+
+    rows = rows.withColumn("_means", F.arrow_udf(means, "array<double>")(inputs))
+    return extend(rows, **{name: f"_means[{i}]" for i, name in enumerate(forests)}).drop("_means")
+
+
+def deep_forests(
+    training: DataFrame, n_rows: int, n_targets: int, settings: ForestSettings
+) -> list[Trees]:
+    """A forest per target on stored rows of ``text_id``, ``x`` and ``y``, if it ``fits_arrays``."""
+    rows, edges = binned(training, n_rows, settings.max_bins)
+
+    def grow(target: int) -> Trees:
+        grower = DeepGrower(rows, edges, target, settings.seed + target)
+        return grower.grow_deep(settings.n_trees, settings.max_depth)
+
+    with persisted(rows):
+        return side_by_side(rows.sparkSession, grow, range(n_targets), _FORESTS_AT_ONCE)
+
+
 @dataclass(frozen=True)
 class _LevelForests(Forests):
     models: dict[str, Trees]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        forests = list(self.models.values())
-
-        def means(vectors: pa.Array) -> pa.Array:
-            x = as_matrix(vectors)
-            flat = pa.array(np.column_stack([trees.predict(x) for trees in forests]).ravel())
-            return pa.FixedSizeListArray.from_arrays(flat, len(forests)).cast(pa.list_(flat.type))
-
-        rows = rows.withColumn("_means", F.arrow_udf(means, "array<double>")("x"))
-        scores = {score: f"_means[{i}]" for i, score in enumerate(self.models)}
-        return extend(rows, **scores).drop("_means")
+        return with_predictions(rows, F.col("x"), self.models)
 
     def _column_shares(self, score: str) -> np.ndarray:
         return self.models[score].importances(len(self.data.features))[list(self.columns)]

@@ -75,6 +75,14 @@ def bootstrap(seeds: np.ndarray, n_trees: int) -> np.ndarray:
     return _DRAWS[(bits ^ (bits >> 31)).view(np.uint16)[:, :n_trees]]
 
 
+def rows_inside(path: Path, by_column: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """The rows that pass a node's tests, and that any of some trees ``draws``."""
+    inside = draws.any(axis=0)
+    for column, cut, above in path:
+        inside &= (by_column[column] > cut) == above
+    return np.flatnonzero(inside)
+
+
 def _cell_sums(cells: np.ndarray, weights: np.ndarray, blank: np.ndarray) -> np.ndarray:
     """Each row of ``weights`` added up by the ``cells`` of its essays. ``blank`` stays all 0."""
     size = blank.shape[1]
@@ -109,10 +117,7 @@ def _histograms(
             draws, y = bootstrap(block["seed"].to_numpy(), n_trees), block["y"].to_numpy()
             draws = np.ascontiguousarray(draws.T)
             for path, trees in sharing.items():
-                inside = draws[trees].any(axis=0)
-                for column, cut, above in path:
-                    inside &= (by_column[column] > cut) == above
-                inside = np.flatnonzero(inside)
+                inside = rows_inside(path, by_column, draws[trees])
                 drawn = draws[trees].take(inside, axis=1).astype(np.float32)
                 weights = np.vstack([drawn, drawn * y[inside]])
                 yield path, _cell_sums(bins.take(inside, axis=0) + first_cells, weights, blank)
@@ -147,13 +152,20 @@ class _Splits(NamedTuple):
 class Trees:
     """A forest with a row per tree, in which node ``k`` has the children ``2k + 1`` and ``2k + 2``.
 
-    A node that is not split has an infinite ``threshold`` and hands its ``value`` down.
+    A node that is not split has an infinite ``threshold`` and hands its ``value`` down. Only
+    ``importances`` needs the ``gain``.
     """
 
     column: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
-    gain: np.ndarray
+    gain: np.ndarray | None = None
+
+    @property
+    def depth(self) -> int:
+        """The depth of the deepest tree."""
+        split = np.flatnonzero(np.isfinite(self.threshold).any(axis=0))
+        return int(split.max(initial=-1) + 1).bit_length()
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The mean over the trees for every row."""
@@ -186,25 +198,38 @@ class LevelGrower:
         above_lowest = f"float({y} - {self._range[0]!r}D)"
         self._rows = select(rows, "bins", y=above_lowest, seed=f"xxhash64(text_id, {seed}L)")
         self._edges, self._n_tasks = edges, min(1 + n // _LEAST_ROWS_PER_TASK, cores)
+        self._n_rows = n
         self._splits: dict[Node, _Splits] = {}
 
     def grow(self, columns: Sequence[int], n_trees: int, depth: int) -> Trees:
         """A forest that tries all the ``columns`` at every split."""
-        shape, columns = (n_trees, 2 ** (depth + 1) - 1), np.array(columns)
-        trees = Trees(np.zeros(shape, int), np.full(shape, np.inf), *np.zeros((2, *shape)))
+        trees, level, counted = self._roots(n_trees, depth)
+        for reached in range(1, depth + 1):
+            level, families = self._split(trees, level, np.array(columns))
+            if reached < depth:
+                counted = self._count(families, counted, keep=reached + 1 < depth)
+        self._settle(trees)
+        return trees
+
+    def _roots(self, n_trees: int, depth: int) -> tuple[Trees, list, dict[Node, np.ndarray]]:
+        """Trees without a split yet, their roots with their places, and the roots' histograms."""
+        shape = n_trees, 2 ** (depth + 1) - 1
+        unset = np.full(shape, np.inf), np.full(shape, np.nan)
+        trees = Trees(np.zeros(shape, int), *unset, np.zeros(shape))
         level = [((tree, ()), 0) for tree in range(n_trees)]
         counted = self._count([(None, node) for node, _ in level], {}, keep=True)
         for (tree, path), _ in level:
             n, total = self._splits[tree, path].total
-            trees.value[tree] = total / max(n, 1)
-        for reached in range(1, depth + 1):
+            trees.value[tree, 0] = total / max(n, 1)
+        return trees, level, counted
+
+    def _settle(self, trees: Trees) -> None:
+        """Hand the values of leaves down to the last level, and put all on the scores' scale."""
+        for reached in range(1, trees.value.shape[1].bit_length()):
             places = np.arange(2**reached - 1, 2 ** (reached + 1) - 1)
-            trees.value[:, places] = trees.value[:, (places - 1) // 2]
-            level, families = self._split(trees, level, columns)
-            if reached < depth:
-                counted = self._count(families, counted, keep=reached + 1 < depth)
+            own, inherited = trees.value[:, places], trees.value[:, (places - 1) // 2]
+            trees.value[:, places] = np.where(np.isnan(own), inherited, own)
         np.clip(trees.value + self._range[0], *self._range, out=trees.value)
-        return trees
 
     def _split(self, trees: Trees, level: list, columns: np.ndarray) -> tuple[list, list]:
         """The next level's nodes and places, and each parent with its children, smaller first."""

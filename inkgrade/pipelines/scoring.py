@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkgrade.frames import aggregate, select
 from inkgrade.models.forest import DEEP_FOREST, ForestSettings
+from inkgrade.pipelines.forests import ForestScorer, ForestScorerModel
 from inkgrade.pipelines.persistence import load_pipeline
 from inkgrade.pipelines.stages import PerScore, TextFeatures, predicted
 from inkgrade.pipelines.tuning import Grid
@@ -19,20 +20,23 @@ from inkgrade.sources.schemas import SCORES
 from inkgrade.sources.tables import publish_csv
 
 
+def _text_features(spark: SparkSession, settings: Settings) -> TextFeatures:
+    *word_tables, tag_pairs = load_word_lists(spark, settings)
+    return TextFeatures(*word_tables, tag_pairs=tag_pairs)
+
+
 def feature_pipeline(
     spark: SparkSession, settings: Settings, regressor: Estimator, grid: Grid | None = None
 ) -> Pipeline:
     """Text features from the word lists that the settings name, and then a regressor per score."""
-    *word_tables, tag_pairs = load_word_lists(spark, settings)
-    features = TextFeatures(*word_tables, tag_pairs=tag_pairs)
-    return Pipeline(stages=[features, PerScore(regressor, grid=grid)])
+    return Pipeline(stages=[_text_features(spark, settings), PerScore(regressor, grid=grid)])
 
 
 def forest_pipeline(
     spark: SparkSession, settings: Settings, forest: ForestSettings = DEEP_FOREST
 ) -> Pipeline:
     """The ``feature_pipeline`` with a random forest per score."""
-    return feature_pipeline(spark, settings, forest.regressor(spark))
+    return Pipeline(stages=[_text_features(spark, settings), ForestScorer(forest)])
 
 
 def settings_chosen(model: PipelineModel, grid: Grid) -> dict[str, dict[str, object]]:
@@ -46,7 +50,9 @@ def settings_chosen(model: PipelineModel, grid: Grid) -> dict[str, dict[str, obj
 
 def depths_reached(spark: SparkSession, model: PipelineModel) -> dict[str, int]:
     """Per score, the depth of the deepest tree in a fitted ``forest_pipeline``."""
-    forests = model.stages[-1].stages
+    if isinstance(last := model.stages[-1], ForestScorerModel):
+        return {score: trees.depth for score, trees in last.forests.items()}
+    forests = last.stages
     depths = side_by_side(spark, lambda forest: max(tree.depth for tree in forest.trees), forests)
     return {forest.getLabelCol(): depth for forest, depth in zip(forests, depths, strict=True)}
 
