@@ -17,6 +17,7 @@ _PHRASE_CHARACTER = r"[\p{L}\p{N}_']"
 WORD = r"(?U)\S+"
 TOKEN = rf"(?U){WORD_CHARACTER}+(?:'{WORD_CHARACTER}+)?|\S"
 PHRASE_RUN = f"{_PHRASE_CHARACTER}+"
+END_MARKS = "[.!?]+"
 _THROUGH_END_MARK = r"""[^.!?]*+[.!?]["')\]]*+"""
 _SENTENCE = rf"(?sU)(?=\S)(?:{_THROUGH_END_MARK}(?!\s))*+(?:{_THROUGH_END_MARK}|.*\S)?"
 
@@ -70,7 +71,7 @@ def paragraphs(text: Sql) -> Sql:
 
 def end_mark_count(text: Sql) -> Sql:
     """The number of runs of full stops, exclamation marks and question marks."""
-    return f"size({matches(text, '[.!?]+')})"
+    return f"size({matches(text, END_MARKS)})"
 
 
 def tokens(text: Sql) -> Sql:

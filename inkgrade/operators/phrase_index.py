@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from ahocorasick import Automaton
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inkgrade.frames import aggregate, extend, select
@@ -57,6 +58,16 @@ def _hits(tree: Automaton, texts: pa.RecordBatch | pa.Table) -> pa.RecordBatch |
     return found.append_column("n", pa.array(times, pa.int64()))
 
 
+def match_count(phrases: Iterable[str], text: Sql) -> F.Column:
+    """The sum of a row's ``PhraseIndex.hits``, for a list that is short enough to go with the plan."""
+    tree = _automaton(phrases)
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array((_counts(tree, text.as_py()).total() for text in texts), pa.int64())
+
+    return F.arrow_udf(count, "bigint")(F.expr(text))
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
     """A table of distinct phrases, and an upper bound on the size of their tree."""

@@ -27,7 +27,7 @@ from inkgrade.operators.copies import text_bytes
 LARGE_TEXT_BYTES = 8 << 20
 BATCH_TEXT_BYTES = 8 << 20
 
-_CLASSES = (r"\p{L}\p{N}", r"\p{Lu}", r"\s")
+_CLASSES = (r"\p{L}\p{N}", r"\p{Lu}", r"\p{Ll}", r"\s")
 
 
 def is_large(essays: DataFrame) -> bool:

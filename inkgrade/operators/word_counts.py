@@ -5,6 +5,7 @@ Spark cuts the sentences and paragraphs before these counts, and makes the featu
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
@@ -17,9 +18,14 @@ from inkgrade.frames import aggregate, extend
 from inkgrade.functions import text
 from inkgrade.functions.sequences import MTLD_THRESHOLD
 from inkgrade.functions.tags import ARTICLES, ENDING_TAGS, WORD_CLASSES, TagPair, pair_column
+from inkgrade.operators.phrase_index import match_count
 from inkgrade.operators.phrases import OVERUSED_FROM, PhraseLists
 from inkgrade.operators.spelling import ALWAYS_WRONG, Dictionary
-from inkgrade.operators.structure import with_text_parts
+from inkgrade.operators.structure import (
+    MIN_PARAGRAPH_SENTENCES,
+    MIN_PARAGRAPH_WORDS,
+    with_text_parts,
+)
 from inkgrade.operators.tagging import Tagger, pair_shares, per_word
 from inkgrade.operators.word_batches import Items, Patterns, in_batches, is_large, patterns_of, tally
 
@@ -27,8 +33,10 @@ _NO_PUNCTUATION = str.maketrans("", "", text.PUNCTUATION)
 
 _WORD_FIELDS = """n bigint, n_distinct bigint, n_chars bigint, n_bigrams bigint, n_articles bigint,
     n_stop bigint, n_connectives bigint, n_phrases bigint, n_checked bigint, n_misspelt bigint,
-    n_marks bigint, diversity double, similarity double"""
-_TAG_FIELDS = "kinds array<string>, counts array<bigint>, n_pairs bigint, pairs array<bigint>"
+    n_marks bigint, diversity double, similarity double, n_paragraphs bigint, n_short bigint,
+    n_ends bigint"""
+_TAG_FIELDS = """kinds array<string>, counts array<bigint>, n_pairs bigint, pairs array<bigint>,
+    n_lowercase_starts bigint"""
 
 
 def _is_number(word: str) -> bool:
@@ -83,6 +91,27 @@ def _n_distinct_phrases(words: Items, n: int, entries: frozenset[str]) -> np.nda
     return words.count(tally(essay[at[listed]], number[listed])[0])
 
 
+def _count_paragraphs(words: Items) -> dict:
+    """Of each essay's real paragraphs: their number, the short ones, and their runs of end marks."""
+    end_marks, n_pieces = re.compile(text.END_MARKS).findall, len(words.essay_of)
+    real = np.bincount(words.piece, minlength=n_pieces) >= MIN_PARAGRAPH_WORDS
+    ends = np.bincount(words.piece, words.each(lambda word: len(end_marks(word))), n_pieces)[real]
+    essay = words.essay_of[real]
+    return {
+        "n_paragraphs": words.count(essay),
+        "n_short": words.count(essay[ends < MIN_PARAGRAPH_SENTENCES]),
+        "n_ends": np.bincount(essay, ends, words.n_essays).astype(np.int64),
+    }
+
+
+def _n_lowercase_starts(patterns: Patterns, runs: Items) -> np.ndarray:
+    starts_lower_case = patterns[r"[\p{Ll}]"].match
+    first = np.flatnonzero(np.diff(runs.piece, prepend=-1))
+    openers, place = np.unique_inverse(runs.id[first])
+    is_lower = np.array([bool(starts_lower_case(runs.forms[at])) for at in openers.tolist()], bool)
+    return runs.count(runs.essay_of[runs.piece[first[is_lower[place]]]])
+
+
 def _count_words(
     patterns: Patterns, lists: dict, known: frozenset[str], tries_lower_case: bool, runs: Items
 ) -> dict:
@@ -115,6 +144,7 @@ def _count_words(
         "n_marks": n_chars - checked.total(len),
         "diversity": _mtld(plain),
         "similarity": _mean_neighbour_cosine(plain.cut(lambda word: [word] * (len(word) > 1))),
+        **_count_paragraphs(words),
     }
 
 
@@ -165,15 +195,18 @@ def _count_tags(
         "counts": pa.ListArray.from_arrays(offsets, counts),
         "n_pairs": tags.count(essay),
         "pairs": pa.ListArray.from_arrays(rows * len(pairs), found.ravel()),
+        "n_lowercase_starts": _n_lowercase_starts(patterns, runs),
     }
 
 
 def with_word_features(essays: DataFrame, phrases: PhraseLists, dictionary: Dictionary) -> DataFrame:
-    """Add the features of words, spelling and whole-word lists; both tables must be ``inline``."""
+    """Add the features of words, paragraphs, spelling and lists; both tables must be ``inline``."""
     lists = {name: frozenset(entries) for name, entries in phrases.inline.items()}
     spelling = frozenset(dictionary.known.entries), dictionary.tries_lower_case
     count = partial(_count_words, patterns_of(essays.sparkSession), lists, *spelling)
     rows = with_text_parts(essays, ["paragraphs", "sentences"])
+    n_phrasal_verbs = match_count(phrases.inline["phrasal_verb"], f"lower({text.ESSAY_TEXT})")
+    rows = rows.withColumn("phrasal_verbs_count", n_phrasal_verbs)
     n_bigrams = "greatest(_words.n - 1, 0)"
     return extend(
         rows.withColumn("_words", in_batches(count, "paragraphs", _WORD_FIELDS)),
@@ -187,6 +220,9 @@ def with_word_features(essays: DataFrame, phrases: PhraseLists, dictionary: Dict
         spelling_mistakes_percent="try_divide(_words.n_misspelt, _words.n_checked)",
         mtld="_words.diversity",
         avg_cos_similarity="_words.similarity",
+        paragraph_count="_words.n_paragraphs",
+        avg_sentence_count_per_paragraph="try_divide(_words.n_ends, _words.n_paragraphs)",
+        has_short_paragraphs="int(_words.n_short > 0)",
     )
 
 
@@ -216,6 +252,7 @@ def with_tag_features(counted: DataFrame, tagger: Tagger, pairs: Sequence[TagPai
     return extend(
         counted.withColumn("_tags", in_batches(count, "sentences", _TAG_FIELDS)),
         number_of_tags="_tags.n_pairs",
+        lowercase_starts="_tags.n_lowercase_starts",
         **per_word(counts, verb_forms, "_words.n", "_words.n_articles"),
         **dict(zip(map(pair_column, pairs), shares, strict=True)),
     )
