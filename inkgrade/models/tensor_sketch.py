@@ -20,7 +20,7 @@ import numpy as np
 SKETCH_WIDTH = 4096
 CALIBRATION_ROWS = 256
 
-_ROWS_AT_ONCE = 64
+_ROWS_AT_ONCE, _BULK_ROWS = 64, 32
 # NumPy transforms rows in groups of up to so many, and may round those left over differently.
 _FFT_LANES = 16
 
@@ -51,6 +51,18 @@ def _spectrum(x: np.ndarray, width: int, factor: int) -> np.ndarray:
     return np.fft.rfft(counts, norm="ortho")[:n, 1:] * math.sqrt(width)
 
 
+@lru_cache(maxsize=32)
+def _spectrum_matrix(n_inputs: int, width: int, factor: int) -> np.ndarray:
+    return _spectrum(np.eye(n_inputs), width, factor).astype(np.complex64).view(np.float32)
+
+
+def _bulk_spectrum(x: np.ndarray, width: int, factor: int) -> np.ndarray:
+    """``_spectrum`` in single precision. It is linear, so few inputs take a matrix and no FFT."""
+    if x.shape[1] > _ROWS_AT_ONCE:
+        return _spectrum(x, width, factor)
+    return (x @ _spectrum_matrix(x.shape[1], width, factor)).view(np.complex64)
+
+
 def _squares(rows: np.ndarray) -> np.ndarray:
     return np.einsum("nd,nd->n", rows, rows)[:, None]
 
@@ -100,6 +112,26 @@ class TensorSketch:
             np.concatenate([*parts, self._sketched(height, rest)], axis=1, out=features[rows])
         return features
 
+    def in_bulk(self, x: np.ndarray) -> np.ndarray:
+        """The same features in single precision, faster, but rounded as the rows happen to fall."""
+        height, rest = self._split(x.astype(np.float32))
+        weights = [self._weight(height, power) for power in range(self.degree)]
+        features = np.empty((len(x), self.n_features), np.float32)
+        np.concatenate([weights[0], weights[1] * rest], axis=1, out=features[:, : -self.width])
+        wanted = self.share * self._higher_terms(height, rest)
+        for at in range(0, len(x), _BULK_ROWS):
+            rows = slice(at, at + _BULK_ROWS)
+            total = _bulk_spectrum(rest[rows], self.width, self.degree)
+            for power in range(self.degree - 1, 0, -1):
+                if power > 1:
+                    total += weights[power][rows].astype(np.complex64)
+                total *= _bulk_spectrum(rest[rows], self.width, power)
+            total = total.view(np.float32)
+            found = np.vecdot(total, total)[:, None]
+            scale = np.sqrt(np.divide(wanted[rows], found, out=np.zeros_like(found), where=found > 0))
+            np.multiply(total, scale, out=features[rows, -self.width :])
+        return features
+
     def remainder(self, x: np.ndarray) -> np.ndarray:
         """Each row's kernel with itself, less the squared length of its features."""
         return (1 - self.share) * self._higher_terms(*self._split(x))[:, 0]

@@ -52,10 +52,11 @@ _LEAST_ROWS_PER_TASK = 200
 
 @dataclass(frozen=True)
 class WideBasis:
-    """The ``prepare``d inputs, or their ``sketch`` for a polynomial kernel."""
+    """The ``prepare``d inputs, or their ``sketch`` for a polynomial kernel, perhaps ``in_bulk``."""
 
     prepare: Basis = unchanged
     sketch: TensorSketch | None = None
+    in_bulk: bool = False
 
     def expand(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The features, and the squared length of one more that each row has all to itself."""
@@ -63,7 +64,8 @@ class WideBasis:
         if self.sketch is None:
             return x, np.zeros(len(x))
         # Single precision is far finer than the sketch, and halves the work.
-        return self.sketch(x.astype(np.float32)), self.sketch.remainder(x)
+        features = self.sketch.in_bulk(x) if self.in_bulk else self.sketch(x.astype(np.float32))
+        return features, self.sketch.remainder(x)
 
 
 class Problem(NamedTuple):
@@ -247,6 +249,8 @@ class WideSvr:
             for key, (n, mean, squares) in found.items()
         }
         n = next(iter(self._columns.values())).n
+        if n >= AXES_FROM_ROWS:
+            self._bases = {key: replace(basis, in_bulk=True) for key, basis in bases.items()}
         tall = {key: width for key, width in widths.items() if n >= AXES_FROM_ROWS_PER_WEIGHT * width}
         if tall and n >= AXES_FROM_ROWS:
             for key, axes in leading_axes(self._correlate, tall).items():
