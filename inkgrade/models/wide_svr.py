@@ -9,7 +9,8 @@ objective to be within the tolerance of the least one.
 
 The more essays, the less the penalty evens out correlated features, and the more passes L-BFGS would
 take. So with many essays to a weight its steps are scaled along the features' leading axes. The loss
-of so many is nearly smooth, too, so they need no multipliers.
+of so many is nearly smooth, too, so they need no multipliers. With still more essays, finding all
+the axes costs less than the passes that it saves.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from inkgrade.models.axes import Axes, Matrices, leading_axes
+from inkgrade.models.axes import N_AXES, AllAxes, Axes, Matrices, leading_axes
 from inkgrade.models.dataset import Basis, Block, Dataset, NoTrainingEssays, unchanged
 from inkgrade.models.lbfgs import Curvature
 from inkgrade.models.linear import LinearFit
@@ -45,9 +46,15 @@ REPLAYED_STAGES = 4
 WEIGHTS_AT_ONCE = 1_500_000
 # From so many essays, overall and to a weight, the leading axes save more passes than they take.
 AXES_FROM_ROWS, AXES_FROM_ROWS_PER_WEIGHT = 20_000, 4
+# From so many essays to a weight, steps follow all the axes. They are found on about so many, since
+# they only steer: every gradient, and the proof that a model is done, takes all the essays.
+ALL_AXES_FROM_ROWS_PER_WEIGHT = 25
+ALL_AXES_MAX_WIDTH = 6000
 
 _FIRST_ROUNDING, _LESS_ROUNDING = 0.3, 0.6
 _LEAST_ROWS_PER_TASK = 200
+# A covariance is added up in so many parts, which keeps shuffled rows small.
+_STRIPS = 32
 
 
 @dataclass(frozen=True)
@@ -106,7 +113,7 @@ class _Columns:
     mean: np.ndarray
     variance: np.ndarray
     width: int
-    axes: Axes | None = None
+    axes: Axes | AllAxes | None = None
 
 
 def _merge_columns(left: tuple, right: tuple) -> tuple:
@@ -252,6 +259,10 @@ class WideSvr:
         if n >= AXES_FROM_ROWS:
             self._bases = {key: replace(basis, in_bulk=True) for key, basis in bases.items()}
         tall = {key: width for key, width in widths.items() if n >= AXES_FROM_ROWS_PER_WEIGHT * width}
+        for key, width in list(tall.items()) if n >= AXES_FROM_ROWS else ():
+            if n >= ALL_AXES_FROM_ROWS_PER_WEIGHT * width and N_AXES < width <= ALL_AXES_MAX_WIDTH:
+                self._columns[key] = replace(self._columns[key], axes=self._all_axes(key))
+                del tall[key]
         if tall and n >= AXES_FROM_ROWS:
             for key, axes in leading_axes(self._correlate, tall).items():
                 self._columns[key] = replace(self._columns[key], axes=axes)
@@ -295,6 +306,22 @@ class WideSvr:
     def _at_once(self) -> int:
         return 1 + WEIGHTS_AT_ONCE // self._widest
 
+    def _all_axes(self, key: Hashable) -> AllAxes:
+        basis, columns = self._bases[key], self._columns[key]
+        centre, width = columns.mean[: columns.width], columns.width
+        share = min(max(ALL_AXES_FROM_ROWS_PER_WEIGHT * width, AXES_FROM_ROWS) / columns.n, 1.0)
+        some = replace(self._data, rows=self._data.rows.where("NOT held_out").sample(share, 0))
+
+        def summarise(block: Block) -> Summaries:
+            x = basis.expand(block.x)[0]
+            x = (x - centre.astype(x.dtype)).astype(np.float32, copy=False)
+            yield from enumerate(np.array_split(x.T @ x, _STRIPS))
+
+        n_tasks = self._data.spark.sparkContext.defaultParallelism
+        strips = some.reduce(summarise, width**2 // 2, max_tasks=n_tasks)
+        covariance = np.vstack([strips[at] for at in range(_STRIPS)], dtype=float)
+        return AllAxes.of(covariance / (share * columns.n), columns.variance[:width])
+
     def _correlate(self, probes: Matrices) -> Matrices:
         """Per basis, the correlation matrix of its features on the training rows times a probe."""
         bases, parts, scales = self._bases, {}, {}
