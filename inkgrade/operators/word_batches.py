@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from functools import cached_property, lru_cache
+from itertools import accumulate, pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from inkgrade.frames import summary_table
 from inkgrade.functions import text
 from inkgrade.functions.sql import Sql
 from inkgrade.operators.copies import text_bytes
+from inkgrade.session import hadoop_path
 
 LARGE_TEXT_BYTES = 8 << 20
 BATCH_TEXT_BYTES = 8 << 20
@@ -30,9 +32,22 @@ BATCH_TEXT_BYTES = 8 << 20
 _CLASSES = (r"\p{L}\p{N}", r"\p{Lu}", r"\p{Ll}", r"\s")
 
 
+def _file_sizes(rows: DataFrame) -> Iterator[int]:
+    for uri in rows.inputFiles():
+        file_system, location = hadoop_path(rows.sparkSession, unquote(uri))
+        if file_system.exists(location):
+            yield file_system.getFileStatus(location).getLen()
+
+
 def is_large(essays: DataFrame) -> bool:
-    """Whether a table holds enough ``full_text`` to be counted in batches, from a scan of it."""
-    return not essays.isStreaming and text_bytes(essays) >= LARGE_TEXT_BYTES
+    """Whether a table holds enough ``full_text`` to be counted in batches.
+
+    Measuring the text repeats any shuffle that leads to it, so large files are taken as proof.
+    """
+    if essays.isStreaming:
+        return False
+    has_large_files = any(size >= LARGE_TEXT_BYTES for size in accumulate(_file_sizes(essays)))
+    return has_large_files or text_bytes(essays) >= LARGE_TEXT_BYTES
 
 
 def _as_ranges(characters: str) -> str:
@@ -85,26 +100,34 @@ class Items:
         piece, essay_of = (pc.list_parent_indices(lists).to_numpy() for lists in (runs, pieces))
         return cls(flat.dictionary.to_pylist(), flat.indices.to_numpy(), piece, essay_of, len(pieces))
 
-    @property
+    @cached_property
     def essay(self) -> np.ndarray:
-        return self.essay_of[self.piece]
+        return self.essay_of.take(self.piece)
 
     def cut(self, parts_of: Callable[[str], list[str]]) -> Items:
         """Every item replaced by its parts, which are found once for each form."""
         parts = pa.array(list(map(parts_of, self.forms)), pa.list_(pa.string()))
         flat, offsets = parts.flatten().dictionary_encode(), parts.offsets.to_numpy()
-        sizes = np.diff(offsets)[self.id]
-        place = np.arange(sizes.sum()) + (offsets[1:][self.id] - sizes.cumsum()).repeat(sizes)
-        forms, ids = flat.dictionary.to_numpy(zero_copy_only=False), flat.indices.to_numpy()[place]
-        return Items(forms.tolist(), ids, self.piece.repeat(sizes), self.essay_of, self.n_essays)
+        forms, numbers = flat.dictionary.to_numpy(zero_copy_only=False), flat.indices.to_numpy()
+        sizes, place = np.diff(offsets).take(self.id), offsets.take(self.id)
+        if sizes.max(initial=0) > 1:
+            whole = np.arange(len(sizes)).repeat(sizes)
+            place = (place + sizes - sizes.cumsum()).take(whole) + np.arange(len(whole))
+        else:
+            whole = slice(None) if sizes.all() else np.flatnonzero(sizes > 0)
+            place = place[whole]
+        return replace(self, forms=forms.tolist(), id=numbers.take(place), piece=self.piece[whole])
 
     def each(self, value_of: Callable[[str], int]) -> np.ndarray:
         """A whole number for every item, found once for each form."""
-        return np.fromiter(map(value_of, self.forms), np.int64, len(self.forms))[self.id]
+        return np.fromiter(map(value_of, self.forms), np.int64, len(self.forms)).take(self.id)
 
     def total(self, value_of: Callable[[str], int]) -> np.ndarray:
         """Per essay, the sum of ``each``."""
-        return np.bincount(self.essay, self.each(value_of), self.n_essays).astype(np.int64)
+        bounds = self.essay.searchsorted(np.arange(self.n_essays + 1))
+        sums, filled = np.zeros(self.n_essays, np.int64), np.flatnonzero(np.diff(bounds))
+        sums[filled] = np.add.reduceat(self.each(value_of), bounds[filled])
+        return sums
 
     def count(self, essay: np.ndarray) -> np.ndarray:
         """How often each essay is named."""
@@ -130,8 +153,15 @@ class Items:
 def tally(group: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct combinations of a group and a number, in order, and how often each occurs."""
     width = int(number.max(initial=0)) + 1
-    found, counts = np.unique(group * width + number, return_counts=True)
-    return *np.divmod(found, width), counts
+    cells = group * width + number
+    if (last := cells.max(initial=0)) < len(cells):
+        counts = np.bincount(cells)
+        found, counts = np.flatnonzero(counts), counts[counts > 0]
+    else:
+        found, counts = np.unique(cells.astype(np.min_scalar_type(last)), return_counts=True)
+    found = found.astype(np.int64, copy=False)
+    groups = found // width
+    return groups, found - groups * width, counts
 
 
 def _batches(pieces: pa.ListArray) -> Iterator[pa.ListArray]:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 
@@ -43,12 +44,12 @@ def _is_number(word: str) -> bool:
     return word.isascii() and word.isdigit()
 
 
-def _words_per_factor(essay: np.ndarray, word: np.ndarray, n_essays: int) -> np.ndarray:
-    """One reading direction of ``sequences.mtld``, which likewise visits only the repeats."""
-    order = np.sort(word.astype(np.int64) << 32 | np.arange(len(word))) & 0xFFFFFFFF
-    again = (np.diff(word[order]) == 0) & (np.diff(essay[order]) == 0)
-    repeats = np.sort(order[1:][again] << 32 | order[:-1][again])
-    bounds = essay.searchsorted(np.arange(n_essays + 1))
+def _words_per_factor(bounds: np.ndarray, seen: np.ndarray, again: np.ndarray) -> np.ndarray:
+    """One reading direction of ``sequences.mtld``, which likewise visits only the repeats.
+
+    Essays lie between the ``bounds``, and a word that was ``seen`` at one place next comes ``again``.
+    """
+    repeats = np.sort(again << 32 | seen)
     own = pairwise((repeats >> 32).searchsorted(bounds).tolist())
     places, earlier, found = (repeats >> 32).tolist(), (repeats & 0xFFFFFFFF).tolist(), []
     for (start, end), (low, high) in zip(pairwise(bounds.tolist()), own, strict=True):
@@ -64,9 +65,14 @@ def _words_per_factor(essay: np.ndarray, word: np.ndarray, n_essays: int) -> np.
 
 
 def _mtld(words: Items) -> np.ndarray:
-    essay, n = words.essay, words.n_essays
-    backward = _words_per_factor(n - 1 - essay[::-1], words.id[::-1], n)[::-1]
-    return (_words_per_factor(essay, words.id, n) + backward) / 2
+    n = len(words.id)
+    in_order = np.sort(words.id.astype(np.int64) << 32 | np.arange(n))
+    place = in_order & 0xFFFFFFFF
+    is_repeat = (np.diff(in_order >> 32) == 0) & (np.diff(words.essay.take(place)) == 0)
+    seen, again = place[:-1][is_repeat], place[1:][is_repeat]
+    bounds = words.essay.searchsorted(np.arange(words.n_essays + 1))
+    backward = _words_per_factor(n - bounds[::-1], n - 1 - again, n - 1 - seen)[::-1]
+    return (_words_per_factor(bounds, seen, again) + backward) / 2
 
 
 def _mean_neighbour_cosine(terms: Items) -> np.ndarray:
@@ -83,9 +89,10 @@ def _mean_neighbour_cosine(terms: Items) -> np.ndarray:
 
 def _n_distinct_phrases(words: Items, n: int, entries: frozenset[str]) -> np.ndarray:
     used = {word for entry in entries for word in entry.split(" ")}
-    essay = words.essay
-    alone = -1 - np.arange(len(essay))
-    at, number = words.runs(n, np.where(words.each(used.__contains__), essay, alone))
+    place = np.flatnonzero(words.each(used.__contains__) > 0)
+    words = replace(words, id=words.id[place], piece=words.piece[place])
+    essay, left_out = words.essay, place - np.arange(len(place))
+    at, number = words.runs(n, essay + left_out)
     spelled = words.spelled(n, at, number).to_numpy(zero_copy_only=False)
     listed = np.fromiter(map(entries.__contains__, spelled), bool)[number]
     return words.count(tally(essay[at[listed]], number[listed])[0])
@@ -161,8 +168,9 @@ def _tags_of(patterns: Patterns, lexicon: dict[str, str], runs: Items) -> Items:
         return [guessed, "NNP" if is_capitalised(token) else guessed]
 
     tokens = runs.cut(patterns[text.TOKEN].findall)
-    both = tokens.cut(opening_and_later_tag)
-    chosen = np.where(np.diff(tokens.piece, prepend=-1), both.id[::2], both.id[1::2])
+    each_once = np.arange(len(tokens.forms))
+    both = replace(tokens, id=each_once, piece=each_once).cut(opening_and_later_tag)
+    chosen = both.id.take(2 * tokens.id + (np.diff(tokens.piece, prepend=-1) == 0))
     return Items(both.forms, chosen, tokens.piece, runs.essay_of, runs.n_essays)
 
 
@@ -186,9 +194,11 @@ def _count_tags(
     at, pair = tags.runs(2, tags.piece)
     essay, rows = tags.essay[at], np.arange(tags.n_essays + 1, dtype=np.int32)
     spelled = tags.spelled(2, at, pair).to_numpy(zero_copy_only=False)
-    found = np.zeros((tags.n_essays, len(pairs)), np.int64)
-    for column, wanted in zip(found.T, pairs, strict=True):
-        column[:] = tags.count(essay[np.fromiter(map(" ".join(wanted).__eq__, spelled), bool)[pair]])
+    names, width = list(map(" ".join, pairs)), len(pairs) + 1
+    columns = {name: place for place, name in enumerate(names)}
+    column = np.fromiter((columns.get(name, len(pairs)) for name in spelled), np.int64)
+    found = np.bincount(essay * width + column.take(pair), minlength=tags.n_essays * width)
+    found = found.reshape(-1, width)[:, [columns[name] for name in names]]
     offsets = holder.searchsorted(rows).astype(np.int32)
     return {
         "kinds": pa.ListArray.from_arrays(offsets, pa.array(tags.forms, pa.string()).take(kind)),
